@@ -1,0 +1 @@
+"""Questions about companies and forecasts, answered from the history."""

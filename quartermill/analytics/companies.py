@@ -1,0 +1,99 @@
+"""Share classes and renamed symbols, recognised by the figures they have in common.
+
+Two tickers are linked if they report the same EPS and revenue in enough quarters. Comparing all
+holders of a figure with each other would be quadratic in a placeholder value or a much-copied
+history. So each holder is compared with just one other, the first of its group. A group whose
+members all end up in one company can reveal nothing more and is dropped. The others are split by
+one more shared figure and tried again, until the shared figures alone prove the link. No link
+that matters is missed, and a ticker's work is bounded by its own number of quarters.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quartermill.history.loads import ACTUAL, current_figures
+from quartermill.operators.components import connected_components
+from quartermill.sources.scratch import checkpoint
+
+_FIGURE = ["calendar_qrt", "eps", "revenue"]
+
+
+def company_groups(loads: DataFrame, min_shared: int = 4) -> DataFrame:
+    """Every ticker with ``company_tic``, the first ticker of its company, and ``n_symbols``."""
+    profiles = checkpoint(_shared_figures(loads, min_shared))
+    members = profiles.select("tic", F.slice("figures", 1, 0).alias("shared"), F.lit(0).alias("used"))
+    roots = profiles.select(F.col("tic").alias("node"), F.col("tic").alias("root")).limit(0)
+    for still_needed in reversed(range(min_shared)):
+        members = checkpoint(_unsettled(_split_groups(members, profiles, still_needed), roots))
+        if members.isEmpty():
+            break
+        roots = connected_components(roots.union(_proven_links(members, profiles, min_shared)))
+
+    companies = _with_company(loads.select("tic").distinct(), roots)
+    sizes = roots.groupBy(F.col("root").alias("company_tic")).count()
+    n_symbols = F.coalesce("count", F.lit(0)) + 1
+    return companies.join(sizes, "company_tic", "left").select(
+        "tic", "company_tic", n_symbols.alias("n_symbols")
+    )
+
+
+def _shared_figures(loads: DataFrame, min_shared: int) -> DataFrame:
+    """Per ticker that could be linked, the ``figures`` it shares with anyone, rarest first."""
+    reported = current_figures(loads.where(F.col("source") == ACTUAL)).where(
+        F.col("eps").isNotNull() & (F.col("revenue") > 0)
+    )
+    holders = reported.groupBy(_FIGURE).agg(F.count("tic").alias("holders"))
+    return (
+        reported.join(holders.where(F.col("holders") > 1), _FIGURE)
+        .groupBy("tic")
+        # Adding zero turns -0.0 into 0.0, so that equal figures are equal structs too.
+        .agg(F.collect_list(F.struct("holders", "calendar_qrt", F.col("eps") + 0.0, "revenue")).alias("figures"))
+        .where(F.size("figures") >= min_shared)
+        .withColumn("figures", F.sort_array("figures"))
+    )
+
+
+def _split_groups(members: DataFrame, profiles: DataFrame, still_needed: int) -> DataFrame:
+    """Extend each ``shared`` list by every later figure that leaves ``still_needed`` after it."""
+    used = F.col("used")
+    later = F.slice("figures", used + 1, F.size("figures") - used - still_needed)
+    return (
+        members.join(profiles, "tic")
+        .select("tic", "shared", used, F.posexplode(later).alias("skipped", "figure"))
+        .select(
+            "tic",
+            F.array_append("shared", F.col("figure")).alias("shared"),
+            (used + F.col("skipped") + 1).alias("used"),
+        )
+    )
+
+
+def _with_company(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    joined = rows.join(roots.toDF("tic", "company_tic"), "tic", "left")
+    return joined.withColumn("company_tic", F.coalesce("company_tic", "tic"))
+
+
+def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of groups that span several companies, with their group's ``first`` ticker."""
+    groups = (
+        _with_company(members, roots)
+        .groupBy("shared")
+        .agg(
+            F.min("tic").alias("first"),
+            (F.min("company_tic") != F.max("company_tic")).alias("mixed"),
+        )
+    )
+    return members.join(groups.where("mixed").drop("mixed"), "shared")
+
+
+def _proven_links(members: DataFrame, profiles: DataFrame, min_shared: int) -> DataFrame:
+    """The members that share enough figures with the first of their group."""
+    return (
+        members.select("tic", "first")
+        .where(F.col("tic") != F.col("first"))
+        .distinct()
+        .join(profiles, "tic")
+        .join(profiles.toDF("first", "first_figures"), "first")
+        .where(F.size(F.array_intersect("figures", "first_figures")) >= min_shared)
+        .select("tic", "first")
+    )

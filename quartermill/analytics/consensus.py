@@ -1,0 +1,73 @@
+"""Figures looked up for the quarter that each listed ticker is about to report."""
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quartermill.functions.quarters import (
+    parse_listing_label,
+    parse_quarter,
+    quarter_text,
+    reported_quarter,
+)
+from quartermill.functions.times import duration
+from quartermill.history.loads import (
+    CROWD,
+    ESTIMATE_COUNT,
+    LOAD_ORDER,
+    METRICS,
+    STREET,
+    by_fiscal_quarter,
+    with_finite_metrics,
+)
+
+MARKET_CLOSE = dt.timedelta(hours=16)
+
+
+def estimate_counts(tickers: DataFrame, loads: DataFrame) -> DataFrame:
+    """Each ticker with the latest numbers of estimates behind its current fiscal quarter."""
+    counts = by_fiscal_quarter(loads.where(F.col("source") == ESTIMATE_COUNT)).select(
+        "tic",
+        parse_quarter("qrt").alias("quarter"),
+        F.col("eps").alias("eps_estimates"),
+        F.col("revenue").alias("revenue_estimates"),
+        F.col("loaded_at").alias("counted_at"),
+    )
+    return (
+        tickers.select("tic", "sector", "fiscal_qrt", parse_listing_label("fiscal_qrt").alias("quarter"))
+        .join(counts, ["tic", "quarter"], "left")
+        .drop("quarter")
+    )
+
+
+def _start_of_day(time: str) -> Column:
+    return F.col(time).cast("date").cast("timestamp_ntz")
+
+
+def pre_report_consensus(tickers: DataFrame, loads: DataFrame, day: dt.date) -> DataFrame:
+    """The last forecasts loaded before each announcement of the season that ``day`` lies in.
+
+    The cutoff is the market's close for announcements after it, otherwise midnight. As those are
+    the only possible cutoffs, a ticker's loads are reduced to two a day before the join.
+    """
+    after_close = F.col("loaded_at") >= _start_of_day("loaded_at") + duration(MARKET_CLOSE)
+    candidates = (
+        with_finite_metrics(loads)
+        .where(F.col("calendar_qrt") == quarter_text(reported_quarter(F.lit(day))))
+        .where(F.col("source").isin(CROWD, STREET))
+        .groupBy("tic", "source", _start_of_day("loaded_at"), after_close)
+        .agg(F.max(F.struct(*LOAD_ORDER, *METRICS)).alias("load"))
+    )
+    midnight = _start_of_day("report_date")
+    cutoff = F.when(F.col("report_time") == "AMC", midnight + duration(MARKET_CLOSE)).otherwise(midnight)
+    wanted = tickers.where(F.col("report_date").isNotNull()).select(
+        "tic", F.explode(F.lit([CROWD, STREET])).alias("source"), cutoff.alias("cutoff_at")
+    )
+    in_time = F.when(F.col("load.loaded_at") < F.col("cutoff_at"), F.col("load"))
+    return (
+        wanted.join(candidates, ["tic", "source"], "left")
+        .groupBy(*wanted.columns)
+        .agg(F.max(in_time).alias("load"))
+        .select(*wanted.columns, "load.loaded_at", "load.eps", "load.revenue")
+    )

@@ -1,0 +1,46 @@
+"""Growth of reported figures. Frames are ranges of quarters, so a missing one is never skipped."""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from quartermill.functions.numbers import relative_change
+from quartermill.history.loads import ACTUAL, figures_of, figures_per_metric, with_quarter_index
+from quartermill.tickers.snapshots import with_sector
+
+
+def _year_ago(series: WindowSpec) -> Column:
+    return F.max("actual").over(series.rangeBetween(-4, -4))
+
+
+def growth_and_trailing(loads: DataFrame) -> DataFrame:
+    """Each reported figure with its growth over the year and its four-quarter total."""
+    series = Window.partitionBy("tic", "metric").orderBy("quarter")
+    year = series.rangeBetween(-3, 0)
+    trailing = F.when(F.count("*").over(year) == 4, F.round(F.sum("actual").over(year), 6))
+    return (
+        with_quarter_index(figures_per_metric(loads, actual=ACTUAL))
+        .where(F.col("actual").isNotNull())
+        .withColumns({"year_ago": _year_ago(series), "trailing_sum": trailing})
+        .withColumn("yoy_growth", relative_change(F.col("actual"), F.col("year_ago")))
+        .select("tic", "calendar_qrt", "metric", "actual", "year_ago", "yoy_growth", "trailing_sum")
+    )
+
+
+def sector_totals(loads: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Revenue per sector and quarter, and its growth among companies that reported a year ago."""
+    revenues = (
+        with_quarter_index(figures_of(loads, "revenue", actual=ACTUAL))
+        .where(F.col("actual").isNotNull())
+        .withColumn("year_ago", _year_ago(Window.partitionBy("tic").orderBy("quarter")))
+    )
+    comparable_now = F.sum(F.when(F.col("year_ago").isNotNull(), F.col("actual")))
+    return (
+        with_sector(revenues, tickers)
+        .groupBy("sector", "calendar_qrt")
+        .agg(
+            F.count("*").alias("n_tickers"),
+            F.sum("actual").alias("total_revenue"),
+            F.count("year_ago").alias("n_comparable"),
+            F.try_divide(comparable_now, F.sum("year_ago")).alias("growth_factor"),
+        )
+    )

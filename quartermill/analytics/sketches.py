@@ -1,0 +1,107 @@
+"""Counts and distributions from summaries of bounded size.
+
+Distinct counts use theta sketches. They are exact up to their nominal size, and their estimate
+depends only on the set of values, not on order, repeats or partitioning.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quartermill.functions.numbers import finite, relative_change
+from quartermill.history.loads import ACTUAL, STREET, figures_per_metric
+from quartermill.monitoring.loads import FRESH_DAYS
+from quartermill.sources.load_log import OK, has_status
+from quartermill.sources.tables import Table
+from quartermill.tickers.snapshots import with_sector
+
+# 2 ** 13 hashes: at most 64 kB per sketch, with a standard error of 1.1 %.
+SKETCH_BITS = 13
+# A rank error of at most 1 in 2,000.
+QUANTILE_ACCURACY = 2000
+
+
+def _ticker_sketch(tic: str) -> Column:
+    """Hashing first also counts the empty name, which a sketch would skip."""
+    return F.theta_sketch_agg(F.xxhash64(tic), SKETCH_BITS).alias("sketch")
+
+
+def _merged_sketch() -> Column:
+    return F.theta_union_agg("sketch", SKETCH_BITS)
+
+
+def coverage_counts(loads: DataFrame) -> DataFrame:
+    """About how many tickers have EPS from each source, per quarter and (null quarter) overall."""
+    per_quarter = (
+        loads.where(finite(F.col("eps")).isNotNull())
+        .groupBy("source", "calendar_qrt")
+        .agg(_ticker_sketch("tic"))
+    )
+    levels = per_quarter.groupingSets([["source", "calendar_qrt"], ["source"]], "source", "calendar_qrt")
+    return levels.agg(F.theta_sketch_estimate(_merged_sketch()).alias("n_tickers"))
+
+
+def surprise_quantiles(loads: DataFrame, tickers: DataFrame, percents: Sequence[int]) -> DataFrame:
+    """Estimated percentiles of the relative surprise against analysts, per sector and metric."""
+    ratios = (
+        figures_per_metric(loads, actual=ACTUAL, street=STREET)
+        .withColumn("ratio", relative_change(F.col("actual"), F.col("street")))
+        .where(F.col("ratio").isNotNull())
+    )
+    shares = [percent / 100 for percent in percents]
+    points = F.arrays_zip(F.lit(list(percents)), "quantiles")
+    return (
+        with_sector(ratios, tickers)
+        .groupBy("sector", "metric")
+        .agg(
+            F.count("*").alias("n_values"),
+            F.percentile_approx("ratio", shares, QUANTILE_ACCURACY).alias("quantiles"),
+        )
+        .select("*", F.inline(points).alias("pct", "ratio_at"))
+        .select("sector", "metric", "pct", "n_values", "ratio_at")
+    )
+
+
+def hot_tickers(loads: DataFrame, one_in: int) -> DataFrame:
+    """The tickers that hold at least one in ``one_in`` of all stored rows.
+
+    A load's rows lie together, so counting inside each task leaves about one row per load to
+    shuffle. That costs no more than a frequent-items sketch would, and is exact.
+    """
+    counts = loads.groupBy("tic").agg(F.count("*").alias("est_rows"))
+    total = loads.agg(F.count("*")).scalar()
+    return counts.withColumn("total_rows", total).where(
+        F.col("est_rows") * one_in >= F.col("total_rows")
+    )
+
+
+class DailySketches:
+    """A stored sketch of the tickers that succeeded, per operation and day."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._table = Table(spark, path, "func_nm string, log_date date, sketch binary")
+
+    def add(self, log: DataFrame) -> None:
+        """Take in log entries. They may be late, and may have been added before."""
+        new = (
+            log.where(has_status(OK) & F.col("tic_name").isNotNull())
+            .groupBy("func_nm", F.col("logged_at").cast("date").alias("log_date"))
+            .agg(_ticker_sketch("tic_name"))
+        )
+        both = self._table.read().unionByName(new).groupBy("func_nm", "log_date")
+        self._table.replace(both.agg(_merged_sketch().alias("sketch")))
+
+    def fresh_tickers(self, fresh_days: int = FRESH_DAYS) -> DataFrame:
+        """About how many tickers succeeded on each day, and in the window that ends on it."""
+        own_day = F.when(F.col("days_later") == 0, F.theta_sketch_estimate("sketch"))
+        return (
+            self._table.read()
+            .withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(fresh_days))))
+            .groupBy("func_nm", F.date_add("log_date", F.col("days_later")).alias("log_date"))
+            .agg(
+                F.max(own_day).alias("day_tickers"),
+                F.theta_sketch_estimate(_merged_sketch()).alias("window_tickers"),
+            )
+            .where(F.col("day_tickers").isNotNull())
+        )

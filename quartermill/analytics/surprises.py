@@ -1,0 +1,116 @@
+"""Reported figures set against what was forecast for them."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from quartermill.functions.numbers import relative_change
+from quartermill.history.loads import (
+    ACTUAL,
+    CROWD,
+    STREET,
+    figures_of,
+    figures_per_metric,
+    with_quarter_index,
+)
+from quartermill.operators.picking import top_per_group
+from quartermill.tickers.snapshots import with_sector
+
+# Errors closer than this differ only by the rounding of binary fractions.
+TIE_TOLERANCE = 1e-9
+
+
+def surprises(loads: DataFrame) -> DataFrame:
+    """Each reported figure against the crowd's and the analysts' forecast: beat, miss or met."""
+    actual, estimate = F.col("actual"), F.col("estimate")
+    forecasts = F.stack(F.lit(2), F.lit(CROWD), "crowd", F.lit(STREET), "street")
+    outcome = F.when(actual > estimate, "beat").when(actual < estimate, "miss").otherwise("met")
+    return (
+        figures_per_metric(loads, actual=ACTUAL, crowd=CROWD, street=STREET)
+        .select("tic", "calendar_qrt", "metric", forecasts.alias("source", "estimate"), actual)
+        .dropna(subset=["estimate", "actual"])
+        .withColumns(
+            {
+                "surprise": actual - estimate,
+                "surprise_ratio": relative_change(actual, estimate),
+                "outcome": outcome,
+            }
+        )
+    )
+
+
+def forecast_cases(loads: DataFrame, tickers: DataFrame) -> DataFrame:
+    """The quarters with ``actual``, ``crowd`` and ``street`` EPS, and their ticker's sector."""
+    cases = figures_of(loads, "eps", actual=ACTUAL, crowd=CROWD, street=STREET).dropna()
+    return with_sector(cases, tickers)
+
+
+def source_accuracy(loads: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Per sector and quarter, whose EPS forecast came closer how often, and the mean errors."""
+    crowd_error = F.abs(F.col("crowd") - F.col("actual"))
+    street_error = F.abs(F.col("street") - F.col("actual"))
+    lead = street_error - crowd_error
+    return (
+        forecast_cases(loads, tickers)
+        .groupBy("sector", "calendar_qrt")
+        .agg(
+            F.count("*").alias("n_cases"),
+            F.count_if(lead > TIE_TOLERANCE).alias("crowd_closer"),
+            F.count_if(lead < -TIE_TOLERANCE).alias("street_closer"),
+            F.count_if(F.abs(lead) <= TIE_TOLERANCE).alias("n_ties"),
+            F.avg(crowd_error).alias("crowd_mae"),
+            F.avg(street_error).alias("street_mae"),
+        )
+    )
+
+
+def beat_streaks(loads: DataFrame) -> DataFrame:
+    """Each company's runs of consecutive quarters with EPS above the analysts' forecast."""
+    company = Window.partitionBy("tic")
+    quarter = F.col("quarter")
+    return (
+        with_quarter_index(figures_of(loads, "eps", actual=ACTUAL, street=STREET))
+        .where(F.col("actual").isNotNull())
+        .withColumn("latest", quarter == F.max(quarter).over(company))
+        .where(F.col("actual") > F.col("street"))
+        .withColumn("streak", quarter - F.row_number().over(company.orderBy(quarter)))
+        .groupBy("tic", "streak")
+        .agg(
+            F.min("calendar_qrt").alias("first_qrt"),
+            F.max("calendar_qrt").alias("last_qrt"),
+            F.count("*").cast("int").alias("n_quarters"),
+            F.bool_or("latest").alias("ongoing"),
+        )
+        .drop("streak")
+    )
+
+
+def top_surprises(loads: DataFrame, tickers: DataFrame, places: int) -> DataFrame:
+    """The largest relative EPS beats and misses against analysts in each sector and quarter."""
+    ratio = F.col("surprise_ratio")
+    cases = (
+        figures_of(loads, "eps", actual=ACTUAL, street=STREET)
+        .where((F.col("actual") != F.col("street")) & (F.col("street") != 0))
+        .withColumn("surprise_ratio", relative_change(F.col("actual"), F.col("street")))
+        .withColumn("direction", F.when(ratio > 0, "beat").otherwise("miss"))
+    )
+    group = ["sector", "calendar_qrt", "direction"]
+    order = [F.abs(ratio).desc(), "tic"]
+    top = top_per_group(with_sector(cases, tickers), group, order, places, "place")
+    return top.select(*group, "place", "tic", ratio)
+
+
+def guidance_outcomes(loads: DataFrame) -> DataFrame:
+    """How often each company reported below, within or above its own guidance range."""
+    actual, low, high = F.col("actual"), F.col("low"), F.col("high")
+    within = F.count_if(actual.between(low, high))
+    return (
+        figures_per_metric(loads, actual=ACTUAL, low="G_low", high="G_high")
+        .where(actual.isNotNull() & (low <= high))
+        .groupBy("tic", "metric")
+        .agg(
+            F.count_if(actual < low).alias("n_below"),
+            within.alias("n_within"),
+            F.count_if(actual > high).alias("n_above"),
+            (within / F.count("*")).alias("within_share"),
+        )
+    )

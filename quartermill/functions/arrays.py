@@ -1,0 +1,52 @@
+"""Ordered work inside one row's array, which needs neither a window nor a shuffle."""
+
+import json
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def array_literal(values: Iterable[object], element_type: str) -> Column:
+    """An array of numbers, texts or dates, handed to Spark in one call however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once and hand it to ``body``.
+
+    An expression that a lambda merely mentions is evaluated again for every array element.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
+def sections(items: Column, opens: Callable[[Column, Column], Column]) -> Column:
+    """Cut an array before every item for which ``opens(item, index_from_zero)`` holds.
+
+    Gives ``array<struct<start, items>>``, where ``start`` is the opening item's position from 1.
+    Items before the first opening one belong to no section.
+    """
+
+    def cut(array: Column) -> Column:
+        def between(starts: Column) -> Column:
+            def section(start: Column, index: Column) -> Column:
+                last = F.coalesce(F.get(starts, index + 1) - 1, F.size(array))
+                members = F.transform(F.sequence(start, last), lambda at: F.element_at(array, at))
+                return F.struct(start.alias("start"), members.alias("items"))
+
+            return F.transform(starts, section)
+
+        marked = F.transform(array, lambda item, index: F.when(opens(item, index), index + 1))
+        return bind(F.filter(marked, lambda start: start.isNotNull()), between)
+
+    return bind(items, cut)
+
+
+def first_per_value(structs: Column, field: str) -> Column:
+    """Of an array of structs sorted by ``field``, keep the first struct with each value."""
+    return bind(
+        structs,
+        lambda array: F.filter(
+            array, lambda item, index: ~item[field].eqNullSafe(F.get(array, index - 1)[field])
+        ),
+    )

@@ -1,0 +1,38 @@
+"""CSV held in a text column, for files whose columns differ from file to file."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from quartermill.functions.text import replace
+
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
+_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.startswith('"'), replace(inner, '""', '"')).when(field != "", field)
+
+
+def split_fields(line: Column) -> Column:
+    """The fields of a line, or null if its quoting is broken.
+
+    A field with nothing in it is null, and ``""`` is empty text.
+    """
+    raw = F.when(~line.contains('"'), F.split(line, ",")).when(
+        line.rlike(_LINE),
+        F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1),
+    )
+    return F.transform(raw, _unquote)
+
+
+def split_records(content: Column | str) -> Column:
+    """The LF-terminated records of a file; line ends inside quotes belong to their field."""
+    return F.regexp_extract_all(content, F.lit(_RECORD), 1)
+
+
+def quote_field(text: Column) -> Column:
+    """Text as a CSV field that ``split_fields`` reads back unchanged."""
+    quoted = F.concat(F.lit('"'), replace(text, '"', '""'), F.lit('"'))
+    return F.when(text.rlike(r'[",\r\n]|\A\z'), quoted).otherwise(F.coalesce(text, F.lit("")))

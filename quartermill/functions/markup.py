@@ -1,0 +1,136 @@
+"""Find elements in one HTML page.
+
+Nested and unclosed tags need a stack, which no built-in Spark function offers. This module is
+the only Python that runs per row, and it only cuts texts out; Spark does everything else.
+"""
+
+from __future__ import annotations
+
+import re
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+from html import unescape
+
+_MARKUP = re.compile(
+    r"""<(?: (script|style)(?=[\s/>]) .*? (?:</\1\s*>|\Z)
+           | (/?[a-z][^\s/>]*+) ((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+) (?:>|\Z)
+           | !-- .*? (?:-->|\Z)
+           | [!?][^>]*+>? )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+
+# HTML elements that have no content and no end tag.
+_VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+# Start tags that end an open element of their own kind, unless the container lies in between.
+_ENDS_SIBLING = {
+    "td": (("td", "th"), "table"),
+    "th": (("td", "th"), "table"),
+    "tr": (("tr",), "table"),
+    "li": (("li",), "ul"),
+    "a": (("a",), "table"),
+    "p": (("p",), "table"),
+}
+
+
+@dataclass(frozen=True)
+class Attribute:
+    """Take an attribute's value in place of the element's text."""
+
+    name: str
+
+
+@dataclass(frozen=True)
+class Find:
+    """Which elements to find, and what to take from them.
+
+    An element must have one of ``tags``, the class token ``token`` and exactly one of the class
+    attributes ``classes``, as far as these are given. The first such element is taken, or a list
+    of the outermost ones with ``every``. ``take`` is the text by default, else an attribute, a
+    search inside the element, or a mapping of field names to any of these.
+    """
+
+    tags: tuple[str, ...] = ()
+    token: str | None = None
+    classes: tuple[str, ...] | None = None
+    every: bool = False
+    take: Take = None
+
+
+Take = Attribute | Find | Mapping[str, "Take"] | None
+
+
+def _attributes(source: str) -> dict[str, str]:
+    found = reversed(_ATTRIBUTE.findall(source))
+    return {name.lower(): unescape("".join(value)) for name, *value in found}
+
+
+class Page:
+    """A page cut at its tags. An element is known by the position of its start tag."""
+
+    def __init__(self, html: str) -> None:
+        pieces = _MARKUP.split(html)
+        self._texts = pieces[0::4]
+        self._tags = [tag and tag.lower() for tag in pieces[2::4]]
+        self._attributes = pieces[3::4]
+        self._ends = self._match_tags()
+
+    def read(self, take: Take, element: int = -1) -> object:
+        """What ``take`` describes, from an element or by default from the whole page."""
+        end = self._ends.get(element, len(self._tags))
+        if take is None:
+            return "".join(map(unescape, self._texts[element + 1 : end + 1]))
+        if isinstance(take, Find):
+            found = (self.read(take.take, at) for at in self._find(take, element + 1, end))
+            return list(found) if take.every else next(found, None)
+        if isinstance(take, Attribute):
+            return _attributes(self._attributes[element]).get(take.name)
+        return {name: self.read(part, element) for name, part in take.items()}
+
+    def _find(self, wanted: Find, at: int, end: int) -> Iterator[int]:
+        tags, ends = self._tags, self._ends
+        by_class = wanted.token is not None or wanted.classes is not None
+        while at < end:
+            if (
+                at in ends
+                and (not wanted.tags or tags[at] in wanted.tags)
+                and (not by_class or self._has_class(wanted, self._attributes[at]))
+            ):
+                yield at
+                at = max(ends[at], at + 1)
+            else:
+                at += 1
+
+    @staticmethod
+    def _has_class(wanted: Find, source: str) -> bool:
+        value = _attributes(source).get("class", "") if source else ""
+        return (wanted.token is None or wanted.token in value.split()) and (
+            wanted.classes is None or value in wanted.classes
+        )
+
+    def _match_tags(self) -> dict[int, int]:
+        """Map each start tag to the tag that ends its element. Stray end tags are ignored."""
+        tags, ends, stack = self._tags, {}, []
+        open_at = defaultdict(lambda: [-1])
+        for at, tag in enumerate(tags):
+            if tag is None:
+                continue
+            if tag[0] == "/":
+                closed = open_at[tag[1:]][-1]
+            elif tag in _ENDS_SIBLING:
+                siblings, container = _ENDS_SIBLING[tag]
+                closed = max(open_at[siblings[0]][-1], open_at[siblings[-1]][-1])
+                closed = closed if closed > open_at[container][-1] else -1
+            else:
+                closed = -1
+            while closed >= 0 and stack and stack[-1] >= closed:
+                ends[open_at[tags[stack.pop()]].pop()] = at
+            if tag[0] == "/":
+                continue
+            if tag in _VOID:
+                ends[at] = at
+            else:
+                stack.append(at)
+                open_at[tag].append(at)
+        return ends | dict.fromkeys(stack, len(tags))

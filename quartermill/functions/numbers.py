@@ -1,0 +1,29 @@
+"""Tolerant numbers: whatever is not a finite figure is null."""
+
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from quartermill.functions.text import replace
+
+# Spark's cast alone would also accept padding, "inf", "1.5d" and hexadecimal numbers.
+_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+
+
+def finite(value: Column) -> Column:
+    """Null for NaN and the infinities. Spark orders NaN above infinity."""
+    return F.when(F.abs(value) < math.inf, value)
+
+
+def parse_number(token: Column | str) -> Column:
+    """Read a decimal number with optional thousands commas."""
+    parsed = F.regexp_substr(replace(token, ",", ""), F.lit(_DECIMAL)).try_cast("double")
+    # "1e999" parses as infinity, and infinity times zero is NaN. Unlike a condition, plain
+    # arithmetic lets Spark share one evaluation of the pattern between both uses.
+    return F.nanvl(parsed + parsed * 0, F.lit(None))
+
+
+def relative_change(new: Column, old: Column) -> Column:
+    """The change as a share of the old value's size; null if that is 0."""
+    return F.try_divide(new - old, F.abs(old))

@@ -1,0 +1,58 @@
+"""Quarters as whole numbers, ``year * 4 + quarter - 1``, so that shifting is subtraction."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Labels carry two-digit years, all of which lie in this century.
+CENTURY = 2000
+
+# A fiscal quarter as listing pages write it (quote U+2018), and as tables do after the "F".
+_LISTING_LABEL = r"\AFQ[1-4] ‘[0-9]{2}\z"
+_TABLE_LABEL = r"\AQ[1-4] '[0-9]{2}\z"
+_QUARTER_TEXT = r"\A[0-9]{4}Q[1-4]\z"
+
+
+def _index(year: Column, quarter: Column) -> Column:
+    return year * 4 + quarter - 1
+
+
+def _digits(text: Column | str, start: int, length: int) -> Column:
+    return F.substring(text, start, length).try_cast("int")
+
+
+def parse_quarter(text: Column | str) -> Column:
+    """The index of ``2024Q1``; null for any other form."""
+    index = _index(_digits(text, 1, 4), _digits(text, 6, 1))
+    return F.when(F.regexp_like(text, F.lit(_QUARTER_TEXT)), index)
+
+
+def parse_listing_label(label: Column | str) -> Column:
+    """The index of ``FQ1 ‘24``; null for any other form."""
+    index = _index(_digits(label, 6, 2) + CENTURY, _digits(label, 3, 1))
+    return F.when(F.regexp_like(label, F.lit(_LISTING_LABEL)), index)
+
+
+def parse_table_label(label: Column | str) -> Column:
+    """The index of ``Q1 '24``; null for any other form."""
+    index = _index(_digits(label, 5, 2) + CENTURY, _digits(label, 2, 1))
+    return F.when(F.regexp_like(label, F.lit(_TABLE_LABEL)), index)
+
+
+def reported_quarter(day: Column | str) -> Column:
+    """The calendar quarter that companies report on a day: the one before the day's own."""
+    return _index(F.year(day), F.quarter(day)) - 1
+
+
+def year_of(index: Column | str) -> Column:
+    """The year of a quarter index."""
+    return F.shiftright(index, 2)
+
+
+def season_of(index: Column | str) -> Column:
+    """The quarter's place in its year, 1 to 4."""
+    return F.pmod(index, 4) + 1
+
+
+def quarter_text(index: Column | str) -> Column:
+    """An index written as ``2024Q1``."""
+    return F.format_string("%04dQ%d", year_of(index), season_of(index))

@@ -1,0 +1,55 @@
+"""Lines, white space and slugs."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from quartermill.functions.arrays import bind
+
+# SQL's trim knows only U+0020; scraped text is also padded with tabs and no-break spaces.
+_WHITE = r"\p{IsWhite_Space}"
+# The look-behind tries a run only from its start, which keeps long inner runs linear.
+_TRAILING_WHITE = rf"(?<!{_WHITE}){_WHITE}++\z"
+
+
+def replace(text: Column | str, old: str, new: str) -> Column:
+    """Replace literal text."""
+    return F.replace(text, F.lit(old), F.lit(new))
+
+
+def strip(text: Column | str) -> Column:
+    """Remove Unicode white space from both ends."""
+    return F.regexp_replace(text, rf"\A{_WHITE}++|{_TRAILING_WHITE}", "")
+
+
+def strip_end(text: Column | str) -> Column:
+    """Remove Unicode white space from the end."""
+    return F.regexp_replace(text, _TRAILING_WHITE, "")
+
+
+def squeeze(text: Column | str) -> Column:
+    """Make every run of Unicode white space one space, and trim."""
+    return F.trim(F.regexp_replace(text, rf"{_WHITE}+", " "))
+
+
+def null_if_empty(text: Column | str) -> Column:
+    """Treat empty text as missing."""
+    return F.nullif(text, F.lit(""))
+
+
+def lines(text: Column | str) -> Column:
+    """Split at LF or CRLF. A final line end adds no line, so empty text has none."""
+    pieces = F.split(replace(text, "\r\n", "\n"), "\n")
+    return bind(
+        pieces,
+        lambda all_: F.slice(all_, 1, F.size(all_) - (F.element_at(all_, -1) == "").cast("int")),
+    )
+
+
+def words(text: Column | str) -> Column:
+    """The longest runs of Unicode letters, in their original case."""
+    return F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
+
+
+def slug(name: Column | str) -> Column:
+    """A sector's name as it appears in page addresses: ``Tidal Power`` is ``tidal-power``."""
+    return replace(strip_end(F.lower(name)), " ", "-")

@@ -1,0 +1,30 @@
+"""Dates and zone-free timestamps. Nothing here depends on the session's time zone."""
+
+import datetime as dt
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+DATE_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+CLOCK_PATTERN = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+
+
+def moment(value: dt.date | dt.datetime) -> Column:
+    """A timestamp literal; a date stands for its 00:00."""
+    return F.lit(value.isoformat()).cast("timestamp_ntz")
+
+
+def duration(length: dt.timedelta) -> Column:
+    """An interval literal."""
+    return F.expr(f"INTERVAL {length // dt.timedelta(microseconds=1)} MICROSECONDS")
+
+
+def time_slot(time: Column, width: dt.timedelta) -> Column:
+    """The number of the slot, ``width`` whole seconds long, that holds a timestamp."""
+    seconds = (time - moment(dt.date.min)).cast("long")
+    return F.floor(seconds / int(width.total_seconds()))
+
+
+def extract_date(text: Column | str, pattern: str) -> Column:
+    """The date in the pattern's first group; null without a match or if no such day exists."""
+    return F.regexp_extract(text, pattern, 1).try_cast("date")

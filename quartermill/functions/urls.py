@@ -1,0 +1,41 @@
+"""Addresses of the pages that the collector lands."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from quartermill.functions.quarters import season_of, year_of
+
+SITE = "https://estimates.example"
+
+# Address formats below the site. Listings are asked for 999 or 300 rows per page.
+_SECTOR_LISTING = "%s/sectors/%s?per=999&page="
+_SUB_SECTOR_LISTING = "%s/sectors/%s/industries/%s?per=300&page="
+_METRIC_PAGE = "%s/%s/fq%d-%d?metric_name=%s&chart=table"
+
+
+def sector_listing(sector: Column | str, site: str = SITE) -> Column:
+    """The address of a sector's listing, up to the page number."""
+    return F.format_string(_SECTOR_LISTING, F.lit(site), sector)
+
+
+def sub_sector_listing(sector: Column | str, sub_sector: Column | str, site: str = SITE) -> Column:
+    """The address of a sub-sector's listing, up to the page number."""
+    return F.format_string(_SUB_SECTOR_LISTING, F.lit(site), sector, sub_sector)
+
+
+def listing_of(url: Column | str) -> Column:
+    """A listing page's address without its page number; empty for other addresses."""
+    return F.regexp_extract(url, r"(?s)\A(.*&page=)[0-9]+\z", 1)
+
+
+def page_order(url: Column | str) -> Column:
+    """A value that sorts listing pages by number, however many digits that has."""
+    digits = F.regexp_replace(F.substring_index(url, "=", -1), r"\A0+", "")
+    return F.struct(F.length(digits).alias("length"), digits.alias("digits"))
+
+
+def metric_page(tic: Column | str, quarter: Column | str, metric: Column | str, site: str = SITE) -> Column:
+    """The address of the table of one metric that starts at a quarter index."""
+    return F.format_string(
+        _METRIC_PAGE, F.lit(site), tic, season_of(quarter), year_of(quarter), metric
+    )

@@ -1,0 +1 @@
+"""The EPS and revenue history: assembled from pages, merged, checked and described."""

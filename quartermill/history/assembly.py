@@ -1,0 +1,117 @@
+"""History rows assembled from landed pages, for all tickers in one plan."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from quartermill.functions import urls
+from quartermill.functions.quarters import parse_listing_label, parse_quarter, quarter_text
+from quartermill.history.loads import KEY, METRICS
+from quartermill.parsing.fetches import FETCH_ORDER, newest_tables
+from quartermill.parsing.metric_tables import (
+    ACCEPTED,
+    METRIC_HEADERS,
+    cell_position,
+    table_cells,
+    table_verdict,
+)
+from quartermill.sources.load_log import ERROR, OK
+from quartermill.tickers.requests import plan_requests
+
+SKIPPED = "SKIPPED"
+
+
+def chosen_pages(tickers: DataFrame, fetches: DataFrame, site: str = urls.SITE) -> DataFrame:
+    """The newest usable copy of every page that ``tickers`` need.
+
+    ``rejection`` is the same on all pages of a ticker, of which there are twelve at most: the
+    verdict of its first rejected page, or null.
+    """
+    pages = plan_requests(tickers, site).join(newest_tables(fetches), "url")
+    judged = pages.select(
+        "tic", "request_no", "q_shift", "table_text", table_verdict("table_text").alias("verdict")
+    )
+    rejection = F.min_by("verdict", F.when(F.col("verdict") != ACCEPTED, F.col("request_no")))
+    return judged.withColumn("rejection", rejection.over(Window.partitionBy("tic"))).drop("verdict")
+
+
+def ticker_outcomes(tickers: DataFrame, pages: DataFrame) -> DataFrame:
+    """The ``outcome`` and ``reason`` of each ticker, given its ``fresh`` flag and chosen pages."""
+    landed = pages.groupBy("tic").agg(F.count("*").alias("n_pages"), F.max("rejection").alias("rejection"))
+    reason = (
+        F.when(F.col("fresh"), "fresh")
+        .when(parse_listing_label("fiscal_qrt").isNull(), "bad_label")
+        .when(F.col("n_pages").isNull(), "no_pages")
+        .otherwise(F.col("rejection"))
+    )
+    outcome = F.when(F.col("fresh"), SKIPPED).when(F.col("reason").isNull(), OK).otherwise(ERROR)
+    judged = tickers.join(landed, "tic", "left").withColumn("reason", reason)
+    return judged.select("tic", outcome.alias("outcome"), "reason")
+
+
+def _figure_cells(pages: DataFrame) -> DataFrame:
+    """The header names the metric; a page may show another than its address asks for."""
+    return table_cells(pages).where(F.col("metric").isin(*METRIC_HEADERS.values()))
+
+
+def _loadable_cells(pages: DataFrame) -> DataFrame:
+    return _figure_cells(pages.where(F.col("rejection").isNull()))
+
+
+def _with_calendar_quarter(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("calendar_qrt", quarter_text(parse_quarter("qrt") - F.col("q_shift")))
+
+
+def history_rows(pages: DataFrame) -> DataFrame:
+    """The history of every ticker of ``chosen_pages`` that has no rejected page.
+
+    Neighbouring pages overlap. The first cell of the first request wins, even if it is null.
+    Removing overlaps and setting the metrics side by side share one aggregation.
+    """
+    # One number instead of a struct keeps this a hash aggregation, without a sort of all cells.
+    precedence = F.shiftleft(F.col("request_no").cast("long"), 59) + cell_position()
+    winners = [
+        F.min_by("value", F.when(F.col("metric") == header, precedence)).alias(name)
+        for name, header in METRIC_HEADERS.items()
+    ]
+    rows = _loadable_cells(pages).groupBy("tic", "q_shift", "source", "qrt").agg(*winners)
+    return _with_calendar_quarter(rows).select(*KEY, "qrt", *METRICS)
+
+
+def overlap_conflicts(pages: DataFrame) -> DataFrame:
+    """The figures on which a ticker's ``chosen_pages`` disagree; null is a value of its own."""
+    figure = ("tic", "metric", "source", "qrt")
+    per_page = (
+        _loadable_cells(pages)
+        .groupBy(*figure, "request_no")
+        .agg(F.min_by("value", cell_position()).alias("value"))
+    )
+    compared = per_page.groupBy(*figure).agg(
+        F.count("*").alias("n_pages"),
+        F.min("request_no").alias("kept_request_no"),
+        F.min_by("value", "request_no").alias("kept_value"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.count("value").alias("n_values"),
+    )
+    partly_null = F.col("n_values").between(1, F.col("n_pages") - 1)
+    return compared.where((F.col("min_value") != F.col("max_value")) | partly_null).drop("n_values")
+
+
+def latest_figures(pages: DataFrame) -> DataFrame:
+    """Each figure from the newest of the accepted current-quarter ``pages`` that shows it.
+
+    ``pages`` carry their ticker's ``q_shift``. ``eps_fetched_at`` and ``revenue_fetched_at`` are
+    null for a metric that no page showed, which tells it from a cell that was empty.
+    """
+    cell = F.struct(*FETCH_ORDER, (-cell_position()).alias("precedence"), "value")
+    winners = [
+        F.max(F.when(F.col("metric") == header, cell)).alias(name)
+        for name, header in METRIC_HEADERS.items()
+    ]
+    rows = _figure_cells(pages).groupBy("tic", "q_shift", "source", "qrt").agg(*winners)
+    return _with_calendar_quarter(rows).select(
+        *KEY,
+        "qrt",
+        *(F.col(f"{name}.value").alias(name) for name in METRICS),
+        *(F.col(f"{name}.fetched_at").alias(f"{name}_fetched_at") for name in METRICS),
+    )

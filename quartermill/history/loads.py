@@ -1,0 +1,153 @@
+"""Views of the appended loads, in which a figure appears once for every time it was loaded.
+
+The newest load of a key wins whole: older rows never fill its nulls. Each view first reduces the
+loads to one row per key inside every task. A ticker then has at most a row per quarter and source,
+however often it was reloaded, so later windows and joins on ``tic`` stay small.
+"""
+
+import datetime as dt
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quartermill.functions.numbers import finite
+from quartermill.functions.quarters import parse_quarter, quarter_text
+from quartermill.functions.times import moment
+from quartermill.operators.ordering import with_previous
+from quartermill.operators.picking import last_per_key
+from quartermill.tickers.snapshots import fiscal_shift
+
+KEY = ("tic", "calendar_qrt", "source")
+LOAD_ORDER = ("loaded_at", "load_id")
+METRICS = ("eps", "revenue")
+
+# Sources with a meaning of their own: the reported figure, the two forecasts, and the number of
+# estimates behind the crowd's forecast.
+ACTUAL = "Actual"
+CROWD = "Crowd"
+STREET = "Wall_St."
+ESTIMATE_COUNT = "Estimates"
+
+
+def with_finite_metrics(loads: DataFrame) -> DataFrame:
+    """Make NaN and infinite figures null."""
+    return loads.withColumns({metric: finite(F.col(metric)) for metric in METRICS})
+
+
+def current_rows(loads: DataFrame) -> DataFrame:
+    """The newest row of every ticker, calendar quarter and source."""
+    return last_per_key(with_finite_metrics(loads), KEY, LOAD_ORDER)
+
+
+def current_figures(loads: DataFrame) -> DataFrame:
+    """``current_rows`` without the fiscal quarter, which then need not be read or shuffled."""
+    return current_rows(loads.select(*KEY, *LOAD_ORDER, *METRICS)).drop(*LOAD_ORDER)
+
+
+def newest(value: Column, among: Column) -> Column:
+    """Aggregate: ``value``, null or not, of the newest of the rows that meet ``among``."""
+    return F.max_by(value, F.when(among, F.struct(*LOAD_ORDER)))
+
+
+def _side_by_side(loads: DataFrame, value: Column, sources: Mapping[str, str]) -> DataFrame:
+    source = F.col("source")
+    return (
+        loads.where(source.isin(*sources.values()))
+        .groupBy("tic", "calendar_qrt")
+        .agg(*(newest(value, source == wanted).alias(name) for name, wanted in sources.items()))
+    )
+
+
+def figures_of(loads: DataFrame, metric: str, **sources: str) -> DataFrame:
+    """Per ticker and quarter, a column with the current ``metric`` of each named source.
+
+    Choosing the newest load and setting the sources side by side share one aggregation.
+    """
+    return _side_by_side(loads, finite(F.col(metric)), sources)
+
+
+def both_metrics() -> Column:
+    """A row's finite figures as one struct."""
+    return F.struct(*(finite(F.col(metric)).alias(metric) for metric in METRICS))
+
+
+def row_per_metric(columns: Sequence[str]) -> Column:
+    """Generator: a row per ``metric`` that takes its figure out of each struct in ``columns``."""
+    rows = (
+        F.struct(F.lit(metric).alias("metric"), *(F.col(name)[metric].alias(name) for name in columns))
+        for metric in METRICS
+    )
+    return F.inline(F.array(*rows))
+
+
+def figures_per_metric(loads: DataFrame, **sources: str) -> DataFrame:
+    """Like ``figures_of``, with a row for each ``metric``."""
+    wide = _side_by_side(loads, both_metrics(), sources)
+    return wide.select("tic", "calendar_qrt", row_per_metric(list(sources)))
+
+
+def with_quarter_index(rows: DataFrame) -> DataFrame:
+    """Add ``quarter``, the index of ``calendar_qrt``, and drop rows where that is no quarter."""
+    indexed = rows.withColumn("quarter", parse_quarter("calendar_qrt"))
+    return indexed.where(F.col("quarter").isNotNull())
+
+
+def known_at(loads: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """The history from loads strictly before ``as_of``, and when each row was next reloaded."""
+    known = F.col("loaded_at") < moment(as_of)
+    return (
+        with_finite_metrics(loads)
+        .groupBy(*KEY)
+        .agg(
+            F.max(F.when(known, F.struct(*LOAD_ORDER, "qrt", *METRICS))).alias("known"),
+            F.min(F.when(~known, F.col("loaded_at"))).alias("superseded_at"),
+        )
+        .where(F.col("known").isNotNull())
+        .select(*KEY, "known.qrt", "known.eps", "known.revenue", "known.loaded_at", "superseded_at")
+    )
+
+
+def revisions(loads: DataFrame) -> DataFrame:
+    """Every figure that a load ``filled``, ``cleared``, ``raised`` or ``lowered``."""
+    versions = loads.select(*KEY, *LOAD_ORDER, *METRICS).distinct()
+    versions = versions.select(*KEY, *LOAD_ORDER, both_metrics().alias("new_value"))
+    old, new = F.col("old_value"), F.col("new_value")
+    kind = (
+        F.when(old.isNull(), "filled")
+        .when(new.isNull(), "cleared")
+        .when(new > old, "raised")
+        .otherwise("lowered")
+    )
+    return (
+        with_previous(versions, KEY, LOAD_ORDER, new, "old_value")
+        .where(old.isNotNull())
+        .select(*KEY, *LOAD_ORDER, row_per_metric(["old_value", "new_value"]))
+        .where(~old.eqNullSafe(new))
+        .select(*KEY, "metric", "load_id", "loaded_at", old, new, kind.alias("change_kind"))
+    )
+
+
+def by_fiscal_quarter(loads: DataFrame) -> DataFrame:
+    """The newest row of every ticker, fiscal quarter and source, under any calendar quarter."""
+    return last_per_key(
+        with_finite_metrics(loads), ["tic", "qrt", "source"], [*LOAD_ORDER, "calendar_qrt"]
+    )
+
+
+def realigned(loads: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Every figure under the calendar quarter that its company's present fiscal shift gives.
+
+    Figures of tickers without a shift, or without a readable fiscal quarter, stay where they are.
+    """
+    shifted = parse_quarter("qrt") - F.col("q_shift")
+    old = F.col("old_calendar_qrt")
+    return (
+        by_fiscal_quarter(loads)
+        .withColumnRenamed("calendar_qrt", "old_calendar_qrt")
+        .join(tickers.select("tic", fiscal_shift()), "tic", "left")
+        .withColumn("quarter", shifted)
+        .withColumn("calendar_qrt", F.when(F.col("quarter").isNull(), old).otherwise(quarter_text("quarter")))
+        .withColumn("moved", F.col("calendar_qrt") != old)
+        .select("tic", "qrt", "source", "calendar_qrt", old, *METRICS, "moved")
+    )

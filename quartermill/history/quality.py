@@ -1,0 +1,84 @@
+"""Checks that find holes and implausible figures in the history."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from quartermill.functions.quarters import quarter_text
+from quartermill.history.loads import (
+    ACTUAL,
+    METRICS,
+    both_metrics,
+    current_figures,
+    figures_of,
+    newest,
+    row_per_metric,
+    with_quarter_index,
+)
+
+# Sources that come with a range. Its parts are named after the initial, as in "C_low".
+RANGED_SOURCES = ("Crowd", "Panel", "Wall_St.", "Guidance")
+RANGE_PARTS = ("mean", "low", "high")
+
+
+def gaps(loads: DataFrame) -> DataFrame:
+    """The runs of quarters without any figure that lie inside a ticker's history."""
+    covered = with_quarter_index(
+        current_figures(loads)
+        .where(F.coalesce(*METRICS).isNotNull())
+        .select("tic", "calendar_qrt")
+        .distinct()
+    )
+    quarter, following = F.col("quarter"), F.col("following")
+    return (
+        covered.withColumn("following", F.lead(quarter).over(Window.partitionBy("tic").orderBy(quarter)))
+        .where(following > quarter + 1)
+        .select(
+            "tic",
+            quarter_text(quarter + 1).alias("first_qrt"),
+            quarter_text(following - 1).alias("last_qrt"),
+            (following - quarter - 1).alias("n_quarters"),
+        )
+    )
+
+
+def range_violations(loads: DataFrame) -> DataFrame:
+    """The estimates and means that lie outside their source's low and high, and inverted ranges."""
+    source = F.col("source")
+    part_names = [f"{base[0]}_{part}" for base in RANGED_SOURCES for part in RANGE_PARTS]
+    family = F.coalesce(*(F.when(source.startswith(base[0]), base) for base in RANGED_SOURCES))
+    members = {"base_value": source.isin(*RANGED_SOURCES)} | {
+        f"{part}_value": source.endswith(f"_{part}") for part in RANGE_PARTS
+    }
+    families = (
+        loads.where(source.isin(*RANGED_SOURCES, *part_names))
+        .withColumn("figures", both_metrics())
+        .groupBy("tic", "calendar_qrt", family.alias("family"))
+        .agg(*(newest(F.col("figures"), member).alias(name) for name, member in members.items()))
+        .select("tic", "calendar_qrt", "family", row_per_metric(list(members)))
+    )
+    low, high = F.col("low_value"), F.col("high_value")
+
+    def outside(name: str) -> Column:
+        return (F.col(name) < low) | (F.col(name) > high)
+
+    problem = (
+        F.when(low > high, "low_above_high")
+        .when(outside("base_value"), "base_outside")
+        .when(outside("mean_value"), "mean_outside")
+    )
+    return families.withColumn("problem", problem).where(F.col("problem").isNotNull())
+
+
+def unit_outliers(loads: DataFrame, factor: float = 100, min_quarters: int = 5) -> DataFrame:
+    """Reported revenues more than ``factor`` times above or below their company's median."""
+    revenues = figures_of(loads, "revenue", revenue=ACTUAL).where(F.col("revenue") > 0)
+    company = Window.partitionBy("tic")
+    ratio = F.col("ratio")
+    return (
+        revenues.withColumns(
+            {"median_revenue": F.median("revenue").over(company), "n": F.count("*").over(company)}
+        )
+        .withColumn("ratio", F.try_divide("revenue", "median_revenue"))
+        .where((F.col("n") >= min_quarters) & ((ratio > factor) | (ratio < 1 / factor)))
+        .drop("n")
+    )

@@ -1,0 +1,83 @@
+"""The size, fill and distribution of the history."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quartermill.history.loads import METRICS, current_figures
+from quartermill.operators.ordering import with_running_total
+from quartermill.tickers.snapshots import with_sector
+
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+
+
+def summary(loads: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Counts of the current history per sector and, under a null sector, in total."""
+    lines = (
+        with_sector(current_figures(loads), tickers)
+        .groupBy("sector", "calendar_qrt", "source")
+        .agg(F.count("*").alias("n_rows"), *(F.count(name).alias(f"n_{name}") for name in METRICS))
+    )
+    # A ticker lies in one sector, so the sectors' distinct counts add up to the total's.
+    members = with_sector(loads.select("tic").distinct(), tickers)
+    members = members.groupBy("sector").agg(F.count("*").alias("n_tickers"))
+    parts = lines.unionByName(members, allowMissingColumns=True)
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0))
+
+    counts = [
+        total("n_tickers").alias("n_tickers"),
+        F.count_distinct("calendar_qrt").alias("n_quarters"),
+        F.count_distinct("source").alias("n_sources"),
+        *(total(name).alias(name) for name in ("n_rows", "n_eps", "n_revenue")),
+        F.count_distinct("calendar_qrt", "source").alias("wide_rows"),
+        (total("n_tickers") * 3).alias("wide_columns"),
+    ]
+    overall = parts.agg(*counts)
+    return parts.groupBy("sector").agg(*counts).unionByName(overall, allowMissingColumns=True)
+
+
+def _exact_quantile(share: float) -> Column:
+    """Aggregate over counted values with running totals: the interpolated quantile."""
+    position = (F.col("group_total") - 1) * share
+
+    def value_at(place: Column) -> Column:
+        return F.min(F.when(F.col("running_total") > place, F.col("value")))
+
+    below, above = value_at(F.floor(position)), value_at(F.ceil(position))
+    return below + (above - below) * F.max(position - F.floor(position))
+
+
+def profile(loads: DataFrame) -> DataFrame:
+    """Counts, range, mean, deviation, exact quartiles and the mode per source and metric.
+
+    Spark's exact ``percentile`` gathers a whole group in one task. Here equal values are counted
+    first and the quartiles are read off running totals, which many tasks share.
+    """
+    group = ("source", "metric")
+    value, weight = F.col("value"), F.col("weight")
+    counted = (
+        current_figures(loads)
+        .unpivot("source", list(METRICS), "metric", "value")
+        .groupBy(*group, "value")
+        .agg(F.count(value).alias("weight"), F.count_if(value.isNull()).alias("missing"))
+    )
+    ranked = with_running_total(counted, group, ["value"], weight)
+    n_values = F.sum(weight)
+    means = ranked.groupBy(*group).agg(F.try_divide(F.sum(value * weight), n_values).alias("mean"))
+    squares = F.sum(weight * (value - F.col("mean")) ** 2)
+    return (
+        ranked.join(means, list(group))
+        .groupBy(*group)
+        .agg(
+            n_values.alias("n_values"),
+            F.sum("missing").alias("n_missing"),
+            F.count(value).alias("n_distinct"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            F.max("mean").alias("mean_value"),
+            F.sqrt(F.try_divide(squares, n_values - 1)).alias("std_value"),
+            *(_exact_quantile(share).alias(name) for name, share in QUARTILES.items()),
+            F.min(F.struct(-weight, value))["value"].alias("top_value"),
+        )
+    )

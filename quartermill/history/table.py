@@ -1,0 +1,74 @@
+"""The one history table, and the three ways in which figures get into it."""
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quartermill.functions.times import moment
+from quartermill.history.loads import KEY, METRICS, current_rows
+from quartermill.operators.picking import last_per_key
+from quartermill.sources.tables import BucketedTable
+
+SCHEMA = (
+    "tic string, calendar_qrt string, source string, qrt string, eps double, revenue double, "
+    "load_id bigint, loaded_at timestamp_ntz, "
+    "eps_fetched_at timestamp_ntz, revenue_fetched_at timestamp_ntz"
+)
+
+
+class HistoryTable(BucketedTable):
+    """One row per ticker, calendar quarter and source, in buckets of tickers.
+
+    ``load_id`` is null for rows that were built from pages. ``eps_fetched_at`` and
+    ``revenue_fetched_at`` are set on figures that come from a daily update.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None) -> None:
+        super().__init__(spark, path, SCHEMA, F.col("tic"), buckets=buckets)
+
+    def merge_loads(self, loads: DataFrame) -> None:
+        """Take in delivered loads. The newest wins, whatever the order or number of merges."""
+
+        def newest_wins(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+            return current_rows(stored.unionByName(incoming, allowMissingColumns=True))
+
+        self.merge(loads, newest_wins)
+
+    def replace_rows(self, rows: DataFrame, day: dt.date, buckets: list[str] | None = None) -> None:
+        """Store rows loaded on ``day``. Each replaces the stored row of its key, nulls included."""
+
+        def incoming_wins(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+            both = stored.withColumn("rank", F.lit(0)).unionByName(
+                incoming.withColumn("rank", F.lit(1)), allowMissingColumns=True
+            )
+            return last_per_key(both, KEY, ["rank"])
+
+        self.merge(rows.withColumn("loaded_at", moment(day)), incoming_wins, buckets)
+
+    def update_figures(self, figures: DataFrame, buckets: list[str] | None = None) -> None:
+        """Set single figures from ``latest_figures``; a row's other metric keeps its value.
+
+        A figure never replaces one from a later fetch, so days can be run again in any order.
+        """
+
+        def patched(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+            columns, applied = [], F.lit(False)
+            for metric in METRICS:
+                stamp = f"{metric}_fetched_at"
+                applies = incoming[stamp] >= F.coalesce(stored[stamp], incoming[stamp])
+                columns += [
+                    F.when(applies, incoming[name]).otherwise(stored[name]).alias(name)
+                    for name in (metric, stamp)
+                ]
+                applied |= applies
+            stamps = (incoming[f"{metric}_fetched_at"] for metric in METRICS)
+            return stored.join(incoming, list(KEY), "full").select(
+                *KEY,
+                F.when(applied, incoming["qrt"]).otherwise(stored["qrt"]).alias("qrt"),
+                "load_id",
+                F.greatest("loaded_at", *stamps).alias("loaded_at"),
+                *columns,
+            )
+
+        self.merge(figures, patched, buckets)

@@ -1,0 +1,169 @@
+"""The history in its wide form: quarters and sources down, three columns per ticker across.
+
+A row with every ticker would grow without limit, so tickers are cut into sheets of a fixed number
+and no row, file or task holds more than one sheet's worth.
+"""
+
+import datetime as dt
+from collections import Counter
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quartermill.functions.csv_text import quote_field, split_fields, split_records
+from quartermill.history.loads import LOAD_ORDER, current_rows
+from quartermill.operators.ordering import with_running_total
+from quartermill.sources.tables import FileFormat, Table
+from quartermill.tickers.snapshots import with_sector
+
+TICKERS_PER_SHEET = 2000
+
+# A ticker's three columns with their names in a file's second line, and its third line's start.
+FIELD_HEADERS = {"qrt": "qrt", "eps": "EPS", "revenue": "Revenue"}
+INDEX_HEADER = "calendar_qrt,sources"
+
+_LINE_KEY = ("calendar_qrt", "source")
+_HEADER_LINES = 3
+_WHOLE_FILES = FileFormat("text", {"maxRecordsPerFile": 0}, {"wholetext": True})
+
+
+def _wide_lines(placed: DataFrame, *sheet: str) -> DataFrame:
+    """Per sheet and line, ``cells``: an array of ``width`` with each row at its ``place``."""
+    filled = F.col("filled")
+    empty = F.lit(None)
+
+    def with_gap(cell: Column, index: Column) -> Column:
+        taken = F.coalesce(F.get(filled, index - 1)["place"] + 1, F.lit(0))
+        return F.concat(F.array_repeat(empty, cell["place"] - taken), F.array(cell))
+
+    unused = F.col("width") - F.element_at(filled, -1)["place"] - 1
+    cells = F.concat(F.flatten(F.transform(filled, with_gap)), F.array_repeat(empty, unused))
+    return (
+        placed.groupBy(*sheet, "width", *_LINE_KEY)
+        .agg(F.sort_array(F.collect_list(F.struct("place", *FIELD_HEADERS))).alias("filled"))
+        .select(*sheet, *_LINE_KEY, cells.alias("cells"))
+    )
+
+
+def _column_prefixes(tickers: list[str]) -> list[str]:
+    """Column names ignore case, so tickers that differ only in case are numbered."""
+    seen: Counter[str] = Counter()
+    prefixes = []
+    for tic in tickers:
+        seen[tic.lower()] += 1
+        prefixes.append(tic if seen[tic.lower()] == 1 else f"{tic}~{seen[tic.lower()]}")
+    return prefixes
+
+
+def wide_frame(loads: DataFrame, max_tickers: int = TICKERS_PER_SHEET) -> DataFrame:
+    """A row per quarter and source with columns ``TIC_qrt``, ``TIC_eps`` and ``TIC_revenue``.
+
+    A schema cannot grow with the data. Beyond ``max_tickers`` the same figures come as a map from
+    ticker to its three values, in rows of about that many tickers numbered by ``sheet_no``.
+    """
+    rows = current_rows(loads).drop(*LOAD_ORDER)
+    names = loads.select("tic").distinct()
+    tickers = sorted(row.tic for row in names.take(max_tickers + 1))
+    if len(tickers) > max_tickers:
+        sheet_no = F.pmod(F.xxhash64("tic"), names.count() // max_tickers + 1) + 1
+        entries = F.sort_array(F.collect_list(F.struct("tic", F.struct(*FIELD_HEADERS))))
+        sheets = rows.groupBy(sheet_no.alias("sheet_no"), *_LINE_KEY)
+        return sheets.agg(F.map_from_entries(entries).alias("tickers"))
+
+    places = names.agg(F.sort_array(F.collect_list("tic")).alias("all")).select(
+        F.size("all").alias("width"), F.posexplode("all").alias("place", "tic")
+    )
+    # One parsed expression: a Column object for each of 6,000 columns takes a minute to build.
+    columns = [
+        f"cells[{place}].{field} AS `{prefix.replace('`', '``')}_{field}`"
+        for place, prefix in enumerate(_column_prefixes(tickers))
+        for field in FIELD_HEADERS
+    ]
+    return _wide_lines(rows.join(F.broadcast(places), "tic")).selectExpr(*_LINE_KEY, *columns)
+
+
+class WideHistoryFiles:
+    """The wide CSV files of one date: one per sector and sheet, under three header lines."""
+
+    def __init__(self, spark: SparkSession, folder: str, day: dt.date) -> None:
+        self._table = Table(
+            spark,
+            f"{folder}/{day}_history_data",
+            "value string, file string",
+            partition="file",
+            file_format=_WHOLE_FILES,
+        )
+
+    def write(self, loads: DataFrame, tickers: DataFrame, per_file: int = TICKERS_PER_SHEET) -> None:
+        """Replace the date's files with the current history, in the sectors of ``tickers``."""
+        places = self._places(with_sector(loads.select("tic").distinct(), tickers), per_file)
+
+        def cell_text(cell: Column) -> Column:
+            numbers = (F.coalesce(cell[name].cast("string"), F.lit("")) for name in ("eps", "revenue"))
+            return F.concat_ws(",", quote_field(cell["qrt"]), *numbers)
+
+        index = [quote_field(F.col(name)) for name in _LINE_KEY]
+        body = _wide_lines(current_rows(loads).join(places, "tic"), "file").select(
+            "file",
+            F.lit(_HEADER_LINES).alias("part"),
+            *_LINE_KEY,
+            F.concat_ws(",", *index, F.transform("cells", cell_text)).alias("value"),
+        )
+        lines = body.unionByName(self._headers(places), allowMissingColumns=True)
+        self._table.replace(lines.repartition("file").sortWithinPartitions("file", "part", *_LINE_KEY))
+
+    def read(self) -> DataFrame:
+        """The files' data lines, each field as an array in the order of the file's tickers."""
+        name = r"\A(.*)_([0-9]+)\.csv\z"
+        lines = self._table.read().select(
+            F.url_decode(F.regexp_extract("file", name, 1)).alias("sector"),
+            F.regexp_extract("file", name, 2).cast("int").alias("file_no"),
+            F.posexplode(split_records("value")).alias("index", "line"),
+        )
+
+        def every_third(start: int) -> Column:
+            places = F.sequence(F.lit(start), F.size("fields") - 1, F.lit(len(FIELD_HEADERS)))
+            return F.transform(places, lambda at: F.get("fields", at))
+
+        return (
+            lines.where(F.col("index") >= _HEADER_LINES)
+            .withColumn("fields", split_fields(F.col("line")))
+            .select(
+                "sector",
+                "file_no",
+                (F.col("index") + 1).alias("line_no"),
+                F.get("fields", 0).alias("calendar_qrt"),
+                F.get("fields", 1).alias("source"),
+                every_third(2).alias("qrts"),
+                every_third(3).cast("array<double>").alias("eps_values"),
+                every_third(4).cast("array<double>").alias("revenue_values"),
+            )
+        )
+
+    @staticmethod
+    def _places(members: DataFrame, per_file: int) -> DataFrame:
+        """Each ticker's ``file``, its ``place`` in it, and the file's ``width`` in tickers."""
+        rank = F.col("running_total") - 1
+        files_before = F.floor(rank / per_file)
+        width = F.least(F.lit(per_file), F.col("group_total") - files_before * per_file)
+        return with_running_total(members, ["sector"], ["tic"], F.lit(1)).select(
+            "tic",
+            F.format_string("%s_%d.csv", F.url_encode("sector"), files_before + 1).alias("file"),
+            (rank % per_file).cast("int").alias("place"),
+            width.cast("int").alias("width"),
+        )
+
+    @staticmethod
+    def _headers(places: DataFrame) -> DataFrame:
+        files = places.groupBy("file", "width").agg(F.sort_array(F.collect_list("tic")).alias("tics"))
+        names = F.transform("tics", lambda tic: F.array_repeat(quote_field(tic), len(FIELD_HEADERS)))
+
+        def per_ticker(start: str, piece: str) -> Column:
+            return F.concat(F.lit(start), F.repeat(F.lit(piece), F.col("width")))
+
+        header = F.array(
+            F.concat_ws(",", F.lit(","), F.flatten(names)),
+            per_ticker(",", "".join(f",{name}" for name in FIELD_HEADERS.values())),
+            per_ticker(INDEX_HEADER, "," * len(FIELD_HEADERS)),
+        )
+        return files.select("file", F.posexplode(header).alias("part", "value"))

@@ -1,0 +1 @@
+"""Jobs that read landed data and write tables, snapshots and the load log."""

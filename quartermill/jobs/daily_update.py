@@ -1,0 +1,71 @@
+"""The daily update: figures from current-quarter pages go into the history table."""
+
+import datetime as dt
+from collections.abc import Collection
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from quartermill.history.assembly import latest_figures
+from quartermill.history.table import HistoryTable
+from quartermill.operators.joins import salted_join
+from quartermill.parsing.fetches import FETCH_ORDER, fetch_date, fetched_on
+from quartermill.parsing.metric_tables import ACCEPTED, table_verdict
+from quartermill.parsing.releases import release_texts
+from quartermill.sources.dated_store import DatedStore
+from quartermill.sources.landing import read_for_parsing
+from quartermill.sources.load_log import CURRENT_LOAD, LoadLog
+from quartermill.sources.scratch import checkpoint
+from quartermill.sources.tables import Table
+from quartermill.tickers.snapshots import fiscal_shift, listed_tickers
+
+
+def page_quarantine(spark: SparkSession, folder: str) -> Table:
+    """The pages that daily updates could not use, by ``day``, with their ``problem``."""
+    schema = (
+        "fetch_id bigint, fetched_at timestamp_ntz, tic string, problem string, "
+        "table_text string, day date"
+    )
+    return Table(spark, folder, schema, partition="day")
+
+
+def run_daily_update(
+    spark: SparkSession,
+    *,
+    landing: str,
+    snapshot_folder: str,
+    history_folder: str,
+    quarantine_folder: str,
+    log_path: str,
+    snapshot_date: dt.date,
+    days: Collection[dt.date] | None = None,
+) -> None:
+    """Merge the release pages of ``days``, by default all, into the history.
+
+    The snapshot gives each company's fiscal shift. A ticker's day is logged as a success if any of
+    its pages could be used, else with the problem of its last page.
+    """
+    tickers = listed_tickers(DatedStore(spark, snapshot_folder).read(snapshot_date))
+    texts = release_texts(fetched_on(read_for_parsing(spark, landing, "release_pages"), days))
+    problem = F.coalesce(
+        F.nullif("outcome", F.lit("ok")),
+        F.nullif(table_verdict("table_text"), F.lit(ACCEPTED)),
+        F.when(F.col("q_shift").isNull(), "no_shift"),
+    )
+    shifts = tickers.select("tic", fiscal_shift())
+    pages = checkpoint(
+        salted_join(texts, shifts, ["tic"], salt_from="fetch_id", keep_unmatched=True).select(
+            *FETCH_ORDER, fetch_date().alias("day"), "tic", "q_shift", "table_text", problem.alias("problem")
+        )
+    )
+    usable = F.col("problem").isNull()
+
+    page_quarantine(spark, quarantine_folder).replace_partitions(pages.where(~usable), days or ())
+
+    history = HistoryTable(spark, history_folder)
+    buckets = history.buckets_of(pages.where(usable), F.col("tic"))
+    history.update_figures(latest_figures(pages.where(usable)), buckets)
+
+    day_problem = F.when(~F.bool_or(usable), F.max_by("problem", F.struct(*FETCH_ORDER)))
+    results = pages.groupBy("day", "tic").agg(day_problem.alias("problem"))
+    LoadLog(spark, log_path).record(CURRENT_LOAD, results)

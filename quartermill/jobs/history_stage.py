@@ -1,0 +1,124 @@
+"""The history stage: landed metric pages become rows of the history table."""
+
+import datetime as dt
+import logging
+from collections.abc import Iterator
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quartermill.functions import urls
+from quartermill.functions.times import moment
+from quartermill.history.assembly import chosen_pages, history_rows, ticker_outcomes
+from quartermill.history.table import HistoryTable
+from quartermill.monitoring.loads import FRESH_DAYS, entries_since, with_success_since
+from quartermill.sources.dated_store import TICKERS_SUFFIX, DatedStore, publish_dated
+from quartermill.sources.landing import read_landed
+from quartermill.sources.load_log import ERROR, HISTORY_LOAD, OK, LoadLog
+from quartermill.sources.scratch import checkpoint
+from quartermill.sources.tables import PARQUET
+from quartermill.tickers.snapshots import listed_tickers
+
+logger = logging.getLogger(__name__)
+
+HISTORY_SUFFIX = "history_data"
+
+
+class Step(NamedTuple):
+    """A finished write of a pass: wave ``wave`` of ``waves`` has been ``stored`` or ``logged``."""
+
+    action: str
+    wave: int
+    waves: int
+
+
+class HistoryPass:
+    """Loads the history of every ticker of a snapshot that the log does not show as fresh.
+
+    One malformed page fails its own ticker and no other. A ticker is logged as loaded only after
+    its rows are stored, and storing them twice changes nothing. So the pass can stop anywhere: the
+    next one finds the remaining work from the log alone.
+
+    ``outcomes`` says for each ticker whether it is skipped, loaded or failed, and why.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        *,
+        landing: str,
+        snapshot_folder: str,
+        history_folder: str,
+        log_path: str,
+        snapshot_date: dt.date,
+        today: dt.date,
+        window_days: int = FRESH_DAYS,
+        site: str = urls.SITE,
+    ) -> None:
+        listed = listed_tickers(DatedStore(spark, snapshot_folder).read(snapshot_date))
+        self.history = HistoryTable(spark, history_folder)
+        self.log = LoadLog(spark, log_path)
+        self._today = today
+
+        start = today - dt.timedelta(days=window_days)
+        recent = entries_since(self.log.read(), start)
+        tickers = checkpoint(with_success_since(listed, recent, HISTORY_LOAD, moment(start), "fresh"))
+        fetches = read_landed(spark, landing, "metric_pages")
+        self._pages = checkpoint(chosen_pages(tickers.where(~F.col("fresh")), fetches, site))
+        self.outcomes = ticker_outcomes(tickers, self._pages)
+
+    def run(self, waves: int = 1) -> None:
+        """Do the whole pass. With more ``waves`` a stop loses less work."""
+        for step in self.steps(waves):
+            logger.info("history pass: wave %d of %d %s", step.wave, step.waves, step.action)
+
+    def steps(self, waves: int = 1) -> Iterator[Step]:
+        """Do the pass one write at a time.
+
+        A wave takes whole buckets of the history table, so each bucket is still rewritten once.
+        """
+        loadable = self._pages.where(F.col("rejection").isNull())
+        buckets = self.history.buckets_of(loadable, F.col("tic"))
+        waves = max(1, min(waves, len(buckets)))
+        for wave in range(1, waves + 1):
+            own_buckets = buckets[wave - 1 :: waves]
+            in_wave = self.history.bucket_of(F.col("tic")).isin(own_buckets)
+            self.history.replace_rows(history_rows(loadable.where(in_wave)), self._today, own_buckets)
+            yield Step("stored", wave, waves)
+
+            finished = (F.col("outcome") == OK) & in_wave
+            if wave == 1:
+                finished |= F.col("outcome") == ERROR
+            results = self.outcomes.where(finished).select(
+                F.lit(self._today).alias("day"), "tic", F.col("reason").alias("problem")
+            )
+            self.log.record(HISTORY_LOAD, results)
+            yield Step("logged", wave, waves)
+
+
+class Backfill(NamedTuple):
+    """A dated history as written, with its numbers of quarters and tickers."""
+
+    history: DataFrame
+    n_quarters: int
+    n_tickers: int
+
+
+def run_backfill(
+    spark: SparkSession,
+    *,
+    landing: str,
+    snapshot_folder: str,
+    output_folder: str,
+    snapshot_date: dt.date,
+    suffix: str = TICKERS_SUFFIX,
+    site: str = urls.SITE,
+) -> Backfill:
+    """Build the whole history of a dated ticker list and store it under that date, without a log."""
+    tickers = listed_tickers(DatedStore(spark, snapshot_folder, suffix).read(snapshot_date))
+    pages = chosen_pages(tickers, read_landed(spark, landing, "metric_pages"), site)
+    history = publish_dated(history_rows(pages), output_folder, snapshot_date, HISTORY_SUFFIX, PARQUET)
+    size = history.agg(F.count_distinct("calendar_qrt"), F.count_distinct("tic")).first()
+    logger.info("backfill of %s: %d quarters for %d tickers", snapshot_date, *size)
+    return Backfill(history, *size)

@@ -1,0 +1,85 @@
+"""Imports that write what they accept to one table and quarantine the rest in another.
+
+Running an import again replaces both of its tables.
+"""
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quartermill.parsing import archives
+from quartermill.parsing.fetches import is_usable
+from quartermill.parsing.metric_tables import ACCEPTED, table_verdict
+from quartermill.sources.line_store import LineStore
+from quartermill.sources.scratch import checkpoint
+from quartermill.sources.tables import publish
+
+# A folder's raw scraped text, and the file that continues it.
+SCRAPED_FILE = "scraped.txt"
+SCRAPED_SEQUEL = "scraped_more.txt"
+
+
+class Imported(NamedTuple):
+    """Both tables of an import, as read back."""
+
+    accepted: DataFrame
+    quarantined: DataFrame
+
+
+def import_snapshots(files: DataFrame, folder: str) -> Imported:
+    """Import old ticker files into ``snapshots``, by date."""
+    lines = checkpoint(archives.snapshot_lines(files))
+    valid = F.col("verdict") == ACCEPTED
+    return Imported(
+        publish(lines.where(valid), f"{folder}/snapshots", partition="snapshot_date"),
+        publish(lines.where(~valid), f"{folder}/snapshots_quarantine"),
+    )
+
+
+def import_load_log(files: DataFrame, folder: str) -> Imported:
+    """Import old load reports into ``load_log``."""
+    records = checkpoint(archives.log_records(files))
+    cut_short = records.where(~F.col("complete")).select("path", "line_no", "record")
+    return Imported(
+        publish(records.where("complete").drop("complete", "record"), f"{folder}/load_log"),
+        publish(cut_short, f"{folder}/load_log_quarantine"),
+    )
+
+
+def import_wide_history(files: DataFrame, folder: str) -> Imported:
+    """Import old wide history files into ``history``, in the long layout."""
+    lines = archives.wide_history_lines(files)
+    misshapen = lines.where(~F.col("complete")).select("path", "line_no", "line")
+    return Imported(
+        publish(archives.unpivot_wide_lines(lines), f"{folder}/history"),
+        publish(misshapen, f"{folder}/history_quarantine"),
+    )
+
+
+def import_scraped_text(files: DataFrame, folder: str) -> LineStore:
+    """Keep a text store in ``scraped_text`` for each source folder that has scraped text."""
+    name = archives.file_name()
+    texts = files.where(name.isin(SCRAPED_FILE, SCRAPED_SEQUEL)).select(
+        archives.folder_name().alias("store"), (name == SCRAPED_SEQUEL).alias("sequel"), "content"
+    )
+    # A folder with only the sequel is overwritten with nothing, so that a rerun adds no lines.
+    opening = F.max(F.when(~F.col("sequel"), F.col("content"))).alias("content")
+    store = LineStore(files.sparkSession, f"{folder}/scraped_text")
+    store.overwrite(texts.groupBy("store").agg(opening))
+    store.append(texts.where("sequel"))
+    return store
+
+
+def validate_metric_pages(fetches: DataFrame, quarantine_folder: str) -> DataFrame:
+    """Give every usable fetch its ``verdict``, and quarantine rejected pages with their text."""
+    rejected = F.col("verdict") != ACCEPTED
+    # Only the few rejected texts are carried into the shuffle that drops redelivered fetches.
+    judged = checkpoint(
+        fetches.where(is_usable("table_text"))
+        .withColumn("verdict", table_verdict("table_text"))
+        .select("fetch_id", "tic", "verdict", F.when(rejected, F.col("table_text")).alias("table_text"))
+        .distinct()
+    )
+    publish(judged.where(rejected), quarantine_folder)
+    return judged.drop("table_text")

@@ -1,0 +1,152 @@
+"""The ticker stage: landed listing pages become dated ticker snapshots."""
+
+import datetime as dt
+import logging
+from collections.abc import Collection
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from quartermill.functions import urls
+from quartermill.functions.arrays import array_literal
+from quartermill.monitoring.loads import entries_since, with_success_since
+from quartermill.parsing.fetches import fetch_date, fetched_on
+from quartermill.parsing.listings import ALL_ROWS, OPEN_ROWS, daily_pages, daily_tickers
+from quartermill.parsing.sector_lists import sector_slugs, subsector_tree
+from quartermill.sources.dated_store import DatedStore
+from quartermill.sources.landing import read_landed, read_list_file
+from quartermill.sources.load_log import TICKER_LOAD, LoadLog
+from quartermill.sources.scratch import checkpoint
+from quartermill.tickers.snapshots import ticker_counts
+
+logger = logging.getLogger(__name__)
+
+
+class TickerRun(NamedTuple):
+    """How one day's run went. ``problem`` says why it failed as a whole, if it did."""
+
+    day: dt.date
+    problem: str | None
+    loaded: int = 0
+    failed: int = 0
+
+
+def run_ticker_stage(
+    spark: SparkSession,
+    *,
+    landing: str,
+    sector_file: str,
+    snapshot_folder: str,
+    log_path: str,
+    days: Collection[dt.date] | None = None,
+    site: str = urls.SITE,
+) -> list[TickerRun]:
+    """Write and log the snapshot of each of ``days``, by default of every day with landed pages.
+
+    A snapshot with a sector or a page missing would look like delistings, so such a day fails as a
+    whole: it gets one log entry without a ticker, and no snapshot. All days share one plan.
+    """
+    listings = (
+        sector_slugs(read_list_file(spark, landing, sector_file))
+        .select(F.col("slug").alias("section"), urls.sector_listing("slug", site).alias("listing"))
+        .distinct()
+    )
+    fetches = fetched_on(read_landed(spark, landing, "sector_pages"), days)
+    if days is None:
+        days = [row[0] for row in fetches.select(fetch_date()).distinct().collect()]
+    if not days:
+        return []
+    pages = checkpoint(daily_pages(fetches, listings, ALL_ROWS))
+    problems = _day_problems(pages, days, listings.count())
+    good_days = [day for day in days if day not in problems]
+
+    # Once the rows are sorted, these ids rise with sector and ticker without a global window.
+    lines = (
+        daily_tickers(pages.where(F.col("snapshot_date").isin(good_days)))
+        .withColumnRenamed("section", "sector")
+        .orderBy("snapshot_date", "sector", "tic")
+        .withColumn("line_id", F.monotonically_increasing_id())
+    )
+    store = DatedStore(spark, snapshot_folder)
+    store.write_dates(lines, good_days)
+
+    tickers = store.read_dates(good_days).select(F.col("snapshot_date").alias("day"), "tic").distinct()
+    failures = [{"day": day, "problem": problem} for day, problem in problems.items()]
+    failures = spark.range(1).select(F.inline(array_literal(failures, "struct<day: date, problem: string>")))
+    log = LoadLog(spark, log_path)
+    log.record(TICKER_LOAD, tickers.unionByName(failures, allowMissingColumns=True))
+
+    counts = _logged_counts(tickers, entries_since(log.read(), min(days)))
+    runs = [TickerRun(day, problems.get(day), *counts.get(day, ())) for day in sorted(days)]
+    for run in runs:
+        if run.problem:
+            logger.error("ticker stage of %s failed: %s", run.day, run.problem)
+        else:
+            logger.info("ticker stage of %s: %d loaded, %d failed", run.day, run.loaded, run.failed)
+    return runs
+
+
+def _day_problems(pages: DataFrame, days: Collection[dt.date], n_sectors: int) -> dict[dt.date, str]:
+    """Why each failed day failed."""
+    per_day = pages.groupBy("snapshot_date").agg(
+        n_sectors - F.count_distinct("section"),
+        F.count_if(F.col("problem") == "unavailable"),
+        F.count_if(F.col("problem") == "malformed"),
+    )
+    faults = dict.fromkeys(days, (n_sectors, 0, 0)) | {day: rest for day, *rest in per_day.collect()}
+    text = "{} sectors without pages, {} pages unavailable, {} pages malformed"
+    return {day: text.format(*counts) for day, counts in faults.items() if any(counts)}
+
+
+def _logged_counts(tickers: DataFrame, log: DataFrame) -> dict[dt.date, list[int]]:
+    """Per day, how many of its tickers the log shows as loaded and how many it does not."""
+    start = F.col("day").cast("timestamp_ntz")
+    checked = with_success_since(tickers, log, TICKER_LOAD, start, "ok")
+    per_day = checked.groupBy("day").agg(F.count_if("ok"), F.count_if(~F.col("ok")))
+    return {day: counts for day, *counts in per_day.collect()}
+
+
+class SubSectorRun(NamedTuple):
+    """The tickers with open reports, their ``counts``, and the pages that gave nothing."""
+
+    tickers: DataFrame
+    counts: DataFrame
+    bad_pages: DataFrame
+
+
+def run_subsector_stage(
+    spark: SparkSession,
+    *,
+    landing: str,
+    sector_file: str,
+    days: Collection[dt.date] | None = None,
+    site: str = urls.SITE,
+) -> SubSectorRun:
+    """List the tickers that have yet to report, per day and ``sector.sub-sector``.
+
+    Unlike in the ticker stage, a bad page costs only its own rows.
+    """
+    pairs = subsector_tree(read_list_file(spark, landing, sector_file)).select(
+        "sector", F.explode("sub_sectors").alias("sub_sector")
+    )
+    listings = pairs.select(
+        F.concat_ws(".", "sector", "sub_sector").alias("section"),
+        urls.sub_sector_listing("sector", "sub_sector", site).alias("listing"),
+    ).distinct()
+    fetches = fetched_on(read_landed(spark, landing, "sector_pages"), days)
+    pages = checkpoint(daily_pages(fetches, listings, OPEN_ROWS))
+
+    # A ticker has at most one row per line of the hand-kept list.
+    repeated = F.count("*").over(Window.partitionBy("snapshot_date", "tic")) > 1
+    tickers = daily_tickers(pages).withColumnRenamed("section", "sect_subsect")
+    run = SubSectorRun(
+        tickers=tickers.withColumn("tic_repeated", repeated),
+        counts=ticker_counts(tickers, by="sect_subsect"),
+        bad_pages=pages.where(F.col("problem").isNotNull()).drop("rows"),
+    )
+    for row in run.counts.orderBy("snapshot_date", F.asc_nulls_last("sect_subsect")).toLocalIterator():
+        logger.info("%s %s: %d tickers", row.snapshot_date, row.sect_subsect or "in total", row.n_tickers)
+    for day, problem, count in sorted(run.bad_pages.groupBy("snapshot_date", "problem").count().collect()):
+        logger.warning("%s: %d sub-sector pages %s", day, count, problem)
+    return run

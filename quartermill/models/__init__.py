@@ -1,0 +1 @@
+"""Models fitted on the history."""

@@ -1,0 +1,63 @@
+"""The probability that a company beats the analysts' EPS forecast."""
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from quartermill.history.loads import ACTUAL, CROWD, STREET, figures_of
+from quartermill.sources.scratch import checkpoint
+
+# Beats and misses credited to every company before its own are counted.
+PRIOR_QUARTERS = 2
+# EPS is quoted in cents. These keep ratios calm where the divisor is a cent or nothing.
+SMALLEST_GAP = 0.005
+SMALLEST_FORECAST = 0.05
+
+
+def beat_features(loads: DataFrame, test_from: str) -> DataFrame:
+    """Every quarter with both forecasts: its label ``beat``, ``trains`` and its ``features``.
+
+    The features are the direction of the crowd's lead over the analysts, that lead against the
+    company's usual one and against the forecast, and the company's odds of beating so far. Those
+    odds count earlier training quarters only, so no row sees its own label or a held-out one.
+    """
+    gap = F.col("crowd") - F.col("street")
+    company = Window.partitionBy("tic").orderBy("calendar_qrt")
+    earlier = company.rowsBetween(Window.unboundedPreceding, -1)
+    beats, misses = (
+        F.count_if(F.col("trains") & outcome).over(earlier) + PRIOR_QUARTERS
+        for outcome in (F.col("beat"), ~F.col("beat"))
+    )
+    features = F.array(
+        F.signum(gap),
+        F.tanh(gap / (F.avg(F.abs(gap)).over(company) + SMALLEST_GAP) / 2),
+        F.tanh(5 * gap / (F.abs("street") + SMALLEST_FORECAST)),
+        F.log(beats / misses),
+    )
+    return (
+        figures_of(loads, "eps", actual=ACTUAL, crowd=CROWD, street=STREET)
+        .dropna(subset=["crowd", "street"])
+        .withColumns(
+            {"beat": F.col("actual") > F.col("street"), "trains": F.col("calendar_qrt") < test_from}
+        )
+        .select("tic", "calendar_qrt", "beat", "trains", features.alias("features"))
+    )
+
+
+def beat_probabilities(loads: DataFrame, test_from: str) -> DataFrame:
+    """``beat_probability`` for the quarters from ``test_from`` on, learned from those before."""
+    cases = checkpoint(beat_features(loads, test_from)).withColumn(
+        "features", array_to_vector(F.col("features"))
+    )
+    training = cases.where("trains").withColumn("label", F.col("beat").cast("double")).dropna()
+    held_out = cases.where(~F.col("trains"))
+
+    beats, labelled = training.agg(F.count_if("beat"), F.count("*")).first()
+    if 0 < beats < labelled:
+        model = LogisticRegression(regParam=0.001, tol=1e-9).fit(training)
+        held_out, probability = model.transform(held_out), vector_to_array(F.col("probability"))[1]
+    else:
+        # One class leaves nothing to separate; the rule of succession still gives a fair guess.
+        probability = F.lit((beats + 1) / (labelled + 2))
+    return held_out.select("tic", "calendar_qrt", "beat", probability.alias("beat_probability"))

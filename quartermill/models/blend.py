@@ -1,0 +1,46 @@
+"""How far to move the analysts' EPS forecast towards the crowd's."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quartermill.analytics.surprises import TIE_TOLERANCE, forecast_cases
+from quartermill.operators.joins import salted_join
+from quartermill.sources.scratch import checkpoint
+
+
+def blend_per_sector(loads: DataFrame, tickers: DataFrame, test_from: str) -> DataFrame:
+    """Fit ``actual = street + intercept + crowd_weight * (crowd - street)`` in every sector.
+
+    Quarters before ``test_from`` train and the others test. Least squares with one regressor is a
+    built-in aggregate, so all sectors are fitted in one pass and scored in a second.
+    """
+    cases = checkpoint(
+        forecast_cases(loads, tickers).select(
+            "sector",
+            "tic",
+            (F.col("calendar_qrt") < test_from).alias("trains"),
+            (F.col("crowd") - F.col("street")).alias("gap"),
+            (F.col("actual") - F.col("street")).alias("miss"),
+        )
+    )
+    trains, gap, miss = F.col("trains"), F.col("gap"), F.col("miss")
+    training_gap = F.when(trains, gap)
+
+    def if_determined(coefficient: Column) -> Column:
+        return F.when(F.max(training_gap) - F.min(training_gap) >= TIE_TOLERANCE, coefficient)
+
+    fits = cases.groupBy("sector").agg(
+        F.count_if(trains).alias("n_train"),
+        F.count_if(~trains).alias("n_test"),
+        if_determined(F.regr_intercept(miss, training_gap)).alias("intercept"),
+        if_determined(F.regr_slope(miss, training_gap)).alias("crowd_weight"),
+    )
+    errors = (
+        salted_join(cases.where(~trains), fits, ["sector"], salt_from="tic")
+        .groupBy("sector")
+        .agg(
+            F.avg(F.abs(miss - F.col("intercept") - F.col("crowd_weight") * gap)).alias("blend_mae"),
+            F.avg(F.abs(miss)).alias("street_mae"),
+        )
+    )
+    return fits.join(errors, "sector", "left")

@@ -1,0 +1,98 @@
+"""A company's habit of beating analysts, apart from quarters in which everyone did.
+
+The model is ``sign(actual - forecast) = mean + ticker effect + quarter effect`` with a ridge
+penalty. Given the quarter effects, each ticker's effect has a closed form on the ticker's own row.
+What remains is a linear system with one unknown per quarter, solved by conjugate gradients in
+which every product is one aggregation. Ticker effects never leave the executors.
+"""
+
+from collections.abc import Callable
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quartermill.functions.arrays import array_literal
+from quartermill.history.loads import ACTUAL, STREET, figures_of
+from quartermill.sources.scratch import checkpoint
+
+# As many as four-digit years have.
+MAX_QUARTERS = 40_000
+
+
+def surprise_effects(loads: DataFrame, penalty: float = 5.0, tolerance: float = 1e-4) -> DataFrame:
+    """The ``effect`` of every ticker and every quarter, each within ``tolerance`` of the optimum."""
+    cases = checkpoint(
+        figures_of(loads, "eps", actual=ACTUAL, street=STREET)
+        .select("tic", "calendar_qrt", F.signum(F.col("actual") - F.col("street")).alias("y"))
+        .dropna()
+    )
+    per_quarter = cases.groupBy("calendar_qrt").agg(F.count("*").alias("n"), F.sum("y").alias("total"))
+    quarters = sorted(per_quarter.take(MAX_QUARTERS + 1))
+    if len(quarters) > MAX_QUARTERS:
+        raise ValueError(f"calendar_qrt has over {MAX_QUARTERS} values and cannot hold quarters")
+    counts = np.array([row.n for row in quarters], dtype=float)
+    totals = np.array([row.total for row in quarters], dtype=float)
+    mean = float(totals.sum() / max(counts.sum(), 1))
+
+    names = array_literal([row.calendar_qrt for row in quarters], "string")
+    place = (F.array_position(names, F.col("calendar_qrt")) - 1).cast("int")
+    tickers = checkpoint(
+        cases.groupBy("tic").agg(
+            F.collect_list(place).alias("places"), F.sum(F.col("y") - mean).alias("total")
+        )
+    )
+    shrinkage = F.size("places") + penalty
+
+    def spread_over_quarters(ticker_total: Column) -> np.ndarray:
+        """Per quarter, the sum over its tickers of the effect that ``ticker_total`` implies."""
+        shares = tickers.withColumn("share", ticker_total / shrinkage)
+        sums = shares.select(F.explode("places").alias("place"), "share").groupBy("place").sum("share")
+        return np.array([total for _, total in sorted(sums.collect())])
+
+    diagonal = counts + penalty
+    effects = _conjugate_gradients(
+        lambda trial: diagonal * trial - spread_over_quarters(_sum_at_places(trial)),
+        totals - mean * counts - spread_over_quarters(F.col("total")),
+        diagonal,
+        # No eigenvalue of the system is below the penalty, which bounds the error by the residual.
+        tolerance * penalty,
+    )
+
+    def described(kind: str, member: str, n_cases: Column, effect: Column) -> list[Column]:
+        return [
+            F.lit(kind).alias("effect_kind"),
+            F.col(member).alias("member"),
+            n_cases.cast("long").alias("n_cases"),
+            effect.alias("effect"),
+        ]
+
+    ticker_effect = (F.col("total") - _sum_at_places(effects)) / shrinkage
+    quarter_effect = F.get(array_literal(effects.tolist(), "double"), place)
+    return tickers.select(described("ticker", "tic", F.size("places"), ticker_effect)).union(
+        per_quarter.select(described("quarter", "calendar_qrt", F.col("n"), quarter_effect))
+    )
+
+
+def _sum_at_places(vector: np.ndarray) -> Column:
+    values = array_literal(vector.tolist(), "double")
+    return F.aggregate("places", F.lit(0.0), lambda total, place: total + F.get(values, place))
+
+
+def _conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray],
+    target: np.ndarray,
+    diagonal: np.ndarray,
+    max_residual: float,
+) -> np.ndarray:
+    """Solve a positive definite system, with ``diagonal`` as the preconditioner."""
+    solution, residual = np.zeros_like(target), target
+    direction = residual / diagonal
+    energy = residual @ direction
+    while np.linalg.norm(residual) > max_residual:
+        product = multiply(direction)
+        step = energy / (direction @ product)
+        solution, residual = solution + step * direction, residual - step * product
+        previous, energy = energy, residual @ (residual / diagonal)
+        direction = residual / diagonal + energy / previous * direction
+    return solution

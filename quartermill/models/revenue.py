@@ -1,0 +1,43 @@
+"""Next year's quarterly revenues, from each company's own trend and season."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from quartermill.functions.quarters import quarter_text, season_of, year_of
+from quartermill.history.loads import ACTUAL, figures_of, with_quarter_index
+
+GROWTH_YEARS = 4
+LEVEL_YEARS = 3
+# A revenue ten times off the company's trend is a change of unit, not of business.
+UNIT_ERROR_FACTOR = 10
+
+
+def forecast_revenue(loads: DataFrame, year: int) -> DataFrame:
+    """Forecast the quarters of ``year`` for companies that reported all of the two years before.
+
+    The model works on logarithms and medians, so that a wrong figure cannot drag it along. Growth
+    is the median change over a year. A quarter's forecast is the median of its recent values, each
+    carried forward at that growth. Nothing from ``year`` on is used but as ``actual_revenue``.
+    """
+    revenue, age, level = F.col("revenue"), F.col("age"), F.col("level")
+    company = Window.partitionBy("tic")
+    year_ago = F.max(revenue).over(company.orderBy("quarter").rangeBetween(-4, -4))
+    change = F.when(age.between(1, GROWTH_YEARS), F.log(revenue) - F.log(year_ago))
+    carried = F.when(age.between(1, LEVEL_YEARS), F.log(revenue) + age * F.col("growth"))
+    plausible = F.when(F.abs(level - F.col("usual")) < F.log(F.lit(UNIT_ERROR_FACTOR)), level)
+    return (
+        with_quarter_index(figures_of(loads, "revenue", revenue=ACTUAL))
+        .withColumn("age", year - year_of("quarter"))
+        .where((revenue > 0) & age.between(0, GROWTH_YEARS + 1))
+        .withColumns({"change": change, "recent": F.count_if(age.between(1, 2)).over(company)})
+        .where(F.col("recent") == 8)
+        .withColumn("growth", F.median("change").over(company))
+        .withColumn("level", carried)
+        .withColumn("usual", F.median(level).over(company))
+        .groupBy("tic", quarter_text(season_of("quarter") + (year * 4 - 1)).alias("calendar_qrt"))
+        .agg(
+            F.max(F.when(age == 0, revenue)).alias("actual_revenue"),
+            F.max(F.when(age == 1, revenue)).alias("naive_revenue"),
+            F.exp(F.coalesce(F.median(plausible), F.max("usual"))).alias("forecast_revenue"),
+        )
+    )

@@ -1,0 +1,78 @@
+"""Companies clustered by how their revenue spreads over the calendar year."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quartermill.functions.arrays import array_literal
+from quartermill.functions.quarters import season_of, year_of
+from quartermill.history.loads import ACTUAL, figures_of, with_quarter_index
+from quartermill.sources.scratch import checkpoint
+
+SHARES = ("share_q1", "share_q2", "share_q3", "share_q4")
+
+
+def seasonal_shares(loads: DataFrame, min_years: int = 3) -> DataFrame:
+    """Each quarter's median share of the year's revenue, over a ticker's complete years."""
+    revenue = F.col("revenue")
+    shares = [
+        (F.sum(F.when(season_of("quarter") == season, revenue)) / F.sum(revenue)).alias(name)
+        for season, name in enumerate(SHARES, start=1)
+    ]
+    return (
+        with_quarter_index(figures_of(loads, "revenue", revenue=ACTUAL))
+        .where(revenue > 0)
+        .groupBy("tic", year_of("quarter"))
+        .agg(*shares)
+        .dropna(subset=SHARES)
+        .groupBy("tic")
+        .agg(F.count("*").alias("years"), *(F.median(name).alias(name) for name in SHARES))
+        .where(F.col("years") >= min_years)
+        .drop("years")
+    )
+
+
+def cluster_shares(shares: DataFrame, restless: float = 0.005) -> DataFrame:
+    """Add ``cluster_id`` by k-means, until at most the share ``restless`` would change cluster.
+
+    The search starts from the plain rule "group by the strongest quarter". Lloyd's steps never add
+    error, so the result is never worse than that rule and needs no random seed. MLlib's k-means
+    cannot be given a start, and from a random one it can end worse.
+    """
+    points = checkpoint(shares.withColumn("point", F.array(*SHARES)))
+    cluster = _place_of(F.array_max("point"), F.col("point"))
+    while True:
+        centres = _centres(points, cluster)
+        if not centres:
+            break
+        distances = _distances(centres)
+        # Moving only to a strictly nearer centre lowers the error in every step, so the loop ends.
+        placed = points.withColumn("distances", distances)
+        best = F.array_min("distances")
+        own = F.get("distances", cluster)
+        if placed.agg(F.avg((best < own).cast("int"))).first()[0] <= restless:
+            break
+        cluster = _place_of(F.array_min(distances), distances)
+    return points.select("tic", *SHARES, cluster.alias("cluster_id"))
+
+
+def _place_of(value: Column, array: Column) -> Column:
+    return (F.array_position(array, value) - 1).cast("int")
+
+
+def _distances(centres: list[list[float]]) -> Column:
+    def squared_distance(centre: Column) -> Column:
+        squares = F.zip_with("point", centre, lambda mine, its: (mine - its) ** 2)
+        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+
+    return F.transform(array_literal(centres, "array<double>"), squared_distance)
+
+
+def _centres(points: DataFrame, cluster: Column) -> list[list[float]]:
+    """The clusters' means. An empty cluster restarts at the point farthest from all of them."""
+    means = points.groupBy(cluster).agg(F.array(*(F.avg(name) for name in SHARES)))
+    centres = dict(means.collect())
+    for cluster_id in range(len(SHARES) if centres else 0):
+        if cluster_id not in centres:
+            remoteness = F.array_min(_distances(list(centres.values())))
+            centres[cluster_id] = points.agg(F.max(F.struct(remoteness, "point"))).first()[0].point
+    return [centre for _, centre in sorted(centres.items())]

@@ -1,0 +1 @@
+"""Reports on how the collection runs, from the load log and the landed pages."""

@@ -1,0 +1,218 @@
+"""What the load log says: who is fresh, who keeps failing and why."""
+
+import datetime as dt
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from quartermill.functions.text import null_if_empty, squeeze
+from quartermill.functions.times import moment, time_slot
+from quartermill.operators.intervals import count_marks_near
+from quartermill.operators.ordering import SLOT_WIDTH
+from quartermill.sources.load_log import (
+    CURRENT_LOAD,
+    ERROR,
+    HISTORY_LOAD,
+    OK,
+    TICKER_LOAD,
+    has_status,
+    last_logged,
+    stage,
+)
+
+# For how many days a loaded history counts as fresh.
+FRESH_DAYS = 3
+
+
+def _successes(log: DataFrame, *operations: str) -> DataFrame:
+    chosen = log.where(
+        has_status(OK) & F.col("func_nm").isin(*operations) & F.col("tic_name").isNotNull()
+    )
+    return chosen.select(F.col("tic_name").alias("tic"), "logged_at")
+
+
+def _log_date() -> Column:
+    return F.col("logged_at").cast("date")
+
+
+def attempts(log: DataFrame) -> DataFrame:
+    """The entries that tell how one ticker's load went, with their ``stage``."""
+    told = log.where(F.col("tic_name").isNotNull() & F.col("status").isin(OK, ERROR))
+    return told.select("tic_name", stage(), "logged_at", "status")
+
+
+def with_success_since(
+    tickers: DataFrame, log: DataFrame, operation: str, start: Column, name: str
+) -> DataFrame:
+    """Add whether the ticker has succeeded in ``operation`` at or after ``start``.
+
+    A later failure does not cancel a success. The log is reduced to a row per ticker first.
+    """
+    latest = _successes(log, operation).groupBy("tic").agg(F.max("logged_at").alias("_last_ok"))
+    succeeded = F.coalesce(F.col("_last_ok") >= start, F.lit(False))
+    return tickers.join(latest, "tic", "left").withColumn(name, succeeded).drop("_last_ok")
+
+
+def entries_since(log: DataFrame, start: dt.date | dt.datetime) -> DataFrame:
+    """The log from ``start`` on; the scan skips older files."""
+    return log.where(F.col("logged_at") >= moment(start))
+
+
+def load_status(
+    tickers: DataFrame, log: DataFrame, starts: Mapping[str, dt.date | dt.datetime]
+) -> DataFrame:
+    """Per ticker and operation in ``starts``, whether it is ``ok`` since that operation's start."""
+    names = tickers.select("tic").dropna().distinct()
+    checks = (
+        with_success_since(names, entries_since(log, start), operation, moment(start), "ok").select(
+            "tic", F.lit(operation).alias("func_nm"), "ok"
+        )
+        for operation, start in starts.items()
+    )
+    return reduce(DataFrame.unionByName, checks)
+
+
+def pending_tickers(tickers: DataFrame, log: DataFrame, fresh_days: int = FRESH_DAYS) -> DataFrame:
+    """The listed tickers whose history was not fresh at the end of each snapshot day.
+
+    Successes are reduced to one per ticker and day and laid on one timeline with the listings,
+    which replaces a range join by a running maximum over a ticker's days.
+    """
+    daily = (
+        _successes(log, HISTORY_LOAD)
+        .groupBy("tic", _log_date().alias("snapshot_date"))
+        .agg(F.max("logged_at").alias("ok_at"))
+    )
+    listings = tickers.select("snapshot_date", "tic", "sector", "fiscal_qrt")
+    up_to_day = Window.partitionBy("tic").orderBy("snapshot_date")
+    last_ok = F.col("last_ok_at")
+    stale = last_ok.isNull() | (last_ok.cast("date") < F.date_sub("snapshot_date", fresh_days))
+    return (
+        listings.unionByName(daily, allowMissingColumns=True)
+        .withColumn("last_ok_at", F.max("ok_at").over(up_to_day))
+        .where(F.col("ok_at").isNull() & stale)
+        .drop("ok_at")
+    )
+
+
+def last_loads(snapshots: DataFrame, log: DataFrame, day: dt.date) -> DataFrame:
+    """Per ticker ever listed or logged: is it listed on ``day``, and when was what last loaded."""
+    columns = {
+        "ticker_loaded_at": TICKER_LOAD,
+        "history_loaded_at": HISTORY_LOAD,
+        "current_loaded_at": CURRENT_LOAD,
+    }
+    listings = snapshots.select("tic", (F.col("snapshot_date") == day).alias("listed"))
+    entries = log.select(
+        F.col("tic_name").alias("tic"), F.lit(False).alias("listed"), "func_nm", "status", "logged_at"
+    )
+    return (
+        listings.unionByName(entries, allowMissingColumns=True)
+        .where(F.col("tic").isNotNull())
+        .groupBy("tic")
+        .agg(
+            F.bool_or("listed").alias("listed"),
+            *(
+                last_logged(has_status(OK) & (F.col("func_nm") == operation)).alias(name)
+                for name, operation in columns.items()
+            ),
+            last_logged(has_status(ERROR)).alias("last_error_at"),
+        )
+    )
+
+
+def daily_counts(log: DataFrame) -> DataFrame:
+    """Per day and stage: tickers that succeeded, tickers that only failed, and whole-stage errors."""
+    named = F.col("tic_name").isNotNull()
+    # Rows without a ticker are told apart by everything else, so that only copies merge.
+    stage_entry = F.when(~named, F.struct("logged_at", "logger_nm", "func_nm", "description"))
+    subjects = log.groupBy(_log_date().alias("log_date"), stage(), "tic_name", stage_entry).agg(
+        F.bool_or(has_status(OK)).alias("ok"), F.bool_or(has_status(ERROR)).alias("failed")
+    )
+    return subjects.groupBy("log_date", "stage").agg(
+        F.count_if(named & F.col("ok")).alias("tickers_ok"),
+        F.count_if(named & F.col("failed") & ~F.col("ok")).alias("tickers_failed"),
+        F.count_if(~named & F.col("failed")).alias("stage_errors"),
+    )
+
+
+def failure_episodes(log: DataFrame) -> DataFrame:
+    """Each ticker's runs of errors per stage, and the success that ended them, if any.
+
+    The errors of one episode are those with the same next success. That is first sought within
+    the minute. Only a minute's first success and its unanswered errors then meet the ticker's other
+    minutes, so a retry storm never lands in one task.
+    """
+    subject = ("tic_name", "stage")
+    totals = [
+        F.min("started_at").alias("started_at"),
+        F.max("last_error_at").alias("last_error_at"),
+        F.sum("n_errors").alias("n_errors"),
+    ]
+    error_at = F.when(has_status(ERROR), F.col("logged_at"))
+    slot = Window.partitionBy(*subject, "slot")
+    next_ok = F.min(F.when(has_status(OK), F.col("logged_at"))).over(slot.orderBy(F.desc("logged_at")))
+    pieces = (
+        attempts(log)
+        .distinct()
+        .withColumn("slot", time_slot(F.col("logged_at"), SLOT_WIDTH))
+        .withColumn("recovered_at", next_ok)
+        .groupBy(*subject, "slot", "recovered_at")
+        .agg(
+            F.min(error_at).alias("started_at"),
+            F.max(error_at).alias("last_error_at"),
+            F.count(error_at).alias("n_errors"),
+        )
+        .withColumn("inner_slot", F.when(F.col("recovered_at") > F.min("recovered_at").over(slot), F.col("slot")))
+    )
+    backwards = Window.partitionBy(*subject, "inner_slot").orderBy(
+        F.desc("slot"), F.desc_nulls_first("recovered_at")
+    )
+    return (
+        pieces.withColumn("recovered_at", F.min("recovered_at").over(backwards))
+        .where(F.col("n_errors") > 0)
+        .groupBy(*subject, "recovered_at")
+        .agg(*totals)
+        .select(*subject, "started_at", "last_error_at", "n_errors", "recovered_at")
+    )
+
+
+def error_reasons(log: DataFrame) -> DataFrame:
+    """Errors grouped by the first line of their text, numbers masked, and ranked per stage."""
+    first_line = F.lower(F.regexp_extract("description", r"\A[^\r\n]*", 0))
+    reason = F.coalesce(
+        null_if_empty(squeeze(F.regexp_replace(first_line, "[0-9]+", "#"))), F.lit("(none)")
+    )
+    reasons = (
+        log.where(has_status(ERROR))
+        .distinct()
+        .groupBy(stage(), reason.alias("reason"))
+        .agg(
+            F.count("*").alias("n_errors"),
+            F.count_distinct("tic_name").alias("n_tickers"),
+            F.max("logged_at").alias("last_seen_at"),
+        )
+    )
+    # Reasons are unbounded, but n errors make fewer than sqrt(2n) different counts to rank.
+    at_least_as_many = F.sum("count").over(Window.partitionBy("stage").orderBy(F.desc("n_errors")))
+    rank = (at_least_as_many - F.col("count") + 1).cast("int").alias("reason_rank")
+    ranks = reasons.groupBy("stage", "n_errors").count().select("stage", "n_errors", rank)
+    return reasons.join(ranks, ["stage", "n_errors"]).select(*reasons.columns, "reason_rank")
+
+
+def unreconciled(
+    loads: DataFrame, log: DataFrame, patience: dt.timedelta = dt.timedelta(seconds=60)
+) -> DataFrame:
+    """Stored loads ``not_logged`` within ``patience``, and successes whose data is ``not_stored``."""
+    stored = loads.select("tic", F.col("loaded_at").alias("event_at")).distinct()
+    logged = _successes(log, HISTORY_LOAD, CURRENT_LOAD).toDF("tic", "event_at").distinct()
+
+    def alone(events: DataFrame, problem: str) -> DataFrame:
+        unmatched = events.where(F.col("n_marks") == 0)
+        return unmatched.select("tic", "event_at", F.lit(problem).alias("problem"))
+
+    entries_after = count_marks_near(stored, logged, "tic", "event_at", after=patience)
+    loads_before = count_marks_near(logged, stored, "tic", "event_at", before=patience)
+    return alone(entries_after, "not_logged").unionByName(alone(loads_before, "not_stored"))

@@ -1,0 +1,91 @@
+"""What landed metric pages reveal: figures lost in parsing, wasted downloads, wrong sectors."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quartermill.functions.numbers import parse_number
+from quartermill.functions.text import slug, strip
+from quartermill.operators.ordering import with_previous
+from quartermill.operators.picking import last_per_key
+from quartermill.parsing.fetches import FETCH_ORDER, is_usable, usable_tables
+from quartermill.parsing.metric_tables import accepted_tables, table_cells, table_lines
+from quartermill.parsing.sector_lists import HEADER_MARK
+
+
+def label_collisions(fetches: DataFrame) -> DataFrame:
+    """Sources that label several lines of one page. A load keeps only the first of them."""
+    lines = table_lines(accepted_tables(usable_tables(fetches)).select("fetch_id", "tic", "table_text"))
+    colliding = (
+        lines.groupBy("fetch_id", "source", "tic")
+        .agg(F.sort_array(F.collect_list(F.struct("line_no", "tokens"))).alias("lines"))
+        .where(F.size("lines") > 1)
+        .withColumn("dropped", F.slice("lines", 2, F.size("lines")))
+    )
+    lost = F.transform(
+        "dropped.tokens",
+        lambda tokens: F.filter(tokens, lambda token, at: (at > 0) & parse_number(token).isNotNull()),
+    )
+    return colliding.select(
+        "fetch_id",
+        "source",
+        "tic",
+        F.col("lines")[0]["line_no"].alias("kept_line_no"),
+        F.col("dropped.line_no").alias("dropped_line_nos"),
+        F.size(F.flatten(lost)).cast("long").alias("n_values_lost"),
+    )
+
+
+def rejected_tokens(fetches: DataFrame) -> DataFrame:
+    """The cell texts that are read as missing, with how often and how widely they occur."""
+    cells = table_cells(accepted_tables(usable_tables(fetches)).select("fetch_id", "tic", "table_text"))
+    per_fetch = (
+        cells.where(F.col("token").isNotNull() & F.col("value").isNull())
+        .groupBy("metric", "token", "tic", "fetch_id")
+        .count()
+    )
+    return per_fetch.groupBy("metric", "token").agg(
+        F.sum("count").alias("n_cells"),
+        F.count("*").alias("n_fetches"),
+        F.count_distinct("tic").alias("n_tickers"),
+        F.min("fetch_id").alias("first_fetch_id"),
+    )
+
+
+def sector_check(fetches: DataFrame, lines: DataFrame) -> DataFrame:
+    """Whether the sector on a ticker's newest page ``agrees`` with one snapshot's ``lines``."""
+    shown = fetches.where(is_usable("breadcrumb") & (F.col("breadcrumb") != ""))
+    newest = last_per_key(shown.select("tic", *FETCH_ORDER, "breadcrumb"), ["tic"], FETCH_ORDER)
+    listed = lines.groupBy("tic").agg(F.sort_array(F.collect_set("sector")).alias("sectors"))
+    verdict = (
+        F.when(F.size("listed_sectors") == 0, "unlisted")
+        .when(F.array_contains("listed_sectors", F.col("page_sector")), "agrees")
+        .otherwise("differs")
+    )
+    compared = newest.join(listed, "tic", "left").select(
+        "tic",
+        slug(strip(F.substring_index("breadcrumb", HEADER_MARK, 1))).alias("page_sector"),
+        F.coalesce("sectors", F.array()).alias("listed_sectors"),
+    )
+    return compared.withColumn("verdict", verdict)
+
+
+def redundant_fetches(fetches: DataFrame) -> DataFrame:
+    """Per ticker, how many downloads were a page's first, brought a change, or brought none.
+
+    Texts are compared by their SHA-256 digest, so that they need not be shuffled.
+    """
+    digest, previous = F.col("digest"), F.col("previous")
+    downloads = fetches.where(is_usable("table_text")).select(
+        "url",
+        *FETCH_ORDER,
+        "tic",
+        F.unhex(F.sha2("table_text", 256)).alias("digest"),
+        F.length("table_text").alias("chars"),
+    )
+    compared = with_previous(downloads.distinct(), ["url"], FETCH_ORDER, digest, "previous")
+    return compared.groupBy("tic").agg(
+        F.count_if(previous.isNull()).alias("n_first"),
+        F.count_if(digest != previous).alias("n_changed"),
+        F.count_if(digest == previous).alias("n_unchanged"),
+        F.sum(F.when(digest == previous, F.col("chars")).otherwise(0)).alias("unchanged_chars"),
+    )

@@ -1,0 +1,52 @@
+"""Connected components by alternating large-star and small-star steps.
+
+See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of steps
+grows with the logarithm of a chain's length, and no step adds edges.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quartermill.sources.scratch import checkpoint
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Map every ``node`` to ``root``, the least node that ``edges`` connect it with.
+
+    ``edges`` has two columns of node names. The roots themselves get no row.
+    """
+    one, other = edges.columns
+    links = edges.where(F.col(one) != F.col(other)).select(
+        F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
+    )
+    links = checkpoint(links.distinct())
+    while not _only_stars(links):
+        links = checkpoint(_small_star(_large_star(links)).distinct())
+    return links
+
+
+def _least_roots(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("root").alias("least"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Point every link at the least neighbour of its smaller end."""
+    onward = _least_roots(links).withColumnRenamed("node", "root")
+    return links.join(onward, "root", "left").select(
+        "node", F.coalesce("least", "root").alias("root")
+    )
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Point each node and all its smaller neighbours at the least of them."""
+    moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
+    return links.join(_least_roots(links), "node").select(
+        moved.alias("node"), F.col("least").alias("root")
+    )
+
+
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every node that points somewhere has no other link."""
+    ends = links.select(F.posexplode(F.array("node", "root")).alias("side", "end"))
+    degrees = ends.groupBy("end").agg(F.min("side").alias("side"), F.count("*").alias("degree"))
+    return degrees.where((F.col("side") == 0) & (F.col("degree") > 1)).isEmpty()

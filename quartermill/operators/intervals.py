@@ -1,0 +1,86 @@
+"""Events related by nearness in time, without ever forming pairs of them."""
+
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from quartermill.functions.times import duration, time_slot
+
+# At one instant a mark enters before a point looks and leaves after it: both ends are included.
+_ENTERS, _LOOKS, _LEAVES = range(3)
+
+
+def count_marks_near(
+    points: DataFrame,
+    marks: DataFrame,
+    key: str,
+    time: str,
+    *,
+    before: dt.timedelta = dt.timedelta(0),
+    after: dt.timedelta = dt.timedelta(0),
+) -> DataFrame:
+    """For each point, count the key's marks from ``before`` it to ``after`` it, ends included.
+
+    Returns ``key``, ``time``, ``n_marks`` and ``last_mark``, the latest such row of ``marks`` as a
+    struct. A range join would grow with points times marks. Here each mark adds one to a running
+    sum when it comes into reach and takes it away when it leaves, and time is cut into slots as
+    long as the reach, so a busy key spreads over many tasks.
+    """
+    reach = before + after
+    at = F.col(time)
+    slot = time_slot(at, reach)
+    steps = [
+        (slot, at, _ENTERS, 1),
+        (slot + 1, at, _ENTERS, 1),
+        (slot + 1, at + duration(reach), _LEAVES, -1),
+    ]
+    step_structs = [
+        F.struct(where.alias("slot"), when.alias("at"), F.lit(turn).alias("turn"), F.lit(change).alias("change"))
+        for where, when, turn, change in steps
+    ]
+    details = [name for name in marks.columns if name not in (key, time)]
+    changes = marks.select(
+        key, F.struct(time, *details).alias("mark"), F.inline(F.array(*step_structs))
+    )
+    far_end = at + duration(after)
+    looks = points.select(
+        key,
+        time,
+        time_slot(far_end, reach).alias("slot"),
+        far_end.alias("at"),
+        F.lit(_LOOKS).alias("turn"),
+        F.lit(0).alias("change"),
+    )
+    so_far = Window.partitionBy(key, "slot").orderBy("at", "turn")
+    return (
+        looks.unionByName(changes, allowMissingColumns=True)
+        .withColumns({"n_marks": F.sum("change").over(so_far), "mark": F.max("mark").over(so_far)})
+        .where(F.col("turn") == _LOOKS)
+        .select(key, time, "n_marks", F.when(F.col("n_marks") > 0, F.col("mark")).alias("last_mark"))
+    )
+
+
+def merge_spans(spans: DataFrame, key: str, gap: dt.timedelta, counts: Sequence[str]) -> DataFrame:
+    """Join spans (``started_at`` to ``ended_at``) less than ``gap`` apart, adding up ``counts``.
+
+    Spans that start in one slot of length ``gap`` always belong together. They are merged before
+    the shuffle, so the window sees one row per slot however busy the key is.
+    """
+    totals = [
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        *(F.sum(name).alias(name) for name in counts),
+    ]
+    in_order = Window.partitionBy(key).orderBy("started_at")
+    reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.groupBy(key, time_slot(F.col("started_at"), gap).alias("slot"))
+        .agg(*totals)
+        .withColumn("opens", F.col("started_at") >= reached + duration(gap))
+        .withColumn("span_no", F.count_if("opens").over(in_order))
+        .groupBy(key, "span_no")
+        .agg(*totals)
+        .drop("span_no")
+    )

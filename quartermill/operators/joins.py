@@ -1,0 +1,26 @@
+"""A lookup join for rows whose key may be hot."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    *,
+    salt_from: str,
+    keep_unmatched: bool = False,
+    salts: int = 16,
+) -> DataFrame:
+    """Join many ``rows`` with a smaller ``lookup``, spreading each key over ``salts`` tasks.
+
+    The salt is a hash of column ``salt_from`` and not random, so a task that is run again sends
+    its rows to the same places. Adaptive execution splits the pieces further where needed.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(salt_from), salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    how = "left" if keep_unmatched else "inner"
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

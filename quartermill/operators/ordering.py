@@ -1,0 +1,68 @@
+"""Ordered work on groups of any size.
+
+A plain window sorts a whole group in one task. These operators cut each group into
+consecutive pieces, work on the pieces in parallel and pass only their edges or totals on.
+"""
+
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from quartermill.functions.times import time_slot
+from quartermill.sources.scratch import checkpoint
+
+SLOT_WIDTH = dt.timedelta(minutes=1)
+
+
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
+) -> DataFrame:
+    """Add ``value`` of the key's previous row, like ``lag``.
+
+    ``order`` starts with a timestamp and is unique within a key. A task sees either one minute of
+    a key, or the first and last row of each of its minutes.
+    """
+    in_slot = Window.partitionBy(*keys, "_slot").orderBy(*order)
+    local = rows.withColumn("_slot", time_slot(F.col(order[0]), SLOT_WIDTH)).withColumns(
+        {
+            name: F.lag(value).over(in_slot),
+            "_first": F.lag(F.lit(False), default=True).over(in_slot),
+            "_last": F.lead(F.lit(False), default=True).over(in_slot),
+        }
+    )
+    inner_slot = F.when(~F.col("_first") & ~F.col("_last"), F.col("_slot"))
+    edges = Window.partitionBy(*keys, inner_slot).orderBy(*order)
+    previous = F.when(F.col("_first"), F.lag(value).over(edges)).otherwise(F.col(name))
+    return local.withColumn(name, previous).drop("_slot", "_first", "_last")
+
+
+def with_running_total(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], weight: Column
+) -> DataFrame:
+    """Add ``running_total`` of ``weight`` up to each row in ``order``, and ``group_total``.
+
+    ``order`` is unique within a group. The pieces are ranges of about equal size; their bounds
+    come from a sample, so a checkpoint fixes them before they are used twice.
+    """
+    ranged = checkpoint(
+        rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
+    )
+    ranges = Window.partitionBy(*group)
+    offsets = (
+        ranged.groupBy(*group, "_range")
+        .agg(F.sum(weight).alias("weight"))
+        .select(
+            *group,
+            "_range",
+            (F.sum("weight").over(ranges.orderBy("_range")) - F.col("weight")).alias("_offset"),
+            F.sum("weight").over(ranges).alias("group_total"),
+        )
+    )
+    in_range = Window.partitionBy(*group, "_range").orderBy(*order)
+    return (
+        ranged.join(offsets, [*group, "_range"])
+        .withColumn("running_total", F.col("_offset") + F.sum(weight).over(in_range))
+        .drop("_range", "_offset")
+    )

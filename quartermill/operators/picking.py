@@ -1,0 +1,35 @@
+"""Choose rows per key. Each task reduces its own rows first, so hot keys shuffle next to nothing."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def _pick(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: Callable[[Column], Column]
+) -> DataFrame:
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    picked = rows.groupBy(*keys).agg(extreme(F.struct(*order, *others)).alias("picked"))
+    return picked.select(*keys, "picked.*")
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per key, the whole row with the least ``order``. The other columns settle ties."""
+    return _pick(rows, keys, order, F.min)
+
+
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per key, the whole row with the greatest ``order``. The other columns settle ties."""
+    return _pick(rows, keys, order, F.max)
+
+
+def top_per_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int, name: str
+) -> DataFrame:
+    """The first ``limit`` rows of each group, with their place from 1 in column ``name``.
+
+    Spark applies limits of up to 1,000 in every task before the shuffle (``WindowGroupLimit``).
+    """
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn(name, place).where(F.col(name) <= limit)

@@ -1,0 +1 @@
+"""Raw pages, lists, records and old files turned into typed rows."""

@@ -1,0 +1,207 @@
+"""Old text files, given as rows of ``path`` and whole ``content``.
+
+Their columns differ from file to file and their records span lines, which Spark's CSV reader
+cannot follow. Each file is taken apart inside its own row, so no reader here shuffles text.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from quartermill.functions.arrays import bind, first_per_value, sections
+from quartermill.functions.csv_text import split_fields
+from quartermill.functions.numbers import parse_number
+from quartermill.functions.quarters import parse_listing_label
+from quartermill.functions.text import lines, null_if_empty
+from quartermill.functions.times import CLOCK_PATTERN, DATE_PATTERN, extract_date
+from quartermill.parsing.metric_tables import ACCEPTED, METRIC_HEADERS
+from quartermill.sources import load_log
+
+# Snapshot columns, and their names (misspelling included) in the headers of old ticker files.
+SNAPSHOT_HEADERS = {
+    "tic": "tic",
+    "fiscal_qrt": "Qurter",
+    "report_date": "Report",
+    "sector": "Sector",
+    "report_time": "Time",
+}
+# Before market open and after market close.
+REPORT_SLOTS = ("BMO", "AMC")
+
+LOG_FILE = "report.csv"
+_LOG_RECORD_START = rf"\A({DATE_PATTERN} {CLOCK_PATTERN}\.[0-9]{{3}}),"
+_DATED_NAME = rf"(?s)\A({DATE_PATTERN})_(.+)\.csv\z"
+
+
+def file_name() -> Column:
+    """The part of ``path`` after its last slash."""
+    return F.substring_index("path", "/", -1)
+
+
+def folder_name() -> Column:
+    """The part of ``path`` before its last slash; empty without one."""
+    return F.regexp_extract("path", r"(?s)\A(.*)/", 1)
+
+
+def _addressed(files: DataFrame) -> DataFrame:
+    """Add ``file_date`` and ``suffix`` of names like ``2024-01-09_tickers.csv``, else nulls."""
+    suffix = F.when(F.col("file_date").isNotNull(), F.regexp_extract(file_name(), _DATED_NAME, 2))
+    dated = files.withColumn("file_date", extract_date(file_name(), _DATED_NAME))
+    return dated.withColumn("suffix", suffix)
+
+
+def _dated_files(files: DataFrame, suffix: str) -> DataFrame:
+    chosen = _addressed(files.where(F.col("path").endswith(f"_{suffix}.csv")))
+    return chosen.where(F.col("suffix") == suffix).select(
+        "path", "file_date", lines("content").alias("lines")
+    )
+
+
+def _lines_after(files: DataFrame, header_lines: int) -> DataFrame:
+    """Replace ``lines`` with a row per ``line_no`` and ``line`` below the header."""
+    kept = [name for name in files.columns if name != "lines"]
+    numbered = files.select(*kept, F.posexplode_outer("lines").alias("line_no", "line"))
+    below = numbered.where(F.col("line_no") >= header_lines)
+    return below.withColumn("line_no", F.col("line_no") + 1)
+
+
+def catalog(files: DataFrame) -> DataFrame:
+    """Each file's folder, date, suffix and length, and whether it is the newest of its kind."""
+    listed = _addressed(files).withColumns(
+        {"folder": folder_name(), "n_lines": F.size(lines("content")).cast("long")}
+    )
+    # A kind has one file per date at most. Undated files, however many, each stand alone.
+    kind = Window.partitionBy("folder", F.coalesce("suffix", "path"))
+    is_latest = F.coalesce(F.col("file_date") == F.max("file_date").over(kind), F.lit(False))
+    return listed.select(
+        "path", "folder", "file_date", "suffix", is_latest.alias("is_latest"), "n_lines"
+    )
+
+
+def snapshot_lines(files: DataFrame) -> DataFrame:
+    """The non-empty lines of ``DATE_tickers.csv`` files, typed, each with a ``verdict``."""
+    headed = _dated_files(files, "tickers").withColumn("header", split_fields(F.get("lines", 0)))
+    split = (
+        _lines_after(headed, 1)
+        .where(F.col("line") != "")
+        .withColumn("fields", split_fields(F.col("line")))
+    )
+    fits = F.coalesce(F.array_size("fields") == F.array_size("header"), F.lit(False))
+
+    def field(header_name: str) -> Column:
+        index = F.array_position("header", header_name).cast("int") - 1
+        return F.when(fits, null_if_empty(F.get("fields", index)))
+
+    values = {column: field(header_name) for column, header_name in SNAPSHOT_HEADERS.items()}
+    values["report_date"] = extract_date(
+        values["report_date"], rf"\A({DATE_PATTERN})(?: {CLOCK_PATTERN})?\z"
+    )
+    verdict = (
+        F.when(~fits, "bad_width")
+        .when(F.col("tic").isNull(), "no_tic")
+        .when(parse_listing_label("fiscal_qrt").isNull(), "bad_label")
+        .when(F.col("report_date").isNull(), "bad_date")
+        .when(F.col("report_time").isin(*REPORT_SLOTS), ACCEPTED)
+        .otherwise("bad_time")
+    )
+    return split.withColumns(values).select(
+        "path", "line_no", F.col("file_date").alias("snapshot_date"), *values, verdict.alias("verdict")
+    )
+
+
+def log_records(files: DataFrame) -> DataFrame:
+    """The records of ``report.csv`` files, with error texts that ran over lines joined again.
+
+    A record starts at a line that begins with a timestamp. It is ``complete`` if it has all six
+    fields; the raw ``record`` is kept for those that are not.
+    """
+
+    def logged_at(text: Column | str) -> Column:
+        return F.regexp_extract(text, _LOG_RECORD_START, 1).try_cast("timestamp_ntz")
+
+    grouped = sections(lines("content"), lambda line, _: logged_at(line).isNotNull())
+    records = (
+        files.where(file_name() == LOG_FILE)
+        .select("path", F.inline(grouped))
+        .select("path", F.col("start").alias("line_no"), F.array_join("items", "\n").alias("record"))
+        .withColumn("fields", F.split("record", ",", len(load_log.COLUMNS)))
+    )
+    texts = [
+        null_if_empty(F.get("fields", index)).alias(name)
+        for index, name in enumerate(load_log.COLUMNS[1:], start=1)
+    ]
+    complete = (F.size("fields") == len(load_log.COLUMNS)).alias("complete")
+    return records.select(
+        "path", "line_no", logged_at("record").alias("logged_at"), *texts, complete, "record"
+    )
+
+
+def _column_blocks(tickers: Column, fields: Column) -> Column:
+    """Where each ticker's columns lie, sorted by ticker with its rightmost block first."""
+
+    def block(tics: Column, section: Column) -> Column:
+        start = section["start"]
+
+        def column_of(header_name: str) -> Column:
+            offset = F.array_position(section["items"], header_name).cast("int")
+            return F.when(offset > 0, start + offset - 1)
+
+        return F.struct(
+            F.try_element_at(tics, start).alias("tic"),
+            start.alias("qrt"),
+            *(column_of(header_name).alias(name) for name, header_name in METRIC_HEADERS.items()),
+        )
+
+    names = F.transform(fields, lambda name: F.regexp_replace(name, r"(?:\.[0-9]+)+\z", ""))
+    blocks = sections(names, lambda name, index: (index >= 2) & (name == "qrt"))
+    located = bind(tickers, lambda tics: F.transform(blocks, lambda section: block(tics, section)))
+    return F.sort_array(located, asc=False)
+
+
+def wide_history_lines(files: DataFrame) -> DataFrame:
+    """The data lines of ``DATE_history_data.csv`` files, ``complete`` if as wide as the header."""
+    tickers, fields = (F.split(F.get("lines", index), ",") for index in (0, 1))
+    headed = _dated_files(files, "history_data").withColumns(
+        {
+            "width": F.when(F.size(tickers) == F.size(fields), F.size(fields)),
+            "blocks": _column_blocks(tickers, fields),
+        }
+    )
+    width = F.regexp_count("line", F.lit(",")) + 1
+    return _lines_after(headed, 3).withColumn("complete", F.col("width").eqNullSafe(width))
+
+
+def unpivot_wide_lines(wide_lines: DataFrame) -> DataFrame:
+    """Complete ``wide_history_lines`` as long rows, one per ticker that has a quarter on the line.
+
+    A ticker that was loaded again has a second block of columns; the rightmost filled one wins.
+    """
+    carried = ("path", "line_no", "file_date", "calendar_qrt", "source")
+
+    def texts(block: Column) -> Column:
+        cells = (F.try_element_at("cells", block[name]).alias(name) for name in ("qrt", *METRIC_HEADERS))
+        return F.struct(block["tic"].alias("tic"), *cells)
+
+    filled = F.filter("blocks", lambda block: F.try_element_at("cells", block["qrt"]) != "")
+    return (
+        wide_lines.where("complete")
+        .withColumn("cells", F.split("line", ","))
+        .withColumns(
+            {
+                "calendar_qrt": F.get("cells", 0),
+                "source": F.get("cells", 1),
+                "tickers": F.transform(first_per_value(filled, "tic"), texts),
+            }
+        )
+        .select(*carried, F.inline_outer("tickers"))
+        .where(F.col("qrt").isNotNull())
+        .select(
+            "path",
+            "line_no",
+            "tic",
+            "file_date",
+            "calendar_qrt",
+            "source",
+            "qrt",
+            *(parse_number(name).alias(name) for name in METRIC_HEADERS),
+        )
+    )

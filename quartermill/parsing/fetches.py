@@ -1,0 +1,50 @@
+"""What all landed page tables share: a row is one fetch, and may be delivered twice."""
+
+import datetime as dt
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quartermill.functions.times import moment
+from quartermill.operators.picking import last_per_key
+
+# The newest fetch is the greatest in these columns.
+FETCH_ORDER = ("fetched_at", "fetch_id")
+
+
+def is_usable(content: str) -> Column:
+    """Whether a fetch succeeded and brought its ``content`` column. A timeout has no status."""
+    status = F.col("http_status")
+    return status.isNotNull() & (status < 400) & F.col(content).isNotNull()
+
+
+def is_not_found() -> Column:
+    """Whether the site answered that the page does not exist."""
+    return F.col("http_status").eqNullSafe(404)
+
+
+def fetch_date() -> Column:
+    """The day of a fetch."""
+    return F.col("fetched_at").cast("date")
+
+
+def fetched_on(fetches: DataFrame, days: Collection[dt.date] | None) -> DataFrame:
+    """The fetches of the given days, or all. The time range lets the scan skip other files."""
+    if days is None:
+        return fetches
+    if not days:
+        return fetches.limit(0)
+    start, end = moment(min(days)), moment(max(days) + dt.timedelta(days=1))
+    return fetches.where(F.col("fetched_at").between(start, end) & fetch_date().isin(list(days)))
+
+
+def usable_tables(fetches: DataFrame) -> DataFrame:
+    """Every usable fetch of a metric page, once."""
+    return fetches.where(is_usable("table_text")).dropDuplicates(["fetch_id"])
+
+
+def newest_tables(fetches: DataFrame) -> DataFrame:
+    """The ``table_text`` of each ``url`` from its newest usable fetch."""
+    usable = fetches.where(is_usable("table_text")).select("url", *FETCH_ORDER, "table_text")
+    return last_per_key(usable, ["url"], FETCH_ORDER)

@@ -1,0 +1,113 @@
+"""Listing pages: the tickers of a sector with their next announcement."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quartermill.functions import urls
+from quartermill.functions.arrays import first_per_value
+from quartermill.functions.html import extract_html
+from quartermill.functions.markup import Find
+from quartermill.functions.text import replace
+from quartermill.operators.picking import first_per_key
+from quartermill.parsing.fetches import FETCH_ORDER, fetch_date, is_usable
+
+# Classes of the rows of announcements still to come, and of those past as well.
+OPEN_ROWS = ("linked-row opened",)
+ALL_ROWS = ("linked-row opened", "linked-row closed")
+
+LISTED_FIELDS = ("tic", "fiscal_qrt", "report_date", "report_time")
+
+
+def _page_layout(row_classes: Sequence[str]) -> dict[str, Find]:
+    cells = {
+        "symbol": Find(("div",), classes=("td symbol",)),
+        "quarter": Find(("div",), classes=("td quarter",)),
+        "reports": Find(("div",), classes=("td reports",)),
+    }
+    rows = Find(("a",), classes=tuple(row_classes), every=True, take=cells)
+    return {
+        "season": Find(("div",), token="season", take=Find(("strong",))),
+        "rows": Find(("div",), token="linked-table", take=rows),
+    }
+
+
+def _one_line(text: Column) -> Column:
+    return replace(text, "\n", "")
+
+
+def _typed_row(cells: Column, index: Column) -> Column:
+    """The reports cell runs the day and the slot together, as in ``May 7BMO``."""
+    reports = _one_line(cells["reports"])
+    day = F.concat(F.left(reports, F.length(reports) - 3), F.lit(" "), F.col("year"))
+    return F.struct(
+        _one_line(cells["symbol"]).alias("tic"),
+        (index + 1).alias("row_pos"),
+        _one_line(cells["quarter"]).alias("fiscal_qrt"),
+        F.try_to_date(day, "MMM d yyyy").alias("report_date"),
+        F.right(reports, F.lit(3)).alias("report_time"),
+    )
+
+
+def parse_listings(pages: DataFrame, row_classes: Sequence[str] = ALL_ROWS) -> DataFrame:
+    """Replace ``html`` with ``rows``, each ticker's first row on the page, and ``malformed``.
+
+    A page is malformed, and has no rows, if it lacks the season's year, the table, any row's
+    symbol, or a kept row's quarter or real date.
+    """
+    found = pages.withColumn("found", extract_html(F.col("html"), _page_layout(row_classes)))
+    year = F.get(F.split(_one_line(F.col("found.season")), " "), 1)
+    rows = first_per_value(F.sort_array(F.transform("found.rows", _typed_row)), "tic")
+    malformed = (
+        F.col("year").isNull()
+        | F.col("found.rows").isNull()
+        | F.exists("found.rows", lambda cells: cells["symbol"].isNull())
+        | F.exists("rows", lambda row: row["fiscal_qrt"].isNull() | row["report_date"].isNull())
+    )
+    return (
+        found.withColumn("year", year)
+        .withColumn("rows", rows)
+        .withColumn("malformed", malformed)
+        .withColumn("rows", F.when(~F.col("malformed"), F.col("rows")))
+        .drop("html", "found", "year")
+    )
+
+
+def listing_rows(fetches: DataFrame, row_classes: Sequence[str] = ALL_ROWS) -> DataFrame:
+    """The tickers of every usable fetch; a malformed page gives one row of nulls instead."""
+    usable = fetches.where(is_usable("html")).select("fetch_id", "html")
+    # Parsing comes before dropping redelivered fetches, so that no HTML is shuffled.
+    pages = parse_listings(usable, row_classes).dropDuplicates(["fetch_id"])
+    rows = pages.select("fetch_id", "malformed", F.inline_outer("rows"))
+    return rows.where(F.col("malformed") | F.col("tic").isNotNull()).select(
+        "fetch_id", "row_pos", *LISTED_FIELDS, "malformed"
+    )
+
+
+def daily_pages(fetches: DataFrame, listings: DataFrame, row_classes: Sequence[str]) -> DataFrame:
+    """Each day's newest usable copy of every page of the wanted listings, parsed.
+
+    ``listings`` has a ``section`` name and the ``listing`` address. Returns ``snapshot_date``,
+    ``section``, ``url``, ``fetch_id``, ``rows`` and ``problem``: ``unavailable`` if no fetch of
+    that day was usable, ``malformed``, or null.
+    """
+    copy = F.when(is_usable("html"), F.struct(*FETCH_ORDER, "html"))
+    newest = (
+        fetches.withColumn("listing", urls.listing_of("url"))
+        .join(listings, "listing")
+        .groupBy(fetch_date().alias("snapshot_date"), "section", "url")
+        .agg(F.max(copy).alias("copy"))
+        .select("snapshot_date", "section", "url", "copy.fetch_id", "copy.html")
+    )
+    problem = F.when(F.col("fetch_id").isNull(), "unavailable").when(F.col("malformed"), "malformed")
+    return parse_listings(newest, row_classes).withColumn("problem", problem).drop("malformed")
+
+
+def daily_tickers(pages: DataFrame) -> DataFrame:
+    """From ``daily_pages``, each section's tickers per day, read from the first page they are on."""
+    rows = pages.select(
+        "snapshot_date", "section", urls.page_order("url").alias("page"), "fetch_id", F.inline("rows")
+    )
+    first = first_per_key(rows, ["snapshot_date", "section", "tic"], ["page", "fetch_id"])
+    return first.select("snapshot_date", "section", *LISTED_FIELDS)

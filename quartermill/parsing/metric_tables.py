@@ -1,0 +1,141 @@
+"""Metric tables: the text of a history page turned into long numeric rows.
+
+A table looks like this. The second and the last line never hold figures::
+
+    EPS FQ3 '23 FQ4 '23
+    You - -
+    Wall St. 1.10 1.25
+    High 1.30 -
+    YoY Growth 5% 6%
+
+Everything happens inside the page's own row, so parsing adds no shuffle.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quartermill.functions.arrays import bind, sections
+from quartermill.functions.numbers import parse_number
+from quartermill.functions.quarters import parse_table_label, quarter_text
+from quartermill.functions.text import lines, replace
+
+ACCEPTED = "ok"
+
+# History columns, and the metric names that table headers use for them.
+METRIC_HEADERS = {"eps": "EPS", "revenue": "Revenue"}
+# Lines that describe the source above them instead of naming one.
+DETAIL_LABELS = ("Mean", "High", "Low")
+# The one source whose name holds the cell separator, and its name in the history.
+SPACED_SOURCE = ("Wall St.", "Wall_St.")
+
+
+def _table_lines(text: Column | str) -> Column:
+    return lines(replace(text, *SPACED_SOURCE))
+
+
+def _header_quarters(table: Column) -> Column:
+    pieces = F.split(F.coalesce(F.get(table, 0), F.lit("")), " F")
+    return F.transform(F.filter(pieces, lambda _, index: index > 0), parse_table_label)
+
+
+def _body(table: Column) -> Column:
+    return F.slice(table, 3, F.greatest(F.size(table) - 3, F.lit(0)))
+
+
+def table_verdict(text: Column | str) -> Column:
+    """``ok``, or the first reason to reject a table.
+
+    ``bad_header``: no quarter, or an unreadable one. ``no_rows``: no line of figures.
+    ``too_wide``: a line has more cells than the header. ``too_narrow``: all lines have fewer.
+    """
+
+    def judge_width(excess: Column) -> Column:
+        return (
+            F.when(excess.isNull(), "no_rows")
+            .when(excess > 0, "too_wide")
+            .when(excess < 0, "too_narrow")
+            .otherwise(ACCEPTED)
+        )
+
+    def judge(table: Column, quarters: Column) -> Column:
+        unreadable = (F.size(quarters) == 0) | F.exists(quarters, lambda index: index.isNull())
+        cell_counts = F.transform(_body(table), lambda line: F.size(F.split(line, " ")) - 1)
+        excess = F.array_max(cell_counts) - F.size(quarters)
+        return F.when(unreadable, "bad_header").otherwise(bind(excess, judge_width))
+
+    return bind(
+        _table_lines(text),
+        lambda table: bind(_header_quarters(table), lambda quarters: judge(table, quarters)),
+    )
+
+
+def _labelled_lines(table: Column) -> Column:
+    """Body lines with their source: ``High`` below ``Wall_St.`` becomes ``W_high``."""
+
+    def label(line: Column) -> Column:
+        return F.substring_index(line, " ", 1)
+
+    def of_one_source(section: Column) -> Column:
+        initial = F.substring(label(section["items"][0]), 1, 1)
+
+        def labelled(line: Column, index: Column) -> Column:
+            detail = F.concat(initial, F.lit("_"), F.lower(label(line)))
+            return F.struct(
+                (section["start"] + index + 2).alias("line_no"),
+                F.when(index == 0, label(line)).otherwise(detail).alias("source"),
+                line.alias("line"),
+            )
+
+        return F.transform(section["items"], labelled)
+
+    def names_source(line: Column, index: Column) -> Column:
+        return (index == 0) | ~label(line).isin(*DETAIL_LABELS)
+
+    return F.flatten(F.transform(sections(_body(table), names_source), of_one_source))
+
+
+def table_lines(pages: DataFrame) -> DataFrame:
+    """One row per body line of accepted pages, in place of ``table_text``.
+
+    Adds ``metric``, the header's ``quarters``, ``line_no``, ``source`` and the line's ``tokens``.
+    """
+    kept = [name for name in pages.columns if name != "table_text"]
+    table = F.col("table")
+    headed = pages.select(*kept, _table_lines("table_text").alias("table")).select(
+        *kept,
+        F.substring_index(F.get(table, 0), " ", 1).alias("metric"),
+        F.transform(_header_quarters(table), quarter_text).alias("quarters"),
+        _labelled_lines(table).alias("body"),
+    )
+    # Accepted pages have a body. The outer form keeps Spark from parsing again to check that.
+    return (
+        headed.select(*kept, "metric", "quarters", F.inline_outer("body"))
+        .withColumn("tokens", F.split("line", " "))
+        .drop("line")
+    )
+
+
+def table_cells(pages: DataFrame) -> DataFrame:
+    """One row per body line and quarter of accepted pages, in place of ``table_text``.
+
+    Adds ``metric``, ``line_no``, ``source``, ``col_no``, the fiscal quarter ``qrt``, the raw
+    ``token`` (null beyond the end of a short line) and its ``value``.
+    """
+    cells = table_lines(pages).select("*", F.posexplode_outer("quarters").alias("col_no", "qrt"))
+    token = F.get("tokens", F.col("col_no") + 1)
+    return cells.withColumns(
+        {"col_no": F.col("col_no") + 1, "token": token, "value": parse_number(token)}
+    ).drop("quarters", "tokens")
+
+
+def accepted_tables(pages: DataFrame) -> DataFrame:
+    """The pages whose table passes validation."""
+    return pages.where(table_verdict("table_text") == ACCEPTED)
+
+
+def cell_position() -> Column:
+    """A cell's place on its page in reading order, as one number below ``2 ** 59``.
+
+    A text has fewer than ``2 ** 31`` characters and a label takes eight, so columns fit 28 bits.
+    """
+    return F.shiftleft(F.col("line_no").cast("long"), 28) + F.col("col_no")

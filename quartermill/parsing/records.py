@@ -1,0 +1,60 @@
+"""Loose scraped records: a ``record_id`` with ``fields``, a list of names and values."""
+
+from collections.abc import Collection, Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quartermill.functions.numbers import parse_number
+from quartermill.functions.text import null_if_empty, strip, words
+from quartermill.operators.picking import top_per_group
+
+DECLARED_FIELDS = {
+    "tic": str,
+    "company": str,
+    "sector": str,
+    "quarter": str,
+    "eps": float,
+    "revenue": float,
+}
+TEXT_FIELDS = ("company", "sector", "note")
+
+
+def _last_entry(name: Column) -> Column:
+    named = F.filter("fields", lambda entry: entry["name"] == name)
+    return F.try_element_at(named, F.lit(-1))
+
+
+def keep_fields(records: DataFrame, wanted: Collection[str]) -> DataFrame:
+    """Each record once, with only the wanted fields that it has, sorted by name.
+
+    Of a repeated name the last entry counts.
+    """
+    names = F.lit(sorted(set(wanted))).cast("array<string>")
+    kept = F.array_compact(F.transform(names, _last_entry))
+    return records.select("record_id", kept.alias("fields")).dropDuplicates(["record_id"])
+
+
+def typed_records(records: DataFrame, declared: Mapping[str, type]) -> DataFrame:
+    """Each record once, with a column per declared field, ``str`` or ``float``; null if missing."""
+    readers = {str: null_if_empty, float: parse_number}
+    texts = records.select(
+        "record_id", *(strip(_last_entry(F.lit(name))["value"]).alias(name) for name in declared)
+    )
+    return texts.dropDuplicates(["record_id"]).select(
+        "record_id", *(readers[kind](name).alias(name) for name, kind in declared.items())
+    )
+
+
+def frequent_words(records: DataFrame, fields: Collection[str], limit: int) -> DataFrame:
+    """The ``limit`` most frequent words of each field, with their occurrences and records."""
+    entries = keep_fields(records, fields).select("record_id", F.inline_outer("fields"))
+    counts = (
+        entries.select("record_id", F.col("name").alias("field_name"), F.explode(words("value")))
+        .groupBy("record_id", "field_name", F.lower("col").alias("word"))
+        .count()
+        .groupBy("field_name", "word")
+        .agg(F.sum("count").alias("n_occurrences"), F.count("*").alias("n_records"))
+    )
+    top = top_per_group(counts, ["field_name"], [F.desc("n_occurrences"), "word"], limit, "word_rank")
+    return top.select("field_name", "word_rank", "word", "n_occurrences", "n_records")

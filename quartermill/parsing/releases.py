@@ -1,0 +1,48 @@
+"""Rendered pages of the current quarter, cut down to the two texts that matter."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quartermill.functions.html import extract_html
+from quartermill.functions.markup import Find
+from quartermill.functions.text import squeeze
+from quartermill.parsing.fetches import is_usable
+
+# Class tokens of the metric table and of the sector breadcrumb.
+TABLE_CLASS = "rel-chart-tbl"
+BREADCRUMB_CLASS = "release-header-information-breadcrumb"
+
+_CELLS = Find(("th", "td"), every=True)
+_LAYOUT = {
+    "table": Find(token=TABLE_CLASS, take=Find(("tr",), every=True, take=_CELLS)),
+    "breadcrumb": Find(token=BREADCRUMB_CLASS),
+}
+
+
+def release_texts(fetches: DataFrame) -> DataFrame:
+    """Per distinct fetch its ``outcome`` and, if that is ``ok``, ``table_text`` and ``breadcrumb``.
+
+    The other outcomes are ``http_error`` and ``incomplete``, when either element is missing. The
+    table comes out in the form of landed metric pages: a line per row, a space between cells.
+    """
+    usable = is_usable("html")
+    found = fetches.select(
+        "fetch_id",
+        "fetched_at",
+        "tic",
+        usable.alias("usable"),
+        extract_html(F.when(usable, F.col("html")), _LAYOUT).alias("found"),
+    )
+    complete = F.col("found.table").isNotNull() & F.col("found.breadcrumb").isNotNull()
+    table_lines = F.transform("found.table", lambda row: F.array_join(F.transform(row, squeeze), " "))
+    outcome = F.when(~F.col("usable"), "http_error").when(complete, "ok").otherwise("incomplete")
+    texts = found.select(
+        "fetch_id",
+        "fetched_at",
+        "tic",
+        outcome.alias("outcome"),
+        F.when(complete, F.array_join(table_lines, "\n")).alias("table_text"),
+        F.when(complete, squeeze("found.breadcrumb")).alias("breadcrumb"),
+    )
+    # Parsing comes before dropping redelivered fetches, so that no HTML is shuffled.
+    return texts.dropDuplicates(["fetch_id"])

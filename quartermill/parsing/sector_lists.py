@@ -1,0 +1,57 @@
+"""Hand-kept lists of sectors, given as rows of ``file_name`` and whole ``content``."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quartermill.functions.arrays import sections
+from quartermill.functions.text import lines, replace, slug, strip_end
+from quartermill.operators.picking import last_per_key
+
+# The word that makes a line a sector's header, and the sector of a file without headers.
+HEADER_MARK = "»"
+UNSECTIONED = "first pass"
+
+
+def sector_slugs(files: DataFrame) -> DataFrame:
+    """Read flat lists: one ``slug`` per ``file_name`` and ``line_no``, blank lines included."""
+    numbered = files.select("file_name", F.posexplode(lines("content")))
+    return numbered.select(
+        "file_name", (F.col("pos") + 1).alias("line_no"), slug("col").alias("slug")
+    )
+
+
+def _address_words(line: Column) -> Column:
+    return F.split(strip_end(replace(replace(F.lower(line), ",", ""), ".", " dot")), " ")
+
+
+def _sub_sector_slugs(word_lists: Column) -> Column:
+    def spelled_out(word: Column) -> Column:
+        return F.when(word == "&", "and").otherwise(word)
+
+    return F.transform(word_lists, lambda words: F.array_join(F.transform(words, spelled_out), "-"))
+
+
+def subsector_tree(files: DataFrame) -> DataFrame:
+    """Read sectioned lists: each ``sector`` of a file with its ``sub_sectors`` in line order.
+
+    Lines before the first header are lost, and a repeated sector keeps its last section.
+    """
+    cut = files.select("file_name", F.transform(lines("content"), _address_words).alias("lines"))
+    cut = cut.withColumn(
+        "sections", sections(F.col("lines"), lambda words, _: F.array_contains(words, HEADER_MARK))
+    )
+
+    def branch(start: Column, sector: Column, word_lists: Column) -> Column:
+        sub_sectors = _sub_sector_slugs(word_lists).alias("sub_sectors")
+        return F.struct(start.alias("start"), sector.alias("sector"), sub_sectors)
+
+    def headed(section: Column) -> Column:
+        members = section["items"]
+        header = members[0]
+        sector = F.array_join(F.slice(header, 1, F.size(header) - 1), "-")
+        return branch(section["start"], sector, F.slice(members, 2, F.size(members)))
+
+    whole_file = F.array(branch(F.lit(1), F.lit(UNSECTIONED), F.col("lines")))
+    branches = F.when(F.size("sections") > 0, F.transform("sections", headed)).otherwise(whole_file)
+    found = cut.select("file_name", F.inline(branches))
+    return last_per_key(found, ["file_name", "sector"], ["start"]).drop("start")

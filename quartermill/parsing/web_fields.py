@@ -1,0 +1,32 @@
+"""A configurable tag-and-class parser for arbitrary web pages."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quartermill.functions.html import extract_html
+from quartermill.functions.markup import Attribute, Find
+
+_LINKS = Find(("a",), every=True, take={"href": Attribute("href"), "text": None})
+COMMON_FIELDS = {
+    "title": Find(("title",)),
+    "ad_text": Find(("div",), token="ad"),
+    "list_text": Find(("div",), token="itemsList"),
+    "links": Find(("nav",), take=_LINKS),
+}
+
+
+def page_fields(pages: DataFrame, fields: Mapping[str, Find]) -> DataFrame:
+    """Replace ``html`` with one column per declared field.
+
+    A field that the page lacks is null, or empty if it is a list.
+    """
+    found = pages.withColumn("html", extract_html(F.col("html"), fields))
+    columns = []
+    for field in found.schema["html"].dataType:
+        value = F.col("html")[field.name]
+        if field.dataType.typeName() == "array":
+            value = F.coalesce(value, F.array())
+        columns.append(value.alias(field.name))
+    return found.select(*(name for name in pages.columns if name != "html"), *columns)

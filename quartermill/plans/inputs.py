@@ -1,0 +1,69 @@
+"""What the ready-made queries share: their default dates, and a place to write.
+
+A query takes ``(spark, landing)`` and never writes into the landing folder. Where it runs a job
+that writes, the job gets a new ``Workspace`` in the cluster's shared folder.
+"""
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quartermill.history.table import HistoryTable
+from quartermill.sources.dated_store import DatedStore
+from quartermill.sources.landing import read_landed
+from quartermill.sources.load_log import LoadLog
+from quartermill.sources.scratch import new_folder
+from quartermill.tickers.snapshots import listed_tickers, on_date
+
+# The snapshot that queries use unless given another day.
+SNAPSHOT_DATE = dt.date(2024, 5, 6)
+
+
+def read_loads(spark: SparkSession, landing: str) -> DataFrame:
+    """Everything that earlier loads delivered."""
+    return read_landed(spark, landing, "estimate_history")
+
+
+def read_log(spark: SparkSession, landing: str) -> DataFrame:
+    """The landed load log."""
+    return read_landed(spark, landing, "load_log")
+
+
+def read_metric_pages(spark: SparkSession, landing: str) -> DataFrame:
+    """All fetches of history pages."""
+    return read_landed(spark, landing, "metric_pages")
+
+
+def read_snapshots(spark: SparkSession, landing: str) -> DataFrame:
+    """The lines of all daily ticker snapshots."""
+    return read_landed(spark, landing, "ticker_snapshots")
+
+
+def read_tickers(spark: SparkSession, landing: str, day: dt.date) -> DataFrame:
+    """One line per ticker of a day's snapshot."""
+    return listed_tickers(on_date(read_snapshots(spark, landing), day))
+
+
+class Workspace:
+    """New, empty places for a job's tables, which can be filled from the landed ones."""
+
+    def __init__(self, spark: SparkSession, landing: str) -> None:
+        self._spark = spark
+        self._landing = landing
+        self.root = new_folder(spark, "workspace")
+        self.snapshots = f"{self.root}/snapshots"
+        self.history = f"{self.root}/history"
+        self.log = f"{self.root}/log"
+
+    def copy_snapshot(self, day: dt.date) -> None:
+        """Store one day's landed snapshot."""
+        lines = on_date(read_snapshots(self._spark, self._landing), day)
+        DatedStore(self._spark, self.snapshots).write(day, lines)
+
+    def copy_log(self) -> None:
+        """Start the log with the landed entries."""
+        LoadLog(self._spark, self.log).append(read_log(self._spark, self._landing))
+
+    def copy_history(self) -> None:
+        """Start the history with the landed loads."""
+        HistoryTable(self._spark, self.history).merge_loads(read_loads(self._spark, self._landing))

@@ -1,0 +1,132 @@
+"""Queries that parse and check landed pages."""
+
+import datetime as dt
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quartermill.functions.markup import Find
+from quartermill.history import assembly
+from quartermill.jobs.imports import validate_metric_pages
+from quartermill.monitoring import pages as checks
+from quartermill.parsing import listings, metric_tables, releases, web_fields
+from quartermill.parsing.fetches import usable_tables
+from quartermill.plans import sql_parts as sql
+from quartermill.plans.inputs import SNAPSHOT_DATE, read_metric_pages, read_snapshots, read_tickers
+from quartermill.sources.landing import read_for_parsing
+from quartermill.sources.scratch import new_folder
+from quartermill.tickers.snapshots import on_date
+
+
+def listing_rows(
+    spark: SparkSession, landing: str, row_classes: Sequence[str] = listings.ALL_ROWS
+) -> DataFrame:
+    """Ticker, fiscal quarter, report date and slot from every listing page; bad pages flagged."""
+    return listings.listing_rows(read_for_parsing(spark, landing, "sector_pages"), row_classes)
+
+
+def release_page_text(spark: SparkSession, landing: str) -> DataFrame:
+    """The metric table and the sector breadcrumb of every rendered page, as text."""
+    fetches = read_for_parsing(spark, landing, "release_pages")
+    return releases.release_texts(fetches).drop("fetched_at")
+
+
+def html_field_extract(
+    spark: SparkSession, landing: str, fields: Mapping[str, Find] = web_fields.COMMON_FIELDS
+) -> DataFrame:
+    """The declared fields of arbitrary web pages."""
+    return web_fields.page_fields(read_for_parsing(spark, landing, "pages").drop("url"), fields)
+
+
+def metric_page_validation(spark: SparkSession, landing: str) -> DataFrame:
+    """The verdict on every usable metric page. Rejected pages are quarantined with their text."""
+    return validate_metric_pages(read_metric_pages(spark, landing), new_folder(spark, "quarantine"))
+
+
+METRIC_PAGE_VALIDATION_SQL = f"WITH {sql.CELLS} SELECT fetch_id, tic, verdict FROM verdicts"
+
+
+def metric_table_cells(spark: SparkSession, landing: str) -> DataFrame:
+    """Every cell of every accepted metric page, with its source, fiscal quarter and number."""
+    pages = metric_tables.accepted_tables(usable_tables(read_metric_pages(spark, landing)))
+    return metric_tables.table_cells(pages).select(
+        "fetch_id", "line_no", "col_no", "tic", "metric", "source", "qrt", "value"
+    )
+
+
+METRIC_TABLE_CELLS_SQL = f"WITH {sql.CELLS} SELECT * EXCLUDE (fetched_at, token) FROM cells"
+
+
+def overlap_conflicts(spark: SparkSession, landing: str, day: dt.date = SNAPSHOT_DATE) -> DataFrame:
+    """The figures on which a ticker's overlapping pages disagree, and the one a load keeps."""
+    tickers, fetches = read_tickers(spark, landing, day), read_metric_pages(spark, landing)
+    return assembly.overlap_conflicts(assembly.chosen_pages(tickers, fetches))
+
+
+OVERLAP_CONFLICTS_SQL = f"""WITH {sql.CHOSEN},
+per_page AS (
+    SELECT * FROM competing QUALIFY row_number() OVER (
+        PARTITION BY tic, request_no, metric, source, qrt ORDER BY line_no, col_no) = 1)
+SELECT tic, metric, source, qrt, count(*) AS n_pages, min(request_no) AS kept_request_no,
+    first(value ORDER BY request_no) AS kept_value, min(value) AS min_value, max(value) AS max_value
+FROM per_page GROUP BY ALL HAVING count(DISTINCT value) + max((value IS NULL)::INT) > 1"""
+
+
+def source_label_collisions(spark: SparkSession, landing: str) -> DataFrame:
+    """The table lines that a load drops because two sources share an initial."""
+    return checks.label_collisions(read_metric_pages(spark, landing))
+
+
+SOURCE_LABEL_COLLISIONS_SQL = f"""WITH {sql.CELLS}
+SELECT fetch_id, source, tic, kept_line_no, list(DISTINCT line_no ORDER BY line_no) AS dropped_line_nos,
+    count(value) AS n_values_lost
+FROM (SELECT *, min(line_no) OVER (PARTITION BY fetch_id, source) AS kept_line_no FROM cells)
+WHERE line_no > kept_line_no GROUP BY ALL"""
+
+
+def rejected_cell_tokens(spark: SparkSession, landing: str) -> DataFrame:
+    """The cell texts that number parsing turns into missing values."""
+    return checks.rejected_tokens(read_metric_pages(spark, landing))
+
+
+REJECTED_CELL_TOKENS_SQL = f"""WITH {sql.CELLS}
+SELECT metric, token, count(*) AS n_cells, count(DISTINCT fetch_id) AS n_fetches,
+    count(DISTINCT tic) AS n_tickers, min(fetch_id) AS first_fetch_id
+FROM cells WHERE value IS NULL AND token IS NOT NULL GROUP BY ALL"""
+
+
+def breadcrumb_sector_check(
+    spark: SparkSession, landing: str, day: dt.date = SNAPSHOT_DATE
+) -> DataFrame:
+    """The sector on each ticker's own pages against the sectors that the snapshot lists it in."""
+    lines = on_date(read_snapshots(spark, landing), day)
+    return checks.sector_check(read_metric_pages(spark, landing), lines)
+
+
+BREADCRUMB_SECTOR_CHECK_SQL = f"""WITH
+shown AS (
+    SELECT tic, replace(lower({sql.strip("string_split(breadcrumb, '»')[1]")}), ' ', '-') AS page_sector
+    FROM metric_pages WHERE http_status < 400 AND breadcrumb <> ''
+    QUALIFY row_number() OVER (PARTITION BY tic ORDER BY fetched_at DESC, fetch_id DESC) = 1),
+sectors AS (
+    SELECT tic, list(DISTINCT sector ORDER BY sector) AS names FROM ticker_snapshots
+    WHERE snapshot_date = DATE '2024-05-06' GROUP BY tic)
+SELECT tic, page_sector, coalesce(names, []) AS listed_sectors,
+    CASE WHEN names IS NULL THEN 'unlisted' WHEN list_contains(names, page_sector) THEN 'agrees'
+        ELSE 'differs' END AS verdict
+FROM shown LEFT JOIN sectors USING (tic)"""
+
+
+def redundant_fetches(spark: SparkSession, landing: str) -> DataFrame:
+    """How often each ticker's pages were downloaded again without having changed."""
+    return checks.redundant_fetches(read_metric_pages(spark, landing))
+
+
+REDUNDANT_FETCHES_SQL = f"""WITH
+ordered AS (
+    SELECT *, table_text = lag(table_text) OVER (PARTITION BY url ORDER BY fetched_at, fetch_id) AS same
+    FROM (SELECT DISTINCT * FROM metric_pages WHERE {sql.USABLE}))
+SELECT tic, count(*) FILTER (same IS NULL) AS n_first, count(*) FILTER (NOT same) AS n_changed,
+    count(*) FILTER (same) AS n_unchanged,
+    coalesce(sum(length(table_text)) FILTER (same), 0)::BIGINT AS unchanged_chars
+FROM ordered GROUP BY tic"""

@@ -1,0 +1,136 @@
+"""Pieces of the DuckDB SQL that states what each query returns with its default arguments.
+
+The SQL is written plainly, with whole-group windows and range joins, so that it checks the Spark
+plans by other means than their own. Only the tests run it.
+"""
+
+WHITE = r"[\t-\r\x{85}\p{Z}]"
+
+
+def strip(text: str) -> str:
+    """Text without Unicode white space at its ends."""
+    return f"regexp_replace({text}, '^{WHITE}+|{WHITE}+$', '', 'g')"
+
+
+def lines(text: str) -> str:
+    """The list of a text's lines."""
+    return rf"""CASE WHEN {text} = '' THEN []
+        ELSE regexp_split_to_array(regexp_replace({text}, '\r?\n$', ''), '\r?\n') END"""
+
+
+def finite(value: str) -> str:
+    """A number, or null if it is NaN or infinite."""
+    return f"CASE WHEN isfinite({value}) THEN {value} END"
+
+
+def number(token: str) -> str:
+    """A tolerantly parsed number."""
+    plain = f"replace({token}, ',', '')"
+    pattern = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    parsed = finite(f"TRY_CAST({plain} AS DOUBLE)")
+    return f"CASE WHEN regexp_full_match({plain}, '{pattern}') THEN {parsed} END"
+
+
+def quarter_index(text: str) -> str:
+    """The index of a quarter written ``yyyyQq``, else null."""
+    return f"""CASE WHEN regexp_full_match({text}, '[0-9]{{4}}Q[1-4]')
+        THEN TRY_CAST({text}[1:4] AS INT) * 4 + TRY_CAST({text}[6] AS INT) - 1 END"""
+
+
+def quarter_text(index: str) -> str:
+    """A quarter index written ``yyyyQq``."""
+    return f"printf('%04dQ%d', ({index}) // 4, ({index}) % 4 + 1)"
+
+
+STAGE = "CASE func_nm WHEN 'initial_report' THEN 'initial_load' ELSE func_nm END"
+USABLE = "coalesce(http_status < 400 AND table_text IS NOT NULL, false)"
+
+LISTED = """
+first_lines AS (
+    SELECT *, year(snapshot_date) * 4 + quarter(snapshot_date) - 2 AS season,
+        CASE WHEN regexp_full_match(fiscal_qrt, 'FQ[1-4] ‘[0-9]{2}')
+            THEN (2000 + TRY_CAST(fiscal_qrt[6:7] AS INT)) * 4 + TRY_CAST(fiscal_qrt[3] AS INT) - 1
+        END AS fiscal,
+        (fiscal - season)::INT AS q_shift
+    FROM ticker_snapshots WHERE tic IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY snapshot_date, tic ORDER BY line_id) = 1),
+listed AS (SELECT * FROM first_lines WHERE snapshot_date = DATE '2024-05-06')"""
+
+CURRENT = f"""
+loads AS (
+    SELECT DISTINCT load_id, loaded_at, tic, calendar_qrt, source, qrt,
+        {finite("eps")} AS eps, {finite("revenue")} AS revenue
+    FROM estimate_history),
+current_rows AS (
+    SELECT *, {quarter_index("calendar_qrt")} AS q FROM loads
+    QUALIFY row_number() OVER (
+        PARTITION BY tic, calendar_qrt, source ORDER BY loaded_at DESC, load_id DESC) = 1),
+all_figures AS (
+    SELECT tic, calendar_qrt, q, source, 'eps' AS metric, eps AS value FROM current_rows
+    UNION ALL SELECT tic, calendar_qrt, q, source, 'revenue', revenue FROM current_rows),
+figures AS (SELECT * FROM all_figures WHERE value IS NOT NULL),
+side_by_side AS (
+    SELECT tic, calendar_qrt, q, metric,
+        max(value) FILTER (source = 'Actual') AS actual,
+        max(value) FILTER (source = 'Crowd') AS crowd,
+        max(value) FILTER (source = 'Wall_St.') AS street
+    FROM figures GROUP BY ALL)"""
+
+BY_SECTOR = f"""{LISTED}, {CURRENT},
+by_sector AS (
+    SELECT s.*, coalesce(sector, 'unknown') AS sector FROM side_by_side s LEFT JOIN listed USING (tic))"""
+
+REQUESTS = f"""{LISTED},
+request_quarters AS (
+    SELECT tic, q_shift, n, fiscal - 6 - 12 * (n // 2) AS q,
+        CASE n % 2 WHEN 0 THEN 'eps' ELSE 'revenue' END AS metric_name
+    FROM (SELECT *, unnest(range(12)) AS n FROM listed WHERE fiscal IS NOT NULL)),
+requests AS (
+    SELECT tic, (n + 1)::INT AS request_no, q_shift, {quarter_text("q")} AS page_qrt, metric_name,
+        'https://estimates.example/' || tic || '/fq' || (q % 4 + 1) || '-' || (q // 4)
+            || '?metric_name=' || metric_name || '&chart=table' AS url
+    FROM request_quarters)"""
+
+CELLS = f"""
+tables AS (
+    SELECT *, {lines("replace(table_text, 'Wall St.', 'Wall_St.')")} AS ls,
+        string_split(ls[1], ' F')[2:] AS labels,
+        list_transform(ls[3:len(ls) - 1], lambda l : string_split(l, ' ')) AS body,
+        list_max(list_transform(body, lambda t : len(t))) AS widest
+    FROM (SELECT DISTINCT * FROM metric_pages WHERE {USABLE})),
+verdicts AS (
+    SELECT *, CASE
+        WHEN coalesce(len(labels), 0) = 0 THEN 'bad_header'
+        WHEN len(list_filter(labels, lambda l : NOT regexp_full_match(l, 'Q[1-4] ''[0-9][0-9]'))) > 0
+            THEN 'bad_header'
+        WHEN len(ls) < 4 THEN 'no_rows'
+        WHEN widest > len(labels) + 1 THEN 'too_wide'
+        WHEN widest < len(labels) + 1 THEN 'too_narrow'
+        ELSE 'ok' END AS verdict
+    FROM tables),
+body_lines AS (
+    SELECT fetch_id, fetched_at, tic, string_split(ls[1], ' ')[1] AS metric, labels,
+        unnest(body) AS tokens, (generate_subscripts(body, 1) + 2)::INT AS line_no
+    FROM verdicts WHERE verdict = 'ok'),
+bases AS (
+    SELECT *, CASE WHEN line_no = 3 OR tokens[1] NOT IN ('Mean', 'High', 'Low') THEN tokens[1] END AS base
+    FROM body_lines),
+sourced AS (
+    SELECT *, coalesce(base, left(last_value(base IGNORE NULLS) OVER (
+        PARTITION BY fetch_id ORDER BY line_no), 1) || '_' || lower(tokens[1])) AS source
+    FROM bases),
+cells AS (
+    SELECT fetch_id, fetched_at, line_no, col_no, tic, metric, source,
+        '20' || labels[col_no][5:6] || labels[col_no][1:2] AS qrt,
+        tokens[col_no + 1] AS token, {number("tokens[col_no + 1]")} AS value
+    FROM (SELECT *, generate_subscripts(labels, 1)::INT AS col_no FROM sourced))"""
+
+CHOSEN = f"""{REQUESTS}, {CELLS},
+chosen AS (
+    SELECT r.tic, request_no, q_shift, fetch_id, verdict FROM requests r JOIN verdicts USING (url)
+    QUALIFY row_number() OVER (
+        PARTITION BY r.tic, request_no ORDER BY fetched_at DESC, fetch_id DESC) = 1),
+competing AS (
+    SELECT p.tic, request_no, q_shift, line_no, col_no, metric, source, qrt, value
+    FROM chosen p JOIN cells USING (fetch_id)
+    WHERE metric IN ('EPS', 'Revenue') AND p.tic NOT IN (SELECT tic FROM chosen WHERE verdict <> 'ok'))"""

@@ -1,0 +1,228 @@
+"""The collection stages, each run from end to end in a workspace of its own."""
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quartermill import cli
+from quartermill.history.loads import KEY, METRICS
+from quartermill.history.table import HistoryTable
+from quartermill.jobs.daily_update import run_daily_update
+from quartermill.jobs.history_stage import HistoryPass, run_backfill
+from quartermill.jobs.ticker_stage import run_subsector_stage, run_ticker_stage
+from quartermill.plans import sql_parts as sql
+from quartermill.plans.inputs import SNAPSHOT_DATE, Workspace
+from quartermill.sources.dated_store import DatedStore
+from quartermill.sources.load_log import ERROR, OK, LoadLog, has_status
+from quartermill.sources.tables import no_rows
+from quartermill.tickers.snapshots import listed_tickers
+
+_HISTORY_COLUMNS = (*KEY, "qrt", *METRICS)
+
+_PASS = f"""{sql.CHOSEN}, {sql.CURRENT},
+winners AS (
+    SELECT * FROM competing QUALIFY row_number() OVER (
+        PARTITION BY tic, metric, source, qrt ORDER BY request_no, line_no, col_no) = 1),
+backfill AS (
+    SELECT tic, {sql.quarter_text(sql.quarter_index("qrt") + " - q_shift")} AS calendar_qrt, source, qrt,
+        max(value) FILTER (metric = 'EPS') AS eps, max(value) FILTER (metric = 'Revenue') AS revenue
+    FROM winners GROUP BY ALL),
+fresh AS (
+    SELECT tic_name FROM load_log WHERE func_nm = 'initial_load' AND status = 'OK'
+        AND logged_at >= TIMESTAMP '2024-05-03' AND tic_name IS NOT NULL),
+reasons AS (
+    SELECT tic, CASE WHEN tic IN (FROM fresh) THEN 'fresh' WHEN fiscal IS NULL THEN 'bad_label'
+        WHEN tic NOT IN (SELECT tic FROM chosen) THEN 'no_pages'
+        ELSE (SELECT arg_min(verdict, request_no) FROM chosen c WHERE c.tic = l.tic AND verdict <> 'ok')
+        END AS reason
+    FROM listed l),
+merged AS (
+    FROM (SELECT *, 'new' AS origin FROM backfill WHERE tic NOT IN (FROM fresh)
+          UNION ALL SELECT tic, calendar_qrt, source, qrt, eps, revenue, 'stored' FROM current_rows)
+    QUALIFY row_number() OVER (PARTITION BY tic, calendar_qrt, source ORDER BY origin) = 1)"""
+
+
+def ticker_snapshot_job(
+    spark: SparkSession, landing: str, sector_file: str = cli.SECTOR_FILE
+) -> DataFrame:
+    """Run the ticker stage for every day with pages: the snapshots, and a row per failed day."""
+    space = Workspace(spark, landing)
+    run_ticker_stage(
+        spark,
+        landing=landing,
+        sector_file=sector_file,
+        snapshot_folder=space.snapshots,
+        log_path=space.log,
+    )
+    listed = DatedStore(spark, space.snapshots).read_dates().withColumn("status", F.lit(OK))
+    errors = LoadLog(spark, space.log).read().where(has_status(ERROR))
+    failed = errors.select(F.col("logged_at").cast("date").alias("snapshot_date"), "status")
+    return listed.unionByName(failed, allowMissingColumns=True).select(
+        "snapshot_date", "sector", "tic", "status", "fiscal_qrt", "report_date", "report_time"
+    )
+
+
+def subsector_ticker_job(
+    spark: SparkSession, landing: str, sector_file: str = cli.SUBSECTOR_FILE
+) -> DataFrame:
+    """Run the sub-sector stage for every day with pages: the tickers that have yet to report."""
+    return run_subsector_stage(spark, landing=landing, sector_file=sector_file).tickers
+
+
+def history_backfill(spark: SparkSession, landing: str, day: dt.date = SNAPSHOT_DATE) -> DataFrame:
+    """Build and store the whole history of a day's tickers from the landed pages."""
+    space = Workspace(spark, landing)
+    space.copy_snapshot(day)
+    return run_backfill(
+        spark,
+        landing=landing,
+        snapshot_folder=space.snapshots,
+        output_folder=space.history,
+        snapshot_date=day,
+    ).history
+
+
+HISTORY_BACKFILL_SQL = f"WITH {_PASS} FROM backfill"
+
+
+def _start_pass(spark: SparkSession, landing: str, space: Workspace, day: dt.date) -> HistoryPass:
+    return HistoryPass(
+        spark,
+        landing=landing,
+        snapshot_folder=space.snapshots,
+        history_folder=space.history,
+        log_path=space.log,
+        snapshot_date=day,
+        today=day,
+    )
+
+
+def history_pass_outcomes(
+    spark: SparkSession, landing: str, day: dt.date = SNAPSHOT_DATE
+) -> DataFrame:
+    """Run the history stage into an empty table: was each ticker skipped, loaded or failed, and why."""
+    space = Workspace(spark, landing)
+    space.copy_snapshot(day)
+    space.copy_log()
+    history_pass = _start_pass(spark, landing, space, day)
+    history_pass.run()
+    return history_pass.outcomes
+
+
+HISTORY_PASS_OUTCOMES_SQL = f"""WITH {_PASS}
+SELECT tic, CASE WHEN reason = 'fresh' THEN 'SKIPPED' WHEN reason IS NULL THEN 'OK' ELSE 'ERROR' END
+    AS outcome, reason
+FROM reasons"""
+
+
+def history_initial_pass(
+    spark: SparkSession, landing: str, day: dt.date = SNAPSHOT_DATE
+) -> DataFrame:
+    """Run the history stage on top of the earlier loads: the merged history, with each row's origin."""
+    space = Workspace(spark, landing)
+    space.copy_snapshot(day)
+    space.copy_log()
+    space.copy_history()
+    history_pass = _start_pass(spark, landing, space, day)
+    history_pass.run()
+    origin = F.when(F.col("load_id").isNull(), "new").otherwise("stored")
+    return history_pass.history.read().select(*_HISTORY_COLUMNS, origin.alias("origin"))
+
+
+HISTORY_INITIAL_PASS_SQL = f"WITH {_PASS} FROM merged"
+
+
+def history_pass_restart(
+    spark: SparkSession, landing: str, day: dt.date = SNAPSHOT_DATE
+) -> DataFrame:
+    """A recovery drill: break off the history stage at its worst moment and start it again.
+
+    The first start ends with one wave logged, one stored but not logged, and one untouched. The
+    result counts each ticker's rows and figures, and the successes logged for it by both starts.
+    """
+    space = Workspace(spark, landing)
+    space.copy_snapshot(day)
+    space.copy_log()
+    space.copy_history()
+    log = LoadLog(spark, space.log)
+    earlier_entries = log.read()
+
+    for step in _start_pass(spark, landing, space, day).steps(waves=3):
+        if step.action == "stored" and step.wave >= step.waves - 1:
+            break
+    _start_pass(spark, landing, space, day).run()
+
+    added = log.read().exceptAll(earlier_entries).where(has_status(OK))
+    return (
+        HistoryTable(spark, space.history)
+        .read()
+        .unionByName(added.select(F.col("tic_name").alias("tic"), "status"), allowMissingColumns=True)
+        .groupBy("tic")
+        .agg(
+            F.count("source").alias("n_rows"),
+            F.count("eps").alias("n_eps"),
+            F.count("revenue").alias("n_revenue"),
+            F.count("status").alias("ok_rows_added"),
+        )
+    )
+
+
+HISTORY_PASS_RESTART_SQL = f"""WITH {_PASS}
+SELECT tic, count(source) AS n_rows, count(eps) AS n_eps, count(revenue) AS n_revenue,
+    count(DISTINCT loaded.tic) AS ok_rows_added
+FROM merged FULL JOIN (SELECT tic FROM reasons WHERE reason IS NULL) loaded USING (tic) GROUP BY ALL"""
+
+
+def gather_then_load(
+    spark: SparkSession, landing: str, day: dt.date = dt.date(2024, 5, 7)
+) -> DataFrame:
+    """A first installation through the command line: the ticker command, then the history command.
+
+    Gives each ticker's outcome and the extent of its history; nothing if the ticker stage fails.
+    """
+    space = Workspace(spark, landing)
+    space.copy_log()
+    options = ["--landing", landing, "--store", space.root, "--log", space.log, "--date", str(day)]
+    try:
+        cli.run(spark, ["tickers", *options])
+    except cli.StageFailed:
+        return no_rows(
+            spark,
+            "tic string, sector string, outcome string, reason string, n_rows bigint, "
+            "first_qrt string, last_qrt string",
+        )
+    history_pass = cli.run(spark, ["history", *options, "--today", str(day)])
+
+    tickers = listed_tickers(DatedStore(spark, space.snapshots).read(day)).select("tic", "sector")
+    extents = (
+        history_pass.history.read()
+        .groupBy("tic")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.min("calendar_qrt").alias("first_qrt"),
+            F.max("calendar_qrt").alias("last_qrt"),
+        )
+    )
+    return tickers.join(history_pass.outcomes, "tic").join(extents, "tic", "left").fillna({"n_rows": 0})
+
+
+def daily_current_append(
+    spark: SparkSession, landing: str, day: dt.date = SNAPSHOT_DATE
+) -> DataFrame:
+    """Apply all current-quarter pages to the earlier loads: the history, touched rows marked."""
+    space = Workspace(spark, landing)
+    space.copy_snapshot(day)
+    space.copy_history()
+    run_daily_update(
+        spark,
+        landing=landing,
+        snapshot_folder=space.snapshots,
+        history_folder=space.history,
+        quarantine_folder=f"{space.root}/quarantine",
+        log_path=space.log,
+        snapshot_date=day,
+    )
+    touched = F.coalesce("eps_fetched_at", "revenue_fetched_at").isNotNull()
+    history = HistoryTable(spark, space.history).read()
+    return history.select(*_HISTORY_COLUMNS, touched.alias("touched"))

@@ -1,0 +1,111 @@
+"""The streaming jobs, each fed the landed tables in several micro-batches."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quartermill.plans import sql_parts as sql
+from quartermill.sources.scratch import new_folder
+from quartermill.streaming.errors import ErrorFetchMatch
+from quartermill.streaming.pages import FetchHealth, FetchSessions, PageIngest
+from quartermill.streaming.releases import ReleaseAlerts
+from quartermill.streaming.tickers import TickerMaster, TickerStatus
+
+_FETCHES = f"""
+fetches AS (
+    SELECT DISTINCT fetch_id, fetched_at, tic, {sql.USABLE} AS usable,
+        http_status IS NOT DISTINCT FROM 404 AS not_found
+    FROM metric_pages)"""
+
+
+def stream_page_ingest(spark: SparkSession, landing: str) -> DataFrame:
+    """Each figure's newest value, kept up to date as history pages land."""
+    return PageIngest(spark, new_folder(spark, "page-ingest")).replay(landing)
+
+
+STREAM_PAGE_INGEST_SQL = f"""WITH {sql.CELLS}
+SELECT tic, metric, source, qrt, value, fetch_id, fetched_at FROM cells
+QUALIFY row_number() OVER (
+    PARTITION BY tic, metric, source, qrt ORDER BY fetched_at DESC, fetch_id DESC, line_no, col_no) = 1"""
+
+
+def stream_release_alerts(spark: SparkSession, landing: str) -> DataFrame:
+    """When each quarter's reported EPS first appeared among the arriving loads."""
+    return ReleaseAlerts(spark, new_folder(spark, "release-alerts")).replay(landing)
+
+
+STREAM_RELEASE_ALERTS_SQL = f"""WITH {sql.CURRENT},
+releases AS (
+    FROM loads WHERE source = 'Actual'
+    WINDOW w AS (PARTITION BY tic, calendar_qrt ORDER BY loaded_at, load_id)
+    QUALIFY eps IS NOT NULL AND count(eps) OVER w = 1 AND row_number() OVER w > 1)
+SELECT tic, calendar_qrt, loaded_at AS released_at, eps AS actual_eps,
+    (SELECT last(s.eps ORDER BY s.loaded_at, s.load_id) FROM loads s
+     WHERE s.tic = r.tic AND s.calendar_qrt = r.calendar_qrt AND s.source = 'Wall_St.'
+        AND (s.loaded_at, s.load_id) < (r.loaded_at, r.load_id)) AS street_eps
+FROM releases r"""
+
+
+def stream_ticker_status(spark: SparkSession, landing: str) -> DataFrame:
+    """Each ticker's latest status per stage, kept up to date from the load log."""
+    return TickerStatus(spark, new_folder(spark, "ticker-status")).replay(landing)
+
+
+STREAM_TICKER_STATUS_SQL = f"""
+SELECT tic_name, {sql.STAGE} AS stage, max(logged_at) FILTER (status = 'OK') AS last_ok_at,
+    max(logged_at) FILTER (status = 'ERROR') AS last_error_at,
+    last(status ORDER BY logged_at, status) = 'ERROR' AS failing
+FROM load_log WHERE tic_name IS NOT NULL AND status IN ('OK', 'ERROR') GROUP BY ALL"""
+
+
+def stream_fetch_health(spark: SparkSession, landing: str) -> DataFrame:
+    """Usable, absent and failed downloads in sliding hours."""
+    return FetchHealth(spark, new_folder(spark, "fetch-health")).replay(landing)
+
+
+STREAM_FETCH_HEALTH_SQL = f"""WITH {_FETCHES}
+SELECT time_bucket(INTERVAL 15 MINUTES, fetched_at) - to_minutes(back) AS window_start,
+    count(*) AS n_fetches, count(*) FILTER (usable) AS n_usable,
+    count(*) FILTER (not_found) AS n_not_found, count(*) FILTER (NOT usable AND NOT not_found) AS n_failed
+FROM (SELECT *, unnest([0, 15, 30, 45]) AS back FROM fetches) GROUP BY ALL"""
+
+
+def stream_fetch_sessions(spark: SparkSession, landing: str) -> DataFrame:
+    """Each ticker's downloads grouped into load attempts."""
+    return FetchSessions(spark, new_folder(spark, "fetch-sessions")).replay(landing)
+
+
+STREAM_FETCH_SESSIONS_SQL = f"""WITH {_FETCHES},
+pauses AS (
+    SELECT *, fetched_at - lag(fetched_at) OVER (PARTITION BY tic ORDER BY fetched_at) AS pause
+    FROM fetches),
+numbered AS (
+    SELECT *, count(*) FILTER (pause >= INTERVAL 10 MINUTES)
+        OVER (PARTITION BY tic ORDER BY fetched_at) AS session_no
+    FROM pauses)
+SELECT tic, min(fetched_at) AS started_at, max(fetched_at) AS ended_at, count(*) AS n_fetches,
+    count(*) FILTER (usable) AS n_usable
+FROM numbered GROUP BY tic, session_no"""
+
+
+def stream_error_fetch_match(spark: SparkSession, landing: str) -> DataFrame:
+    """Logged errors with the downloads that failed just before them."""
+    return ErrorFetchMatch(spark, new_folder(spark, "error-match")).replay(landing)
+
+
+STREAM_ERROR_FETCH_MATCH_SQL = f"""WITH {_FETCHES}
+SELECT tic_name, logged_at, count(DISTINCT fetch_id) AS n_failed,
+    last(fetch_id ORDER BY fetched_at, fetch_id) AS last_fetch_id
+FROM load_log JOIN fetches
+    ON tic = tic_name AND fetched_at BETWEEN logged_at - INTERVAL 15 MINUTES AND logged_at
+WHERE status = 'ERROR' AND NOT usable AND NOT not_found GROUP BY ALL"""
+
+
+def stream_ticker_master(spark: SparkSession, landing: str) -> DataFrame:
+    """One current row per ticker ever listed, kept up to date as snapshots land."""
+    return TickerMaster(spark, new_folder(spark, "ticker-master")).replay(landing)
+
+
+STREAM_TICKER_MASTER_SQL = """
+SELECT tic, min(snapshot_date) OVER (PARTITION BY tic) AS first_seen, snapshot_date AS last_seen,
+    fiscal_qrt, report_date, report_time, sector
+FROM ticker_snapshots WHERE tic IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY tic ORDER BY snapshot_date DESC, line_id) = 1"""

@@ -1,0 +1,217 @@
+"""Queries on the sector lists and the daily ticker snapshots."""
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quartermill.parsing import sector_lists
+from quartermill.plans import sql_parts as sql
+from quartermill.plans.inputs import SNAPSHOT_DATE, read_metric_pages, read_snapshots, read_tickers
+from quartermill.sources.dated_store import DatedStore
+from quartermill.sources.landing import read_landed
+from quartermill.sources.scratch import new_folder
+from quartermill.tickers import requests, snapshots, versions
+
+
+def sector_slugs(spark: SparkSession, landing: str) -> DataFrame:
+    """The address slug of every line of every sector list."""
+    return sector_lists.sector_slugs(read_landed(spark, landing, "sector_lists"))
+
+
+_LIST_LINES = f"""
+list_lines AS (
+    SELECT file_name, unnest(ls) AS line, generate_subscripts(ls, 1)::INT AS line_no
+    FROM (SELECT file_name, {sql.lines("content")} AS ls FROM sector_lists))"""
+
+SECTOR_SLUGS_SQL = f"""WITH {_LIST_LINES}
+SELECT file_name, line_no, replace(regexp_replace(lower(line), '{sql.WHITE}+$', ''), ' ', '-') AS slug
+FROM list_lines"""
+
+
+def subsector_tree(spark: SparkSession, landing: str) -> DataFrame:
+    """Every list read as sections: each sector with its sub-sector slugs in order."""
+    return sector_lists.subsector_tree(read_landed(spark, landing, "sector_lists"))
+
+
+SUBSECTOR_TREE_SQL = f"""WITH {_LIST_LINES},
+worded AS (
+    SELECT *, string_split(regexp_replace(
+        replace(replace(lower(line), ',', ''), '.', ' dot'), '{sql.WHITE}+$', ''), ' ') AS words
+    FROM list_lines),
+placed AS (
+    SELECT *, coalesce(max(line_no) FILTER (list_contains(words, '»'))
+        OVER (PARTITION BY file_name ORDER BY line_no), 0) AS header_no
+    FROM worded),
+headers AS (
+    SELECT file_name, header_no, coalesce(array_to_string(words[:-2], '-'), '') AS sector
+    FROM placed WHERE line_no = header_no
+    QUALIFY row_number() OVER (PARTITION BY file_name, sector ORDER BY header_no DESC) = 1
+    UNION ALL
+    SELECT file_name, 0, 'first pass' FROM sector_lists
+    WHERE file_name NOT IN (SELECT file_name FROM placed WHERE header_no > 0))
+SELECT file_name, sector, coalesce(list(
+    array_to_string(list_transform(words, lambda w : if(w = '&', 'and', w)), '-') ORDER BY line_no)
+    FILTER (line_no > header_no), []) AS sub_sectors
+FROM headers LEFT JOIN placed USING (file_name, header_no) GROUP BY ALL"""
+
+
+def fiscal_calendar_shift(spark: SparkSession, landing: str) -> DataFrame:
+    """How far each company's fiscal quarter is from the calendar on each day, and when that moves."""
+    return snapshots.fiscal_shifts(snapshots.listed_tickers(read_snapshots(spark, landing)))
+
+
+FISCAL_CALENDAR_SHIFT_SQL = f"""WITH {sql.LISTED}
+SELECT snapshot_date, tic, {sql.quarter_text("fiscal")} AS qrt,
+    {sql.quarter_text("season")} AS calendar_qrt, q_shift,
+    coalesce(q_shift <> lag(q_shift IGNORE NULLS) OVER (PARTITION BY tic ORDER BY snapshot_date), false)
+        AS shift_changed
+FROM first_lines"""
+
+
+def request_manifest(spark: SparkSession, landing: str, day: dt.date = SNAPSHOT_DATE) -> DataFrame:
+    """The twelve history pages that each listed ticker needs."""
+    return requests.plan_requests(read_tickers(spark, landing, day))
+
+
+REQUEST_MANIFEST_SQL = f"WITH {sql.REQUESTS} SELECT * FROM requests"
+
+
+def manifest_fetch_status(
+    spark: SparkSession, landing: str, day: dt.date = SNAPSHOT_DATE
+) -> DataFrame:
+    """Which planned pages are usable, absent at the source, failed or never fetched."""
+    planned = request_manifest(spark, landing, day)
+    return requests.fetch_status(planned, read_metric_pages(spark, landing))
+
+
+MANIFEST_FETCH_STATUS_SQL = f"""WITH {sql.REQUESTS}
+SELECT r.tic, request_no, url, count(DISTINCT p.fetch_id) AS n_fetches,
+    last(p.fetch_id ORDER BY fetched_at, p.fetch_id) FILTER ({sql.USABLE}) AS fetch_id,
+    CASE WHEN bool_or({sql.USABLE}) THEN 'usable' WHEN count(p.fetch_id) = 0 THEN 'never_fetched'
+        WHEN last(http_status ORDER BY fetched_at, p.fetch_id) = 404 THEN 'not_found'
+        ELSE 'failed' END AS state
+FROM requests r LEFT JOIN metric_pages p USING (url) GROUP BY r.tic, request_no, url"""
+
+
+def sector_ticker_counts(spark: SparkSession, landing: str) -> DataFrame:
+    """Each snapshot's lines and tickers per sector and in total, and whether any repeats."""
+    return snapshots.ticker_counts(read_snapshots(spark, landing))
+
+
+SECTOR_TICKER_COUNTS_SQL = """
+SELECT snapshot_date, sector, count(*) AS n_lines, count(DISTINCT tic) AS n_tickers,
+    count(tic) > count(DISTINCT tic) AS has_repeats
+FROM ticker_snapshots GROUP BY GROUPING SETS ((snapshot_date, sector), (snapshot_date))"""
+
+
+def duplicate_tickers(spark: SparkSession, landing: str) -> DataFrame:
+    """The snapshot lines that repeat a ticker of the same day."""
+    return snapshots.repeated_lines(read_snapshots(spark, landing))
+
+
+DUPLICATE_TICKERS_SQL = f"""WITH {sql.LISTED}
+SELECT s.line_id, snapshot_date, tic, f.line_id AS first_line_id, s.sector <> f.sector AS other_sector,
+    (s.fiscal_qrt, s.report_date, s.report_time)
+        IS DISTINCT FROM (f.fiscal_qrt, f.report_date, f.report_time) AS other_values
+FROM ticker_snapshots s JOIN first_lines f USING (snapshot_date, tic) WHERE s.line_id <> f.line_id"""
+
+
+def snapshot_changes(spark: SparkSession, landing: str) -> DataFrame:
+    """The tickers added, removed or changed from each snapshot to the next."""
+    return versions.snapshot_changes(read_snapshots(spark, landing))
+
+
+_DATES = """
+dates AS (
+    SELECT snapshot_date, row_number() OVER w AS day_no, lag(snapshot_date) OVER w AS previous_date,
+        lead(snapshot_date) OVER w AS next_date
+    FROM (SELECT DISTINCT snapshot_date FROM ticker_snapshots) WINDOW w AS (ORDER BY snapshot_date)),
+days AS (SELECT * FROM first_lines JOIN dates USING (snapshot_date))"""
+
+SNAPSHOT_CHANGES_SQL = f"""WITH {sql.LISTED}, {_DATES},
+compared AS (
+    SELECT coalesce(n.snapshot_date, o.next_date) AS snapshot_date, coalesce(n.tic, o.tic) AS tic,
+        coalesce(n.previous_date, o.snapshot_date) AS previous_date,
+        CASE WHEN o.tic IS NULL THEN 'added' WHEN n.tic IS NULL THEN 'removed' ELSE 'changed' END
+            AS change_kind,
+        list_filter([
+            if(n.fiscal_qrt IS DISTINCT FROM o.fiscal_qrt, 'fiscal_qrt', NULL),
+            if(n.report_date IS DISTINCT FROM o.report_date, 'report_date', NULL),
+            if(n.report_time IS DISTINCT FROM o.report_time, 'report_time', NULL),
+            if(n.sector IS DISTINCT FROM o.sector, 'sector', NULL)
+        ], lambda f : f IS NOT NULL AND n.tic = o.tic) AS changed_fields
+    FROM days n FULL JOIN days o ON n.tic = o.tic AND n.day_no = o.day_no + 1)
+SELECT * FROM compared WHERE snapshot_date IS NOT NULL AND previous_date IS NOT NULL
+    AND (change_kind <> 'changed' OR len(changed_fields) > 0)"""
+
+
+def ticker_versions(spark: SparkSession, landing: str, day: dt.date = SNAPSHOT_DATE) -> DataFrame:
+    """The versioned ticker table, built from the other snapshots and then merged with ``day``."""
+    lines = read_snapshots(spark, landing)
+    table = versions.TickerVersions(spark, new_folder(spark, "ticker-versions"))
+    table.merge(lines.where(F.col("snapshot_date") != day))
+    table.merge(snapshots.on_date(lines, day))
+    return table.read()
+
+
+TICKER_VERSIONS_SQL = f"""WITH {sql.LISTED}, {_DATES},
+runs AS (
+    SELECT *, day_no - row_number() OVER (
+        PARTITION BY tic, fiscal_qrt, report_date, report_time, sector ORDER BY day_no) AS run
+    FROM days)
+SELECT tic, min(snapshot_date) AS valid_from, last(next_date ORDER BY day_no) AS valid_to,
+    fiscal_qrt, report_date, report_time, sector, count(*) AS n_snapshots
+FROM runs GROUP BY tic, run, fiscal_qrt, report_date, report_time, sector"""
+
+
+def earnings_calendar(spark: SparkSession, landing: str, day: dt.date = SNAPSHOT_DATE) -> DataFrame:
+    """The upcoming announcements by day, slot and sector."""
+    return snapshots.earnings_calendar(read_snapshots(spark, landing), day)
+
+
+EARNINGS_CALENDAR_SQL = f"""WITH {sql.LISTED},
+upcoming AS (
+    SELECT *, EXISTS (
+        SELECT 1 FROM ticker_snapshots s
+        WHERE s.tic = l.tic AND s.fiscal_qrt = l.fiscal_qrt AND s.snapshot_date < l.snapshot_date
+            AND s.report_date <> l.report_date) AS moved
+    FROM listed l WHERE report_date >= snapshot_date)
+SELECT report_date, if(report_time IN ('BMO', 'AMC'), report_time, 'unknown') AS slot, sector,
+    count(*) AS n_tickers, list(tic ORDER BY tic) AS tickers, count(*) FILTER (moved) AS n_moved
+FROM upcoming GROUP BY ALL"""
+
+
+def ticker_test_sample(
+    spark: SparkSession, landing: str, day: dt.date = SNAPSHOT_DATE, per_sector: int = 5
+) -> DataFrame:
+    """A repeatable trial list, also stored as the snapshot ``tickers_test`` for a backfill to read."""
+    sample = snapshots.trial_sample(read_tickers(spark, landing, day), per_sector)
+    DatedStore(spark, new_folder(spark, "snapshots"), "tickers_test").write(day, sample)
+    return sample.drop("line_id")
+
+
+TICKER_TEST_SAMPLE_SQL = f"""WITH {sql.LISTED}
+SELECT tic, sector, (row_number() OVER (PARTITION BY sector ORDER BY sha256(tic)))::INT AS pick_no,
+    fiscal_qrt, report_date, report_time
+FROM listed QUALIFY pick_no <= 5"""
+
+
+def dated_snapshot_store(
+    spark: SparkSession, landing: str, day: dt.date = SNAPSHOT_DATE
+) -> DataFrame:
+    """Store all snapshots as dated CSV, replace ``day`` by its cleaned list, and read all back.
+
+    Empty text is stored as missing.
+    """
+    store = DatedStore(spark, new_folder(spark, "snapshots"))
+    store.write_dates(read_snapshots(spark, landing).replace("", None))
+    store.write(day, read_tickers(spark, landing, day).replace("", None))
+    return store.read_dates()
+
+
+DATED_SNAPSHOT_STORE_SQL = f"""WITH {sql.LISTED}
+SELECT line_id, snapshot_date, nullif(tic, '') AS tic, nullif(fiscal_qrt, '') AS fiscal_qrt,
+    report_date, nullif(sector, '') AS sector, nullif(report_time, '') AS report_time
+FROM ticker_snapshots
+WHERE snapshot_date <> DATE '2024-05-06' OR line_id IN (SELECT line_id FROM listed)"""

@@ -1,0 +1,64 @@
+"""Tables addressed by a date and a suffix, such as the ``tickers`` of 2024-05-06."""
+
+import datetime as dt
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from quartermill.sources.schemas import SNAPSHOT
+from quartermill.sources.tables import CSV, FileFormat, Table
+
+TICKERS_SUFFIX = "tickers"
+
+
+class DatedStore:
+    """The dated tables of one suffix in a folder, by default ticker snapshots as CSV.
+
+    The schema includes ``snapshot_date``. Writing a date replaces that date and suffix alone.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        suffix: str = TICKERS_SUFFIX,
+        schema: str | StructType = SNAPSHOT,
+        file_format: FileFormat = CSV,
+    ) -> None:
+        self._table = Table(
+            spark, f"{folder}/{suffix}", schema, partition="snapshot_date", file_format=file_format
+        )
+
+    def dates(self) -> list[dt.date]:
+        """The dates that were written, even with no rows."""
+        return [dt.date.fromisoformat(value) for value in self._table.partitions()]
+
+    def read(self, day: dt.date) -> DataFrame:
+        """The table of one date. Raises ``FileNotFoundError`` if it was never written."""
+        if day not in self.dates():
+            raise FileNotFoundError(f"nothing is stored for {day} in {self._table.folder.path}")
+        return self._table.read([day])
+
+    def read_dates(self, days: Iterable[dt.date] | None = None) -> DataFrame:
+        """The tables of whichever of ``days`` exist, or of all dates."""
+        return self._table.read(days)
+
+    def write(self, day: dt.date, rows: DataFrame) -> None:
+        """Store ``rows`` under one date."""
+        self._table.replace_partitions(rows.withColumn("snapshot_date", F.lit(day)), [day])
+
+    def write_dates(self, rows: DataFrame, days: Iterable[dt.date] = ()) -> None:
+        """Store each row under its ``snapshot_date``. ``days`` are replaced even without rows."""
+        self._table.replace_partitions(rows.hint("rebalance", "snapshot_date"), days)
+
+
+def publish_dated(
+    rows: DataFrame, folder: str, day: dt.date, suffix: str, file_format: FileFormat = CSV
+) -> DataFrame:
+    """Store ``rows`` under a date and suffix, and return them as read back."""
+    schema = StructType(list(rows.schema)).add("snapshot_date", "date")
+    store = DatedStore(rows.sparkSession, folder, suffix, schema, file_format)
+    store.write(day, rows)
+    return store.read(day).drop("snapshot_date")

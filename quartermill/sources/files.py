@@ -1,0 +1,38 @@
+"""Folders on whichever file system the cluster uses: local, HDFS or an object store."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """The few file operations that the tables need. None of them removes anything."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        root = self._hadoop_path(str(path))
+        self._system = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.path: str = self._system.makeQualified(root).toString()
+
+    def _at(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")
+
+    def exists(self, name: str = "") -> bool:
+        """Whether the folder, or ``name`` in it, exists."""
+        return self._system.exists(self._at(name))
+
+    def names(self, name: str = "") -> list[str]:
+        """The sorted entries of the folder or of a subfolder; none if it is missing."""
+        if not self.exists(name):
+            return []
+        return sorted(item.getPath().getName() for item in self._system.listStatus(self._at(name)))
+
+    def size(self, name: str = "") -> int:
+        """The bytes below the folder or a subfolder."""
+        return self._system.getContentSummary(self._at(name)).getLength()
+
+    def make(self, name: str = "") -> None:
+        """Create the folder or a subfolder if it is missing."""
+        self._system.mkdirs(self._at(name))
+
+    def mark(self, name: str) -> None:
+        """Create an empty file; it is an error if it exists."""
+        self._system.create(self._at(name), False).close()

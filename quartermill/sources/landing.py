@@ -1,0 +1,54 @@
+"""Readers of the landing folder, which holds each input as ``NAME.parquet``, and of text files."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quartermill.sources.files import Folder
+from quartermill.sources.schemas import LANDED
+
+# Spark does not split a file into pieces smaller than this by default.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
+
+def landed_path(landing: str, name: str) -> str:
+    """Where a landed table lies, as one file or as a folder of files."""
+    return f"{landing}/{name}.parquet"
+
+
+def read_landed(spark: SparkSession, landing: str, name: str) -> DataFrame:
+    """Read a landed table with its declared schema."""
+    return spark.read.schema(LANDED[name]).parquet(landed_path(landing, name))
+
+
+def read_for_parsing(spark: SparkSession, landing: str, name: str) -> DataFrame:
+    """Read a table whose rows cost far more to parse than to move.
+
+    A table too small to give every core a split is dealt out to them. Others are not shuffled.
+    """
+    rows = read_landed(spark, landing, name)
+    cores = spark.sparkContext.defaultParallelism
+    small = Folder(spark, landed_path(landing, name)).size() < cores * _SMALLEST_SPLIT_BYTES
+    return rows.repartition(cores) if small else rows
+
+
+def read_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """A text file, or all files below a folder, as rows of ``path`` and whole ``content``."""
+    if not Folder(spark, path).exists():
+        raise FileNotFoundError(f"{path} does not exist")
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    # File paths come as URIs, in which a plus is a plus and not an encoded space.
+    uri = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+    return files.select(F.url_decode(uri).alias("path"), F.col("value").alias("content"))
+
+
+def read_list_file(spark: SparkSession, landing: str, file: str) -> DataFrame:
+    """One hand-kept list as ``file_name`` and ``content``.
+
+    A bare name is looked up among the landed ``sector_lists``; anything with a slash is a path.
+    """
+    if "/" in file:
+        return read_text_files(spark, file).withColumnRenamed("path", "file_name")
+    found = read_landed(spark, landing, "sector_lists").where(F.col("file_name") == file)
+    if found.isEmpty():
+        raise FileNotFoundError(f"no list named {file} has landed in {landing}")
+    return found

@@ -1,0 +1,77 @@
+"""Raw text kept as ordered lines, for any number of named stores at once."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quartermill.functions.text import lines, strip
+from quartermill.sources.tables import TEXT, BucketedTable
+
+
+def _encoded_name() -> Column:
+    return F.substring_index("value", "\t", 1)
+
+
+def _entry(line_no: Column, line: Column) -> Column:
+    return F.concat_ws("\t", F.url_encode("store"), line_no.cast("string"), line).alias("value")
+
+
+def _decode(entries: DataFrame) -> DataFrame:
+    parts = F.split("value", "\t", 3)
+    return entries.select(
+        F.url_decode(parts[0]).alias("store"),
+        parts[1].cast("int").alias("line_no"),
+        parts[2].alias("line"),
+    )
+
+
+def _encode(texts: DataFrame) -> DataFrame:
+    """Entries for each text's lines after line ``stored``; a null there opens the store."""
+    opening = F.when(F.col("stored").isNull(), F.array(F.lit(""))).otherwise(F.array())
+    numbered = texts.select(
+        "store",
+        F.coalesce(F.col("stored") + 1, F.lit(0)).alias("first_no"),
+        F.posexplode(F.concat(opening, lines(F.coalesce("content", F.lit(""))))),
+    )
+    return numbered.select(_entry(F.col("first_no") + F.col("pos"), F.col("col")))
+
+
+class LineStore:
+    """Named text stores under one path, written from rows of unique ``store`` and ``content``.
+
+    Files that many tasks write have no order, so each text line is ``store TAB number TAB line``.
+    Line 0 says that the store exists, which tells an empty store from a missing one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._files = BucketedTable(spark, path, "value string", _encoded_name(), file_format=TEXT)
+
+    def overwrite(self, texts: DataFrame) -> None:
+        """Make each text the whole content of its store. Other stores stay as they are."""
+        names = texts.select(F.url_encode("store").alias("name"))
+
+        def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+            return stored.join(names, _encoded_name() == F.col("name"), "left_anti").union(incoming)
+
+        self._files.merge(_encode(texts.withColumn("stored", F.lit(None).cast("int"))), combine)
+
+    def append(self, texts: DataFrame) -> None:
+        """Add each text's lines after the last line of its store, creating the store if needed."""
+        lengths = _decode(self._files.read()).groupBy("store").agg(F.max("line_no").alias("stored"))
+        self._files.append(_encode(texts.join(lengths, "store", "left")))
+
+    def read_all(self) -> DataFrame:
+        """``store``, ``line_no`` from 1 and the stripped ``line`` of every store."""
+        return self._stripped(_decode(self._files.read()))
+
+    def read(self, store: str) -> DataFrame:
+        """The lines of one store in order. Raises ``FileNotFoundError`` if it does not exist."""
+        bucket = self._files.buckets_of(self._spark.range(1), F.url_encode(F.lit(store)))
+        entries = _decode(self._files.read(bucket)).where(F.col("store") == store)
+        if entries.isEmpty():
+            raise FileNotFoundError(f"there is no text store named {store!r}")
+        return self._stripped(entries).orderBy("line_no")
+
+    @staticmethod
+    def _stripped(entries: DataFrame) -> DataFrame:
+        return entries.where(F.col("line_no") > 0).withColumn("line", strip("line"))

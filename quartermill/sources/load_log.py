@@ -1,0 +1,75 @@
+"""The append-only load log: which ticker was loaded when, and what went wrong."""
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quartermill.functions.times import duration
+from quartermill.sources.files import Folder
+from quartermill.sources.schemas import LOAD_LOG
+
+# Values that the log has always used; old entries and new ones are read together.
+LOGGER_NAME = "parse_logger"
+OK = "OK"
+ERROR = "ERROR"
+TICKER_LOAD = "tic_load"
+HISTORY_LOAD = "initial_load"
+HISTORY_FAILURE = "initial_report"
+CURRENT_LOAD = "current_load"
+
+COLUMNS = ("logged_at", "logger_nm", "tic_name", "func_nm", "status", "description")
+
+
+def stage() -> Column:
+    """The stage of a log row. Old history failures were logged under a name of their own."""
+    name = F.col("func_nm")
+    return F.when(name == HISTORY_FAILURE, HISTORY_LOAD).otherwise(name).alias("stage")
+
+
+def has_status(status: str) -> Column:
+    """Whether a log row has exactly this status."""
+    return F.col("status") == status
+
+
+def last_logged(condition: Column) -> Column:
+    """Aggregate: when the latest log row that meets ``condition`` was written."""
+    return F.max(F.when(condition, F.col("logged_at")))
+
+
+class LoadLog:
+    """A folder of Parquet files, which a stream can follow as they appear."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._folder = Folder(spark, path)
+
+    def read(self) -> DataFrame:
+        """All entries so far. A missing log is created, empty."""
+        self._folder.make()
+        return self._spark.read.schema(LOAD_LOG).parquet(self._folder.path)
+
+    def append(self, entries: DataFrame) -> None:
+        """Add complete entries."""
+        entries.select(*COLUMNS).write.mode("append").parquet(self._folder.path)
+
+    def record(self, operation: str, results: DataFrame) -> None:
+        """Log one entry per row of ``day``, ``tic`` and ``problem``, which is null on success.
+
+        An entry is dated on the day that the run was for, at the present time of day, so that
+        freshness checks also work when past days are run again.
+        """
+        now = dt.datetime.now()
+        clock = dt.timedelta(
+            hours=now.hour, minutes=now.minute, seconds=now.second, milliseconds=now.microsecond // 1000
+        )
+        self.append(
+            results.select(
+                (F.col("day").cast("timestamp_ntz") + duration(clock)).alias("logged_at"),
+                F.lit(LOGGER_NAME).alias("logger_nm"),
+                F.col("tic").alias("tic_name"),
+                F.lit(operation).alias("func_nm"),
+                F.when(F.col("problem").isNull(), OK).otherwise(ERROR).alias("status"),
+                F.col("problem").alias("description"),
+            )
+        )

@@ -1,0 +1,44 @@
+"""The load log as a plain comma-separated report, for tools that split lines at commas."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quartermill.sources.load_log import COLUMNS
+
+HEADER = "date,logger_nm,tic_name,func_nm,status,description"
+
+_PLAIN_CSV = {
+    "header": True,
+    "lineSep": "\n",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSS",
+    # Quoting cannot be switched off, but no field can hold this quote character.
+    "quote": "\r",
+}
+
+
+class LogReport:
+    """Report files in one folder per day. Each has the header once and a line per entry."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._path = path
+
+    def append(self, log: DataFrame) -> None:
+        """Add entries to their days. Commas in a field become semicolons, and line ends spaces."""
+        safe = [F.translate(name, ",\r\n", ";  ") for name in COLUMNS[1:]]
+        (
+            log.select("logged_at", *safe)
+            .toDF(*HEADER.split(","))
+            .withColumn("log_date", F.col("date").cast("date"))
+            .hint("rebalance", "log_date")
+            .write.options(**_PLAIN_CSV)
+            .save(self._path, "csv", mode="append", partitionBy="log_date")
+        )
+
+    def read_lines(self) -> DataFrame:
+        """``log_date`` and ``line`` of every entry, without the headers."""
+        files = self._spark.read.schema("line string, log_date date").text(self._path, lineSep="\n")
+        return files.where(F.col("line") != HEADER).select("log_date", "line")

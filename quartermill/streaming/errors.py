@@ -1,0 +1,69 @@
+"""Load errors explained by the downloads that failed just before them."""
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quartermill.operators.intervals import count_marks_near
+from quartermill.operators.picking import last_per_key
+from quartermill.parsing.fetches import is_not_found, is_usable
+from quartermill.sources.load_log import ERROR, has_status
+from quartermill.sources.tables import Table
+from quartermill.streaming.job import StreamJob
+
+LOOK_BACK = dt.timedelta(minutes=15)
+_DAY = dt.timedelta(days=1)
+
+
+class ErrorFetchMatch(StreamJob):
+    """Each logged error with the number and the last of its ticker's recent failed fetches.
+
+    A stream-stream join would pair every error of a retry storm with every failed fetch, and
+    without a watermark hold both streams in its state. Here both go into one event table by day,
+    and the days that a batch touches are counted again.
+    """
+
+    inputs = ("load_log", "metric_pages")
+    schema = "tic_name string, logged_at timestamp_ntz, n_failed bigint, last_fetch_id bigint"
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self._events = Table(
+            spark,
+            f"{folder}/events",
+            "tic string, event_at timestamp_ntz, fetch_id bigint, day date",
+            partition="day",
+        )
+
+    def prepare(self, log: DataFrame, fetches: DataFrame) -> DataFrame:
+        errors = log.where(has_status(ERROR) & F.col("tic_name").isNotNull()).select(
+            F.col("tic_name").alias("tic"), F.col("logged_at").alias("event_at")
+        )
+        failures = fetches.where(~is_usable("table_text") & ~is_not_found()).select(
+            "tic", F.col("fetched_at").alias("event_at"), "fetch_id"
+        )
+        events = errors.unionByName(failures, allowMissingColumns=True)
+        return events.withColumn("day", F.col("event_at").cast("date"))
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """Fetches are only ever added, so an error's highest count is its latest."""
+        return last_per_key(rows, ["tic_name", "logged_at"], ["n_failed"])
+
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        written = self._events.partitions(self._events.append(batch))
+        touched = [dt.date.fromisoformat(day) for day in written]
+        # A fetch just before midnight explains errors of the next day.
+        error_days = {day + later for day in touched for later in (0 * _DAY, _DAY)}
+        fetch_days = {day - earlier for day in error_days for earlier in (0 * _DAY, _DAY)}
+        is_error = F.col("fetch_id").isNull()
+        errors = self._events.read(error_days).where(is_error).distinct()
+        failures = self._events.read(fetch_days).where(~is_error).drop("day").distinct()
+        counted = count_marks_near(errors, failures, "tic", "event_at", before=LOOK_BACK)
+        matches = counted.where(F.col("n_marks") > 0).select(
+            F.col("tic").alias("tic_name"),
+            F.col("event_at").alias("logged_at"),
+            F.col("n_marks").alias("n_failed"),
+            F.col("last_mark.fetch_id").alias("last_fetch_id"),
+        )
+        self.table.upsert(matches, batch_id)

@@ -1,0 +1,86 @@
+"""What all streaming jobs share: following the landing folder, and resuming after a stop."""
+
+import math
+from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from typing import ClassVar
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from quartermill.sources.files import Folder
+from quartermill.sources.landing import landed_path, read_landed
+from quartermill.sources.schemas import LANDED
+from quartermill.sources.scratch import new_folder
+from quartermill.streaming.results import ResultTable
+
+
+class StreamJob(ABC):
+    """Keeps one result table up to date from the files that land for ``inputs``.
+
+    The table and the stream's progress lie side by side in ``folder``. A job made again on the
+    same folder goes on where the last one stopped and reads only new files. There are no
+    watermarks: a row counts however late it arrives.
+    """
+
+    inputs: ClassVar[tuple[str, ...]]
+    schema: ClassVar[str]
+    output_mode: ClassVar[str] = "append"
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.folder = folder
+        self.table = ResultTable(spark, f"{folder}/result", self.schema, self.combine)
+
+    @abstractmethod
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        """The streaming plan whose micro-batches go to ``absorb``."""
+
+    @abstractmethod
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """Reduce stored and new result rows to one per key, in any order and grouping."""
+
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in one micro-batch. After a stop Spark hands over the last one again."""
+        self.table.upsert(batch, batch_id)
+
+    def result(self) -> DataFrame:
+        """The result table as of the last finished batch."""
+        return self.table.read()
+
+    def start(
+        self,
+        landing: str,
+        *,
+        files_per_batch: Mapping[str, int] | None = None,
+        every: str | None = None,
+    ) -> StreamingQuery:
+        """Process what has landed and stop, or keep looking ``every`` interval (``"5 minutes"``)."""
+        streams = []
+        for name in self.inputs:
+            reader = self.spark.readStream.schema(LANDED[name])
+            if files_per_batch and name in files_per_batch:
+                reader = reader.option("maxFilesPerTrigger", files_per_batch[name])
+            # By default Spark skips files a week older than the newest it has seen.
+            streams.append(reader.option("maxFileAge", "36500d").parquet(landed_path(landing, name)))
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        return (
+            self.prepare(*streams)
+            .writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", f"{self.folder}/progress")
+            .foreachBatch(self.absorb)
+            .trigger(**trigger)
+            .start()
+        )
+
+    def replay(self, tables: str, batches: int = 3) -> DataFrame:
+        """Feed the tables stored in a folder through the job, in stored order, and get its result."""
+        landing = new_folder(self.spark, "replay")
+        files_per_batch = {}
+        for name in self.inputs:
+            rows, path = read_landed(self.spark, tables, name), landed_path(landing, name)
+            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
+            files = sum(entry.endswith(".parquet") for entry in Folder(self.spark, path).names())
+            files_per_batch[name] = max(1, math.ceil(files / batches))
+        self.start(landing, files_per_batch=files_per_batch).awaitTermination()
+        return self.result()

@@ -1,0 +1,118 @@
+"""Streams of landing metric pages."""
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quartermill.operators.intervals import merge_spans
+from quartermill.operators.picking import last_per_key
+from quartermill.parsing.fetches import FETCH_ORDER, is_not_found, is_usable
+from quartermill.parsing.metric_tables import ACCEPTED, cell_position, table_cells, table_verdict
+from quartermill.streaming.job import StreamJob
+from quartermill.streaming.results import ResultTable
+
+
+class PageIngest(StreamJob):
+    """Each figure's value on the newest page that shows it. Rejected pages go to ``quarantine``."""
+
+    inputs = ("metric_pages",)
+    schema = (
+        "tic string, metric string, source string, qrt string, value double, "
+        "fetch_id bigint, fetched_at timestamp_ntz, precedence bigint"
+    )
+    _key = ("tic", "metric", "source", "qrt")
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.quarantine = ResultTable(
+            spark,
+            f"{folder}/quarantine",
+            "fetched_at timestamp_ntz, fetch_id bigint, tic string, table_text string, verdict string",
+            lambda pages: pages.dropDuplicates(["fetch_id"]),
+        )
+
+    def prepare(self, fetches: DataFrame) -> DataFrame:
+        return fetches.where(is_usable("table_text")).select(
+            *FETCH_ORDER, "tic", "table_text", table_verdict("table_text").alias("verdict")
+        )
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, self._key, [*FETCH_ORDER, "precedence"])
+
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        accepted = F.col("verdict") == ACCEPTED
+        batch.persist()
+        try:
+            self.quarantine.upsert(batch.where(~accepted), batch_id)
+            cells = table_cells(batch.where(accepted)).select(
+                *self._key, "value", *FETCH_ORDER, (-cell_position()).alias("precedence")
+            )
+            self.table.upsert(cells, batch_id)
+        finally:
+            batch.unpersist()
+
+    def result(self) -> DataFrame:
+        return super().result().drop("precedence")
+
+
+def _distinct_fetches(fetches: DataFrame) -> DataFrame:
+    """Each fetch once across all batches. The state holds ids only, never page text."""
+    return fetches.select(
+        *FETCH_ORDER, "tic", is_usable("table_text").alias("usable"), is_not_found().alias("absent")
+    ).dropDuplicates(["fetch_id"])
+
+
+class FetchHealth(StreamJob):
+    """Usable, absent and failed fetches in hours that start every quarter of an hour."""
+
+    inputs = ("metric_pages",)
+    schema = (
+        "window_start timestamp_ntz, n_fetches bigint, n_usable bigint, n_not_found bigint, "
+        "n_failed bigint"
+    )
+    output_mode = "update"
+
+    def prepare(self, fetches: DataFrame) -> DataFrame:
+        return (
+            _distinct_fetches(fetches)
+            .groupBy(F.window("fetched_at", "1 hour", "15 minutes"))
+            .agg(
+                F.count("*").alias("n_fetches"),
+                F.count_if("usable").alias("n_usable"),
+                F.count_if("absent").alias("n_not_found"),
+                F.count_if(~F.col("usable") & ~F.col("absent")).alias("n_failed"),
+            )
+            .withColumn("window_start", F.col("window.start"))
+            .drop("window")
+        )
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, ["window_start"], ["n_fetches"])
+
+
+class FetchSessions(StreamJob):
+    """Each ticker's load attempts: its fetches until a pause of ``gap``.
+
+    A fetch is a session of its own that merges with stored ones nearby, so a late fetch can join
+    two sessions that Spark's ``session_window`` would have closed for good.
+    """
+
+    inputs = ("metric_pages",)
+    schema = (
+        "tic string, started_at timestamp_ntz, ended_at timestamp_ntz, "
+        "n_fetches bigint, n_usable bigint"
+    )
+    gap = dt.timedelta(minutes=10)
+
+    def prepare(self, fetches: DataFrame) -> DataFrame:
+        return _distinct_fetches(fetches).select(
+            "tic",
+            F.col("fetched_at").alias("started_at"),
+            F.col("fetched_at").alias("ended_at"),
+            F.lit(1).cast("long").alias("n_fetches"),
+            F.col("usable").cast("long").alias("n_usable"),
+        )
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return merge_spans(rows, "tic", self.gap, ["n_fetches", "n_usable"])

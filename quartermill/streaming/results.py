@@ -1,0 +1,53 @@
+"""A table that a stream upserts into, each micro-batch exactly once."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quartermill.sources.tables import Table, Write
+
+
+class ResultTable:
+    """Rows that ``combine`` keeps at one per key.
+
+    While the table is small, every batch is merged into it at once. Rewriting a large table for
+    each batch would cost far more than the batch, so its batches are set aside and merged together
+    when they reach a quarter of its size or grow too many. Readers see them at once either way.
+    """
+
+    small_bytes = 256 * 1024 * 1024
+    max_waiting_batches = 64
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        combine: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        self._table = Table(spark, path, schema)
+        self._combine = combine
+
+    def read(self) -> DataFrame:
+        """One row per key."""
+        rows = self._table.read()
+        return self._combine(rows) if len(self._table.writes()) > 1 else rows
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Merge the rows of one micro-batch, unless that was done before a stop."""
+        writes, label = self._table.writes(), str(batch_id)
+        if writes and writes[-1].label == label:
+            # Stateful operators save their state only when their batch is read to the end.
+            rows.write.format("noop").mode("append").save()
+        elif writes and self._can_wait(writes):
+            self._table.append(self._combine(rows), label)
+        else:
+            self._table.replace(self._combine(self._table.read().unionByName(rows)), label)
+
+    def _can_wait(self, writes: list[Write]) -> bool:
+        merged, *waiting = (self._table.folder.size(write.folder) for write in writes)
+        return (
+            merged > self.small_bytes
+            and sum(waiting) < merged / 4
+            and len(waiting) < self.max_waiting_batches
+        )

@@ -1,0 +1,68 @@
+"""Streams that keep one current row per ticker.
+
+Both results are minima and maxima, which late and repeated rows cannot disturb. The result table
+is therefore all the state they need.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quartermill.monitoring.loads import attempts
+from quartermill.sources.load_log import ERROR, OK, has_status
+from quartermill.streaming.job import StreamJob
+from quartermill.tickers.snapshots import DETAILS
+
+
+class TickerStatus(StreamJob):
+    """Each ticker's latest success and failure per stage, and whether it is ``failing``."""
+
+    inputs = ("load_log",)
+    schema = (
+        "tic_name string, stage string, last_ok_at timestamp_ntz, last_error_at timestamp_ntz, "
+        "failing boolean"
+    )
+
+    def prepare(self, log: DataFrame) -> DataFrame:
+        return attempts(log).select(
+            "tic_name",
+            "stage",
+            F.when(has_status(OK), F.col("logged_at")).alias("last_ok_at"),
+            F.when(has_status(ERROR), F.col("logged_at")).alias("last_error_at"),
+            has_status(ERROR).alias("failing"),
+        )
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        last_ok, last_error = F.max("last_ok_at"), F.max("last_error_at")
+        return rows.groupBy("tic_name", "stage").agg(
+            last_ok.alias("last_ok_at"),
+            last_error.alias("last_error_at"),
+            F.coalesce(last_error > last_ok, last_ok.isNull()).alias("failing"),
+        )
+
+
+class TickerMaster(StreamJob):
+    """Every ticker ever listed, with the details of its first line on the last day it was seen."""
+
+    inputs = ("ticker_snapshots",)
+    schema = (
+        "tic string, first_seen date, last_seen date, fiscal_qrt string, report_date date, "
+        "report_time string, sector string, line_id bigint"
+    )
+
+    def prepare(self, snapshots: DataFrame) -> DataFrame:
+        day = F.col("snapshot_date")
+        return snapshots.where(F.col("tic").isNotNull()).select(
+            "tic", day.alias("first_seen"), day.alias("last_seen"), *DETAILS, "line_id"
+        )
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        line = F.struct("last_seen", *DETAILS, "line_id")
+        current = F.min_by(line, F.struct(-F.unix_date("last_seen"), "line_id"))
+        return (
+            rows.groupBy("tic")
+            .agg(F.min("first_seen").alias("first_seen"), current.alias("current"))
+            .select("tic", "first_seen", "current.*")
+        )
+
+    def result(self) -> DataFrame:
+        return super().result().drop("line_id")

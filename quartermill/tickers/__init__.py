@@ -1,0 +1 @@
+"""Daily ticker snapshots: what they list, how they change and which pages they need."""

@@ -1,0 +1,62 @@
+"""The history pages that each ticker needs, and whether they have landed."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quartermill.functions import urls
+from quartermill.functions.quarters import parse_listing_label, quarter_text
+from quartermill.parsing.fetches import FETCH_ORDER, is_not_found, is_usable
+from quartermill.tickers.snapshots import fiscal_shift
+
+# A page shows three years. These are the pages' quarters, counted back from the current one,
+# and the metrics asked for on each.
+QUARTERS_BACK = (6, 18, 30, 42, 54, 66)
+METRIC_NAMES = ("eps", "revenue")
+
+
+def plan_requests(tickers: DataFrame, site: str = urls.SITE) -> DataFrame:
+    """Twelve requests, newest page first, per listed ticker whose fiscal quarter is readable."""
+    pages = [(back, metric) for back in QUARTERS_BACK for metric in METRIC_NAMES]
+    plan = F.array(
+        *(F.struct(F.lit(back).alias("back"), F.lit(name).alias("metric")) for back, name in pages)
+    )
+    page_quarter = F.col("current") - F.col("page.back")
+    return (
+        tickers.select("tic", fiscal_shift(), parse_listing_label("fiscal_qrt").alias("current"))
+        .where(F.col("current").isNotNull())
+        .select("*", F.posexplode(plan).alias("index", "page"))
+        .select(
+            "tic",
+            (F.col("index") + 1).alias("request_no"),
+            "q_shift",
+            quarter_text(page_quarter).alias("page_qrt"),
+            F.col("page.metric").alias("metric_name"),
+            urls.metric_page("tic", page_quarter, "page.metric", site).alias("url"),
+        )
+    )
+
+
+def fetch_status(requests: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Each request's ``state``: ``usable``, ``not_found``, ``failed`` or ``never_fetched``."""
+    attempts = fetches.select(
+        "url", *FETCH_ORDER, is_usable("table_text").alias("usable"), is_not_found().alias("absent")
+    ).distinct()
+    per_url = attempts.groupBy("url").agg(
+        F.count("*").alias("n_fetches"),
+        F.max(F.when(F.col("usable"), F.struct(*FETCH_ORDER)))["fetch_id"].alias("fetch_id"),
+        F.max_by("absent", F.struct(*FETCH_ORDER)).alias("absent"),
+    )
+    state = (
+        F.when(F.col("fetch_id").isNotNull(), "usable")
+        .when(F.col("n_fetches").isNull(), "never_fetched")
+        .when(F.col("absent"), "not_found")
+        .otherwise("failed")
+    )
+    return requests.join(per_url, "url", "left").select(
+        "tic",
+        "request_no",
+        "url",
+        F.coalesce("n_fetches", F.lit(0)).alias("n_fetches"),
+        "fetch_id",
+        state.alias("state"),
+    )

@@ -1,0 +1,121 @@
+"""What the daily ticker snapshots list.
+
+A snapshot may name a ticker on several lines. The line with the lowest ``line_id`` counts.
+"""
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from quartermill.functions.quarters import parse_listing_label, quarter_text, reported_quarter
+from quartermill.operators.joins import salted_join
+from quartermill.operators.picking import first_per_key, top_per_group
+from quartermill.parsing.archives import REPORT_SLOTS
+
+UNKNOWN = "unknown"
+DETAILS = ("fiscal_qrt", "report_date", "report_time", "sector")
+
+
+def on_date(snapshots: DataFrame, day: dt.date) -> DataFrame:
+    """The lines of one snapshot."""
+    return snapshots.where(F.col("snapshot_date") == day)
+
+
+def listed_tickers(lines: DataFrame) -> DataFrame:
+    """The line that counts for each snapshot date and ticker."""
+    named = lines.where(F.col("tic").isNotNull())
+    return first_per_key(named, ["snapshot_date", "tic"], ["line_id"])
+
+
+def with_sector(rows: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Add the ``sector`` under which ``tickers`` list each row's ticker, else ``unknown``."""
+    joined = rows.join(tickers.select("tic", "sector"), "tic", "left")
+    return joined.withColumn("sector", F.coalesce("sector", F.lit(UNKNOWN)))
+
+
+def fiscal_shift() -> Column:
+    """How many quarters a line's fiscal quarter runs ahead of the calendar; null if unreadable."""
+    return (parse_listing_label("fiscal_qrt") - reported_quarter("snapshot_date")).alias("q_shift")
+
+
+def fiscal_shifts(tickers: DataFrame) -> DataFrame:
+    """Each ticker's shift on every date, flagged where it differs from its last known one."""
+    fiscal = parse_listing_label("fiscal_qrt")
+    shifts = tickers.select(
+        "snapshot_date",
+        "tic",
+        F.when(fiscal.isNotNull(), quarter_text(fiscal)).alias("qrt"),
+        quarter_text(reported_quarter("snapshot_date")).alias("calendar_qrt"),
+        fiscal_shift(),
+    )
+    earlier_days = (
+        Window.partitionBy("tic").orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    changed = F.col("q_shift") != F.last("q_shift", ignorenulls=True).over(earlier_days)
+    return shifts.withColumn("shift_changed", F.coalesce(changed, F.lit(False)))
+
+
+def ticker_counts(lines: DataFrame, by: str = "sector") -> DataFrame:
+    """Lines and distinct tickers per date and value of ``by``; a null there is the date's total."""
+    levels = [["snapshot_date", by, "tic"], ["snapshot_date", "tic"]]
+    per_ticker = lines.groupingSets(levels, "snapshot_date", by, "tic").count()
+    return per_ticker.groupBy("snapshot_date", by).agg(
+        F.sum("count").alias("n_lines"),
+        F.count("tic").alias("n_tickers"),
+        F.bool_or(F.col("tic").isNotNull() & (F.col("count") > 1)).alias("has_repeats"),
+    )
+
+
+def repeated_lines(lines: DataFrame) -> DataFrame:
+    """The lines that repeat a ticker of their day, and how they differ from its first line."""
+    keys = ["snapshot_date", "tic"]
+    named = lines.where(F.col("tic").isNotNull()).withColumn(
+        "report", F.struct("fiscal_qrt", "report_date", "report_time")
+    )
+    firsts = (
+        named.groupBy(*keys)
+        .agg(F.min(F.struct("line_id", "sector", "report")).alias("first"), F.count("*").alias("n"))
+        .where(F.col("n") > 1)
+    )
+    return (
+        salted_join(named, firsts, keys, salt_from="line_id")
+        .where(F.col("line_id") != F.col("first.line_id"))
+        .select(
+            "line_id",
+            *keys,
+            F.col("first.line_id").alias("first_line_id"),
+            (F.col("sector") != F.col("first.sector")).alias("other_sector"),
+            (~F.col("report").eqNullSafe(F.col("first.report"))).alias("other_values"),
+        )
+    )
+
+
+def earnings_calendar(snapshots: DataFrame, day: dt.date) -> DataFrame:
+    """The announcements from ``day`` on by date, slot and sector, and how many were moved."""
+    upcoming = listed_tickers(on_date(snapshots, day)).where(F.col("report_date") >= day)
+    announced_before = (
+        snapshots.where(F.col("snapshot_date") < day)
+        .groupBy("tic", "fiscal_qrt")
+        .agg(F.min("report_date").alias("earliest"), F.max("report_date").alias("latest"))
+    )
+    time = F.col("report_time")
+    slot = F.when(time.isin(*REPORT_SLOTS), time).otherwise(UNKNOWN)
+    moved = (F.col("earliest") != F.col("report_date")) | (F.col("latest") != F.col("report_date"))
+    return (
+        upcoming.join(announced_before, ["tic", "fiscal_qrt"], "left")
+        .groupBy("report_date", slot.alias("slot"), "sector")
+        .agg(
+            F.count("*").alias("n_tickers"),
+            F.sort_array(F.collect_list("tic")).alias("tickers"),
+            F.count_if(moved).alias("n_moved"),
+        )
+    )
+
+
+def trial_sample(tickers: DataFrame, per_sector: int) -> DataFrame:
+    """A repeatable draw of tickers from each sector, by the digest of their names."""
+    drawn = top_per_group(tickers, ["sector"], [F.sha2("tic", 256)], per_sector, "pick_no")
+    return drawn.select(
+        "line_id", "tic", "sector", "pick_no", "fiscal_qrt", "report_date", "report_time"
+    )

@@ -1,0 +1,148 @@
+"""How tickers change from snapshot to snapshot.
+
+"Consecutive" means among the dates that have a snapshot. Every window here runs over one ticker's
+days, and the list of dates has one entry per day, so the calendar bounds both.
+"""
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from quartermill.functions.arrays import array_literal
+from quartermill.sources.tables import Table
+from quartermill.tickers.snapshots import DETAILS, listed_tickers
+
+_SCHEMA = (
+    "tic string, valid_from date, valid_to date, fiscal_qrt string, report_date date, "
+    "report_time string, sector string, n_snapshots bigint, kind string"
+)
+_VERSION, _SNAPSHOT_DATE = "version", "snapshot_date"
+
+
+def _distinct_dates(rows: DataFrame, column: str) -> list[dt.date]:
+    return sorted(row[0] for row in rows.select(column).distinct().collect())
+
+
+def _place(calendar: Column, day: str) -> Column:
+    return (F.array_position(calendar, F.col(day)) - 1).cast("int")
+
+
+def snapshot_changes(snapshots: DataFrame) -> DataFrame:
+    """The tickers ``added``, ``removed`` or ``changed`` since the snapshot before."""
+    calendar = array_literal(_distinct_dates(snapshots, "snapshot_date"), "date")
+    place = F.col("place")
+    by_day = Window.partitionBy("tic").orderBy("place")
+    differing = F.array_compact(
+        F.array(*(F.when(~F.col(name).eqNullSafe(F.col("before")[name]), name) for name in sorted(DETAILS)))
+    )
+    compared = (
+        listed_tickers(snapshots)
+        .withColumn("place", _place(calendar, "snapshot_date"))
+        .withColumns(
+            {
+                "before": F.lag(F.struct(*DETAILS)).over(by_day),
+                "joins": ~F.lag("place").over(by_day).eqNullSafe(place - 1),
+                "leaves": ~F.lead("place").over(by_day).eqNullSafe(place + 1),
+            }
+        )
+        .withColumn("differing", differing)
+    )
+
+    def change(at: Column, kind: str, fields: Column) -> Column:
+        return F.struct(at.alias("at"), F.lit(kind).alias("kind"), fields.alias("fields"))
+
+    nothing = F.array().cast("array<string>")
+    on_arrival = F.when(F.col("joins"), change(place, "added", nothing)).when(
+        F.size("differing") > 0, change(place, "changed", F.col("differing"))
+    )
+    on_leaving = F.when(F.col("leaves"), change(place + 1, "removed", nothing))
+    return (
+        compared.select("tic", F.inline(F.array(on_arrival, on_leaving)))
+        .select(
+            F.get(calendar, "at").alias("snapshot_date"),
+            "tic",
+            F.get(calendar, F.col("at") - 1).alias("previous_date"),
+            F.col("kind").alias("change_kind"),
+            F.col("fields").alias("changed_fields"),
+        )
+        .dropna(subset=["snapshot_date", "previous_date"])
+    )
+
+
+class TickerVersions:
+    """A table with one row per run of snapshots in which a ticker's details stayed the same.
+
+    The merged dates are stored with the versions, because a day on which nothing changed leaves
+    no other trace and a late day has to find its place among them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._table = Table(spark, path, _SCHEMA, partition="kind")
+
+    def read(self) -> DataFrame:
+        """The versions. ``valid_to`` is the first snapshot after a version, null while it lasts."""
+        return self._table.read([_VERSION]).drop("kind")
+
+    def merge(self, snapshots: DataFrame) -> None:
+        """Take in whole snapshots of new, late or already merged days.
+
+        Stored versions are cut open at those days and closed again where nothing differs, so the
+        work grows with the versions and the new lines, not with all days so far.
+        """
+        new_dates = _distinct_dates(snapshots, "snapshot_date")
+        known_dates = _distinct_dates(self._table.read([_SNAPSHOT_DATE]), "valid_from")
+        dates = sorted({*known_dates, *new_dates})
+        calendar = array_literal(dates, "date")
+
+        place = _place(calendar, "snapshot_date")
+        spans = listed_tickers(snapshots).select(
+            "tic", *DETAILS, place.alias("first"), place.alias("last")
+        )
+        if known_dates:
+            cuts = array_literal([dates.index(day) for day in new_dates], "int")
+            spans = spans.unionByName(self._stored_spans(calendar, cuts))
+
+        merged_dates = self._table.spark.range(1).select(
+            F.explode(calendar).alias("valid_from"), F.lit(_SNAPSHOT_DATE).alias("kind")
+        )
+        versions = _join_spans(spans, calendar).withColumn("kind", F.lit(_VERSION))
+        self._table.replace(versions.unionByName(merged_dates, allowMissingColumns=True))
+
+    def _stored_spans(self, calendar: Column, cuts: Column) -> DataFrame:
+        """The stored versions as ranges of calendar places, without the places in ``cuts``."""
+        bounded = self.read().withColumns(
+            {
+                "before": _place(calendar, "valid_from") - 1,
+                "after": F.coalesce(_place(calendar, "valid_to"), F.size(calendar)),
+            }
+        )
+        inside = F.filter(cuts, lambda cut: (cut > F.col("before")) & (cut < F.col("after")))
+        pieces = F.zip_with(
+            F.concat(F.array("before"), inside),
+            F.concat(inside, F.array("after")),
+            lambda left, right: F.struct((left + 1).alias("first"), (right - 1).alias("last")),
+        )
+        return bounded.select("tic", *DETAILS, F.inline(pieces)).where(
+            F.col("first") <= F.col("last")
+        )
+
+
+def _join_spans(spans: DataFrame, calendar: Column) -> DataFrame:
+    """Make one version of each ticker's adjoining spans with equal details."""
+    in_order = Window.partitionBy("tic").orderBy("first")
+    left_off = F.struct((F.col("last") + 1).alias("first"), *DETAILS)
+    continues = F.lag(left_off).over(in_order).eqNullSafe(F.struct("first", *DETAILS))
+    return (
+        spans.withColumn("opens", ~continues)
+        .withColumn("version_no", F.count_if("opens").over(in_order))
+        .groupBy("tic", "version_no", *DETAILS)
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        .select(
+            "tic",
+            F.get(calendar, "first").alias("valid_from"),
+            F.get(calendar, F.col("last") + 1).alias("valid_to"),
+            *DETAILS,
+            (F.col("last") - F.col("first") + 1).cast("long").alias("n_snapshots"),
+        )
+    )
