@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.sources.load_log import COLUMNS
+from quartermill.sources.tables import no_rows
 
 HEADER = "date,logger_nm,tic_name,func_nm,status,description"
 
@@ -40,5 +41,7 @@ class LogReport:
 
     def read_lines(self) -> DataFrame:
         """``log_date`` and ``line`` of every entry, without the headers."""
-        files = self._spark.read.schema("line string, log_date date").text(self._path, lineSep="\n")
-        return files.where(F.col("line") != HEADER).select("log_date", "line")
+        files = self._spark.read.schema("line string").text(self._path, lineSep="\n")
+        # The date comes from the folder names, of which a report without entries has none.
+        typed = no_rows(self._spark, "log_date date, line string")
+        return typed.unionByName(files.where(F.col("line") != HEADER), allowMissingColumns=True)

@@ -4,6 +4,9 @@ from pathlib import Path
 import pytest
 
 from quartermill.session import build_session
+from quartermill.sources.schemas import LANDED
+from tests import awkward
+from tests.support import land
 
 
 @pytest.fixture(scope="session")
@@ -26,3 +29,20 @@ def spark(tmp_path_factory):
 def sample_tables():
     """The folder of the generated tables that results are compared on."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_tables(tmp_path_factory):
+    return land(tmp_path_factory.mktemp("awkward"), **awkward.awkward_tables(LANDED))
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory):
+    lists = {"sector_lists": [("sectors.txt", "Quarries"), ("subsectors.txt", "")]}
+    return land(tmp_path_factory.mktemp("empty"), **dict.fromkeys(LANDED, ()) | lists)
+
+
+@pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
+def landing(request):
+    """Each of the three landing folders in turn."""
+    return request.getfixturevalue(f"{request.param}_tables")
