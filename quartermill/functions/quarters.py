@@ -54,5 +54,5 @@ def season_of(index: Column | str) -> Column:
 
 
 def quarter_text(index: Column | str) -> Column:
-    """An index written as ``2024Q1``."""
-    return F.format_string("%04dQ%d", year_of(index), season_of(index))
+    """An index written as ``2024Q1``; null for null."""
+    return F.concat(F.format_string("%04dQ", year_of(index)), season_of(index).cast("string"))

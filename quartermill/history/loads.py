@@ -146,8 +146,7 @@ def realigned(loads: DataFrame, tickers: DataFrame) -> DataFrame:
         by_fiscal_quarter(loads)
         .withColumnRenamed("calendar_qrt", "old_calendar_qrt")
         .join(tickers.select("tic", fiscal_shift()), "tic", "left")
-        .withColumn("quarter", shifted)
-        .withColumn("calendar_qrt", F.when(F.col("quarter").isNull(), old).otherwise(quarter_text("quarter")))
+        .withColumn("calendar_qrt", F.coalesce(quarter_text(shifted), old))
         .withColumn("moved", F.col("calendar_qrt") != old)
         .select("tic", "qrt", "source", "calendar_qrt", old, *METRICS, "moved")
     )

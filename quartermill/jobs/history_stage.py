@@ -54,10 +54,11 @@ class HistoryPass:
         snapshot_date: dt.date,
         today: dt.date,
         window_days: int = FRESH_DAYS,
+        buckets: int | None = None,
         site: str = urls.SITE,
     ) -> None:
         listed = listed_tickers(DatedStore(spark, snapshot_folder).read(snapshot_date))
-        self.history = HistoryTable(spark, history_folder)
+        self.history = HistoryTable(spark, history_folder, buckets)
         self.log = LoadLog(spark, log_path)
         self._today = today
 

@@ -41,11 +41,10 @@ def fiscal_shift() -> Column:
 
 def fiscal_shifts(tickers: DataFrame) -> DataFrame:
     """Each ticker's shift on every date, flagged where it differs from its last known one."""
-    fiscal = parse_listing_label("fiscal_qrt")
     shifts = tickers.select(
         "snapshot_date",
         "tic",
-        F.when(fiscal.isNotNull(), quarter_text(fiscal)).alias("qrt"),
+        quarter_text(parse_listing_label("fiscal_qrt")).alias("qrt"),
         quarter_text(reported_quarter("snapshot_date")).alias("calendar_qrt"),
         fiscal_shift(),
     )

@@ -46,3 +46,12 @@ def empty_tables(tmp_path_factory):
 def landing(request):
     """Each of the three landing folders in turn."""
     return request.getfixturevalue(f"{request.param}_tables")
+
+
+@pytest.fixture
+def unmerged_partitions(spark):
+    """Keep tiny shuffles in several partitions, as large ones are."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)

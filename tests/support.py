@@ -29,7 +29,8 @@ def _arrow_table(rows, schema):
 
 def frame(spark, rows, schema):
     """A DataFrame of tuples. ``schema`` is DDL or the name of a landed table."""
-    return spark.createDataFrame(_arrow_table(rows, LANDED.get(schema, schema)))
+    schema = LANDED.get(schema, schema)
+    return spark.createDataFrame(_arrow_table(rows, schema), schema)
 
 
 def land(folder, **tables):

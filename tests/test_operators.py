@@ -1,0 +1,84 @@
+"""The skew-proof operators against plain Python, on rows of which one key holds most."""
+
+import datetime as dt
+import itertools
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
+from quartermill.operators.components import connected_components
+from quartermill.operators.intervals import count_marks_near, merge_spans
+from quartermill.operators.joins import salted_join
+from quartermill.operators.ordering import with_previous, with_running_total
+from quartermill.operators.picking import first_per_key, last_per_key
+from tests.support import assert_same, at, frame
+
+EVENTS = "key string, time timestamp_ntz, id int"
+
+
+def events(seed, count=300, step=dt.timedelta(seconds=10)):
+    draw = random.Random(seed)
+    start = at("2024-03-10 01:50")
+    return sorted((draw.choice("hhhhab"), start + draw.randrange(150) * step, number) for number in range(count))
+
+
+def test_picked_rows_keep_their_nulls(spark):
+    rows = frame(spark, [("a", 1, None), ("a", 2, "x"), ("a", 3, None), (None, 1, "y")], "k string, n int, v string")
+    assert_same(first_per_key(rows, ["k"], ["n"]), [("a", 1, None), (None, 1, "y")])
+    assert_same(last_per_key(rows, ["k"], ["n"]), [("a", 3, None), (None, 1, "y")])
+
+
+def test_with_previous_crosses_slots(spark):
+    rows = events(1)
+    expected = [(*row, before[2] if before[0] == row[0] else None) for before, row in zip([(None,), *rows], rows)]
+    assert_same(with_previous(frame(spark, rows, EVENTS), ["key"], ["time", "id"], F.col("id"), "before"), expected)
+
+
+def test_running_total_crosses_ranges(spark, unmerged_partitions):
+    rows, expected = events(2), []
+    for _, group in itertools.groupby(rows, lambda row: row[0]):
+        group = list(group)
+        totals = list(itertools.accumulate(row[2] for row in group))
+        expected += [(*row, total, totals[-1]) for row, total in zip(group, totals)]
+    result = with_running_total(frame(spark, rows, EVENTS), ["key"], ["time", "id"], F.col("id"))
+    assert_same(result.select("key", "time", "id", "running_total", "group_total"), expected)
+
+
+@pytest.mark.parametrize(("before", "after"), [(60, 0), (0, 60), (20, 30)])
+def test_count_marks_near_includes_both_ends(spark, before, after):
+    before, after = dt.timedelta(seconds=before), dt.timedelta(seconds=after)
+    points, marks, expected = events(3), events(4, count=80), []
+    for key, time, _ in points:
+        near = [mark for mark in marks if mark[0] == key and time - before <= mark[1] <= time + after]
+        expected.append((key, time, len(near), max(near)[2] if near else None))
+    result = count_marks_near(
+        frame(spark, points, EVENTS), frame(spark, marks, EVENTS), "key", "time", before=before, after=after
+    )
+    assert_same(result.select("key", "time", "n_marks", "last_mark.id"), expected)
+
+
+def test_spans_merge_unless_a_full_gap_lies_between(spark):
+    def span(start, end, count):
+        return ("a", at(f"2024-01-01 {start}"), at(f"2024-01-01 {end}"), count)
+
+    spans = [span("00:00", "01:00", 1), span("00:20", "00:21", 2), span("01:09", "01:09", 4), span("01:19", "01:19", 8)]
+    rows = frame(spark, spans, "key string, started_at timestamp_ntz, ended_at timestamp_ntz, n bigint")
+    merged = merge_spans(rows, "key", dt.timedelta(minutes=10), ["n"])
+    assert_same(merged, [span("00:00", "01:09", 7), span("01:19", "01:19", 8)])
+
+
+@pytest.mark.parametrize("keep_unmatched", [False, True])
+def test_salted_join_equals_a_plain_one(spark, keep_unmatched):
+    rows = frame(spark, events(5), EVENTS)
+    lookup = frame(spark, [("h", 1), ("a", 2), ("a", 3), ("z", 4)], "key string, extra int")
+    salted = salted_join(rows, lookup, ["key"], salt_from="id", keep_unmatched=keep_unmatched)
+    assert_same(salted, rows.join(lookup, "key", "left" if keep_unmatched else "inner"))
+
+
+def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
+    chain = random.Random(6).sample(range(300), 300)
+    edges = [*itertools.pairwise(chain), *((999, leaf) for leaf in range(500, 600))]
+    edges += [(701, 702), (702, 703), (703, 701), (703, 701), (800, 800)]
+    expected = [(node, 0) for node in range(1, 300)] + [(node, 500) for node in [*range(501, 600), 999]]
+    assert_same(connected_components(frame(spark, edges, "a int, b int")), [*expected, (702, 701), (703, 701)])
