@@ -13,7 +13,7 @@ from quartermill.functions import urls
 from quartermill.history import statistics
 from quartermill.history.table import HistoryTable
 from quartermill.history.wide import WideHistoryFiles
-from quartermill.jobs import imports
+from quartermill.jobs import imports, migration
 from quartermill.jobs.daily_update import run_daily_update
 from quartermill.jobs.history_stage import HistoryPass, run_backfill
 from quartermill.jobs.ticker_stage import run_subsector_stage, run_ticker_stage
@@ -168,15 +168,18 @@ def _export_log(spark: SparkSession, options: Options) -> None:
 
 
 def _import_files(spark: SparkSession, options: Options) -> None:
-    """Import old ticker, report, history and text files."""
+    """Import old ticker, report, history and text files, and add them to the live tables."""
     if options.files:
         files = read_text_files(spark, options.files)
     else:
         files = read_landed(spark, options.landing, "archive_files")
     folder = f"{options.store}/imports"
-    imports.import_snapshots(files, folder)
-    imports.import_load_log(files, folder)
-    imports.import_wide_history(files, folder)
+    snapshots = imports.import_snapshots(files, folder).accepted
+    migration.adopt_snapshots(snapshots, DatedStore(spark, options.snapshots))
+    entries = imports.import_load_log(files, folder).accepted
+    migration.adopt_log(entries, LoadLog(spark, options.log))
+    history = imports.import_wide_history(files, folder).accepted
+    migration.adopt_history(history, HistoryTable(spark, options.history))
     imports.import_scraped_text(files, folder)
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 # Labels carry two-digit years, all of which lie in this century.
 CENTURY = 2000
 
-# A fiscal quarter as listing pages write it (quote U+2018), and as tables do after the "F".
+# A fiscal quarter as listing pages write it (quote U+2018), and as table headers do.
 _LISTING_LABEL = r"\AFQ[1-4] ‘[0-9]{2}\z"
-_TABLE_LABEL = r"\AQ[1-4] '[0-9]{2}\z"
+_TABLE_LABEL = r" F(Q[1-4]) '([0-9]{2})"
 _QUARTER_TEXT = r"\A[0-9]{4}Q[1-4]\z"
 
 
@@ -32,10 +32,14 @@ def parse_listing_label(label: Column | str) -> Column:
     return F.when(F.regexp_like(label, F.lit(_LISTING_LABEL)), index)
 
 
-def parse_table_label(label: Column | str) -> Column:
-    """The index of ``Q1 '24``; null for any other form."""
-    index = _index(_digits(label, 5, 2) + CENTURY, _digits(label, 2, 1))
-    return F.when(F.regexp_like(label, F.lit(_TABLE_LABEL)), index)
+def header_quarters(header: Column) -> Column:
+    """The quarters of ``EPS FQ4 '23 FQ1 '24`` as ``[2023Q4, 2024Q1]``.
+
+    Null unless the header holds nothing but such labels from its first space and ``F`` on.
+    """
+    labels = F.regexp_extract(header, rf"(?s)\A(?:(?! F).)*+((?:{_TABLE_LABEL})++)\z", 1)
+    texts = F.trim(F.regexp_replace(labels, _TABLE_LABEL, f" {CENTURY // 100}$2$1"))
+    return F.split(F.nullif(texts, F.lit("")), " ")
 
 
 def reported_quarter(day: Column | str) -> Column:

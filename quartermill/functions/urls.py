@@ -28,6 +28,11 @@ def listing_of(url: Column | str) -> Column:
     return F.regexp_extract(url, r"(?s)\A(.*&page=)[0-9]+\z", 1)
 
 
+def page_size(url: Column | str) -> Column:
+    """How many rows a listing page's address asks for; the site shows no more than that."""
+    return F.regexp_extract(url, r"[?&]per=([0-9]+)", 1).try_cast("int")
+
+
 def page_order(url: Column | str) -> Column:
     """A value that sorts listing pages by number, however many digits that has."""
     digits = F.regexp_replace(F.substring_index(url, "=", -1), r"\A0+", "")

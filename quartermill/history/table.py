@@ -2,19 +2,26 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.functions.times import moment
-from quartermill.history.loads import KEY, METRICS, current_rows
-from quartermill.operators.picking import last_per_key
-from quartermill.sources.tables import BucketedTable
+from quartermill.history.loads import KEY, LOAD_ORDER, METRICS, current_rows
+from quartermill.sources.buckets import BucketedTable
 
 SCHEMA = (
     "tic string, calendar_qrt string, source string, qrt string, eps double, revenue double, "
     "load_id bigint, loaded_at timestamp_ntz, "
     "eps_fetched_at timestamp_ntz, revenue_fetched_at timestamp_ntz"
 )
+_STAMPS = {metric: f"{metric}_fetched_at" for metric in METRICS}
+
+
+def _greatest_row(order: Column) -> list[Column]:
+    """Aggregates that take every column from the row with the greatest ``order``."""
+    columns = ("qrt", *METRICS, *LOAD_ORDER, *_STAMPS.values())
+    winner = F.max_by(F.struct(*columns), order)
+    return [winner[name].alias(name) for name in columns]
 
 
 class HistoryTable(BucketedTable):
@@ -29,46 +36,29 @@ class HistoryTable(BucketedTable):
 
     def merge_loads(self, loads: DataFrame) -> None:
         """Take in delivered loads. The newest wins, whatever the order or number of merges."""
+        newest = _greatest_row(F.struct(*LOAD_ORDER, ~F.col("incoming")))
+        self.upsert(current_rows(loads), KEY, newest, self.buckets_of(loads))
 
-        def newest_wins(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            return current_rows(stored.unionByName(incoming, allowMissingColumns=True))
-
-        self.merge(loads, newest_wins)
-
-    def replace_rows(self, rows: DataFrame, day: dt.date, buckets: list[str] | None = None) -> None:
+    def replace_rows(self, rows: DataFrame, day: dt.date, buckets: list[str]) -> None:
         """Store rows loaded on ``day``. Each replaces the stored row of its key, nulls included."""
+        dated = rows.withColumn("loaded_at", moment(day))
+        self.upsert(dated, KEY, _greatest_row(F.col("incoming")), buckets)
 
-        def incoming_wins(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            both = stored.withColumn("rank", F.lit(0)).unionByName(
-                incoming.withColumn("rank", F.lit(1)), allowMissingColumns=True
-            )
-            return last_per_key(both, KEY, ["rank"])
-
-        self.merge(rows.withColumn("loaded_at", moment(day)), incoming_wins, buckets)
-
-    def update_figures(self, figures: DataFrame, buckets: list[str] | None = None) -> None:
+    def update_figures(self, figures: DataFrame, buckets: list[str]) -> None:
         """Set single figures from ``latest_figures``; a row's other metric keeps its value.
 
         A figure never replaces one from a later fetch, so days can be run again in any order.
         """
 
-        def patched(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            columns, applied = [], F.lit(False)
-            for metric in METRICS:
-                stamp = f"{metric}_fetched_at"
-                applies = incoming[stamp] >= F.coalesce(stored[stamp], incoming[stamp])
-                columns += [
-                    F.when(applies, incoming[name]).otherwise(stored[name]).alias(name)
-                    for name in (metric, stamp)
-                ]
-                applied |= applies
-            stamps = (incoming[f"{metric}_fetched_at"] for metric in METRICS)
-            return stored.join(incoming, list(KEY), "full").select(
-                *KEY,
-                F.when(applied, incoming["qrt"]).otherwise(stored["qrt"]).alias("qrt"),
-                "load_id",
-                F.greatest("loaded_at", *stamps).alias("loaded_at"),
-                *columns,
-            )
-
-        self.merge(figures, patched, buckets)
+        def last_fetched(name: str, stamp: Column) -> Column:
+            shown = stamp.isNotNull() | ~F.col("incoming")
+            return F.max_by(name, F.when(shown, F.struct(stamp, "incoming"))).alias(name)
+
+        stamps = list(_STAMPS.values())
+        merged = [
+            last_fetched("qrt", F.greatest(*stamps)),
+            *(last_fetched(metric, F.col(stamp)) for metric, stamp in _STAMPS.items()),
+            *(F.max(name).alias(name) for name in ("load_id", *stamps)),
+            F.max(F.greatest("loaded_at", *stamps)).alias("loaded_at"),
+        ]
+        self.upsert(figures, KEY, merged, buckets)

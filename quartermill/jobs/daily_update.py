@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from quartermill.history.assembly import latest_figures
 from quartermill.history.table import HistoryTable
 from quartermill.operators.joins import salted_join
+from quartermill.operators.layout import spread
 from quartermill.parsing.fetches import FETCH_ORDER, fetch_date, fetched_on
 from quartermill.parsing.metric_tables import ACCEPTED, table_verdict
 from quartermill.parsing.releases import release_texts
 from quartermill.sources.dated_store import DatedStore
-from quartermill.sources.landing import read_for_parsing
+from quartermill.sources.landing import read_landed
 from quartermill.sources.load_log import CURRENT_LOAD, LoadLog
 from quartermill.sources.scratch import checkpoint
 from quartermill.sources.tables import Table
@@ -46,7 +47,7 @@ def run_daily_update(
     its pages could be used, else with the problem of its last page.
     """
     tickers = listed_tickers(DatedStore(spark, snapshot_folder).read(snapshot_date))
-    texts = release_texts(fetched_on(read_for_parsing(spark, landing, "release_pages"), days))
+    texts = release_texts(spread(fetched_on(read_landed(spark, landing, "release_pages"), days)))
     problem = F.coalesce(
         F.nullif("outcome", F.lit("ok")),
         F.nullif(table_verdict("table_text"), F.lit(ACCEPTED)),
@@ -60,11 +61,11 @@ def run_daily_update(
     )
     usable = F.col("problem").isNull()
 
-    page_quarantine(spark, quarantine_folder).replace_partitions(pages.where(~usable), days or ())
+    page_quarantine(spark, quarantine_folder).replace_partitions(pages.where(~usable), days)
 
     history = HistoryTable(spark, history_folder)
-    buckets = history.buckets_of(pages.where(usable), F.col("tic"))
-    history.update_figures(latest_figures(pages.where(usable)), buckets)
+    buckets = history.buckets_of(pages.where(usable))
+    history.update_figures(latest_figures(spread(pages.where(usable))), buckets)
 
     day_problem = F.when(~F.bool_or(usable), F.max_by("problem", F.struct(*FETCH_ORDER)))
     results = pages.groupBy("day", "tic").agg(day_problem.alias("problem"))

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.functions import urls
-from quartermill.functions.times import moment
 from quartermill.history.assembly import chosen_pages, history_rows, ticker_outcomes
 from quartermill.history.table import HistoryTable
-from quartermill.monitoring.loads import FRESH_DAYS, entries_since, with_success_since
+from quartermill.monitoring.loads import FRESH_DAYS, with_freshness
+from quartermill.operators.layout import spread
 from quartermill.sources.dated_store import TICKERS_SUFFIX, DatedStore, publish_dated
 from quartermill.sources.landing import read_landed
 from quartermill.sources.load_log import ERROR, HISTORY_LOAD, OK, LoadLog
@@ -62,9 +62,7 @@ class HistoryPass:
         self.log = LoadLog(spark, log_path)
         self._today = today
 
-        start = today - dt.timedelta(days=window_days)
-        recent = entries_since(self.log.read(), start)
-        tickers = checkpoint(with_success_since(listed, recent, HISTORY_LOAD, moment(start), "fresh"))
+        tickers = checkpoint(with_freshness(listed, self.log.read(), today, window_days))
         fetches = read_landed(spark, landing, "metric_pages")
         self._pages = checkpoint(chosen_pages(tickers.where(~F.col("fresh")), fetches, site))
         self.outcomes = ticker_outcomes(tickers, self._pages)
@@ -80,12 +78,13 @@ class HistoryPass:
         A wave takes whole buckets of the history table, so each bucket is still rewritten once.
         """
         loadable = self._pages.where(F.col("rejection").isNull())
-        buckets = self.history.buckets_of(loadable, F.col("tic"))
+        buckets = self.history.buckets_of(loadable)
         waves = max(1, min(waves, len(buckets)))
         for wave in range(1, waves + 1):
             own_buckets = buckets[wave - 1 :: waves]
-            in_wave = self.history.bucket_of(F.col("tic")).isin(own_buckets)
-            self.history.replace_rows(history_rows(loadable.where(in_wave)), self._today, own_buckets)
+            in_wave = self.history.bucket().isin(own_buckets)
+            rows = history_rows(spread(loadable.where(in_wave)))
+            self.history.replace_rows(rows, self._today, own_buckets)
             yield Step("stored", wave, waves)
 
             finished = (F.col("outcome") == OK) & in_wave

@@ -1,0 +1,37 @@
+"""Moving an old installation over: imported files become part of the live tables.
+
+Each step takes the accepted rows of an import and changes nothing when it is run again.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quartermill.history.loads import KEY, METRICS
+from quartermill.history.table import HistoryTable
+from quartermill.sources.dated_store import DatedStore
+from quartermill.sources.load_log import COLUMNS, LoadLog
+from quartermill.tickers.snapshots import with_line_ids
+
+
+def adopt_snapshots(lines: DataFrame, store: DatedStore) -> None:
+    """Store the dates that have no snapshot yet. Files of one date are joined in path order."""
+    new = lines.where(~F.col("snapshot_date").isin(store.dates()))
+    store.write_dates(with_line_ids(new, "path", "line_no"))
+
+
+def adopt_log(records: DataFrame, log: LoadLog) -> None:
+    """Append the entries that the log does not have yet."""
+    log.append(records.select(*COLUMNS).exceptAll(log.read()))
+
+
+def adopt_history(rows: DataFrame, history: HistoryTable) -> None:
+    """Merge each file as a load made on its date, so that it replaces nothing newer."""
+    history.merge_loads(
+        rows.select(
+            *KEY,
+            "qrt",
+            *METRICS,
+            F.col("file_date").cast("timestamp_ntz").alias("loaded_at"),
+            F.xxhash64("path").alias("load_id"),
+        )
+    )

@@ -18,7 +18,7 @@ from quartermill.sources.dated_store import DatedStore
 from quartermill.sources.landing import read_landed, read_list_file
 from quartermill.sources.load_log import TICKER_LOAD, LoadLog
 from quartermill.sources.scratch import checkpoint
-from quartermill.tickers.snapshots import ticker_counts
+from quartermill.tickers.snapshots import ticker_counts, with_line_ids
 
 logger = logging.getLogger(__name__)
 
@@ -61,21 +61,13 @@ def run_ticker_stage(
     problems = _day_problems(pages, days, listings.count())
     good_days = [day for day in days if day not in problems]
 
-    # Once the rows are sorted, these ids rise with sector and ticker without a global window.
-    lines = (
-        daily_tickers(pages.where(F.col("snapshot_date").isin(good_days)))
-        .withColumnRenamed("section", "sector")
-        .orderBy("snapshot_date", "sector", "tic")
-        .withColumn("line_id", F.monotonically_increasing_id())
-    )
+    lines = daily_tickers(pages.where(F.col("snapshot_date").isin(good_days)))
     store = DatedStore(spark, snapshot_folder)
-    store.write_dates(lines, good_days)
+    store.write_dates(with_line_ids(lines.withColumnRenamed("section", "sector"), "sector", "tic"), good_days)
 
     tickers = store.read_dates(good_days).select(F.col("snapshot_date").alias("day"), "tic").distinct()
-    failures = [{"day": day, "problem": problem} for day, problem in problems.items()]
-    failures = spark.range(1).select(F.inline(array_literal(failures, "struct<day: date, problem: string>")))
     log = LoadLog(spark, log_path)
-    log.record(TICKER_LOAD, tickers.unionByName(failures, allowMissingColumns=True))
+    log.record(TICKER_LOAD, tickers.unionByName(_failures(spark, problems), allowMissingColumns=True))
 
     counts = _logged_counts(tickers, entries_since(log.read(), min(days)))
     runs = [TickerRun(day, problems.get(day), *counts.get(day, ())) for day in sorted(days)]
@@ -99,6 +91,12 @@ def _day_problems(pages: DataFrame, days: Collection[dt.date], n_sectors: int) -
     return {day: text.format(*counts) for day, counts in faults.items() if any(counts)}
 
 
+def _failures(spark: SparkSession, problems: dict[dt.date, str]) -> DataFrame:
+    rows = [{"day": day, "problem": problem} for day, problem in problems.items()]
+    one_row = spark.range(1, numPartitions=1)
+    return one_row.select(F.inline(array_literal(rows, "struct<day: date, problem: string>")))
+
+
 def _logged_counts(tickers: DataFrame, log: DataFrame) -> dict[dt.date, list[int]]:
     """Per day, how many of its tickers the log shows as loaded and how many it does not."""
     start = F.col("day").cast("timestamp_ntz")
@@ -145,8 +143,12 @@ def run_subsector_stage(
         counts=ticker_counts(tickers, by="sect_subsect"),
         bad_pages=pages.where(F.col("problem").isNotNull()).drop("rows"),
     )
-    for row in run.counts.orderBy("snapshot_date", F.asc_nulls_last("sect_subsect")).toLocalIterator():
+    _report(run)
+    return run
+
+
+def _report(run: SubSectorRun) -> None:
+    for row in run.counts.orderBy("snapshot_date", F.asc_nulls_last("sect_subsect")).collect():
         logger.info("%s %s: %d tickers", row.snapshot_date, row.sect_subsect or "in total", row.n_tickers)
     for day, problem, count in sorted(run.bad_pages.groupBy("snapshot_date", "problem").count().collect()):
         logger.warning("%s: %d sub-sector pages %s", day, count, problem)
-    return run

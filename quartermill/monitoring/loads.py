@@ -60,6 +60,14 @@ def entries_since(log: DataFrame, start: dt.date | dt.datetime) -> DataFrame:
     return log.where(F.col("logged_at") >= moment(start))
 
 
+def with_freshness(
+    tickers: DataFrame, log: DataFrame, today: dt.date, fresh_days: int = FRESH_DAYS
+) -> DataFrame:
+    """Add ``fresh``: whether the ticker's history was loaded since ``fresh_days`` before today."""
+    start = today - dt.timedelta(days=fresh_days)
+    return with_success_since(tickers, entries_since(log, start), HISTORY_LOAD, moment(start), "fresh")
+
+
 def load_status(
     tickers: DataFrame, log: DataFrame, starts: Mapping[str, dt.date | dt.datetime]
 ) -> DataFrame:
@@ -146,14 +154,10 @@ def failure_episodes(log: DataFrame) -> DataFrame:
     minutes, so a retry storm never lands in one task.
     """
     subject = ("tic_name", "stage")
-    totals = [
-        F.min("started_at").alias("started_at"),
-        F.max("last_error_at").alias("last_error_at"),
-        F.sum("n_errors").alias("n_errors"),
-    ]
     error_at = F.when(has_status(ERROR), F.col("logged_at"))
     slot = Window.partitionBy(*subject, "slot")
     next_ok = F.min(F.when(has_status(OK), F.col("logged_at"))).over(slot.orderBy(F.desc("logged_at")))
+    after_first_ok = F.col("recovered_at") > F.min("recovered_at").over(slot)
     pieces = (
         attempts(log)
         .distinct()
@@ -165,7 +169,7 @@ def failure_episodes(log: DataFrame) -> DataFrame:
             F.max(error_at).alias("last_error_at"),
             F.count(error_at).alias("n_errors"),
         )
-        .withColumn("inner_slot", F.when(F.col("recovered_at") > F.min("recovered_at").over(slot), F.col("slot")))
+        .withColumn("inner_slot", F.when(after_first_ok, F.col("slot")))
     )
     backwards = Window.partitionBy(*subject, "inner_slot").orderBy(
         F.desc("slot"), F.desc_nulls_first("recovered_at")
@@ -174,7 +178,11 @@ def failure_episodes(log: DataFrame) -> DataFrame:
         pieces.withColumn("recovered_at", F.min("recovered_at").over(backwards))
         .where(F.col("n_errors") > 0)
         .groupBy(*subject, "recovered_at")
-        .agg(*totals)
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("last_error_at").alias("last_error_at"),
+            F.sum("n_errors").alias("n_errors"),
+        )
         .select(*subject, "started_at", "last_error_at", "n_errors", "recovered_at")
     )
 

@@ -1,22 +1,57 @@
-"""What landed metric pages reveal: figures lost in parsing, wasted downloads, wrong sectors."""
+"""What landed pages reveal: rows and figures that get lost, wasted downloads, wrong sectors."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quartermill.functions import urls
 from quartermill.functions.numbers import parse_number
 from quartermill.functions.text import slug, strip
 from quartermill.operators.ordering import with_previous
 from quartermill.operators.picking import last_per_key
-from quartermill.parsing.fetches import FETCH_ORDER, is_usable, usable_tables
+from quartermill.parsing.fetches import FETCH_ORDER, fetch_date, is_usable, usable_tables
+from quartermill.parsing.listings import parse_listings
 from quartermill.parsing.metric_tables import accepted_tables, table_cells, table_lines
 from quartermill.parsing.sector_lists import HEADER_MARK
 
 
+def listing_health(fetches: DataFrame) -> DataFrame:
+    """Per day and listing, how many fetches failed, were malformed or were full, and their rows.
+
+    A full page shows as many rows as its address asks for, so the site may have held some back.
+    """
+    usable = is_usable("html")
+    pages = fetches.select(
+        "fetch_id",
+        fetch_date().alias("fetch_date"),
+        urls.listing_of("url").alias("listing"),
+        urls.page_size("url").alias("page_size"),
+        usable.alias("usable"),
+        F.when(usable, F.col("html")).alias("html"),
+    )
+    return (
+        parse_listings(pages)
+        .drop("rows")
+        .distinct()
+        .groupBy("fetch_date", "listing")
+        .agg(
+            F.count("*").alias("n_fetches"),
+            F.count_if(~F.col("usable")).alias("n_failed"),
+            F.count_if(F.col("usable") & F.col("malformed")).alias("n_malformed"),
+            F.count_if(F.col("n_shown") >= F.col("page_size")).alias("n_full"),
+            F.coalesce(F.sum("n_shown"), F.lit(0)).alias("n_rows"),
+        )
+    )
+
+
+def _accepted(fetches: DataFrame) -> DataFrame:
+    return accepted_tables(usable_tables(fetches)).select("fetch_id", "tic", "table_text")
+
+
 def label_collisions(fetches: DataFrame) -> DataFrame:
     """Sources that label several lines of one page. A load keeps only the first of them."""
-    lines = table_lines(accepted_tables(usable_tables(fetches)).select("fetch_id", "tic", "table_text"))
     colliding = (
-        lines.groupBy("fetch_id", "source", "tic")
+        table_lines(_accepted(fetches))
+        .groupBy("fetch_id", "source", "tic")
         .agg(F.sort_array(F.collect_list(F.struct("line_no", "tokens"))).alias("lines"))
         .where(F.size("lines") > 1)
         .withColumn("dropped", F.slice("lines", 2, F.size("lines")))
@@ -37,9 +72,9 @@ def label_collisions(fetches: DataFrame) -> DataFrame:
 
 def rejected_tokens(fetches: DataFrame) -> DataFrame:
     """The cell texts that are read as missing, with how often and how widely they occur."""
-    cells = table_cells(accepted_tables(usable_tables(fetches)).select("fetch_id", "tic", "table_text"))
     per_fetch = (
-        cells.where(F.col("token").isNotNull() & F.col("value").isNull())
+        table_cells(_accepted(fetches))
+        .where(F.col("token").isNotNull() & F.col("value").isNull())
         .groupBy("metric", "token", "tic", "fetch_id")
         .count()
     )

@@ -1,0 +1,12 @@
+"""How rows are laid out over tasks."""
+
+from pyspark.sql import DataFrame
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal stored rows out to all cores, if they lie in too few partitions to occupy them.
+
+    Meant for pages, which cost far more to parse than to move. Large inputs are not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores // 2 else rows

@@ -54,7 +54,7 @@ def parse_listings(pages: DataFrame, row_classes: Sequence[str] = ALL_ROWS) -> D
     """Replace ``html`` with ``rows``, each ticker's first row on the page, and ``malformed``.
 
     A page is malformed, and has no rows, if it lacks the season's year, the table, any row's
-    symbol, or a kept row's quarter or real date.
+    symbol, or a kept row's quarter or real date. ``n_shown`` counts the rows, repeats included.
     """
     found = pages.withColumn("found", extract_html(F.col("html"), _page_layout(row_classes)))
     year = F.get(F.split(_one_line(F.col("found.season")), " "), 1)
@@ -68,7 +68,7 @@ def parse_listings(pages: DataFrame, row_classes: Sequence[str] = ALL_ROWS) -> D
     return (
         found.withColumn("year", year)
         .withColumn("rows", rows)
-        .withColumn("malformed", malformed)
+        .withColumns({"malformed": malformed, "n_shown": F.array_size("found.rows")})
         .withColumn("rows", F.when(~F.col("malformed"), F.col("rows")))
         .drop("html", "found", "year")
     )

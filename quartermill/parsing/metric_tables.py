@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quartermill.functions.arrays import bind, sections
 from quartermill.functions.numbers import parse_number
-from quartermill.functions.quarters import parse_table_label, quarter_text
+from quartermill.functions.quarters import header_quarters
 from quartermill.functions.text import lines, replace
 
 ACCEPTED = "ok"
@@ -29,15 +29,10 @@ DETAIL_LABELS = ("Mean", "High", "Low")
 SPACED_SOURCE = ("Wall St.", "Wall_St.")
 
 
-def _table_lines(text: Column | str) -> Column:
+def _split_table(text: Column | str) -> Column:
     return lines(replace(text, *SPACED_SOURCE))
 
 
-def _header_quarters(table: Column) -> Column:
-    pieces = F.split(F.coalesce(F.get(table, 0), F.lit("")), " F")
-    return F.transform(F.filter(pieces, lambda _, index: index > 0), parse_table_label)
-
-
 def _body(table: Column) -> Column:
     return F.slice(table, 3, F.greatest(F.size(table) - 3, F.lit(0)))
 
@@ -57,15 +52,16 @@ def table_verdict(text: Column | str) -> Column:
             .otherwise(ACCEPTED)
         )
 
+    def cell_count(line: Column) -> Column:
+        return F.octet_length(line) - F.octet_length(replace(line, " ", ""))
+
     def judge(table: Column, quarters: Column) -> Column:
-        unreadable = (F.size(quarters) == 0) | F.exists(quarters, lambda index: index.isNull())
-        cell_counts = F.transform(_body(table), lambda line: F.size(F.split(line, " ")) - 1)
-        excess = F.array_max(cell_counts) - F.size(quarters)
-        return F.when(unreadable, "bad_header").otherwise(bind(excess, judge_width))
+        excess = F.array_max(F.transform(_body(table), cell_count)) - F.size(quarters)
+        return F.when(quarters.isNull(), "bad_header").otherwise(bind(excess, judge_width))
 
     return bind(
-        _table_lines(text),
-        lambda table: bind(_header_quarters(table), lambda quarters: judge(table, quarters)),
+        _split_table(text),
+        lambda table: bind(header_quarters(F.get(table, 0)), lambda quarters: judge(table, quarters)),
     )
 
 
@@ -101,10 +97,10 @@ def table_lines(pages: DataFrame) -> DataFrame:
     """
     kept = [name for name in pages.columns if name != "table_text"]
     table = F.col("table")
-    headed = pages.select(*kept, _table_lines("table_text").alias("table")).select(
+    headed = pages.select(*kept, _split_table("table_text").alias("table")).select(
         *kept,
         F.substring_index(F.get(table, 0), " ", 1).alias("metric"),
-        F.transform(_header_quarters(table), quarter_text).alias("quarters"),
+        header_quarters(F.get(table, 0)).alias("quarters"),
         _labelled_lines(table).alias("body"),
     )
     # Accepted pages have a body. The outer form keeps Spark from parsing again to check that.

@@ -9,11 +9,12 @@ from quartermill.functions.markup import Find
 from quartermill.history import assembly
 from quartermill.jobs.imports import validate_metric_pages
 from quartermill.monitoring import pages as checks
+from quartermill.operators.layout import spread
 from quartermill.parsing import listings, metric_tables, releases, web_fields
 from quartermill.parsing.fetches import usable_tables
 from quartermill.plans import sql_parts as sql
 from quartermill.plans.inputs import SNAPSHOT_DATE, read_metric_pages, read_snapshots, read_tickers
-from quartermill.sources.landing import read_for_parsing
+from quartermill.sources.landing import read_landed
 from quartermill.sources.scratch import new_folder
 from quartermill.tickers.snapshots import on_date
 
@@ -22,12 +23,17 @@ def listing_rows(
     spark: SparkSession, landing: str, row_classes: Sequence[str] = listings.ALL_ROWS
 ) -> DataFrame:
     """Ticker, fiscal quarter, report date and slot from every listing page; bad pages flagged."""
-    return listings.listing_rows(read_for_parsing(spark, landing, "sector_pages"), row_classes)
+    return listings.listing_rows(spread(read_landed(spark, landing, "sector_pages")), row_classes)
+
+
+def listing_page_health(spark: SparkSession, landing: str) -> DataFrame:
+    """Per day and listing, the downloads that failed, were malformed or hit the page-size limit."""
+    return checks.listing_health(spread(read_landed(spark, landing, "sector_pages")))
 
 
 def release_page_text(spark: SparkSession, landing: str) -> DataFrame:
     """The metric table and the sector breadcrumb of every rendered page, as text."""
-    fetches = read_for_parsing(spark, landing, "release_pages")
+    fetches = spread(read_landed(spark, landing, "release_pages"))
     return releases.release_texts(fetches).drop("fetched_at")
 
 
@@ -35,7 +41,7 @@ def html_field_extract(
     spark: SparkSession, landing: str, fields: Mapping[str, Find] = web_fields.COMMON_FIELDS
 ) -> DataFrame:
     """The declared fields of arbitrary web pages."""
-    return web_fields.page_fields(read_for_parsing(spark, landing, "pages").drop("url"), fields)
+    return web_fields.page_fields(spread(read_landed(spark, landing, "pages")).drop("url"), fields)
 
 
 def metric_page_validation(spark: SparkSession, landing: str) -> DataFrame:

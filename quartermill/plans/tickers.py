@@ -5,9 +5,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quartermill.monitoring.loads import with_freshness
 from quartermill.parsing import sector_lists
 from quartermill.plans import sql_parts as sql
-from quartermill.plans.inputs import SNAPSHOT_DATE, read_metric_pages, read_snapshots, read_tickers
+from quartermill.plans.inputs import SNAPSHOT_DATE, read_log, read_metric_pages, read_snapshots, read_tickers
 from quartermill.sources.dated_store import DatedStore
 from quartermill.sources.landing import read_landed
 from quartermill.sources.scratch import new_folder
@@ -94,6 +95,21 @@ SELECT r.tic, request_no, url, count(DISTINCT p.fetch_id) AS n_fetches,
 FROM requests r LEFT JOIN metric_pages p USING (url) GROUP BY r.tic, request_no, url"""
 
 
+def download_queue(spark: SparkSession, landing: str, day: dt.date = SNAPSHOT_DATE) -> DataFrame:
+    """The pages to download before the next history pass: missing, failed or malformed ones."""
+    tickers = with_freshness(read_tickers(spark, landing, day), read_log(spark, landing), day)
+    planned = requests.plan_requests(tickers.where(~F.col("fresh")))
+    return requests.download_queue(planned, read_metric_pages(spark, landing))
+
+
+DOWNLOAD_QUEUE_SQL = f"""WITH {sql.CELLS}
+SELECT s.tic, request_no, s.url, coalesce(verdict, state) AS reason
+FROM ({MANIFEST_FETCH_STATUS_SQL}) s LEFT JOIN verdicts USING (fetch_id)
+WHERE (state IN ('never_fetched', 'failed') OR verdict <> 'ok') AND NOT EXISTS (
+    SELECT 1 FROM load_log WHERE tic_name = s.tic AND func_nm = 'initial_load' AND status = 'OK'
+        AND logged_at >= TIMESTAMP '2024-05-03')"""
+
+
 def sector_ticker_counts(spark: SparkSession, landing: str) -> DataFrame:
     """Each snapshot's lines and tickers per sector and in total, and whether any repeats."""
     return snapshots.ticker_counts(read_snapshots(spark, landing))

@@ -1,0 +1,86 @@
+"""Tables in hash buckets, of which a change rewrites only the ones it touches."""
+
+import math
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quartermill.sources.tables import PARQUET, FileFormat, Table
+
+
+class BucketedTable:
+    """A table partitioned by a hash of the expression ``key``.
+
+    The number of buckets is fixed by the first write and defaults to the cluster's cores. It sets
+    how much a merge rewrites, not how parallel it is: large buckets are split for writing.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Column,
+        *,
+        buckets: int | None = None,
+        file_format: FileFormat = PARQUET,
+    ) -> None:
+        self.table = Table(
+            spark, path, f"{schema}, bucket string", partition="bucket", file_format=file_format
+        )
+        stored = self.table.partitions()
+        if stored:
+            buckets = int(stored[0].split("-of-")[1])
+        self._buckets = buckets or spark.sparkContext.defaultParallelism
+        self._key = key
+
+    def bucket(self) -> Column:
+        """The name of the bucket that a row belongs in."""
+        number = F.pmod(F.xxhash64(self._key), self._buckets).cast("string")
+        return F.concat(number, F.lit(f"-of-{self._buckets}"))
+
+    def buckets_of(self, rows: DataFrame) -> list[str]:
+        """The buckets that ``rows`` belong in: never more names than there are buckets."""
+        return sorted(row[0] for row in rows.select(self.bucket()).distinct().collect())
+
+    def read(self, buckets: Iterable[str] | None = None) -> DataFrame:
+        """The rows of the given buckets, or all."""
+        return self.table.read(buckets).drop("bucket")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows without touching the stored ones."""
+        self.table.append(self._rebalanced(rows))
+
+    def replace_buckets(self, rows: DataFrame, buckets: Iterable[str]) -> None:
+        """Make ``rows`` the whole content of the given buckets."""
+        self.table.replace_partitions(self._rebalanced(rows), buckets)
+
+    def upsert(
+        self,
+        incoming: DataFrame,
+        row_key: Sequence[str],
+        merged: Sequence[Column],
+        buckets: list[str],
+    ) -> None:
+        """Merge ``incoming`` into the ``buckets`` that it falls in.
+
+        Both sides have one row per ``row_key``, so no key is hot. The aggregates ``merged`` make
+        one row of the two, which they tell apart by the flag ``incoming``. A single shuffle serves
+        both this and the write, because each of its partitions lies inside one bucket.
+        """
+        wanted = int(self.table.spark.conf.get("spark.sql.shuffle.partitions"))
+        parts = self._buckets * math.ceil(wanted / self._buckets)
+        rows = (
+            self.read(buckets)
+            .withColumn("incoming", F.lit(False))
+            .unionByName(incoming.withColumn("incoming", F.lit(True)), allowMissingColumns=True)
+            .withColumn("part", F.pmod(F.xxhash64(self._key), parts).cast("int"))
+            .repartitionById(parts, "part")
+            .groupBy(*row_key, "part")
+            .agg(*merged)
+        )
+        self.table.replace_partitions(rows.withColumn("bucket", self.bucket()), buckets)
+
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", self.bucket()).hint("rebalance", "bucket")

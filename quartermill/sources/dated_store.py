@@ -49,8 +49,8 @@ class DatedStore:
         """Store ``rows`` under one date."""
         self._table.replace_partitions(rows.withColumn("snapshot_date", F.lit(day)), [day])
 
-    def write_dates(self, rows: DataFrame, days: Iterable[dt.date] = ()) -> None:
-        """Store each row under its ``snapshot_date``. ``days`` are replaced even without rows."""
+    def write_dates(self, rows: DataFrame, days: Iterable[dt.date] | None = None) -> None:
+        """Replace ``days``, by default the dates that occur, with the rows of that ``snapshot_date``."""
         self._table.replace_partitions(rows.hint("rebalance", "snapshot_date"), days)
 
 

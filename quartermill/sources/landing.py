@@ -6,9 +6,6 @@ from pyspark.sql import functions as F
 from quartermill.sources.files import Folder
 from quartermill.sources.schemas import LANDED
 
-# Spark does not split a file into pieces smaller than this by default.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-
 
 def landed_path(landing: str, name: str) -> str:
     """Where a landed table lies, as one file or as a folder of files."""
@@ -20,17 +17,6 @@ def read_landed(spark: SparkSession, landing: str, name: str) -> DataFrame:
     return spark.read.schema(LANDED[name]).parquet(landed_path(landing, name))
 
 
-def read_for_parsing(spark: SparkSession, landing: str, name: str) -> DataFrame:
-    """Read a table whose rows cost far more to parse than to move.
-
-    A table too small to give every core a split is dealt out to them. Others are not shuffled.
-    """
-    rows = read_landed(spark, landing, name)
-    cores = spark.sparkContext.defaultParallelism
-    small = Folder(spark, landed_path(landing, name)).size() < cores * _SMALLEST_SPLIT_BYTES
-    return rows.repartition(cores) if small else rows
-
-
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """A text file, or all files below a folder, as rows of ``path`` and whole ``content``."""
     if not Folder(spark, path).exists():

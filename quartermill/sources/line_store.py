@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.functions.text import lines, strip
-from quartermill.sources.tables import TEXT, BucketedTable
+from quartermill.sources.buckets import BucketedTable
+from quartermill.sources.tables import TEXT
 
 
 def _encoded_name() -> Column:
@@ -49,11 +50,10 @@ class LineStore:
     def overwrite(self, texts: DataFrame) -> None:
         """Make each text the whole content of its store. Other stores stay as they are."""
         names = texts.select(F.url_encode("store").alias("name"))
-
-        def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            return stored.join(names, _encoded_name() == F.col("name"), "left_anti").union(incoming)
-
-        self._files.merge(_encode(texts.withColumn("stored", F.lit(None).cast("int"))), combine)
+        buckets = self._files.buckets_of(names.toDF("value"))
+        others = self._files.read(buckets).join(names, _encoded_name() == F.col("name"), "left_anti")
+        written = _encode(texts.withColumn("stored", F.lit(None).cast("int")))
+        self._files.replace_buckets(others.union(written), buckets)
 
     def append(self, texts: DataFrame) -> None:
         """Add each text's lines after the last line of its store, creating the store if needed."""
@@ -66,7 +66,7 @@ class LineStore:
 
     def read(self, store: str) -> DataFrame:
         """The lines of one store in order. Raises ``FileNotFoundError`` if it does not exist."""
-        bucket = self._files.buckets_of(self._spark.range(1), F.url_encode(F.lit(store)))
+        bucket = self._files.buckets_of(self._spark.range(1).select(F.url_encode(F.lit(store)).alias("value")))
         entries = _decode(self._files.read(bucket)).where(F.col("store") == store)
         if entries.isEmpty():
             raise FileNotFoundError(f"there is no text store named {store!r}")

@@ -12,10 +12,10 @@ Nothing is ever deleted; ``Table.superseded`` names what a retention job may rem
 one writer at a time.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -106,13 +106,13 @@ class Table:
         """Make ``rows`` the whole table."""
         self._write(rows, _REPLACE, label)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[object] = ()) -> None:
-        """Replace the partitions that ``rows`` fall in, and the named ones even if none do."""
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[object] | None = None) -> None:
+        """Replace the named partitions, even with nothing, or by default those that ``rows`` fill."""
         self._write(rows, _PARTITIONS, "", partitions)
 
-    def append(self, rows: DataFrame, label: str = "") -> Write:
+    def append(self, rows: DataFrame, label: str = "") -> None:
         """Add all of ``rows`` or, if the job fails, none."""
-        return self._write(rows, _APPEND, label)
+        self._write(rows, _APPEND, label)
 
     def writes(self) -> list[Write]:
         """The finished writes since the table was last replaced whole, oldest first."""
@@ -121,22 +121,22 @@ class Table:
         start = max((at for at, write in enumerate(done) if write.kind == _REPLACE), default=0)
         return done[start:]
 
-    def partitions(self, write: Write | None = None) -> list[str]:
-        """The partition values of the table, or of one write."""
-        folders = self._live_folders() if write is None else self._folders(write)
-        return sorted({value for value, _ in folders})
+    def partitions(self) -> list[str]:
+        """The table's partition values."""
+        return sorted({value for value, _ in self._live_folders()})
 
     def superseded(self) -> list[str]:
-        """Folders that new readers no longer use, those of failed writes included."""
-        writes = self.writes()
-        live = {folder for _, folder in self._live_folders()}
-        used = {folder.split("/")[0] for folder in live}
-        earlier = (f"write={number}" for number in range(1, writes[-1].number if writes else 1))
-        unused = [name for name in earlier if name not in used and self.folder.exists(name)]
-        for write in writes:
-            if write.folder in used:
-                unused += [folder for _, folder in self._folders(write) if folder not in live]
-        return [f"{self.folder.path}/{name}" for name in unused]
+        """The folders and markers of earlier writes, failed ones too, that no new reader needs."""
+        newest = max((write.number for write in self.writes()), default=0)
+        used = {folder.split("/")[0] for _, folder in self._live_folders()}
+        numbers = {number for number in self._begun() if number < newest and f"write={number}" not in used}
+        markers = [name for name in self.folder.names("_done") if int(name.split(".")[0]) in numbers]
+        names = [*(f"write={number}" for number in sorted(numbers)), *(f"_done/{name}" for name in markers)]
+        return [f"{self.folder.path}/{name}" for name in names]
+
+    def _begun(self) -> list[int]:
+        names = self.folder.names()
+        return [int(name.removeprefix("write=")) for name in names if name.startswith("write=")]
 
     def _folders(self, write: Write) -> list[tuple[str, str]]:
         if self._partition is None:
@@ -154,18 +154,20 @@ class Table:
                 replaced.update(value for value, _ in folders)
 
     def _write(
-        self, rows: DataFrame, kind: str, label: str, partitions: Iterable[object] = ()
-    ) -> Write:
-        begun = [name for name in self.folder.names() if name.startswith("write=")]
-        number = max((int(name.removeprefix("write=")) for name in begun), default=0) + 1
-        write = Write(number, kind, label)
+        self, rows: DataFrame, kind: str, label: str, partitions: Iterable[object] | None = None
+    ) -> None:
+        write = Write(max(self._begun(), default=0) + 1, kind, label)
         rows.select(*self.schema.names).write.options(**self._format.write_options).save(
             f"{self.folder.path}/{write.folder}", self._format.name, partitionBy=self._partition
         )
-        for value in partitions:
-            self.folder.make(f"{write.folder}/{self._partition}={value}")
-        self.folder.mark(f"_done/{number}.{kind}.{label}".removesuffix("."))
-        return write
+        if partitions is not None:
+            named = {str(value) for value in partitions}
+            filled = {value for value, _ in self._folders(write)}
+            if filled - named:
+                raise ValueError(f"rows lie outside the partitions to replace: {sorted(filled - named)}")
+            for value in named - filled:
+                self.folder.make(f"{write.folder}/{self._partition}={value}")
+        self.folder.mark(f"_done/{write.number}.{kind}.{label}".removesuffix("."))
 
 
 def publish(
@@ -175,65 +177,3 @@ def publish(
     table = Table(rows.sparkSession, path, rows.schema, partition=partition, file_format=file_format)
     table.replace(rows if partition is None else rows.hint("rebalance", partition))
     return table.read()
-
-
-class BucketedTable:
-    """A table partitioned by a hash of one key, so that a merge rewrites only what it touches.
-
-    The number of buckets is fixed by the first write and defaults to the cluster's cores. It sets
-    how much a merge rewrites, not how parallel it is: large buckets are split for writing.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: Column,
-        *,
-        buckets: int | None = None,
-        file_format: FileFormat = PARQUET,
-    ) -> None:
-        self.table = Table(
-            spark, path, f"{schema}, bucket string", partition="bucket", file_format=file_format
-        )
-        stored = self.table.partitions()
-        if stored:
-            buckets = int(stored[0].split("-of-")[1])
-        self._buckets = buckets or spark.sparkContext.defaultParallelism
-        self._key = key
-
-    def bucket_of(self, key: Column) -> Column:
-        """The name of the bucket that holds a key."""
-        number = F.pmod(F.xxhash64(key), self._buckets).cast("string")
-        return F.concat(number, F.lit(f"-of-{self._buckets}"))
-
-    def buckets_of(self, rows: DataFrame, key: Column) -> list[str]:
-        """The buckets that hold the keys of ``rows``: never more names than there are buckets."""
-        return sorted(row[0] for row in rows.select(self.bucket_of(key)).distinct().collect())
-
-    def read(self, buckets: Iterable[str] | None = None) -> DataFrame:
-        """The rows of the given buckets, or all."""
-        return self.table.read(buckets).drop("bucket")
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows without touching the stored ones."""
-        self.table.append(self._bucketed(rows))
-
-    def merge(
-        self,
-        incoming: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        buckets: list[str] | None = None,
-    ) -> None:
-        """Replace the touched buckets with ``combine(their stored rows, incoming)``.
-
-        Name the touched ``buckets`` where finding them from ``incoming`` would be costly.
-        """
-        if buckets is None:
-            buckets = self.buckets_of(incoming, self._key) if self.table.writes() else []
-        merged = combine(self.read(buckets), incoming)
-        self.table.replace_partitions(self._bucketed(merged), buckets)
-
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket", self.bucket_of(self._key)).hint("rebalance", "bucket")

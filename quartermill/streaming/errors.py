@@ -9,8 +9,8 @@ from quartermill.operators.intervals import count_marks_near
 from quartermill.operators.picking import last_per_key
 from quartermill.parsing.fetches import is_not_found, is_usable
 from quartermill.sources.load_log import ERROR, has_status
-from quartermill.sources.tables import Table
-from quartermill.streaming.job import StreamJob
+from quartermill.streaming.evidence import Evidence
+from quartermill.streaming.job import StreamJob, cached
 
 LOOK_BACK = dt.timedelta(minutes=15)
 _DAY = dt.timedelta(days=1)
@@ -29,12 +29,8 @@ class ErrorFetchMatch(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._events = Table(
-            spark,
-            f"{folder}/events",
-            "tic string, event_at timestamp_ntz, fetch_id bigint, day date",
-            partition="day",
-        )
+        schema = "tic string, event_at timestamp_ntz, fetch_id bigint, period date"
+        self._events = Evidence(spark, f"{folder}/events", schema)
 
     def prepare(self, log: DataFrame, fetches: DataFrame) -> DataFrame:
         errors = log.where(has_status(ERROR) & F.col("tic_name").isNotNull()).select(
@@ -44,21 +40,21 @@ class ErrorFetchMatch(StreamJob):
             "tic", F.col("fetched_at").alias("event_at"), "fetch_id"
         )
         events = errors.unionByName(failures, allowMissingColumns=True)
-        return events.withColumn("day", F.col("event_at").cast("date"))
+        return events.withColumn("period", F.col("event_at").cast("date"))
 
     def combine(self, rows: DataFrame) -> DataFrame:
         """Fetches are only ever added, so an error's highest count is its latest."""
         return last_per_key(rows, ["tic_name", "logged_at"], ["n_failed"])
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        written = self._events.partitions(self._events.append(batch))
-        touched = [dt.date.fromisoformat(day) for day in written]
+        with cached(batch):
+            touched = self._events.add(batch)
         # A fetch just before midnight explains errors of the next day.
-        error_days = {day + later for day in touched for later in (0 * _DAY, _DAY)}
-        fetch_days = {day - earlier for day in error_days for earlier in (0 * _DAY, _DAY)}
+        error_days = {*touched, *(day + _DAY for day in touched)}
+        fetch_days = {*error_days, *(day - _DAY for day in error_days)}
         is_error = F.col("fetch_id").isNull()
         errors = self._events.read(error_days).where(is_error).distinct()
-        failures = self._events.read(fetch_days).where(~is_error).drop("day").distinct()
+        failures = self._events.read(fetch_days).where(~is_error).distinct()
         counted = count_marks_near(errors, failures, "tic", "event_at", before=LOOK_BACK)
         matches = counted.where(F.col("n_marks") > 0).select(
             F.col("tic").alias("tic_name"),

@@ -1,0 +1,28 @@
+"""Input rows that a stream keeps, because a late row can change what they mean."""
+
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class Evidence:
+    """An append-only Parquet table, partitioned by a year or a day in column ``period``.
+
+    A batch that is handed over again is appended again, so readers must not count copies twice.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self._spark = spark
+        self._path = path
+        self._schema = schema
+
+    def add(self, batch: DataFrame) -> list:
+        """Append a batch and return the periods that it touches."""
+        batch.hint("rebalance", "period").write.parquet(self._path, "append", partitionBy="period")
+        return [row.period for row in batch.select("period").distinct().collect()]
+
+    def read(self, periods: Collection) -> DataFrame:
+        """All rows so far of some periods."""
+        rows = self._spark.read.schema(self._schema).parquet(self._path)
+        return rows.where(F.col("period").isin(list(periods))).drop("period")

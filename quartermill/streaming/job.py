@@ -2,7 +2,8 @@
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,15 @@ from quartermill.sources.scratch import new_folder
 from quartermill.streaming.results import ResultTable
 
 
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a micro-batch while several steps use it, so that its files are read once."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
+
+
 class StreamJob(ABC):
     """Keeps one result table up to date from the files that land for ``inputs``.
 
@@ -81,6 +91,6 @@ class StreamJob(ABC):
             rows, path = read_landed(self.spark, tables, name), landed_path(landing, name)
             rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
             files = sum(entry.endswith(".parquet") for entry in Folder(self.spark, path).names())
-            files_per_batch[name] = max(1, math.ceil(files / batches))
+            files_per_batch[name] = max(1, files // batches)
         self.start(landing, files_per_batch=files_per_batch).awaitTermination()
         return self.result()

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.operators.intervals import merge_spans
+from quartermill.operators.layout import spread
 from quartermill.operators.picking import last_per_key
 from quartermill.parsing.fetches import FETCH_ORDER, is_not_found, is_usable
 from quartermill.parsing.metric_tables import ACCEPTED, cell_position, table_cells, table_verdict
-from quartermill.streaming.job import StreamJob
+from quartermill.streaming.job import StreamJob, cached
 from quartermill.streaming.results import ResultTable
 
 
@@ -42,15 +43,12 @@ class PageIngest(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         accepted = F.col("verdict") == ACCEPTED
-        batch.persist()
-        try:
-            self.quarantine.upsert(batch.where(~accepted), batch_id)
-            cells = table_cells(batch.where(accepted)).select(
+        with cached(spread(batch)) as pages:
+            self.quarantine.upsert(pages.where(~accepted), batch_id)
+            cells = table_cells(pages.where(accepted)).select(
                 *self._key, "value", *FETCH_ORDER, (-cell_position()).alias("precedence")
             )
             self.table.upsert(cells, batch_id)
-        finally:
-            batch.unpersist()
 
     def result(self) -> DataFrame:
         return super().result().drop("precedence")

@@ -8,20 +8,21 @@ from quartermill.functions.quarters import parse_quarter, year_of
 from quartermill.history.loads import ACTUAL, LOAD_ORDER, STREET
 from quartermill.operators.joins import salted_join
 from quartermill.operators.picking import last_per_key
-from quartermill.sources.tables import Table
-from quartermill.streaming.job import StreamJob
+from quartermill.streaming.evidence import Evidence
+from quartermill.streaming.job import StreamJob, cached
 
 _QUARTER = ["tic", "calendar_qrt"]
 
 
-def find_releases(rows: DataFrame) -> DataFrame:
-    """Per quarter that was ever seen unreported: ``released_at``, ``actual_eps``, ``street_eps``.
+def find_releases(rows: DataFrame, quarters: DataFrame) -> DataFrame:
+    """``released_at``, ``actual_eps`` and ``street_eps`` of the ``quarters`` ever seen unreported.
 
     A release is the first load with a reported EPS, if the quarter's very first load had none.
     ``street_eps`` is the analysts' forecast just before it. All three are null without a release.
     """
     load = F.struct(*LOAD_ORDER)
     reported = F.col("eps").isNotNull()
+    release = F.when(F.col("first_empty") < F.col("first_reported.load"), F.col("first_reported"))
     states = (
         rows.where(F.col("source") == ACTUAL)
         .groupBy(_QUARTER)
@@ -30,10 +31,8 @@ def find_releases(rows: DataFrame) -> DataFrame:
             F.min(F.when(reported, F.struct(load.alias("load"), "eps"))).alias("first_reported"),
         )
         .where(F.col("first_empty").isNotNull())
-        .select(
-            *_QUARTER,
-            F.when(F.col("first_empty") < F.col("first_reported.load"), F.col("first_reported")).alias("release"),
-        )
+        .join(quarters, _QUARTER)
+        .select(*_QUARTER, release.alias("release"))
     )
     forecasts = (
         salted_join(rows.where(F.col("source") == STREET), states, _QUARTER, salt_from="load_id")
@@ -53,7 +52,7 @@ class ReleaseAlerts(StreamJob):
     """The releases so far.
 
     A late load can move a release to any earlier time or withdraw it, so the two sources' EPS
-    figures are kept as evidence, and the years that a batch touches are judged again.
+    figures are kept as evidence, and the quarters that a batch touches are judged again.
     """
 
     inputs = ("estimate_history",)
@@ -64,27 +63,27 @@ class ReleaseAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._evidence = Table(
+        self._evidence = Evidence(
             spark,
             f"{folder}/evidence",
             "tic string, calendar_qrt string, source string, loaded_at timestamp_ntz, "
-            "load_id bigint, eps double, year int",
-            partition="year",
+            "load_id bigint, eps double, period int",
         )
 
     def prepare(self, loads: DataFrame) -> DataFrame:
         year = F.coalesce(year_of(parse_quarter("calendar_qrt")), F.lit(0))
         return loads.where(F.col("source").isin(ACTUAL, STREET)).select(
-            *_QUARTER, "source", *LOAD_ORDER, finite(F.col("eps")).alias("eps"), year.alias("year")
+            *_QUARTER, "source", *LOAD_ORDER, finite(F.col("eps")).alias("eps"), year.alias("period")
         )
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return last_per_key(rows, _QUARTER, ["batch_id"])
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        touched_years = self._evidence.partitions(self._evidence.append(batch))
-        releases = find_releases(self._evidence.read(touched_years))
-        self.table.upsert(releases.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+        with cached(batch):
+            rows = self._evidence.read(self._evidence.add(batch))
+            releases = find_releases(rows, batch.select(_QUARTER).distinct())
+            self.table.upsert(releases.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
 
     def result(self) -> DataFrame:
         return super().result().where(F.col("released_at").isNotNull()).drop("batch_id")

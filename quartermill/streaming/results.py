@@ -15,7 +15,7 @@ class ResultTable:
     when they reach a quarter of its size or grow too many. Readers see them at once either way.
     """
 
-    small_bytes = 256 * 1024 * 1024
+    small_bytes = 32 * 1024 * 1024
     max_waiting_batches = 64
 
     def __init__(

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from quartermill.functions import urls
 from quartermill.functions.quarters import parse_listing_label, quarter_text
-from quartermill.parsing.fetches import FETCH_ORDER, is_not_found, is_usable
+from quartermill.parsing.fetches import FETCH_ORDER, is_not_found, is_usable, newest_tables
+from quartermill.parsing.metric_tables import ACCEPTED, table_verdict
 from quartermill.tickers.snapshots import fiscal_shift
 
 # A page shows three years. These are the pages' quarters, counted back from the current one,
@@ -60,3 +61,18 @@ def fetch_status(requests: DataFrame, fetches: DataFrame) -> DataFrame:
         "fetch_id",
         state.alias("state"),
     )
+
+
+def download_queue(requests: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The requests worth downloading, with the ``reason``.
+
+    That is ``never_fetched``, ``failed``, or the verdict that rejects the newest usable copy. Pages
+    that the site does not have are not asked for again.
+    """
+    verdicts = newest_tables(fetches).select("url", table_verdict("table_text").alias("verdict"))
+    return (
+        fetch_status(requests, fetches)
+        .join(verdicts, "url", "left")
+        .select("tic", "request_no", "url", F.coalesce("verdict", "state").alias("reason"))
+        .where(~F.col("reason").isin(ACCEPTED, "not_found"))
+    )

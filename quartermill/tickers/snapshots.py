@@ -28,6 +28,11 @@ def listed_tickers(lines: DataFrame) -> DataFrame:
     return first_per_key(named, ["snapshot_date", "tic"], ["line_id"])
 
 
+def with_line_ids(lines: DataFrame, *order: str) -> DataFrame:
+    """Add a unique ``line_id`` that rises with ``order``, from a range sort and not a window."""
+    return lines.orderBy("snapshot_date", *order).withColumn("line_id", F.monotonically_increasing_id())
+
+
 def with_sector(rows: DataFrame, tickers: DataFrame) -> DataFrame:
     """Add the ``sector`` under which ``tickers`` list each row's ticker, else ``unknown``."""
     joined = rows.join(tickers.select("tic", "sector"), "tic", "left")

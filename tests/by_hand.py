@@ -98,15 +98,29 @@ def listing(html, classes=BOTH_KINDS):
         return None
 
 
-def listing_rows(fetches):
+def listing_rows(fetches, classes=BOTH_KINDS):
     for fetch in filter(_usable, _distinct(fetches)):
-        found = listing(fetch["html"])
+        found = listing(fetch["html"], classes)
         if found is None:
             yield (fetch["fetch_id"], None, None, None, None, None, True)
         for tic, (position, *details) in (found or {}).items():
             yield (fetch["fetch_id"], position, tic, *details, False)
 
 
+def listing_health(fetches):
+    counts = {}
+    for fetch in _distinct(fetches):
+        html = fetch["html"] if _usable(fetch) else None
+        table = tree(html).first("div", token="linked-table")
+        shown = len(table.all("a", classes=BOTH_KINDS)) if table else 0
+        address = fetch["url"].rstrip("0123456789")
+        key = (fetch["fetched_at"].date(), address if address.endswith("&page=") else "")
+        full = shown >= int(re.search("per=([0-9]+)", fetch["url"])[1])
+        malformed = html is not None and listing(html) is None
+        counts.setdefault(key, []).append((1, html is None, malformed, full, shown))
+    return [(*key, *map(sum, zip(*rows))) for key, rows in counts.items()]
+
+
 def _section(fetches, date, address, classes):
     """One listing's tickers on a day, and whether all of its pages were there and sound."""
     copies = {}

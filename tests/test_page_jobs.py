@@ -4,7 +4,8 @@ import pytest
 
 from quartermill.plans import history, pages, stages, streams, tickers
 from tests import by_hand
-from tests.support import assert_same, day, land, landed_rows, run_sql
+from tests.awkward import listing_page, listing_row
+from tests.support import assert_same, at, day, land, landed_rows, run_sql
 
 
 def test_listing_rows(spark, landing):
@@ -12,6 +13,24 @@ def test_listing_rows(spark, landing):
     assert_same(pages.listing_rows(spark, landing), expected)
 
 
+def test_listing_rows_of_other_classes(spark, awkward_tables):
+    classes = ["linked-row hidden"]
+    expected = by_hand.listing_rows(landed_rows(awkward_tables, "sector_pages"), classes)
+    assert_same(pages.listing_rows(spark, awkward_tables, classes), expected)
+
+
+def test_listing_page_health(spark, landing):
+    expected = by_hand.listing_health(landed_rows(landing, "sector_pages"))
+    assert_same(pages.listing_page_health(spark, landing), expected)
+
+
+def test_a_page_with_as_many_rows_as_asked_for_is_full(spark, tmp_path):
+    rows = [listing_row("A"), listing_row("A")]
+    fetches = [(n, at("2024-05-07"), f"s?per=2&page={n}", 200, listing_page(*rows[:n])) for n in (1, 2)]
+    health = pages.listing_page_health(spark, land(tmp_path, sector_pages=fetches))
+    assert_same(health, [(day("2024-05-07"), "s?per=2&page=", 2, 0, 0, 1, 3)])
+
+
 def test_release_page_text(spark, landing):
     expected = by_hand.release_texts(landed_rows(landing, "release_pages"))
     assert_same(pages.release_page_text(spark, landing), expected)

@@ -187,6 +187,28 @@ def test_daily_update_sets_one_metric_and_never_goes_back(site):
     assert_same(page_quarantine(site.spark, f"{site.store}/quarantine").read().select("tic", "problem"), problems)
 
 
+def test_an_old_installation_is_adopted_once(site, tmp_path):
+    old_files = {
+        "2024-05-07_tickers.csv": "tic,Qurter,Report,Sector,Time\n"
+        "G0,FQ1 ‘24,2024-05-09,energy,AMC\nG1,FQ1 ‘24,2024-05-09,energy,BMO\n",
+        "report.csv": "date,logger_nm,tic_name,func_nm,status,description\n"
+        "2024-05-06 08:00:00.000,parse_logger,G1,initial_load,OK,\n",
+        "2024-05-06_history_data.csv": ",,G0,G0,G1,G1\n,,qrt,EPS,qrt,EPS\ncalendar_qrt,sources,,,,\n"
+        "2024Q1,Crowd,2024Q1,0.5,2024Q1,0.7\n",
+    }
+    (tmp_path / "old").mkdir()
+    for name, text in old_files.items():
+        (tmp_path / "old" / name).write_text(text)
+
+    site.command("import", "--files", tmp_path / "old")
+    outcomes = site.command("history", "--today", MAY_7).outcomes
+    site.command("import", "--files", tmp_path / "old")
+    assert_same(outcomes, [("G0", "OK", None), ("G1", "SKIPPED", "fresh")])
+    assert_same(site.history("G0"), LOADED)
+    assert_same(site.history("G1"), [("2024Q1", 0.7, None)])
+    assert site.logged("initial_load", "tic_name") == [("G0",), ("G1",)]
+
+
 def test_imports_quarantine_what_they_reject(spark, awkward_tables, tmp_path):
     files, folder = read_landed(spark, awkward_tables, "archive_files"), str(tmp_path)
     cut_records = imports.import_load_log(files, folder).quarantined
