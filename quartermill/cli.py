@@ -24,7 +24,7 @@ from quartermill.sources.dated_store import TICKERS_SUFFIX, DatedStore, publish_
 from quartermill.sources.landing import read_landed, read_text_files
 from quartermill.sources.load_log import LoadLog
 from quartermill.sources.log_report import LogReport
-from quartermill.sources.tables import CSV, publish
+from quartermill.sources.tables import CSV, publish, superseded
 from quartermill.streaming.errors import ErrorFetchMatch
 from quartermill.streaming.pages import FetchHealth, FetchSessions, PageIngest
 from quartermill.streaming.releases import ReleaseAlerts
@@ -189,6 +189,12 @@ def _follow(spark: SparkSession, options: Options) -> None:
     job.start(options.landing, every=options.every).awaitTermination()
 
 
+def _superseded(spark: SparkSession, options: Options) -> None:
+    """Print the paths of a table that no new reader needs, for a retention job to remove."""
+    for path in superseded(spark, options.table or options.history):
+        print(path)
+
+
 def _print(report: DataFrame, *order: str) -> None:
     print(*report.columns, sep="\t")
     for row in report.orderBy(*order).toLocalIterator():
@@ -246,6 +252,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command("follow", _follow)
     option("stream", choices=STREAMS)
     option("--every", help='keep running, with a batch per interval such as "5 minutes"')
+    command("superseded", _superseded)("--table", help="folder of a table; default: the history")
     return parser
 
 

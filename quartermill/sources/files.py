@@ -1,5 +1,6 @@
 """Folders on whichever file system the cluster uses: local, HDFS or an object store."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -7,23 +8,24 @@ class Folder:
     """The few file operations that the tables need. None of them removes anything."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        root = self._hadoop_path(str(path))
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        root = self._hadoop.Path(str(path))
         self._system = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path: str = self._system.makeQualified(root).toString()
 
-    def _at(self, name: str):
-        return self._hadoop_path(f"{self.path}/{name}")
+    def _at(self, name: str) -> JavaObject:
+        return self._hadoop.Path(f"{self.path}/{name}")
 
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or ``name`` in it, exists."""
         return self._system.exists(self._at(name))
 
-    def names(self, name: str = "") -> list[str]:
-        """The sorted entries of the folder or of a subfolder; none if it is missing."""
+    def names(self, name: str = "", pattern: str = "*") -> list[str]:
+        """The sorted entries of the folder or a subfolder that match a glob; none if it is missing."""
         if not self.exists(name):
             return []
-        return sorted(item.getPath().getName() for item in self._system.listStatus(self._at(name)))
+        entries = self._system.listStatus(self._at(name), self._hadoop.GlobFilter(pattern))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def size(self, name: str = "") -> int:
         """The bytes below the folder or a subfolder."""

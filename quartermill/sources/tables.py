@@ -8,7 +8,7 @@ of the old ones. Here each write goes to a new folder, and counts once its marke
     history/_done/1.replace
     history/_done/2.partitions
 
-Nothing is ever deleted; ``Table.superseded`` names what a retention job may remove. A table has
+Nothing is ever deleted; ``superseded`` names what a retention job may remove. A table has
 one writer at a time.
 """
 
@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from quartermill.sources.files import Folder
 
+_MARKERS = "_done"
 _REPLACE, _PARTITIONS, _APPEND = "replace", "partitions", "append"
 
 
@@ -71,6 +72,44 @@ class Write(NamedTuple):
         return f"write={self.number}"
 
 
+def _begun(table: Folder) -> list[int]:
+    return sorted(int(name.removeprefix("write=")) for name in table.names(pattern="write=*"))
+
+
+def _finished(table: Folder) -> list[Write]:
+    markers = (name.split(".", 2) for name in table.names(_MARKERS))
+    done = sorted(Write(int(number), kind, "".join(label)) for number, kind, *label in markers)
+    start = max((at for at, write in enumerate(done) if write.kind == _REPLACE), default=0)
+    return done[start:]
+
+
+def _parts(table: Folder, write: Write) -> list[tuple[str, str]]:
+    """The value and the folder of each partition of a write."""
+    names = table.names(write.folder, "*=*")
+    return [(name.split("=", 1)[1], f"{write.folder}/{name}") for name in names]
+
+
+def _live_parts(table: Folder) -> Iterator[tuple[str, str]]:
+    replaced: set[str] = set()
+    for write in reversed(_finished(table)):
+        parts = _parts(table, write)
+        yield from ((value, folder) for value, folder in parts if value not in replaced)
+        if write.kind == _PARTITIONS:
+            replaced.update(value for value, _ in parts)
+
+
+def superseded(spark: SparkSession, path: str) -> list[str]:
+    """The markers and folders of a table's earlier writes, failed ones too, that no new reader needs."""
+    table = Folder(spark, path)
+    writes = _finished(table)
+    live = {folder.split("/")[0] for _, folder in _live_parts(table)}
+    needed = {write.number for write in writes if write.folder in live or not _parts(table, write)}
+    newest = writes[-1].number if writes else 0
+    numbers = [number for number in _begun(table) if number < newest and number not in needed]
+    markers = [f"{_MARKERS}/{name}" for name in table.names(_MARKERS) if int(name.split(".")[0]) in numbers]
+    return [f"{table.path}/{name}" for name in (*markers, *(f"write={number}" for number in numbers))]
+
+
 class Table:
     """A table with a declared schema, optionally partitioned by a column of dates or plain names."""
 
@@ -91,12 +130,13 @@ class Table:
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The rows as of now, unaffected by later writes. A table never written is empty."""
-        wanted = None if partitions is None else {str(value) for value in partitions}
-        paths = [
-            f"{self.folder.path}/{folder}"
-            for value, folder in self._live_folders()
-            if wanted is None or value in wanted
-        ]
+        if self._partition is None:
+            folders = [write.folder for write in self.writes()]
+        else:
+            wanted = None if partitions is None else {str(value) for value in partitions}
+            parts = _live_parts(self.folder)
+            folders = [folder for value, folder in parts if wanted is None or value in wanted]
+        paths = [f"{self.folder.path}/{folder}" for folder in folders]
         if not paths:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.options(basePath=self.folder.path, **self._format.read_options)
@@ -116,58 +156,27 @@ class Table:
 
     def writes(self) -> list[Write]:
         """The finished writes since the table was last replaced whole, oldest first."""
-        markers = (name.split(".", 2) for name in self.folder.names("_done"))
-        done = sorted(Write(int(number), kind, "".join(label)) for number, kind, *label in markers)
-        start = max((at for at, write in enumerate(done) if write.kind == _REPLACE), default=0)
-        return done[start:]
+        return _finished(self.folder)
 
     def partitions(self) -> list[str]:
         """The table's partition values."""
-        return sorted({value for value, _ in self._live_folders()})
-
-    def superseded(self) -> list[str]:
-        """The folders and markers of earlier writes, failed ones too, that no new reader needs."""
-        newest = max((write.number for write in self.writes()), default=0)
-        used = {folder.split("/")[0] for _, folder in self._live_folders()}
-        numbers = {number for number in self._begun() if number < newest and f"write={number}" not in used}
-        markers = [name for name in self.folder.names("_done") if int(name.split(".")[0]) in numbers]
-        names = [*(f"write={number}" for number in sorted(numbers)), *(f"_done/{name}" for name in markers)]
-        return [f"{self.folder.path}/{name}" for name in names]
-
-    def _begun(self) -> list[int]:
-        names = self.folder.names()
-        return [int(name.removeprefix("write=")) for name in names if name.startswith("write=")]
-
-    def _folders(self, write: Write) -> list[tuple[str, str]]:
-        if self._partition is None:
-            return [("", write.folder)]
-        prefix = f"{self._partition}="
-        names = [name for name in self.folder.names(write.folder) if name.startswith(prefix)]
-        return [(name.removeprefix(prefix), f"{write.folder}/{name}") for name in names]
-
-    def _live_folders(self) -> Iterator[tuple[str, str]]:
-        replaced: set[str] = set()
-        for write in reversed(self.writes()):
-            folders = self._folders(write)
-            yield from ((value, folder) for value, folder in folders if value not in replaced)
-            if write.kind == _PARTITIONS:
-                replaced.update(value for value, _ in folders)
+        return sorted({value for value, _ in _live_parts(self.folder)})
 
     def _write(
         self, rows: DataFrame, kind: str, label: str, partitions: Iterable[object] | None = None
     ) -> None:
-        write = Write(max(self._begun(), default=0) + 1, kind, label)
+        write = Write(max(_begun(self.folder), default=0) + 1, kind, label)
         rows.select(*self.schema.names).write.options(**self._format.write_options).save(
             f"{self.folder.path}/{write.folder}", self._format.name, partitionBy=self._partition
         )
         if partitions is not None:
             named = {str(value) for value in partitions}
-            filled = {value for value, _ in self._folders(write)}
+            filled = {value for value, _ in _parts(self.folder, write)}
             if filled - named:
                 raise ValueError(f"rows lie outside the partitions to replace: {sorted(filled - named)}")
             for value in named - filled:
                 self.folder.make(f"{write.folder}/{self._partition}={value}")
-        self.folder.mark(f"_done/{write.number}.{kind}.{label}".removesuffix("."))
+        self.folder.mark(f"{_MARKERS}/{write.number}.{kind}.{label}".removesuffix("."))
 
 
 def publish(

@@ -90,7 +90,7 @@ class StreamJob(ABC):
         for name in self.inputs:
             rows, path = read_landed(self.spark, tables, name), landed_path(landing, name)
             rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
-            files = sum(entry.endswith(".parquet") for entry in Folder(self.spark, path).names())
+            files = len(Folder(self.spark, path).names(pattern="*.parquet"))
             files_per_batch[name] = max(1, files // batches)
         self.start(landing, files_per_batch=files_per_batch).awaitTermination()
         return self.result()
