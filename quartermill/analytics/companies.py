@@ -8,20 +8,25 @@ one more shared figure and tried again, until the shared figures alone prove the
 that matters is missed, and a ticker's work is bounded by its own number of quarters.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.history.loads import ACTUAL, current_figures
 from quartermill.operators.components import connected_components
+from quartermill.operators.joins import salted_join
 from quartermill.sources.scratch import checkpoint
 
 _FIGURE = ["calendar_qrt", "eps", "revenue"]
+# Joins a group's members with its summary. Most groups are pairs, so summaries get few copies.
+_join_group = partial(salted_join, salt_from="tic", salts=4)
 
 
 def company_groups(loads: DataFrame, min_shared: int = 4) -> DataFrame:
     """Every ticker with ``company_tic``, the first ticker of its company, and ``n_symbols``."""
     profiles = checkpoint(_shared_figures(loads, min_shared))
-    members = profiles.select("tic", F.slice("figures", 1, 0).alias("shared"), F.lit(0).alias("used"))
+    members = profiles.select("tic", F.lit("").alias("shared"), F.lit(0).alias("used"))
     roots = profiles.select(F.col("tic").alias("node"), F.col("tic").alias("root")).limit(0)
     for still_needed in reversed(range(min_shared)):
         members = checkpoint(_unsettled(_split_groups(members, profiles, still_needed), roots))
@@ -31,10 +36,8 @@ def company_groups(loads: DataFrame, min_shared: int = 4) -> DataFrame:
 
     companies = _with_company(loads.select("tic").distinct(), roots)
     sizes = roots.groupBy(F.col("root").alias("company_tic")).count()
-    n_symbols = F.coalesce("count", F.lit(0)) + 1
-    return companies.join(sizes, "company_tic", "left").select(
-        "tic", "company_tic", n_symbols.alias("n_symbols")
-    )
+    sized = _join_group(companies, sizes, ["company_tic"], keep_unmatched=True)
+    return sized.select("tic", "company_tic", (F.coalesce("count", F.lit(0)) + 1).alias("n_symbols"))
 
 
 def _shared_figures(loads: DataFrame, min_shared: int) -> DataFrame:
@@ -43,18 +46,25 @@ def _shared_figures(loads: DataFrame, min_shared: int) -> DataFrame:
         F.col("eps").isNotNull() & (F.col("revenue") > 0)
     )
     holders = reported.groupBy(_FIGURE).agg(F.count("tic").alias("holders"))
+    # Adding zero turns -0.0 into 0.0, so that equal figures are written as equal texts.
+    figure = F.struct("holders", "calendar_qrt", (F.col("eps") + 0.0).alias("eps"), "revenue")
     return (
-        reported.join(holders.where(F.col("holders") > 1), _FIGURE)
+        _join_group(reported, holders.where(F.col("holders") > 1), _FIGURE)
         .groupBy("tic")
-        # Adding zero turns -0.0 into 0.0, so that equal figures are equal structs too.
-        .agg(F.collect_list(F.struct("holders", "calendar_qrt", F.col("eps") + 0.0, "revenue")).alias("figures"))
+        .agg(F.collect_list(figure).alias("figures"))
         .where(F.size("figures") >= min_shared)
-        .withColumn("figures", F.sort_array("figures"))
+        .withColumn("figures", F.transform(F.sort_array("figures"), _as_text))
     )
 
 
+def _as_text(figure: Column) -> Column:
+    """Texts make much cheaper group keys than structs. Encoding keeps the separators unambiguous."""
+    numbers = (figure[name].cast("string") for name in ("eps", "revenue"))
+    return F.concat_ws(",", F.url_encode(figure["calendar_qrt"]), *numbers, F.lit(""))
+
+
 def _split_groups(members: DataFrame, profiles: DataFrame, still_needed: int) -> DataFrame:
-    """Extend each ``shared`` list by every later figure that leaves ``still_needed`` after it."""
+    """Extend what each member has ``shared`` by every later figure that leaves ``still_needed`` after it."""
     used = F.col("used")
     later = F.slice("figures", used + 1, F.size("figures") - used - still_needed)
     return (
@@ -62,7 +72,7 @@ def _split_groups(members: DataFrame, profiles: DataFrame, still_needed: int) ->
         .select("tic", "shared", used, F.posexplode(later).alias("skipped", "figure"))
         .select(
             "tic",
-            F.array_append("shared", F.col("figure")).alias("shared"),
+            F.concat("shared", "figure").alias("shared"),
             (used + F.col("skipped") + 1).alias("used"),
         )
     )
@@ -83,17 +93,14 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
             (F.min("company_tic") != F.max("company_tic")).alias("mixed"),
         )
     )
-    return members.join(groups.where("mixed").drop("mixed"), "shared")
+    return _join_group(members, groups.where("mixed").drop("mixed"), ["shared"])
 
 
 def _proven_links(members: DataFrame, profiles: DataFrame, min_shared: int) -> DataFrame:
     """The members that share enough figures with the first of their group."""
+    pairs = members.select("tic", "first").where(F.col("tic") != F.col("first")).distinct()
     return (
-        members.select("tic", "first")
-        .where(F.col("tic") != F.col("first"))
-        .distinct()
-        .join(profiles, "tic")
-        .join(profiles.toDF("first", "first_figures"), "first")
+        _join_group(pairs.join(profiles, "tic"), profiles.toDF("first", "first_figures"), ["first"])
         .where(F.size(F.array_intersect("figures", "first_figures")) >= min_shared)
         .select("tic", "first")
     )

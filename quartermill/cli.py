@@ -16,7 +16,8 @@ from quartermill.history.wide import WideHistoryFiles
 from quartermill.jobs import imports, migration
 from quartermill.jobs.daily_update import run_daily_update
 from quartermill.jobs.history_stage import HistoryPass, run_backfill
-from quartermill.jobs.ticker_stage import run_subsector_stage, run_ticker_stage
+from quartermill.jobs.subsector_stage import SUBSECTOR_FILE, run_subsector_stage
+from quartermill.jobs.ticker_stage import SECTOR_FILE, run_ticker_stage
 from quartermill.monitoring.loads import FRESH_DAYS, entries_since, last_loads
 from quartermill.parsing import records
 from quartermill.session import build_session
@@ -33,8 +34,6 @@ from quartermill.tickers.snapshots import listed_tickers
 
 logger = logging.getLogger(__name__)
 
-SECTOR_FILE = "sectors.txt"
-SUBSECTOR_FILE = "subsectors.txt"
 STREAMS = {
     "page-ingest": PageIngest,
     "release-alerts": ReleaseAlerts,
@@ -90,6 +89,7 @@ def _history(spark: SparkSession, options: Options) -> HistoryPass:
         snapshot_date=options.date,
         today=options.today,
         window_days=options.window,
+        buckets=options.buckets,
         site=options.site,
     )
     history_pass.run(options.waves)
@@ -126,7 +126,7 @@ def _daily(spark: SparkSession, options: Options) -> None:
 def _merge_loads(spark: SparkSession, options: Options) -> None:
     """Merge the landed earlier loads into the history."""
     loads = read_landed(spark, options.landing, "estimate_history")
-    HistoryTable(spark, options.history).merge_loads(loads)
+    HistoryTable(spark, options.history, options.buckets).merge_loads(loads)
 
 
 def _report(spark: SparkSession, options: Options) -> None:
@@ -179,7 +179,7 @@ def _import_files(spark: SparkSession, options: Options) -> None:
     entries = imports.import_load_log(files, folder).accepted
     migration.adopt_log(entries, LoadLog(spark, options.log))
     history = imports.import_wide_history(files, folder).accepted
-    migration.adopt_history(history, HistoryTable(spark, options.history))
+    migration.adopt_history(history, HistoryTable(spark, options.history, options.buckets))
     imports.import_scraped_text(files, folder)
 
 
@@ -222,6 +222,7 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("snapshots", "history", "log"):
         shared.add_argument(f"--{name}", help=f"default: STORE/{name}")
     shared.add_argument("--date", type=_date, default=today, help="snapshot date; default: today")
+    shared.add_argument("--buckets", type=_whole_number, help="of a new history; default: one per core")
     shared.add_argument("--site", default=urls.SITE, help="start of the pages' addresses")
 
     parser = argparse.ArgumentParser(prog="quartermill", description=quartermill.__doc__)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.history.loads import METRICS, current_figures
+from quartermill.operators.joins import salted_join
 from quartermill.operators.ordering import with_running_total
 from quartermill.tickers.snapshots import with_sector
 
@@ -20,21 +21,25 @@ def summary(loads: DataFrame, tickers: DataFrame) -> DataFrame:
     # A ticker lies in one sector, so the sectors' distinct counts add up to the total's.
     members = with_sector(loads.select("tic").distinct(), tickers)
     members = members.groupBy("sector").agg(F.count("*").alias("n_tickers"))
-    parts = lines.unionByName(members, allowMissingColumns=True)
+    # This row counts nothing, but gives even an empty history its total.
+    nothing = loads.sparkSession.range(1, numPartitions=1).drop("id")
+    parts = (
+        lines.unionByName(members, allowMissingColumns=True)
+        .withColumn("sector", F.explode(F.array("sector", F.lit(None))))
+        .unionByName(nothing, allowMissingColumns=True)
+    )
 
     def total(name: str) -> Column:
         return F.coalesce(F.sum(name), F.lit(0))
 
-    counts = [
+    return parts.groupBy("sector").agg(
         total("n_tickers").alias("n_tickers"),
         F.count_distinct("calendar_qrt").alias("n_quarters"),
         F.count_distinct("source").alias("n_sources"),
         *(total(name).alias(name) for name in ("n_rows", "n_eps", "n_revenue")),
         F.count_distinct("calendar_qrt", "source").alias("wide_rows"),
         (total("n_tickers") * 3).alias("wide_columns"),
-    ]
-    overall = parts.agg(*counts)
-    return parts.groupBy("sector").agg(*counts).unionByName(overall, allowMissingColumns=True)
+    )
 
 
 def _exact_quantile(share: float) -> Column:
@@ -67,7 +72,7 @@ def profile(loads: DataFrame) -> DataFrame:
     means = ranked.groupBy(*group).agg(F.try_divide(F.sum(value * weight), n_values).alias("mean"))
     squares = F.sum(weight * (value - F.col("mean")) ** 2)
     return (
-        ranked.join(means, list(group))
+        salted_join(ranked, means, group, salt_from="value")
         .groupBy(*group)
         .agg(
             n_values.alias("n_values"),

@@ -1,0 +1,70 @@
+"""The sub-sector stage: which tickers of each sub-sector have yet to report."""
+
+import datetime as dt
+import logging
+from collections.abc import Collection
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from quartermill.functions import urls
+from quartermill.parsing.fetches import fetched_on
+from quartermill.parsing.listings import OPEN_ROWS, daily_pages, daily_tickers
+from quartermill.parsing.sector_lists import subsector_tree
+from quartermill.sources.landing import read_landed, read_list_file
+from quartermill.sources.scratch import checkpoint
+from quartermill.tickers.snapshots import ticker_counts
+
+logger = logging.getLogger(__name__)
+
+SUBSECTOR_FILE = "subsectors.txt"
+
+
+class SubSectorRun(NamedTuple):
+    """The tickers with open reports, their ``counts``, and the pages that gave nothing."""
+
+    tickers: DataFrame
+    counts: DataFrame
+    bad_pages: DataFrame
+
+
+def run_subsector_stage(
+    spark: SparkSession,
+    *,
+    landing: str,
+    sector_file: str,
+    days: Collection[dt.date] | None = None,
+    site: str = urls.SITE,
+) -> SubSectorRun:
+    """List the tickers that have yet to report, per day and ``sector.sub-sector``.
+
+    Unlike in the ticker stage, a bad page costs only its own rows.
+    """
+    pairs = subsector_tree(read_list_file(spark, landing, sector_file)).select(
+        "sector", F.explode("sub_sectors").alias("sub_sector")
+    )
+    listings = pairs.select(
+        F.concat_ws(".", "sector", "sub_sector").alias("section"),
+        urls.sub_sector_listing("sector", "sub_sector", site).alias("listing"),
+    ).distinct()
+    fetches = fetched_on(read_landed(spark, landing, "sector_pages"), days)
+    pages = checkpoint(daily_pages(fetches, listings, listings.count(), OPEN_ROWS))
+
+    # A ticker has at most one row per line of the hand-kept list.
+    repeated = F.count("*").over(Window.partitionBy("snapshot_date", "tic")) > 1
+    tickers = daily_tickers(pages).withColumnRenamed("section", "sect_subsect")
+    run = SubSectorRun(
+        tickers=tickers.withColumn("tic_repeated", repeated),
+        counts=ticker_counts(tickers, by="sect_subsect"),
+        bad_pages=pages.where(F.col("problem").isNotNull()).drop("rows"),
+    )
+    _report(run)
+    return run
+
+
+def _report(run: SubSectorRun) -> None:
+    for row in run.counts.orderBy("snapshot_date", F.asc_nulls_last("sect_subsect")).collect():
+        logger.info("%s %s: %d tickers", row.snapshot_date, row.sect_subsect or "in total", row.n_tickers)
+    for day, problem, count in sorted(run.bad_pages.groupBy("snapshot_date", "problem").count().collect()):
+        logger.warning("%s: %d sub-sector pages %s", day, count, problem)

@@ -5,23 +5,25 @@ import logging
 from collections.abc import Collection
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.functions import urls
 from quartermill.functions.arrays import array_literal
 from quartermill.monitoring.loads import entries_since, with_success_since
 from quartermill.parsing.fetches import fetch_date, fetched_on
-from quartermill.parsing.listings import ALL_ROWS, OPEN_ROWS, daily_pages, daily_tickers
-from quartermill.parsing.sector_lists import sector_slugs, subsector_tree
+from quartermill.parsing.listings import ALL_ROWS, daily_pages, daily_tickers
+from quartermill.parsing.sector_lists import sector_slugs
 from quartermill.sources.dated_store import DatedStore
 from quartermill.sources.landing import read_landed, read_list_file
 from quartermill.sources.load_log import TICKER_LOAD, LoadLog
 from quartermill.sources.scratch import checkpoint
-from quartermill.tickers.snapshots import ticker_counts, with_line_ids
+from quartermill.tickers.snapshots import with_line_ids
 
 logger = logging.getLogger(__name__)
 
+SECTOR_FILE = "sectors.txt"
+
 
 class TickerRun(NamedTuple):
     """How one day's run went. ``problem`` says why it failed as a whole, if it did."""
@@ -47,26 +49,21 @@ def run_ticker_stage(
     A snapshot with a sector or a page missing would look like delistings, so such a day fails as a
     whole: it gets one log entry without a ticker, and no snapshot. All days share one plan.
     """
-    listings = (
-        sector_slugs(read_list_file(spark, landing, sector_file))
-        .select(F.col("slug").alias("section"), urls.sector_listing("slug", site).alias("listing"))
-        .distinct()
-    )
+    sectors = read_list_file(spark, landing, sector_file)
     fetches = fetched_on(read_landed(spark, landing, "sector_pages"), days)
     if days is None:
         days = [row[0] for row in fetches.select(fetch_date()).distinct().collect()]
     if not days:
         return []
-    pages = checkpoint(daily_pages(fetches, listings, ALL_ROWS))
-    problems = _day_problems(pages, days, listings.count())
-    good_days = [day for day in days if day not in problems]
-
-    lines = daily_tickers(pages.where(F.col("snapshot_date").isin(good_days)))
-    store = DatedStore(spark, snapshot_folder)
-    store.write_dates(with_line_ids(lines.withColumnRenamed("section", "sector"), "sector", "tic"), good_days)
 
-    tickers = store.read_dates(good_days).select(F.col("snapshot_date").alias("day"), "tic").distinct()
-    log = LoadLog(spark, log_path)
+    store, log = DatedStore(spark, snapshot_folder), LoadLog(spark, log_path)
+    try:
+        problems = _write_snapshots(fetches, sectors, days, store, site)
+    except Exception as error:
+        log.record(TICKER_LOAD, _failures(spark, dict.fromkeys(days, str(error))))
+        raise
+    written = store.read_dates(day for day in days if day not in problems)
+    tickers = written.select(F.col("snapshot_date").alias("day"), "tic").distinct()
     log.record(TICKER_LOAD, tickers.unionByName(_failures(spark, problems), allowMissingColumns=True))
 
     counts = _logged_counts(tickers, entries_since(log.read(), min(days)))
@@ -79,6 +76,22 @@ def run_ticker_stage(
     return runs
 
 
+def _write_snapshots(
+    fetches: DataFrame, sectors: DataFrame, days: Collection[dt.date], store: DatedStore, site: str
+) -> dict[dt.date, str]:
+    """Store the snapshots of the sound days, and return the problems of the others."""
+    address = urls.sector_listing("slug", site).alias("listing")
+    listings = sector_slugs(sectors).select(F.col("slug").alias("section"), address).distinct()
+    n_sectors = listings.count()
+    pages = checkpoint(daily_pages(fetches, listings, n_sectors, ALL_ROWS))
+    problems = _day_problems(pages, days, n_sectors)
+
+    sound_days = [day for day in days if day not in problems]
+    lines = daily_tickers(pages.where(F.col("snapshot_date").isin(sound_days)))
+    store.write_dates(with_line_ids(lines.withColumnRenamed("section", "sector"), "sector", "tic"), sound_days)
+    return problems
+
+
 def _day_problems(pages: DataFrame, days: Collection[dt.date], n_sectors: int) -> dict[dt.date, str]:
     """Why each failed day failed."""
     per_day = pages.groupBy("snapshot_date").agg(
@@ -94,7 +107,7 @@ def _day_problems(pages: DataFrame, days: Collection[dt.date], n_sectors: int) -
 def _failures(spark: SparkSession, problems: dict[dt.date, str]) -> DataFrame:
     rows = [{"day": day, "problem": problem} for day, problem in problems.items()]
     one_row = spark.range(1, numPartitions=1)
-    return one_row.select(F.inline(array_literal(rows, "struct<day: date, problem: string>")))
+    return one_row.select(F.inline(array_literal(rows, "struct<day: date, tic: string, problem: string>")))
 
 
 def _logged_counts(tickers: DataFrame, log: DataFrame) -> dict[dt.date, list[int]]:
@@ -103,52 +116,3 @@ def _logged_counts(tickers: DataFrame, log: DataFrame) -> dict[dt.date, list[int
     checked = with_success_since(tickers, log, TICKER_LOAD, start, "ok")
     per_day = checked.groupBy("day").agg(F.count_if("ok"), F.count_if(~F.col("ok")))
     return {day: counts for day, *counts in per_day.collect()}
-
-
-class SubSectorRun(NamedTuple):
-    """The tickers with open reports, their ``counts``, and the pages that gave nothing."""
-
-    tickers: DataFrame
-    counts: DataFrame
-    bad_pages: DataFrame
-
-
-def run_subsector_stage(
-    spark: SparkSession,
-    *,
-    landing: str,
-    sector_file: str,
-    days: Collection[dt.date] | None = None,
-    site: str = urls.SITE,
-) -> SubSectorRun:
-    """List the tickers that have yet to report, per day and ``sector.sub-sector``.
-
-    Unlike in the ticker stage, a bad page costs only its own rows.
-    """
-    pairs = subsector_tree(read_list_file(spark, landing, sector_file)).select(
-        "sector", F.explode("sub_sectors").alias("sub_sector")
-    )
-    listings = pairs.select(
-        F.concat_ws(".", "sector", "sub_sector").alias("section"),
-        urls.sub_sector_listing("sector", "sub_sector", site).alias("listing"),
-    ).distinct()
-    fetches = fetched_on(read_landed(spark, landing, "sector_pages"), days)
-    pages = checkpoint(daily_pages(fetches, listings, OPEN_ROWS))
-
-    # A ticker has at most one row per line of the hand-kept list.
-    repeated = F.count("*").over(Window.partitionBy("snapshot_date", "tic")) > 1
-    tickers = daily_tickers(pages).withColumnRenamed("section", "sect_subsect")
-    run = SubSectorRun(
-        tickers=tickers.withColumn("tic_repeated", repeated),
-        counts=ticker_counts(tickers, by="sect_subsect"),
-        bad_pages=pages.where(F.col("problem").isNotNull()).drop("rows"),
-    )
-    _report(run)
-    return run
-
-
-def _report(run: SubSectorRun) -> None:
-    for row in run.counts.orderBy("snapshot_date", F.asc_nulls_last("sect_subsect")).collect():
-        logger.info("%s %s: %d tickers", row.snapshot_date, row.sect_subsect or "in total", row.n_tickers)
-    for day, problem, count in sorted(run.bad_pages.groupBy("snapshot_date", "problem").count().collect()):
-        logger.warning("%s: %d sub-sector pages %s", day, count, problem)

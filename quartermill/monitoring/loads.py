@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quartermill.functions.text import null_if_empty, squeeze
 from quartermill.functions.times import moment, time_slot
 from quartermill.operators.intervals import count_marks_near
+from quartermill.operators.joins import salted_join
 from quartermill.operators.ordering import SLOT_WIDTH
 from quartermill.sources.load_log import (
     CURRENT_LOAD,
@@ -207,7 +208,8 @@ def error_reasons(log: DataFrame) -> DataFrame:
     at_least_as_many = F.sum("count").over(Window.partitionBy("stage").orderBy(F.desc("n_errors")))
     rank = (at_least_as_many - F.col("count") + 1).cast("int").alias("reason_rank")
     ranks = reasons.groupBy("stage", "n_errors").count().select("stage", "n_errors", rank)
-    return reasons.join(ranks, ["stage", "n_errors"]).select(*reasons.columns, "reason_rank")
+    ranked = salted_join(reasons, ranks, ["stage", "n_errors"], salt_from="reason")
+    return ranked.select(*reasons.columns, "reason_rank")
 
 
 def unreconciled(

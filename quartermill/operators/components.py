@@ -7,8 +7,12 @@ grows with the logarithm of a chain's length, and no step adds edges.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quartermill.operators.joins import salted_join
 from quartermill.sources.scratch import checkpoint
 
+# The lookups are as large as the links, so they get few copies.
+_SALTS = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map every ``node`` to ``root``, the least node that ``edges`` connect it with.
@@ -32,17 +36,15 @@ def _least_roots(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every link at the least neighbour of its smaller end."""
     onward = _least_roots(links).withColumnRenamed("node", "root")
-    return links.join(onward, "root", "left").select(
-        "node", F.coalesce("least", "root").alias("root")
-    )
+    joined = salted_join(links, onward, ["root"], salt_from="node", keep_unmatched=True, salts=_SALTS)
+    return joined.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and all its smaller neighbours at the least of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return links.join(_least_roots(links), "node").select(
-        moved.alias("node"), F.col("least").alias("root")
-    )
+    joined = salted_join(links, _least_roots(links), ["node"], salt_from="root", salts=_SALTS)
+    return joined.select(moved.alias("node"), F.col("least").alias("root"))
 
 
 def _only_stars(links: DataFrame) -> bool:

@@ -3,7 +3,7 @@
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quartermill.functions.times import duration, time_slot
@@ -12,6 +12,13 @@ from quartermill.functions.times import duration, time_slot
 _ENTERS, _LOOKS, _LEAVES = range(3)
 
 
+def _step(slot: Column, at: Column, turn: int) -> Column:
+    change = {_ENTERS: 1, _LOOKS: 0, _LEAVES: -1}[turn]
+    return F.struct(
+        slot.alias("slot"), at.alias("at"), F.lit(turn).alias("turn"), F.lit(change).alias("change")
+    )
+
+
 def count_marks_near(
     points: DataFrame,
     marks: DataFrame,
@@ -31,28 +38,15 @@ def count_marks_near(
     reach = before + after
     at = F.col(time)
     slot = time_slot(at, reach)
-    steps = [
-        (slot, at, _ENTERS, 1),
-        (slot + 1, at, _ENTERS, 1),
-        (slot + 1, at + duration(reach), _LEAVES, -1),
-    ]
-    step_structs = [
-        F.struct(where.alias("slot"), when.alias("at"), F.lit(turn).alias("turn"), F.lit(change).alias("change"))
-        for where, when, turn, change in steps
-    ]
-    details = [name for name in marks.columns if name not in (key, time)]
-    changes = marks.select(
-        key, F.struct(time, *details).alias("mark"), F.inline(F.array(*step_structs))
+    steps = F.array(
+        _step(slot, at, _ENTERS),
+        _step(slot + 1, at, _ENTERS),
+        _step(slot + 1, at + duration(reach), _LEAVES),
     )
+    details = [name for name in marks.columns if name not in (key, time)]
+    changes = marks.select(key, F.struct(time, *details).alias("mark"), F.inline(steps))
     far_end = at + duration(after)
-    looks = points.select(
-        key,
-        time,
-        time_slot(far_end, reach).alias("slot"),
-        far_end.alias("at"),
-        F.lit(_LOOKS).alias("turn"),
-        F.lit(0).alias("change"),
-    )
+    looks = points.select(key, time, F.inline(F.array(_step(time_slot(far_end, reach), far_end, _LOOKS))))
     so_far = Window.partitionBy(key, "slot").orderBy("at", "turn")
     return (
         looks.unionByName(changes, allowMissingColumns=True)

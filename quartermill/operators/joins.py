@@ -1,10 +1,16 @@
-"""A lookup join for rows whose key may be hot."""
+"""Lookup joins for rows whose key may be hot.
+
+Adaptive execution cannot split a hot key when the other side comes straight from an aggregation on
+that key, which is how most lookups here are made. These joins do not depend on it.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 50_000
+
 
 def salted_join(
     rows: DataFrame,
@@ -24,3 +30,12 @@ def salted_join(
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     how = "left" if keep_unmatched else "inner"
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def sized_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, lookup_rows: int, salt_from: str
+) -> DataFrame:
+    """Broadcast a ``lookup`` whose counted ``lookup_rows`` are few, and salt the join otherwise."""
+    if lookup_rows <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(keys))
+    return salted_join(rows, lookup, keys, salt_from=salt_from)

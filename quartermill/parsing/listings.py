@@ -10,6 +10,7 @@ from quartermill.functions.arrays import first_per_value
 from quartermill.functions.html import extract_html
 from quartermill.functions.markup import Find
 from quartermill.functions.text import replace
+from quartermill.operators.joins import sized_join
 from quartermill.operators.picking import first_per_key
 from quartermill.parsing.fetches import FETCH_ORDER, fetch_date, is_usable
 
@@ -85,23 +86,25 @@ def listing_rows(fetches: DataFrame, row_classes: Sequence[str] = ALL_ROWS) -> D
     )
 
 
-def daily_pages(fetches: DataFrame, listings: DataFrame, row_classes: Sequence[str]) -> DataFrame:
+def daily_pages(
+    fetches: DataFrame, listings: DataFrame, n_listings: int, row_classes: Sequence[str]
+) -> DataFrame:
     """Each day's newest usable copy of every page of the wanted listings, parsed.
 
-    ``listings`` has a ``section`` name and the ``listing`` address. Returns ``snapshot_date``,
-    ``section``, ``url``, ``fetch_id``, ``rows`` and ``problem``: ``unavailable`` if no fetch of
-    that day was usable, ``malformed``, or null.
+    Each of the ``n_listings`` rows of ``listings`` has a ``section`` name and a ``listing`` address.
+    Returns ``snapshot_date``, ``section``, ``url``, ``fetch_id``, ``rows`` and ``problem``:
+    ``unavailable`` if no fetch of that day was usable, ``malformed``, or null.
     """
+    addressed = fetches.withColumn("listing", urls.listing_of("url"))
     copy = F.when(is_usable("html"), F.struct(*FETCH_ORDER, "html"))
     newest = (
-        fetches.withColumn("listing", urls.listing_of("url"))
-        .join(listings, "listing")
+        sized_join(addressed, listings, ["listing"], lookup_rows=n_listings, salt_from="fetch_id")
         .groupBy(fetch_date().alias("snapshot_date"), "section", "url")
         .agg(F.max(copy).alias("copy"))
         .select("snapshot_date", "section", "url", "copy.fetch_id", "copy.html")
     )
     problem = F.when(F.col("fetch_id").isNull(), "unavailable").when(F.col("malformed"), "malformed")
-    return parse_listings(newest, row_classes).withColumn("problem", problem).drop("malformed")
+    return parse_listings(newest, row_classes).withColumn("problem", problem).drop("malformed", "n_shown")
 
 
 def daily_tickers(pages: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from quartermill.history.loads import KEY, METRICS
 from quartermill.history.table import HistoryTable
 from quartermill.jobs.daily_update import run_daily_update
 from quartermill.jobs.history_stage import HistoryPass, run_backfill
-from quartermill.jobs.ticker_stage import run_subsector_stage, run_ticker_stage
+from quartermill.jobs.subsector_stage import SUBSECTOR_FILE, run_subsector_stage
+from quartermill.jobs.ticker_stage import SECTOR_FILE, run_ticker_stage
 from quartermill.plans import sql_parts as sql
 from quartermill.plans.inputs import SNAPSHOT_DATE, Workspace
 from quartermill.sources.dated_store import DatedStore
@@ -44,7 +45,7 @@ merged AS (
 
 
 def ticker_snapshot_job(
-    spark: SparkSession, landing: str, sector_file: str = cli.SECTOR_FILE
+    spark: SparkSession, landing: str, sector_file: str = SECTOR_FILE
 ) -> DataFrame:
     """Run the ticker stage for every day with pages: the snapshots, and a row per failed day."""
     space = Workspace(spark, landing)
@@ -64,7 +65,7 @@ def ticker_snapshot_job(
 
 
 def subsector_ticker_job(
-    spark: SparkSession, landing: str, sector_file: str = cli.SUBSECTOR_FILE
+    spark: SparkSession, landing: str, sector_file: str = SUBSECTOR_FILE
 ) -> DataFrame:
     """Run the sub-sector stage for every day with pages: the tickers that have yet to report."""
     return run_subsector_stage(spark, landing=landing, sector_file=sector_file).tickers

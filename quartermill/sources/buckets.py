@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from quartermill.sources.tables import PARQUET, FileFormat, Table
 
+MIN_BUCKETS = 8
+
 
 class BucketedTable:
     """A table partitioned by a hash of the expression ``key``.
@@ -32,7 +34,7 @@ class BucketedTable:
         stored = self.table.partitions()
         if stored:
             buckets = int(stored[0].split("-of-")[1])
-        self._buckets = buckets or spark.sparkContext.defaultParallelism
+        self._buckets = buckets or max(spark.sparkContext.defaultParallelism, MIN_BUCKETS)
         self._key = key
 
     def bucket(self) -> Column:

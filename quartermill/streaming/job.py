@@ -66,13 +66,7 @@ class StreamJob(ABC):
         every: str | None = None,
     ) -> StreamingQuery:
         """Process what has landed and stop, or keep looking ``every`` interval (``"5 minutes"``)."""
-        streams = []
-        for name in self.inputs:
-            reader = self.spark.readStream.schema(LANDED[name])
-            if files_per_batch and name in files_per_batch:
-                reader = reader.option("maxFilesPerTrigger", files_per_batch[name])
-            # By default Spark skips files a week older than the newest it has seen.
-            streams.append(reader.option("maxFileAge", "36500d").parquet(landed_path(landing, name)))
+        streams = [self._follow(landing, name, (files_per_batch or {}).get(name)) for name in self.inputs]
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)
@@ -94,3 +88,11 @@ class StreamJob(ABC):
             files_per_batch[name] = max(1, files // batches)
         self.start(landing, files_per_batch=files_per_batch).awaitTermination()
         return self.result()
+
+    def _follow(self, landing: str, name: str, files_per_batch: int | None) -> DataFrame:
+        # By default Spark skips files that are a week older than the newest it has seen.
+        reader = self.spark.readStream.schema(LANDED[name]).option("maxFileAge", "36500d")
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        # A stream accepts a single file in place of a folder only as a glob, hence the braces.
+        return reader.parquet(landed_path(landing, f"{{{name}}}"))

@@ -54,11 +54,19 @@ class PageIngest(StreamJob):
         return super().result().drop("precedence")
 
 
-def _distinct_fetches(fetches: DataFrame) -> DataFrame:
-    """Each fetch once across all batches. The state holds ids only, never page text."""
-    return fetches.select(
-        *FETCH_ORDER, "tic", is_usable("table_text").alias("usable"), is_not_found().alias("absent")
-    ).dropDuplicates(["fetch_id"])
+def _first_deliveries(fetches: DataFrame) -> DataFrame:
+    """Each fetch once, in the batch that first brings it. Needs the ``update`` output mode.
+
+    A streaming ``dropDuplicates`` would send every copy of a fetch to one task. An aggregation
+    merges copies before the shuffle; a fetch is new while it has been seen at only one batch time.
+    """
+    outcome = (is_usable("table_text").alias("usable"), is_not_found().alias("absent"))
+    return (
+        fetches.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*FETCH_ORDER, "tic", *outcome)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("new"))
+        .where("new")
+    )
 
 
 class FetchHealth(StreamJob):
@@ -72,21 +80,18 @@ class FetchHealth(StreamJob):
     output_mode = "update"
 
     def prepare(self, fetches: DataFrame) -> DataFrame:
-        return (
-            _distinct_fetches(fetches)
-            .groupBy(F.window("fetched_at", "1 hour", "15 minutes"))
-            .agg(
-                F.count("*").alias("n_fetches"),
-                F.count_if("usable").alias("n_usable"),
-                F.count_if("absent").alias("n_not_found"),
-                F.count_if(~F.col("usable") & ~F.col("absent")).alias("n_failed"),
-            )
-            .withColumn("window_start", F.col("window.start"))
-            .drop("window")
+        usable, absent = F.col("usable"), F.col("absent")
+        return _first_deliveries(fetches).select(
+            F.window("fetched_at", "1 hour", "15 minutes")["start"].alias("window_start"),
+            F.lit(1).cast("long").alias("n_fetches"),
+            usable.cast("long").alias("n_usable"),
+            absent.cast("long").alias("n_not_found"),
+            (~usable & ~absent).cast("long").alias("n_failed"),
         )
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, ["window_start"], ["n_fetches"])
+        counts = (F.sum(name).alias(name) for name in rows.columns if name != "window_start")
+        return rows.groupBy("window_start").agg(*counts)
 
 
 class FetchSessions(StreamJob):
@@ -101,10 +106,11 @@ class FetchSessions(StreamJob):
         "tic string, started_at timestamp_ntz, ended_at timestamp_ntz, "
         "n_fetches bigint, n_usable bigint"
     )
+    output_mode = "update"
     gap = dt.timedelta(minutes=10)
 
     def prepare(self, fetches: DataFrame) -> DataFrame:
-        return _distinct_fetches(fetches).select(
+        return _first_deliveries(fetches).select(
             "tic",
             F.col("fetched_at").alias("started_at"),
             F.col("fetched_at").alias("ended_at"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quartermill.operators.components import connected_components
 from quartermill.operators.intervals import count_marks_near, merge_spans
-from quartermill.operators.joins import salted_join
+from quartermill.operators.joins import MAX_BROADCAST_ROWS, salted_join, sized_join
 from quartermill.operators.ordering import with_previous, with_running_total
 from quartermill.operators.picking import first_per_key, last_per_key
 from tests.support import assert_same, at, frame
@@ -76,6 +76,15 @@ def test_salted_join_equals_a_plain_one(spark, keep_unmatched):
     assert_same(salted, rows.join(lookup, "key", "left" if keep_unmatched else "inner"))
 
 
+@pytest.mark.parametrize(("size", "hinted"), [(MAX_BROADCAST_ROWS, True), (MAX_BROADCAST_ROWS + 1, False)])
+def test_sized_join_broadcasts_only_up_to_its_bound(spark, capsys, size, hinted):
+    rows, lookup = frame(spark, events(5), EVENTS), frame(spark, [("h", 1)], "key string, extra int")
+    joined = sized_join(rows, lookup, ["key"], lookup_rows=size, salt_from="id")
+    joined.explain("extended")
+    assert ("strategy=broadcast" in capsys.readouterr().out) == hinted
+    assert_same(joined, rows.join(lookup, "key"))
+
+
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     chain = random.Random(6).sample(range(300), 300)
     edges = [*itertools.pairwise(chain), *((999, leaf) for leaf in range(500, 600))]

@@ -99,6 +99,14 @@ def test_ticker_stage_writes_logs_and_reports(site, caplog):
     assert "2024-05-07: 12 loaded, 0 failed" in caplog.text and "1 pages unavailable" in caplog.text
 
 
+def test_a_crash_of_the_ticker_stage_is_logged(site, tmp_path):
+    (tmp_path / "landing" / "sector_pages.parquet" / "torn.parquet").write_text("a torn file, made up")
+    with pytest.raises(Exception, match="torn.parquet"):
+        site.command("tickers")
+    assert site.logged("tic_load", "tic_name", "status") == [(None, "ERROR")]
+    assert site.snapshots.dates() == []
+
+
 def test_the_sector_list_may_be_a_file(site, tmp_path):
     (tmp_path / "mine.txt").write_text("Tidal Power")
     site.command("tickers", "--sector-file", tmp_path / "mine.txt", date=MAY_8)

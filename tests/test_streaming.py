@@ -68,6 +68,12 @@ def test_a_replay_runs_in_several_batches(spark, awkward_tables, tmp_path):
     assert len(list((tmp_path / "progress" / "commits").glob("[0-9]*"))) == 4
 
 
+def test_a_table_may_be_a_single_file(spark, sample_tables, tmp_path):
+    job = TickerMaster(spark, str(tmp_path))
+    job.start(sample_tables).awaitTermination()
+    assert_matches_sql(job.result(), sample_tables, JOBS[TickerMaster])
+
+
 def test_a_late_fetch_joins_two_sessions(deliver):
     apart = deliver(FetchSessions, metric_pages=[fetch(1, "2024-05-03 10:00"), fetch(2, "2024-05-03 10:18")])
     assert apart.result().count() == 2
