@@ -88,7 +88,8 @@ def _write_snapshots(
 
     sound_days = [day for day in days if day not in problems]
     lines = daily_tickers(pages.where(F.col("snapshot_date").isin(sound_days)))
-    store.write_dates(with_line_ids(lines.withColumnRenamed("section", "sector"), "sector", "tic"), sound_days)
+    numbered = with_line_ids(lines.withColumnRenamed("section", "sector"), "sector", "tic")
+    store.write_dates(numbered, sound_days)
     return problems
 
 

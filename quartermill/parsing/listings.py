@@ -9,7 +9,7 @@ from quartermill.functions import urls
 from quartermill.functions.arrays import first_per_value
 from quartermill.functions.html import extract_html
 from quartermill.functions.markup import Find
-from quartermill.functions.text import replace
+from quartermill.functions.text import null_if_empty, replace
 from quartermill.operators.joins import sized_join
 from quartermill.operators.picking import first_per_key
 from quartermill.parsing.fetches import FETCH_ORDER, fetch_date, is_usable
@@ -58,7 +58,7 @@ def parse_listings(pages: DataFrame, row_classes: Sequence[str] = ALL_ROWS) -> D
     symbol, or a kept row's quarter or real date. ``n_shown`` counts the rows, repeats included.
     """
     found = pages.withColumn("found", extract_html(F.col("html"), _page_layout(row_classes)))
-    year = F.get(F.split(_one_line(F.col("found.season")), " "), 1)
+    year = null_if_empty(F.get(F.split(_one_line(F.col("found.season")), " "), 1))
     rows = first_per_value(F.sort_array(F.transform("found.rows", _typed_row)), "tic")
     malformed = (
         F.col("year").isNull()

@@ -66,8 +66,8 @@ class LineStore:
 
     def read(self, store: str) -> DataFrame:
         """The lines of one store in order. Raises ``FileNotFoundError`` if it does not exist."""
-        bucket = self._files.buckets_of(self._spark.range(1).select(F.url_encode(F.lit(store)).alias("value")))
-        entries = _decode(self._files.read(bucket)).where(F.col("store") == store)
+        name = self._spark.range(1).select(F.url_encode(F.lit(store)).alias("value"))
+        entries = _decode(self._files.read(self._files.buckets_of(name))).where(F.col("store") == store)
         if entries.isEmpty():
             raise FileNotFoundError(f"there is no text store named {store!r}")
         return self._stripped(entries).orderBy("line_no")

@@ -11,7 +11,9 @@ import random
 from tests.support import at, day
 
 SITE = "https://estimates.example"
-TICKERS = ["AAA", "aaa", " AAA", "BRK-B", "NA", "NULL", "004250", "1E5", "É", "😀", "ﬁ", 'Q,"R', "L\nF", "", "a`b.c"]
+TICKERS = [
+    "AAA", "aaa", " AAA", "BRK-B", "NA", "NULL", "004250", "1E5", "É", "😀", "ﬁ", 'Q,"R', "L\nF", "", "a`b.c"
+]
 TICKERS += [f"T{number}" for number in range(12)]
 SECTORS = ["quarries", "café-&-co", "tidal-power", "odd/sector=%1", "unknown", ""]
 LABELS = ["FQ1 ‘24"] * 6 + ["FQ4 ‘23", "FQ2 ‘24", "FQ1 ‘00"]
@@ -32,7 +34,9 @@ def table_text(header, *body):
 
 def listing_row(tic, reports="May 7\n<small>BMO</small>", label="FQ1 &lsquo;24", kind="opened"):
     cells = {"symbol": tic, "reports": reports, "quarter": label}
-    inner = "".join(f'<div class="td {name}">{text}</div>' for name, text in cells.items() if text is not None)
+    inner = "".join(
+        f'<div class="td {name}">{text}</div>' for name, text in cells.items() if text is not None
+    )
     return f"<a class='linked-row {kind}'>{inner}</a>"
 
 
@@ -64,7 +68,9 @@ class _Maker:
         return self.pick(rare if self.random.random() < share else usual)
 
     def moment(self, days=("2024-05-02", "2024-05-03", "2024-05-04")):
-        offsets = [0, 0, -0.001, 0.001, 1, 20, 40, 59.999, 60, 60.001, -600, 600, 599.999, 900, 900.001, 57600]
+        offsets = [
+            0, 0, -0.001, 0.001, 1, 20, 40, 59.999, 60, 60.001, -600, 600, 599.999, 900, 900.001, 57600
+        ]
         return at(self.pick(days)) + dt.timedelta(seconds=self.pick(offsets))
 
     def delivered(self, rows, first_id=2**32):
@@ -75,7 +81,9 @@ class _Maker:
 
     def ticker_snapshots(self):
         lines = [(day("2024-04-25"), None, None, None, "quarries", None)]
-        dates = ["2024-03-28", "2024-03-29", "2024-04-01", "2024-04-30", "2024-05-02", "2024-05-06", "2024-05-08"]
+        dates = [
+            "2024-03-28", "2024-03-29", "2024-04-01", "2024-04-30", "2024-05-02", "2024-05-06", "2024-05-08"
+        ]
         for tic in TICKERS:
             usual = (self.pick([day("2024-05-03"), day("2024-05-06"), day("2024-05-09")]), self.pick(SECTORS))
             for date in dates:
@@ -117,10 +125,12 @@ class _Maker:
         rows = [(self.moment(), "AAA", f"{SITE}/other", 200, text, "") for text in ("", "\n", "EPS FQ1 '24")]
         for tic in TICKERS[:-2]:
             for _ in range(14):
-                url = metric_url(tic, self.label_of[tic], self.pick([6, 18, 66]), self.pick(["eps", "revenue"]))
+                url = metric_url(
+                    tic, self.label_of[tic], self.pick([6, 18, 66]), self.pick(["eps", "revenue"])
+                )
                 line_end = self.mostly(["\n"], ["\r\n"])
                 text = line_end.join(map(" ".join, self.table_rows())) + self.pick(["", line_end])
-                crumbs = ["Quarries » Salt", " CAFÉ & Co\t» A » B", "Tidal Power", "»", "", None]
+                crumbs = ["Quarries » Salt", "\u00a0CAFÉ & Co\t» A » B", "Tidal Power", "»", "", None]
                 rows.append(
                     (
                         self.moment(),
@@ -139,13 +149,17 @@ class _Maker:
             page = release_page(*self.table_rows(fault=0.15))
             odd = [None, "", page.replace("breadcrumb", "x"), f"<!--{page}-->", page.replace("</td>", "")]
             status = self.mostly([200], [404, None], 0.1)
-            rows.append((self.moment(["2024-05-08", "2024-05-09"]), tic, SITE, status, self.mostly([page], odd)))
+            rows.append(
+                (self.moment(["2024-05-08", "2024-05-09"]), tic, SITE, status, self.mostly([page], odd))
+            )
         return self.delivered(rows)
 
     def listing(self, fault):
         reports = ["May 7\nBMO", "Jun 07<small>AMC</small>", "Feb 29\nTBA"]
         rows = [
-            listing_row(self.pick(TICKERS), self.pick(reports), kind=self.mostly(["opened", "closed"], ["hidden"]))
+            listing_row(
+                self.pick(TICKERS), self.pick(reports), kind=self.mostly(["opened", "closed"], ["hidden"])
+            )
             for _ in range(self.pick([0, 3, 12]))
         ]
         rows += [f"<!-- {listing_row('COMMENT')} -->", f'<script>"{listing_row("SCRIPT")}"</script>']
@@ -163,7 +177,10 @@ class _Maker:
     def sector_pages(self):
         rows = [(at("2024-05-12"), f"{SITE}/sectors/unnamed?per=999&page=1", 200, self.listing(0))]
         listings = [f"{SITE}/sectors/{slug}?per=999&page=" for slug in SECTORS[:3]]
-        listings += [f"{SITE}/sectors/quarries/industries/{slug}?per=300&page=" for slug in ("salt", "slate-and-co-dot")]
+        listings += [
+            f"{SITE}/sectors/quarries/industries/{slug}?per=300&page="
+            for slug in ("salt", "slate-and-co-dot")
+        ]
         for date, fault in {"2024-05-07": 0, "2024-05-08": 0, "2024-05-09": 0.6}.items():
             for url in [listing + page for listing in listings for page in ("2", "02", "10", "9" * 25, "x")]:
                 noon = at(f"{date} 12:00")
@@ -175,7 +192,7 @@ class _Maker:
 
     def sector_lists(self):
         return [
-            ("sectors.txt", "Quarries\r\nCAFÉ & Co \nTidal Power\nQuarries"),
+            ("sectors.txt", "Quarries\r\nCAFÉ & Co\u00a0\nTidal Power\nQuarries"),
             ("subsectors.txt", "Lost\nQuarries »\nOld\nQuarries » \nSalt\nSlate, & Co.\nSalt\nIdle »\n"),
             ("odd.txt", "»\n\n  A  &  B\nOdd»Mark\nA » B\r\r\n\n"),
             ("blank.txt", "\n"),
@@ -183,32 +200,40 @@ class _Maker:
         ]
 
     def load_log(self):
-        texts = [None, "", "  ", "Row 12,  has 3\ncells", "row 7, HAS 44\rx", '"quoted"', "СБОЙ ٣", "a\0\\"]
+        texts = [
+            None, "", " \u00a0", "Row 12,  has 3\ncells", "row 7, HAS 44\rx", '"quoted"', "СБОЙ ٣", "a\0\\"
+        ]
         days = ["2024-04-26", "2024-04-27", "2024-05-02", "2024-05-03", "2024-05-04"]
         rows = [(at("2024-03-10 02:30:00.123999"), "a,b", "AAA", "tic_load", "OK", "in the clock change")]
         for tic in [*TICKERS, None, "UNLISTED"]:
             for _ in range(self.pick([0, 3, 12, 80])):
-                stage = self.pick(["tic_load", "initial_load", "initial_report", "current_load", "current_load"])
+                stage = self.pick(
+                    ["tic_load", "initial_load", "initial_report", "current_load", "current_load"]
+                )
                 status = self.mostly(["OK", "ERROR", "ERROR"], ["ok", "WARN"], 0.05)
                 rows.append((self.moment(days), "parse_logger", tic, stage, status, self.pick(texts)))
-        rows += [(self.moment(), "parse_logger", None, "tic_load", "ERROR", self.pick(texts)) for _ in range(20)]
+        rows += [
+            (self.moment(), "parse_logger", None, "tic_load", "ERROR", self.pick(texts)) for _ in range(20)
+        ]
         return [row[1:] for row in self.delivered(rows)]
 
     def estimate_history(self):
         quarters = [f"{year}Q{season}" for year in range(2020, 2024) for season in range(1, 5)]
         values = [0.1, 0.2, 0.3, 0.3, 1.5, -0.2, 5000.0]
         odd_values = [None, None, math.nan, math.inf, -math.inf, 0.0, -0.0, 1e-7]
-        rows, load_id = [], 0
+        rows, load_ids = [], list(range(1000))
+        self.random.shuffle(load_ids)
         for tic in [*TICKERS[2:], "UNLISTED", "aaa", "AAA"]:
             whole = [quarter for quarter in quarters if self.random.random() < 0.85]
-            for covered in [whole, *[["2023Q4", "2024Q1", self.pick(["2024Q5", "x,\ny", ""])]] * self.pick([1, 9])]:
-                load_id += 1
+            recent = ["2023Q4", "2024Q1", self.pick(["2024Q5", "x,\ny", ""])]
+            for covered in [whole] + [recent] * self.pick([1, 9]):
+                load_id = load_ids.pop()
                 loaded_at = self.moment(["2024-04-22", "2024-05-03"])
                 for quarter in covered:
                     for source in self.random.sample([*SOURCES, self.pick(["C_low ", 'S,"1'])], 9):
                         fiscal = self.mostly([quarter], ["2024Q1", "Q", ""], 0.1)
                         figures = (self.mostly(values, odd_values, 0.25) for _ in range(2))
-                        rows.append((load_id * 7919 % 1009, loaded_at, tic, quarter, source, fiscal, *figures))
+                        rows.append((load_id, loaded_at, tic, quarter, source, fiscal, *figures))
         return [row[1:] for row in self.delivered(rows)]
 
     def archive_files(self):
@@ -271,7 +296,7 @@ class _Maker:
                 "b/2024-01-09_history_data.csv": "\n".join([wide_lines[0] + ",C", *wide_lines[1:]]),
                 "c/2024-01-09_history_data.csv": wide_lines[0],
                 "d/2024-01-09_history_data.csv": "",
-                "a/scraped.txt": " one\ttab \r\n\nlone\rreturn\nsame\nsame",
+                "a/scraped.txt": "\u00a0one\ttab \r\n\nlone\rreturn\nsame\nsame",
                 "a/scraped_more.txt": "more\n\n",
                 "b\t%/scraped_more.txt": "only more",
                 "c/scraped.txt": "",
@@ -280,12 +305,16 @@ class _Maker:
         )
 
     def scraped_records(self):
-        names = ["tic", "Tic", "company", "sector", "quarter", "eps", "eps", "revenue", "note", "rating", None]
-        texts = [None, "  1,200 ", "Été été, x1y_z ÉTÉ", 'a,"b"\r\nc\\', "#", "\t", *TICKERS]
+        names = [
+            "tic", "Tic", "company", "sector", "quarter", "eps", "eps", "revenue", "note", "rating", None
+        ]
+        texts = [None, "\u00a0 1,200\u2003", "Été été, x1y_z ÉTÉ", 'a,"b"\r\nc\\', "#", "\t", *TICKERS]
         texts.append(" ".join(letter * 2 for letter in "abcdefghijklmnopqrstuvwxyz"))
 
         def entry():
-            return self.mostly([{"name": self.pick(names), "value": self.pick(texts + TOKENS + BAD_TOKENS)}], [None])
+            return self.mostly(
+                [{"name": self.pick(names), "value": self.pick(texts + TOKENS + BAD_TOKENS)}], [None]
+            )
 
         lists = [None, [], *([entry() for _ in range(self.pick([1, 12]))] for _ in range(120))]
         return self.delivered([(fields,) for fields in lists])
@@ -294,10 +323,12 @@ class _Maker:
         documents = [
             None,
             "",
-            "<TITLE> A &amp; B &amp\n</TITLE><title>second</title><DIV CLASS='x ad'>a<div>b</div><!-- c -->d</DIV>e",
-            '<div class="Ad">no</div><div class="adverts">no</div><div class=itemsList><style>p{}</style>1 < 2</div>',
-            '<p><b>open<nav><ul><li><a href="/?a=1&amp;b=2">x<b>y</b></a><li><a>z</a><a href="">z</a></ul></nav>'
-            '<nav><a href="/late">late</a></nav>',
+            "<TITLE> A &amp; B &amp\n</TITLE><title>second</title>"
+            "<DIV CLASS='x ad'>a<div>b</div><!-- c -->d</DIV>e",
+            '<div class="Ad">no</div><div class="adverts">no</div>'
+            '<div class=itemsList><style>p{}</style>1 < 2</div>',
+            '<p><b>open<nav><ul><li><a href="/?a=1&amp;b=2">x<b>y</b></a>'
+            '<li><a>z</a><a href="">z</a></ul></nav><nav><a href="/late">late</a></nav>',
             '<script>"<nav><a>no</a></nav>"</script><p title="<div class=\'ad\'>no</div>"><nav></nav>',
         ]
         return [(number, SITE, html) for number, html in enumerate(documents)]

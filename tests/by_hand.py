@@ -127,7 +127,9 @@ def _section(fetches, date, address, classes):
     for fetch in fetches:
         if fetch["fetched_at"].date() == date and re.fullmatch(re.escape(address) + "[0-9]+", fetch["url"]):
             copies.setdefault(fetch["url"], []).extend(filter(_usable, [fetch]))
-    pages = [max(same, key=lambda copy: (copy["fetched_at"], copy["fetch_id"])) for same in copies.values() if same]
+    pages = [
+        max(same, key=lambda copy: (copy["fetched_at"], copy["fetch_id"])) for same in copies.values() if same
+    ]
     pages.sort(key=lambda page: (int(page["url"][len(address) :]), page["fetch_id"]), reverse=True)
     parsed = [listing(page["html"], classes) for page in pages]
     tickers = {tic: details for found in parsed for tic, (_, *details) in (found or {}).items()}
@@ -136,7 +138,10 @@ def _section(fetches, date, address, classes):
 
 def ticker_stage(fetches, slugs):
     for date in {fetch["fetched_at"].date() for fetch in fetches}:
-        sectors = {slug: _section(fetches, date, f"{SITE}/sectors/{slug}?per=999&page=", BOTH_KINDS) for slug in slugs}
+        sectors = {
+            slug: _section(fetches, date, f"{SITE}/sectors/{slug}?per=999&page=", BOTH_KINDS)
+            for slug in slugs
+        }
         if all(sound for _, sound in sectors.values()):
             for slug, (tickers, _) in sectors.items():
                 yield from ((date, slug, tic, "OK", *details) for tic, details in tickers.items())

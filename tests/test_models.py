@@ -32,8 +32,14 @@ def with_other_results_from_2023(loads):
 
 
 def test_effects_equal_the_exact_ridge_solution(spark, landing):
-    cases = current(landing, "SELECT tic, calendar_qrt, sign(actual - street) AS y FROM side_by_side WHERE metric = 'eps' AND y IS NOT NULL")
-    members = sorted({("ticker", tic) for tic, _, _ in cases} | {("quarter", quarter) for _, quarter, _ in cases})
+    cases = current(
+        landing,
+        """SELECT tic, calendar_qrt, sign(actual - street) AS y FROM side_by_side
+        WHERE metric = 'eps' AND y IS NOT NULL""",
+    )
+    members = sorted(
+        {("ticker", tic) for tic, _, _ in cases} | {("quarter", quarter) for _, quarter, _ in cases}
+    )
     design = np.zeros((len(cases), len(members)))
     for row, (tic, quarter, _) in zip(design, cases):
         row[[members.index(("ticker", tic)), members.index(("quarter", quarter))]] = 1
@@ -42,7 +48,9 @@ def test_effects_equal_the_exact_ridge_solution(spark, landing):
     exact = np.linalg.solve(design.T @ design + 5 * np.eye(len(members)), design.T @ centred)
 
     rows = sorted(models.surprise_effects(spark, landing).collect())
-    assert [row[:3] for row in rows] == [(*member, count) for member, count in zip(members, design.sum(axis=0))]
+    assert [row[:3] for row in rows] == [
+        (*member, count) for member, count in zip(members, design.sum(axis=0))
+    ]
     assert [row.effect for row in rows] == pytest.approx(list(exact), abs=1e-4)
 
 
@@ -79,7 +87,8 @@ def test_seasonality_shares_and_clusters(spark, landing):
 def test_clusters_when_everyone_peaks_in_one_quarter(spark, spread, n_clusters):
     draw = random.Random(1)
     shares = [(f"T{number}", *(0.1 + draw.random() * spread for _ in range(3)), 0.6) for number in range(60)]
-    rows = rows_of(cluster_shares(frame(spark, shares, "tic string, " + ", ".join(f"{name} double" for name in SHARES))))
+    schema = "tic string, " + ", ".join(f"{name} double" for name in SHARES)
+    rows = rows_of(cluster_shares(frame(spark, shares, schema)))
     assert_good_clusters(rows)
     assert len({row[5] for row in rows}) == n_clusters
 
@@ -112,8 +121,12 @@ def test_classifier_beats_the_base_rate_without_seeing_later_results(spark, samp
 
 def test_classifier_with_one_class_to_learn_from(spark):
     sources = {"Actual": 2.0, "Crowd": 1.0, "Wall_St.": 1.0}
-    loads = history(("A", quarter, source, eps, None) for quarter in (0, 20) for source, eps in sources.items())
-    assert_same(beat_probabilities(frame(spark, loads, "estimate_history"), "2023Q1"), [("A", "2023Q1", True, 2 / 3)])
+    loads = history(
+        ("A", quarter, source, eps, None) for quarter in (0, 20) for source, eps in sources.items()
+    )
+    assert_same(
+        beat_probabilities(frame(spark, loads, "estimate_history"), "2023Q1"), [("A", "2023Q1", True, 2 / 3)]
+    )
 
 
 def test_forecast_covers_every_ticker_with_two_full_years(spark, landing):
@@ -143,19 +156,32 @@ def test_forecast_ignores_a_revenue_in_the_wrong_unit(spark):
     def trend(quarter):
         return 100 * 1.02**quarter * (1.5 if quarter % 4 == 3 else 1)
 
-    loads = history(("A", quarter, "Actual", None, trend(quarter) * (1000 if quarter == 17 else 1)) for quarter in range(12, 20))
-    forecasts = forecast_revenue(frame(spark, loads, "estimate_history"), 2023).orderBy("calendar_qrt").collect()
-    assert [row.forecast_revenue for row in forecasts] == pytest.approx([trend(quarter) for quarter in range(20, 24)])
+    loads = history(
+        ("A", quarter, "Actual", None, trend(quarter) * (1000 if quarter == 17 else 1))
+        for quarter in range(12, 20)
+    )
+    forecasts = forecast_revenue(
+        frame(spark, loads, "estimate_history"), 2023
+    ).orderBy("calendar_qrt").collect()
+    assert [row.forecast_revenue for row in forecasts] == pytest.approx(
+        [trend(quarter) for quarter in range(20, 24)]
+    )
 
 
 def test_companies_among_copies_placeholders_and_chains(spark, tmp_path):
     draw = random.Random(3)
     figures = [(f"COPY{number}", quarter, 1.0 + quarter) for number in range(60) for quarter in range(8)]
-    figures += [(f"PLACEHOLDER{number}", quarter, 1.0 + quarter) for number in range(60) for quarter in range(3)]
+    figures += [
+        (f"PLACEHOLDER{number}", quarter, 1.0 + quarter) for number in range(60) for quarter in range(3)
+    ]
     figures += [(f"CHAIN{link * 7 % 10}", link * 2 + step, 50.0) for link in range(10) for step in range(6)]
     # Few values in many quarters: most links join two tickers that are first in none of their groups.
-    figures += [(f"RANDOM{number}", quarter, 90.0 + draw.randrange(7)) for number in range(90) for quarter in range(8)]
+    figures += [
+        (f"RANDOM{number}", quarter, 90.0 + draw.randrange(7)) for number in range(90) for quarter in range(8)
+    ]
     zero = [0.0, -0.0]
     loads = history((tic, quarter, "Actual", draw.choice(zero), revenue) for tic, quarter, revenue in figures)
     landing = land(tmp_path, estimate_history=loads)
-    assert_matches_sql(analytics.same_company_groups(spark, landing), landing, analytics.SAME_COMPANY_GROUPS_SQL)
+    assert_matches_sql(
+        analytics.same_company_groups(spark, landing), landing, analytics.SAME_COMPANY_GROUPS_SQL
+    )

@@ -20,19 +20,27 @@ EVENTS = "key string, time timestamp_ntz, id int"
 def events(seed, count=300, step=dt.timedelta(seconds=10)):
     draw = random.Random(seed)
     start = at("2024-03-10 01:50")
-    return sorted((draw.choice("hhhhab"), start + draw.randrange(150) * step, number) for number in range(count))
+    return sorted(
+        (draw.choice("hhhhab"), start + draw.randrange(150) * step, number) for number in range(count)
+    )
 
 
 def test_picked_rows_keep_their_nulls(spark):
-    rows = frame(spark, [("a", 1, None), ("a", 2, "x"), ("a", 3, None), (None, 1, "y")], "k string, n int, v string")
+    rows = frame(
+        spark, [("a", 1, None), ("a", 2, "x"), ("a", 3, None), (None, 1, "y")], "k string, n int, v string"
+    )
     assert_same(first_per_key(rows, ["k"], ["n"]), [("a", 1, None), (None, 1, "y")])
     assert_same(last_per_key(rows, ["k"], ["n"]), [("a", 3, None), (None, 1, "y")])
 
 
 def test_with_previous_crosses_slots(spark):
     rows = events(1)
-    expected = [(*row, before[2] if before[0] == row[0] else None) for before, row in zip([(None,), *rows], rows)]
-    assert_same(with_previous(frame(spark, rows, EVENTS), ["key"], ["time", "id"], F.col("id"), "before"), expected)
+    expected = [
+        (*row, before[2] if before[0] == row[0] else None) for before, row in zip([(None,), *rows], rows)
+    ]
+    assert_same(
+        with_previous(frame(spark, rows, EVENTS), ["key"], ["time", "id"], F.col("id"), "before"), expected
+    )
 
 
 def test_running_total_crosses_ranges(spark, unmerged_partitions):
@@ -62,7 +70,12 @@ def test_spans_merge_unless_a_full_gap_lies_between(spark):
     def span(start, end, count):
         return ("a", at(f"2024-01-01 {start}"), at(f"2024-01-01 {end}"), count)
 
-    spans = [span("00:00", "01:00", 1), span("00:20", "00:21", 2), span("01:09", "01:09", 4), span("01:19", "01:19", 8)]
+    spans = [
+        span("00:00", "01:00", 1),
+        span("00:20", "00:21", 2),
+        span("01:09", "01:09", 4),
+        span("01:19", "01:19", 8),
+    ]
     rows = frame(spark, spans, "key string, started_at timestamp_ntz, ended_at timestamp_ntz, n bigint")
     merged = merge_spans(rows, "key", dt.timedelta(minutes=10), ["n"])
     assert_same(merged, [span("00:00", "01:09", 7), span("01:19", "01:19", 8)])
@@ -90,4 +103,6 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     edges = [*itertools.pairwise(chain), *((999, leaf) for leaf in range(500, 600))]
     edges += [(701, 702), (702, 703), (703, 701), (703, 701), (800, 800)]
     expected = [(node, 0) for node in range(1, 300)] + [(node, 500) for node in [*range(501, 600), 999]]
-    assert_same(connected_components(frame(spark, edges, "a int, b int")), [*expected, (702, 701), (703, 701)])
+    assert_same(
+        connected_components(frame(spark, edges, "a int, b int")), [*expected, (702, 701), (703, 701)]
+    )

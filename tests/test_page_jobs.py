@@ -79,7 +79,9 @@ def test_gather_then_load(spark, landing, expected_snapshots, tmp_path):
     expected = []
     for tic, outcome, reason in run_sql(shifted, stages.HISTORY_PASS_OUTCOMES_SQL)[1]:
         own = quarters.get(tic, [])
-        expected.append((tic, sectors[tic], outcome, reason, len(own), min(own, default=None), max(own, default=None)))
+        expected.append(
+            (tic, sectors[tic], outcome, reason, len(own), min(own, default=None), max(own, default=None))
+        )
     assert_same(stages.gather_then_load(spark, landing), expected)
 
 

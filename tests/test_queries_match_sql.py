@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -18,6 +19,20 @@ def queries_with_sql():
                 yield pytest.param(getattr(module, name), sql, id=name)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, landing):
+    """The selected comparisons, started side by side because one small job leaves most cores idle."""
+
+    def compare(query, sql):
+        assert_matches_sql(query(spark, landing), landing, sql)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    statements = {params["query"]: params["sql"] for params in selected}
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {query: pool.submit(compare, query, sql) for query, sql in statements.items()}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_query_matches_sql(spark, landing, query, sql):
-    assert_matches_sql(query(spark, landing), landing, sql)
+def test_query_matches_sql(comparisons, query, sql):
+    comparisons[query].result()

@@ -36,7 +36,9 @@ def _metric_pages():
 
 
 def _release(number, when, tic, header, value):
-    return (number, at(when), tic, SITE, 200, release_page(["EPS", header], ["You"], ["Crowd", value], ["YoY"]))
+    return (
+        number, at(when), tic, SITE, 200, release_page(["EPS", header], ["You"], ["Crowd", value], ["YoY"])
+    )
 
 
 class Installation:
@@ -66,7 +68,9 @@ class Installation:
         self.snapshots = DatedStore(spark, f"{self.store}/snapshots")
 
     def command(self, name, *options, date=MAY_7):
-        return cli.run(self.spark, [name, "--landing", self.landing, "--store", self.store, "--date", date, *options])
+        return cli.run(
+            self.spark, [name, "--landing", self.landing, "--store", self.store, "--date", date, *options]
+        )
 
     def logged(self, operation, *columns):
         log = LoadLog(self.spark, f"{self.store}/log").read()
@@ -114,7 +118,9 @@ def test_the_sector_list_may_be_a_file(site, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "arguments", [("tickers", "--sector-file", "no.txt"), ("tickers", "--sector-file", "/no/such.txt"), ("history",)]
+    "arguments", [
+        ("tickers", "--sector-file", "no.txt"), ("tickers", "--sector-file", "/no/such.txt"), ("history",)
+    ]
 )
 def test_missing_inputs_stop_a_stage_before_it_writes(site, arguments):
     with pytest.raises(FileNotFoundError):
@@ -192,7 +198,9 @@ def test_daily_update_sets_one_metric_and_never_goes_back(site):
     site.command("daily", "--days", MAY_8)
     assert_same(site.history("G0"), [*LOADED[:2], ("2024Q1", None, 1000.0)])
     assert_same(site.history("G1"), LOADED)
-    assert_same(page_quarantine(site.spark, f"{site.store}/quarantine").read().select("tic", "problem"), problems)
+    assert_same(
+        page_quarantine(site.spark, f"{site.store}/quarantine").read().select("tic", "problem"), problems
+    )
 
 
 def test_an_old_installation_is_adopted_once(site, tmp_path):
@@ -229,6 +237,8 @@ def test_imports_quarantine_what_they_reject(spark, awkward_tables, tmp_path):
 
 
 def test_rejected_metric_pages_are_quarantined_with_their_text(site, tmp_path):
-    imports.validate_metric_pages(read_landed(site.spark, site.landing, "metric_pages"), str(tmp_path / "bad"))
+    imports.validate_metric_pages(
+        read_landed(site.spark, site.landing, "metric_pages"), str(tmp_path / "bad")
+    )
     stored = site.spark.read.parquet(str(tmp_path / "bad")).select("tic", "verdict", "table_text")
     assert_same(stored, [("BROKEN", "bad_header", table_text("EPS FQ4", "Crowd 1"))])

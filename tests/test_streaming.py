@@ -77,16 +77,22 @@ def test_a_table_may_be_a_single_file(spark, sample_tables, tmp_path):
 def test_a_late_fetch_joins_two_sessions(deliver):
     apart = deliver(FetchSessions, metric_pages=[fetch(1, "2024-05-03 10:00"), fetch(2, "2024-05-03 10:18")])
     assert apart.result().count() == 2
-    joined = deliver(FetchSessions, metric_pages=[fetch(3, "2024-05-03 10:09", ""), fetch(1, "2024-05-03 10:00")])
+    joined = deliver(
+        FetchSessions, metric_pages=[fetch(3, "2024-05-03 10:09", ""), fetch(1, "2024-05-03 10:00")]
+    )
     assert_same(joined.result(), [("A", at("2024-05-03 10:00"), at("2024-05-03 10:18"), 3, 1)])
 
 
 def test_late_loads_correct_and_withdraw_a_release(deliver):
     def releases_after(*loads):
-        rows = [(n, at(f"2024-04-0{n}"), "A", "2024Q1", source, "2024Q1", eps, None) for n, source, eps in loads]
+        rows = [
+            (n, at(f"2024-04-0{n}"), "A", "2024Q1", source, "2024Q1", eps, None) for n, source, eps in loads
+        ]
         return deliver(ReleaseAlerts, estimate_history=rows).result().drop("tic", "calendar_qrt")
 
-    first = releases_after((2, "Actual", None), (2, "Wall_St.", 0.5), (5, "Wall_St.", 0.7), (6, "Actual", 1.0))
+    first = releases_after(
+        (2, "Actual", None), (2, "Wall_St.", 0.5), (5, "Wall_St.", 0.7), (6, "Actual", 1.0)
+    )
     assert_same(first, [(at("2024-04-06"), 1.0, 0.7)])
     assert_same(releases_after((4, "Actual", 0.9), (4, "Wall_St.", 0.6)), [(at("2024-04-04"), 0.9, 0.5)])
     assert_same(releases_after((1, "Actual", 0.9)), [])
@@ -103,7 +109,9 @@ def test_a_large_table_is_not_rewritten_for_every_batch(spark, tmp_path):
     def batch(size):
         return spark.range(size).selectExpr("id", "1L AS n")
 
-    table = ResultTable(spark, str(tmp_path), "id bigint, n bigint", lambda rows: rows.groupBy("id").sum("n").toDF("id", "n"))
+    table = ResultTable(
+        spark, str(tmp_path), "id bigint, n bigint", lambda rows: rows.groupBy("id").sum("n").toDF("id", "n")
+    )
     table.small_bytes, table.max_waiting_batches = 0, 2
     table.upsert(batch(50_000), 0)
     for batch_id in (1, 1, 2, 3):
