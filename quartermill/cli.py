@@ -2,7 +2,9 @@
 
 import argparse
 import datetime as dt
+import inspect
 import logging
+import pkgutil
 import re
 from collections.abc import Callable, Sequence
 
@@ -189,6 +191,13 @@ def _follow(spark: SparkSession, options: Options) -> None:
     job.start(options.landing, every=options.every).awaitTermination()
 
 
+def _query(spark: SparkSession, options: Options) -> None:
+    """Run a ready-made query on the landed tables and save its result in STORE/results."""
+    query = options.query
+    dated = {"day": options.date} if "day" in inspect.signature(query).parameters else {}
+    publish(query(spark, options.landing, **dated), f"{options.store}/results/{query.__name__}")
+
+
 def _superseded(spark: SparkSession, options: Options) -> None:
     """Print the paths of a table that no new reader needs, for a retention job to remove."""
     for path in superseded(spark, options.table or options.history):
@@ -208,6 +217,14 @@ def _date(text: str) -> dt.date:
         raise argparse.ArgumentTypeError(f"{text!r} is not a date like 2024-05-06") from None
 
 
+def _ready_made_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(pkgutil.resolve_name(f"quartermill.plans.{module}"), function)
+    except (AttributeError, ValueError):
+        raise argparse.ArgumentTypeError(f"{name!r} is not a query like tickers.download_queue") from None
+
+
 def _whole_number(text: str) -> int:
     if not re.fullmatch("[0-9]+", text):
         raise argparse.ArgumentTypeError(f"{text!r} is not a whole number")
@@ -253,6 +270,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command("follow", _follow)
     option("stream", choices=STREAMS)
     option("--every", help='keep running, with a batch per interval such as "5 minutes"')
+    command("query", _query)("query", type=_ready_made_query, help="MODULE.NAME in quartermill.plans")
     command("superseded", _superseded)("--table", help="folder of a table; default: the history")
     return parser
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from html import unescape
 
@@ -23,14 +23,14 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 
 # HTML elements that have no content and no end tag.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-# Start tags that end an open element of their own kind, unless the container lies in between.
+# Start tags that end an open element of their own kind, unless one of the containers lies between.
 _ENDS_SIBLING = {
-    "td": (("td", "th"), "table"),
-    "th": (("td", "th"), "table"),
-    "tr": (("tr",), "table"),
-    "li": (("li",), "ul"),
-    "a": (("a",), "table"),
-    "p": (("p",), "table"),
+    "td": (("td", "th"), ("table",)),
+    "th": (("td", "th"), ("table",)),
+    "tr": (("tr",), ("table",)),
+    "li": (("li",), ("ul", "ol")),
+    "a": (("a",), ("table",)),
+    "p": (("p",), ("table",)),
 }
 
 
@@ -61,9 +61,42 @@ class Find:
 Take = Attribute | Find | Mapping[str, "Take"] | None
 
 
-def _attributes(source: str) -> dict[str, str]:
-    found = reversed(_ATTRIBUTE.findall(source))
-    return {name.lower(): unescape("".join(value)) for name, *value in found}
+def _attribute(source: str, wanted: str) -> str | None:
+    """The value of the first attribute with that name in a start tag's text."""
+    for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(source):
+        if name.lower() == wanted:
+            return unescape(double_quoted or single_quoted or bare)
+    return None
+
+
+def _match_tags(tags: list[str | None]) -> dict[int, int]:
+    """Map the position of each start tag to that of the tag which ends its element."""
+    ends: dict[int, int] = {}
+    stack: list[int] = []
+    open_at: defaultdict[str, list[int]] = defaultdict(list)
+
+    def close(outermost: int, at: int) -> None:
+        while stack and stack[-1] >= outermost:
+            ends[open_at[tags[stack.pop()]].pop()] = at
+
+    for at, tag in enumerate(tags):
+        if tag is None:
+            continue
+        if tag[0] == "/":
+            if opened := open_at[tag[1:]]:
+                close(opened[-1], at)
+        elif tag in _VOID:
+            ends[at] = at
+        else:
+            siblings, containers = _ENDS_SIBLING.get(tag, ((), ()))
+            for sibling in siblings:
+                opened = open_at[sibling]
+                if opened and all(open_at[name][-1:] < opened[-1:] for name in containers):
+                    close(opened[-1], at)
+            stack.append(at)
+            open_at[tag].append(at)
+    close(0, len(tags))
+    return ends
 
 
 class Page:
@@ -71,66 +104,40 @@ class Page:
 
     def __init__(self, html: str) -> None:
         pieces = _MARKUP.split(html)
-        self._texts = pieces[0::4]
+        self._texts = [unescape(text) if "&" in text else text for text in pieces[0::4]]
         self._tags = [tag and tag.lower() for tag in pieces[2::4]]
         self._attributes = pieces[3::4]
-        self._ends = self._match_tags()
+        self._ends = _match_tags(self._tags)
+        self._classes = {"": ""}
 
     def read(self, take: Take, element: int = -1) -> object:
         """What ``take`` describes, from an element or by default from the whole page."""
         end = self._ends.get(element, len(self._tags))
         if take is None:
-            return "".join(map(unescape, self._texts[element + 1 : end + 1]))
+            return "".join(self._texts[element + 1 : end + 1])
         if isinstance(take, Find):
-            found = (self.read(take.take, at) for at in self._find(take, element + 1, end))
-            return list(found) if take.every else next(found, None)
+            return self._find(take, element + 1, end)
         if isinstance(take, Attribute):
-            return _attributes(self._attributes[element]).get(take.name)
+            return _attribute(self._attributes[element], take.name)
         return {name: self.read(part, element) for name, part in take.items()}
 
-    def _find(self, wanted: Find, at: int, end: int) -> Iterator[int]:
-        tags, ends = self._tags, self._ends
+    def _find(self, wanted: Find, at: int, end: int) -> object:
+        tags, ends, names, found = self._tags, self._ends, wanted.tags, []
         by_class = wanted.token is not None or wanted.classes is not None
         while at < end:
-            if (
-                at in ends
-                and (not wanted.tags or tags[at] in wanted.tags)
-                and (not by_class or self._has_class(wanted, self._attributes[at]))
-            ):
-                yield at
-                at = max(ends[at], at + 1)
-            else:
-                at += 1
-
-    @staticmethod
-    def _has_class(wanted: Find, source: str) -> bool:
-        value = _attributes(source).get("class", "") if source else ""
+            if (tags[at] in names if names else at in ends) and (not by_class or self._has_class(wanted, at)):
+                found.append(self.read(wanted.take, at))
+                if not wanted.every:
+                    return found[0]
+                at = max(ends[at] - 1, at)
+            at += 1
+        return found if wanted.every else None
+
+    def _has_class(self, wanted: Find, element: int) -> bool:
+        source = self._attributes[element]
+        if source not in self._classes:
+            self._classes[source] = _attribute(source, "class") or ""
+        value = self._classes[source]
         return (wanted.token is None or wanted.token in value.split()) and (
             wanted.classes is None or value in wanted.classes
         )
-
-    def _match_tags(self) -> dict[int, int]:
-        """Map each start tag to the tag that ends its element. Stray end tags are ignored."""
-        tags, ends, stack = self._tags, {}, []
-        open_at = defaultdict(lambda: [-1])
-        for at, tag in enumerate(tags):
-            if tag is None:
-                continue
-            if tag[0] == "/":
-                closed = open_at[tag[1:]][-1]
-            elif tag in _ENDS_SIBLING:
-                siblings, container = _ENDS_SIBLING[tag]
-                closed = max(open_at[siblings[0]][-1], open_at[siblings[-1]][-1])
-                closed = closed if closed > open_at[container][-1] else -1
-            else:
-                closed = -1
-            while closed >= 0 and stack and stack[-1] >= closed:
-                ends[open_at[tags[stack.pop()]].pop()] = at
-            if tag[0] == "/":
-                continue
-            if tag in _VOID:
-                ends[at] = at
-            else:
-                stack.append(at)
-                open_at[tag].append(at)
-        return ends | dict.fromkeys(stack, len(tags))

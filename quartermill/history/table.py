@@ -36,8 +36,12 @@ class HistoryTable(BucketedTable):
 
     def merge_loads(self, loads: DataFrame) -> None:
         """Take in delivered loads. The newest wins, whatever the order or number of merges."""
-        newest = _greatest_row(F.struct(*LOAD_ORDER, ~F.col("incoming")))
-        self.upsert(current_rows(loads), KEY, newest, self.buckets_of(loads))
+        rows = current_rows(loads)
+        if self.table.writes():
+            newest = _greatest_row(F.struct(*LOAD_ORDER, ~F.col("incoming")))
+            self.upsert(rows, KEY, newest, self.buckets_of(loads))
+        else:
+            self.append(self.read().unionByName(rows, allowMissingColumns=True))
 
     def replace_rows(self, rows: DataFrame, day: dt.date, buckets: list[str]) -> None:
         """Store rows loaded on ``day``. Each replaces the stored row of its key, nulls included."""

@@ -72,9 +72,11 @@ def label_collisions(fetches: DataFrame) -> DataFrame:
 
 def rejected_tokens(fetches: DataFrame) -> DataFrame:
     """The cell texts that are read as missing, with how often and how widely they occur."""
+    # Nearly all tokens are plainly numbers, and need not be converted to know it.
+    suspect = ~F.col("token").rlike(r"\A-?[0-9]{1,9}\.?[0-9]*+\z")
     per_fetch = (
         table_cells(_accepted(fetches))
-        .where(F.col("token").isNotNull() & F.col("value").isNull())
+        .where(suspect & F.col("value").isNull())
         .groupBy("metric", "token", "tic", "fetch_id")
         .count()
     )

@@ -26,7 +26,8 @@ def salted_join(
     The salt is a hash of column ``salt_from`` and not random, so a task that is run again sends
     its rows to the same places. Adaptive execution splits the pieces further where needed.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(salt_from), salts))
+    # A salt that could be null would make Spark push a check of it down to the scan.
+    salted = rows.withColumn("_salt", F.coalesce(F.pmod(F.hash(salt_from), salts), F.lit(0)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     how = "left" if keep_unmatched else "inner"
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

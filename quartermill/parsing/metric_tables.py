@@ -129,6 +129,11 @@ def accepted_tables(pages: DataFrame) -> DataFrame:
     return pages.where(table_verdict("table_text") == ACCEPTED)
 
 
+def table_layout(text: Column | str) -> Column:
+    """A table without its figures. Tables of one layout have cells for the same sources and quarters."""
+    return F.regexp_replace(replace(text, *SPACED_SOURCE), r"(\n[^ \n]*+ )[^\n]*+", "$1")
+
+
 def cell_position() -> Column:
     """A cell's place on its page in reading order, as one number below ``2 ** 59``.
 

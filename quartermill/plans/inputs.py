@@ -56,7 +56,7 @@ class Workspace:
         self.log = f"{self.root}/log"
 
     def copy_snapshot(self, day: dt.date) -> None:
-        """Store one day's landed snapshot."""
+        """Store one day's landed lines as its snapshot, which is empty if there are none."""
         lines = on_date(read_snapshots(self._spark, self._landing), day)
         DatedStore(self._spark, self.snapshots).write(day, lines)
 

@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.operators.intervals import merge_spans
-from quartermill.operators.layout import spread
 from quartermill.operators.picking import last_per_key
 from quartermill.parsing.fetches import FETCH_ORDER, is_not_found, is_usable
-from quartermill.parsing.metric_tables import ACCEPTED, cell_position, table_cells, table_verdict
+from quartermill.parsing.metric_tables import (
+    ACCEPTED,
+    cell_position,
+    table_cells,
+    table_layout,
+    table_verdict,
+)
 from quartermill.streaming.job import StreamJob, cached
 from quartermill.streaming.results import ResultTable
 
@@ -43,9 +48,9 @@ class PageIngest(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         accepted = F.col("verdict") == ACCEPTED
-        with cached(spread(batch)) as pages:
-            self.quarantine.upsert(pages.where(~accepted), batch_id)
-            cells = table_cells(pages.where(accepted)).select(
+        with cached(batch):
+            self.quarantine.upsert(batch.where(~accepted), batch_id)
+            cells = table_cells(self._contenders(batch.where(accepted))).select(
                 *self._key, "value", *FETCH_ORDER, (-cell_position()).alias("precedence")
             )
             self.table.upsert(cells, batch_id)
@@ -53,6 +58,13 @@ class PageIngest(StreamJob):
     def result(self) -> DataFrame:
         return super().result().drop("precedence")
 
+    def _contenders(self, pages: DataFrame) -> DataFrame:
+        """Of a ticker's pages with one layout only the newest can win, however often it is polled."""
+        laid_out = pages.withColumn("layout", table_layout("table_text"))
+        newest = last_per_key(laid_out, ["tic", "layout"], FETCH_ORDER).drop("layout")
+        # Spark sizes tasks by their bytes, but every page is about to become hundreds of rows.
+        return newest.repartition(self.spark.sparkContext.defaultParallelism)
+
 
 def _first_deliveries(fetches: DataFrame) -> DataFrame:
     """Each fetch once, in the batch that first brings it. Needs the ``update`` output mode.

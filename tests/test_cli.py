@@ -15,6 +15,8 @@ PLACES = ["--landing", "in", "--store", "out"]
         (["history", *PLACES, "--date", "2024-02-30"], "not a date"),
         (["history", *PLACES, "--today", "May 7"], "not a date"),
         (["history", *PLACES, "--window", "2.5"], "not a whole number"),
+        (["query", "tickers.nothing", *PLACES], "not a query"),
+        (["query", "nothing", *PLACES], "not a query"),
         (["history", *PLACES, "--window", "-1"], "not a whole number"),
     ],
 )
@@ -41,6 +43,7 @@ def test_reporting_and_export_commands(spark, awkward_tables, tmp_path, capsys):
         ("export-wide",): "exports/2024-05-07_history_data/*/*/part-*",
         ("export-log",): "exports/report/log_date=2024-05-07/*.csv",
         ("import",): "imports/history/*/*.parquet",
+        ("query", "tickers.download_queue"): "results/download_queue/*/*.parquet",
         ("follow", "ticker-status"): "streams/ticker-status/result/*/*.parquet",
     }
     for arguments, pattern in written.items():

@@ -15,8 +15,8 @@ def test_small_coverage_counts_are_exact(spark, landing):
 
 def test_large_coverage_counts_are_close_and_ignore_repeats(spark):
     def loads(rows, partitions):
-        columns = "string(id % 200000) AS tic", "'Crowd' AS source", "string(id % 2) AS calendar_qrt", "1D AS eps"
-        return spark.range(0, rows, 1, partitions).selectExpr(*columns)
+        keys = "string(id % 200000) AS tic", "string(id % 2) AS calendar_qrt"
+        return spark.range(0, rows, 1, partitions).selectExpr(*keys, "'Crowd' AS source", "1D AS eps")
 
     once = rows_of(coverage_counts(loads(200_000, 1)))
     assert [count for *_, count in once] == pytest.approx([100_000, 100_000, 200_000], rel=0.04)

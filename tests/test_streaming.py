@@ -63,6 +63,16 @@ def test_a_later_start_reads_only_new_files(deliver, tmp_path):
     assert_same(job.quarantine.read().select("fetch_id", "table_text"), [(1, broken), (2, broken)])
 
 
+def test_a_newer_page_replaces_only_the_figures_it_shows(deliver):
+    pages = [
+        ("Wall St. 1", "High 2"), ("Wall St. 3", "High 4"), ("Wall St. -", "Low 5"), ("Wall 6", "High 7")
+    ]
+    texts = [table_text("EPS FQ1 '24", *body) for body in pages]
+    job = deliver(PageIngest, metric_pages=[fetch(n, "2024-05-03", text) for n, text in enumerate(texts)])
+    expected = [("Wall_St.", None, 2), ("W_low", 5.0, 2), ("Wall", 6.0, 3), ("W_high", 7.0, 3)]
+    assert_same(job.result().select("source", "value", "fetch_id"), expected)
+
+
 def test_a_replay_runs_in_several_batches(spark, awkward_tables, tmp_path):
     TickerStatus(spark, str(tmp_path)).replay(awkward_tables, batches=4)
     assert len(list((tmp_path / "progress" / "commits").glob("[0-9]*"))) == 4
