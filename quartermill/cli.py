@@ -8,207 +8,23 @@ import pkgutil
 import re
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-
-import quartermill
-from quartermill.functions import urls
-from quartermill.history import statistics
-from quartermill.history.table import HistoryTable
-from quartermill.history.wide import WideHistoryFiles
-from quartermill.jobs import imports, migration
-from quartermill.jobs.daily_update import run_daily_update
-from quartermill.jobs.history_stage import HistoryPass, run_backfill
-from quartermill.jobs.subsector_stage import SUBSECTOR_FILE, run_subsector_stage
-from quartermill.jobs.ticker_stage import SECTOR_FILE, run_ticker_stage
-from quartermill.monitoring.loads import FRESH_DAYS, entries_since, last_loads
-from quartermill.parsing import records
-from quartermill.session import build_session
-from quartermill.sources.dated_store import TICKERS_SUFFIX, DatedStore, publish_dated
-from quartermill.sources.landing import read_landed, read_text_files
-from quartermill.sources.load_log import LoadLog
-from quartermill.sources.log_report import LogReport
-from quartermill.sources.tables import CSV, publish, superseded
-from quartermill.streaming.errors import ErrorFetchMatch
-from quartermill.streaming.pages import FetchHealth, FetchSessions, PageIngest
-from quartermill.streaming.releases import ReleaseAlerts
-from quartermill.streaming.tickers import TickerMaster, TickerStatus
-from quartermill.tickers.snapshots import listed_tickers
+from pyspark.sql import functions as F
+
+from quartermill.plans.archives import archive_migration, land_text_files, line_store
+from quartermill.plans.daily_update import update_history
+from quartermill.plans.history import history_profile, merge_loads
+from quartermill.plans.history_stage import history_backfill, load_history
+from quartermill.plans.load_log import FRESH_DAYS
+from quartermill.plans.records import frequent_words
+from quartermill.plans.snapshots import dated_lists
+from quartermill.plans.ticker_stage import SITE, StageFailed, subsector_ticker_job, ticker_snapshot_job
+from quartermill.sources import schemas
+from quartermill.sources.scratch import new_store
 
 logger = logging.getLogger(__name__)
 
-STREAMS = {
-    "page-ingest": PageIngest,
-    "release-alerts": ReleaseAlerts,
-    "ticker-status": TickerStatus,
-    "ticker-master": TickerMaster,
-    "fetch-health": FetchHealth,
-    "fetch-sessions": FetchSessions,
-    "error-match": ErrorFetchMatch,
-}
-
-Options = argparse.Namespace
-
-
-class StageFailed(Exception):
-    """A stage failed as a whole. The load log has an entry for it."""
-
-
-def _tickers(spark: SparkSession, options: Options) -> None:
-    """Write the ticker snapshot of a date from its listing pages."""
-    (result,) = run_ticker_stage(
-        spark,
-        landing=options.landing,
-        sector_file=options.sector_file,
-        snapshot_folder=options.snapshots,
-        log_path=options.log,
-        days=[options.date],
-        site=options.site,
-    )
-    if result.problem:
-        raise StageFailed(f"no snapshot was written for {options.date}")
-
-
-def _subsectors(spark: SparkSession, options: Options) -> None:
-    """Write the tickers of a date that have yet to report, by sub-sector."""
-    result = run_subsector_stage(
-        spark,
-        landing=options.landing,
-        sector_file=options.sector_file,
-        days=[options.date],
-        site=options.site,
-    )
-    publish_dated(result.tickers.drop("snapshot_date"), options.snapshots, options.date, "subsectors")
-
-
-def _history(spark: SparkSession, options: Options) -> HistoryPass:
-    """Load the history of the snapshot's tickers that are not fresh."""
-    history_pass = HistoryPass(
-        spark,
-        landing=options.landing,
-        snapshot_folder=options.snapshots,
-        history_folder=options.history,
-        log_path=options.log,
-        snapshot_date=options.date,
-        today=options.today,
-        window_days=options.window,
-        buckets=options.buckets,
-        site=options.site,
-    )
-    history_pass.run(options.waves)
-    return history_pass
-
-
-def _backfill(spark: SparkSession, options: Options) -> None:
-    """Write the whole history of a dated ticker list under its date, without the log."""
-    run_backfill(
-        spark,
-        landing=options.landing,
-        snapshot_folder=options.snapshots,
-        output_folder=f"{options.store}/backfills",
-        snapshot_date=options.date,
-        suffix=options.suffix,
-        site=options.site,
-    )
-
-
-def _daily(spark: SparkSession, options: Options) -> None:
-    """Merge current-quarter pages into the history."""
-    run_daily_update(
-        spark,
-        landing=options.landing,
-        snapshot_folder=options.snapshots,
-        history_folder=options.history,
-        quarantine_folder=f"{options.store}/quarantine",
-        log_path=options.log,
-        snapshot_date=options.date,
-        days=options.days or [options.date],
-    )
-
-
-def _merge_loads(spark: SparkSession, options: Options) -> None:
-    """Merge the landed earlier loads into the history."""
-    loads = read_landed(spark, options.landing, "estimate_history")
-    HistoryTable(spark, options.history, options.buckets).merge_loads(loads)
-
-
-def _report(spark: SparkSession, options: Options) -> None:
-    """Replace the report of when each ticker was last loaded."""
-    snapshots, log = DatedStore(spark, options.snapshots), LoadLog(spark, options.log)
-    publish(last_loads(snapshots.read_dates(), log.read(), options.date), f"{options.store}/report")
-
-
-def _transform(spark: SparkSession, options: Options) -> None:
-    """Save the scraped records as a typed CSV table."""
-    scraped = read_landed(spark, options.landing, "scraped_records")
-    typed = records.typed_records(scraped, records.DECLARED_FIELDS)
-    publish(typed, f"{options.store}/records", file_format=CSV)
-
-
-def _stats(spark: SparkSession, options: Options) -> None:
-    """Print the distribution of the history's figures per source and metric."""
-    _print(statistics.profile(HistoryTable(spark, options.history).read()), "source", "metric")
-
-
-def _words(spark: SparkSession, options: Options) -> None:
-    """Print the most frequent words of the scraped records."""
-    scraped = read_landed(spark, options.landing, "scraped_records")
-    _print(records.frequent_words(scraped, records.TEXT_FIELDS, options.top), "field_name", "word_rank")
-
-
-def _export_wide(spark: SparkSession, options: Options) -> None:
-    """Export the history as wide CSV files, by the sectors of a snapshot."""
-    tickers = listed_tickers(DatedStore(spark, options.snapshots).read(options.date))
-    files = WideHistoryFiles(spark, f"{options.store}/exports", options.date)
-    files.write(HistoryTable(spark, options.history).read(), tickers)
-
-
-def _export_log(spark: SparkSession, options: Options) -> None:
-    """Append the log entries of a date to the comma-separated report."""
-    entries = entries_since(LoadLog(spark, options.log).read(), options.date)
-    of_the_day = entries.where(entries["logged_at"].cast("date") == options.date)
-    LogReport(spark, f"{options.store}/exports/report").append(of_the_day)
-
-
-def _import_files(spark: SparkSession, options: Options) -> None:
-    """Import old ticker, report, history and text files, and add them to the live tables."""
-    if options.files:
-        files = read_text_files(spark, options.files)
-    else:
-        files = read_landed(spark, options.landing, "archive_files")
-    folder = f"{options.store}/imports"
-    snapshots = imports.import_snapshots(files, folder).accepted
-    migration.adopt_snapshots(snapshots, DatedStore(spark, options.snapshots))
-    entries = imports.import_load_log(files, folder).accepted
-    migration.adopt_log(entries, LoadLog(spark, options.log))
-    history = imports.import_wide_history(files, folder).accepted
-    migration.adopt_history(history, HistoryTable(spark, options.history, options.buckets))
-    imports.import_scraped_text(files, folder)
-
-
-def _follow(spark: SparkSession, options: Options) -> None:
-    """Bring a streaming job's table up to date with the landing folder."""
-    job = STREAMS[options.stream](spark, f"{options.store}/streams/{options.stream}")
-    job.start(options.landing, every=options.every).awaitTermination()
-
-
-def _query(spark: SparkSession, options: Options) -> None:
-    """Run a ready-made query on the landed tables and save its result in STORE/results."""
-    query = options.query
-    dated = {"day": options.date} if "day" in inspect.signature(query).parameters else {}
-    publish(query(spark, options.landing, **dated), f"{options.store}/results/{query.__name__}")
-
-
-def _superseded(spark: SparkSession, options: Options) -> None:
-    """Print the paths of a table that no new reader needs, for a retention job to remove."""
-    for path in superseded(spark, options.table or options.history):
-        print(path)
-
-
-def _print(report: DataFrame, *order: str) -> None:
-    print(*report.columns, sep="\t")
-    for row in report.orderBy(*order).toLocalIterator():
-        print(*row, sep="\t")
-
 
 def _date(text: str) -> dt.date:
     try:
@@ -217,86 +33,181 @@ def _date(text: str) -> dt.date:
         raise argparse.ArgumentTypeError(f"{text!r} is not a date like 2024-05-06") from None
 
 
-def _ready_made_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    module, _, function = name.partition(".")
-    try:
-        return getattr(pkgutil.resolve_name(f"quartermill.plans.{module}"), function)
-    except (AttributeError, ValueError):
-        raise argparse.ArgumentTypeError(f"{name!r} is not a query like tickers.download_queue") from None
-
-
 def _whole_number(text: str) -> int:
     if not re.fullmatch("[0-9]+", text):
         raise argparse.ArgumentTypeError(f"{text!r} is not a whole number")
     return int(text)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _job(name: str) -> Callable[..., DataFrame]:
+    try:
+        job = pkgutil.resolve_name(f"quartermill.{name}")
+    except (AttributeError, ValueError):
+        job = None
+    if not inspect.isfunction(job) or list(inspect.signature(job).parameters)[:2] != ["spark", "landing"]:
+        raise argparse.ArgumentTypeError(f"{name!r} is not a job like plans.load_log.load_report")
+    return job
+
+
+def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
+    """Read a command and its options. Anything else prints the usage text and exits with status 2."""
     today = dt.date.today()
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--landing", required=True, help="folder of the landed tables")
-    shared.add_argument("--store", required=True, help="folder that the commands write to")
-    for name in ("snapshots", "history", "log"):
-        shared.add_argument(f"--{name}", help=f"default: STORE/{name}")
+    shared.add_argument("--landing", required=True, help="folder of the tables to read")
+    shared.add_argument("--store", required=True, help="folder of the tables that commands write")
+    shared.add_argument("--log", help="the load log; default: STORE/load_log.parquet")
     shared.add_argument("--date", type=_date, default=today, help="snapshot date; default: today")
-    shared.add_argument("--buckets", type=_whole_number, help="of a new history; default: one per core")
-    shared.add_argument("--site", default=urls.SITE, help="start of the pages' addresses")
-
-    parser = argparse.ArgumentParser(prog="quartermill", description=quartermill.__doc__)
-    commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
-
-    def command(name: str, action: Callable[[SparkSession, Options], object]) -> Callable:
-        sub = commands.add_parser(name, parents=[shared], help=action.__doc__)
-        sub.set_defaults(action=action)
-        return sub.add_argument
-
+    shared.add_argument("--site", default=SITE, help="start of the pages' addresses")
+
+    parser = argparse.ArgumentParser(prog="quartermill", description="Company earnings estimates on Spark.")
+    subparsers = parser.add_subparsers(title="commands", metavar="COMMAND", dest="command", required=True)
+    purposes = {
+        "tickers": "write the ticker snapshot of a date from its listing pages",
+        "subsectors": "write the tickers of a date that have yet to report, by sub-sector",
+        "history": "load the history of the snapshot's tickers that are not fresh",
+        "backfill": "write the whole history of a dated ticker list, without the log",
+        "daily": "merge current-quarter pages into the history",
+        "merge-loads": "merge loads that were delivered as rows into the history",
+        "import": "add old ticker, report, history and text files to the store",
+        "stats": "print the distribution of the store's figures per source and metric",
+        "words": "print the most frequent words of the scraped records",
+        "run": "run any other job and save its result below STORE/results",
+    }
+    commands = {
+        name: subparsers.add_parser(name, parents=[shared], help=text) for name, text in purposes.items()
+    }
     list_help = "name of a landed list, or a path with a slash"
-    command("tickers", _tickers)("--sector-file", default=SECTOR_FILE, help=list_help)
-    command("subsectors", _subsectors)("--sector-file", default=SUBSECTOR_FILE, help=list_help)
-    option = command("history", _history)
-    option("--today", type=_date, default=today, help="day from which freshness is counted")
-    option("--window", type=_whole_number, default=FRESH_DAYS, help="days that a load stays fresh")
-    option("--waves", type=_whole_number, default=1, help="steps in which progress is saved")
-    command("backfill", _backfill)("--suffix", default=TICKERS_SUFFIX, help="which ticker list")
-    command("daily", _daily)("--days", type=_date, nargs="+", help="default: the snapshot date")
-    command("merge-loads", _merge_loads)
-    command("report", _report)
-    command("transform", _transform)
-    command("stats", _stats)
-    command("words", _words)("--top", type=_whole_number, default=20, help="words per field")
-    command("export-wide", _export_wide)
-    command("export-log", _export_log)
-    command("import", _import_files)("--files", help="folder of files; default: the landed archive")
-    option = command("follow", _follow)
-    option("stream", choices=STREAMS)
-    option("--every", help='keep running, with a batch per interval such as "5 minutes"')
-    command("query", _query)("query", type=_ready_made_query, help="MODULE.NAME in quartermill.plans")
-    command("superseded", _superseded)("--table", help="folder of a table; default: the history")
-    return parser
-
-
-def _parse(arguments: Sequence[str] | None) -> Options:
-    options = _parser().parse_args(arguments)
-    options.snapshots = options.snapshots or f"{options.store}/snapshots"
-    options.history = options.history or f"{options.store}/history"
-    options.log = options.log or f"{options.store}/log"
-    return options
-
-
-def run(spark: SparkSession, arguments: Sequence[object]) -> object:
-    """Run one command in an existing session and return what its job returns."""
-    options = _parse([str(argument) for argument in arguments])
-    return options.action(spark, options)
+    commands["tickers"].add_argument("--sector-file", default="sectors.txt", help=list_help)
+    commands["subsectors"].add_argument("--sector-file", default="subsectors.txt", help=list_help)
+    history = commands["history"]
+    history.add_argument("--today", type=_date, default=today, help="day from which freshness is counted")
+    history.add_argument("--window", type=_whole_number, default=FRESH_DAYS, help="days a load stays fresh")
+    history.add_argument("--waves", type=_whole_number, default=1, help="steps in which progress is saved")
+    commands["backfill"].add_argument("--suffix", help="a dated CSV list to use in place of the snapshot")
+    commands["daily"].add_argument("--days", type=_date, nargs="+", help="default: the snapshot date")
+    commands["import"].add_argument("--files", help="folder of text files; default: the landed archive")
+    commands["words"].add_argument("--top", type=_whole_number, default=20, help="words per field")
+    commands["run"].add_argument("job", type=_job, help="such as plans.load_log.load_report")
+    return parser.parse_args(arguments)
+
+
+def run_command(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+    """Run one parsed command, and return what its job returns."""
+    landing, store, day = options.landing, options.store, options.date
+    result = None
+    match options.command:
+        case "tickers":
+            result = ticker_snapshot_job(
+                spark, landing, store, day, options.sector_file, options.log, options.site
+            )
+        case "subsectors":
+            result = subsector_ticker_job(spark, landing, store, day, options.sector_file, options.site)
+        case "history":
+            result = load_history(
+                spark,
+                landing,
+                store,
+                day,
+                today=options.today,
+                window_days=options.window,
+                log_path=options.log,
+                waves=max(options.waves, 1),
+                site=options.site,
+            )
+        case "backfill":
+            if options.suffix:
+                lines = dated_lists(spark, store, options.suffix, day)
+            else:
+                snapshot_path = f"{store}/ticker_snapshots.parquet/snapshot_date={day}"
+                lines = spark.read.schema(schemas.TICKER_SNAPSHOTS).parquet(snapshot_path)
+            result = history_backfill(spark, landing, store, day, lines, options.site)
+        case "daily":
+            update_history(spark, landing, store, day, options.days or [day], options.log)
+        case "merge-loads":
+            loads = spark.read.schema(schemas.ESTIMATE_HISTORY).parquet(f"{landing}/estimate_history.parquet")
+            merge_loads(loads, store)
+        case "import":
+            if options.files:
+                landing = new_store(spark)
+                land_text_files(spark, options.files, landing)
+            line_store(spark, landing, store)
+            result = archive_migration(spark, landing, store)
+        case "stats":
+            result = history_profile(spark, store).orderBy("source", "metric")
+        case "words":
+            result = frequent_words(spark, landing, top=options.top).orderBy("field_name", "word_rank")
+        case "run":
+            accepted = inspect.signature(options.job).parameters
+            given = {name: value for name, value in {"store": store, "day": day}.items() if name in accepted}
+            result = options.job(spark, landing, **given)
+            # A job that takes a store has written its own tables there.
+            if "store" not in accepted:
+                result.write.mode("overwrite").parquet(f"{store}/results/{options.job.__name__}.parquet")
+
+    if options.command in ("stats", "words"):
+        print(*result.columns, sep="\t")
+        for row in result.toLocalIterator():
+            print(*row, sep="\t")
+    return result
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if it fails and 2 if it is not understood."""
-    options = _parse(arguments)
+    """Run one command in a new session. Master, memory and partitions are left to ``spark-submit``."""
+    options = parse_arguments(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
-    logging.getLogger(quartermill.__name__).setLevel(logging.INFO)
+    logging.getLogger("quartermill").setLevel(logging.INFO)
+    spark = (
+        SparkSession.builder.appName(f"quartermill {options.command}")
+        # Split a hot join key even where that costs the next step a shuffle of its own.
+        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     try:
-        options.action(build_session(), options)
+        run_command(spark, options)
     except (StageFailed, FileNotFoundError) as problem:
         logger.error("%s", problem)
         return 1
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        logger.error("%s", problem)
+        return 1
     return 0
+
+
+def gather_then_load(spark: SparkSession, landing: str, day: dt.date = dt.date(2024, 5, 7)) -> DataFrame:
+    """A first installation in a new store: the ``tickers`` command, then ``history`` on what that wrote.
+
+    Both append to a copy of the landed log. Returns each ticker's outcome and the extent of its history,
+    and no rows if the ticker stage fails.
+    """
+    store = new_store(spark)
+    log = spark.read.schema(schemas.LOAD_LOG).parquet(f"{landing}/load_log.parquet")
+    log.write.parquet(f"{store}/load_log.parquet")
+
+    places = ["--landing", landing, "--store", store, "--date", str(day)]
+    try:
+        lines = run_command(spark, parse_arguments(["tickers", *places]))
+    except StageFailed:
+        return spark.createDataFrame(
+            [],
+            "tic string, sector string, outcome string, reason string, n_rows bigint, "
+            "first_qrt string, last_qrt string",
+        )
+    outcomes = run_command(spark, parse_arguments(["history", *places, "--today", str(day)]))
+
+    history = spark.read.schema(schemas.MERGED_HISTORY).parquet(f"{store}/estimate_history.parquet")
+    extents = history.groupBy("tic").agg(
+        F.count("*").alias("n_rows"),
+        F.min("calendar_qrt").alias("first_qrt"),
+        F.max("calendar_qrt").alias("last_qrt"),
+    )
+    return (
+        lines.groupBy("tic")
+        .agg(F.min("sector").alias("sector"))
+        .join(outcomes, "tic")
+        .join(extents, "tic", "left")
+        .fillna({"n_rows": 0})
+    )

@@ -1 +1 @@
-"""Column expressions for text, numbers, quarters, times, CSV lines and HTML."""
+"""Rules for reading single values and pages, which many jobs share."""

@@ -1 +1 @@
-"""General DataFrame operators that stay balanced when one key holds most rows."""
+"""The DataFrame operations that several jobs need and Spark does not have."""

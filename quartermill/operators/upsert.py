@@ -1,0 +1,58 @@
+"""MERGE for a plain Parquet table that is partitioned into hash buckets of tickers."""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def upsert(
+    rows: DataFrame,
+    path: str,
+    *,
+    schema: str,
+    key: Sequence[str],
+    merged: Column,
+    tickers: DataFrame,
+) -> None:
+    """Merge ``rows``, one per ``key``, into the table at ``path``, which is created if it is missing.
+
+    The key's first column is the ticker. Only the buckets of ``tickers`` are read and rewritten; that is
+    any cheap DataFrame which names all tickers of ``rows``. ``merged`` is an aggregate that makes a struct
+    of the other columns from a key's stored and new row, which it can tell apart by the flag ``incoming``.
+
+    Spark swaps the rewritten buckets in only after every task has succeeded, so a merge that fails before
+    then leaves the table as it was. A table has one writer at a time.
+    """
+    spark = rows.sparkSession
+    ticker = key[0]
+    rows.limit(0).withColumn("bucket", F.lit("")).write.mode("ignore").partitionBy("bucket").parquet(path)
+    table = spark.read.schema(f"{schema}, bucket string").parquet(path)
+
+    # A new table gets a bucket per core. Names like "3-of-8" keep that number on any later cluster.
+    any_stored = table.select("bucket").first()
+    n_buckets = int(any_stored.bucket.split("-")[-1]) if any_stored else spark.sparkContext.defaultParallelism
+    bucket = F.concat(F.pmod(F.hash(ticker), n_buckets).cast("string"), F.lit(f"-of-{n_buckets}"))
+    # Spark partitions by the same hash, so with a multiple of the buckets each task writes to just one.
+    n_tasks = n_buckets * math.ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / n_buckets)
+
+    if any_stored:
+        touched = [row[0] for row in tickers.select(bucket).distinct().collect()]
+        stored = table.where(F.col("bucket").isin(touched)).withColumn("incoming", F.lit(False))
+        rows = (
+            stored.unionByName(rows.withColumn("incoming", F.lit(True)), allowMissingColumns=True)
+            .repartition(n_tasks, ticker)
+            .groupBy(*key)
+            .agg(merged.alias("merged"))
+            .select(*key, "merged.*")
+        )
+    else:
+        rows = rows.repartition(n_tasks, ticker)
+    (
+        rows.withColumn("bucket", bucket)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(path)
+    )

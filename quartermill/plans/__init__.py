@@ -1 +1,6 @@
-"""Ready-made queries over a folder of landed tables, with the SQL that cross-checks them."""
+"""The batch jobs.
+
+Each takes a session and ``landing``, a folder of tables, and returns a DataFrame. A job that writes
+also takes ``store``, the folder for its tables; without one it writes to a new scratch folder.
+``sql`` holds the DuckDB statements that the tests compare the jobs with.
+"""

@@ -1,125 +1,273 @@
-"""Queries that catalogue and import old text files."""
+"""Old text files: cataloguing them, importing them, and moving an old installation into a store.
 
-from pyspark.sql import DataFrame, SparkSession
+The files land as rows of ``path`` and whole ``content``. Their columns differ from file to file and their
+records span lines, which Spark's CSV reader cannot follow, so each is taken apart inside its own row. An
+import replaces its own tables below ``imports`` and ``quarantine`` when it is run again.
+"""
 
-from quartermill.jobs import imports
-from quartermill.parsing import archives
-from quartermill.plans import sql_parts as sql
-from quartermill.sources.landing import read_landed
-from quartermill.sources.scratch import new_folder
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-_FILES = rf"""
-named AS (
-    SELECT path, regexp_extract(path, '(?s)^(.*)/', 1) AS folder, string_split(path, '/')[-1] AS name,
-        {sql.lines("content")} AS ls
-    FROM archive_files),
-files AS (
-    SELECT *, CASE WHEN regexp_full_match(name, '(?s)\d{{4}}-\d\d-\d\d_.+\.csv')
-            THEN TRY_CAST(name[:10] AS DATE) END AS file_date,
-        CASE WHEN file_date IS NOT NULL THEN name[12:-5] END AS suffix
-    FROM named),
-file_lines AS (
-    SELECT * EXCLUDE (ls), unnest(ls) AS line, generate_subscripts(ls, 1)::INT AS line_no FROM files)"""
+from quartermill.functions.columns import OUTER_SPACE, label_index, split_csv_line, split_lines
+from quartermill.plans.history import merge_loads
+from quartermill.plans.wide_history import wide_history_import
+from quartermill.sources import schemas
+from quartermill.sources.scratch import ensure_checkpoint_dir, new_store
 
+DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+# A name like "2024-01-09_tickers.csv", and the timestamp that opens a record of a load report.
+DATED_NAME = rf"(?s)\A({DATE})_(.+)\.csv\z"
+RECORD_START = rf"\A({DATE} {CLOCK}\.[0-9]{{3}}),"
 
-def _read_files(spark: SparkSession, landing: str) -> DataFrame:
-    return read_landed(spark, landing, "archive_files")
+# Snapshot columns, and their names (misspelling included) in the headers of old ticker files.
+SNAPSHOT_HEADERS = {
+    "tic": "tic",
+    "fiscal_qrt": "Qurter",
+    "report_date": "Report",
+    "sector": "Sector",
+    "report_time": "Time",
+}
+LOG_COLUMNS = ["logged_at", "logger_nm", "tic_name", "func_nm", "status", "description"]
+
+# How many partitions the text stores share. It must not change while a table of them exists.
+TEXT_BUCKETS = 16
+
+
+def land_text_files(spark: SparkSession, folder: str, landing: str) -> None:
+    """Land all text files below ``folder`` as a new table ``archive_files``, for the jobs below."""
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+
+    # File paths come as URIs, in which a plus is a plus and not an encoded space.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    archive = files.select(path.alias("path"), F.col("value").alias("content"))
+    archive.write.parquet(f"{landing}/archive_files.parquet")
 
 
 def archive_catalog(spark: SparkSession, landing: str) -> DataFrame:
-    """Every stored file by date and suffix, with the newest of each kind marked."""
-    return archives.catalog(_read_files(spark, landing))
-
-
-ARCHIVE_CATALOG_SQL = f"""WITH {_FILES}
-SELECT path, folder, file_date, suffix,
-    coalesce(file_date = max(file_date) OVER (PARTITION BY folder, suffix), false) AS is_latest,
-    len(ls) AS n_lines
-FROM files"""
-
-
-def snapshot_csv_import(spark: SparkSession, landing: str) -> DataFrame:
-    """Import old ticker files, and return the accepted and the quarantined lines together."""
-    imported = imports.import_snapshots(_read_files(spark, landing), new_folder(spark, "import"))
-    return imported.accepted.unionByName(imported.quarantined)
-
-
-SNAPSHOT_CSV_IMPORT_SQL = rf"""WITH {_FILES},
-split AS (
-    SELECT *, CASE WHEN regexp_full_match(line || ',', '(("([^"]|"")*"|[^,"]*),)+') THEN list_transform(
-        regexp_extract_all(line || ',', '("([^"]|"")*"|[^,"]*),', 1),
-        lambda f : nullif(if(f LIKE '"%', replace(f[2:-2], '""', '"'), f), '')) END AS fields
-    FROM file_lines WHERE suffix = 'tickers'),
-fitted AS (
-    SELECT l.path, l.line_no, l.file_date, h.fields AS header,
-        CASE WHEN len(l.fields) = len(h.fields) THEN l.fields END AS f
-    FROM split l JOIN split h ON h.path = l.path AND h.line_no = 1
-    WHERE l.line_no > 1 AND l.line <> '')
-SELECT path, line_no, file_date AS snapshot_date, f[list_position(header, 'tic')] AS tic,
-    f[list_position(header, 'Qurter')] AS fiscal_qrt,
-    TRY_CAST(regexp_extract(f[list_position(header, 'Report')],
-        '^(\d{{4}}-\d\d-\d\d)( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?$', 1) AS DATE) AS report_date,
-    f[list_position(header, 'Sector')] AS sector, f[list_position(header, 'Time')] AS report_time,
-    CASE WHEN f IS NULL THEN 'bad_width' WHEN tic IS NULL THEN 'no_tic'
-        WHEN NOT regexp_full_match(coalesce(fiscal_qrt, ''), 'FQ[1-4] ‘\d\d') THEN 'bad_label'
-        WHEN report_date IS NULL THEN 'bad_date'
-        WHEN report_time IN ('BMO', 'AMC') THEN 'ok' ELSE 'bad_time' END AS verdict
-FROM fitted"""
-
-
-def load_log_csv_import(spark: SparkSession, landing: str) -> DataFrame:
-    """Import old load reports, joining error texts that broke over lines."""
-    return imports.import_load_log(_read_files(spark, landing), new_folder(spark, "import")).accepted
-
-
-LOAD_LOG_CSV_IMPORT_SQL = rf"""WITH {_FILES},
-opened AS (
-    SELECT *, max(line_no) FILTER (
-        regexp_matches(line, '^\d{{4}}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d\.\d{{3}},')
-        AND TRY_CAST(line[:23] AS TIMESTAMP) IS NOT NULL) OVER (PARTITION BY path ORDER BY line_no) AS start
-    FROM file_lines WHERE name = 'report.csv'),
-records AS (
-    SELECT path, start, string_split(string_agg(line, chr(10) ORDER BY line_no), ',') AS f
-    FROM opened WHERE start IS NOT NULL GROUP BY ALL)
-SELECT path, start AS line_no, f[1]::TIMESTAMP AS logged_at, nullif(f[2], '') AS logger_nm,
-    nullif(f[3], '') AS tic_name, nullif(f[4], '') AS func_nm, nullif(f[5], '') AS status,
-    nullif(array_to_string(f[6:], ','), '') AS description
-FROM records WHERE len(f) >= 6"""
-
-
-def wide_history_import(spark: SparkSession, landing: str) -> DataFrame:
-    """Import old wide history files into the long layout."""
-    folder = new_folder(spark, "import")
-    return imports.import_wide_history(_read_files(spark, landing), folder).accepted
-
-
-WIDE_HISTORY_IMPORT_SQL = rf"""WITH {_FILES},
-grid AS (
-    SELECT path, file_date, line_no, len(f) AS width, f[1] AS calendar_qrt, f[2] AS source,
-        unnest(f) AS cell, generate_subscripts(f, 1) AS col
-    FROM (SELECT *, string_split(line, ',') AS f FROM file_lines WHERE suffix = 'history_data')),
-heads AS (
-    SELECT path, width, col, t.cell AS tic, regexp_replace(f.cell, '(\.\d+)+$', '') AS field
-    FROM grid t JOIN grid f USING (path, width, col) WHERE t.line_no = 1 AND f.line_no = 2 AND col > 2),
-blocks AS (
-    SELECT *, max(col) FILTER (field = 'qrt') OVER (PARTITION BY path ORDER BY col) AS block FROM heads),
-read_blocks AS (
-    SELECT path, line_no, max(tic) FILTER (col = block) AS tic, file_date, calendar_qrt, source, block,
-        max(cell) FILTER (col = block) AS qrt,
-        first({sql.number("cell")} ORDER BY col) FILTER (field = 'EPS') AS eps,
-        first({sql.number("cell")} ORDER BY col) FILTER (field = 'Revenue') AS revenue
-    FROM grid JOIN blocks USING (path, width, col) WHERE line_no > 3 GROUP BY ALL)
-SELECT * EXCLUDE (block) FROM read_blocks WHERE qrt <> ''
-QUALIFY row_number() OVER (PARTITION BY path, line_no, tic ORDER BY block DESC) = 1"""
-
-
-def line_store(spark: SparkSession, landing: str) -> DataFrame:
-    """Write each folder's scraped text to a store, append its sequel, and read the lines back."""
-    store = imports.import_scraped_text(_read_files(spark, landing), new_folder(spark, "import"))
-    return store.read_all().withColumnRenamed("store", "folder")
-
-
-LINE_STORE_SQL = f"""WITH {_FILES}
-SELECT folder, (row_number() OVER (PARTITION BY folder ORDER BY name, l.line_no))::INT AS line_no,
-    {sql.strip("line")} AS line
-FROM file_lines l WHERE name IN ('scraped.txt', 'scraped_more.txt')"""
+    """Each file's folder, date, suffix and length, and whether it is the newest of its kind.
+
+    Date and suffix are null for a name that is not ``DATE_SUFFIX.csv``; no dated import will find that file.
+    """
+    archive = spark.read.schema(schemas.ARCHIVE_FILES).parquet(f"{landing}/archive_files.parquet")
+
+    name = F.substring_index("path", "/", -1)
+    file_date = F.regexp_extract(name, DATED_NAME, 1).try_cast("date")
+    files = archive.select(
+        "path",
+        F.regexp_extract("path", r"(?s)\A(.*)/", 1).alias("folder"),
+        file_date.alias("file_date"),
+        F.when(file_date.isNotNull(), F.regexp_extract(name, DATED_NAME, 2)).alias("suffix"),
+        F.size(split_lines("content")).cast("long").alias("n_lines"),
+    )
+    # A kind has one file per date at most. Undated files, however many, each stand alone.
+    kind = Window.partitionBy("folder", F.coalesce("suffix", "path"))
+    is_latest = F.coalesce(F.col("file_date") == F.max("file_date").over(kind), F.lit(False))
+    return files.select("path", "folder", "file_date", "suffix", is_latest.alias("is_latest"), "n_lines")
+
+
+def snapshot_csv_import(spark: SparkSession, landing: str, store: str | None = None) -> DataFrame:
+    """Import old ``DATE_tickers.csv`` files, whose columns are matched by their header names.
+
+    Valid lines are written by date and the others are quarantined. Returns all with their ``verdict``.
+    """
+    ensure_checkpoint_dir(spark)
+    archive = spark.read.schema(schemas.ARCHIVE_FILES).parquet(f"{landing}/archive_files.parquet")
+    store = store or new_store(spark)
+
+    snapshot_date = F.regexp_extract("path", rf"(?:\A|/)({DATE})_tickers\.csv\z", 1).try_cast("date")
+    fits = F.coalesce(F.array_size("fields") == F.array_size("header"), F.lit(False))
+    values = {}
+    for column, header_name in SNAPSHOT_HEADERS.items():
+        field = F.get("fields", F.array_position("header", header_name).cast("int") - 1)
+        values[column] = F.when(fits & (field != ""), field)
+    report_date = F.regexp_extract("report_date", rf"\A({DATE})(?: {CLOCK})?\z", 1).try_cast("date")
+    verdict = (
+        F.when(~fits, "bad_width")
+        .when(F.col("tic").isNull(), "no_tic")
+        .when(label_index("fiscal_qrt").isNull(), "bad_label")
+        .when(F.col("report_date").isNull(), "bad_date")
+        .when(F.col("report_time").isin("BMO", "AMC"), "ok")
+        .otherwise("bad_time")
+    )
+    lines = (
+        archive.where(F.col("path").endswith("_tickers.csv") & snapshot_date.isNotNull())
+        .select("path", snapshot_date.alias("snapshot_date"), split_lines("content").alias("lines"))
+        .withColumn("header", split_csv_line(F.get("lines", 0)))
+        .select("path", "snapshot_date", "header", F.posexplode_outer("lines").alias("pos", "line"))
+        .where((F.col("pos") > 0) & (F.col("line") != ""))
+        .withColumns({"line_no": F.col("pos") + 1, "fields": split_csv_line(F.col("line"))})
+        .withColumns(values)
+        .withColumn("report_date", report_date)
+        .select("path", "line_no", "snapshot_date", *values, verdict.alias("verdict"))
+        .checkpoint()
+    )
+
+    valid = F.col("verdict") == "ok"
+    (
+        lines.where(valid)
+        .drop("verdict")
+        .hint("rebalance", "snapshot_date")
+        .write.mode("overwrite")
+        .partitionBy("snapshot_date")
+        .parquet(f"{store}/imports/snapshots.parquet")
+    )
+    lines.where(~valid).write.mode("overwrite").parquet(f"{store}/quarantine/snapshot_lines.parquet")
+    return lines
+
+
+def load_log_csv_import(spark: SparkSession, landing: str, store: str | None = None) -> DataFrame:
+    """Import old ``report.csv`` load reports, joining error texts that ran over several lines.
+
+    A record starts at a line that begins with a real timestamp, and is split at its first five commas.
+    Records that were cut short are quarantined. Returns the others as written.
+    """
+    archive = spark.read.schema(schemas.ARCHIVE_FILES).parquet(f"{landing}/archive_files.parquet")
+    store = store or new_store(spark)
+
+    def record_start(line: Column, at: Column) -> Column:
+        return F.when(F.regexp_extract(line, RECORD_START, 1).try_cast("timestamp_ntz").isNotNull(), at)
+
+    def record(start: Column, index: Column) -> Column:
+        end = F.coalesce(F.get("starts", index + 1), F.size("lines")) - 1
+        own_lines = F.transform(F.sequence(start, end), lambda at: F.get("lines", at))
+        return F.struct((start + 1).alias("line_no"), F.array_join(own_lines, "\n").alias("record"))
+
+    records = (
+        archive.where(F.substring_index("path", "/", -1) == "report.csv")
+        .select("path", split_lines("content").alias("lines"))
+        .withColumn("starts", F.array_compact(F.transform("lines", record_start)))
+        .select("path", F.inline(F.transform("starts", record)))
+        .withColumn("fields", F.split("record", ",", len(LOG_COLUMNS)))
+    )
+    complete = F.size("fields") == len(LOG_COLUMNS)
+    fields = [F.nullif(F.get("fields", at), F.lit("")).alias(name) for at, name in enumerate(LOG_COLUMNS)]
+    entries = (
+        records.where(complete)
+        .select("path", "line_no", *fields)
+        .withColumn("logged_at", F.col("logged_at").cast("timestamp_ntz"))
+    )
+
+    rejected = records.where(~complete).select("path", "line_no", "record")
+    rejected.write.mode("overwrite").parquet(f"{store}/quarantine/log_records.parquet")
+    entries.write.mode("overwrite").parquet(f"{store}/imports/load_log.parquet")
+    return spark.read.schema(entries.schema).parquet(f"{store}/imports/load_log.parquet")
+
+
+def archive_migration(spark: SparkSession, landing: str, store: str | None = None) -> DataFrame:
+    """Move an old installation over: its files become part of the store's snapshots, log and history.
+
+    Nothing newer is replaced, and running it again changes nothing. Returns how many rows each of the three
+    tables then has per day.
+    """
+    store = store or new_store(spark)
+    lines = snapshot_csv_import(spark, landing, store).where(F.col("verdict") == "ok")
+    entries = load_log_csv_import(spark, landing, store).select(*LOG_COLUMNS)
+    figures = wide_history_import(spark, landing, store)
+
+    # Only dates without a snapshot are taken. Several files of one date are joined in path order.
+    snapshots_path = f"{store}/ticker_snapshots.parquet"
+    lines.limit(0).write.mode("ignore").partitionBy("snapshot_date").parquet(snapshots_path)
+    snapshots = spark.read.schema(schemas.TICKER_SNAPSHOTS).parquet(snapshots_path)
+    known_dates = [row.snapshot_date for row in snapshots.select("snapshot_date").distinct().collect()]
+    (
+        lines.where(~F.col("snapshot_date").isin(known_dates))
+        .orderBy("snapshot_date", "path", "line_no")
+        .select(F.monotonically_increasing_id().alias("line_id"), "snapshot_date", *SNAPSHOT_HEADERS)
+        .write.mode("append")
+        .partitionBy("snapshot_date")
+        .parquet(snapshots_path)
+    )
+
+    log_path = f"{store}/load_log.parquet"
+    entries.limit(0).write.mode("ignore").parquet(log_path)
+    log = spark.read.schema(schemas.LOAD_LOG).parquet(log_path)
+    entries.exceptAll(log).write.mode("append").parquet(log_path)
+
+    # Each history file counts as a load that was made on its date.
+    as_load = {"loaded_at": F.col("file_date").cast("timestamp_ntz"), "load_id": F.xxhash64("path")}
+    merge_loads(figures.withColumns(as_load), store)
+
+    snapshots = spark.read.schema(schemas.TICKER_SNAPSHOTS).parquet(snapshots_path)
+    log = spark.read.schema(schemas.LOAD_LOG).parquet(log_path)
+    history = spark.read.schema(schemas.MERGED_HISTORY).parquet(f"{store}/estimate_history.parquet")
+    return (
+        snapshots.select(F.lit("ticker_snapshots").alias("table_name"), F.col("snapshot_date").alias("day"))
+        .union(log.select(F.lit("load_log"), F.col("logged_at").cast("date")))
+        .union(history.select(F.lit("estimate_history"), F.col("loaded_at").cast("date")))
+        .groupBy("table_name", "day")
+        .agg(F.count("*").alias("n_rows"))
+    )
+
+
+def store_texts(texts: DataFrame, store: str, append: bool = False) -> None:
+    """Overwrite the text store of each ``folder`` with its ``content``, or append that. Others stay.
+
+    Files that many tasks write have no order, so each stored line is ``folder TAB number TAB text``. Line 0
+    says that a store exists, which tells an empty one from a missing one. Stores share hash buckets, which
+    keeps the number of files independent of the number of stores.
+    """
+    path = f"{store}/scraped_text"
+    bucket = F.pmod(F.hash("name"), TEXT_BUCKETS).alias("bucket")
+    texts = texts.select(F.url_encode("folder").alias("name"), "content")
+    texts.select("name", bucket).limit(0).write.mode("ignore").partitionBy("bucket").text(path)
+    stored = texts.sparkSession.read.text(path, lineSep="\n")
+    stored = stored.withColumn("name", F.substring_index("value", "\t", 1))
+
+    if append:
+        line_no = F.split("value", "\t", 3)[1].cast("int")
+        texts = texts.join(stored.groupBy("name").agg(F.max(line_no).alias("last_no")), "name", "left")
+    else:
+        texts = texts.withColumn("last_no", F.lit(None).cast("int"))
+    opening = F.when(F.col("last_no").isNull(), F.array(F.lit(""))).otherwise(F.array())
+    number = F.coalesce(F.col("last_no") + 1, F.lit(0)) + F.col("pos")
+    lines = texts.select(
+        "name", "last_no", F.posexplode(F.concat(opening, split_lines("content"))).alias("pos", "line")
+    ).select(F.concat_ws("\t", "name", number.cast("string"), "line").alias("value"), bucket)
+
+    # A bucket is replaced whole, so the other stores in it are written again. A new table has no buckets.
+    if not append and "bucket" in stored.columns:
+        touched = [row.bucket for row in texts.select(bucket).distinct().collect()]
+        others = stored.where(F.col("bucket").isin(touched)).join(texts, "name", "left_anti")
+        lines = lines.unionByName(others.drop("name"))
+    (
+        lines.hint("rebalance", "bucket")
+        .write.mode("append" if append else "overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .text(path, lineSep="\n")
+    )
+
+
+def stored_texts(spark: SparkSession, store: str, folder: str | None = None) -> DataFrame:
+    """The stripped lines of all text stores, or in order those of one, which is an error if it is missing."""
+    parts = F.split("value", "\t", 3)
+    lines = spark.read.text(f"{store}/scraped_text", lineSep="\n").select(
+        F.url_decode(parts[0]).alias("folder"),
+        parts[1].cast("int").alias("line_no"),
+        F.regexp_replace(parts[2], OUTER_SPACE, "").alias("line"),
+    )
+    if folder is not None:
+        lines = lines.where(F.col("folder") == folder).orderBy("line_no")
+        if lines.isEmpty():
+            raise FileNotFoundError(f"{store} has no text of the folder {folder!r}")
+    return lines.where(F.col("line_no") > 0)
+
+
+def line_store(spark: SparkSession, landing: str, store: str | None = None) -> DataFrame:
+    """Keep each folder's raw scraped text: ``scraped.txt``, continued by ``scraped_more.txt``.
+
+    Returns the stored lines as read back, numbered through both files.
+    """
+    archive = spark.read.schema(schemas.ARCHIVE_FILES).parquet(f"{landing}/archive_files.parquet")
+    store = store or new_store(spark)
+
+    name = F.substring_index("path", "/", -1)
+    texts = archive.where(name.isin("scraped.txt", "scraped_more.txt")).withColumn(
+        "folder", F.regexp_extract("path", r"(?s)\A(.*)/", 1)
+    )
+    # A folder with only the sequel is overwritten with nothing, so that a rerun adds no lines.
+    opening = F.max(F.when(name == "scraped.txt", F.col("content")).otherwise(""))
+    store_texts(texts.groupBy("folder").agg(opening.alias("content")), store)
+    store_texts(texts.where(name == "scraped_more.txt"), store, append=True)
+    return stored_texts(spark, store)

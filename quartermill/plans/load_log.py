@@ -1,135 +1,309 @@
-"""Queries on the load log."""
+"""The load log: who is fresh, who keeps failing and why, and whether the log agrees with the history."""
 
 import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession
-
-from quartermill.monitoring import loads
-from quartermill.plans import sql_parts as sql
-from quartermill.plans.inputs import SNAPSHOT_DATE, read_loads, read_log, read_snapshots
-from quartermill.sources.load_log import HISTORY_LOAD, TICKER_LOAD
-from quartermill.sources.log_report import LogReport
-from quartermill.sources.scratch import new_folder
-from quartermill.sources.tables import publish
-from quartermill.tickers.snapshots import listed_tickers, on_date
-
-
-def pending_tickers(
-    spark: SparkSession, landing: str, fresh_days: int = loads.FRESH_DAYS
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from quartermill.functions.columns import WHITE_SPACE, time_slot
+from quartermill.sources import schemas
+from quartermill.sources.schemas import SNAPSHOT_DATE
+from quartermill.sources.scratch import new_store
+
+# For how many days a loaded history counts as fresh.
+FRESH_DAYS = 3
+# Old history failures were logged under a name of their own.
+STAGE_NAMES = {"initial_report": "initial_load"}
+# The logger that entries name, and the first line of the comma-separated report.
+LOGGER_NAME = "parse_logger"
+REPORT_HEADER = "date,logger_nm,tic_name,func_nm,status,description"
+
+SALTS = 16
+
+
+def log_entries(results: DataFrame, operation: str) -> DataFrame:
+    """The log rows for a stage's ``results``: ``day``, ``tic`` and ``problem``, which is null on success.
+
+    An entry is dated on the day that the run was for, at the present time of day, so that freshness
+    checks also work when past days are run again.
+    """
+    clock = dt.datetime.now().time().isoformat(timespec="milliseconds")
+    return results.select(
+        F.concat(F.col("day").cast("string"), F.lit(f" {clock}")).cast("timestamp_ntz").alias("logged_at"),
+        F.lit(LOGGER_NAME).alias("logger_nm"),
+        F.col("tic").alias("tic_name"),
+        F.lit(operation).alias("func_nm"),
+        F.when(F.col("problem").isNull(), "OK").otherwise("ERROR").alias("status"),
+        F.col("problem").alias("description"),
+    )
+
+
+def pending_tickers(spark: SparkSession, landing: str, fresh_days: int = FRESH_DAYS) -> DataFrame:
+    """The listed tickers whose history still needed loading at the end of each snapshot day.
+
+    Listings and successes are reduced to one row per ticker and day, which replaces a range join by a
+    running maximum over a ticker's days.
+    """
+    snapshots = spark.read.schema(schemas.TICKER_SNAPSHOTS).parquet(f"{landing}/ticker_snapshots.parquet")
+    log = spark.read.schema(schemas.LOAD_LOG).parquet(f"{landing}/load_log.parquet")
+
+    listings = snapshots.select(
+        "tic", "snapshot_date", F.struct("line_id", "sector", "fiscal_qrt").alias("line")
+    )
+    successes = log.where((F.col("func_nm") == "initial_load") & (F.col("status") == "OK")).select(
+        F.col("tic_name").alias("tic"), F.col("logged_at").cast("date").alias("snapshot_date"), "logged_at"
+    )
+    last_ok = F.col("last_ok_at")
+    stale = last_ok.isNull() | (last_ok.cast("date") < F.date_sub("snapshot_date", fresh_days))
+    return (
+        listings.unionByName(successes, allowMissingColumns=True)
+        .where(F.col("tic").isNotNull())
+        .groupBy("tic", "snapshot_date")
+        .agg(F.min("line").alias("line"), F.max("logged_at").alias("ok_at"))
+        .withColumn("last_ok_at", F.max("ok_at").over(Window.partitionBy("tic").orderBy("snapshot_date")))
+        .where(F.col("line").isNotNull() & stale)
+        .select("snapshot_date", "tic", "line.sector", "line.fiscal_qrt", "last_ok_at")
+    )
+
+
+def load_status(
+    spark: SparkSession,
+    landing: str,
+    day: dt.date = SNAPSHOT_DATE,
+    starts: Mapping[str, dt.date | dt.datetime] | None = None,
+    tickers: DataFrame | None = None,
 ) -> DataFrame:
-    """The tickers whose history still needed loading at the end of each snapshot day."""
-    tickers = listed_tickers(read_snapshots(spark, landing))
-    return loads.pending_tickers(tickers, read_log(spark, landing), fresh_days)
-
-
-PENDING_TICKERS_SQL = f"""WITH {sql.LISTED}
-SELECT snapshot_date, tic, sector, fiscal_qrt, max(logged_at) AS last_ok_at
-FROM first_lines LEFT JOIN load_log ON tic_name = tic AND func_nm = 'initial_load' AND status = 'OK'
-    AND logged_at < snapshot_date + 1
-GROUP BY ALL HAVING last_ok_at IS NULL OR last_ok_at < snapshot_date - 3"""
-
-
-def load_status(spark: SparkSession, landing: str, day: dt.date = SNAPSHOT_DATE) -> DataFrame:
-    """Whether each ticker was listed successfully on the day, and its history loaded freshly."""
-    starts = {TICKER_LOAD: day, HISTORY_LOAD: day - dt.timedelta(days=loads.FRESH_DAYS)}
-    tickers = on_date(read_snapshots(spark, landing), day)
-    return loads.load_status(tickers, read_log(spark, landing), starts)
-
-
-LOAD_STATUS_SQL = f"""WITH {sql.LISTED}
-SELECT tic, operation AS func_nm, EXISTS (
-    SELECT 1 FROM load_log l
-    WHERE tic_name = tic AND l.func_nm = operation AND status = 'OK' AND logged_at >= start) AS ok
-FROM (SELECT tic, unnest(['tic_load', 'initial_load']) AS operation,
-        unnest([DATE '2024-05-06', DATE '2024-05-03']) AS start FROM listed)"""
-
-
-def load_report(spark: SparkSession, landing: str, day: dt.date = SNAPSHOT_DATE) -> DataFrame:
-    """Write the report of when each ticker's listing, history and current figures were loaded."""
-    report = loads.last_loads(read_snapshots(spark, landing), read_log(spark, landing), day)
-    return publish(report, new_folder(spark, "load-report"))
-
-
-LOAD_REPORT_SQL = f"""WITH {sql.LISTED},
-names AS (SELECT tic FROM ticker_snapshots UNION SELECT tic_name FROM load_log)
-SELECT tic, tic IN (SELECT tic FROM listed) AS listed,
-    max(logged_at) FILTER (status = 'OK' AND func_nm = 'tic_load') AS ticker_loaded_at,
-    max(logged_at) FILTER (status = 'OK' AND func_nm = 'initial_load') AS history_loaded_at,
-    max(logged_at) FILTER (status = 'OK' AND func_nm = 'current_load') AS current_loaded_at,
-    max(logged_at) FILTER (status = 'ERROR') AS last_error_at
-FROM names LEFT JOIN load_log ON tic = tic_name WHERE tic IS NOT NULL GROUP BY tic"""
+    """Whether each ticker has succeeded in each operation since that operation's start.
+
+    By default ``tickers`` are those of ``day``, and ``starts`` asks for that day's listing and for a fresh
+    history. A later failure does not cancel a success.
+    """
+    log = spark.read.schema(schemas.LOAD_LOG).parquet(f"{landing}/load_log.parquet")
+    if tickers is None:
+        snapshots = spark.read.schema(schemas.TICKER_SNAPSHOTS).parquet(f"{landing}/ticker_snapshots.parquet")
+        tickers = snapshots.where(F.col("snapshot_date") == day)
+    starts = starts or {"tic_load": day, "initial_load": day - dt.timedelta(days=FRESH_DAYS)}
+
+    in_time = F.lit(False)
+    for operation, start in starts.items():
+        since = F.col("logged_at") >= F.lit(start.isoformat()).cast("timestamp_ntz")
+        in_time |= (F.col("func_nm") == operation) & since
+    successes = (
+        log.where((F.col("status") == "OK") & in_time)
+        .select(F.col("tic_name").alias("tic"), "func_nm", F.lit(True).alias("ok"))
+        .distinct()
+    )
+    return (
+        tickers.where(F.col("tic").isNotNull())
+        .select("tic", F.explode(F.lit(list(starts))).alias("func_nm"))
+        .distinct()
+        .join(successes, ["tic", "func_nm"], "left")
+        .fillna({"ok": False})
+    )
+
+
+def load_report(
+    spark: SparkSession, landing: str, store: str | None = None, day: dt.date = SNAPSHOT_DATE
+) -> DataFrame:
+    """Replace the report of when each ticker's listing, history and current figures were last loaded.
+
+    It covers every ticker that was ever listed or logged; ``listed`` says whether it is so on ``day``.
+    """
+    snapshots = spark.read.schema(schemas.TICKER_SNAPSHOTS).parquet(f"{landing}/ticker_snapshots.parquet")
+    log = spark.read.schema(schemas.LOAD_LOG).parquet(f"{landing}/load_log.parquet")
+
+    listings = snapshots.select("tic", (F.col("snapshot_date") == day).alias("listed"))
+    entries = log.select(
+        F.col("tic_name").alias("tic"), F.lit(False).alias("listed"), "func_nm", "status", "logged_at"
+    )
+    ok_at = F.when(F.col("status") == "OK", F.col("logged_at"))
+    report = (
+        listings.unionByName(entries, allowMissingColumns=True)
+        .where(F.col("tic").isNotNull())
+        .groupBy("tic")
+        .agg(
+            F.bool_or("listed").alias("listed"),
+            F.max(F.when(F.col("func_nm") == "tic_load", ok_at)).alias("ticker_loaded_at"),
+            F.max(F.when(F.col("func_nm") == "initial_load", ok_at)).alias("history_loaded_at"),
+            F.max(F.when(F.col("func_nm") == "current_load", ok_at)).alias("current_loaded_at"),
+            F.max(F.when(F.col("status") == "ERROR", F.col("logged_at"))).alias("last_error_at"),
+        )
+    )
+
+    path = f"{store or new_store(spark)}/load_report.parquet"
+    report.write.mode("overwrite").parquet(path)
+    return spark.read.schema(report.schema).parquet(path)
 
 
 def daily_load_counts(spark: SparkSession, landing: str) -> DataFrame:
-    """Loaded and failed tickers per day and stage."""
-    return loads.daily_counts(read_log(spark, landing))
-
-
-DAILY_LOAD_COUNTS_SQL = f"""
-SELECT logged_at::DATE AS log_date, {sql.STAGE} AS stage,
-    count(DISTINCT tic_name) FILTER (status = 'OK') AS tickers_ok,
-    count(DISTINCT tic_name) FILTER (status IN ('OK', 'ERROR')) - tickers_ok AS tickers_failed,
-    count(*) FILTER (status = 'ERROR' AND tic_name IS NULL) AS stage_errors
-FROM (SELECT DISTINCT * FROM load_log) GROUP BY log_date, stage"""
+    """Per day and stage: tickers that succeeded, tickers that only failed, and errors of the whole stage."""
+    log = spark.read.schema(schemas.LOAD_LOG).parquet(f"{landing}/load_log.parquet")
+
+    named = F.col("tic_name").isNotNull()
+    # Rows without a ticker are told apart by everything else, so that only copies merge.
+    stage_entry = F.when(~named, F.struct("logged_at", "logger_nm", "func_nm", "description"))
+    return (
+        log.withColumns({"log_date": F.col("logged_at").cast("date"), "stage": F.col("func_nm")})
+        .replace(STAGE_NAMES, subset="stage")
+        .groupBy("log_date", "stage", "tic_name", stage_entry)
+        .agg(
+            F.bool_or(F.col("status") == "OK").alias("ok"),
+            F.bool_or(F.col("status") == "ERROR").alias("failed"),
+        )
+        .groupBy("log_date", "stage")
+        .agg(
+            F.count_if(named & F.col("ok")).alias("tickers_ok"),
+            F.count_if(named & F.col("failed") & ~F.col("ok")).alias("tickers_failed"),
+            F.count_if(~named & F.col("failed")).alias("stage_errors"),
+        )
+    )
 
 
 def failure_episodes(spark: SparkSession, landing: str) -> DataFrame:
-    """Each ticker's runs of failed attempts, and when it recovered."""
-    return loads.failure_episodes(read_log(spark, landing))
-
-
-FAILURE_EPISODES_SQL = f"""WITH
-attempts AS (
-    SELECT DISTINCT tic_name, {sql.STAGE} AS stage, logged_at, status FROM load_log
-    WHERE tic_name IS NOT NULL AND status IN ('OK', 'ERROR')),
-numbered AS (
-    SELECT *, count(*) FILTER (status = 'OK') OVER (PARTITION BY tic_name, stage
-        ORDER BY logged_at, status ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS episode
-    FROM attempts)
-SELECT tic_name, stage, min(logged_at) AS started_at,
-    max(logged_at) FILTER (status = 'ERROR') AS last_error_at,
-    count(*) FILTER (status = 'ERROR') AS n_errors, max(logged_at) FILTER (status = 'OK') AS recovered_at
-FROM numbered GROUP BY tic_name, stage, episode HAVING n_errors > 0"""
+    """Each ticker's unbroken runs of errors per stage, and the success that ended them, if any.
+
+    The errors of one episode are those with the same next success. That is first sought within the
+    minute. Only a minute's first success and its unanswered errors then meet the ticker's other minutes,
+    so a retry storm never lands in one task.
+    """
+    log = spark.read.schema(schemas.LOAD_LOG).parquet(f"{landing}/load_log.parquet")
+
+    subject = ["tic_name", "stage"]
+    ok_at = F.when(F.col("status") == "OK", F.col("logged_at"))
+    error_at = F.when(F.col("status") == "ERROR", F.col("logged_at"))
+    in_minute = Window.partitionBy(*subject, "minute")
+    after_first_ok = F.col("recovered_at") > F.min("recovered_at").over(in_minute)
+    pieces = (
+        log.where(F.col("tic_name").isNotNull() & F.col("status").isin("OK", "ERROR"))
+        .select("tic_name", F.col("func_nm").alias("stage"), "logged_at", "status")
+        .replace(STAGE_NAMES, subset="stage")
+        .distinct()
+        .withColumn("minute", time_slot("logged_at", 60))
+        .withColumn("recovered_at", F.min(ok_at).over(in_minute.orderBy(F.desc("logged_at"))))
+        .groupBy(*subject, "minute", "recovered_at")
+        .agg(
+            F.min(error_at).alias("started_at"),
+            F.max(error_at).alias("last_error_at"),
+            F.count(error_at).alias("n_errors"),
+        )
+        .withColumn("inner_minute", F.when(after_first_ok, F.col("minute")))
+    )
+    backwards = Window.partitionBy(*subject, "inner_minute").orderBy(
+        F.desc("minute"), F.desc_nulls_first("recovered_at")
+    )
+    return (
+        pieces.withColumn("recovered_at", F.min("recovered_at").over(backwards))
+        .where(F.col("n_errors") > 0)
+        .groupBy(*subject, "recovered_at")
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("last_error_at").alias("last_error_at"),
+            F.sum("n_errors").alias("n_errors"),
+        )
+        .select(*subject, "started_at", "last_error_at", "n_errors", "recovered_at")
+    )
 
 
 def error_reason_ranking(spark: SparkSession, landing: str) -> DataFrame:
-    """Load errors grouped into reasons and ranked per stage."""
-    return loads.error_reasons(read_log(spark, landing))
-
-
-ERROR_REASON_RANKING_SQL = rf"""
-SELECT {sql.STAGE} AS stage,
-    coalesce(nullif(trim(regexp_replace(regexp_replace(lower(regexp_extract(description, '^[^\r\n]*')),
-        '[0-9]+', '#', 'g'), '{sql.WHITE}+', ' ', 'g')), ''), '(none)') AS reason,
-    count(*) AS n_errors, count(DISTINCT tic_name) AS n_tickers, max(logged_at) AS last_seen_at,
-    (rank() OVER (PARTITION BY stage ORDER BY count(*) DESC))::INT AS reason_rank
-FROM (SELECT DISTINCT * FROM load_log WHERE status = 'ERROR') GROUP BY stage, reason"""
-
-
-def log_history_reconciliation(spark: SparkSession, landing: str) -> DataFrame:
-    """Stored loads that were never logged, and logged successes whose data was never stored."""
-    return loads.unreconciled(read_loads(spark, landing), read_log(spark, landing))
-
-
-LOG_HISTORY_RECONCILIATION_SQL = """
-SELECT coalesce(tic, tic_name) AS tic, coalesce(loaded_at, logged_at) AS event_at,
-    if(tic_name IS NULL, 'not_logged', 'not_stored') AS problem
-FROM (SELECT DISTINCT tic, loaded_at FROM estimate_history) h
-FULL JOIN (SELECT DISTINCT tic_name, logged_at FROM load_log
-           WHERE tic_name IS NOT NULL AND status = 'OK' AND func_nm IN ('initial_load', 'current_load'))
-    ON tic = tic_name AND logged_at BETWEEN loaded_at AND loaded_at + INTERVAL 60 SECONDS
-WHERE h.tic IS NULL OR tic_name IS NULL"""
-
-
-def load_log_csv_export(spark: SparkSession, landing: str) -> DataFrame:
-    """Write the log as a comma-separated report by day, and return its lines as read back."""
-    report = LogReport(spark, new_folder(spark, "log-report"))
-    report.append(read_log(spark, landing))
-    return report.read_lines()
-
-
-LOAD_LOG_CSV_EXPORT_SQL = r"""
-SELECT logged_at::DATE AS log_date, array_to_string(list_transform(
-    [strftime(logged_at, '%Y-%m-%d %H:%M:%S.%g'), logger_nm, tic_name, func_nm, status, description],
-    lambda f : regexp_replace(replace(coalesce(f, ''), ',', ';'), '[\r\n]', ' ', 'g')), ',') AS line
-FROM load_log"""
+    """Errors grouped by the first line of their text, with numbers masked, and ranked per stage."""
+    log = spark.read.schema(schemas.LOAD_LOG).parquet(f"{landing}/load_log.parquet")
+
+    first_line = F.lower(F.regexp_extract("description", r"\A[^\r\n]*", 0))
+    masked = F.trim(F.regexp_replace(F.regexp_replace(first_line, "[0-9]+", "#"), WHITE_SPACE, " "))
+    reasons = (
+        log.where(F.col("status") == "ERROR")
+        .distinct()
+        .replace(STAGE_NAMES, subset="func_nm")
+        .withColumn("reason", F.coalesce(F.nullif(masked, F.lit("")), F.lit("(none)")))
+        .groupBy(F.col("func_nm").alias("stage"), "reason")
+        .agg(
+            F.count("*").alias("n_errors"),
+            F.count_distinct("tic_name").alias("n_tickers"),
+            F.max("logged_at").alias("last_seen_at"),
+        )
+    )
+
+    # A stage's reasons are too many for one window, but n errors make under sqrt(2n) different counts.
+    at_least_as_many = F.sum("count").over(Window.partitionBy("stage").orderBy(F.desc("n_errors")))
+    ranks = (
+        reasons.groupBy("stage", "n_errors")
+        .count()
+        .withColumn("reason_rank", (at_least_as_many - F.col("count") + 1).cast("int"))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    )
+    # Most reasons occur once, so that count is a hot key.
+    return (
+        reasons.withColumn("salt", F.pmod(F.hash("reason", "last_seen_at"), SALTS))
+        .join(ranks, ["stage", "n_errors", "salt"])
+        .select(*reasons.columns, "reason_rank")
+    )
+
+
+def log_history_reconciliation(spark: SparkSession, landing: str, patience_seconds: int = 60) -> DataFrame:
+    """Find stops between storing and logging: loads ``not_logged`` in time, and successes ``not_stored``.
+
+    A range join would pair every load of a busy ticker with every entry near it. Here time is cut into
+    slots as long as the patience, and each event goes into the two blocks of two slots that hold it. A
+    load looks ahead in the later block and an entry looks back in the earlier one.
+    """
+    loads = spark.read.schema(schemas.ESTIMATE_HISTORY).parquet(f"{landing}/estimate_history.parquet")
+    log = spark.read.schema(schemas.LOAD_LOG).parquet(f"{landing}/load_log.parquet")
+
+    stored = loads.select("tic", F.col("loaded_at").alias("event_at"), F.lit(True).alias("is_load"))
+    logged = log.where(
+        (F.col("status") == "OK")
+        & F.col("func_nm").isin("initial_load", "current_load")
+        & F.col("tic_name").isNotNull()
+    ).select(
+        F.col("tic_name").alias("tic"), F.col("logged_at").alias("event_at"), F.lit(False).alias("is_load")
+    )
+
+    at, is_load = F.col("event_at"), F.col("is_load")
+    patience = F.lit(dt.timedelta(seconds=patience_seconds))
+    block = Window.partitionBy("tic", "block")
+    next_entry = F.min(F.when(~is_load, at)).over(block.orderBy(at.desc()))
+    last_load = F.max(F.when(is_load, at)).over(block.orderBy(at))
+    matched = F.when(is_load, next_entry <= at + patience).otherwise(last_load >= at - patience)
+    return (
+        stored.unionByName(logged)
+        .distinct()
+        .withColumn("ahead", F.explode(F.lit([False, True])))
+        .withColumn("block", time_slot("event_at", patience_seconds) + F.col("ahead").cast("int"))
+        .withColumn("matched", F.coalesce(matched, F.lit(False)))
+        .where((F.col("ahead") == is_load) & ~F.col("matched"))
+        .select("tic", "event_at", F.when(is_load, "not_logged").otherwise("not_stored").alias("problem"))
+    )
+
+
+def load_log_csv_export(
+    spark: SparkSession, landing: str, store: str | None = None, day: dt.date | None = None
+) -> DataFrame:
+    """Append the entries of ``day``, by default all, to a report for tools that split lines at commas.
+
+    Nothing is quoted: commas in a field become semicolons, and line ends spaces. The report has a folder
+    per day and the header once in each file. Returns its lines as read back.
+    """
+    log = spark.read.schema(schemas.LOAD_LOG).parquet(f"{landing}/load_log.parquet")
+    if day is not None:
+        log = log.where(F.col("logged_at").cast("date") == day)
+
+    entries = log.select(
+        F.col("logged_at").alias("date"),
+        *[F.translate(name, ",\r\n", ";  ").alias(name) for name in log.columns[1:]],
+        F.col("logged_at").cast("date").alias("log_date"),
+    )
+
+    path = f"{store or new_store(spark)}/exports/report"
+    (
+        entries.hint("rebalance", "log_date")
+        .write.mode("append")
+        .partitionBy("log_date")
+        .options(header=True, lineSep="\n", emptyValue="", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSS")
+        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        # Quoting cannot be switched off, but no field can hold this quote character.
+        .option("quote", "\r")
+        .csv(path)
+    )
+    lines = spark.read.schema("line string").text(path, lineSep="\n").where(F.col("line") != REPORT_HEADER)
+    return lines.select(F.substring_index("line", " ", 1).cast("date").alias("log_date"), "line")

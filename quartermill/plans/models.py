@@ -1,53 +1,315 @@
-"""Queries that fit models on the history."""
+"""Models learned from the history: habits of beating, seasons, and forecasts of EPS and revenue.
+
+All fitting runs on Spark. What an iteration hands back is a number per quarter or per cluster, never per
+ticker. Models that predict learn only from quarters before ``test_year``.
+"""
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from quartermill.models import beats, blend, effects, revenue, seasonality
-from quartermill.plans import sql_parts as sql
-from quartermill.plans.inputs import SNAPSHOT_DATE, read_loads, read_tickers
+from quartermill.functions.columns import newest_figure, quarter_index, quarter_text
+from quartermill.sources import schemas
+from quartermill.sources.schemas import ACTUAL, CROWD, SNAPSHOT_DATE, STREET
+from quartermill.sources.scratch import ensure_checkpoint_dir
 
-# Unless told otherwise, models learn from the years before this one and are tested from it on.
 TEST_YEAR = 2023
+# As many quarters as four-digit years have.
+MAX_QUARTERS = 40_000
+SHARES = ["share_q1", "share_q2", "share_q3", "share_q4"]
+
+# Beats and misses credited to every company before its own are counted.
+PRIOR_QUARTERS = 2
+# EPS is quoted in cents. These keep ratios calm where the divisor is a cent or nothing.
+SMALLEST_GAP = 0.005
+SMALLEST_FORECAST = 0.05
 
+# How many years back revenue growth and revenue levels are learned from.
+GROWTH_YEARS = 4
+LEVEL_YEARS = 3
+# A revenue ten times off the company's trend is a change of unit, not of business.
+UNIT_ERROR_FACTOR = 10
 
-def surprise_effects(spark: SparkSession, landing: str) -> DataFrame:
-    """Each company's habit of beating analysts, apart from quarters in which everyone did."""
-    return effects.surprise_effects(read_loads(spark, landing))
+SALTS = 64
 
 
-def seasonality_clusters(spark: SparkSession, landing: str) -> DataFrame:
-    """Companies in four clusters, by how their revenue spreads over the year."""
-    return seasonality.cluster_shares(seasonality.seasonal_shares(read_loads(spark, landing)))
+def surprise_effects(
+    spark: SparkSession, landing: str, penalty: float = 5.0, tolerance: float = 1e-4
+) -> DataFrame:
+    """Separate each company's habit of beating analysts from the quarters in which everyone did.
 
+    The model is ``sign(actual - forecast) = mean + ticker effect + quarter effect`` with a ridge penalty.
+    Given the quarter effects, each ticker's effect has a closed form on the ticker's own row. What remains
+    is a linear system with one unknown per quarter, solved by conjugate gradients in which every product is
+    one aggregation. Each effect ends within ``tolerance`` of the optimum.
+    """
+    ensure_checkpoint_dir(spark)
+    loads = spark.read.schema(schemas.ESTIMATE_HISTORY).parquet(f"{landing}/estimate_history.parquet")
 
-def beat_classifier(spark: SparkSession, landing: str, test_year: int = TEST_YEAR) -> DataFrame:
-    """The probability of beating the analysts' EPS forecast in each held-out quarter."""
-    return beats.beat_probabilities(read_loads(spark, landing), f"{test_year}Q1")
+    cases = (
+        loads.where(F.col("source").isin(ACTUAL, STREET))
+        .groupBy("tic", "calendar_qrt")
+        .agg(F.signum(newest_figure("eps", ACTUAL) - newest_figure("eps", STREET)).alias("y"))
+        .dropna()
+        .checkpoint()
+    )
+    quarters = cases.groupBy("calendar_qrt").agg(F.count("*").alias("n_cases"), F.sum("y").alias("total"))
+    per_quarter = sorted(quarters.take(MAX_QUARTERS + 1))
+    if len(per_quarter) > MAX_QUARTERS:
+        raise ValueError(f"calendar_qrt has over {MAX_QUARTERS} values and cannot hold quarters")
+    counts = np.array([row.n_cases for row in per_quarter], dtype=float)
+    totals = np.array([row.total for row in per_quarter], dtype=float)
+    mean = float(totals.sum() / max(counts.sum(), 1))
+
+    names = F.lit([row.calendar_qrt for row in per_quarter]).cast("array<string>")
+    place = (F.array_position(names, F.col("calendar_qrt")) - 1).cast("int")
+    tickers = (
+        cases.groupBy("tic")
+        .agg(
+            F.collect_list(place).alias("places"),
+            F.count("*").alias("n_cases"),
+            F.sum(F.col("y") - mean).alias("total"),
+        )
+        .checkpoint()
+    )
+    shrinkage = F.col("n_cases") + penalty
+
+    def sum_over_own_quarters(vector: np.ndarray) -> Column:
+        return F.aggregate("places", F.lit(0.0), lambda total, at: total + F.get(F.lit(vector), at))
+
+    def ticker_effects_per_quarter(ticker_total: Column) -> np.ndarray:
+        sums = (
+            tickers.withColumn("effect", ticker_total / shrinkage)
+            .select(F.explode("places").alias("place"), "effect")
+            .groupBy("place")
+            .sum("effect")
+        )
+        return np.array([total for _, total in sorted(sums.collect())])
+
+    diagonal = counts + penalty
+    effects = np.zeros_like(counts)
+    residual = totals - mean * counts - ticker_effects_per_quarter(F.col("total"))
+    direction = residual / diagonal
+    energy = residual @ direction
+    # No eigenvalue of the system is below the penalty, which bounds the error by the residual.
+    while np.linalg.norm(residual) > tolerance * penalty:
+        product = diagonal * direction - ticker_effects_per_quarter(sum_over_own_quarters(direction))
+        step = energy / (direction @ product)
+        effects, residual = effects + step * direction, residual - step * product
+        previous_energy, energy = energy, residual @ (residual / diagonal)
+        direction = residual / diagonal + energy / previous_energy * direction
+
+    ticker_effects = tickers.select(
+        F.lit("ticker").alias("effect_kind"),
+        F.col("tic").alias("member"),
+        "n_cases",
+        ((F.col("total") - sum_over_own_quarters(effects)) / shrinkage).alias("effect"),
+    )
+    return ticker_effects.union(
+        quarters.select(F.lit("quarter"), "calendar_qrt", "n_cases", F.get(F.lit(effects), place))
+    )
+
+
+def seasonality_clusters(spark: SparkSession, landing: str, min_years: int = 3) -> DataFrame:
+    """Cluster companies by how their revenue spreads over the calendar year.
+
+    A company's four shares are the medians, over its complete years, of each quarter's part in the year.
+    """
+    ensure_checkpoint_dir(spark)
+    loads = spark.read.schema(schemas.ESTIMATE_HISTORY).parquet(f"{landing}/estimate_history.parquet")
+
+    revenue, quarter = F.col("revenue"), F.col("quarter")
+    yearly_shares = [
+        (F.sum(F.when(quarter % 4 == season, revenue)) / F.sum(revenue)).alias(name)
+        for season, name in enumerate(SHARES)
+    ]
+    shares = (
+        loads.where(F.col("source") == ACTUAL)
+        .groupBy("tic", "calendar_qrt")
+        .agg(newest_figure("revenue", ACTUAL).alias("revenue"))
+        .where(revenue > 0)
+        .withColumn("quarter", quarter_index("calendar_qrt"))
+        .repartition("tic")
+        .groupBy("tic", F.floor(quarter / 4))
+        .agg(*yearly_shares)
+        .dropna(subset=SHARES)
+        .groupBy("tic")
+        .agg(F.count("*").alias("n_years"), *[F.median(name).alias(name) for name in SHARES])
+        .where(F.col("n_years") >= min_years)
+        .drop("n_years")
+        .checkpoint()
+    )
+    return cluster_shares(shares)
+
+
+def cluster_shares(shares: DataFrame, restless: float = 0.005) -> DataFrame:
+    """Add ``cluster_id`` by k-means, until at most the part ``restless`` would change its cluster.
+
+    The search starts from the plain rule "group by the strongest quarter". Lloyd's steps never add error, so
+    the result is never worse than that rule and needs no random seed. MLlib's k-means cannot be given a
+    start, and from a random one it can end worse.
+    """
+    point = F.array(*SHARES)
 
+    def squared_distance(centre: Column) -> Column:
+        return sum((F.col(name) - centre[at]) ** 2 for at, name in enumerate(SHARES))
 
-def revenue_forecast(spark: SparkSession, landing: str, year: int = TEST_YEAR) -> DataFrame:
-    """Each company's four quarterly revenues of a year, forecast from the years before."""
-    return revenue.forecast_revenue(read_loads(spark, landing), year)
+    cluster = (F.array_position(point, F.array_max(point)) - 1).cast("int")
+    while centres := dict(shares.groupBy(cluster).agg(F.array(*map(F.avg, SHARES))).collect()):
+        # An empty cluster starts again at the point that is farthest from all others.
+        for cluster_id in sorted(set(range(len(SHARES))) - set(centres)):
+            remoteness = F.array_min(F.transform(F.lit(list(centres.values())), squared_distance))
+            centres[cluster_id] = shares.agg(F.max_by(point, F.struct(remoteness, point))).first()[0]
+
+        distances = F.transform(F.lit([centres[at] for at in sorted(centres)]), squared_distance)
+        # Only a centre that is nearer by more than rounding counts, so the error falls and the loop ends.
+        would_move = F.array_min(distances) < F.get(distances, cluster) - 1e-15
+        if shares.agg(F.avg(would_move.cast("int"))).first()[0] <= restless:
+            break
+        cluster = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    return shares.withColumn("cluster_id", cluster)
 
 
 def eps_blend_model(
     spark: SparkSession, landing: str, day: dt.date = SNAPSHOT_DATE, test_year: int = TEST_YEAR
 ) -> DataFrame:
-    """Per sector, the best blend of the analysts' and the crowd's forecast, and its test error."""
-    tickers = read_tickers(spark, landing, day)
-    return blend.blend_per_sector(read_loads(spark, landing), tickers, f"{test_year}Q1")
-
-
-EPS_BLEND_MODEL_SQL = f"""WITH {sql.BY_SECTOR},
-cases AS (
-    SELECT sector, calendar_qrt < '2023Q1' AS trains, crowd - street AS x, actual - street AS y
-    FROM by_sector WHERE metric = 'eps' AND x + y IS NOT NULL),
-fits AS (
-    SELECT sector, regr_intercept(y, x) AS intercept, regr_slope(y, x) AS crowd_weight
-    FROM cases WHERE trains GROUP BY sector HAVING max(x) - min(x) >= 1e-9)
-SELECT sector, count(*) FILTER (trains) AS n_train, count(*) FILTER (NOT trains) AS n_test,
-    intercept, crowd_weight, avg(abs(y - intercept - crowd_weight * x)) FILTER (NOT trains) AS blend_mae,
-    avg(abs(y)) FILTER (NOT trains) AS street_mae
-FROM cases LEFT JOIN fits USING (sector) GROUP BY sector, intercept, crowd_weight"""
+    """Learn per sector how far to move the analysts' EPS forecast towards the crowd's, and test that.
+
+    The model is ``actual = street + intercept + crowd_weight * (crowd - street)``. Least squares with one
+    regressor is a built-in aggregate, so all sectors are fitted in one pass and scored in a second.
+    """
+    ensure_checkpoint_dir(spark)
+    loads = spark.read.schema(schemas.ESTIMATE_HISTORY).parquet(f"{landing}/estimate_history.parquet")
+    snapshots = spark.read.schema(schemas.TICKER_SNAPSHOTS).parquet(f"{landing}/ticker_snapshots.parquet")
+
+    sectors = (
+        snapshots.where(F.col("snapshot_date") == day)
+        .groupBy("tic")
+        .agg(F.min_by("sector", "line_id").alias("sector"))
+    )
+    cases = (
+        loads.where(F.col("source").isin(ACTUAL, CROWD, STREET))
+        .groupBy("tic", "calendar_qrt")
+        .agg(
+            (newest_figure("eps", CROWD) - newest_figure("eps", STREET)).alias("gap"),
+            (newest_figure("eps", ACTUAL) - newest_figure("eps", STREET)).alias("miss"),
+        )
+        .dropna()
+        .join(sectors, "tic", "left")
+        .fillna({"sector": "unknown"})
+        .checkpoint()
+    )
+
+    trains = F.col("calendar_qrt") < f"{test_year}Q1"
+    gap, miss = F.col("gap"), F.col("miss")
+    training_gap = F.when(trains, gap)
+    # Gaps that differ only by rounding determine no line.
+    determined = F.max(training_gap) - F.min(training_gap) >= 1e-9
+    fits = cases.groupBy("sector").agg(
+        F.count_if(trains).alias("n_train"),
+        F.count_if(~trains).alias("n_test"),
+        F.when(determined, F.regr_intercept(miss, training_gap)).alias("intercept"),
+        F.when(determined, F.regr_slope(miss, training_gap)).alias("crowd_weight"),
+    )
+
+    # Sectors are few and uneven, so each is scored by many tasks.
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+    errors = (
+        cases.where(~trains)
+        .withColumn("salt", F.pmod(F.hash("tic"), SALTS))
+        .join(fits.withColumn("salt", every_salt), ["sector", "salt"])
+        .groupBy("sector")
+        .agg(
+            F.avg(F.abs(miss - F.col("intercept") - F.col("crowd_weight") * gap)).alias("blend_mae"),
+            F.avg(F.abs(miss)).alias("street_mae"),
+        )
+    )
+    return fits.join(errors, "sector", "left")
+
+
+def beat_classifier(spark: SparkSession, landing: str, test_year: int = TEST_YEAR) -> DataFrame:
+    """The probability that a company beats the analysts' EPS forecast, for quarters from ``test_year`` on.
+
+    A logistic regression sees the direction of the crowd's lead over the analysts, that lead against the
+    company's usual one and against the forecast, and the company's odds of beating so far. Those odds count
+    earlier training quarters only, so no row sees its own label or a held-out one.
+    """
+    ensure_checkpoint_dir(spark)
+    loads = spark.read.schema(schemas.ESTIMATE_HISTORY).parquet(f"{landing}/estimate_history.parquet")
+
+    trains, beat = F.col("calendar_qrt") < f"{test_year}Q1", F.col("beat")
+    gap = F.col("crowd") - F.col("street")
+    so_far = Window.partitionBy("tic").orderBy("calendar_qrt")
+    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    n_beats = F.count_if(trains & beat).over(earlier) + PRIOR_QUARTERS
+    n_misses = F.count_if(trains & ~beat).over(earlier) + PRIOR_QUARTERS
+    features = F.array(
+        F.signum(gap),
+        F.tanh(gap / (F.avg(F.abs(gap)).over(so_far) + SMALLEST_GAP) / 2),
+        F.tanh(5 * gap / (F.abs("street") + SMALLEST_FORECAST)),
+        F.log(n_beats / n_misses),
+    )
+    cases = (
+        loads.where(F.col("source").isin(ACTUAL, CROWD, STREET))
+        .groupBy("tic", "calendar_qrt")
+        .agg(
+            newest_figure("eps", CROWD).alias("crowd"),
+            newest_figure("eps", STREET).alias("street"),
+            (newest_figure("eps", ACTUAL) > newest_figure("eps", STREET)).alias("beat"),
+        )
+        .dropna(subset=["crowd", "street"])
+        .select("tic", "calendar_qrt", "beat", features.alias("features"))
+        .checkpoint()
+        .withColumn("features", array_to_vector(F.col("features")))
+    )
+    training = cases.where(trains & beat.isNotNull()).withColumn("label", beat.cast("double"))
+    held_out = cases.where(~trains)
+
+    n_positive, n_labelled = training.agg(F.count_if(beat), F.count("*")).first()
+    if 0 < n_positive < n_labelled:
+        model = LogisticRegression(regParam=0.001, tol=1e-9).fit(training)
+        held_out, probability = model.transform(held_out), vector_to_array(F.col("probability"))[1]
+    else:
+        # One class leaves nothing to separate; the rule of succession still gives a fair guess.
+        probability = F.lit((n_positive + 1) / (n_labelled + 2))
+    return held_out.select("tic", "calendar_qrt", "beat", probability.alias("beat_probability"))
+
+
+def revenue_forecast(spark: SparkSession, landing: str, test_year: int = TEST_YEAR) -> DataFrame:
+    """Forecast the quarterly revenues of ``test_year`` for companies that reported all two years before.
+
+    The model works on logarithms and medians, so that a wrong figure cannot drag it along. Growth is the
+    median change over a year. A quarter's forecast is the median of its recent values, each carried forward
+    at that growth. ``naive_revenue``, the figure of a year ago, is the forecast to beat.
+    """
+    loads = spark.read.schema(schemas.ESTIMATE_HISTORY).parquet(f"{landing}/estimate_history.parquet")
+
+    revenue, age, level = F.col("revenue"), F.col("age"), F.col("level")
+    company = Window.partitionBy("tic")
+    year_ago = F.max(revenue).over(company.orderBy("quarter").rangeBetween(-4, -4))
+    change = F.when(age.between(1, GROWTH_YEARS), F.log(revenue) - F.log(year_ago))
+    carried_forward = F.when(age.between(1, LEVEL_YEARS), F.log(revenue) + age * F.col("growth"))
+    plausible = F.when(F.abs(level - F.col("usual")) < F.log(F.lit(UNIT_ERROR_FACTOR)), level)
+    return (
+        loads.where(F.col("source") == ACTUAL)
+        .where(F.col("calendar_qrt").between(f"{test_year - GROWTH_YEARS - 1}Q1", f"{test_year}Q4"))
+        .groupBy("tic", quarter_index("calendar_qrt").alias("quarter"))
+        .agg(newest_figure("revenue", ACTUAL).alias("revenue"))
+        .where(F.col("quarter").isNotNull() & (revenue > 0))
+        .withColumn("age", test_year - F.floor(F.col("quarter") / 4))
+        .withColumns({"change": change, "n_recent": F.count_if(age.between(1, 2)).over(company)})
+        .where(F.col("n_recent") == 8)
+        .withColumn("growth", F.median("change").over(company))
+        .withColumn("level", carried_forward)
+        .withColumn("usual", F.median(level).over(company))
+        .groupBy("tic", quarter_text(test_year * 4 + F.col("quarter") % 4).alias("calendar_qrt"))
+        .agg(
+            F.max(F.when(age == 0, revenue)).alias("actual_revenue"),
+            F.max(F.when(age == 1, revenue)).alias("naive_revenue"),
+            F.exp(F.coalesce(F.median(plausible), F.max("usual"))).alias("forecast_revenue"),
+        )
+    )

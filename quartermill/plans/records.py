@@ -1,68 +1,97 @@
-"""Queries on loose scraped records."""
+"""General scraping: fields cut out of any web page, and loose records filtered, typed and counted.
 
-from collections.abc import Collection, Mapping
+A loose record is a ``record_id`` with ``fields``, a list of names and values in the order a parser found
+them. Names match exactly, and of a repeated name the last entry counts. Records may be delivered twice.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection, Mapping
 
-from quartermill.parsing import records
-from quartermill.plans import sql_parts as sql
-from quartermill.sources.landing import read_landed
-from quartermill.sources.scratch import new_folder
-from quartermill.sources.tables import CSV, publish
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from quartermill.functions.columns import OUTER_SPACE, parse_number
+from quartermill.functions.html import Find, extract_html
+from quartermill.sources import schemas
+from quartermill.sources.schemas import CSV_OPTIONS
+from quartermill.sources.scratch import new_store
+
+PAGE_FIELDS = {
+    "title": Find(("title",)),
+    "ad_text": Find(("div",), token="ad"),
+    "list_text": Find(("div",), token="itemsList"),
+    "links": Find(("nav",), take=Find(("a",), every=True, take={"href": "href", "text": None})),
+}
+WANTED_FIELDS = ("tic", "sector", "eps", "rating")
+DECLARED_FIELDS = {"tic": str, "company": str, "sector": str, "quarter": str, "eps": float, "revenue": float}
+TEXT_FIELDS = ("company", "sector", "note")
+
+
+def html_field_extract(
+    spark: SparkSession, landing: str, fields: Mapping[str, Find] = PAGE_FIELDS
+) -> DataFrame:
+    """One column per declared field of every page. A field that a page lacks is null, or an empty list."""
+    pages = spark.read.schema(schemas.PAGES).parquet(f"{landing}/pages.parquet")
 
-_ENTRIES = """
-ids AS (SELECT DISTINCT record_id FROM scraped_records),
-entries AS (
-    SELECT record_id, entry, entry.name AS name, entry.value AS value
-    FROM (SELECT record_id, unnest(fields) AS entry, generate_subscripts(fields, 1) AS place
-          FROM scraped_records)
-    QUALIFY row_number() OVER (PARTITION BY record_id, entry.name ORDER BY place DESC) = 1)"""
+    found = extract_html(pages.select("page_id", "html"), fields).select("page_id", "found.*")
+    lists = [field.name for field in found.schema if isinstance(field.dataType, ArrayType)]
+    return found.withColumns({name: F.coalesce(name, F.array()) for name in lists})
 
 
 def record_field_filter(
-    spark: SparkSession, landing: str, wanted: Collection[str] = ("tic", "sector", "eps", "rating")
+    spark: SparkSession, landing: str, wanted: Collection[str] = WANTED_FIELDS
 ) -> DataFrame:
-    """Each record with only the wanted fields that it has."""
-    return records.keep_fields(read_landed(spark, landing, "scraped_records"), wanted)
+    """Each record once, with only the ``wanted`` fields that it has, sorted by name. None is added."""
+    records = spark.read.schema(schemas.SCRAPED_RECORDS).parquet(f"{landing}/scraped_records.parquet")
 
-
-RECORD_FIELD_FILTER_SQL = f"""WITH {_ENTRIES}
-SELECT record_id, coalesce(
-    list(entry ORDER BY name) FILTER (name IN ('tic', 'sector', 'eps', 'rating')), []) AS fields
-FROM ids LEFT JOIN entries USING (record_id) GROUP BY record_id"""
+    last_entries = F.transform(
+        F.lit(sorted(set(wanted))).cast("array<string>"),
+        lambda name: F.try_element_at(F.filter("fields", lambda entry: entry["name"] == name), F.lit(-1)),
+    )
+    return records.withColumn("fields", F.array_compact(last_entries)).dropDuplicates(["record_id"])
 
 
 def records_to_table(
-    spark: SparkSession, landing: str, declared: Mapping[str, type] = records.DECLARED_FIELDS
+    spark: SparkSession,
+    landing: str,
+    store: str | None = None,
+    declared: Mapping[str, type] = DECLARED_FIELDS,
+) -> DataFrame:
+    """Save the records as a CSV table with a column per ``declared`` field, ``str`` or ``float``.
+
+    Values are stripped, and missing, empty or unreadable ones are null. Returns the table as read back.
+    """
+    records = record_field_filter(spark, landing, declared)
+
+    columns = []
+    for name, kind in declared.items():
+        text = F.regexp_replace(F.col("values")[name], OUTER_SPACE, "")
+        columns.append((parse_number(text) if kind is float else F.nullif(text, F.lit(""))).alias(name))
+    table = records.withColumn("values", F.map_from_entries("fields")).select("record_id", *columns)
+
+    path = f"{store or new_store(spark)}/exports/records"
+    table.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(table.schema).options(**CSV_OPTIONS).csv(path)
+
+
+def frequent_words(
+    spark: SparkSession, landing: str, fields: Collection[str] = TEXT_FIELDS, top: int = 20
 ) -> DataFrame:
-    """The records as a typed table with every declared field, saved as CSV and read back."""
-    typed = records.typed_records(read_landed(spark, landing, "scraped_records"), declared)
-    return publish(typed, new_folder(spark, "records"), file_format=CSV)
-
-
-RECORDS_TO_TABLE_SQL = f"""WITH {_ENTRIES},
-texts AS (SELECT record_id, name, nullif({sql.strip("value")}, '') AS text FROM entries)
-SELECT record_id, max(text) FILTER (name = 'tic') AS tic, max(text) FILTER (name = 'company') AS company,
-    max(text) FILTER (name = 'sector') AS sector, max(text) FILTER (name = 'quarter') AS "quarter",
-    max({sql.number("text")}) FILTER (name = 'eps') AS eps,
-    max({sql.number("text")}) FILTER (name = 'revenue') AS revenue
-FROM ids LEFT JOIN texts USING (record_id) GROUP BY record_id"""
-
-
-def frequent_words(spark: SparkSession, landing: str, limit: int = 20) -> DataFrame:
-    """The most frequent words of each text field."""
-    scraped = read_landed(spark, landing, "scraped_records")
-    return records.frequent_words(scraped, records.TEXT_FIELDS, limit)
-
-
-FREQUENT_WORDS_SQL = rf"""WITH {_ENTRIES},
-counts AS (
-    SELECT name AS field_name, lower(run) AS word, count(*) AS n_occurrences,
-        count(DISTINCT record_id) AS n_records
-    FROM (SELECT record_id, name, unnest(regexp_extract_all(value, '\pL+')) AS run FROM entries
-          WHERE name IN ('company', 'sector', 'note'))
-    GROUP BY ALL)
-SELECT field_name,
-    (row_number() OVER (PARTITION BY field_name ORDER BY n_occurrences DESC, word))::INT AS word_rank,
-    word, n_occurrences, n_records
-FROM counts QUALIFY word_rank <= 20"""
+    """The ``top`` most frequent words of each text field, with their occurrences and their records.
+
+    A word is a run of letters, in lower case. Spark cuts the ranking inside every task before the shuffle.
+    """
+    records = record_field_filter(spark, landing, fields)
+
+    by_frequency = Window.partitionBy("field_name").orderBy(F.desc("n_occurrences"), "word")
+    return (
+        records.select("record_id", F.inline("fields").alias("field_name", "text"))
+        .withColumn("word", F.explode(F.regexp_extract_all("text", F.lit(r"\p{L}+"), 0)))
+        .groupBy("record_id", "field_name", F.lower("word").alias("word"))
+        .count()
+        .groupBy("field_name", "word")
+        .agg(F.sum("count").alias("n_occurrences"), F.count("*").alias("n_records"))
+        .withColumn("word_rank", F.row_number().over(by_frequency))
+        .where(F.col("word_rank") <= top)
+        .select("field_name", "word_rank", "word", "n_occurrences", "n_records")
+    )

@@ -1 +1 @@
-"""Readers of landed data, and the tables and stores that the jobs write."""
+"""What the tables look like, and where jobs may keep intermediate results."""

@@ -1,34 +1,67 @@
-"""Declared schemas of the landed tables. No reader infers one."""
+"""The declared schemas of the tables, and the fixed values in them.
 
-SNAPSHOT = (
+A folder of tables holds each as ``NAME.parquet``, which is one file or a folder of files. The stages
+write their snapshots, log and history under the names of the landed tables, so every report can be
+pointed at either folder.
+"""
+
+import datetime as dt
+
+# Whole text files.
+SECTOR_LISTS = "file_name string, content string"
+ARCHIVE_FILES = "path string, content string"
+
+# Downloads. A row is one fetch and may be delivered twice; http_status is null after a timeout.
+SECTOR_PAGES = "fetch_id bigint, fetched_at timestamp_ntz, url string, http_status int, html string"
+METRIC_PAGES = (
+    "fetch_id bigint, fetched_at timestamp_ntz, tic string, url string, http_status int, "
+    "table_text string, breadcrumb string"
+)
+RELEASE_PAGES = (
+    "fetch_id bigint, fetched_at timestamp_ntz, tic string, url string, http_status int, html string"
+)
+PAGES = "page_id bigint, url string, html string"
+SCRAPED_RECORDS = "record_id bigint, fields array<struct<name: string, value: string>>"
+
+# The daily ticker lists. Of a ticker's lines on one day, the lowest line_id counts.
+TICKER_SNAPSHOTS = (
     "line_id bigint, snapshot_date date, tic string, fiscal_qrt string, report_date date, "
     "sector string, report_time string"
 )
+# func_nm is tic_load, initial_load (the history) or current_load, and status is OK or ERROR.
+# tic_name is null where a whole stage failed.
 LOAD_LOG = (
     "logged_at timestamp_ntz, logger_nm string, tic_name string, func_nm string, "
     "status string, description string"
 )
+# Figures as loads delivered them. Of the rows of one HISTORY_KEY, the newest load's counts whole.
+# qrt is the company's own fiscal quarter, and revenue is in millions.
+ESTIMATE_HISTORY = (
+    "load_id bigint, loaded_at timestamp_ntz, tic string, calendar_qrt string, "
+    "source string, qrt string, eps double, revenue double"
+)
+HISTORY_KEY = ["tic", "calendar_qrt", "source"]
+METRICS = ["eps", "revenue"]
+# The history as the stages keep it, with one row per key. load_id is null for rows built from pages,
+# and the two times are set on figures that come from a daily update.
+MERGED_HISTORY = f"{ESTIMATE_HISTORY}, eps_fetched_at timestamp_ntz, revenue_fetched_at timestamp_ntz"
+
+# The sources of the reported figure, the crowd's forecast and the analysts' forecast.
+ACTUAL = "Actual"
+CROWD = "Crowd"
+STREET = "Wall_St."
+
+# The snapshot that jobs read unless they are given another day.
+SNAPSHOT_DATE = dt.date(2024, 5, 6)
 
-LANDED = {
-    "sector_lists": "file_name string, content string",
-    "sector_pages": (
-        "fetch_id bigint, fetched_at timestamp_ntz, url string, http_status int, html string"
-    ),
-    "ticker_snapshots": SNAPSHOT,
-    "metric_pages": (
-        "fetch_id bigint, fetched_at timestamp_ntz, tic string, url string, http_status int, "
-        "table_text string, breadcrumb string"
-    ),
-    "release_pages": (
-        "fetch_id bigint, fetched_at timestamp_ntz, tic string, url string, http_status int, "
-        "html string"
-    ),
-    "load_log": LOAD_LOG,
-    "estimate_history": (
-        "load_id bigint, loaded_at timestamp_ntz, tic string, calendar_qrt string, "
-        "source string, qrt string, eps double, revenue double"
-    ),
-    "archive_files": "path string, content string",
-    "scraped_records": "record_id bigint, fields array<struct<name: string, value: string>>",
-    "pages": "page_id bigint, url string, html string",
+# CSV that gives every text back unchanged, except that empty text comes back as null. Fields may hold
+# line ends, so files cannot be split for reading and are kept small instead.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "maxRecordsPerFile": 1_000_000,
 }

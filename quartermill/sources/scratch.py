@@ -1,34 +1,25 @@
 """Working space that survives the loss of any executor."""
 
-import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``checkpoint()`` usable, and return the shared folder named in ``spark.checkpoint.dir``.
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names in ``spark.checkpoint.dir``.
-
-    Only a local session, whose tasks all share one disk, may go without the setting.
+    Only a local session, whose tasks all see one disk, may go without the setting.
     """
     context = spark.sparkContext
-    named = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    named = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not named and not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        if not named and not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(named or tempfile.mkdtemp(prefix="quartermill-"))
     return (named or context.getCheckpointDir()).rstrip("/")
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, keep them in the shared folder and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def new_store(spark: SparkSession) -> str:
+    """An unused path in the shared folder, for the tables of a job that was given no store."""
+    return f"{ensure_checkpoint_dir(spark)}/store-{uuid.uuid4().hex}"

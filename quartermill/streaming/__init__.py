@@ -1 +1 @@
-"""Streaming jobs that keep tables up to date while files land."""
+"""The streaming jobs. ``sql`` holds the DuckDB statements that the tests compare them with."""

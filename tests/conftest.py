@@ -2,24 +2,28 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
-from quartermill.session import build_session
-from quartermill.sources.schemas import LANDED
 from tests import awkward
-from tests.support import land
+from tests.support import LANDED, land
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            # A zone with daylight saving exposes any result that depends on the session's zone.
-            "spark.sql.session.timeZone": "America/New_York",
-        }
+    session = (
+        SparkSession.builder.master("local[*]")
+        .config("spark.driver.memory", "6g")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        # A zone with daylight saving exposes any result that depends on the session's zone.
+        .config("spark.sql.session.timeZone", "America/New_York")
+        # These three only shorten the start of the many tiny jobs.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -33,7 +37,11 @@ def sample_tables():
 
 @pytest.fixture(scope="session")
 def awkward_tables(tmp_path_factory):
-    return land(tmp_path_factory.mktemp("awkward"), **awkward.awkward_tables(LANDED))
+    """Each table in three files, which a stream takes one at a time."""
+    folder, tables = tmp_path_factory.mktemp("awkward"), awkward.awkward_tables(LANDED)
+    for part in range(3):
+        land(folder, **{name: rows[part::3] for name, rows in tables.items()})
+    return str(folder)
 
 
 @pytest.fixture(scope="session")

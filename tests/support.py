@@ -11,7 +11,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quartermill.sources.schemas import LANDED
+import quartermill
+from quartermill.sources import schemas
+
+LANDED = {
+    "sector_lists": schemas.SECTOR_LISTS,
+    "sector_pages": schemas.SECTOR_PAGES,
+    "ticker_snapshots": schemas.TICKER_SNAPSHOTS,
+    "metric_pages": schemas.METRIC_PAGES,
+    "release_pages": schemas.RELEASE_PAGES,
+    "load_log": schemas.LOAD_LOG,
+    "estimate_history": schemas.ESTIMATE_HISTORY,
+    "archive_files": schemas.ARCHIVE_FILES,
+    "scraped_records": schemas.SCRAPED_RECORDS,
+    "pages": schemas.PAGES,
+}
+# Each job's DuckDB statement, by the job's name.
+SQL = {
+    file.stem: file.read_text(encoding="utf-8")
+    for file in sorted(Path(quartermill.__file__).parent.glob("*/sql/*.sql"))
+}
+# The start of a statement on the newest figures: ``current_rows``, and ``side_by_side`` per metric.
+WITH_CURRENT = f"""
+WITH current_rows AS (
+    SELECT *, CASE WHEN regexp_full_match(calendar_qrt, '[0-9]{{4}}Q[1-4]')
+        THEN TRY_CAST(calendar_qrt[1:4] AS INT) * 4 + TRY_CAST(calendar_qrt[6] AS INT) - 1 END AS q
+    FROM ({SQL["history_upsert"]})),
+side_by_side AS (
+    SELECT tic, calendar_qrt, q, metric,
+        max(value) FILTER (source = 'Actual') AS actual,
+        max(value) FILTER (source = 'Crowd') AS crowd,
+        max(value) FILTER (source = 'Wall_St.') AS street
+    FROM current_rows UNPIVOT (value FOR metric IN (eps, revenue)) GROUP BY ALL)"""
 
 
 def at(text):

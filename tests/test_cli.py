@@ -15,8 +15,8 @@ PLACES = ["--landing", "in", "--store", "out"]
         (["history", *PLACES, "--date", "2024-02-30"], "not a date"),
         (["history", *PLACES, "--today", "May 7"], "not a date"),
         (["history", *PLACES, "--window", "2.5"], "not a whole number"),
-        (["query", "tickers.nothing", *PLACES], "not a query"),
-        (["query", "nothing", *PLACES], "not a query"),
+        (["run", "plans.history.nothing", *PLACES], "not a job"),
+        (["run", "plans.history.merge_loads", *PLACES], "not a job"),
         (["history", *PLACES, "--window", "-1"], "not a whole number"),
     ],
 )
@@ -29,7 +29,8 @@ def test_bad_arguments_give_the_usage_text(capsys, arguments, complaint):
 
 def test_reporting_and_export_commands(spark, awkward_tables, tmp_path, capsys):
     def command(*arguments):
-        cli.run(spark, [*arguments, "--landing", awkward_tables, "--store", tmp_path, "--date", "2024-05-07"])
+        places = ["--landing", awkward_tables, "--store", str(tmp_path), "--date", "2024-05-07"]
+        cli.run_command(spark, cli.parse_arguments([arguments[0], *places, *arguments[1:]]))
         return capsys.readouterr().out
 
     command("tickers")
@@ -37,14 +38,17 @@ def test_reporting_and_export_commands(spark, awkward_tables, tmp_path, capsys):
     assert "source\tmetric\tn_values" in (printed := command("stats")) and "\nActual\teps\t" in printed
     assert len(command("words", "--top", "2").splitlines()) == 1 + 3 * 2
 
+    on_store = ("--landing", str(tmp_path))
     written = {
-        ("report",): "report/*/*.parquet",
-        ("transform",): "records/*/*.csv",
-        ("export-wide",): "exports/2024-05-07_history_data/*/*/part-*",
-        ("export-log",): "exports/report/log_date=2024-05-07/*.csv",
-        ("import",): "imports/history/*/*.parquet",
-        ("query", "tickers.download_queue"): "results/download_queue/*/*.parquet",
-        ("follow", "ticker-status"): "streams/ticker-status/result/*/*.parquet",
+        ("run", "plans.load_log.load_report", *on_store): "load_report.parquet/*.parquet",
+        ("run", "plans.wide_history.wide_history_export", *on_store): "exports/2024-05-07_*/*/part-*",
+        ("run", "plans.load_log.load_log_csv_export", *on_store): "exports/report/log_date=2024-05-07/*.csv",
+        ("run", "plans.analytics.beat_streaks", *on_store): "results/beat_streaks.parquet/*.parquet",
+        ("run", "streaming.jobs.stream_ticker_status", *on_store): "streams/ticker_status/status/*/*.parquet",
+        ("run", "plans.snapshots.ticker_test_sample", *on_store): "dated/tickers_test/*=2024-05-07/*.csv",
+        ("backfill", "--suffix", "tickers_test"): "backfills.parquet/snapshot_date=2024-05-07/*.parquet",
+        ("run", "plans.records.records_to_table"): "exports/records/*.csv",
+        ("import",): "imports/history.parquet/*.parquet",
     }
     for arguments, pattern in written.items():
         command(*arguments)

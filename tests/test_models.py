@@ -1,21 +1,19 @@
 """Models against exact solutions, held-out quarters, and histories changed after their cutoff."""
 
+import itertools
 import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quartermill.models.beats import beat_probabilities
-from quartermill.models.revenue import forecast_revenue
-from quartermill.models.seasonality import SHARES, cluster_shares
-from quartermill.plans import analytics, models, sql_parts
-from quartermill.plans.inputs import read_loads
-from tests.support import assert_matches_sql, assert_same, at, frame, land, rows_of, run_sql
+from quartermill.plans import analytics, models
+from quartermill.plans.models import SHARES, cluster_shares
+from tests.support import SQL, WITH_CURRENT, assert_matches_sql, assert_same, at, frame, land, rows_of, run_sql
 
 
 def current(landing, select):
-    return run_sql(landing, f"WITH {sql_parts.CURRENT} {select}")[1]
+    return run_sql(landing, f"{WITH_CURRENT} {select}")[1]
 
 
 def history(figures):
@@ -26,9 +24,15 @@ def history(figures):
     ]
 
 
-def with_other_results_from_2023(loads):
+@pytest.fixture(scope="module")
+def other_results_from_2023(spark, sample_tables, tmp_path_factory):
+    """The generated history with made-up reported figures from 2023 on, in other partitions."""
+    loads = spark.read.parquet(f"{sample_tables}/estimate_history.parquet")
     later = (F.col("source") == "Actual") & (F.col("calendar_qrt") >= "2023Q1")
-    return loads.withColumns({name: F.when(later, 7.0).otherwise(F.col(name)) for name in ("eps", "revenue")})
+    figures = {name: F.when(later, 7.0).otherwise(F.col(name)) for name in ("eps", "revenue")}
+    folder = tmp_path_factory.mktemp("other-results")
+    loads.withColumns(figures).repartition(5).write.parquet(f"{folder}/estimate_history.parquet")
+    return str(folder)
 
 
 def test_effects_equal_the_exact_ridge_solution(spark, landing):
@@ -104,29 +108,27 @@ def test_classifier_scores_every_held_out_case(spark, landing):
     assert all(0 <= row[3] <= 1 for row in rows)
 
 
-def test_classifier_beats_the_base_rate_without_seeing_later_results(spark, sample_tables):
+def test_classifier_beats_the_base_rate_without_hindsight(spark, sample_tables, other_results_from_2023):
     ((rate,),) = current(
         sample_tables,
         """SELECT avg((actual > street)::INT) FROM side_by_side
         WHERE metric = 'eps' AND crowd IS NOT NULL AND calendar_qrt < '2023Q1'""",
     )
-    loads = read_loads(spark, sample_tables)
-    rows = sorted(beat_probabilities(loads, "2023Q1").collect())
+    rows = sorted(models.beat_classifier(spark, sample_tables).collect())
     labels, guesses = np.array([row[2:] for row in rows if row.beat is not None], dtype=float).T
     assert ((guesses - labels) ** 2).mean() < 0.8 * ((rate - labels) ** 2).mean()
 
-    blind = sorted(beat_probabilities(with_other_results_from_2023(loads).repartition(5), "2023Q1").collect())
+    blind = sorted(models.beat_classifier(spark, other_results_from_2023).collect())
     assert [row[3] for row in blind] == pytest.approx([row[3] for row in rows], abs=1e-7)
 
 
-def test_classifier_with_one_class_to_learn_from(spark):
+def test_classifier_with_one_class_to_learn_from(spark, tmp_path):
     sources = {"Actual": 2.0, "Crowd": 1.0, "Wall_St.": 1.0}
     loads = history(
         ("A", quarter, source, eps, None) for quarter in (0, 20) for source, eps in sources.items()
     )
-    assert_same(
-        beat_probabilities(frame(spark, loads, "estimate_history"), "2023Q1"), [("A", "2023Q1", True, 2 / 3)]
-    )
+    probabilities = models.beat_classifier(spark, land(tmp_path, estimate_history=loads))
+    assert_same(probabilities, [("A", "2023Q1", True, 2 / 3)])
 
 
 def test_forecast_covers_every_ticker_with_two_full_years(spark, landing):
@@ -143,16 +145,15 @@ def test_forecast_covers_every_ticker_with_two_full_years(spark, landing):
     assert all(0 < row[4] < np.inf for row in rows)
 
 
-def test_forecast_beats_last_year_without_seeing_later_results(spark, sample_tables):
-    loads = read_loads(spark, sample_tables)
-    forecasts = forecast_revenue(loads, 2023)
+def test_forecast_beats_last_year_without_hindsight(spark, sample_tables, other_results_from_2023):
+    forecasts = models.revenue_forecast(spark, sample_tables)
     actual, naive, learned = np.array([row[2:] for row in rows_of(forecasts.dropna())]).T
     assert np.median(abs(learned / actual - 1)) < 0.7 * np.median(abs(naive / actual - 1))
-    blind = forecast_revenue(with_other_results_from_2023(loads), 2023)
+    blind = models.revenue_forecast(spark, other_results_from_2023)
     assert_same(blind.drop("actual_revenue"), forecasts.drop("actual_revenue"))
 
 
-def test_forecast_ignores_a_revenue_in_the_wrong_unit(spark):
+def test_forecast_ignores_a_revenue_in_the_wrong_unit(spark, tmp_path):
     def trend(quarter):
         return 100 * 1.02**quarter * (1.5 if quarter % 4 == 3 else 1)
 
@@ -160,9 +161,7 @@ def test_forecast_ignores_a_revenue_in_the_wrong_unit(spark):
         ("A", quarter, "Actual", None, trend(quarter) * (1000 if quarter == 17 else 1))
         for quarter in range(12, 20)
     )
-    forecasts = forecast_revenue(
-        frame(spark, loads, "estimate_history"), 2023
-    ).orderBy("calendar_qrt").collect()
+    forecasts = sorted(models.revenue_forecast(spark, land(tmp_path, estimate_history=loads)).collect())
     assert [row.forecast_revenue for row in forecasts] == pytest.approx(
         [trend(quarter) for quarter in range(20, 24)]
     )
@@ -182,6 +181,13 @@ def test_companies_among_copies_placeholders_and_chains(spark, tmp_path):
     zero = [0.0, -0.0]
     loads = history((tic, quarter, "Actual", draw.choice(zero), revenue) for tic, quarter, revenue in figures)
     landing = land(tmp_path, estimate_history=loads)
-    assert_matches_sql(
-        analytics.same_company_groups(spark, landing), landing, analytics.SAME_COMPANY_GROUPS_SQL
-    )
+    assert_matches_sql(analytics.same_company_groups(spark, landing), landing, SQL["same_company_groups"])
+
+
+def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
+    chain = random.Random(6).sample(range(300), 300)
+    edges = [*itertools.pairwise(chain), *((999, leaf) for leaf in range(500, 600))]
+    edges += [(701, 702), (702, 703), (703, 701), (703, 701)]
+    links = frame(spark, [(max(edge), min(edge)) for edge in edges], "tic int, root int")
+    expected = [(node, 0) for node in range(1, 300)] + [(node, 500) for node in [*range(501, 600), 999]]
+    assert_same(analytics.connected_components(links), [*expected, (702, 701), (703, 701)])

@@ -2,59 +2,60 @@
 
 import pytest
 
-from quartermill.plans import history, pages, stages, streams, tickers
+from quartermill import cli
+from quartermill.plans import daily_update, records, ticker_stage
 from tests import by_hand
 from tests.awkward import listing_page, listing_row
-from tests.support import assert_same, at, day, land, landed_rows, run_sql
+from tests.support import SQL, assert_same, at, day, land, landed_rows, run_sql
 
 
 def test_listing_rows(spark, landing):
     expected = by_hand.listing_rows(landed_rows(landing, "sector_pages"))
-    assert_same(pages.listing_rows(spark, landing), expected)
+    assert_same(ticker_stage.listing_rows(spark, landing), expected)
 
 
 def test_listing_rows_of_other_classes(spark, awkward_tables):
     classes = ["linked-row hidden"]
     expected = by_hand.listing_rows(landed_rows(awkward_tables, "sector_pages"), classes)
-    assert_same(pages.listing_rows(spark, awkward_tables, classes), expected)
+    assert_same(ticker_stage.listing_rows(spark, awkward_tables, classes), expected)
 
 
 def test_listing_page_health(spark, landing):
     expected = by_hand.listing_health(landed_rows(landing, "sector_pages"))
-    assert_same(pages.listing_page_health(spark, landing), expected)
+    assert_same(ticker_stage.listing_page_health(spark, landing), expected)
 
 
 def test_a_page_with_as_many_rows_as_asked_for_is_full(spark, tmp_path):
     rows = [listing_row("A"), listing_row("A")]
     fetches = [(n, at("2024-05-07"), f"s?per=2&page={n}", 200, listing_page(*rows[:n])) for n in (1, 2)]
-    health = pages.listing_page_health(spark, land(tmp_path, sector_pages=fetches))
+    health = ticker_stage.listing_page_health(spark, land(tmp_path, sector_pages=fetches))
     assert_same(health, [(day("2024-05-07"), "s?per=2&page=", 2, 0, 0, 1, 3)])
 
 
 def test_release_page_text(spark, landing):
     expected = by_hand.release_texts(landed_rows(landing, "release_pages"))
-    assert_same(pages.release_page_text(spark, landing), expected)
+    assert_same(daily_update.release_page_text(spark, landing), expected)
 
 
 def test_html_field_extract(spark, landing):
-    assert_same(pages.html_field_extract(spark, landing), by_hand.web_fields(landed_rows(landing, "pages")))
+    assert_same(records.html_field_extract(spark, landing), by_hand.web_fields(landed_rows(landing, "pages")))
 
 
 @pytest.fixture
 def expected_snapshots(landing):
-    slugs = {slug for file, _, slug in run_sql(landing, tickers.SECTOR_SLUGS_SQL)[1] if file == "sectors.txt"}
+    slugs = {slug for file, _, slug in run_sql(landing, SQL["sector_slugs"])[1] if file == "sectors.txt"}
     return list(by_hand.ticker_stage(landed_rows(landing, "sector_pages"), slugs))
 
 
 def test_ticker_snapshot_job(spark, landing, expected_snapshots):
-    assert_same(stages.ticker_snapshot_job(spark, landing), expected_snapshots)
+    assert_same(ticker_stage.ticker_snapshot_job(spark, landing), expected_snapshots)
 
 
 def test_subsector_ticker_job(spark, landing):
-    _, tree = run_sql(landing, tickers.SUBSECTOR_TREE_SQL)
+    _, tree = run_sql(landing, SQL["subsector_tree"])
     pairs = {(sector, sub) for file, sector, subs in tree if file == "subsectors.txt" for sub in subs}
     expected = by_hand.subsector_stage(landed_rows(landing, "sector_pages"), pairs)
-    assert_same(stages.subsector_ticker_job(spark, landing), expected)
+    assert_same(ticker_stage.subsector_ticker_job(spark, landing), expected)
 
 
 def test_gather_then_load(spark, landing, expected_snapshots, tmp_path):
@@ -73,16 +74,16 @@ def test_gather_then_load(spark, landing, expected_snapshots, tmp_path):
         estimate_history=[],
     )
     quarters = {}
-    for tic, quarter, *_ in run_sql(shifted, stages.HISTORY_INITIAL_PASS_SQL)[1]:
+    for tic, quarter, *_ in run_sql(shifted, SQL["history_initial_pass"])[1]:
         quarters.setdefault(tic, []).append(quarter)
     sectors = {tic: sector for _, sector, tic, *_ in reversed(listed)}
     expected = []
-    for tic, outcome, reason in run_sql(shifted, stages.HISTORY_PASS_OUTCOMES_SQL)[1]:
+    for tic, outcome, reason in run_sql(shifted, SQL["history_pass_outcomes"])[1]:
         own = quarters.get(tic, [])
         expected.append(
             (tic, sectors[tic], outcome, reason, len(own), min(own, default=None), max(own, default=None))
         )
-    assert_same(stages.gather_then_load(spark, landing), expected)
+    assert_same(cli.gather_then_load(spark, landing), expected)
 
 
 def test_daily_current_append(spark, landing, tmp_path):
@@ -95,12 +96,13 @@ def test_daily_current_append(spark, landing, tmp_path):
             for fetch_id, tic, _, text, crumb in by_hand.release_texts(fetches)
         ],
     )
-    _, all_shifts = run_sql(landing, tickers.FISCAL_CALENDAR_SHIFT_SQL)
+    _, all_shifts = run_sql(landing, SQL["fiscal_calendar_shift"])
     shifts = {tic: shift for date, tic, _, _, shift, _ in all_shifts if date == day("2024-05-06")}
-    expected = {row[:3]: [*row[3:6], False] for row in run_sql(landing, history.HISTORY_UPSERT_SQL)[1]}
-    for tic, metric, source, fiscal, value, *_ in run_sql(as_metric_pages, streams.STREAM_PAGE_INGEST_SQL)[1]:
+    expected = {row[:3]: [*row[3:6], False] for row in run_sql(landing, SQL["history_upsert"])[1]}
+    for tic, metric, source, fiscal, value, *_ in run_sql(as_metric_pages, SQL["stream_page_ingest"])[1]:
         if shifts.get(tic) is not None and metric in ("EPS", "Revenue"):
             year, season = divmod(int(fiscal[:4]) * 4 + int(fiscal[5]) - 1 - shifts[tic], 4)
             row = expected.setdefault((tic, f"{year}Q{season + 1}", source), [None] * 4)
             row[0], row[1 if metric == "EPS" else 2], row[3] = fiscal, value, True
-    assert_same(stages.daily_current_append(spark, landing), [(*key, *row) for key, row in expected.items()])
+    result = daily_update.daily_current_append(spark, landing)
+    assert_same(result, [(*key, *row) for key, row in expected.items()])

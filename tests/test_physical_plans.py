@@ -4,7 +4,18 @@ import re
 
 import pytest
 
-from quartermill.plans import analytics, archives, history, load_log, pages, records, tickers
+from quartermill.plans import (
+    analytics,
+    archives,
+    daily_update,
+    history,
+    history_stage,
+    load_log,
+    page_audits,
+    records,
+    snapshots,
+    ticker_stage,
+)
 
 
 @pytest.fixture
@@ -27,19 +38,19 @@ def count(operator, text):
 @pytest.mark.parametrize(
     ("query", "shuffles"),
     [
-        (tickers.sector_slugs, 0),
-        (tickers.request_manifest, 1),
+        (ticker_stage.sector_slugs, 0),
+        (history_stage.request_manifest, 1),
         (archives.archive_catalog, 1),
-        (pages.metric_table_cells, 1),
-        (pages.source_label_collisions, 1),
+        (page_audits.metric_table_cells, 1),
+        (page_audits.source_label_collisions, 1),
         (history.history_as_of, 1),
         (history.estimate_range_check, 1),
         (analytics.earnings_surprise, 1),
         (analytics.beat_streaks, 2),
-        (load_log.pending_tickers, 3),
+        (load_log.pending_tickers, 2),
         (history.history_revisions, 3),
-        (pages.overlap_conflicts, 4),
-        (load_log.log_history_reconciliation, 6),
+        (history_stage.overlap_conflicts, 4),
+        (load_log.log_history_reconciliation, 2),
     ],
 )
 def test_shuffles_are_few_and_none_gathers_everything(plan, query, shuffles):
@@ -53,18 +64,20 @@ def test_scans_read_only_what_they_need(plan):
     assert "In(source, [Actual,Wall_St.])" in streaks and "revenue" not in streaks
     pending = plan(load_log.pending_tickers)
     assert "EqualTo(status,OK)" in pending and "description" not in pending
-    assert "EqualTo(snapshot_date,2024-05-06)" in plan(tickers.request_manifest)
+    assert "EqualTo(snapshot_date,2024-05-06)" in plan(history_stage.request_manifest)
     assert "GreaterThanOrEqual(logged_at" in plan(load_log.load_status)
 
 
-@pytest.mark.parametrize("query", [pages.listing_rows, pages.release_page_text, pages.html_field_extract])
+@pytest.mark.parametrize(
+    "query", [ticker_stage.listing_rows, daily_update.release_page_text, records.html_field_extract]
+)
 def test_a_page_is_parsed_once_in_arrow_batches(plan, query):
     text = plan(query)
     assert (count("ArrowEvalPython", text), count("BatchEvalPython", text)) == (1, 0)
 
 
 @pytest.mark.parametrize(
-    "query", [analytics.top_surprises, records.frequent_words, tickers.ticker_test_sample]
+    "query", [analytics.top_surprises, records.frequent_words, snapshots.ticker_test_sample]
 )
 def test_rankings_are_cut_before_and_after_the_shuffle(plan, query):
     assert count("WindowGroupLimit", plan(query)) == 2

@@ -1,4 +1,4 @@
-"""Every query that has SQL returns the same rows as DuckDB does for it."""
+"""Every job that has SQL returns the same rows as DuckDB does for it."""
 
 import importlib
 import pkgutil
@@ -6,33 +6,30 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from quartermill import plans
-from tests.support import assert_matches_sql
+import quartermill
+from tests.support import SQL, assert_matches_sql
 
-
-def queries_with_sql():
-    for found in pkgutil.iter_modules(plans.__path__):
-        module = importlib.import_module(f"{plans.__name__}.{found.name}")
-        for constant, sql in vars(module).items():
-            if constant.endswith("_SQL"):
-                name = constant.removesuffix("_SQL").lower()
-                yield pytest.param(getattr(module, name), sql, id=name)
+JOBS = {
+    name: job
+    for module in pkgutil.walk_packages(quartermill.__path__, "quartermill.")
+    for name, job in vars(importlib.import_module(module.name)).items()
+    if name in SQL
+}
 
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, landing):
     """The selected comparisons, started side by side because one small job leaves most cores idle."""
 
-    def compare(query, sql):
-        assert_matches_sql(query(spark, landing), landing, sql)
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, landing), landing, SQL[name])
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    statements = {params["query"]: params["sql"] for params in selected}
+    names = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
     with ThreadPoolExecutor(max_workers=6) as pool:
-        yield {query: pool.submit(compare, query, sql) for query, sql in statements.items()}
+        yield {name: pool.submit(compare, name) for name in sorted(names)}
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_query_matches_sql(comparisons, query, sql):
-    comparisons[query].result()
+@pytest.mark.parametrize("name", SQL)
+def test_job_matches_sql(comparisons, name):
+    comparisons[name].result()

@@ -1,26 +1,31 @@
 """Estimates against exact answers, also where the sketches are too small to be exact."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from quartermill.analytics.sketches import DailySketches, coverage_counts
-from quartermill.plans import analytics, sql_parts
-from tests.support import assert_same, day, rows_of, run_sql
+from quartermill.plans import sketches
+from tests.support import WITH_CURRENT, assert_same, at, day, land, rows_of, run_sql
 
 
 def test_small_coverage_counts_are_exact(spark, landing):
     exact = """SELECT source, calendar_qrt, count(DISTINCT tic) FROM estimate_history WHERE isfinite(eps)
         GROUP BY GROUPING SETS ((source, calendar_qrt), (source))"""
-    assert_same(analytics.approx_coverage_counts(spark, landing), run_sql(landing, exact)[1])
+    assert_same(sketches.approx_coverage_counts(spark, landing), run_sql(landing, exact)[1])
 
 
-def test_large_coverage_counts_are_close_and_ignore_repeats(spark):
-    def loads(rows, partitions):
-        keys = "string(id % 200000) AS tic", "string(id % 2) AS calendar_qrt"
-        return spark.range(0, rows, 1, partitions).selectExpr(*keys, "'Crowd' AS source", "1D AS eps")
+def test_large_coverage_counts_are_close_and_ignore_repeats(spark, tmp_path):
+    def counts(n_rows, n_files):
+        spark.range(0, n_rows, 1, n_files).select(
+            (F.col("id") % 200_000).cast("string").alias("tic"),
+            (F.col("id") % 2).cast("string").alias("calendar_qrt"),
+            F.lit("Crowd").alias("source"),
+            F.lit(1.0).alias("eps"),
+        ).write.parquet(f"{tmp_path}/{n_rows}/estimate_history.parquet")
+        return rows_of(sketches.approx_coverage_counts(spark, f"{tmp_path}/{n_rows}"))
 
-    once = rows_of(coverage_counts(loads(200_000, 1)))
+    once = counts(200_000, 1)
     assert [count for *_, count in once] == pytest.approx([100_000, 100_000, 200_000], rel=0.04)
-    assert rows_of(coverage_counts(loads(500_000, 7))) == once
+    assert counts(500_000, 7) == once
 
 
 def test_small_freshness_counts_are_exact(spark, landing):
@@ -29,29 +34,34 @@ def test_small_freshness_counts_are_exact(spark, landing):
         SELECT func_nm, w.d, count(*) FILTER (ok.d = w.d), count(DISTINCT tic_name)
         FROM (SELECT DISTINCT func_nm, d FROM ok) w JOIN ok USING (func_nm)
         WHERE ok.d BETWEEN w.d - 3 AND w.d GROUP BY func_nm, w.d"""
-    assert_same(analytics.approx_fresh_tickers(spark, landing), run_sql(landing, exact)[1])
+    assert_same(sketches.approx_fresh_tickers(spark, landing), run_sql(landing, exact)[1])
 
 
 def test_daily_sketches_stay_small_and_take_late_entries(spark, tmp_path):
     def log(first, last, date):
-        columns = "string(id) AS tic_name", "'tic_load' AS func_nm", "'OK' AS status"
-        return spark.range(first, last).selectExpr(*columns, f"TIMESTAMP_NTZ '{date}' AS logged_at")
+        return [(at(date), "parse_logger", str(tic), "tic_load", "OK", None) for tic in range(first, last)]
 
-    sketches = DailySketches(spark, str(tmp_path))
-    sketches.add(log(0, 60_000, "2024-05-01").union(log(50_000, 150_000, "2024-05-04")))
-    sketches.add(log(40_000, 100_000, "2024-05-01"))
-    assert {row.log_date: row[2:] for row in sketches.fresh_tickers().collect()} == {
+    store = str(tmp_path / "store")
+    first_log = log(0, 60_000, "2024-05-01") + log(50_000, 150_000, "2024-05-04")
+    sketches.approx_fresh_tickers(spark, land(tmp_path / "first", load_log=first_log), store)
+    late = land(tmp_path / "late", load_log=log(40_000, 100_000, "2024-05-01"))
+    assert {row.log_date: row[2:] for row in sketches.approx_fresh_tickers(spark, late, store).collect()} == {
         day("2024-05-01"): pytest.approx((100_000, 100_000), rel=0.04),
         day("2024-05-04"): pytest.approx((100_000, 150_000), rel=0.04),
     }
-    assert spark.read.parquet(str(tmp_path)).selectExpr("max(length(sketch))").first()[0] < 70_000
+    sizes = [len(row.sketch) for row in spark.read.parquet(f"{store}/daily_sketches.parquet").collect()]
+    assert len(sizes) == 2 and max(sizes) < 70_000
 
 
 def test_surprise_quantiles_have_the_right_rank(spark, landing):
-    exact = f"""WITH {sql_parts.BY_SECTOR} SELECT sector, metric, list((actual - street) / abs(street))
-        FROM by_sector WHERE actual IS NOT NULL AND street <> 0 GROUP BY ALL"""
+    exact = f"""{WITH_CURRENT},
+        listed AS (SELECT tic, arg_min(sector, line_id) AS sector FROM ticker_snapshots
+            WHERE snapshot_date = DATE '2024-05-06' GROUP BY tic)
+        SELECT coalesce(sector, 'unknown'), metric, list((actual - street) / abs(street))
+        FROM side_by_side LEFT JOIN listed USING (tic)
+        WHERE actual IS NOT NULL AND street <> 0 GROUP BY ALL"""
     ratios = {(sector, metric): values for sector, metric, values in run_sql(landing, exact)[1]}
-    rows = rows_of(analytics.approx_surprise_quantiles(spark, landing))
+    rows = rows_of(sketches.approx_surprise_quantiles(spark, landing))
     assert_same([row[:3] for row in rows], [(*group, pct) for group in ratios for pct in (5, 25, 50, 75, 95)])
     for sector, metric, pct, n_values, estimate in rows:
         values = ratios[sector, metric]

@@ -3,17 +3,17 @@
 import logging
 
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from quartermill import cli
-from quartermill.history.table import HistoryTable
-from quartermill.jobs import imports
-from quartermill.jobs.daily_update import page_quarantine
-from quartermill.jobs.history_stage import HistoryPass
-from quartermill.sources.dated_store import DatedStore
-from quartermill.sources.landing import read_landed
-from quartermill.sources.load_log import LoadLog
+from quartermill.plans import archives
+from quartermill.plans.history_stage import load_history
+from quartermill.plans.page_audits import metric_page_validation
+from quartermill.plans.ticker_stage import StageFailed
+from quartermill.plans.wide_history import wide_history_import
 from tests.awkward import SITE, listing_page, listing_row, metric_url, release_page, table_text
-from tests.support import assert_same, at, day, land, rows_of
+from tests.support import SQL, assert_same, at, day, land, rows_of, run_sql
 
 GOOD = [f"G{number}" for number in range(9)]
 FAILING = {"BROKEN": "bad_header", "ABSENT": "no_pages", "UNLABELLED": "bad_label"}
@@ -65,19 +65,22 @@ class Installation:
             ],
         )
         self.spark, self.store = spark, folder / "store"
-        self.snapshots = DatedStore(spark, f"{self.store}/snapshots")
 
     def command(self, name, *options, date=MAY_7):
-        return cli.run(
-            self.spark, [name, "--landing", self.landing, "--store", self.store, "--date", date, *options]
-        )
+        arguments = [name, "--landing", self.landing, "--store", self.store, "--date", date, *options]
+        return cli.run_command(self.spark, cli.parse_arguments([str(argument) for argument in arguments]))
+
+    def table(self, name):
+        return self.spark.read.parquet(f"{self.store}/{name}.parquet")
+
+    def snapshot_dates(self):
+        return sorted(day(folder.name[-10:]) for folder in self.store.glob("ticker_snapshots.parquet/*=*"))
 
     def logged(self, operation, *columns):
-        log = LoadLog(self.spark, f"{self.store}/log").read()
-        return rows_of(log.where(log.func_nm == operation).select(*columns))
+        return rows_of(self.table("load_log").where(F.col("func_nm") == operation).select(*columns))
 
     def history(self, tic=None):
-        rows = HistoryTable(self.spark, f"{self.store}/history").read()
+        rows = self.table("estimate_history")
         return rows.where(rows.tic == tic).select("calendar_qrt", "eps", "revenue") if tic else rows
 
 
@@ -93,37 +96,49 @@ def test_ticker_stage_writes_logs_and_reports(site, caplog):
     caplog.set_level(logging.INFO, "quartermill")
     for date in (MAY_7, MAY_8, MAY_8):
         site.command("tickers", date=date)
-    with pytest.raises(cli.StageFailed):
+    with pytest.raises(StageFailed):
         site.command("tickers", date=MAY_9)
 
-    assert_same(site.snapshots.read_dates().groupBy("snapshot_date").count(), [(MAY_7, 12), (MAY_8, 1)])
-    assert site.snapshots.dates() == [MAY_7, MAY_8]
+    assert_same(site.table("ticker_snapshots").groupBy("snapshot_date").count(), [(MAY_7, 12), (MAY_8, 1)])
+    assert site.snapshot_dates() == [MAY_7, MAY_8]
     successes = [(tic, "OK") for tic in [*GOOD, *FAILING, "G0", "G0"]]
     assert_same(site.logged("tic_load", "tic_name", "status"), [*successes, (None, "ERROR")])
     assert "2024-05-07: 12 loaded, 0 failed" in caplog.text and "1 pages unavailable" in caplog.text
 
 
+def test_a_rerun_that_lists_nobody_replaces_its_date(site):
+    site.command("tickers", date=MAY_8)
+    emptied = (9, at("2024-05-08 12:00"), f"{SITE}/sectors/tidal-power?per=999&page=1", 200, listing_page())
+    land(site.landing, sector_pages=[emptied])
+    assert site.command("tickers", date=MAY_8).isEmpty()
+    assert site.snapshot_dates() == [MAY_8]
+    assert site.command("history", date=MAY_8).isEmpty()
+
+
 def test_a_crash_of_the_ticker_stage_is_logged(site, tmp_path):
     (tmp_path / "landing" / "sector_pages.parquet" / "torn.parquet").write_text("a torn file, made up")
     with pytest.raises(Exception, match="torn.parquet"):
         site.command("tickers")
     assert site.logged("tic_load", "tic_name", "status") == [(None, "ERROR")]
-    assert site.snapshots.dates() == []
+    assert site.snapshot_dates() == []
 
 
 def test_the_sector_list_may_be_a_file(site, tmp_path):
     (tmp_path / "mine.txt").write_text("Tidal Power")
     site.command("tickers", "--sector-file", tmp_path / "mine.txt", date=MAY_8)
-    assert_same(site.snapshots.read(MAY_8).select("tic", "sector"), [("G0", "tidal-power")])
+    assert_same(site.table("ticker_snapshots").select("tic", "sector"), [("G0", "tidal-power")])
 
 
 @pytest.mark.parametrize(
-    "arguments", [
-        ("tickers", "--sector-file", "no.txt"), ("tickers", "--sector-file", "/no/such.txt"), ("history",)
-    ]
+    ("arguments", "error", "complaint"),
+    [
+        (("tickers", "--sector-file", "no.txt"), FileNotFoundError, "no.txt"),
+        (("tickers", "--sector-file", "/no/such.txt"), AnalysisException, "PATH_NOT_FOUND.*such.txt"),
+        (("history",), AnalysisException, "PATH_NOT_FOUND.*2024-05-07"),
+    ],
 )
-def test_missing_inputs_stop_a_stage_before_it_writes(site, arguments):
-    with pytest.raises(FileNotFoundError):
+def test_missing_inputs_stop_a_stage_before_it_writes(site, arguments, error, complaint):
+    with pytest.raises(error, match=complaint):
         site.command(*arguments)
     assert not site.store.exists()
 
@@ -149,29 +164,21 @@ def test_history_stage_isolates_failures_and_skips_fresh_tickers(site):
 
 
 def test_history_stage_resumes_between_storing_and_logging(site):
-    def start():
-        return HistoryPass(
-            site.spark,
-            landing=site.landing,
-            snapshot_folder=f"{site.store}/snapshots",
-            history_folder=f"{site.store}/history",
-            log_path=f"{site.store}/log",
-            snapshot_date=MAY_7,
-            today=MAY_7,
-            buckets=8,
-        )
+    def stop_after_second_wave(n_stored, n_waves):
+        if (n_stored, n_waves) == (2, 3):
+            raise InterruptedError
 
     def tickers_logged(status):
         return [tic for tic, found in site.logged("initial_load", "tic_name", "status") if found == status]
 
     site.command("tickers")
-    next(step for step in start().steps(waves=3) if step == ("stored", 2, 3))
+    arguments = (site.spark, site.landing, str(site.store), MAY_7, MAY_7)
+    with pytest.raises(InterruptedError):
+        load_history(*arguments, waves=3, on_stored=stop_after_second_wave)
     logged = set(tickers_logged("OK"))
     assert set() < logged < {row.tic for row in site.history().collect()} < set(GOOD)
 
-    second = start()
-    second.run()
-    assert {row.tic for row in second.outcomes.where("outcome = 'SKIPPED'").collect()} == logged
+    assert {row.tic for row in load_history(*arguments).collect() if row.outcome == "SKIPPED"} == logged
     assert tickers_logged("OK") == GOOD
     assert tickers_logged("ERROR") == sorted([*FAILING, *FAILING])
     assert_same(site.history().groupBy("tic").count(), [(tic, 3) for tic in GOOD])
@@ -198,9 +205,7 @@ def test_daily_update_sets_one_metric_and_never_goes_back(site):
     site.command("daily", "--days", MAY_8)
     assert_same(site.history("G0"), [*LOADED[:2], ("2024Q1", None, 1000.0)])
     assert_same(site.history("G1"), LOADED)
-    assert_same(
-        page_quarantine(site.spark, f"{site.store}/quarantine").read().select("tic", "problem"), problems
-    )
+    assert_same(site.table("quarantine/release_pages").select("tic", "problem"), problems)
 
 
 def test_an_old_installation_is_adopted_once(site, tmp_path):
@@ -217,7 +222,7 @@ def test_an_old_installation_is_adopted_once(site, tmp_path):
         (tmp_path / "old" / name).write_text(text)
 
     site.command("import", "--files", tmp_path / "old")
-    outcomes = site.command("history", "--today", MAY_7).outcomes
+    outcomes = site.command("history", "--today", MAY_7)
     site.command("import", "--files", tmp_path / "old")
     assert_same(outcomes, [("G0", "OK", None), ("G1", "SKIPPED", "fresh")])
     assert_same(site.history("G0"), LOADED)
@@ -226,19 +231,30 @@ def test_an_old_installation_is_adopted_once(site, tmp_path):
 
 
 def test_imports_quarantine_what_they_reject(spark, awkward_tables, tmp_path):
-    files, folder = read_landed(spark, awkward_tables, "archive_files"), str(tmp_path)
-    cut_records = imports.import_load_log(files, folder).quarantined
-    assert_same(cut_records, [("a/report.csv", 8, "2024-01-01 00:00:00.002,parse_")])
-    misshapen = imports.import_wide_history(files, folder).quarantined.selectExpr("left(path, 1)", "line_no")
+    def table(name):
+        return spark.read.parquet(f"{tmp_path}/{name}.parquet")
+
+    for job in (archives.load_log_csv_import, wide_history_import, archives.snapshot_csv_import):
+        job(spark, awkward_tables, str(tmp_path))
+    assert_same(table("quarantine/log_records"), [("a/report.csv", 8, "2024-01-01 00:00:00.002,parse_")])
+    misshapen = table("quarantine/history_lines").select(F.substring("path", 1, 1), "line_no")
     assert_same(misshapen, [("a", 6), ("a", 7), *(("b", number) for number in range(4, 9))])
-    snapshots = imports.import_snapshots(files, folder)
-    assert_same(snapshots.accepted.select("tic"), [("NA",), ("NULL",)])
-    assert snapshots.quarantined.where("verdict = 'ok'").isEmpty()
+    assert_same(table("imports/snapshots").select("tic"), [("NA",), ("NULL",)])
+    assert table("quarantine/snapshot_lines").where(F.col("verdict") == "ok").isEmpty()
 
 
-def test_rejected_metric_pages_are_quarantined_with_their_text(site, tmp_path):
-    imports.validate_metric_pages(
-        read_landed(site.spark, site.landing, "metric_pages"), str(tmp_path / "bad")
-    )
-    stored = site.spark.read.parquet(str(tmp_path / "bad")).select("tic", "verdict", "table_text")
+def test_rejected_metric_pages_are_quarantined_with_their_text(site):
+    metric_page_validation(site.spark, site.landing, str(site.store))
+    stored = site.table("quarantine/metric_pages").select("tic", "verdict", "table_text")
     assert_same(stored, [("BROKEN", "bad_header", table_text("EPS FQ4", "Crowd 1"))])
+
+
+def test_migration_brings_over_all_that_the_imports_accept(spark, landing):
+    expected = f"""
+        SELECT 'ticker_snapshots', snapshot_date, count(*) FROM ({SQL["snapshot_csv_import"]})
+        WHERE verdict = 'ok' GROUP BY snapshot_date
+        UNION ALL SELECT 'load_log', logged_at::DATE, count(*) FROM ({SQL["load_log_csv_import"]}) GROUP BY 2
+        UNION ALL SELECT 'estimate_history', newest, count(*) FROM (
+            SELECT max(file_date) AS newest FROM ({SQL["wide_history_import"]})
+            GROUP BY tic, calendar_qrt, source) GROUP BY newest"""
+    assert_same(archives.archive_migration(spark, landing), run_sql(landing, expected)[1])

@@ -1,36 +1,30 @@
-"""Streams that are stopped, broken off in the middle of a batch, and fed late rows."""
+"""Streams that are stopped, broken off at the end of a batch, and fed late rows."""
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
-from quartermill.plans import streams
-from quartermill.streaming.errors import ErrorFetchMatch
-from quartermill.streaming.pages import FetchHealth, FetchSessions, PageIngest
-from quartermill.streaming.releases import ReleaseAlerts
-from quartermill.streaming.results import ResultTable
-from quartermill.streaming.tickers import TickerMaster, TickerStatus
+from quartermill.streaming import jobs
 from tests.awkward import table_text
-from tests.support import assert_matches_sql, assert_same, at, land, landed_rows
-
-JOBS = {
-    PageIngest: streams.STREAM_PAGE_INGEST_SQL,
-    ReleaseAlerts: streams.STREAM_RELEASE_ALERTS_SQL,
-    TickerStatus: streams.STREAM_TICKER_STATUS_SQL,
-    TickerMaster: streams.STREAM_TICKER_MASTER_SQL,
-    FetchHealth: streams.STREAM_FETCH_HEALTH_SQL,
-    FetchSessions: streams.STREAM_FETCH_SESSIONS_SQL,
-    ErrorFetchMatch: streams.STREAM_ERROR_FETCH_MATCH_SQL,
+from tests.support import SQL, assert_matches_sql, assert_same, at, land, landed_rows
+
+INPUTS = {
+    jobs.stream_page_ingest: ["metric_pages"],
+    jobs.stream_release_alerts: ["estimate_history"],
+    jobs.stream_ticker_status: ["load_log"],
+    jobs.stream_ticker_master: ["ticker_snapshots"],
+    jobs.stream_fetch_health: ["metric_pages"],
+    jobs.stream_fetch_sessions: ["metric_pages"],
+    jobs.stream_error_fetch_match: ["load_log", "metric_pages"],
 }
 
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Land rows and run a newly made job over them, as after a restart."""
+    """Land rows and start a job again on the same store."""
 
-    def land_and_run(job_class, **tables):
-        job = job_class(spark, str(tmp_path / "job"))
-        job.start(land(tmp_path / "landing", **tables)).awaitTermination()
-        return job
+    def land_and_run(job, **tables):
+        return job(spark, land(tmp_path / "landing", **tables), str(tmp_path))
 
     return land_and_run
 
@@ -39,58 +33,72 @@ def fetch(fetch_id, when, text=None):
     return (fetch_id, at(when), "A", "url", 200, text, None)
 
 
-@pytest.mark.parametrize("job_class", JOBS)
-def test_a_batch_repeated_after_a_crash_counts_once(deliver, awkward_tables, job_class):
-    class Crashing(job_class):
-        def absorb(self, batch, batch_id):
-            super().absorb(batch, batch_id)
+@pytest.mark.parametrize("job", INPUTS)
+def test_a_batch_repeated_after_a_crash_counts_once(deliver, awkward_tables, monkeypatch, job):
+    for_each_batch = DataStreamWriter.foreachBatch
+
+    def with_crash(writer, take_in):
+        def take_in_and_crash(batch, batch_id):
+            take_in(batch, batch_id)
             raise RuntimeError("stopped before the batch was acknowledged")
 
-    rows = {name: [row.values() for row in landed_rows(awkward_tables, name)] for name in job_class.inputs}
+        return for_each_batch(writer, take_in_and_crash)
+
+    rows = {name: [row.values() for row in landed_rows(awkward_tables, name)] for name in INPUTS[job]}
     first, second, third = ({name: table[part::3] for name, table in rows.items()} for part in range(3))
-    deliver(job_class, **first)
-    with pytest.raises(StreamingQueryException, match="acknowledged"):
-        deliver(Crashing, **second)
-    assert_matches_sql(deliver(job_class, **third).result(), awkward_tables, JOBS[job_class])
+    deliver(job, **first)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="acknowledged"):
+        patch.setattr(DataStreamWriter, "foreachBatch", with_crash)
+        deliver(job, **second)
+    assert_matches_sql(deliver(job, **third), awkward_tables, SQL[job.__name__])
 
 
-def test_a_later_start_reads_only_new_files(deliver, tmp_path):
+def test_a_later_start_reads_only_new_files(spark, deliver, tmp_path):
     broken = table_text("EPS FQ1", "Crowd 1")
-    job = deliver(PageIngest, metric_pages=[fetch(1, "2024-05-03", broken), fetch(2, "2024-05-03", broken)])
-    query = job.start(land(tmp_path / "landing", metric_pages=[fetch(1, "2024-05-03", broken)]))
-    query.awaitTermination()
-    assert [progress.numInputRows for progress in query.recentProgress] == [1]
-    assert_same(job.quarantine.read().select("fetch_id", "table_text"), [(1, broken), (2, broken)])
+    pages = [fetch(1, "2024-05-03", broken), fetch(2, "2024-05-03", broken)]
+    deliver(jobs.stream_page_ingest, metric_pages=pages)
+    (tmp_path / "landing" / "metric_pages.parquet" / "0.parquet").write_text("spoiled for the test")
+    deliver(jobs.stream_page_ingest, metric_pages=[pages[0], fetch(3, "2024-05-03", broken)])
+    quarantine = spark.read.parquet(f"{tmp_path}/streams/page_ingest/quarantine")
+    assert_same(quarantine.select("fetch_id", "table_text"), [(1, broken), (2, broken), (3, broken)])
 
 
 def test_a_newer_page_replaces_only_the_figures_it_shows(deliver):
     pages = [
         ("Wall St. 1", "High 2"), ("Wall St. 3", "High 4"), ("Wall St. -", "Low 5"), ("Wall 6", "High 7")
     ]
-    texts = [table_text("EPS FQ1 '24", *body) for body in pages]
-    job = deliver(PageIngest, metric_pages=[fetch(n, "2024-05-03", text) for n, text in enumerate(texts)])
+    fetches = [fetch(n, "2024-05-03", table_text("EPS FQ1 '24", *body)) for n, body in enumerate(pages)]
+    figures = deliver(jobs.stream_page_ingest, metric_pages=fetches)
     expected = [("Wall_St.", None, 2), ("W_low", 5.0, 2), ("Wall", 6.0, 3), ("W_high", 7.0, 3)]
-    assert_same(job.result().select("source", "value", "fetch_id"), expected)
+    assert_same(figures.select("source", "value", "fetch_id"), expected)
 
 
-def test_a_replay_runs_in_several_batches(spark, awkward_tables, tmp_path):
-    TickerStatus(spark, str(tmp_path)).replay(awkward_tables, batches=4)
-    assert len(list((tmp_path / "progress" / "commits").glob("[0-9]*"))) == 4
+def test_a_single_file_is_read_in_several_batches_and_only_once(spark, sample_tables, tmp_path):
+    for _ in range(2):
+        tickers = jobs.stream_ticker_master(spark, sample_tables, str(tmp_path))
+        assert len(list(tmp_path.glob("streams/*/progress/commits/[0-9]*"))) == jobs.BACKLOG_BATCHES
+    assert_matches_sql(tickers, sample_tables, SQL["stream_ticker_master"])
 
 
-def test_a_table_may_be_a_single_file(spark, sample_tables, tmp_path):
-    job = TickerMaster(spark, str(tmp_path))
-    job.start(sample_tables).awaitTermination()
-    assert_matches_sql(job.result(), sample_tables, JOBS[TickerMaster])
+@pytest.mark.parametrize("job", INPUTS)
+def test_a_start_before_the_first_file_gives_an_empty_table(deliver, tmp_path, job):
+    for name in INPUTS[job]:
+        (tmp_path / "landing" / f"{name}.parquet").mkdir(parents=True)
+    assert deliver(job).isEmpty()
 
 
 def test_a_late_fetch_joins_two_sessions(deliver):
-    apart = deliver(FetchSessions, metric_pages=[fetch(1, "2024-05-03 10:00"), fetch(2, "2024-05-03 10:18")])
-    assert apart.result().count() == 2
-    joined = deliver(
-        FetchSessions, metric_pages=[fetch(3, "2024-05-03 10:09", ""), fetch(1, "2024-05-03 10:00")]
-    )
-    assert_same(joined.result(), [("A", at("2024-05-03 10:00"), at("2024-05-03 10:18"), 3, 1)])
+    apart = [fetch(1, "2024-05-03 10:00"), fetch(2, "2024-05-03 10:18")]
+    assert deliver(jobs.stream_fetch_sessions, metric_pages=apart).count() == 2
+    joined = deliver(jobs.stream_fetch_sessions, metric_pages=[fetch(3, "2024-05-03 10:09", ""), apart[0]])
+    assert_same(joined, [("A", at("2024-05-03 10:00"), at("2024-05-03 10:18"), 3, 1)])
+
+
+def test_a_late_fetch_counts_in_hours_that_start_the_day_before(deliver):
+    deliver(jobs.stream_fetch_health, metric_pages=[fetch(1, "2024-05-03 23:59"), fetch(2, "2024-05-05")])
+    hours = deliver(jobs.stream_fetch_health, metric_pages=[fetch(3, "2024-05-04 00:20")])
+    counts = {row.window_start: row.n_fetches for row in hours.collect()}
+    assert sum(counts.values()) == 12 and counts[at("2024-05-03 23:30")] == 2
 
 
 def test_late_loads_correct_and_withdraw_a_release(deliver):
@@ -98,7 +106,7 @@ def test_late_loads_correct_and_withdraw_a_release(deliver):
         rows = [
             (n, at(f"2024-04-0{n}"), "A", "2024Q1", source, "2024Q1", eps, None) for n, source, eps in loads
         ]
-        return deliver(ReleaseAlerts, estimate_history=rows).result().drop("tic", "calendar_qrt")
+        return deliver(jobs.stream_release_alerts, estimate_history=rows).drop("tic", "calendar_qrt")
 
     first = releases_after(
         (2, "Actual", None), (2, "Wall_St.", 0.5), (5, "Wall_St.", 0.7), (6, "Actual", 1.0)
@@ -110,22 +118,6 @@ def test_late_loads_correct_and_withdraw_a_release(deliver):
 
 def test_a_late_fetch_explains_an_error_of_the_next_day(deliver):
     error = (at("2024-05-04 00:10"), "parse_logger", "A", "initial_load", "ERROR", None)
-    assert deliver(ErrorFetchMatch, load_log=[error], metric_pages=[]).result().isEmpty()
-    late = [fetch(1, "2024-05-03 23:55"), fetch(2, "2024-05-03 23:54:59.999")]
-    assert_same(deliver(ErrorFetchMatch, metric_pages=late).result(), [("A", error[0], 1, 1)])
-
-
-def test_a_large_table_is_not_rewritten_for_every_batch(spark, tmp_path):
-    def batch(size):
-        return spark.range(size).selectExpr("id", "1L AS n")
-
-    table = ResultTable(
-        spark, str(tmp_path), "id bigint, n bigint", lambda rows: rows.groupBy("id").sum("n").toDF("id", "n")
-    )
-    table.small_bytes, table.max_waiting_batches = 0, 2
-    table.upsert(batch(50_000), 0)
-    for batch_id in (1, 1, 2, 3):
-        table.upsert(batch(1), batch_id)
-        assert_same(table.read().where("id < 2"), [(0, batch_id + 1), (1, 1)])
-    kinds = [marker.name.split(".")[1] for marker in sorted((tmp_path / "_done").glob("[0-9]*"))]
-    assert kinds == ["replace", "append", "append", "replace"]
+    assert deliver(jobs.stream_error_fetch_match, load_log=[error], metric_pages=[]).isEmpty()
+    late = [fetch(1, "2024-05-03 23:55"), fetch(2, "2024-05-03 23:54:59.999999")]
+    assert_same(deliver(jobs.stream_error_fetch_match, metric_pages=late), [("A", error[0], 1, 1)])

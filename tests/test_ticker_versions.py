@@ -2,10 +2,12 @@
 
 from pyspark.sql import functions as F
 
-from quartermill.plans.inputs import read_snapshots
-from quartermill.plans.tickers import TICKER_VERSIONS_SQL
-from quartermill.tickers.versions import TickerVersions
-from tests.support import assert_matches_sql, assert_same, day, frame
+from quartermill.plans.snapshots import merge_versions
+from tests.support import SQL, assert_matches_sql, assert_same, day, frame
+
+
+def versions(spark, store):
+    return spark.read.parquet(f"{store}/ticker_versions.parquet").dropna(subset="tic").drop("year")
 
 
 def test_late_and_repeated_days(spark, awkward_tables, tmp_path):
@@ -16,20 +18,19 @@ def test_late_and_repeated_days(spark, awkward_tables, tmp_path):
         ["2024-04-01", "2024-04-30"],
         ["2024-05-02"],
     ]
-    table = TickerVersions(spark, str(tmp_path))
+    snapshots = spark.read.parquet(f"{awkward_tables}/ticker_snapshots.parquet")
     for days in arrivals:
-        table.merge(read_snapshots(spark, awkward_tables).where(F.col("snapshot_date").isin(*map(day, days))))
-    assert_matches_sql(table.read(), awkward_tables, TICKER_VERSIONS_SQL)
+        merge_versions(snapshots.where(F.col("snapshot_date").isin(*map(day, days))), str(tmp_path))
+    assert_matches_sql(versions(spark, tmp_path), awkward_tables, SQL["ticker_versions"])
 
 
 def test_a_corrected_day_closes_the_gap_it_had_opened(spark, tmp_path):
     first, second, third = (day(f"2024-05-0{number}") for number in (1, 2, 3))
-    table = TickerVersions(spark, str(tmp_path))
 
     def versions_after(*listings):
         lines = [(1, date, tic, None, None, "energy", None) for date, tic in listings]
-        table.merge(frame(spark, lines, "ticker_snapshots"))
-        return table.read().select("tic", "valid_from", "valid_to", "n_snapshots")
+        merge_versions(frame(spark, lines, "ticker_snapshots"), str(tmp_path))
+        return versions(spark, tmp_path).select("tic", "valid_from", "valid_to", "n_snapshots")
 
     assert_same(versions_after((first, "A"), (third, "A")), [("A", first, None, 2)])
     assert_same(versions_after((second, None)), [("A", first, second, 1), ("A", third, None, 1)])
