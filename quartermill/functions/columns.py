@@ -18,6 +18,8 @@ OUTER_SPACE = rf"\A{WHITE_SPACE}|{TRAILING_SPACE}"
 
 # Spark's cast alone would also accept padding, "inf", "1.5d" and hexadecimal numbers.
 DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+# Nearly all figures have this form, which unlike "1e999" cannot overflow.
+PLAIN_NUMBER = r"\A-?[0-9]{1,18}\.?[0-9]{0,18}\z"
 
 # A quarter as the history writes it, and a fiscal quarter as listings do (the quote is U+2018).
 QUARTER_TEXT = r"\A[0-9]{4}Q[1-4]\z"
@@ -51,10 +53,9 @@ def split_csv_line(line: Column) -> Column:
 
 def parse_number(token: Column | str) -> Column:
     """A decimal number with optional thousands commas; null for anything else."""
-    parsed = F.regexp_substr(F.replace(token, F.lit(",")), F.lit(DECIMAL_NUMBER)).try_cast("double")
-    # "1e999" parses as infinity, and infinity times zero is NaN. Unlike a condition, plain arithmetic
-    # lets Spark share one evaluation of the pattern between both uses.
-    return F.nanvl(parsed + parsed * 0, F.lit(None))
+    text = F.replace(token, F.lit(","))
+    number = text.try_cast("double")
+    return F.when(text.rlike(PLAIN_NUMBER), number).when(text.rlike(DECIMAL_NUMBER), finite(number))
 
 
 def finite(value: Column) -> Column:

@@ -30,9 +30,12 @@ def upsert(
     rows.limit(0).withColumn("bucket", F.lit("")).write.mode("ignore").partitionBy("bucket").parquet(path)
     table = spark.read.schema(f"{schema}, bucket string").parquet(path)
 
-    # A new table gets a bucket per core. Names like "3-of-8" keep that number on any later cluster.
+    # A new table gets about a bucket per core. Names like "3-of-8" keep that number on any later cluster.
     any_stored = table.select("bucket").first()
-    n_buckets = int(any_stored.bucket.split("-")[-1]) if any_stored else spark.sparkContext.defaultParallelism
+    if any_stored:
+        n_buckets = int(any_stored.bucket.split("-of-")[1])
+    else:
+        n_buckets = 2 ** math.ceil(math.log2(spark.sparkContext.defaultParallelism))
     bucket = F.concat(F.pmod(F.hash(ticker), n_buckets).cast("string"), F.lit(f"-of-{n_buckets}"))
     # Spark partitions by the same hash, so with a multiple of the buckets each task writes to just one.
     n_tasks = n_buckets * math.ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / n_buckets)

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quartermill.functions.columns import OUTER_SPACE, is_usable, parse_number, time_slot
+from quartermill.functions.columns import OUTER_SPACE, PLAIN_NUMBER, is_usable, parse_number, time_slot
 from quartermill.operators.metric_tables import table_cells, table_lines, table_verdict
 from quartermill.sources import schemas
 from quartermill.sources.schemas import SNAPSHOT_DATE
@@ -78,7 +78,7 @@ def rejected_cell_tokens(spark: SparkSession, landing: str) -> DataFrame:
 
     pages = fetches.where(is_usable("table_text")).dropDuplicates(["fetch_id"]).where(table_verdict() == "ok")
     # Nearly all tokens are plainly numbers, and need not be converted to know it.
-    suspect = ~F.col("token").rlike(r"\A-?[0-9]{1,9}\.?[0-9]{0,9}\z")
+    suspect = ~F.col("token").rlike(PLAIN_NUMBER)
     return (
         table_cells(pages)
         .where(suspect & F.col("value").isNull())

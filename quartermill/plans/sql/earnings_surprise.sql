@@ -4,13 +4,12 @@ WITH loads AS (
         CASE WHEN isfinite(eps) THEN eps END AS eps, CASE WHEN isfinite(revenue) THEN revenue END AS revenue
     FROM estimate_history),
 current_rows AS (
-    SELECT *, CASE WHEN regexp_full_match(calendar_qrt, '[0-9]{4}Q[1-4]')
-        THEN TRY_CAST(calendar_qrt[1:4] AS INT) * 4 + TRY_CAST(calendar_qrt[6] AS INT) - 1 END AS q FROM loads
+    SELECT * FROM loads
     QUALIFY row_number() OVER (
         PARTITION BY tic, calendar_qrt, source ORDER BY loaded_at DESC, load_id DESC) = 1),
 all_figures AS (
-    SELECT tic, calendar_qrt, q, source, 'eps' AS metric, eps AS value FROM current_rows
-    UNION ALL SELECT tic, calendar_qrt, q, source, 'revenue', revenue FROM current_rows),
+    SELECT tic, calendar_qrt, source, 'eps' AS metric, eps AS value FROM current_rows
+    UNION ALL SELECT tic, calendar_qrt, source, 'revenue', revenue FROM current_rows),
 figures AS (SELECT * FROM all_figures WHERE value IS NOT NULL)
 SELECT tic, calendar_qrt, metric, e.source, e.value AS estimate, a.value AS actual,
     actual - estimate AS surprise, surprise / nullif(abs(estimate), 0) AS surprise_ratio,

@@ -7,8 +7,8 @@ WITH first_lines AS (
         (fiscal - season)::INT AS q_shift
     FROM ticker_snapshots WHERE tic IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY snapshot_date, tic ORDER BY line_id) = 1)
-SELECT snapshot_date, tic, printf('%04dQ%d', (fiscal) // 4, (fiscal) % 4 + 1) AS qrt,
-    printf('%04dQ%d', (season) // 4, (season) % 4 + 1) AS calendar_qrt, q_shift,
+SELECT snapshot_date, tic, printf('%04dQ%d', fiscal // 4, fiscal % 4 + 1) AS qrt,
+    printf('%04dQ%d', season // 4, season % 4 + 1) AS calendar_qrt, q_shift,
     coalesce(q_shift <> lag(q_shift IGNORE NULLS) OVER (PARTITION BY tic ORDER BY snapshot_date), false)
         AS shift_changed
 FROM first_lines

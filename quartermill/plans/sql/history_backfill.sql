@@ -13,19 +13,19 @@ request_quarters AS (
         CASE n % 2 WHEN 0 THEN 'eps' ELSE 'revenue' END AS metric_name
     FROM (SELECT *, unnest(range(12)) AS n FROM listed WHERE fiscal IS NOT NULL)),
 requests AS (
-    SELECT tic, (n + 1)::INT AS request_no, q_shift, printf('%04dQ%d', (q) // 4, (q) % 4 + 1)
-        AS page_qrt, metric_name,
+    SELECT tic, (n + 1)::INT AS request_no, q_shift,
+        printf('%04dQ%d', q // 4, q % 4 + 1) AS page_qrt, metric_name,
         'https://estimates.example/' || tic || '/fq' || (q % 4 + 1) || '-' || (q // 4)
             || '?metric_name=' || metric_name || '&chart=table' AS url
     FROM request_quarters),
 tables AS (
-    SELECT *, CASE WHEN replace(table_text, 'Wall St.', 'Wall_St.') = '' THEN []
-        ELSE regexp_split_to_array(regexp_replace(replace(table_text, 'Wall St.', 'Wall_St.'), '\r?\n$', ''), '\r?\n') END AS ls,
+    SELECT *, replace(table_text, 'Wall St.', 'Wall_St.') AS plain,
+        CASE WHEN plain = '' THEN []
+        ELSE regexp_split_to_array(regexp_replace(plain, '\r?\n$', ''), '\r?\n') END AS ls,
         string_split(ls[1], ' F')[2:] AS labels,
         list_transform(ls[3:len(ls) - 1], lambda l : string_split(l, ' ')) AS body,
         list_max(list_transform(body, lambda t : len(t))) AS widest
-    FROM (SELECT DISTINCT *
-        FROM metric_pages WHERE coalesce(http_status < 400 AND table_text IS NOT NULL, false))),
+    FROM (SELECT DISTINCT * FROM metric_pages WHERE http_status < 400 AND table_text IS NOT NULL)),
 verdicts AS (
     SELECT *, CASE
         WHEN coalesce(len(labels), 0) = 0 THEN 'bad_header'
@@ -51,7 +51,10 @@ cells AS (
     SELECT fetch_id, fetched_at, line_no, col_no, tic, metric, source,
         '20' || labels[col_no][5:6] || labels[col_no][1:2] AS qrt,
         tokens[col_no + 1] AS token,
-            CASE WHEN regexp_full_match(replace(tokens[col_no + 1], ',', ''), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CASE WHEN isfinite(TRY_CAST(replace(tokens[col_no + 1], ',', '') AS DOUBLE)) THEN TRY_CAST(replace(tokens[col_no + 1], ',', '') AS DOUBLE) END END AS value
+        CASE WHEN isfinite(TRY_CAST(replace(token, ',', '') AS DOUBLE))
+            AND regexp_full_match(replace(token, ',', ''),
+                '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+            THEN TRY_CAST(replace(token, ',', '') AS DOUBLE) END AS value
     FROM (SELECT *, generate_subscripts(labels, 1)::INT AS col_no FROM sourced)),
 chosen AS (
     SELECT r.tic, request_no, q_shift, fetch_id, verdict FROM requests r JOIN verdicts USING (url)
@@ -62,14 +65,10 @@ competing AS (
     FROM chosen p JOIN cells USING (fetch_id)
     WHERE metric IN ('EPS', 'Revenue') AND p.tic NOT IN (SELECT tic FROM chosen WHERE verdict <> 'ok')),
 winners AS (
-    SELECT * FROM competing QUALIFY row_number() OVER (
+    SELECT *, qrt[1:4]::INT * 4 + qrt[6]::INT - 1 - q_shift AS q FROM competing QUALIFY row_number() OVER (
         PARTITION BY tic, metric, source, qrt ORDER BY request_no, line_no, col_no) = 1),
 backfill AS (
-    SELECT tic, printf('%04dQ%d', (CASE WHEN regexp_full_match(qrt, '[0-9]{4}Q[1-4]')
-        THEN TRY_CAST(qrt[1:4] AS INT) * 4 + TRY_CAST(qrt[6]
-            AS INT) - 1 END - q_shift) // 4, (CASE WHEN regexp_full_match(qrt, '[0-9]{4}Q[1-4]')
-        THEN TRY_CAST(qrt[1:4] AS INT) * 4 + TRY_CAST(qrt[6] AS INT) - 1 END - q_shift) % 4 + 1)
-            AS calendar_qrt, source, qrt,
+    SELECT tic, printf('%04dQ%d', q // 4, q % 4 + 1) AS calendar_qrt, source, qrt,
         max(value) FILTER (metric = 'EPS') AS eps, max(value) FILTER (metric = 'Revenue') AS revenue
     FROM winners GROUP BY ALL)
 SELECT * FROM backfill

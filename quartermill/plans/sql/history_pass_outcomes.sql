@@ -13,19 +13,19 @@ request_quarters AS (
         CASE n % 2 WHEN 0 THEN 'eps' ELSE 'revenue' END AS metric_name
     FROM (SELECT *, unnest(range(12)) AS n FROM listed WHERE fiscal IS NOT NULL)),
 requests AS (
-    SELECT tic, (n + 1)::INT AS request_no, q_shift, printf('%04dQ%d', (q) // 4, (q) % 4 + 1)
-        AS page_qrt, metric_name,
+    SELECT tic, (n + 1)::INT AS request_no, q_shift,
+        printf('%04dQ%d', q // 4, q % 4 + 1) AS page_qrt, metric_name,
         'https://estimates.example/' || tic || '/fq' || (q % 4 + 1) || '-' || (q // 4)
             || '?metric_name=' || metric_name || '&chart=table' AS url
     FROM request_quarters),
 tables AS (
-    SELECT *, CASE WHEN replace(table_text, 'Wall St.', 'Wall_St.') = '' THEN []
-        ELSE regexp_split_to_array(regexp_replace(replace(table_text, 'Wall St.', 'Wall_St.'), '\r?\n$', ''), '\r?\n') END AS ls,
+    SELECT *, replace(table_text, 'Wall St.', 'Wall_St.') AS plain,
+        CASE WHEN plain = '' THEN []
+        ELSE regexp_split_to_array(regexp_replace(plain, '\r?\n$', ''), '\r?\n') END AS ls,
         string_split(ls[1], ' F')[2:] AS labels,
         list_transform(ls[3:len(ls) - 1], lambda l : string_split(l, ' ')) AS body,
         list_max(list_transform(body, lambda t : len(t))) AS widest
-    FROM (SELECT DISTINCT *
-        FROM metric_pages WHERE coalesce(http_status < 400 AND table_text IS NOT NULL, false))),
+    FROM (SELECT DISTINCT * FROM metric_pages WHERE http_status < 400 AND table_text IS NOT NULL)),
 verdicts AS (
     SELECT *, CASE
         WHEN coalesce(len(labels), 0) = 0 THEN 'bad_header'

@@ -17,6 +17,7 @@ newest AS (
         THEN TRY_CAST(qrt[1:4] AS INT) * 4 + TRY_CAST(qrt[6] AS INT) - 1 END AS q FROM loads
     QUALIFY row_number() OVER (
         PARTITION BY tic, qrt, source ORDER BY loaded_at DESC, load_id DESC, calendar_qrt DESC) = 1)
-SELECT tic, qrt, source, coalesce(printf('%04dQ%d', (q - q_shift) // 4, (q - q_shift) % 4 + 1), old_calendar_qrt) AS calendar_qrt,
+SELECT tic, qrt, source,
+    coalesce(printf('%04dQ%d', (q - q_shift) // 4, (q - q_shift) % 4 + 1), old_calendar_qrt) AS calendar_qrt,
     old_calendar_qrt, eps, revenue, calendar_qrt <> old_calendar_qrt AS moved
 FROM newest LEFT JOIN listed USING (tic)

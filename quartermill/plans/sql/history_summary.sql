@@ -13,8 +13,7 @@ loads AS (
         CASE WHEN isfinite(eps) THEN eps END AS eps, CASE WHEN isfinite(revenue) THEN revenue END AS revenue
     FROM estimate_history),
 current_rows AS (
-    SELECT *, CASE WHEN regexp_full_match(calendar_qrt, '[0-9]{4}Q[1-4]')
-        THEN TRY_CAST(calendar_qrt[1:4] AS INT) * 4 + TRY_CAST(calendar_qrt[6] AS INT) - 1 END AS q FROM loads
+    SELECT * FROM loads
     QUALIFY row_number() OVER (
         PARTITION BY tic, calendar_qrt, source ORDER BY loaded_at DESC, load_id DESC) = 1)
 SELECT sector, count(DISTINCT tic) AS n_tickers, count(DISTINCT calendar_qrt) AS n_quarters,

@@ -13,16 +13,16 @@ request_quarters AS (
         CASE n % 2 WHEN 0 THEN 'eps' ELSE 'revenue' END AS metric_name
     FROM (SELECT *, unnest(range(12)) AS n FROM listed WHERE fiscal IS NOT NULL)),
 requests AS (
-    SELECT tic, (n + 1)::INT AS request_no, q_shift, printf('%04dQ%d', (q) // 4, (q) % 4 + 1)
-        AS page_qrt, metric_name,
+    SELECT tic, (n + 1)::INT AS request_no, q_shift,
+        printf('%04dQ%d', q // 4, q % 4 + 1) AS page_qrt, metric_name,
         'https://estimates.example/' || tic || '/fq' || (q % 4 + 1) || '-' || (q // 4)
             || '?metric_name=' || metric_name || '&chart=table' AS url
     FROM request_quarters)
 SELECT r.tic, request_no, url, count(DISTINCT p.fetch_id) AS n_fetches,
-    last(p.fetch_id ORDER BY fetched_at, p.fetch_id) FILTER (coalesce(http_status < 400
-        AND table_text IS NOT NULL, false)) AS fetch_id,
-    CASE WHEN bool_or(coalesce(http_status < 400 AND table_text IS NOT NULL, false))
-        THEN 'usable' WHEN count(p.fetch_id) = 0 THEN 'never_fetched'
+    last(p.fetch_id ORDER BY fetched_at, p.fetch_id)
+        FILTER (coalesce(http_status < 400 AND table_text IS NOT NULL, false)) AS fetch_id,
+    CASE WHEN bool_or(coalesce(http_status < 400 AND table_text IS NOT NULL, false)) THEN 'usable'
+        WHEN count(p.fetch_id) = 0 THEN 'never_fetched'
         WHEN last(http_status ORDER BY fetched_at, p.fetch_id) = 404 THEN 'not_found'
         ELSE 'failed' END AS state
 FROM requests r LEFT JOIN metric_pages p USING (url) GROUP BY r.tic, request_no, url

@@ -1,12 +1,12 @@
 -- Every cell of every accepted metric page, with its source, fiscal quarter and number.
 WITH tables AS (
-    SELECT *, CASE WHEN replace(table_text, 'Wall St.', 'Wall_St.') = '' THEN []
-        ELSE regexp_split_to_array(regexp_replace(replace(table_text, 'Wall St.', 'Wall_St.'), '\r?\n$', ''), '\r?\n') END AS ls,
+    SELECT *, replace(table_text, 'Wall St.', 'Wall_St.') AS plain,
+        CASE WHEN plain = '' THEN []
+        ELSE regexp_split_to_array(regexp_replace(plain, '\r?\n$', ''), '\r?\n') END AS ls,
         string_split(ls[1], ' F')[2:] AS labels,
         list_transform(ls[3:len(ls) - 1], lambda l : string_split(l, ' ')) AS body,
         list_max(list_transform(body, lambda t : len(t))) AS widest
-    FROM (SELECT DISTINCT *
-        FROM metric_pages WHERE coalesce(http_status < 400 AND table_text IS NOT NULL, false))),
+    FROM (SELECT DISTINCT * FROM metric_pages WHERE http_status < 400 AND table_text IS NOT NULL)),
 verdicts AS (
     SELECT *, CASE
         WHEN coalesce(len(labels), 0) = 0 THEN 'bad_header'
@@ -32,6 +32,9 @@ cells AS (
     SELECT fetch_id, fetched_at, line_no, col_no, tic, metric, source,
         '20' || labels[col_no][5:6] || labels[col_no][1:2] AS qrt,
         tokens[col_no + 1] AS token,
-            CASE WHEN regexp_full_match(replace(tokens[col_no + 1], ',', ''), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CASE WHEN isfinite(TRY_CAST(replace(tokens[col_no + 1], ',', '') AS DOUBLE)) THEN TRY_CAST(replace(tokens[col_no + 1], ',', '') AS DOUBLE) END END AS value
+        CASE WHEN isfinite(TRY_CAST(replace(token, ',', '') AS DOUBLE))
+            AND regexp_full_match(replace(token, ',', ''),
+                '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+            THEN TRY_CAST(replace(token, ',', '') AS DOUBLE) END AS value
     FROM (SELECT *, generate_subscripts(labels, 1)::INT AS col_no FROM sourced))
 SELECT * EXCLUDE (fetched_at, token) FROM cells

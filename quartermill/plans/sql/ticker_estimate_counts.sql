@@ -15,6 +15,6 @@ loads AS (
 SELECT t.tic, sector, fiscal_qrt, eps AS eps_estimates, revenue AS revenue_estimates,
     loaded_at AS counted_at
 FROM listed t LEFT JOIN loads l
-    ON l.tic = t.tic AND source = 'Estimates' AND qrt = printf('%04dQ%d', (fiscal) // 4, (fiscal) % 4 + 1)
+    ON l.tic = t.tic AND source = 'Estimates' AND qrt = printf('%04dQ%d', fiscal // 4, fiscal % 4 + 1)
 QUALIFY row_number() OVER (
     PARTITION BY t.tic ORDER BY loaded_at DESC, load_id DESC, calendar_qrt DESC) = 1

@@ -23,8 +23,13 @@ blocks AS (
 read_blocks AS (
     SELECT path, line_no, max(tic) FILTER (col = block) AS tic, file_date, calendar_qrt, source, block,
         max(cell) FILTER (col = block) AS qrt,
-        first(CASE WHEN regexp_full_match(replace(cell, ',', ''), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CASE WHEN isfinite(TRY_CAST(replace(cell, ',', '') AS DOUBLE)) THEN TRY_CAST(replace(cell, ',', '') AS DOUBLE) END END ORDER BY col) FILTER (field = 'EPS') AS eps,
-        first(CASE WHEN regexp_full_match(replace(cell, ',', ''), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CASE WHEN isfinite(TRY_CAST(replace(cell, ',', '') AS DOUBLE)) THEN TRY_CAST(replace(cell, ',', '') AS DOUBLE) END END ORDER BY col) FILTER (field = 'Revenue') AS revenue
+        first(CASE WHEN isfinite(TRY_CAST(replace(cell, ',', '') AS DOUBLE))
+            AND regexp_full_match(replace(cell, ',', ''), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+            THEN TRY_CAST(replace(cell, ',', '') AS DOUBLE) END ORDER BY col) FILTER (field = 'EPS') AS eps,
+        first(CASE WHEN isfinite(TRY_CAST(replace(cell, ',', '') AS DOUBLE))
+            AND regexp_full_match(replace(cell, ',', ''), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+            THEN TRY_CAST(replace(cell, ',', '') AS DOUBLE) END ORDER BY col)
+                FILTER (field = 'Revenue') AS revenue
     FROM grid JOIN blocks USING (path, width, col) WHERE line_no > 3 GROUP BY ALL)
 SELECT * EXCLUDE (block) FROM read_blocks WHERE qrt <> ''
 QUALIFY row_number() OVER (PARTITION BY path, line_no, tic ORDER BY block DESC) = 1

@@ -1,7 +1,8 @@
 """Streams that follow the landing folder and keep a table each up to date.
 
-A job works off the files that have landed, in several micro-batches, and returns its table. Started again
-on the same ``store`` it goes on where it stopped and reads only new files, so it can be scheduled at will.
+A job creates its table if that is missing, works off the landed files in several micro-batches, and returns
+the table. Started again on the same ``store`` it goes on where it stopped and reads only new files, so it
+can be scheduled at will.
 
 A row counts however late it arrives. That rules out watermarks, and without them Spark's state store would
 have to hold every fetch for good. So what a late row may change is kept in Parquet tables, of which a batch
@@ -42,10 +43,13 @@ def _source_options(spark: SparkSession, path: str, schema: str, job: str) -> di
     files = table.inputFiles()
     if len(files) == 1 and files[0].endswith(f"/{name}"):
         path = f"{job}/backlog/{name}"
-        rows_per_file = math.ceil(table.count() / BACKLOG_BATCHES)
-        table.write.mode("ignore").option("maxRecordsPerFile", rows_per_file).parquet(path)
+        pieces = table.write.option("maxRecordsPerFile", math.ceil(table.count() / BACKLOG_BATCHES))
+        pieces.mode("ignore").parquet(path)
+        if not spark.read.schema(schema).parquet(path).inputFiles():
+            # An earlier start stopped while it was cutting, and left only the folder.
+            pieces.mode("append").parquet(path)
         files = spark.read.schema(schema).parquet(path).inputFiles()
-    files_per_batch = min(max(len(files) // BACKLOG_BATCHES, 1), MAX_FILES_PER_BATCH)
+    files_per_batch = min(math.ceil(len(files) / BACKLOG_BATCHES) or 1, MAX_FILES_PER_BATCH)
     # By default Spark skips files that are a week older than the newest it has seen.
     return {"path": path, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
 
@@ -83,6 +87,8 @@ def stream_page_ingest(spark: SparkSession, landing: str, store: str | None = No
             accepted.groupBy("tic", layout)
             .agg(F.max(F.struct("fetched_at", "fetch_id", "table_text")).alias("page"))
             .select("tic", "page.*")
+            # Spark would size the tasks by their bytes, but every page becomes hundreds of rows.
+            .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "fetch_id")
         )
         cell = F.struct("fetched_at", "fetch_id", (-F.col("position")).alias("precedence"), "value")
         figures = (

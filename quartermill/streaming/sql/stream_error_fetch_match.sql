@@ -1,7 +1,7 @@
 -- Logged errors with the downloads that failed just before them.
 WITH fetches AS (
-    SELECT DISTINCT fetch_id, fetched_at, tic, coalesce(http_status < 400
-        AND table_text IS NOT NULL, false) AS usable,
+    SELECT DISTINCT fetch_id, fetched_at, tic,
+        coalesce(http_status < 400 AND table_text IS NOT NULL, false) AS usable,
         http_status IS NOT DISTINCT FROM 404 AS not_found
     FROM metric_pages)
 SELECT tic_name, logged_at, count(DISTINCT fetch_id) AS n_failed,

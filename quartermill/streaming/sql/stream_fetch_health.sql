@@ -1,7 +1,7 @@
 -- Usable, absent and failed downloads in sliding hours.
 WITH fetches AS (
-    SELECT DISTINCT fetch_id, fetched_at, tic, coalesce(http_status < 400
-        AND table_text IS NOT NULL, false) AS usable,
+    SELECT DISTINCT fetch_id, fetched_at, tic,
+        coalesce(http_status < 400 AND table_text IS NOT NULL, false) AS usable,
         http_status IS NOT DISTINCT FROM 404 AS not_found
     FROM metric_pages)
 SELECT time_bucket(INTERVAL 15 MINUTES, fetched_at) - to_minutes(back) AS window_start,

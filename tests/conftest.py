@@ -17,8 +17,9 @@ def spark(tmp_path_factory):
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         # A zone with daylight saving exposes any result that depends on the session's zone.
         .config("spark.sql.session.timeZone", "America/New_York")
-        # These three only shorten the start of the many tiny jobs.
+        # These four only shorten the start of the many tiny jobs.
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
