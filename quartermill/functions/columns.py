@@ -73,6 +73,13 @@ def newest_figure(metric: str, source: str) -> Column:
     return finite(F.max_by(metric, load))
 
 
+def newest_figures(source: str) -> Column:
+    """Like ``newest_figure``, for a struct of ``eps`` and ``revenue`` at the price of one."""
+    load = F.when(F.col("source") == source, F.struct("loaded_at", "load_id"))
+    figures = F.struct(finite(F.col("eps")).alias("eps"), finite(F.col("revenue")).alias("revenue"))
+    return F.max_by(figures, load)
+
+
 def quarter_index(text: Column | str) -> Column:
     """``2024Q1`` as ``year * 4 + quarter - 1``, so that shifting is subtraction; null for other forms."""
     year, quarter = F.substring(text, 1, 4).try_cast("int"), F.substring(text, 6, 1).try_cast("int")

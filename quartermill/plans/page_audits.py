@@ -51,23 +51,15 @@ def source_label_collisions(spark: SparkSession, landing: str) -> DataFrame:
     fetches = spark.read.schema(schemas.METRIC_PAGES).parquet(f"{landing}/metric_pages.parquet")
 
     pages = fetches.where(is_usable("table_text")).dropDuplicates(["fetch_id"]).where(table_verdict() == "ok")
-    lost_values = F.transform(
-        "dropped.tokens",
-        lambda tokens: F.filter(tokens, lambda token, at: (at > 0) & parse_number(token).isNotNull()),
-    )
+    values = F.filter("tokens", lambda token, at: (at > 0) & parse_number(token).isNotNull())
     return (
         table_lines(pages)
-        .groupBy("fetch_id", "source", "tic")
-        .agg(F.sort_array(F.collect_list(F.struct("line_no", "tokens"))).alias("lines"))
-        .where(F.size("lines") > 1)
-        .withColumn("dropped", F.slice("lines", 2, F.size("lines")))
-        .select(
-            "fetch_id",
-            "source",
-            "tic",
-            F.col("lines")[0]["line_no"].alias("kept_line_no"),
-            F.col("dropped.line_no").alias("dropped_line_nos"),
-            F.size(F.flatten(lost_values)).cast("long").alias("n_values_lost"),
+        .withColumn("kept_line_no", F.min("line_no").over(Window.partitionBy("fetch_id", "source")))
+        .where(F.col("line_no") > F.col("kept_line_no"))
+        .groupBy("fetch_id", "source", "tic", "kept_line_no")
+        .agg(
+            F.sort_array(F.collect_list("line_no")).alias("dropped_line_nos"),
+            F.sum(F.size(values)).alias("n_values_lost"),
         )
     )
 

@@ -240,6 +240,7 @@ def ticker_snapshot_job(
     listings = slugs.select(F.col("slug").alias("section"), address).distinct()
     fetches = spark.read.schema(schemas.SECTOR_PAGES).parquet(f"{landing}/sector_pages.parquet")
     fetch_date = F.col("fetched_at").cast("date")
+    # All that this job collects has one row per day.
     if day is None:
         days = [row[0] for row in fetches.select(fetch_date).distinct().collect()]
     else:
@@ -369,16 +370,18 @@ def subsector_ticker_job(
     )
 
     path = f"{store or new_store(spark)}/subsector_tickers.parquet"
-    (
-        tickers.hint("rebalance", "snapshot_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_date")
-        .parquet(path)
-    )
-    written = spark.read.schema(tickers.schema).parquet(path).select(*tickers.columns)
-    if day is not None:
-        written = written.where(F.col("snapshot_date") == day)
+    if day is None:
+        (
+            tickers.hint("rebalance", "snapshot_date")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("snapshot_date")
+            .parquet(path)
+        )
+        written = spark.read.schema(tickers.schema).parquet(path)
+    else:
+        tickers.drop("snapshot_date").write.mode("overwrite").parquet(f"{path}/snapshot_date={day}")
+        written = spark.read.schema(tickers.schema).parquet(path).where(F.col("snapshot_date") == day)
 
     levels = [["snapshot_date", "sect_subsect"], ["snapshot_date"]]
     counts = written.groupingSets(levels, "snapshot_date", "sect_subsect").count()
@@ -387,4 +390,4 @@ def subsector_ticker_job(
     bad_pages = pages.where(F.col("problem").isNotNull()).groupBy("snapshot_date", "problem").count()
     for date, problem, count in sorted(bad_pages.collect()):
         logger.warning("%s: %d sub-sector pages %s", date, count, problem)
-    return written
+    return written.select(*tickers.columns)

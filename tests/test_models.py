@@ -9,7 +9,17 @@ from pyspark.sql import functions as F
 
 from quartermill.plans import analytics, models
 from quartermill.plans.models import SHARES, cluster_shares
-from tests.support import SQL, WITH_CURRENT, assert_matches_sql, assert_same, at, frame, land, rows_of, run_sql
+from tests.support import (
+    SQL,
+    WITH_CURRENT,
+    assert_matches_sql,
+    assert_same,
+    at,
+    frame,
+    land,
+    rows_of,
+    run_sql,
+)
 
 
 def current(landing, select):

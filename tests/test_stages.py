@@ -149,8 +149,13 @@ def test_subsector_stage_reports_counts_and_bad_pages(site, caplog):
     for line in ("tidal-power.cables: 2 tickers", "in total: 2 tickers", "1 sub-sector pages malformed"):
         assert line in caplog.text
 
+    first_page = f"{SITE}/sectors/tidal-power/industries/cables?per=300&page=1"
+    land(site.landing, sector_pages=[(9, at("2024-05-07 12:00"), first_page, 200, listing_page())])
+    assert site.command("subsectors").isEmpty()
 
-def test_history_stage_isolates_failures_and_skips_fresh_tickers(site):
+
+def test_history_stage_isolates_failures_and_skips_fresh_tickers(site, caplog):
+    caplog.set_level(logging.INFO, "quartermill")
     site.command("tickers")
     successes = [(tic, "OK", None) for tic in GOOD]
     failures = [(tic, "ERROR", reason) for tic, reason in FAILING.items()]
@@ -161,6 +166,7 @@ def test_history_stage_isolates_failures_and_skips_fresh_tickers(site):
         assert_same(site.logged("initial_load", "tic_name", "status", "description"), expected_log)
         assert_same(site.history().groupBy("tic").count(), [(tic, 3) for tic in GOOD])
     assert_same(site.history("G0"), LOADED)
+    assert "0 loaded, 3 failed, 9 still fresh" in caplog.text
 
 
 def test_history_stage_resumes_between_storing_and_logging(site):

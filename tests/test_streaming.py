@@ -74,6 +74,8 @@ def test_a_newer_page_replaces_only_the_figures_it_shows(deliver):
 
 
 def test_a_single_file_is_read_in_several_batches_and_only_once(spark, sample_tables, tmp_path):
+    # What a start leaves behind that stops while it is cutting the file.
+    (tmp_path / "streams" / "ticker_master" / "backlog" / "ticker_snapshots.parquet").mkdir(parents=True)
     for _ in range(2):
         tickers = jobs.stream_ticker_master(spark, sample_tables, str(tmp_path))
         assert len(list(tmp_path.glob("streams/*/progress/commits/[0-9]*"))) == jobs.BACKLOG_BATCHES
