@@ -20,7 +20,7 @@ PAGE_FIELDS = {
     "title": Find(("title",)),
     "ad_text": Find(("div",), token="ad"),
     "list_text": Find(("div",), token="itemsList"),
-    "links": Find(("nav",), take=Find(("a",), every=True, take={"href": "href", "text": None})),
+    "links": Find(("nav",), take=Find(("a",), every=True, nested=True, take={"href": "href", "text": None})),
 }
 WANTED_FIELDS = ("tic", "sector", "eps", "rating")
 DECLARED_FIELDS = {"tic": str, "company": str, "sector": str, "quarter": str, "eps": float, "revenue": float}
