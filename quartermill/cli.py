@@ -13,13 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.plans.archives import archive_migration, land_text_files, line_store
-from quartermill.plans.daily_update import update_history
-from quartermill.plans.history import history_profile, merge_loads
-from quartermill.plans.history_stage import history_backfill, load_history
+from quartermill.plans.daily_update import daily_cycle, update_history
+from quartermill.plans.history import compact_history, current_history, history_profile, merge_loads
+from quartermill.plans.history_stage import download_queue, history_backfill, load_history
 from quartermill.plans.load_log import FRESH_DAYS
+from quartermill.plans.page_audits import landed_page_retention
 from quartermill.plans.records import frequent_words
 from quartermill.plans.snapshots import dated_lists
-from quartermill.plans.ticker_stage import SITE, StageFailed, subsector_ticker_job, ticker_snapshot_job
+from quartermill.plans.ticker_stage import (
+    SITE,
+    StageFailed,
+    listing_manifest,
+    subsector_ticker_job,
+    ticker_snapshot_job,
+)
 from quartermill.sources import schemas
 from quartermill.sources.scratch import new_store
 
@@ -55,19 +62,23 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--landing", required=True, help="folder of the tables to read")
     shared.add_argument("--store", required=True, help="folder of the tables that commands write")
-    shared.add_argument("--log", help="the load log; default: STORE/load_log.parquet")
     shared.add_argument("--date", type=_date, default=today, help="snapshot date; default: today")
     shared.add_argument("--site", default=SITE, help="start of the pages' addresses")
 
     parser = argparse.ArgumentParser(prog="quartermill", description="Company earnings estimates on Spark.")
     subparsers = parser.add_subparsers(title="commands", metavar="COMMAND", dest="command", required=True)
     purposes = {
+        "cycle": "run tickers, queue, history and daily for each of some days",
+        "listings": "write the listing urls for the downloader",
         "tickers": "write the ticker snapshot of a date from its listing pages",
         "subsectors": "write the tickers of a date that have yet to report, by sub-sector",
+        "queue": "write the history urls of the snapshot's stale tickers for the downloader",
         "history": "load the history of the snapshot's tickers that are not fresh",
         "backfill": "write the whole history of a dated ticker list, without the log",
         "daily": "merge current-quarter pages into the history",
         "merge-loads": "merge loads that were delivered as rows into the history",
+        "compact": "copy the history rows that still count into a new table",
+        "prune": "split the history pages into a new landing folder and STORE/archive",
         "import": "add old ticker, report, history and text files to the store",
         "stats": "print the distribution of the store's figures per source and metric",
         "words": "print the most frequent words of the scraped records",
@@ -79,12 +90,20 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     list_help = "name of a landed list, or a path with a slash"
     commands["tickers"].add_argument("--sector-file", default="sectors.txt", help=list_help)
     commands["subsectors"].add_argument("--sector-file", default="subsectors.txt", help=list_help)
-    history = commands["history"]
-    history.add_argument("--today", type=_date, default=today, help="day from which freshness is counted")
-    history.add_argument("--window", type=_whole_number, default=FRESH_DAYS, help="days a load stays fresh")
-    history.add_argument("--waves", type=_whole_number, default=1, help="steps in which progress is saved")
+    commands["listings"].add_argument("--sector-file", default="sectors.txt", help=list_help)
+    commands["listings"].add_argument("--subsector-file", default="subsectors.txt", help=list_help)
+    for name in ("tickers", "history", "daily"):
+        commands[name].add_argument("--log", help="the load log; default: STORE/load_log.parquet")
+    for name in ("queue", "history", "prune"):
+        commands[name].add_argument("--today", type=_date, default=today, help="day the window ends on")
+    for name in ("cycle", "queue", "history", "prune"):
+        commands[name].add_argument("--window", type=_whole_number, default=FRESH_DAYS, help="days of freshness")
+    for name in ("cycle", "daily"):
+        commands[name].add_argument("--days", type=_date, nargs="+", help="default: the snapshot date")
+    for name in ("compact", "prune"):
+        commands[name].add_argument("--into", required=True, help="folder for the new table")
+    commands["history"].add_argument("--waves", type=_whole_number, default=1, help="steps to save progress in")
     commands["backfill"].add_argument("--suffix", help="a dated CSV list to use in place of the snapshot")
-    commands["daily"].add_argument("--days", type=_date, nargs="+", help="default: the snapshot date")
     commands["import"].add_argument("--files", help="folder of text files; default: the landed archive")
     commands["words"].add_argument("--top", type=_whole_number, default=20, help="words per field")
     commands["run"].add_argument("job", type=_job, help="such as plans.load_log.load_report")
@@ -96,12 +115,20 @@ def run_command(spark: SparkSession, options: argparse.Namespace) -> DataFrame |
     landing, store, day = options.landing, options.store, options.date
     result = None
     match options.command:
+        case "cycle":
+            result = daily_cycle(spark, landing, store, options.days or [day], options.window, options.site)
+        case "listings":
+            lists = options.sector_file, options.subsector_file
+            result = listing_manifest(spark, landing, store, *lists, options.site)
         case "tickers":
             result = ticker_snapshot_job(
                 spark, landing, store, day, options.sector_file, options.log, options.site
             )
         case "subsectors":
             result = subsector_ticker_job(spark, landing, store, day, options.sector_file, options.site)
+        case "queue":
+            result = download_queue(spark, landing, day, options.site, store, options.today, options.window)
+            result.write.mode("overwrite").parquet(f"{store}/download_queue.parquet/day={options.today}")
         case "history":
             result = load_history(
                 spark,
@@ -126,6 +153,11 @@ def run_command(spark: SparkSession, options: argparse.Namespace) -> DataFrame |
         case "merge-loads":
             loads = spark.read.schema(schemas.ESTIMATE_HISTORY).parquet(f"{landing}/estimate_history.parquet")
             merge_loads(loads, store)
+        case "compact":
+            compact_history(spark, store, options.into)
+        case "prune":
+            places = options.into, f"{store}/archive"
+            result = landed_page_retention(spark, landing, *places, options.today, options.window)
         case "import":
             if options.files:
                 landing = new_store(spark)
@@ -138,7 +170,8 @@ def run_command(spark: SparkSession, options: argparse.Namespace) -> DataFrame |
             result = frequent_words(spark, landing, top=options.top).orderBy("field_name", "word_rank")
         case "run":
             accepted = inspect.signature(options.job).parameters
-            given = {name: value for name, value in {"store": store, "day": day}.items() if name in accepted}
+            offered = {"store": store, "state": store, "day": day}
+            given = {name: value for name, value in offered.items() if name in accepted}
             result = options.job(spark, landing, **given)
             # A job that takes a store has written its own tables there.
             if "store" not in accepted:
@@ -198,8 +231,8 @@ def gather_then_load(spark: SparkSession, landing: str, day: dt.date = dt.date(2
         )
     outcomes = run_command(spark, parse_arguments(["history", *places, "--today", str(day)]))
 
-    history = spark.read.schema(schemas.MERGED_HISTORY).parquet(f"{store}/estimate_history.parquet")
-    extents = history.groupBy("tic").agg(
+    stored = spark.read.schema(schemas.STORED_HISTORY).parquet(f"{store}/estimate_history.parquet")
+    extents = current_history(stored).groupBy("tic").agg(
         F.count("*").alias("n_rows"),
         F.min("calendar_qrt").alias("first_qrt"),
         F.max("calendar_qrt").alias("last_qrt"),

@@ -7,7 +7,7 @@ the session's time zone.
 import datetime as dt
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # SQL's trim knows only U+0020; scraped text is also padded with tabs and no-break spaces.
@@ -120,3 +120,12 @@ def is_usable(content: str) -> Column:
     """Whether a fetch succeeded and brought its ``content`` column. Never null, even after a timeout."""
     status = F.col("http_status")
     return status.isNotNull() & (status < 400) & F.col(content).isNotNull()
+
+
+def salt_count(spark: SparkSession) -> int:
+    """Into how many pieces a salted join cuts each key.
+
+    Every piece shortens a hot key's task but costs a copy of the other side. The two balance at about the
+    root of the shuffle partitions, and adaptive execution splits a piece that is still too large.
+    """
+    return math.ceil(2 * math.sqrt(int(spark.conf.get("spark.sql.shuffle.partitions"))))

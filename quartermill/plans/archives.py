@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quartermill.functions.columns import OUTER_SPACE, label_index, split_csv_line, split_lines
-from quartermill.plans.history import merge_loads
+from quartermill.plans.history import current_history
 from quartermill.plans.wide_history import wide_history_import
 from quartermill.sources import schemas
+from quartermill.sources.schemas import HISTORY_KEY, METRICS
 from quartermill.sources.scratch import ensure_checkpoint_dir, new_store
 
 DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -30,7 +31,12 @@ SNAPSHOT_HEADERS = {
 }
 LOG_COLUMNS = ["logged_at", "logger_nm", "tic_name", "func_nm", "status", "description"]
 
-# How many partitions the text stores share. It must not change while a table of them exists.
+# Migrated rows keep the file and line that they came from, in two columns that other jobs do not read.
+ORIGIN = "path string, line_no int"
+# Migrated figures get load ids from here on, so that they lose against any real load of the same instant.
+FIRST_MIGRATED_LOAD = -(2**62)
+
+# How many partitions the text stores share, unless all calls on a store name another number.
 TEXT_BUCKETS = 16
 
 
@@ -157,40 +163,68 @@ def load_log_csv_import(spark: SparkSession, landing: str, store: str | None = N
 def archive_migration(spark: SparkSession, landing: str, store: str | None = None) -> DataFrame:
     """Move an old installation over: its files become part of the store's snapshots, log and history.
 
-    Nothing newer is replaced, and running it again changes nothing. Returns how many rows each of the three
-    tables then has per day.
+    Nothing newer is replaced. Where old files of one date disagree, the first path and line counts, so the
+    files may come together, one after the other or twice. Lines of a date that has a snapshot of its own are
+    held back in quarantine. Returns how many rows each of the three tables then has per day.
     """
     store = store or new_store(spark)
-    lines = snapshot_csv_import(spark, landing, store).where(F.col("verdict") == "ok")
-    entries = load_log_csv_import(spark, landing, store).select(*LOG_COLUMNS)
+    lines = snapshot_csv_import(spark, landing, store).where(F.col("verdict") == "ok").drop("verdict")
+    entries = load_log_csv_import(spark, landing, store).select(*LOG_COLUMNS, "path", "line_no")
     figures = wide_history_import(spark, landing, store)
 
-    # Only dates without a snapshot are taken. Several files of one date are joined in path order.
+    # A date that gains lines is numbered again as a whole, since the lowest line id of a ticker counts.
     snapshots_path = f"{store}/ticker_snapshots.parquet"
     lines.limit(0).write.mode("ignore").partitionBy("snapshot_date").parquet(snapshots_path)
-    snapshots = spark.read.schema(schemas.TICKER_SNAPSHOTS).parquet(snapshots_path)
-    known_dates = [row.snapshot_date for row in snapshots.select("snapshot_date").distinct().collect()]
+    snapshots = spark.read.schema(f"{schemas.TICKER_SNAPSHOTS}, {ORIGIN}").parquet(snapshots_path)
+    dates = snapshots.groupBy("snapshot_date").agg(F.max("line_id"), F.count("path")).collect()
+    is_held_back = F.col("snapshot_date").isin([date for date, _, n_migrated in dates if not n_migrated])
+    lines.where(is_held_back).write.mode("overwrite").parquet(f"{store}/quarantine/held_back_lines.parquet")
+    new_lines = lines.where(~is_held_back).join(snapshots, ["path", "line_no"], "left_anti").checkpoint()
+    growing_dates = [row.snapshot_date for row in new_lines.select("snapshot_date").distinct().collect()]
+    next_id = max((last_id for _, last_id, _ in dates), default=0) + 1
     (
-        lines.where(~F.col("snapshot_date").isin(known_dates))
+        snapshots.where(F.col("snapshot_date").isin(growing_dates))
+        .drop("line_id")
+        .unionByName(new_lines)
         .orderBy("snapshot_date", "path", "line_no")
-        .select(F.monotonically_increasing_id().alias("line_id"), "snapshot_date", *SNAPSHOT_HEADERS)
-        .write.mode("append")
+        .withColumn("line_id", F.monotonically_increasing_id() + next_id)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot_date")
         .parquet(snapshots_path)
     )
 
     log_path = f"{store}/load_log.parquet"
     entries.limit(0).write.mode("ignore").parquet(log_path)
-    log = spark.read.schema(schemas.LOAD_LOG).parquet(log_path)
-    entries.exceptAll(log).write.mode("append").parquet(log_path)
-
-    # Each history file counts as a load that was made on its date.
-    as_load = {"loaded_at": F.col("file_date").cast("timestamp_ntz"), "load_id": F.xxhash64("path")}
-    merge_loads(figures.withColumns(as_load), store)
+    log = spark.read.schema(f"{schemas.LOAD_LOG}, {ORIGIN}").parquet(log_path)
+    entries.exceptAll(log.where(F.col("path").isNotNull())).write.mode("append").parquet(log_path)
+
+    # Each history file counts as a load made on its date. One that goes before the migrated file of that
+    # date gets the next load id, and so replaces it.
+    history_path = f"{store}/estimate_history.parquet"
+    spark.createDataFrame([], schemas.STORED_HISTORY).limit(0).write.mode("ignore").parquet(history_path)
+    migrated = (
+        spark.read.schema(f"{schemas.STORED_HISTORY}, {ORIGIN}")
+        .parquet(history_path)
+        .where(F.col("path").isNotNull())
+        .groupBy(*HISTORY_KEY, "loaded_at")
+        .agg(F.min(F.struct("path", "line_no")).alias("taken"), F.max("load_id").alias("last_id"))
+    )
+    (
+        figures.groupBy(*HISTORY_KEY, F.col("file_date").cast("timestamp_ntz").alias("loaded_at"))
+        .agg(F.min(F.struct("path", "line_no", "qrt", *METRICS)).alias("first"))
+        .select(*HISTORY_KEY, "loaded_at", F.col("loaded_at").alias("effective_at"), "first.*")
+        .join(migrated, [*HISTORY_KEY, "loaded_at"], "left")
+        .where(F.col("taken").isNull() | (F.struct("path", "line_no") < F.col("taken")))
+        .withColumn("load_id", F.coalesce(F.col("last_id") + 1, F.lit(FIRST_MIGRATED_LOAD)))
+        .drop("taken", "last_id")
+        .write.mode("append")
+        .parquet(history_path)
+    )
 
     snapshots = spark.read.schema(schemas.TICKER_SNAPSHOTS).parquet(snapshots_path)
     log = spark.read.schema(schemas.LOAD_LOG).parquet(log_path)
-    history = spark.read.schema(schemas.MERGED_HISTORY).parquet(f"{store}/estimate_history.parquet")
+    history = current_history(spark.read.schema(schemas.STORED_HISTORY).parquet(history_path))
     return (
         snapshots.select(F.lit("ticker_snapshots").alias("table_name"), F.col("snapshot_date").alias("day"))
         .union(log.select(F.lit("load_log"), F.col("logged_at").cast("date")))
@@ -200,19 +234,24 @@ def archive_migration(spark: SparkSession, landing: str, store: str | None = Non
     )
 
 
-def store_texts(texts: DataFrame, store: str, append: bool = False) -> None:
+def store_texts(texts: DataFrame, store: str, append: bool = False, buckets: int = TEXT_BUCKETS) -> None:
     """Overwrite the text store of each ``folder`` with its ``content``, or append that. Others stay.
 
     Files that many tasks write have no order, so each stored line is ``folder TAB number TAB text``. Line 0
     says that a store exists, which tells an empty one from a missing one. Stores share hash buckets, which
-    keeps the number of files independent of the number of stores.
+    keeps the number of files independent of the number of stores. Only the touched buckets are read.
     """
     path = f"{store}/scraped_text"
-    bucket = F.pmod(F.hash("name"), TEXT_BUCKETS).alias("bucket")
+    bucket = F.pmod(F.hash("name"), buckets).alias("bucket")
     texts = texts.select(F.url_encode("folder").alias("name"), "content")
-    texts.select("name", bucket).limit(0).write.mode("ignore").partitionBy("bucket").text(path)
-    stored = texts.sparkSession.read.text(path, lineSep="\n")
-    stored = stored.withColumn("name", F.substring_index("value", "\t", 1))
+    texts.select("name").limit(0).write.mode("ignore").text(f"{path}/bucket=0")
+    touched = [row.bucket for row in texts.select(bucket).distinct().collect()]
+    stored = (
+        texts.sparkSession.read.schema("value string, bucket int")
+        .text(path, lineSep="\n")
+        .where(F.col("bucket").isin(touched))
+        .withColumn("name", F.substring_index("value", "\t", 1))
+    )
 
     if append:
         line_no = F.split("value", "\t", 3)[1].cast("int")
@@ -225,11 +264,9 @@ def store_texts(texts: DataFrame, store: str, append: bool = False) -> None:
         "name", "last_no", F.posexplode(F.concat(opening, split_lines("content"))).alias("pos", "line")
     ).select(F.concat_ws("\t", "name", number.cast("string"), "line").alias("value"), bucket)
 
-    # A bucket is replaced whole, so the other stores in it are written again. A new table has no buckets.
-    if not append and "bucket" in stored.columns:
-        touched = [row.bucket for row in texts.select(bucket).distinct().collect()]
-        others = stored.where(F.col("bucket").isin(touched)).join(texts, "name", "left_anti")
-        lines = lines.unionByName(others.drop("name"))
+    # A bucket is replaced whole, so the other stores in it are written again.
+    if not append:
+        lines = lines.unionByName(stored.join(texts, "name", "left_anti").drop("name"))
     (
         lines.hint("rebalance", "bucket")
         .write.mode("append" if append else "overwrite")
@@ -239,10 +276,15 @@ def store_texts(texts: DataFrame, store: str, append: bool = False) -> None:
     )
 
 
-def stored_texts(spark: SparkSession, store: str, folder: str | None = None) -> DataFrame:
+def stored_texts(
+    spark: SparkSession, store: str, folder: str | None = None, buckets: int = TEXT_BUCKETS
+) -> DataFrame:
     """The stripped lines of all text stores, or in order those of one, which is an error if it is missing."""
     parts = F.split("value", "\t", 3)
-    lines = spark.read.text(f"{store}/scraped_text", lineSep="\n").select(
+    stored = spark.read.schema("value string, bucket int").text(f"{store}/scraped_text", lineSep="\n")
+    if folder is not None:
+        stored = stored.where(F.col("bucket") == F.pmod(F.hash(F.url_encode(F.lit(folder))), buckets))
+    lines = stored.select(
         F.url_decode(parts[0]).alias("folder"),
         parts[1].cast("int").alias("line_no"),
         F.regexp_replace(parts[2], OUTER_SPACE, "").alias("line"),
@@ -254,7 +296,9 @@ def stored_texts(spark: SparkSession, store: str, folder: str | None = None) ->
     return lines.where(F.col("line_no") > 0)
 
 
-def line_store(spark: SparkSession, landing: str, store: str | None = None) -> DataFrame:
+def line_store(
+    spark: SparkSession, landing: str, store: str | None = None, buckets: int = TEXT_BUCKETS
+) -> DataFrame:
     """Keep each folder's raw scraped text: ``scraped.txt``, continued by ``scraped_more.txt``.
 
     Returns the stored lines as read back, numbered through both files.
@@ -268,6 +312,6 @@ def line_store(spark: SparkSession, landing: str, store: str | None = None) -> D
     )
     # A folder with only the sequel is overwritten with nothing, so that a rerun adds no lines.
     opening = F.max(F.when(name == "scraped.txt", F.col("content")).otherwise(""))
-    store_texts(texts.groupBy("folder").agg(opening.alias("content")), store)
-    store_texts(texts.where(name == "scraped_more.txt"), store, append=True)
-    return stored_texts(spark, store)
+    store_texts(texts.groupBy("folder").agg(opening.alias("content")), store, buckets=buckets)
+    store_texts(texts.where(name == "scraped_more.txt"), store, append=True, buckets=buckets)
+    return stored_texts(spark, store, buckets=buckets)

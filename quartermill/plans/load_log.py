@@ -3,10 +3,10 @@
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quartermill.functions.columns import WHITE_SPACE, time_slot
+from quartermill.functions.columns import WHITE_SPACE, salt_count, time_slot
 from quartermill.sources import schemas
 from quartermill.sources.schemas import SNAPSHOT_DATE
 from quartermill.sources.scratch import new_store
@@ -19,18 +19,21 @@ STAGE_NAMES = {"initial_report": "initial_load"}
 LOGGER_NAME = "parse_logger"
 REPORT_HEADER = "date,logger_nm,tic_name,func_nm,status,description"
 
-SALTS = 16
 
+def run_timestamp(day: Column) -> Column:
+    """The time that a run gives both its rows and its log entries.
 
-def log_entries(results: DataFrame, operation: str) -> DataFrame:
-    """The log rows for a stage's ``results``: ``day``, ``tic`` and ``problem``, which is null on success.
-
-    An entry is dated on the day that the run was for, at the present time of day, so that freshness
-    checks also work when past days are run again.
+    It lies on the day that the run is for, at the present time of day, so that freshness checks also work
+    when past days are run again.
     """
     clock = dt.datetime.now().time().isoformat(timespec="milliseconds")
+    return F.concat(day.cast("string"), F.lit(f" {clock}")).cast("timestamp_ntz")
+
+
+def log_entries(results: DataFrame, operation: str, logged_at: Column) -> DataFrame:
+    """The log rows for a stage's ``results``: ``tic`` and ``problem``, which is null on success."""
     return results.select(
-        F.concat(F.col("day").cast("string"), F.lit(f" {clock}")).cast("timestamp_ntz").alias("logged_at"),
+        logged_at.alias("logged_at"),
         F.lit(LOGGER_NAME).alias("logger_nm"),
         F.col("tic").alias("tic_name"),
         F.lit(operation).alias("func_nm"),
@@ -164,36 +167,36 @@ def failure_episodes(spark: SparkSession, landing: str) -> DataFrame:
     """Each ticker's unbroken runs of errors per stage, and the success that ended them, if any.
 
     The errors of one episode are those with the same next success. That is first sought within the
-    minute. Only a minute's first success and its unanswered errors then meet the ticker's other minutes,
-    so a retry storm never lands in one task.
+    day. Only a day's first success and its unanswered errors then meet the ticker's other days, so a
+    ticker that is retried all the time never lands in one task.
     """
     log = spark.read.schema(schemas.LOAD_LOG).parquet(f"{landing}/load_log.parquet")
 
     subject = ["tic_name", "stage"]
     ok_at = F.when(F.col("status") == "OK", F.col("logged_at"))
     error_at = F.when(F.col("status") == "ERROR", F.col("logged_at"))
-    in_minute = Window.partitionBy(*subject, "minute")
-    after_first_ok = F.col("recovered_at") > F.min("recovered_at").over(in_minute)
+    in_day = Window.partitionBy(*subject, "day")
+    after_first_ok = F.col("recovered_at") > F.min("recovered_at").over(in_day)
     pieces = (
         log.where(F.col("tic_name").isNotNull() & F.col("status").isin("OK", "ERROR"))
         .select("tic_name", F.col("func_nm").alias("stage"), "logged_at", "status")
         .replace(STAGE_NAMES, subset="stage")
         .distinct()
-        .withColumn("minute", time_slot("logged_at", 60))
-        .withColumn("recovered_at", F.min(ok_at).over(in_minute.orderBy(F.desc("logged_at"))))
-        .groupBy(*subject, "minute", "recovered_at")
+        .withColumn("day", F.col("logged_at").cast("date"))
+        .withColumn("recovered_at", F.min(ok_at).over(in_day.orderBy(F.desc("logged_at"))))
+        .groupBy(*subject, "day", "recovered_at")
         .agg(
             F.min(error_at).alias("started_at"),
             F.max(error_at).alias("last_error_at"),
             F.count(error_at).alias("n_errors"),
         )
-        .withColumn("inner_minute", F.when(after_first_ok, F.col("minute")))
-    )
-    backwards = Window.partitionBy(*subject, "inner_minute").orderBy(
-        F.desc("minute"), F.desc_nulls_first("recovered_at")
+        .withColumn("is_inner", F.coalesce(after_first_ok, F.lit(False)))
     )
+    backwards = Window.partitionBy(*subject).orderBy(F.desc("day"), F.desc_nulls_first("recovered_at"))
     return (
-        pieces.withColumn("recovered_at", F.min("recovered_at").over(backwards))
+        pieces.where(~F.col("is_inner"))
+        .withColumn("recovered_at", F.min("recovered_at").over(backwards))
+        .union(pieces.where(F.col("is_inner")))
         .where(F.col("n_errors") > 0)
         .groupBy(*subject, "recovered_at")
         .agg(
@@ -224,17 +227,18 @@ def error_reason_ranking(spark: SparkSession, landing: str) -> DataFrame:
         )
     )
 
+    salts = salt_count(spark)
     # A stage's reasons are too many for one window, but n errors make under sqrt(2n) different counts.
     at_least_as_many = F.sum("count").over(Window.partitionBy("stage").orderBy(F.desc("n_errors")))
     ranks = (
         reasons.groupBy("stage", "n_errors")
         .count()
         .withColumn("reason_rank", (at_least_as_many - F.col("count") + 1).cast("int"))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
     # Most reasons occur once, so that count is a hot key.
     return (
-        reasons.withColumn("salt", F.pmod(F.hash("reason", "last_seen_at"), SALTS))
+        reasons.withColumn("salt", F.pmod(F.hash("reason", "last_seen_at"), salts))
         .join(ranks, ["stage", "n_errors", "salt"])
         .select(*reasons.columns, "reason_rank")
     )

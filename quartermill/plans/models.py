@@ -1,12 +1,12 @@
 """Models learned from the history: habits of beating, seasons, and forecasts of EPS and revenue.
 
-All fitting runs on Spark. What an iteration hands back is a number per quarter or per cluster, never per
+All fitting runs on Spark. What an iteration hands back is a few sums or a row per cluster, never one per
 ticker. Models that predict learn only from quarters before ``test_year``.
 """
 
 import datetime as dt
+import math
 
-import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,8 +18,7 @@ from quartermill.sources.schemas import ACTUAL, CROWD, SNAPSHOT_DATE, STREET
 from quartermill.sources.scratch import ensure_checkpoint_dir
 
 TEST_YEAR = 2023
-# As many quarters as four-digit years have.
-MAX_QUARTERS = 40_000
+MAX_BROADCAST_QUARTERS = 100_000
 SHARES = ["share_q1", "share_q2", "share_q3", "share_q4"]
 
 # Beats and misses credited to every company before its own are counted.
@@ -28,14 +27,9 @@ PRIOR_QUARTERS = 2
 SMALLEST_GAP = 0.005
 SMALLEST_FORECAST = 0.05
 
-# How many years back revenue growth and revenue levels are learned from.
-GROWTH_YEARS = 4
-LEVEL_YEARS = 3
 # A revenue ten times off the company's trend is a change of unit, not of business.
 UNIT_ERROR_FACTOR = 10
 
-SALTS = 64
-
 
 def surprise_effects(
     spark: SparkSession, landing: str, penalty: float = 5.0, tolerance: float = 1e-4
@@ -43,7 +37,7 @@ def surprise_effects(
     """Separate each company's habit of beating analysts from the quarters in which everyone did.
 
     The model is ``sign(actual - forecast) = mean + ticker effect + quarter effect`` with a ridge penalty.
-    Given the quarter effects, each ticker's effect has a closed form on the ticker's own row. What remains
+    Given the quarter effects, each ticker's effect has a closed form in the ticker's own rows. What remains
     is a linear system with one unknown per quarter, solved by conjugate gradients in which every product is
     one aggregation. Each effect ends within ``tolerance`` of the optimum.
     """
@@ -57,61 +51,49 @@ def surprise_effects(
         .dropna()
         .checkpoint()
     )
-    quarters = cases.groupBy("calendar_qrt").agg(F.count("*").alias("n_cases"), F.sum("y").alias("total"))
-    per_quarter = sorted(quarters.take(MAX_QUARTERS + 1))
-    if len(per_quarter) > MAX_QUARTERS:
-        raise ValueError(f"calendar_qrt has over {MAX_QUARTERS} values and cannot hold quarters")
-    counts = np.array([row.n_cases for row in per_quarter], dtype=float)
-    totals = np.array([row.total for row in per_quarter], dtype=float)
-    mean = float(totals.sum() / max(counts.sum(), 1))
-
-    names = F.lit([row.calendar_qrt for row in per_quarter]).cast("array<string>")
-    place = (F.array_position(names, F.col("calendar_qrt")) - 1).cast("int")
-    tickers = (
-        cases.groupBy("tic")
-        .agg(
-            F.collect_list(place).alias("places"),
-            F.count("*").alias("n_cases"),
-            F.sum(F.col("y") - mean).alias("total"),
-        )
-        .checkpoint()
-    )
-    shrinkage = F.col("n_cases") + penalty
+    mean, n_quarters = cases.agg(F.avg("y"), F.count_distinct("calendar_qrt")).fillna(0).first()
+    company = Window.partitionBy("tic")
+    surprise, residual, direction = F.col("y") - mean, F.col("residual"), F.col("direction")
+    diagonal = F.col("n_cases") + penalty
 
-    def sum_over_own_quarters(vector: np.ndarray) -> Column:
-        return F.aggregate("places", F.lit(0.0), lambda total, at: total + F.get(F.lit(vector), at))
+    def less_ticker_effect(value: Column) -> Column:
+        return value - F.sum(value).over(company) / (F.count("*").over(company) + penalty)
 
-    def ticker_effects_per_quarter(ticker_total: Column) -> np.ndarray:
-        sums = (
-            tickers.withColumn("effect", ticker_total / shrinkage)
-            .select(F.explode("places").alias("place"), "effect")
-            .groupBy("place")
-            .sum("effect")
-        )
-        return np.array([total for _, total in sorted(sums.collect())])
-
-    diagonal = counts + penalty
-    effects = np.zeros_like(counts)
-    residual = totals - mean * counts - ticker_effects_per_quarter(F.col("total"))
-    direction = residual / diagonal
-    energy = residual @ direction
-    # No eigenvalue of the system is below the penalty, which bounds the error by the residual.
-    while np.linalg.norm(residual) > tolerance * penalty:
-        product = diagonal * direction - ticker_effects_per_quarter(sum_over_own_quarters(direction))
-        step = energy / (direction @ product)
-        effects, residual = effects + step * direction, residual - step * product
-        previous_energy, energy = energy, residual @ (residual / diagonal)
-        direction = residual / diagonal + energy / previous_energy * direction
-
-    ticker_effects = tickers.select(
-        F.lit("ticker").alias("effect_kind"),
-        F.col("tic").alias("member"),
-        "n_cases",
-        ((F.col("total") - sum_over_own_quarters(effects)) / shrinkage).alias("effect"),
+    def beside_cases(state: DataFrame) -> DataFrame:
+        return cases.join(F.broadcast(state) if n_quarters <= MAX_BROADCAST_QUARTERS else state, "calendar_qrt")
+
+    quarters = (
+        cases.withColumn("unexplained", less_ticker_effect(surprise))
+        .groupBy("calendar_qrt")
+        .agg(F.count("*").alias("n_cases"), F.sum("unexplained").alias("residual"))
+        .withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)})
+        .checkpoint()
     )
-    return ticker_effects.union(
-        quarters.select(F.lit("quarter"), "calendar_qrt", "n_cases", F.get(F.lit(effects), place))
+    previous_energy = math.inf
+    while True:
+        energy, square = quarters.agg(F.sum(residual**2 / diagonal), F.sum(residual**2)).first()
+        # No eigenvalue of the system is below the penalty, which bounds the error by the residual.
+        if math.sqrt(square or 0) <= tolerance * penalty:
+            break
+        quarters = quarters.withColumn("direction", residual / diagonal + energy / previous_energy * direction)
+        products = (
+            beside_cases(quarters)
+            .withColumn("moved", less_ticker_effect(direction))
+            .groupBy(*quarters.columns)
+            .agg((F.sum("moved") + penalty * direction).alias("product"))
+            .checkpoint()
+        )
+        step = energy / products.agg(F.sum(direction * F.col("product"))).first()[0]
+        moved = {"effect": F.col("effect") + step * direction, "residual": residual - step * F.col("product")}
+        quarters, previous_energy = products.withColumns(moved).drop("product"), energy
+
+    ticker_effects = (
+        beside_cases(quarters.select("calendar_qrt", "effect"))
+        .groupBy(F.lit("ticker").alias("effect_kind"), F.col("tic").alias("member"))
+        .agg(F.count("*").alias("n_cases"), F.sum(surprise - F.col("effect")).alias("effect"))
+        .withColumn("effect", F.col("effect") / diagonal)
     )
+    return ticker_effects.union(quarters.select(F.lit("quarter"), "calendar_qrt", "n_cases", "effect"))
 
 
 def seasonality_clusters(spark: SparkSession, landing: str, min_years: int = 3) -> DataFrame:
@@ -216,11 +198,12 @@ def eps_blend_model(
         F.when(determined, F.regr_slope(miss, training_gap)).alias("crowd_weight"),
     )
 
-    # Sectors are few and uneven, so each is scored by many tasks.
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+    # Sectors are few and uneven, so each is scored by all tasks.
+    salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
     errors = (
         cases.where(~trains)
-        .withColumn("salt", F.pmod(F.hash("tic"), SALTS))
+        .withColumn("salt", F.pmod(F.hash("tic"), salts))
         .join(fits.withColumn("salt", every_salt), ["sector", "salt"])
         .groupBy("sector")
         .agg(
@@ -279,24 +262,28 @@ def beat_classifier(spark: SparkSession, landing: str, test_year: int = TEST_YEA
     return held_out.select("tic", "calendar_qrt", "beat", probability.alias("beat_probability"))
 
 
-def revenue_forecast(spark: SparkSession, landing: str, test_year: int = TEST_YEAR) -> DataFrame:
+def revenue_forecast(
+    spark: SparkSession, landing: str, test_year: int = TEST_YEAR, growth_years: int = 4, level_years: int = 3
+) -> DataFrame:
     """Forecast the quarterly revenues of ``test_year`` for companies that reported all two years before.
 
     The model works on logarithms and medians, so that a wrong figure cannot drag it along. Growth is the
-    median change over a year. A quarter's forecast is the median of its recent values, each carried forward
-    at that growth. ``naive_revenue``, the figure of a year ago, is the forecast to beat.
+    median change over a year, in the last ``growth_years``. A quarter's forecast is the median of its last
+    ``level_years`` values, each carried forward at that growth. ``naive_revenue``, the figure of a year ago,
+    is the forecast to beat.
     """
     loads = spark.read.schema(schemas.ESTIMATE_HISTORY).parquet(f"{landing}/estimate_history.parquet")
 
+    first_year = test_year - max(growth_years + 1, level_years)
     revenue, age, level = F.col("revenue"), F.col("age"), F.col("level")
     company = Window.partitionBy("tic")
     year_ago = F.max(revenue).over(company.orderBy("quarter").rangeBetween(-4, -4))
-    change = F.when(age.between(1, GROWTH_YEARS), F.log(revenue) - F.log(year_ago))
-    carried_forward = F.when(age.between(1, LEVEL_YEARS), F.log(revenue) + age * F.col("growth"))
+    change = F.when(age.between(1, growth_years), F.log(revenue) - F.log(year_ago))
+    carried_forward = F.when(age.between(1, level_years), F.log(revenue) + age * F.col("growth"))
     plausible = F.when(F.abs(level - F.col("usual")) < F.log(F.lit(UNIT_ERROR_FACTOR)), level)
     return (
         loads.where(F.col("source") == ACTUAL)
-        .where(F.col("calendar_qrt").between(f"{test_year - GROWTH_YEARS - 1}Q1", f"{test_year}Q4"))
+        .where(F.col("calendar_qrt").between(f"{first_year}Q1", f"{test_year}Q4"))
         .groupBy("tic", quarter_index("calendar_qrt").alias("quarter"))
         .agg(newest_figure("revenue", ACTUAL).alias("revenue"))
         .where(F.col("quarter").isNotNull() & (revenue > 0))

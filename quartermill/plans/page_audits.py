@@ -1,12 +1,13 @@
-"""What the landed history pages hold: their figures, and what parsing and downloading lose or waste."""
+"""The landed history pages: their figures, what parsing and downloading lose or waste, and which to keep."""
 
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quartermill.functions.columns import OUTER_SPACE, PLAIN_NUMBER, is_usable, parse_number, time_slot
+from quartermill.functions.columns import OUTER_SPACE, PLAIN_NUMBER, is_usable, parse_number
 from quartermill.operators.metric_tables import table_cells, table_lines, table_verdict
+from quartermill.plans.load_log import FRESH_DAYS
 from quartermill.sources import schemas
 from quartermill.sources.schemas import SNAPSHOT_DATE
 from quartermill.sources.scratch import ensure_checkpoint_dir, new_store
@@ -86,10 +87,16 @@ def rejected_cell_tokens(spark: SparkSession, landing: str) -> DataFrame:
     )
 
 
-def breadcrumb_sector_check(spark: SparkSession, landing: str, day: dt.date = SNAPSHOT_DATE) -> DataFrame:
-    """Whether the sector on each ticker's newest page is one under which the snapshot of ``day`` lists it."""
+def breadcrumb_sector_check(
+    spark: SparkSession, landing: str, day: dt.date = SNAPSHOT_DATE, state: str | None = None
+) -> DataFrame:
+    """Whether the sector on each ticker's newest page is one under which the snapshot of ``day`` lists it.
+
+    ``state`` is the folder of the snapshots, if they do not lie with the pages.
+    """
+    state = state or landing
     fetches = spark.read.schema(schemas.METRIC_PAGES).parquet(f"{landing}/metric_pages.parquet")
-    snapshots = spark.read.schema(schemas.TICKER_SNAPSHOTS).parquet(f"{landing}/ticker_snapshots.parquet")
+    snapshots = spark.read.schema(schemas.TICKER_SNAPSHOTS).parquet(f"{state}/ticker_snapshots.parquet")
 
     sector_name = F.regexp_replace(F.substring_index("breadcrumb", "»", 1), OUTER_SPACE, "")
     shown = (
@@ -117,7 +124,7 @@ def redundant_fetches(spark: SparkSession, landing: str) -> DataFrame:
     """Per ticker, how many downloads were a page's first, brought a change, or brought none.
 
     Texts are compared by their SHA-256 digest, so that they need not be shuffled. A page's fetches are
-    first ordered minute by minute, and only each minute's first and last fetch meet the other minutes, so
+    ordered day by day, and only each day's first and last fetch go on to meet the other days, so
     a page that is polled all the time never lands in one task.
     """
     fetches = spark.read.schema(schemas.METRIC_PAGES).parquet(f"{landing}/metric_pages.parquet")
@@ -131,14 +138,16 @@ def redundant_fetches(spark: SparkSession, landing: str) -> DataFrame:
         F.length("table_text").alias("n_chars"),
     )
     digest, previous = F.col("digest"), F.col("previous")
-    in_minute = Window.partitionBy("url", "minute").orderBy("fetched_at", "fetch_id")
-    inner_minute = F.when(previous.isNotNull() & F.col("following").isNotNull(), F.col("minute"))
-    across_minutes = Window.partitionBy("url", inner_minute).orderBy("fetched_at", "fetch_id")
+    in_day = Window.partitionBy("url", F.col("fetched_at").cast("date")).orderBy("fetched_at", "fetch_id")
+    across_days = Window.partitionBy("url").orderBy("fetched_at", "fetch_id")
+    ordered = downloads.distinct().withColumns(
+        {"previous": F.lag(digest).over(in_day), "following": F.lead(digest).over(in_day)}
+    )
+    is_edge = previous.isNull() | F.col("following").isNull()
     return (
-        downloads.distinct()
-        .withColumn("minute", time_slot("fetched_at", 60))
-        .withColumns({"previous": F.lag(digest).over(in_minute), "following": F.lead(digest).over(in_minute)})
-        .withColumn("previous", F.coalesce(previous, F.lag(digest).over(across_minutes)))
+        ordered.where(is_edge)
+        .withColumn("previous", F.coalesce(previous, F.lag(digest).over(across_days)))
+        .union(ordered.where(~is_edge))
         .groupBy("tic")
         .agg(
             F.count_if(previous.isNull()).alias("n_first"),
@@ -147,3 +156,55 @@ def redundant_fetches(spark: SparkSession, landing: str) -> DataFrame:
             F.sum(F.when(digest == previous, F.col("n_chars")).otherwise(0)).alias("unchanged_chars"),
         )
     )
+
+
+def landed_page_retention(
+    spark: SparkSession,
+    landing: str,
+    pruned: str | None = None,
+    archive: str | None = None,
+    today: dt.date = dt.date(2024, 5, 9),
+    window_days: int = FRESH_DAYS,
+) -> DataFrame:
+    """Split the landed history pages into the next landing table, in ``pruned``, and an ``archive``.
+
+    A fetch stays if it is its url's ``newest_usable`` or ``newest``, or ``recent``; the history stage loads
+    the same from those. Nothing is deleted, so a stop loses no fetch, and a rerun adds only what neither
+    table has yet. Retire the old landing folder once the downloader writes to the new one. Returns where
+    each fetch lies, as read back.
+    """
+    ensure_checkpoint_dir(spark)
+    fetches = spark.read.schema(schemas.METRIC_PAGES).parquet(f"{landing}/metric_pages.parquet")
+    paths = {
+        "landing": f"{pruned or new_store(spark)}/metric_pages.parquet",
+        "archive": f"{archive or new_store(spark)}/metric_pages.parquet",
+    }
+    schema = f"{schemas.METRIC_PAGES}, kept_as string"
+    for path in paths.values():
+        spark.createDataFrame([], schema).limit(0).write.mode("ignore").parquet(path)
+
+    # The choice is made on narrow columns and joined back by fetch, so a much-polled url is no hot key.
+    fetch = F.struct("fetched_at", "fetch_id")
+    chosen = (
+        fetches.select("url", fetch.alias("fetch"), F.when(is_usable("table_text"), fetch).alias("usable"))
+        .groupBy("url")
+        .agg(F.max("usable")["fetch_id"].alias("usable_id"), F.max("fetch")["fetch_id"].alias("newest_id"))
+        .withColumn("fetch_id", F.explode(F.array_distinct(F.array("usable_id", "newest_id"))))
+        .withColumn("rank", F.when(F.col("fetch_id") == F.col("usable_id"), "newest_usable").otherwise("newest"))
+    )
+    is_recent = F.col("fetched_at") >= F.lit(today - dt.timedelta(days=window_days)).cast("timestamp_ntz")
+    unplaced = (
+        fetches.join(spark.read.schema(schema).parquet(*paths.values()), "fetch_id", "left_anti")
+        .dropDuplicates(["fetch_id"])
+        .join(chosen.select("fetch_id", "rank"), "fetch_id", "left")
+        .select(*fetches.columns, F.coalesce("rank", F.when(is_recent, "recent")).alias("kept_as"))
+        .checkpoint()
+    )
+    unplaced.where(F.col("kept_as").isNull()).write.mode("append").parquet(paths["archive"])
+    unplaced.where(F.col("kept_as").isNotNull()).write.mode("append").parquet(paths["landing"])
+
+    kept, archived = (
+        spark.read.schema(schema).parquet(path).withColumn("place", F.lit(place)) for place, path in paths.items()
+    )
+    n_chars = F.length("table_text").cast("long").alias("n_chars")
+    return kept.union(archived).select("fetch_id", "url", "fetched_at", "place", "kept_as", n_chars)

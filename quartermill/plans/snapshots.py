@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quartermill.functions.columns import fiscal_shift, label_index, quarter_text
+from quartermill.functions.columns import fiscal_shift, label_index, quarter_text, salt_count
 from quartermill.sources import schemas
 from quartermill.sources.schemas import CSV_OPTIONS, SNAPSHOT_DATE
 from quartermill.sources.scratch import new_store
@@ -19,11 +19,9 @@ from quartermill.sources.scratch import new_store
 DETAILS = ["fiscal_qrt", "report_date", "report_time", "sector"]
 VERSIONS = (
     "tic string, valid_from date, valid_to date, fiscal_qrt string, report_date date, "
-    "report_time string, sector string, n_snapshots bigint, year int"
+    "report_time string, sector string, n_snapshots bigint, closed_in string"
 )
 
-SALTS = 16
-
 
 def fiscal_calendar_shift(spark: SparkSession, landing: str) -> DataFrame:
     """How far each company's fiscal quarter lies from the calendar on each day.
@@ -75,14 +73,15 @@ def duplicate_tickers(spark: SparkSession, landing: str) -> DataFrame:
         "report", F.struct("fiscal_qrt", "report_date", "report_time")
     )
     # One ticker may fill much of a day, so its lines are spread over several tasks.
+    salts = salt_count(spark)
     first_lines = (
         lines.groupBy("tic", "snapshot_date")
         .agg(F.min(F.struct("line_id", "sector", "report")).alias("first"), F.count("*").alias("n_lines"))
         .where(F.col("n_lines") > 1)
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
     return (
-        lines.withColumn("salt", F.pmod(F.hash("line_id"), SALTS))
+        lines.withColumn("salt", F.pmod(F.hash("line_id"), salts))
         .join(first_lines, ["tic", "snapshot_date", "salt"])
         .where(F.col("line_id") != F.col("first.line_id"))
         .select(
@@ -137,17 +136,23 @@ def snapshot_changes(spark: SparkSession, landing: str) -> DataFrame:
 def merge_versions(snapshots: DataFrame, store: str) -> None:
     """Merge whole snapshots of new, late or already merged days into the store's versioned ticker table.
 
-    Stored versions are cut open at those days and closed again where nothing differs, so the work grows
-    with the versions and the new lines, not with all days so far. Each merged date is kept as a row without
-    a ticker, because a day on which nothing changed leaves no other trace for a late day to be placed by.
+    Stored versions are cut open at those days and closed again where nothing differs. The table is
+    partitioned by the month in which a version was closed, and months before the first new day are left
+    alone. Each merged date is kept as a row without a ticker, because a day on which nothing changed leaves
+    no other trace for a late day to be placed by. Those rows also keep every partition from becoming empty.
     """
     spark = snapshots.sparkSession
     path = f"{store}/ticker_versions.parquet"
-    spark.createDataFrame([], VERSIONS).limit(0).write.mode("ignore").partitionBy("year").parquet(path)
+    spark.createDataFrame([], VERSIONS).limit(0).write.mode("ignore").partitionBy("closed_in").parquet(path)
     table = spark.read.schema(VERSIONS).parquet(path)
 
     new_dates = {row.snapshot_date for row in snapshots.select("snapshot_date").distinct().collect()}
-    dates = sorted(new_dates | {row.valid_from for row in table.where(F.col("tic").isNull()).collect()})
+    if not new_dates:
+        return
+    # The partition of the versions that still last, "open", sorts after every month.
+    is_affected = F.col("closed_in") >= min(new_dates).isoformat()[:7]
+    merged = table.where(F.col("tic").isNull() & F.col("valid_to").isNotNull())
+    dates = sorted(new_dates | {row.valid_to for row in merged.select("valid_to").collect()})
     calendar = F.lit(dates).cast("array<date>")
     cuts = F.lit([place for place, date in enumerate(dates) if date in new_dates]).cast("array<int>")
 
@@ -168,7 +173,7 @@ def merge_versions(snapshots: DataFrame, store: str) -> None:
         lambda left, right: F.struct((left + 1).alias("first"), (right - 1).alias("last")),
     )
     stored_spans = (
-        table.where(F.col("tic").isNotNull())
+        table.where(F.col("tic").isNotNull() & is_affected)
         .withColumn("before", place_of("valid_from") - 1)
         .withColumn("after", F.coalesce(place_of("valid_to"), F.lit(len(dates))))
         .select("tic", F.struct(*DETAILS).alias("details"), F.inline(pieces))
@@ -192,13 +197,14 @@ def merge_versions(snapshots: DataFrame, store: str) -> None:
         )
     )
 
-    merged_dates = spark.range(1, numPartitions=1).select(F.explode(calendar).alias("valid_from"))
+    merged_dates = spark.range(1, numPartitions=1).select(F.explode(F.lit([*dates, None])).alias("valid_to"))
     (
         versions.unionByName(merged_dates, allowMissingColumns=True)
-        .withColumn("year", F.year("valid_from"))
+        .withColumn("closed_in", F.coalesce(F.col("valid_to").cast("string").substr(1, 7), F.lit("open")))
+        .where(is_affected)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year")
+        .partitionBy("closed_in")
         .parquet(path)
     )
 
@@ -218,7 +224,7 @@ def ticker_versions(
     merge_versions(snapshots.where(F.col("snapshot_date") == day), store)
 
     table = spark.read.schema(VERSIONS).parquet(f"{store}/ticker_versions.parquet")
-    return table.where(F.col("tic").isNotNull()).drop("year")
+    return table.where(F.col("tic").isNotNull()).drop("closed_in")
 
 
 def earnings_calendar(spark: SparkSession, landing: str, day: dt.date = SNAPSHOT_DATE) -> DataFrame:

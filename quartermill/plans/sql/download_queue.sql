@@ -1,4 +1,4 @@
--- The pages to download before the next history pass: missing, failed or malformed ones.
+-- The pages to download before the next history pass: missing, failed, malformed or outdated ones.
 WITH first_lines AS (
     SELECT *, year(snapshot_date) * 4 + quarter(snapshot_date) - 2 AS season,
         CASE WHEN regexp_full_match(fiscal_qrt, 'FQ[1-4] ‘[0-9]{2}')
@@ -37,16 +37,20 @@ verdicts AS (
         ELSE 'ok' END AS verdict
     FROM tables),
 states AS (
-    SELECT r.tic, request_no, url, count(DISTINCT p.fetch_id) AS n_fetches,
+    SELECT r.tic, request_no, url, max(fetched_at) AS last_fetched_at,
         last(p.fetch_id ORDER BY fetched_at, p.fetch_id)
             FILTER (coalesce(http_status < 400 AND table_text IS NOT NULL, false)) AS fetch_id,
         CASE WHEN bool_or(coalesce(http_status < 400 AND table_text IS NOT NULL, false)) THEN 'usable'
             WHEN count(p.fetch_id) = 0 THEN 'never_fetched'
             WHEN last(http_status ORDER BY fetched_at, p.fetch_id) = 404 THEN 'not_found'
             ELSE 'failed' END AS state
-    FROM requests r LEFT JOIN metric_pages p USING (url) GROUP BY r.tic, request_no, url)
-SELECT s.tic, request_no, s.url, coalesce(verdict, state) AS reason
+    FROM requests r LEFT JOIN (FROM metric_pages WHERE fetched_at < TIMESTAMP '2024-05-07') p USING (url)
+    GROUP BY r.tic, request_no, url)
+SELECT s.tic, request_no, s.url, CASE
+    WHEN state IN ('never_fetched', 'failed') THEN state
+    WHEN verdict <> 'ok' THEN verdict
+    WHEN coalesce(fetched_at, last_fetched_at) < TIMESTAMP '2024-05-03' THEN 'outdated' END AS reason
 FROM states s LEFT JOIN verdicts USING (fetch_id)
-WHERE (state IN ('never_fetched', 'failed') OR verdict <> 'ok') AND NOT EXISTS (
+WHERE reason IS NOT NULL AND NOT EXISTS (
     SELECT 1 FROM load_log WHERE tic_name = s.tic AND func_nm = 'initial_load' AND status = 'OK'
         AND logged_at >= TIMESTAMP '2024-05-03')

@@ -1,19 +1,22 @@
 """The ticker stage: hand-kept sector lists and landed listing pages become dated ticker snapshots.
 
 A listing page shows the tickers of a sector or sub-sector with their next announcement. Pages are parsed
-where they are read, before any copy is chosen or dropped, so that only their rows are shuffled.
+where they are read, before any copy is chosen, so that only their rows are shuffled.
 """
 
+import contextlib
 import datetime as dt
 import logging
 from collections.abc import Sequence
 
+import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quartermill.functions.columns import TRAILING_SPACE, is_usable, split_lines
 from quartermill.functions.html import Find, extract_html
-from quartermill.plans.load_log import log_entries
+from quartermill.plans.load_log import log_entries, run_timestamp
 from quartermill.sources import schemas
 from quartermill.sources.scratch import ensure_checkpoint_dir, new_store
 
@@ -31,6 +34,8 @@ ALL_ROWS = ("linked-row opened", "linked-row closed")
 
 MAX_BROADCAST_LISTINGS = 50_000
 
+RUN_FAILURES = "sector string, url string, reason string, fetch_id bigint, http_status int, snapshot_date date"
+
 
 class StageFailed(Exception):
     """A day's ticker stage failed as a whole. The load log has an entry that says why."""
@@ -90,14 +95,59 @@ def subsector_tree(spark: SparkSession, landing: str, sector_file: str | None =
     )
 
 
+def listing_manifest(
+    spark: SparkSession,
+    landing: str,
+    store: str | None = None,
+    sector_file: str = "sectors.txt",
+    subsector_file: str = "subsectors.txt",
+    site: str = SITE,
+) -> DataFrame:
+    """Replace the downloader's list of sector and sub-sector urls, and return it as written.
+
+    It has the first page of every listing, and every further page that was ever fetched. ``last_usable_at``
+    is when a url last brought a page.
+    """
+    sectors = sector_slugs(spark, landing, sector_file).select(
+        F.col("slug").alias("sector"), F.format_string(SECTOR_LISTING, F.lit(site), "slug").alias("listing")
+    )
+    subsectors = (
+        subsector_tree(spark, landing, subsector_file)
+        .select("sector", F.explode("sub_sectors").alias("sub_sector"))
+        .withColumn("listing", F.format_string(SUBSECTOR_LISTING, F.lit(site), "sector", "sub_sector"))
+    )
+    listings = subsectors.unionByName(sectors, allowMissingColumns=True).distinct()
+    try:
+        fetches = spark.read.schema(schemas.SECTOR_PAGES).parquet(f"{landing}/sector_pages.parquet")
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        fetches = spark.createDataFrame([], schemas.SECTOR_PAGES)
+
+    fetched = (
+        fetches.groupBy("url")
+        .agg(F.max(F.when(is_usable("html"), F.col("fetched_at"))).alias("last_usable_at"))
+        .withColumn("listing", F.regexp_extract("url", LISTING_PAGE, 1))
+    )
+    manifest = (
+        listings.withColumn("url", F.concat("listing", F.lit("1")))
+        .unionByName(fetched.join(listings, "listing"), allowMissingColumns=True)
+        .groupBy("sector", "sub_sector", "url")
+        .agg(F.max("last_usable_at").alias("last_usable_at"))
+    )
+    path = f"{store or new_store(spark)}/listing_manifest.parquet"
+    manifest.write.mode("overwrite").parquet(path)
+    return spark.read.schema(manifest.schema).parquet(path)
+
+
 def _parse_listings(pages: DataFrame, row_classes: Sequence[str]) -> DataFrame:
-    """Replace ``html`` with ``rows``, each ticker's first row on the page, and ``malformed``.
+    """Replace ``html`` with ``rows``, each ticker's first row on the page, and its first ``flaw`` if any.
 
-    A page is malformed, and has no rows, if it lacks the season's year, the table, any row's symbol, or
-    a kept row's quarter or real date. ``n_shown`` counts the rows, repeats included.
+    A page has no rows if it has ``no_year``, ``no_table``, a ``missing_cell`` (any row's symbol, or a kept
+    row's other cells) or a kept row with a ``bad_date``. ``n_shown`` counts the rows, repeats included.
     """
     cells = {name: Find(("div",), classes=(f"td {name}",)) for name in ("symbol", "quarter", "reports")}
-    table_rows = Find(("a",), classes=tuple(row_classes), every=True, take=cells)
+    table_rows = Find(("a",), classes=tuple(row_classes), every=True, nested=True, take=cells)
     layout = {
         "season": Find(("div",), token="season", take=Find(("strong",))),
         "rows": Find(("div",), token="linked-table", take=table_rows),
@@ -117,18 +167,21 @@ def _parse_listings(pages: DataFrame, row_classes: Sequence[str]) -> DataFrame:
 
     season_words = F.split(F.replace("found.season", F.lit("\n")), " ")
     first_rows = F.filter("sorted", lambda row, at: ~row["tic"].eqNullSafe(F.get("sorted", at - 1)["tic"]))
-    malformed = (
-        F.col("year").isNull()
-        | F.col("found.rows").isNull()
-        | F.exists("sorted", lambda row: row["tic"].isNull())
-        | F.exists("rows", lambda row: row["fiscal_qrt"].isNull() | row["report_date"].isNull())
+    lacks_symbol = F.exists("sorted", lambda row: row["tic"].isNull())
+    lacks_cell = F.exists("rows", lambda row: row["fiscal_qrt"].isNull() | row["report_time"].isNull())
+    flaw = (
+        F.when(F.col("year").isNull(), "no_year")
+        .when(F.col("found.rows").isNull(), "no_table")
+        .when(lacks_symbol | lacks_cell, "missing_cell")
+        .when(F.exists("rows", lambda row: row["report_date"].isNull()), "bad_date")
     )
     return (
         extract_html(pages, layout)
         .withColumn("year", F.nullif(F.get(season_words, 1), F.lit("")))
         .withColumn("sorted", F.sort_array(F.transform("found.rows", typed_row)))
         .withColumn("rows", first_rows)
-        .withColumns({"malformed": malformed, "n_shown": F.array_size("found.rows")})
+        .withColumns({"flaw": flaw, "n_shown": F.array_size("found.rows")})
+        .withColumn("malformed", F.col("flaw").isNotNull())
         .withColumn("rows", F.when(~F.col("malformed"), F.col("rows")))
         .drop("found", "year", "sorted")
     )
@@ -181,22 +234,27 @@ def listing_page_health(spark: SparkSession, landing: str) -> DataFrame:
 def _daily_pages(fetches: DataFrame, listings: DataFrame, row_classes: Sequence[str]) -> DataFrame:
     """Each day's newest usable copy of every page of ``listings`` (``section``, ``listing``), parsed.
 
-    A page's ``problem`` is ``unavailable`` if no fetch of that day was usable, ``malformed``, or null.
+    A page's ``problem`` is its flaw, or null. If no fetch of that day was usable it is ``unavailable``,
+    and the page is represented by its newest fetch.
     """
-    pages = fetches.select(
-        F.col("fetched_at").cast("date").alias("snapshot_date"),
-        "url",
-        F.when(is_usable("html"), F.struct("fetched_at", "fetch_id")).alias("fetch"),
-        F.when(is_usable("html"), F.col("html")).alias("html"),
+    pages = (
+        fetches.withColumn("listing", F.regexp_extract("url", LISTING_PAGE, 1))
+        .join(listings, "listing")
+        .select(
+            F.col("fetched_at").cast("date").alias("snapshot_date"),
+            "section",
+            "url",
+            "http_status",
+            F.struct(is_usable("html").alias("usable"), "fetched_at", "fetch_id").alias("fetch"),
+            F.when(is_usable("html"), F.col("html")).alias("html"),
+        )
     )
-    problem = F.when(F.col("copy").isNull(), "unavailable").when(F.col("copy.malformed"), "malformed")
+    problem = F.when(F.col("fetch.usable"), F.col("flaw")).otherwise("unavailable").alias("problem")
     return (
         _parse_listings(pages, row_classes)
-        .withColumn("listing", F.regexp_extract("url", LISTING_PAGE, 1))
-        .join(listings, "listing")
         .groupBy("snapshot_date", "section", "url")
-        .agg(F.max_by(F.struct("fetch.fetch_id", "malformed", "rows"), "fetch").alias("copy"))
-        .select("snapshot_date", "section", "url", "copy.fetch_id", "copy.rows", problem.alias("problem"))
+        .agg(F.max_by(F.struct("fetch.fetch_id", "http_status", "rows", problem), "fetch").alias("copy"))
+        .select("snapshot_date", "section", "url", "copy.*")
     )
 
 
@@ -226,14 +284,15 @@ def ticker_snapshot_job(
     """Write and log the ticker snapshot of ``day``, or in one plan those of all days with landed pages.
 
     A snapshot with a sector or a page missing would look like delistings, so such a day fails as a whole:
-    it gets one log entry without a ticker, and no snapshot. If that is the one ``day`` asked for,
-    ``StageFailed`` is raised. Returns the written lines, and an ``ERROR`` row for each failed day.
+    it gets one log entry without a ticker, no snapshot, and its bad pages in ``ticker_run_failures``. If
+    that is the one ``day`` asked for, ``StageFailed`` is raised. Returns the written lines, and an ``ERROR``
+    row for each failed day.
     """
     ensure_checkpoint_dir(spark)
     store = store or new_store(spark)
     snapshots_path = f"{store}/ticker_snapshots.parquet"
     log_path = log_path or f"{store}/load_log.parquet"
-    results = "day date, tic string, problem string"
+    results, run_at = "day date, tic string, problem string", run_timestamp(F.col("day"))
 
     address = F.format_string(SECTOR_LISTING, F.lit(site), "slug").alias("listing")
     slugs = sector_slugs(spark, landing, sector_file)
@@ -247,17 +306,18 @@ def ticker_snapshot_job(
         days, fetches = [day], fetches.where(fetch_date == day)
 
     try:
-        problems = _write_snapshots(fetches, listings, days, snapshots_path)
+        problems = _write_snapshots(fetches, listings, days, store)
     except Exception as error:
         crashed = spark.createDataFrame([(date, None, str(error)) for date in days], results)
-        log_entries(crashed, "tic_load").write.mode("append").parquet(log_path)
+        log_entries(crashed, "tic_load", run_at).write.mode("append").parquet(log_path)
         raise
 
     snapshots = spark.read.schema(schemas.TICKER_SNAPSHOTS).parquet(snapshots_path)
     written = snapshots.where(F.col("snapshot_date").isin([date for date in days if date not in problems]))
     tickers = written.select(F.col("snapshot_date").alias("day"), "tic").distinct()
-    failures = spark.createDataFrame([(date, None, text) for date, text in problems.items()], results)
-    entries = log_entries(tickers.unionByName(failures, allowMissingColumns=True), "tic_load")
+    failed_days = {"day": pa.array([*problems], pa.date32()), "problem": pa.array(problems.values(), pa.string())}
+    failures = spark.createDataFrame(pa.table(failed_days))
+    entries = log_entries(tickers.unionByName(failures, allowMissingColumns=True), "tic_load", run_at)
     entries.write.mode("append").parquet(log_path)
 
     confirmed = (
@@ -289,18 +349,19 @@ def ticker_snapshot_job(
 
 
 def _write_snapshots(
-    fetches: DataFrame, listings: DataFrame, days: list[dt.date], path: str
+    fetches: DataFrame, listings: DataFrame, days: list[dt.date], store: str
 ) -> dict[dt.date, str]:
     """Replace the snapshots of those ``days`` whose pages are all sound, and say why the others failed."""
+    spark, path = fetches.sparkSession, f"{store}/ticker_snapshots.parquet"
+    listings = listings.checkpoint()
     n_sectors = listings.count()
-    if n_sectors <= MAX_BROADCAST_LISTINGS:
-        listings = F.broadcast(listings)
-    pages = _daily_pages(fetches.where(F.col("url").contains("?per=999&")), listings, ALL_ROWS).checkpoint()
+    lookup = F.broadcast(listings) if n_sectors <= MAX_BROADCAST_LISTINGS else listings
+    pages = _daily_pages(fetches.where(F.col("url").contains("?per=999&")), lookup, ALL_ROWS).checkpoint()
 
     per_day = pages.groupBy("snapshot_date").agg(
         (n_sectors - F.count_distinct("section")).alias("missing"),
         F.count_if(F.col("problem") == "unavailable").alias("unavailable"),
-        F.count_if(F.col("problem") == "malformed").alias("malformed"),
+        F.count_if(F.col("problem") != "unavailable").alias("malformed"),
         F.count_if(F.size("rows") > 0).alias("filled"),
     )
     found = {date: counts for date, *counts in per_day.collect()}
@@ -314,12 +375,17 @@ def _write_snapshots(
         elif not filled:
             empty_days.append(date)
 
-    # Sorted, a ticker that two sectors list is read from the first of them by every later job.
+    _record_failures(pages, listings, days, list(problems), store)
+
+    # Line ids go on after all stored ones. Sorted, a ticker that two sectors list is read from the first.
+    no_lines = spark.createDataFrame([], schemas.TICKER_SNAPSHOTS).limit(0)
+    no_lines.write.mode("ignore").partitionBy("snapshot_date").parquet(path)
+    last_id = spark.read.schema(schemas.TICKER_SNAPSHOTS).parquet(path).agg(F.max("line_id")).first()[0]
     lines = (
         _daily_tickers(pages.where(~F.col("snapshot_date").isin(list(problems))))
         .withColumnRenamed("section", "sector")
         .orderBy("snapshot_date", "sector", "tic")
-        .withColumn("line_id", F.monotonically_increasing_id())
+        .withColumn("line_id", F.monotonically_increasing_id() + (last_id or 0) + 1)
     )
     (
         lines.write.mode("overwrite")
@@ -333,6 +399,45 @@ def _write_snapshots(
     return problems
 
 
+def _record_failures(
+    pages: DataFrame, listings: DataFrame, days: list[dt.date], failed_days: list[dt.date], store: str
+) -> None:
+    """Replace the recorded bad pages of ``days``. A day that did not fail loses those of an earlier run."""
+    path = f"{store}/ticker_run_failures.parquet"
+    expected = listings.withColumn("snapshot_date", F.explode(F.lit(failed_days).cast("array<date>")))
+    reason = F.when(F.col("url").isNull(), "not_fetched").otherwise(F.col("problem"))
+    failures = (
+        expected.join(pages, ["snapshot_date", "section"], "left")
+        .withColumns({"sector": F.col("section"), "reason": reason})
+        .where(F.col("reason").isNotNull() & F.lit(bool(failed_days)))
+        .select("sector", "url", "reason", "fetch_id", "http_status", "snapshot_date")
+    )
+    (
+        failures.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("snapshot_date")
+        .parquet(path)
+    )
+    recorded = " ".join(pages.sparkSession.read.schema(RUN_FAILURES).parquet(path).inputFiles())
+    for folder in (f"/snapshot_date={date}/" for date in days if date not in failed_days):
+        if folder in recorded:
+            failures.limit(0).drop("snapshot_date").write.mode("overwrite").parquet(path + folder)
+
+
+def ticker_run_failures(
+    spark: SparkSession, landing: str, store: str | None = None, day: dt.date | None = None
+) -> DataFrame:
+    """Run the ticker stage, and return every page on record in the store as having failed a day.
+
+    The ``reason`` is ``not_fetched`` for a sector without any page, ``unavailable``, or the page's flaw.
+    """
+    store = store or new_store(spark)
+    with contextlib.suppress(StageFailed):
+        ticker_snapshot_job(spark, landing, store, day)
+    failures = spark.read.schema(RUN_FAILURES).parquet(f"{store}/ticker_run_failures.parquet")
+    return failures.select("snapshot_date", "sector", "url", "reason", "fetch_id", "http_status")
+
+
 def subsector_ticker_job(
     spark: SparkSession,
     landing: str,
@@ -353,6 +458,7 @@ def subsector_ticker_job(
         .select("sector", F.explode("sub_sectors").alias("sub_sector"))
         .select(F.concat_ws(".", "sector", "sub_sector").alias("section"), address.alias("listing"))
         .distinct()
+        .checkpoint()
     )
     if listings.count() <= MAX_BROADCAST_LISTINGS:
         listings = F.broadcast(listings)
@@ -387,7 +493,8 @@ def subsector_ticker_job(
     counts = written.groupingSets(levels, "snapshot_date", "sect_subsect").count()
     for date, section, count in sorted(counts.fillna("in total").collect()):
         logger.info("%s %s: %d tickers", date, section, count)
-    bad_pages = pages.where(F.col("problem").isNotNull()).groupBy("snapshot_date", "problem").count()
+    kind = F.when(F.col("problem") == "unavailable", "unavailable").otherwise("malformed")
+    bad_pages = pages.where(F.col("problem").isNotNull()).groupBy("snapshot_date", kind).count()
     for date, problem, count in sorted(bad_pages.collect()):
         logger.warning("%s: %d sub-sector pages %s", date, count, problem)
     return written.select(*tickers.columns)

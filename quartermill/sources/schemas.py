@@ -42,9 +42,12 @@ ESTIMATE_HISTORY = (
 )
 HISTORY_KEY = ["tic", "calendar_qrt", "source"]
 METRICS = ["eps", "revenue"]
-# The history as the stages keep it, with one row per key. load_id is null for rows built from pages,
-# and the two times are set on figures that come from a daily update.
-MERGED_HISTORY = f"{ESTIMATE_HISTORY}, eps_fetched_at timestamp_ntz, revenue_fetched_at timestamp_ntz"
+# The history as a store keeps it. Merges only append, and of a key's rows the one that took effect last
+# counts. load_id is null for rows built from pages, and the fetch times mark figures from a daily update.
+STORED_HISTORY = (
+    f"{ESTIMATE_HISTORY}, effective_at timestamp_ntz, "
+    "eps_fetched_at timestamp_ntz, revenue_fetched_at timestamp_ntz"
+)
 
 # The sources of the reported figure, the crowd's forecast and the analysts' forecast.
 ACTUAL = "Actual"

@@ -5,9 +5,10 @@ the table. Started again on the same ``store`` it goes on where it stopped and r
 can be scheduled at will.
 
 A row counts however late it arrives. That rules out watermarks, and without them Spark's state store would
-have to hold every fetch for good. So what a late row may change is kept in Parquet tables, of which a batch
-reads and rewrites only the partitions it touches. Every write gives the same table when it is repeated,
-because after a stop Spark hands the last batch over again.
+have to hold every fetch for good. So what a late row may change is kept in Parquet tables, and a batch costs
+what it brings: to tables by key it only appends, and their rows are combined as they are read; of tables by
+day it rewrites the days that it touches. Every write may be repeated, because after a stop Spark hands the
+last batch over again.
 """
 
 import datetime as dt
@@ -16,39 +17,26 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quartermill.functions.columns import finite, is_usable, time_slot
+from quartermill.functions.columns import finite, is_usable, salt_count, time_slot
 from quartermill.operators.metric_tables import table_cells, table_verdict
-from quartermill.operators.upsert import upsert
 from quartermill.plans.load_log import STAGE_NAMES
 from quartermill.sources import schemas
 from quartermill.sources.schemas import ACTUAL, STREET
-from quartermill.sources.scratch import new_store
+from quartermill.sources.scratch import ensure_checkpoint_dir, new_store
 
 # A backlog is worked off in this many batches, or in more if they would get too large.
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
+MAX_BROADCAST_KEYS = 500_000
 
 ONE_DAY = dt.timedelta(days=1)
-SALTS = 16
 
 
-def _source_options(spark: SparkSession, path: str, schema: str, job: str) -> dict[str, object]:
-    """Where a job's stream finds the files of a landed table, and how many it takes at a time.
-
-    A stream follows a folder. A table that was delivered as one big file is therefore cut, once and in
-    stored order, into a few files in the job's own folder.
-    """
-    table = spark.read.schema(schema).parquet(path)
-    name = path.rsplit("/", 1)[-1]
-    files = table.inputFiles()
-    if len(files) == 1 and files[0].endswith(f"/{name}"):
-        path = f"{job}/backlog/{name}"
-        pieces = table.write.option("maxRecordsPerFile", math.ceil(table.count() / BACKLOG_BATCHES))
-        pieces.mode("ignore").parquet(path)
-        if not spark.read.schema(schema).parquet(path).inputFiles():
-            # An earlier start stopped while it was cutting, and left only the folder.
-            pieces.mode("append").parquet(path)
-        files = spark.read.schema(schema).parquet(path).inputFiles()
+def _source_options(spark: SparkSession, path: str, schema: str) -> dict[str, object]:
+    """The options with which a stream follows the folder of a landed table."""
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    if any(file.endswith(path[path.rindex("/") :]) for file in files):
+        raise NotADirectoryError(f"a stream follows a folder; land {path} with replay.land_export first")
     files_per_batch = min(math.ceil(len(files) / BACKLOG_BATCHES) or 1, MAX_FILES_PER_BATCH)
     # By default Spark skips files that are a week older than the newest it has seen.
     return {"path": path, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
@@ -65,7 +53,7 @@ def stream_page_ingest(spark: SparkSession, landing: str, store: str | None = No
         "tic string, metric string, source string, qrt string, value double, "
         "fetch_id bigint, fetched_at timestamp_ntz"
     )
-    source = _source_options(spark, f"{landing}/metric_pages.parquet", schemas.METRIC_PAGES, job)
+    source = _source_options(spark, f"{landing}/metric_pages.parquet", schemas.METRIC_PAGES)
     fetches = spark.readStream.schema(schemas.METRIC_PAGES).format("parquet").load(**source)
 
     pages = fetches.where(is_usable("table_text")).select(
@@ -73,9 +61,7 @@ def stream_page_ingest(spark: SparkSession, landing: str, store: str | None = No
     )
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         rejected = batch.where(F.col("verdict") != "ok").dropDuplicates(["fetch_id"])
-        rejected.limit(0).write.mode("ignore").parquet(f"{job}/quarantine")
         known = spark.read.schema(batch.schema).parquet(f"{job}/quarantine")
         rejected.join(known, "fetch_id", "left_anti").write.mode("append").parquet(f"{job}/quarantine")
 
@@ -91,18 +77,17 @@ def stream_page_ingest(spark: SparkSession, landing: str, store: str | None = No
             .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "fetch_id")
         )
         cell = F.struct("fetched_at", "fetch_id", (-F.col("position")).alias("precedence"), "value")
-        figures = (
+        (
             table_cells(contenders)
             .groupBy(*key)
             .agg(F.max(cell).alias("cell"))
             .select(*key, "cell.value", "cell.fetch_id", "cell.fetched_at")
+            .write.mode("append")
+            .parquet(f"{job}/figures")
         )
-        newest = F.max(F.struct("fetched_at", "fetch_id", "value"))
-        upsert(figures, f"{job}/figures", schema=schema, key=key, merged=newest, tickers=accepted)
-        batch.unpersist()
 
-    empty = spark.createDataFrame([], f"{schema}, bucket string").limit(0)
-    empty.write.mode("ignore").partitionBy("bucket").parquet(f"{job}/figures")
+    spark.createDataFrame([], pages.schema).limit(0).write.mode("ignore").parquet(f"{job}/quarantine")
+    spark.createDataFrame([], schema).limit(0).write.mode("ignore").parquet(f"{job}/figures")
     (
         pages.writeStream.foreachBatch(ingest)
         .option("checkpointLocation", f"{job}/progress")
@@ -110,7 +95,13 @@ def stream_page_ingest(spark: SparkSession, landing: str, store: str | None = No
         .start()
         .awaitTermination()
     )
-    return spark.read.schema(schema).parquet(f"{job}/figures").drop("bucket")
+    return (
+        spark.read.schema(schema)
+        .parquet(f"{job}/figures")
+        .groupBy(*key)
+        .agg(F.max(F.struct("fetched_at", "fetch_id", "value")).alias("newest"))
+        .select(*key, "newest.value", "newest.fetch_id", "newest.fetched_at")
+    )
 
 
 def stream_release_alerts(spark: SparkSession, landing: str, store: str | None = None) -> DataFrame:
@@ -118,29 +109,41 @@ def stream_release_alerts(spark: SparkSession, landing: str, store: str | None =
 
     A release is the first load with a reported EPS, if the quarter's very first load had none, and
     ``street_eps`` is the analysts' forecast just before it. A late load can move a release to any earlier
-    time or withdraw it, so both sources' figures are kept, and the quarters in a batch are judged again.
+    time or withdraw it, so both sources' figures are kept. A batch judges again those of its quarters that
+    were ever seen unreported, which are few and recent, and reads no other quarter's figures.
     """
+    ensure_checkpoint_dir(spark)
     job = f"{store or new_store(spark)}/streams/release_alerts"
     key = ["tic", "calendar_qrt"]
     schema = (
-        "tic string, calendar_qrt string, released_at timestamp_ntz, actual_eps double, street_eps double"
+        "tic string, calendar_qrt string, batch_id bigint, released_at timestamp_ntz, "
+        "actual_eps double, street_eps double"
     )
-    source = _source_options(spark, f"{landing}/estimate_history.parquet", schemas.ESTIMATE_HISTORY, job)
+    source = _source_options(spark, f"{landing}/estimate_history.parquet", schemas.ESTIMATE_HISTORY)
     loads = spark.readStream.schema(schemas.ESTIMATE_HISTORY).format("parquet").load(**source)
 
-    year = F.coalesce(F.substring("calendar_qrt", 1, 4).try_cast("int"), F.lit(0))
     figures = loads.where(F.col("source").isin(ACTUAL, STREET)).select(
-        *key, "source", "loaded_at", "load_id", finite(F.col("eps")).alias("eps"), year.alias("year")
+        *key, "source", "loaded_at", "load_id", finite(F.col("eps")).alias("eps")
     )
+    load, reported = F.struct("loaded_at", "load_id"), F.col("eps").isNotNull()
+    salts = salt_count(spark)
 
     def judge_again(batch: DataFrame, batch_id: int) -> None:
-        batch.hint("rebalance", "year").write.mode("append").partitionBy("year").parquet(f"{job}/figures")
-        years = [row.year for row in batch.select("year").distinct().collect()]
-        kept = spark.read.schema(batch.schema).parquet(f"{job}/figures").where(F.col("year").isin(years))
+        # Sorted files let the filter on quarters below skip the older ones.
+        batch.sortWithinPartitions("calendar_qrt").write.mode("append").parquet(f"{job}/figures")
+        unreported = batch.where((F.col("source") == ACTUAL) & ~reported).select(*key).distinct()
+        unreported.write.mode("append").parquet(f"{job}/unreported")
+        watched = spark.read.schema(unreported.schema).parquet(f"{job}/unreported")
+        due = batch.select(*key).distinct().join(watched, key, "left_semi").checkpoint()
+        n_due, first_quarter = due.agg(F.count("*"), F.min("calendar_qrt")).first()
+        kept = (
+            spark.read.schema(batch.schema)
+            .parquet(f"{job}/figures")
+            .where(F.col("calendar_qrt") >= first_quarter)
+            .join(F.broadcast(due) if n_due <= MAX_BROADCAST_KEYS else due, key, "left_semi")
+        )
 
-        load, reported = F.struct("loaded_at", "load_id"), F.col("eps").isNotNull()
         release = F.when(F.col("first_empty") < F.col("first_report.load"), F.col("first_report"))
-        # Every quarter that was ever seen unreported keeps a row, so a withdrawal overwrites its release.
         quarters = (
             kept.where(F.col("source") == ACTUAL)
             .groupBy(*key)
@@ -148,26 +151,25 @@ def stream_release_alerts(spark: SparkSession, landing: str, store: str | None =
                 F.min(F.when(~reported, load)).alias("first_empty"),
                 F.min(F.when(reported, F.struct(load.alias("load"), "eps"))).alias("first_report"),
             )
-            .where(F.col("first_empty").isNotNull())
-            .join(batch.select(*key).distinct(), key)
             .select(*key, release.alias("release"))
-            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         )
-        forecasts = kept.where(F.col("source") == STREET).withColumn("salt", F.pmod(F.hash("load_id"), SALTS))
-        releases = (
-            quarters.join(forecasts.distinct(), [*key, "salt"], "left")
+        forecasts = kept.where(F.col("source") == STREET).withColumn("salt", F.pmod(F.hash("load_id"), salts))
+        # A quarter without a release gets a row too, which withdraws any earlier one.
+        (
+            quarters.join(forecasts, [*key, "salt"], "left")
             .groupBy(*key)
             .agg(
+                F.lit(batch_id).cast("long").alias("batch_id"),
                 F.max("release.load.loaded_at").alias("released_at"),
                 F.max("release.eps").alias("actual_eps"),
                 F.max_by("eps", F.when(load < F.col("release.load"), load)).alias("street_eps"),
             )
+            .write.mode("append")
+            .parquet(f"{job}/releases")
         )
-        latest = F.max_by(F.struct("released_at", "actual_eps", "street_eps"), "incoming")
-        upsert(releases, f"{job}/releases", schema=schema, key=key, merged=latest, tickers=batch)
 
-    empty = spark.createDataFrame([], f"{schema}, bucket string").limit(0)
-    empty.write.mode("ignore").partitionBy("bucket").parquet(f"{job}/releases")
+    spark.createDataFrame([], schema).limit(0).write.mode("ignore").parquet(f"{job}/releases")
     (
         figures.writeStream.foreachBatch(judge_again)
         .option("checkpointLocation", f"{job}/progress")
@@ -175,8 +177,14 @@ def stream_release_alerts(spark: SparkSession, landing: str, store: str | None =
         .start()
         .awaitTermination()
     )
-    table = spark.read.schema(schema).parquet(f"{job}/releases")
-    return table.where(F.col("released_at").isNotNull()).drop("bucket")
+    return (
+        spark.read.schema(schema)
+        .parquet(f"{job}/releases")
+        .groupBy(*key)
+        .agg(F.max_by(F.struct("released_at", "actual_eps", "street_eps"), "batch_id").alias("latest"))
+        .select(*key, "latest.*")
+        .where(F.col("released_at").isNotNull())
+    )
 
 
 def stream_ticker_status(spark: SparkSession, landing: str, store: str | None = None) -> DataFrame:
@@ -190,7 +198,7 @@ def stream_ticker_status(spark: SparkSession, landing: str, store: str | None =
         "tic_name string, stage string, last_ok_at timestamp_ntz, last_error_at timestamp_ntz, "
         "failing boolean"
     )
-    source = _source_options(spark, f"{landing}/load_log.parquet", schemas.LOAD_LOG, job)
+    source = _source_options(spark, f"{landing}/load_log.parquet", schemas.LOAD_LOG)
     log = spark.readStream.schema(schemas.LOAD_LOG).format("parquet").load(**source)
 
     attempts = (
@@ -210,12 +218,13 @@ def stream_ticker_status(spark: SparkSession, landing: str, store: str | None =
         F.coalesce(last_error > last_ok, last_ok.isNull()).alias("failing"),
     )
 
+    def latest_status(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(status.alias("status")).select(*key, "status.*")
+
     def update_status(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.groupBy(*key).agg(status.alias("status")).select(*key, "status.*")
-        upsert(rows, f"{job}/status", schema=schema, key=key, merged=status, tickers=batch)
+        latest_status(batch).write.mode("append").parquet(f"{job}/status")
 
-    empty = spark.createDataFrame([], f"{schema}, bucket string").limit(0)
-    empty.write.mode("ignore").partitionBy("bucket").parquet(f"{job}/status")
+    spark.createDataFrame([], schema).limit(0).write.mode("ignore").parquet(f"{job}/status")
     (
         attempts.writeStream.foreachBatch(update_status)
         .option("checkpointLocation", f"{job}/progress")
@@ -223,7 +232,7 @@ def stream_ticker_status(spark: SparkSession, landing: str, store: str | None =
         .start()
         .awaitTermination()
     )
-    return spark.read.schema(schema).parquet(f"{job}/status").drop("bucket")
+    return latest_status(spark.read.schema(schema).parquet(f"{job}/status"))
 
 
 def stream_ticker_master(spark: SparkSession, landing: str, store: str | None = None) -> DataFrame:
@@ -237,7 +246,7 @@ def stream_ticker_master(spark: SparkSession, landing: str, store: str | None =
         "tic string, first_seen date, last_seen date, fiscal_qrt string, report_date date, "
         "report_time string, sector string, line_id bigint"
     )
-    source = _source_options(spark, f"{landing}/ticker_snapshots.parquet", schemas.TICKER_SNAPSHOTS, job)
+    source = _source_options(spark, f"{landing}/ticker_snapshots.parquet", schemas.TICKER_SNAPSHOTS)
     snapshots = spark.readStream.schema(schemas.TICKER_SNAPSHOTS).format("parquet").load(**source)
 
     day = F.col("snapshot_date")
@@ -247,12 +256,13 @@ def stream_ticker_master(spark: SparkSession, landing: str, store: str | None =
     line = F.min_by(F.struct("last_seen", *details), F.struct(-F.unix_date("last_seen"), "line_id"))
     current = line.withField("first_seen", F.min("first_seen"))
 
+    def latest_rows(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("tic").agg(current.alias("current")).select("tic", "current.*")
+
     def update_tickers(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.groupBy("tic").agg(current.alias("current")).select("tic", "current.*")
-        upsert(rows, f"{job}/tickers", schema=schema, key=["tic"], merged=current, tickers=batch)
+        latest_rows(batch).write.mode("append").parquet(f"{job}/tickers")
 
-    empty = spark.createDataFrame([], f"{schema}, bucket string").limit(0)
-    empty.write.mode("ignore").partitionBy("bucket").parquet(f"{job}/tickers")
+    spark.createDataFrame([], schema).limit(0).write.mode("ignore").parquet(f"{job}/tickers")
     (
         sightings.writeStream.foreachBatch(update_tickers)
         .option("checkpointLocation", f"{job}/progress")
@@ -260,7 +270,8 @@ def stream_ticker_master(spark: SparkSession, landing: str, store: str | None =
         .start()
         .awaitTermination()
     )
-    return spark.read.schema(schema).parquet(f"{job}/tickers").drop("line_id", "bucket")
+    tickers = spark.read.schema(schema).parquet(f"{job}/tickers")
+    return latest_rows(tickers).select(*tickers.columns).drop("line_id")
 
 
 def stream_fetch_health(spark: SparkSession, landing: str, store: str | None = None) -> DataFrame:
@@ -273,7 +284,7 @@ def stream_fetch_health(spark: SparkSession, landing: str, store: str | None = N
     schema = (
         "window_start timestamp_ntz, n_fetches bigint, n_usable bigint, n_not_found bigint, n_failed bigint"
     )
-    source = _source_options(spark, f"{landing}/metric_pages.parquet", schemas.METRIC_PAGES, job)
+    source = _source_options(spark, f"{landing}/metric_pages.parquet", schemas.METRIC_PAGES)
     fetches = spark.readStream.schema(schemas.METRIC_PAGES).format("parquet").load(**source)
 
     outcome = (
@@ -328,13 +339,13 @@ def stream_fetch_sessions(
 ) -> DataFrame:
     """Group each ticker's arriving fetches into load attempts, which end at a pause of ``gap_seconds``.
 
-    Fetches in one time slot as long as that pause always belong together. Each batch brings the slots of
-    its days up to date, and a run ends by chaining the slots into sessions. So a late fetch can join two
-    sessions, and the window sees one row per slot however often a ticker is polled.
+    A batch writes the sessions of its days again, so a late fetch can join two. Fetches in one time slot as
+    long as the pause always belong together, so a window sees one row per slot however often a ticker is
+    polled. The table cuts sessions at midnight, and those near it are joined as they are read.
     """
     job = f"{store or new_store(spark)}/streams/fetch_sessions"
     schema = "tic string, started_at timestamp_ntz, ended_at timestamp_ntz, n_fetches bigint, n_usable bigint"
-    source = _source_options(spark, f"{landing}/metric_pages.parquet", schemas.METRIC_PAGES, job)
+    source = _source_options(spark, f"{landing}/metric_pages.parquet", schemas.METRIC_PAGES)
     fetches = spark.readStream.schema(schemas.METRIC_PAGES).format("parquet").load(**source)
 
     outcomes = fetches.select(
@@ -345,10 +356,27 @@ def stream_fetch_sessions(
         F.col("fetched_at").cast("date").alias("day"),
     )
 
-    def update_slots(batch: DataFrame, batch_id: int) -> None:
+    gap = dt.timedelta(seconds=gap_seconds)
+
+    def chain(pieces: DataFrame, *scope: str) -> DataFrame:
+        in_order = Window.partitionBy(*scope).orderBy("started_at")
+        return (
+            pieces.withColumn("opens", F.col("started_at") - F.lag("ended_at").over(in_order) >= gap)
+            .withColumn("session_no", F.count_if("opens").over(in_order))
+            .groupBy(*scope, "session_no")
+            .agg(
+                F.min("started_at").alias("started_at"),
+                F.max("ended_at").alias("ended_at"),
+                F.sum("n_fetches").alias("n_fetches"),
+                F.sum("n_usable").alias("n_usable"),
+            )
+            .drop("session_no")
+        )
+
+    def update_sessions(batch: DataFrame, batch_id: int) -> None:
         batch.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(f"{job}/fetches")
         days = [row.day for row in batch.select("day").distinct().collect()]
-        (
+        slots = (
             spark.read.schema(batch.schema)
             .parquet(f"{job}/fetches")
             .where(F.col("day").isin(days))
@@ -360,55 +388,47 @@ def stream_fetch_sessions(
                 F.count("*").alias("n_fetches"),
                 F.count_if("usable").alias("n_usable"),
             )
+        )
+        (
+            chain(slots, "tic", "day")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day")
-            .parquet(f"{job}/slots")
+            .parquet(f"{job}/sessions")
         )
 
     empty = spark.createDataFrame([], f"{schema}, day date").limit(0)
-    empty.write.mode("ignore").partitionBy("day").parquet(f"{job}/slots")
+    empty.write.mode("ignore").partitionBy("day").parquet(f"{job}/sessions")
     (
-        outcomes.writeStream.foreachBatch(update_slots)
+        outcomes.writeStream.foreachBatch(update_sessions)
         .option("checkpointLocation", f"{job}/progress")
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
-
-    in_order = Window.partitionBy("tic").orderBy("started_at")
-    pause = F.col("started_at") - F.lag("ended_at").over(in_order)
-    sessions = (
-        spark.read.schema(schema)
-        .parquet(f"{job}/slots")
-        .withColumn("opens", pause >= dt.timedelta(seconds=gap_seconds))
-        .withColumn("session_no", F.count_if("opens").over(in_order))
-        .groupBy("tic", "session_no")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("n_fetches").alias("n_fetches"),
-            F.sum("n_usable").alias("n_usable"),
-        )
-        .drop("session_no")
-    )
-    sessions.write.mode("overwrite").parquet(f"{job}/sessions")
-    return spark.read.schema(schema).parquet(f"{job}/sessions")
+    sessions = spark.read.schema(schema).parquet(f"{job}/sessions").drop("day")
+    near_midnight = (F.col("started_at") - gap).cast("date") != (F.col("ended_at") + gap).cast("date")
+    return sessions.where(~near_midnight).unionByName(chain(sessions.where(near_midnight), "tic"))
 
 
 def stream_error_fetch_match(
-    spark: SparkSession, landing: str, store: str | None = None, look_back_seconds: int = 900
+    spark: SparkSession,
+    landing: str,
+    store: str | None = None,
+    look_back_seconds: int = 900,
+    state: str | None = None,
 ) -> DataFrame:
     """Explain logged errors by the number and the last of their ticker's downloads that failed just before.
 
     A stream-stream join would pair every error of a retry storm with every failed fetch. Here both streams
     go into one table of events by day, and the days in a batch are counted again: the failures within reach
-    of an error are the difference of two running totals.
+    of an error are the difference of two running totals. ``state`` is the folder of the log, if that does
+    not lie with the pages.
     """
     job = f"{store or new_store(spark)}/streams/error_fetch_match"
     schema = "tic_name string, logged_at timestamp_ntz, n_failed bigint, last_fetch_id bigint"
-    log_source = _source_options(spark, f"{landing}/load_log.parquet", schemas.LOAD_LOG, job)
-    page_source = _source_options(spark, f"{landing}/metric_pages.parquet", schemas.METRIC_PAGES, job)
+    log_source = _source_options(spark, f"{state or landing}/load_log.parquet", schemas.LOAD_LOG)
+    page_source = _source_options(spark, f"{landing}/metric_pages.parquet", schemas.METRIC_PAGES)
     log = spark.readStream.schema(schemas.LOAD_LOG).format("parquet").load(**log_source)
     fetches = spark.readStream.schema(schemas.METRIC_PAGES).format("parquet").load(**page_source)
 

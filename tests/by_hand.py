@@ -1,6 +1,7 @@
 """Slow, obvious versions of the page jobs, on the standard library's HTML parser."""
 
 import datetime as dt
+import itertools
 import re
 from collections import Counter
 from html.parser import HTMLParser
@@ -149,6 +150,34 @@ def ticker_stage(fetches, slugs):
             yield (date, None, None, "ERROR", None, None, None)
 
 
+def _flaw(html):
+    page = tree(html)
+    season, table = page.first("div", token="season"), page.first("div", token="linked-table")
+    if not (season and season.first("strong") and " " in season.first("strong").text()):
+        return "no_year"
+    if table is None:
+        return "no_table"
+    seen = set()
+    for row in table.all("a", classes=BOTH_KINDS):
+        symbol, *others = (row.first("div", classes=[f"td {name}"]) for name in ("symbol", "quarter", "reports"))
+        if symbol is None or (symbol.text().replace("\n", "") not in seen and None in others):
+            return "missing_cell"
+        seen.add(symbol.text().replace("\n", ""))
+    return "bad_date" if listing(html) is None else None
+
+
+def ticker_failures(fetches, slugs):
+    for date, slug in itertools.product({fetch["fetched_at"].date() for fetch in fetches}, slugs):
+        address = re.escape(f"{SITE}/sectors/{slug}?per=999&page=") + "[0-9]+"
+        own = [one for one in fetches if one["fetched_at"].date() == date and re.fullmatch(address, one["url"])]
+        if not own:
+            yield (date, slug, None, "not_fetched", None, None)
+        own.sort(key=lambda fetch: (_usable(fetch), fetch["fetched_at"], fetch["fetch_id"]))
+        for url, fetch in {fetch["url"]: fetch for fetch in own}.items():
+            if reason := _flaw(fetch["html"]) if _usable(fetch) else "unavailable":
+                yield (date, slug, url, reason, fetch["fetch_id"], fetch["http_status"])
+
+
 def subsector_stage(fetches, pairs):
     rows = []
     for date in {fetch["fetched_at"].date() for fetch in fetches}:

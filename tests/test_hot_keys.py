@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 
 import pytest
 
@@ -12,13 +13,14 @@ from tests.support import SQL, assert_matches_sql, at, day, land
 
 @pytest.fixture(scope="module")
 def hot_tables(tmp_path_factory):
-    """Events ten seconds apart, across the hour in which the test session's clocks change."""
+    """Events ten seconds apart, across midnights and the hour in which the test session's clocks change."""
     draw = random.Random(1)
     pick = draw.choice
 
     def events(count):
         for number in range(count):
-            moment = at("2024-03-10 01:50") + dt.timedelta(seconds=10 * draw.randrange(500))
+            start = pick(["2024-03-10 01:50"] * 3 + ["2024-03-10 23:20", "2024-03-13 23:59"])
+            moment = at(start) + dt.timedelta(seconds=10 * draw.randrange(500))
             yield number, moment, pick("HHHHAB")
 
     return land(
@@ -57,3 +59,36 @@ def hot_tables(tmp_path_factory):
 )
 def test_the_pieces_add_up_to_the_whole(spark, hot_tables, unmerged_partitions, job):
     assert_matches_sql(job(spark, hot_tables), hot_tables, SQL[job.__name__])
+
+
+def shuffled_rows(result):
+    """Run a query, and give the rows that each of its shuffles wrote, by the description of its key."""
+    result.collect()
+    nodes, written = [result._jdf.queryExecution().executedPlan().executedPlan()], {}
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            written[node.outputPartitioning().toString()] = node.metrics().apply("shuffleRecordsWritten").value()
+        children = node.children()
+        nodes += [node.plan()] if "QueryStage" in node.nodeName() else map(children.apply, range(children.size()))
+    return written
+
+
+@pytest.mark.parametrize(
+    ("job", "whole_key"),
+    [
+        (history.history_revisions, r"source#\d+, \d+\)"),
+        (load_log.failure_episodes, r"stage#\d+, \d+\)"),
+        (page_audits.redundant_fetches, r"url#\d+, \d+\)"),
+    ],
+)
+def test_of_a_key_polled_every_minute_only_two_rows_a_day_meet(spark, tmp_path, job, whole_key):
+    polls = [(minute, at("2024-05-01") + dt.timedelta(minutes=minute)) for minute in range(5 * 24 * 60)]
+    landing = land(
+        tmp_path,
+        estimate_history=[(n, moment, "H", "2024Q1", "Actual", "", float(n), None) for n, moment in polls],
+        load_log=[(moment, "parse_logger", "H", "tic_load", ["OK", "ERROR"][n % 2], None) for n, moment in polls],
+        metric_pages=[(n, moment, "H", "H", 200, str(n), None) for n, moment in polls],
+    )
+    written = shuffled_rows(job(spark, landing))
+    assert [rows for key, rows in written.items() if re.search(whole_key, key)] == [2 * 5]

@@ -1,11 +1,14 @@
 """The jobs that read HTML, against slow versions written by hand."""
 
+import datetime as dt
+import re
+
 import pytest
 
 from quartermill import cli
 from quartermill.plans import daily_update, records, ticker_stage
 from tests import by_hand
-from tests.awkward import listing_page, listing_row
+from tests.awkward import listing_page, listing_row, metric_url
 from tests.support import SQL, assert_same, at, day, land, landed_rows, run_sql
 
 
@@ -42,8 +45,12 @@ def test_html_field_extract(spark, landing):
 
 
 @pytest.fixture
-def expected_snapshots(landing):
-    slugs = {slug for file, _, slug in run_sql(landing, SQL["sector_slugs"])[1] if file == "sectors.txt"}
+def slugs(landing):
+    return {slug for file, _, slug in run_sql(landing, SQL["sector_slugs"])[1] if file == "sectors.txt"}
+
+
+@pytest.fixture
+def expected_snapshots(landing, slugs):
     return list(by_hand.ticker_stage(landed_rows(landing, "sector_pages"), slugs))
 
 
@@ -51,6 +58,11 @@ def test_ticker_snapshot_job(spark, landing, expected_snapshots):
     assert_same(ticker_stage.ticker_snapshot_job(spark, landing), expected_snapshots)
 
 
+def test_ticker_run_failures(spark, landing, slugs):
+    expected = by_hand.ticker_failures(landed_rows(landing, "sector_pages"), slugs)
+    assert_same(ticker_stage.ticker_run_failures(spark, landing), expected)
+
+
 def test_subsector_ticker_job(spark, landing):
     _, tree = run_sql(landing, SQL["subsector_tree"])
     pairs = {(sector, sub) for file, sector, subs in tree if file == "subsectors.txt" for sub in subs}
@@ -86,16 +98,21 @@ def test_gather_then_load(spark, landing, expected_snapshots, tmp_path):
     assert_same(cli.gather_then_load(spark, landing), expected)
 
 
-def test_daily_current_append(spark, landing, tmp_path):
+@pytest.fixture
+def as_metric_pages(landing, tmp_path):
+    """A folder with the tables of the release pages in the form of history pages, which SQL can parse."""
     fetches = landed_rows(landing, "release_pages")
     times = {fetch["fetch_id"]: fetch["fetched_at"] for fetch in fetches}
-    as_metric_pages = land(
+    return land(
         tmp_path,
         metric_pages=[
             (fetch_id, times[fetch_id], tic, "", 200, text, crumb)
             for fetch_id, tic, _, text, crumb in by_hand.release_texts(fetches)
         ],
     )
+
+
+def test_daily_current_append(spark, landing, as_metric_pages):
     _, all_shifts = run_sql(landing, SQL["fiscal_calendar_shift"])
     shifts = {tic: shift for date, tic, _, _, shift, _ in all_shifts if date == day("2024-05-06")}
     expected = {row[:3]: [*row[3:6], False] for row in run_sql(landing, SQL["history_upsert"])[1]}
@@ -106,3 +123,65 @@ def test_daily_current_append(spark, landing, tmp_path):
             row[0], row[1 if metric == "EPS" else 2], row[3] = fiscal, value, True
     result = daily_update.daily_current_append(spark, landing)
     assert_same(result, [(*key, *row) for key, row in expected.items()])
+
+
+def parsed_pages(folder):
+    """The usable fetches from old to new, each with its first value per figure, or None if it is rejected."""
+    names, rows = run_sql(folder, SQL["metric_table_cells"])
+    figures = {}
+    for cell in sorted((dict(zip(names, row)) for row in rows), key=lambda cell: (cell["line_no"], cell["col_no"])):
+        own = figures.setdefault(cell["fetch_id"], {})
+        if cell["metric"] in ("EPS", "Revenue"):
+            own.setdefault((cell["source"], cell["qrt"], cell["metric"]), cell["value"])
+    pages = [page for page in landed_rows(folder, "metric_pages") if page["table_text"] is not None]
+    pages.sort(key=lambda page: (page["fetched_at"], page["fetch_id"]))
+    return [page | {"figures": figures.get(page["fetch_id"])} for page in pages if (page["http_status"] or 400) < 400]
+
+
+def test_daily_cycle(spark, landing, expected_snapshots, as_metric_pages):
+    """The cycle played through ticker by ticker, on dictionaries."""
+    labels = {}
+    for line in sorted(landed_rows(landing, "ticker_snapshots"), key=lambda line: -line["line_id"]):
+        labels.setdefault(line["snapshot_date"], {})[line["tic"]] = line["fiscal_qrt"]
+    listed = sorted((row for row in expected_snapshots if row[3] == "OK"), reverse=True)
+    labels |= {date: {row[2]: row[4] for row in listed if row[0] == date} for date in {row[0] for row in listed}}
+    successes = [
+        (entry["tic_name"], entry["logged_at"].date())
+        for entry in landed_rows(landing, "load_log")
+        if (entry["func_nm"], entry["status"]) == ("initial_load", "OK")
+    ]
+    _, stored = run_sql(landing, SQL["history_upsert"])
+    history = {row[:3]: dict(zip(("qrt", "EPS", "Revenue"), row[3:])) for row in stored}
+    history_pages, release_pages = parsed_pages(landing), parsed_pages(as_metric_pages)
+
+    def key_of(tic, label, source, qrt):
+        shift = (2000 + int(label[5:])) * 4 + int(label[2]) - 1 - (snapshot.year * 4 + (snapshot.month - 1) // 3 - 1)
+        year, season = divmod(int(qrt[:4]) * 4 + int(qrt[5]) - 1 - shift, 4)
+        return tic, f"{year}Q{season + 1}", source
+
+    for today in daily_update.CYCLE_DAYS:
+        snapshot = max((date for date in labels if date <= today), default=None)
+        start = today - dt.timedelta(days=3)
+        fresh = {tic for tic, date in successes if date >= start}
+        newest = {page["url"]: page for page in history_pages if start <= page["fetched_at"].date() <= today}
+        for tic, label in labels.get(snapshot, {}).items():
+            if tic is None or not re.fullmatch("FQ[1-4] ‘[0-9]{2}", label or ""):
+                continue
+            urls = [metric_url(tic, label, back, metric) for back in range(6, 67, 12) for metric in ("eps", "revenue")]
+            pages = [newest[url] for url in urls if url in newest]
+            if tic not in fresh and pages and all(page["figures"] is not None for page in pages):
+                successes.append((tic, today))
+                loaded, pages_at = {}, max(page["fetched_at"] for page in pages)
+                for page in reversed(pages):
+                    for (source, qrt, metric), value in page["figures"].items():
+                        row = {"qrt": qrt, "by": "initial_load", "on": today}
+                        loaded.setdefault(key_of(tic, label, source, qrt), row)[metric] = value
+                history |= {key: row for key, row in loaded.items() if history.get(key, {}).get("at", pages_at) <= pages_at}
+            for page in release_pages:
+                if page["tic"] == tic and page["fetched_at"].date() == today:
+                    for (source, qrt, metric), value in (page["figures"] or {}).items():
+                        row = history.setdefault(key_of(tic, label, source, qrt), {})
+                        row |= {"qrt": qrt, metric: value, "by": "current_load", "on": today, "at": page["fetched_at"]}
+
+    expected = [(*key, *map(row.get, ("qrt", "EPS", "Revenue", "by", "on"))) for key, row in history.items()]
+    assert_same(daily_update.daily_cycle(spark, landing), expected)

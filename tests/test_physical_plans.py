@@ -49,7 +49,7 @@ def count(operator, text):
         (analytics.beat_streaks, 2),
         (load_log.pending_tickers, 2),
         (history.history_revisions, 3),
-        (history_stage.overlap_conflicts, 4),
+        (history_stage.download_queue, 4),
         (load_log.log_history_reconciliation, 2),
     ],
 )
@@ -59,6 +59,15 @@ def test_shuffles_are_few_and_none_gathers_everything(plan, query, shuffles):
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop|Broadcast|Python", text)
 
 
+def test_page_text_moves_only_after_it_was_chosen(plan):
+    def moved(query):
+        return re.findall(r"^\(\d+\) (?:Exchange|Sort)\b.*\nInput.*table_text", plan(query), re.MULTILINE)
+
+    assert not moved(history_stage.download_queue)
+    assert len(moved(history_stage.overlap_conflicts)) == 1
+    assert count("Exchange", plan(history_stage.overlap_conflicts)) == 1
+
+
 def test_scans_read_only_what_they_need(plan):
     streaks = plan(analytics.beat_streaks)
     assert "In(source, [Actual,Wall_St.])" in streaks and "revenue" not in streaks

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 import quartermill
+from quartermill.streaming import replay
 from tests.support import SQL, assert_matches_sql
 
 JOBS = {
@@ -15,6 +16,8 @@ JOBS = {
     for name, job in vars(importlib.import_module(module.name)).items()
     if name in SQL
 }
+# The generated tables are single files, which reach a stream as an export.
+JOBS |= {name.replace("replay", "stream"): job for name, job in vars(replay).items() if name.startswith("replay_")}
 
 
 @pytest.fixture(scope="module")

@@ -1,6 +1,7 @@
 """What the stages write and log, run through the command line on a few made-up pages."""
 
 import logging
+import shutil
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -8,12 +9,13 @@ from pyspark.sql import functions as F
 
 from quartermill import cli
 from quartermill.plans import archives
-from quartermill.plans.history_stage import load_history
+from quartermill.plans.history_stage import history_pass_restart, load_history
+from quartermill.plans.load_log import log_history_reconciliation
 from quartermill.plans.page_audits import metric_page_validation
 from quartermill.plans.ticker_stage import StageFailed
 from quartermill.plans.wide_history import wide_history_import
 from tests.awkward import SITE, listing_page, listing_row, metric_url, release_page, table_text
-from tests.support import SQL, assert_same, at, day, land, rows_of, run_sql
+from tests.support import SQL, assert_matches_sql, assert_same, at, day, land, rows_of, run_sql, stored_history
 
 GOOD = [f"G{number}" for number in range(9)]
 FAILING = {"BROKEN": "bad_header", "ABSENT": "no_pages", "UNLABELLED": "bad_label"}
@@ -80,7 +82,7 @@ class Installation:
         return rows_of(self.table("load_log").where(F.col("func_nm") == operation).select(*columns))
 
     def history(self, tic=None):
-        rows = self.table("estimate_history")
+        rows = stored_history(self.spark, self.store)
         return rows.where(rows.tic == tic).select("calendar_qrt", "eps", "revenue") if tic else rows
 
 
@@ -190,6 +192,64 @@ def test_history_stage_resumes_between_storing_and_logging(site):
     assert_same(site.history().groupBy("tic").count(), [(tic, 3) for tic in GOOD])
 
 
+def test_the_drill_stops_between_any_two_loadable_tickers(site, caplog):
+    caplog.set_level(logging.INFO, "quartermill")
+    lines = [(number, day("2024-05-06"), tic, "FQ1 ‘24", None, "energy", None) for number, tic in enumerate(GOOD[:2])]
+    landing = land(site.landing, ticker_snapshots=lines, load_log=[], estimate_history=[])
+    assert_same(history_pass_restart(site.spark, landing), [(tic, 3, 2, 1, 1) for tic in GOOD[:2]])
+    assert "stopped with 1 of 2 waves stored" in caplog.text
+
+
+def test_a_week_on_one_store(site):
+    def queued(date):
+        queue = site.table("download_queue").where((F.col("day") == date) & (F.col("tic") == "G0"))
+        return dict(queue.groupBy("reason").count().collect())
+
+    may_11, may_13 = day("2024-05-11"), day("2024-05-13")
+    site.command("cycle", "--days", MAY_7, MAY_8, may_11)
+    assert (queued(MAY_7), queued(MAY_8)) == ({"never_fetched": 9}, {})
+    assert queued(may_11) == {"never_fetched": 9, "outdated": 3}
+    assert ("G0", "no_pages") in site.logged("initial_load", "tic_name", "description")
+
+    # Loaded from the old pages after all, the ticker keeps the figure of its newer release page.
+    site.command("history", "--today", may_13, date=MAY_8)
+    assert_same(site.history("G0"), [*LOADED[:2], ("2024Q1", 2.5, 1000.0)])
+    assert site.command("queue", "--today", may_13, date=MAY_8).isEmpty()
+    assert log_history_reconciliation(site.spark, str(site.store)).isEmpty()
+    assert len({row.line_id for row in site.table("ticker_snapshots").collect()}) == 13
+
+
+def test_a_new_installation_lists_its_first_urls(spark, tmp_path):
+    site = Installation(spark, tmp_path)
+    site.command("tickers", date=MAY_8)
+    site.landing = land(tmp_path / "new", sector_lists=[("sectors.txt", "Oil"), ("subsectors.txt", "Oil »\nRigs")])
+    urls = [f"{SITE}/sectors/oil/industries/rigs?per=300&page=1", f"{SITE}/sectors/oil?per=999&page=1"]
+    assert_same(site.command("listings"), [("oil", "rigs", urls[0], None), ("oil", None, urls[1], None)])
+    assert_same(site.command("queue", date=MAY_8).select("reason"), [("never_fetched",)] * 12)
+
+
+def test_a_failed_day_names_its_pages_until_a_rerun_succeeds(site):
+    listing = f"{SITE}/sectors/tidal-power?per=999&page=1"
+    for date in (MAY_9, "2024-05-10"):
+        with pytest.raises(StageFailed):
+            site.command("tickers", date=date)
+    never = ("tidal-power", None, "not_fetched", None, None, day("2024-05-10"))
+    assert_same(site.table("ticker_run_failures"), [("tidal-power", listing, "unavailable", 3, 503, MAY_9), never])
+
+    land(site.landing, sector_pages=[(9, at("2024-05-09 12:00"), listing, 200, listing_page(listing_row("G0")))])
+    site.command("tickers", date=MAY_9)
+    assert_same(site.table("ticker_run_failures"), [never])
+
+
+def test_pruned_pages_load_the_same_history(spark, awkward_tables, tmp_path):
+    arguments = ["prune", "--landing", awkward_tables, "--store", str(tmp_path), "--into", f"{tmp_path}/next"]
+    for _ in range(2):
+        places = cli.run_command(spark, cli.parse_arguments([*arguments, "--today", "2024-05-09"]))
+    assert_matches_sql(places, awkward_tables, SQL["landed_page_retention"])
+    shutil.copytree(f"{awkward_tables}/ticker_snapshots.parquet", tmp_path / "next" / "ticker_snapshots.parquet")
+    assert_same(*(run_sql(folder, SQL["history_backfill"])[1] for folder in (tmp_path / "next", awkward_tables)))
+
+
 def test_backfill_replaces_its_date_and_reports_its_size(site, caplog):
     caplog.set_level(logging.INFO, "quartermill")
     site.command("tickers")
@@ -213,6 +273,10 @@ def test_daily_update_sets_one_metric_and_never_goes_back(site):
     assert_same(site.history("G1"), LOADED)
     assert_same(site.table("quarantine/release_pages").select("tic", "problem"), problems)
 
+    site.landing = land(site.store / "mended", release_pages=[_release(5, "2024-05-08", "G1", "FQ1 '24", "7")])
+    site.command("daily", "--days", MAY_8)
+    assert site.table("quarantine/release_pages").isEmpty()
+
 
 def test_an_old_installation_is_adopted_once(site, tmp_path):
     old_files = {
@@ -236,6 +300,31 @@ def test_an_old_installation_is_adopted_once(site, tmp_path):
     assert site.logged("initial_load", "tic_name") == [("G0",), ("G1",)]
 
 
+def test_desks_migrate_alike_together_or_in_turn(spark, tmp_path):
+    def desk(name, eps):
+        listing = f"tic,Qurter,Report,Sector,Time\nG0,FQ1 ‘24,2024-05-09,{name},AMC\n"
+        history = f",,G0,G0\n,,qrt,EPS\ncalendar_qrt,sources,,\n2024Q1,Crowd,2024Q1,{eps}\n2024Q1,Crowd,2024Q1,9\n"
+        return [
+            (f"{name}/2024-05-07_tickers.csv", listing),
+            (f"{name}/2024-05-08_tickers.csv", listing),
+            (f"{name}/2024-05-06_history_data.csv", history),
+            (f"{name}/report.csv", "2024-05-06 08:00:00.000,parse_logger,G0,initial_load,OK,\n"),
+        ]
+
+    first, second = desk("a", 1), desk("b", 2)
+    for name, deliveries in {"together": [first + second], "in-turn": [second, first]}.items():
+        site = Installation(spark, tmp_path / name)
+        site.command("tickers", date=MAY_8)
+        for files in deliveries:
+            archives.archive_migration(spark, land(site.landing, archive_files=files), str(site.store))
+        lines = sorted(site.table("ticker_snapshots").select("line_id", "snapshot_date", "sector").collect())
+        assert [line[1:] for line in lines] == [(MAY_8, "tidal-power"), (MAY_7, "a"), (MAY_7, "b")]
+        assert len({line.line_id for line in lines}) == 3
+        assert_same(site.table("quarantine/held_back_lines").select("sector"), [("a",), ("b",)])
+        assert_same(site.history("G0"), [("2024Q1", 1.0, None)])
+        assert site.logged("initial_load", "tic_name") == [("G0",)] * 2
+
+
 def test_imports_quarantine_what_they_reject(spark, awkward_tables, tmp_path):
     def table(name):
         return spark.read.parquet(f"{tmp_path}/{name}.parquet")

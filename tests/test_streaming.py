@@ -1,12 +1,15 @@
 """Streams that are stopped, broken off at the end of a batch, and fed late rows."""
 
+import shutil
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from quartermill.streaming import jobs
+from quartermill.streaming.replay import land_export
 from tests.awkward import table_text
-from tests.support import SQL, assert_matches_sql, assert_same, at, land, landed_rows
+from tests.support import SQL, assert_matches_sql, assert_same, at, data_files, land, landed_rows
 
 INPUTS = {
     jobs.stream_page_ingest: ["metric_pages"],
@@ -73,13 +76,16 @@ def test_a_newer_page_replaces_only_the_figures_it_shows(deliver):
     assert_same(figures.select("source", "value", "fetch_id"), expected)
 
 
-def test_a_single_file_is_read_in_several_batches_and_only_once(spark, sample_tables, tmp_path):
-    # What a start leaves behind that stops while it is cutting the file.
-    (tmp_path / "streams" / "ticker_master" / "backlog" / "ticker_snapshots.parquet").mkdir(parents=True)
-    for _ in range(2):
-        tickers = jobs.stream_ticker_master(spark, sample_tables, str(tmp_path))
-        assert len(list(tmp_path.glob("streams/*/progress/commits/[0-9]*"))) == jobs.BACKLOG_BATCHES
-    assert_matches_sql(tickers, sample_tables, SQL["stream_ticker_master"])
+def test_rows_of_a_replaced_export_arrive_in_several_batches(spark, tmp_path):
+    entries = [(at("2024-05-03"), "parse_logger", tic, "tic_load", "OK", None) for tic in "ABCDEF"]
+    for exported, batches_so_far in ((entries[:3], 3), (entries, 5)):
+        source = land(tmp_path / str(len(exported)), load_log=exported)
+        shutil.copy(f"{source}/load_log.parquet/0.parquet", tmp_path / "load_log.parquet")
+        landing = land_export(spark, str(tmp_path), "load_log", landing=f"{tmp_path}/landing")
+        assert jobs.stream_ticker_status(spark, landing, str(tmp_path)).count() == len(exported)
+        assert len(list(tmp_path.glob("streams/*/progress/commits/[0-9]*"))) == batches_so_far
+    with pytest.raises(NotADirectoryError):
+        jobs.stream_ticker_status(spark, str(tmp_path))
 
 
 @pytest.mark.parametrize("job", INPUTS)
@@ -96,6 +102,26 @@ def test_a_late_fetch_joins_two_sessions(deliver):
     assert_same(joined, [("A", at("2024-05-03 10:00"), at("2024-05-03 10:18"), 3, 1)])
 
 
+def test_a_session_crosses_midnight_and_other_days_are_not_rewritten(deliver, tmp_path):
+    deliver(jobs.stream_fetch_sessions, metric_pages=[fetch(1, "2024-05-01 12:00"), fetch(2, "2024-05-03 23:51")])
+    before = data_files(tmp_path)
+    sessions = deliver(jobs.stream_fetch_sessions, metric_pages=[fetch(3, "2024-05-04"), fetch(4, "2024-05-04 00:10")])
+    assert before < data_files(tmp_path)
+    expected = [(at("2024-05-01 12:00"), 1), (at("2024-05-03 23:51"), 2), (at("2024-05-04 00:10"), 1)]
+    assert_same(sessions.select("started_at", "n_fetches"), expected)
+
+
+def test_a_late_load_judges_only_its_own_watched_quarters(spark, deliver, tmp_path):
+    def load(number, tic, quarter, eps):
+        return (number, at(f"2024-04-0{number}"), tic, quarter, "Actual", quarter, eps, None)
+
+    first = [load(1, tic, quarter, eps) for tic in "ABC" for quarter, eps in (("2023Q4", 1.0), ("2024Q1", None))]
+    deliver(jobs.stream_release_alerts, estimate_history=first)
+    deliver(jobs.stream_release_alerts, estimate_history=[load(2, "A", "2023Q4", 1.0), load(2, "A", "2024Q1", 2.0)])
+    judged = spark.read.parquet(f"{tmp_path}/streams/release_alerts/releases")
+    assert_same(judged.where(judged.batch_id == 1).select("tic", "calendar_qrt"), [("A", "2024Q1")])
+
+
 def test_a_late_fetch_counts_in_hours_that_start_the_day_before(deliver):
     deliver(jobs.stream_fetch_health, metric_pages=[fetch(1, "2024-05-03 23:59"), fetch(2, "2024-05-05")])
     hours = deliver(jobs.stream_fetch_health, metric_pages=[fetch(3, "2024-05-04 00:20")])

@@ -3,11 +3,11 @@
 from pyspark.sql import functions as F
 
 from quartermill.plans.snapshots import merge_versions
-from tests.support import SQL, assert_matches_sql, assert_same, day, frame
+from tests.support import SQL, assert_matches_sql, assert_same, data_files, day, frame
 
 
 def versions(spark, store):
-    return spark.read.parquet(f"{store}/ticker_versions.parquet").dropna(subset="tic").drop("year")
+    return spark.read.parquet(f"{store}/ticker_versions.parquet").dropna(subset="tic").drop("closed_in")
 
 
 def test_late_and_repeated_days(spark, awkward_tables, tmp_path):
@@ -35,3 +35,14 @@ def test_a_corrected_day_closes_the_gap_it_had_opened(spark, tmp_path):
     assert_same(versions_after((first, "A"), (third, "A")), [("A", first, None, 2)])
     assert_same(versions_after((second, None)), [("A", first, second, 1), ("A", third, None, 1)])
     assert_same(versions_after((second, "A")), [("A", first, None, 3)])
+
+
+def test_a_new_day_leaves_earlier_months_alone(spark, tmp_path):
+    def merge(*dates):
+        lines = [(1, day(date), "A", None, None, f"sector of {date}", None) for date in dates]
+        merge_versions(frame(spark, lines, "ticker_snapshots"), str(tmp_path))
+        return data_files(tmp_path)
+
+    before, after = merge("2024-03-01", "2024-03-02", "2024-04-01"), merge("2024-05-01")
+    assert {file.parent.name for file, _ in before ^ after} == {"closed_in=2024-05", "closed_in=open"}
+    assert versions(spark, tmp_path).count() == 4
