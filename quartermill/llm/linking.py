@@ -1,4 +1,8 @@
-"""What the near-duplicate jobs share: splitting crowded groups into tiles, and connected components."""
+"""What the near-duplicate jobs share: splitting crowded groups into tiles, and connected components.
+
+Summaries are stored before they are joined back to their rows. Adaptive execution can split a hot key of
+such a join, which it cannot do when one side comes straight from an aggregation.
+"""
 
 from __future__ import annotations
 
@@ -42,6 +46,7 @@ def tiles_across_classes(members: DataFrame, block_weight: int) -> DataFrame:
             F.ceil(F.col("crowd_weight") / block_weight).alias("crowd_blocks"),
             F.ceil((F.col("total") - F.col("crowd_weight")) / block_weight).alias("other_blocks"),
         )
+        .checkpoint()
     )
     in_crowd = F.col("known_class").eqNullSafe(F.col("crowd_class"))
     crowd_blocks, other_blocks, draw = F.col("crowd_blocks"), F.col("other_blocks"), F.xxhash64("node")
@@ -97,7 +102,8 @@ def connected_components(links: DataFrame, links_per_step: int = 1_000_000) -> D
         if roles.groupBy("node").count().where(F.col("count") > 1).isEmpty():
             return links
 
-        parents = links.groupBy("node").agg(F.min("root").alias("parent"))
+        links.groupBy("node").agg(F.min("root").alias("parent")).write.parquet(f"{work}/parents-{step}")
+        parents = spark.read.schema("node long, parent long").parquet(f"{work}/parents-{step}")
         links = (
             links.join(parents, "node")
             .join(parents.toDF("root", "beyond"), "root", "left")

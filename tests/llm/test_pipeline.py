@@ -9,8 +9,9 @@ PASSAGE, ITEM = prose(1000, 55), prose(1001, 25)
 
 
 def write_tables(spark, folder, texts):
+    languages, sources = {3: None, 100: None}, {4: None}
     rows = [
-        (doc_id, text, None if doc_id == 3 else "aa", None if doc_id == 4 else "web", len(text or ""), "no", None)
+        (doc_id, text, languages.get(doc_id, "aa"), sources.get(doc_id, "web"), len(text or ""), "no", None)
         for doc_id, text in texts
     ]
     frame(spark, rows, COLUMNS).write.parquet(f"{folder}/documents.parquet")
