@@ -26,7 +26,10 @@ REPEAT_BYTES = 250
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents that name theirs, and drop those that fit none of them."""
+    """Learn the languages from the documents that name theirs, and drop those that fit none of them.
+
+    The labels are trusted: a foreign text that is labelled as a known language is learned as part of it.
+    """
     identifier = fit_language_identifier(docs)
     judged = identify_languages(docs.select("text", F.struct("*").alias("document")), identifier)
     return judged.where(~F.col("rejected")).select("document.*")
@@ -39,7 +42,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every occurrence of a long repeated string, and drop the documents of which no word is left."""
-    cut = remove_repeats(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest")), REPEAT_BYTES)
+    rest = F.struct("*").dropFields("text").alias("rest")
+    cut = remove_repeats(docs.select("doc_id", "text", rest), REPEAT_BYTES)
     text = F.col("remainder").cast("string")
     changed = {"text": text, "n_chars": F.length(text).cast("long")}
     return cut.where(text.rlike(r"\S")).select(
