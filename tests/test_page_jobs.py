@@ -176,7 +176,9 @@ def test_daily_cycle(spark, landing, expected_snapshots, as_metric_pages):
                     for (source, qrt, metric), value in page["figures"].items():
                         row = {"qrt": qrt, "by": "initial_load", "on": today}
                         loaded.setdefault(key_of(tic, label, source, qrt), row)[metric] = value
-                history |= {key: row for key, row in loaded.items() if history.get(key, {}).get("at", pages_at) <= pages_at}
+                for key, row in loaded.items():
+                    if history.get(key, {}).get("at", pages_at) <= pages_at:
+                        history[key] = row
             for page in release_pages:
                 if page["tic"] == tic and page["fetched_at"].date() == today:
                     for (source, qrt, metric), value in (page["figures"] or {}).items():
