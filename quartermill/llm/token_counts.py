@@ -14,6 +14,9 @@ from __future__ import annotations
 
 import itertools
 import os
+import re
+import sys
+from bisect import bisect_left
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -23,12 +26,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from quartermill.llm.batches import portions, python_rows, spread
 from quartermill.sources.scratch import new_store
 
 _WIDENING = 8
 _CHARACTERS_PER_CALL = 1 << 16
+_MEMO_BYTES = 1 << 26
+_SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
 
 
 class _JsonEncoder:
@@ -43,14 +49,37 @@ class _JsonEncoder:
         special = self._tokenizer.get_added_tokens_decoder().values()
         self.cut_reach = 4 + max((len(token.content) for token in special), default=0)
 
+        # A plain byte-level vocabulary always starts a word at a space that follows anything but white
+        # space. So a task needs to encode each distinct word of its ordinary texts only once.
+        splitter = self._tokenizer.pre_tokenizer
+        self._counts_by_word = (
+            self._tokenizer.normalizer is None
+            and isinstance(splitter, ByteLevel)
+            and (splitter.use_regex, splitter.add_prefix_space) == (True, False)
+            and not any(" " in token.content or token.rstrip for token in special)
+        )
+        self._memo: dict[str, int] = {}
+        self._memo_bytes = 0
+
     def count(self, texts: list[str]) -> list[int]:
+        if not self._counts_by_word:
+            return self._count_whole(texts)
+        if self._memo_bytes > _MEMO_BYTES:
+            self._memo, self._memo_bytes = {}, 0
+        later_words = [_SPACE_AFTER_WORD.split(text) for text in texts]
+        openings = self._count_whole([words.pop(0) for words in later_words])
+        new = list(set().union(*later_words).difference(self._memo))
+        self._memo.update(zip(new, self._count_whole([f" {word}" for word in new])))
+        self._memo_bytes += sum(map(sys.getsizeof, new))
+        return [opening + sum(map(self._memo.get, words)) for opening, words in zip(openings, later_words)]
+
+    def _count_whole(self, texts: list[str]) -> list[int]:
         return [len(tokens) for tokens in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, text: str) -> tuple[list[int], list[tuple[int, int]], list[int]]:
-        """The token ids, their offsets, and the tokens that start a word other than the first."""
+        """For each token its id, its offsets, and the number of its word."""
         tokens = self._tokenizer.encode(text, add_special_tokens=False)
-        words = tokens.word_ids
-        return tokens.ids, tokens.offsets, [at for at in range(1, len(words)) if words[at] != words[at - 1]]
+        return tokens.ids, tokens.offsets, tokens.word_ids
 
 
 class _PieceEncoder:
@@ -66,9 +95,9 @@ class _PieceEncoder:
 
     def encode(self, text: str) -> tuple[list[int], list[tuple[int, int]], list[int]]:
         tokens = self._processor.encode_as_offset_mapping(text)
-        neighbours = enumerate(itertools.pairwise(tokens["pieces"]), 1)
-        starts = [at for at, (before, piece) in neighbours if piece[0] == "▁" and before[-1] != "▁"]
-        return tokens["ids"], tokens["offsets"], starts
+        neighbours = itertools.pairwise(tokens["pieces"])
+        opens_word = (piece[0] == "▁" and before[-1] != "▁" for before, piece in neighbours)
+        return tokens["ids"], tokens["offsets"], list(itertools.accumulate(opens_word, initial=0))
 
 
 def _encoder(vocabulary: Broadcast) -> _JsonEncoder | _PieceEncoder:
@@ -89,20 +118,21 @@ def _spliced_counts(texts: DataFrame, vocabulary: Broadcast, stride: int, overla
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(vocabulary)
-        words = pa.map_(pa.string(), pa.int64())
+        edge = pa.map_(pa.string(), pa.int64())
         schema = pa.schema(
-            {"digest": pa.string(), "start": pa.int64(), "n": pa.int64(), "head": words, "tail": words}
+            {"digest": pa.string(), "start": pa.int64(), "n": pa.int64(), "head": edge, "tail": edge}
         )
         for digest, start, chunk in python_rows(batches, "digest", "start", "chunk"):
-            ids, offsets, word_starts = encoder.encode(chunk)
+            ids, offsets, words = encoder.encode(chunk)
             row = {"digest": digest, "start": start, "n": len(ids)}
             # Every word inside an overlap, named by its place and tokens, with the tokens before it.
             for side, zone in (("head", 0), ("tail", stride)):
-                low, high = zone + encoder.cut_reach, zone + overlap - encoder.cut_reach
+                low = bisect_left(offsets, (zone + encoder.cut_reach,), lo=1)
+                high = bisect_left(offsets, (zone + overlap - encoder.cut_reach,))
+                word_starts = [at for at in range(low, high) if words[at] != words[at - 1]]
                 row[side] = {
                     f"{offsets[first][0] - zone}-{offsets[after][0] - zone}{ids[first:after]}": first
                     for first, after in itertools.pairwise(word_starts)
-                    if low <= offsets[first][0] < offsets[after][0] <= high
                 }
             yield pa.RecordBatch.from_pylist([row], schema)
 

@@ -32,13 +32,15 @@ def counter_for(name):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_spliced_counts_equal_whole_encodings(spark, name):
     draw = random.Random(0)
-    pieces = [" ", "   ", "\n\n", "'ll", "'", "the", " word", "12345", "!?", "😀", "é", "é", "漢字", "<|endoftext|>"]
+    pieces = [" ", "   ", "\n\n", "\u00a0", "\x1c", "'ll", "'", "the", " word", "12345", "!?"]
+    pieces += ["😀", "é", "é", "漢字", "<|endoftext|>"]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(300))) for _ in range(150)]
     # These have no word start in their first overlaps, which must be widened.
     texts += ["x" * 3000, f"a b{' ' * 700}c d", f"{prose(0, 50)} {'ab' * 200} {prose(1, 50)}"]
     path, count = counter_for(name)
-    found = count_tokens(numbered(spark, texts), path, chunk_size=100, overlap=60)
-    assert_same(found.drop("text"), [(number, count(text)) for number, text in enumerate(texts)])
+    for chunk_size in (100, 10_000):
+        found = count_tokens(numbered(spark, texts), path, chunk_size, overlap=60)
+        assert_same(found.drop("text"), [(number, count(text)) for number, text in enumerate(texts)])
 
 
 def test_token_counts_of_odd_rows(spark):

@@ -60,7 +60,11 @@ def test_verdicts_at_the_boundaries(spark):
 def test_the_join_equals_replaying_the_entries(spark):
     draw = random.Random(0)
     patterns = ["example", "a.example", "a.example/x", "a.example/x/y", "b.a.example"]
-    covering = {"a.example/x/y/z": patterns[:4], "b.a.example/x": patterns[:3] + patterns[4:], "c.example": patterns[:1]}
+    covering = {
+        "a.example/x/y/z": patterns[:4],
+        "b.a.example/x": patterns[:3] + patterns[4:],
+        "c.example": patterns[:1],
+    }
     dates = [MARCH + dt.timedelta(days=number) for number in range(40)]
     entries = [tuple(map(draw.choice, ("pq", patterns, [*ACTIONS, "remove"], dates))) for _ in range(150)]
 
