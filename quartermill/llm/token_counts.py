@@ -202,10 +202,9 @@ def document_token_counts(
     The vocabulary is by default ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
     """
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    # The size is taken first, so that no text has to travel with its row to meet its count.
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", n_bytes.alias("n_bytes"))
     return count_tokens(documents, tokenizer_file).select(
-        "doc_id",
-        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        "n_tokens",
-        (F.col("n_tokens") > limit).alias("over_limit"),
+        "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")
     )
