@@ -12,10 +12,18 @@ Item = TypeVar("Item")
 
 # Rows turned into Python objects at a time. A whole Arrow batch of texts would take several times its size.
 _ROWS_AT_ONCE = 256
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal out an input that has too few partitions to occupy the cores. A large one is not shuffled."""
+    """Make texts ready for Python tasks: on all cores, and in small batches.
+
+    Only an input with too few partitions is shuffled. A worker keeps several times the memory of its largest
+    Arrow batch, outside the executor's heap, so a session with Spark's default batch size gets a smaller one.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, "8m")
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 

@@ -103,7 +103,7 @@ def _cliques(vectors: DataFrame, oversized: DataFrame, threshold: float) -> Data
         pairs = (_unit(np.array([first.values, second.values])) for first, second in zip(own, centre))
         return pa.array([bool(first @ second >= half_angle_cosine) for first, second in pairs], pa.bool_())
 
-    centres = oversized.groupBy("group").agg(F.min_by("node", F.xxhash64("node")).alias("centre")).checkpoint()
+    centres = oversized.groupBy("group").agg(F.min_by("node", F.xxhash64("node")).alias("centre")).hint("rebalance")
     members = (
         oversized.join(centres, "group")
         .select("node", "centre")
@@ -116,7 +116,7 @@ def _cliques(vectors: DataFrame, oversized: DataFrame, threshold: float) -> Data
         .checkpoint()
     )
     sizes = members.groupBy("centre").agg((F.count("*") - 1).alias("n_links"), F.min("node").alias("root"))
-    return members.join(sizes.checkpoint(), "centre").drop("centre")
+    return members.join(sizes.hint("rebalance"), "centre").drop("centre")
 
 
 def _compare_tiles(tiles: DataFrame, threshold: float) -> DataFrame:

@@ -142,6 +142,12 @@ def _best_language(spark: SparkSession, models: dict[str, CharacterModel], order
     return best_language.asNondeterministic()("text")
 
 
+def _of_language(values: dict[str, float], lang: str) -> Column:
+    """The value that belongs to the language in the column ``lang``, or null."""
+    entries = F.create_map(*(F.lit(part) for entry in values.items() for part in entry))
+    return F.try_element_at(entries.cast("map<string,double>"), lang)
+
+
 def _count_ngrams(labelled: DataFrame, order: int) -> DataFrame:
     """How often each ``gram`` of the highest order occurs, per ``lang`` and ``calibrates``."""
 
@@ -170,7 +176,7 @@ def _count_ngrams(labelled: DataFrame, order: int) -> DataFrame:
 
 def _kneser_ney(counts: DataFrame, order: int, discount: float, max_grams: int) -> dict[str, CharacterModel]:
     """Smooth the counts. Below the highest order, a gram counts once for each character seen before it."""
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total")).checkpoint()
+    totals = dict(counts.groupBy("lang").agg(F.sum("n")).collect())
     grams = (
         counts.withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(order))))
         .groupBy("lang", F.right("gram", "length").alias("ending"), F.right("gram", F.col("length") + 1))
@@ -182,10 +188,9 @@ def _kneser_ney(counts: DataFrame, order: int, discount: float, max_grams: int)
     same_context = Window.partitionBy("lang", F.left("gram", F.length("gram") - 1))
     # No more than k grams of one order can each make up a k-th of a language, which bounds what is
     # collected. The probability of the rarer ones stays with their context's backoff weight.
-    is_frequent = F.col("n") / F.col("total") >= totals.count() / max_grams
+    is_frequent = F.col("n") / _of_language(totals, "lang") >= len(totals) / max_grams
     kept = (
         grams.withColumn("probability", (weight - discount) / F.sum(weight).over(same_context))
-        .join(totals, "lang")
         .where(is_frequent)
         .select("lang", "gram", "probability")
         .toArrow()
@@ -227,16 +232,16 @@ def fit_language_identifier(
         .select("best.*")
         .checkpoint()
     )
-    usual = held_out.groupBy("lang").agg(F.round(F.avg("bits"), 4).alias("usual")).checkpoint()
-    excess = (F.col("bits") - F.col("usual")) / F.sqrt(1 + _STEADY_LENGTH / F.col("length"))
-    histogram = held_out.join(usual, "lang").groupBy(F.ceil(excess * 100) / 100).count().collect()
+    usual_bits = dict(held_out.groupBy("lang").agg(F.round(F.avg("bits"), 4)).collect())
+    excess = (F.col("bits") - _of_language(usual_bits, "lang")) / F.sqrt(1 + _STEADY_LENGTH / F.col("length"))
+    histogram = held_out.select((F.ceil(excess * 100) / 100).alias("level")).groupBy("level").count().collect()
 
     tolerance, may_go = min_tolerance, rejection_rate * sum(texts for _, texts in histogram)
     for level, texts in sorted(histogram, reverse=True):
         if (may_go := may_go - texts) < 0:
             tolerance = max(tolerance, level)
             break
-    return LanguageIdentifier(order, models, dict(usual.collect()), tolerance)
+    return LanguageIdentifier(order, models, usual_bits, tolerance)
 
 
 def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
@@ -247,8 +252,7 @@ def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) ->
     rejected as ``und`` with score 0, and so is every text if no language was learned.
     """
     best = _best_language(documents.sparkSession, identifier.models, identifier.order)
-    usual_bits = F.create_map(*(F.lit(part) for entry in identifier.usual_bits.items() for part in entry))
-    usual = F.try_element_at(usual_bits.cast("map<string,double>"), "best.lang")
+    usual = _of_language(identifier.usual_bits, "best.lang")
     limit = usual + identifier.tolerance * F.sqrt(1 + _STEADY_LENGTH / F.col("best.length"))
     added = {
         "lang_pred": F.coalesce("best.lang", F.lit(UNDETERMINED)),

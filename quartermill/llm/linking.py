@@ -1,8 +1,4 @@
-"""What the near-duplicate jobs share: splitting crowded groups into tiles, and connected components.
-
-Summaries are stored before they are joined back to their rows. Adaptive execution can split a hot key of
-such a join, which it cannot do when one side comes straight from an aggregation.
-"""
+"""What the near-duplicate jobs share: splitting crowded groups into tiles, and connected components."""
 
 from __future__ import annotations
 
@@ -46,7 +42,7 @@ def tiles_across_classes(members: DataFrame, block_weight: int) -> DataFrame:
             F.ceil(F.col("crowd_weight") / block_weight).alias("crowd_blocks"),
             F.ceil((F.col("total") - F.col("crowd_weight")) / block_weight).alias("other_blocks"),
         )
-        .checkpoint()
+        .hint("rebalance")
     )
     in_crowd = F.col("known_class").eqNullSafe(F.col("crowd_class"))
     crowd_blocks, other_blocks, draw = F.col("crowd_blocks"), F.col("other_blocks"), F.xxhash64("node")
@@ -76,25 +72,26 @@ def smallest_reachable(count: int, first: np.ndarray, second: np.ndarray) -> np.
     return root
 
 
-def connected_components(links: DataFrame, links_per_step: int = 1_000_000) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
     """Turn links ``(node, root)``, given in either direction, into each node's smallest reachable ``root``.
 
-    The smallest node of a component has no row. In each round the tasks first contract what they hold,
-    ``links_per_step`` at a time. Then every node is hooked to its smallest neighbour and paths are halved,
-    so the rounds grow with the logarithm of the longest chain. No step gathers the neighbours of a node.
+    The smallest node of a component has no row. In each step the tasks first contract what they hold,
+    about ``links_per_task`` each. Then every node is hooked to its smallest neighbour and paths are halved,
+    so the steps grow with the logarithm of the longest chain. None gathers the neighbours of a node.
     """
     spark = links.sparkSession
     work = new_store(spark)
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for held in portions(batches, len, links_per_step):
+        for held in portions(batches, len, links_per_task):
             ends = [batch[side].to_numpy() for side in ("node", "root") for batch in held]
             nodes, numbered = np.unique(np.concatenate(ends), return_inverse=True)
             roots = nodes[smallest_reachable(len(nodes), *numbered.reshape(2, -1))]
             yield pa.record_batch({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
 
+    links = links.distinct()
     for step in itertools.count():
-        links.distinct().mapInArrow(contract, LINKS).write.parquet(f"{work}/links-{step}")
+        links.mapInArrow(contract, LINKS).write.parquet(f"{work}/links-{step}")
         links = spark.read.schema(LINKS).parquet(f"{work}/links-{step}")
 
         # The links are stars once no node has two roots, and no root has a root of its own.
@@ -102,8 +99,7 @@ def connected_components(links: DataFrame, links_per_step: int = 1_000_000) -> D
         if roles.groupBy("node").count().where(F.col("count") > 1).isEmpty():
             return links
 
-        links.groupBy("node").agg(F.min("root").alias("parent")).write.parquet(f"{work}/parents-{step}")
-        parents = spark.read.schema("node long, parent long").parquet(f"{work}/parents-{step}")
+        parents = links.groupBy("node").agg(F.min("root").alias("parent")).hint("rebalance")
         links = (
             links.join(parents, "node")
             .join(parents.toDF("root", "beyond"), "root", "left")
@@ -112,4 +108,6 @@ def connected_components(links: DataFrame, links_per_step: int = 1_000_000) -> D
                 F.coalesce("beyond", "root"),
             )
             .toDF("node", "root")
+            .distinct()
+            .coalesce(links.count() // links_per_task + 1)
         )

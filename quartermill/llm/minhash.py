@@ -136,7 +136,7 @@ def _neighbourhoods(distinct_sets: DataFrame, similarity: Similarity) -> DataFra
         banded.groupBy("bucket")
         .agg(F.min("node").alias("group"), F.max("node").alias("last"))
         .where(F.col("group") < F.col("last"))
-        .checkpoint()
+        .hint("rebalance")
     )
     return banded.join(shared, "bucket").groupBy("group", "node").agg(F.collect_list("band").alias("bands"))
 
@@ -252,7 +252,7 @@ def near_duplicate_groups(
         .select("node", "n_shingles", "signature", "text")
         .checkpoint()
     )
-    groups = members.groupBy("group").agg(F.ceil(F.sum("weight") / block_bytes).alias("blocks")).checkpoint()
+    groups = members.groupBy("group").agg(F.ceil(F.sum("weight") / block_bytes).alias("blocks")).hint("rebalance")
 
     # In a split neighbourhood each document lies in two blocks, which ties the blocks together.
     two_blocks = F.array(*(F.pmod(F.xxhash64("group", "node", F.lit(draw)), "blocks") for draw in (1, 2)))
@@ -263,13 +263,13 @@ def near_duplicate_groups(
     )
     components = connected_components(_link_tiles(blocks.join(candidates, "node"), similarity))
 
-    crowded = (
-        members.join(groups.where(F.col("blocks") > 1), "group", "left_semi")
-        .join(components, "node", "left")
-        .withColumn("known_class", F.coalesce("root", "node"))
-        .checkpoint()
-    )
-    if not crowded.isEmpty():
+    split_groups = groups.where(F.col("blocks") > 1)
+    if not split_groups.isEmpty():
+        crowded = (
+            members.join(split_groups, "group", "left_semi")
+            .join(components, "node", "left")
+            .withColumn("known_class", F.coalesce("root", "node"))
+        )
         loners = _loners(candidates.join(crowded, "node", "left_semi"), similarity)
         tiles = tiles_across_classes(crowded.join(loners, "node", "left_anti").checkpoint(), block_bytes)
         late_links = _link_tiles(tiles.join(candidates, "node"), similarity)

@@ -16,6 +16,7 @@ from fractions import Fraction
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -105,8 +106,14 @@ def plan_mix(
     targets = capped_targets([weights.get(name, 0) for name in names], caps, volume * sum(totals.values()))
     blocks = sainte_lague(targets, round(sum(targets) / block_tokens), [cap // block_tokens for cap in caps])
     sources = spark.createDataFrame(
-        pd.DataFrame({"name": names, "size": map(totals.get, names), "target": targets, "blocks": blocks}),
-        "name string, source_size long, target double, source_blocks long",
+        pa.table(
+            {
+                "name": pa.array(names, pa.string()),
+                "source_size": pa.array([totals[name] for name in names], pa.int64()),
+                "target": pa.array(targets, pa.float64()),
+                "source_blocks": blocks,
+            }
+        )
     )
 
     # A large source has as many shards as it needs, so none of the windows below grows with the corpus.

@@ -188,7 +188,7 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, gram: int, anchor_bytes: i
         places.groupBy("anchor")
         .agg(F.sum(F.col("copies") + F.col("may_repeat").cast("int")).alias("uses"))
         .where(F.col("uses") > 1)
-        .checkpoint()
+        .hint("rebalance")
     )
     places.join(shared_anchors, "anchor", "left_semi").write.parquet(f"{work}/suspects")
     suspects = spark.read.parquet(f"{work}/suspects")
@@ -203,7 +203,7 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, gram: int, anchor_bytes: i
         kinds.groupBy("anchor")
         .agg((F.sum(F.col("length") * F.col("copies")) > anchor_bytes).alias("crowded"))
         .where(F.col("crowded") & F.lit(gram < min_bytes))
-        .checkpoint()
+        .hint("rebalance")
     )
     wanted = (
         kinds.join(crowded_anchors, "anchor", "left")
@@ -223,8 +223,8 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, gram: int, anchor_bytes: i
     segments = spark.read.parquet(f"{work}/segments")
 
     marks = _mark_segments(segments.where(F.col("crowded").isNull()), min_bytes)
-    if not crowded_anchors.isEmpty():
-        crowded = segments.where(F.col("crowded")).select(F.col("digest").alias("key"), "copies", "data")
+    crowded = segments.where(F.col("crowded")).select(F.col("digest").alias("key"), "copies", "data")
+    if not crowded.isEmpty():
         longer_gram = min_bytes - (min_bytes - gram) // 6
         finer_marks = _repeated_spans(crowded, min_bytes, longer_gram, anchor_bytes)
         marks = marks.unionByName(finer_marks.withColumnRenamed("key", "digest"))

@@ -57,7 +57,7 @@ def test_components_of_a_long_chain_and_a_large_star(spark, unmerged_partitions)
     chain = random.Random(0).sample(range(-200, 200), 400)
     links = [*itertools.pairwise(chain), *((2**62, 1000 + leaf) for leaf in range(500)), (900, 900)]
     expected = [(node, -200) for node in chain] + [(node, 1000) for node in [2**62, *range(1000, 1500)]]
-    found = connected_components(frame(spark, links, LINKS))
+    found = connected_components(frame(spark, links, LINKS), links_per_task=100)
     assert_same(found, [(node, root) for node, root in expected if node != root])
 
 
