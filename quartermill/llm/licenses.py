@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from quartermill.llm.batches import spread
 from quartermill.sources.scratch import ensure_checkpoint_dir
 
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD = r"[a-zA-Z0-9\x80-\x{10FFFF}]+"
 
 TEMPLATES = "label string, text string, min_coverage double"
 
