@@ -25,7 +25,10 @@ def spread(rows: DataFrame) -> DataFrame:
     if settings.get(_BATCH_BYTES_SETTING, None) is None:
         settings.set(_BATCH_BYTES_SETTING, "8m")
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    # Counting partitions runs every shuffle that leads up to the rows, so the files are counted first.
+    if len(rows.inputFiles()) >= cores or rows.rdd.getNumPartitions() >= cores:
+        return rows
+    return rows.repartition(cores)
 
 
 def python_rows(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[tuple]:

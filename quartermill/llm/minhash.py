@@ -247,8 +247,7 @@ def near_duplicate_groups(
     members = spark.read.parquet(f"{work}/members")
     candidates = (
         distinct_sets.join(members, "node", "left_semi")
-        .join(texts, ["node", "text_hash"])
-        .dropDuplicates(["node", "text_hash"])
+        .join(texts.dropDuplicates(["node", "text_hash"]), ["node", "text_hash"])
         .select("node", "n_shingles", "signature", "text")
         .checkpoint()
     )
@@ -291,11 +290,12 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """One row, with all its columns, of the document that ``near_duplicate_groups`` keeps of each group."""
     kept = near_duplicate_groups(documents, similarity).where(F.col("kept")).select("doc_id")
     by_text = Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text"))
+    # The choice comes before the join, so each task sends on only one row of an id, however often it repeats.
     return (
         documents.select("doc_id", F.struct("*").alias("row"))
-        .join(kept, "doc_id", "left_semi")
         .withColumn("choice", F.row_number().over(by_text))
         .where(F.col("choice") == 1)
+        .join(kept, "doc_id")
         .select("row.*")
     )
 

@@ -80,17 +80,18 @@ def plan_mix(
     The result has a row per document: ``doc_id``, ``source``, ``shard``, ``size``, ``source_size``, the
     source's ``target``, and ``taken`` tokens from ``first_token`` on, going round again at the text's end.
     It depends only on the rows and the seed. A null or empty text has size 0, and a null source is a source.
-    Rows without ``doc_id`` are left out, and of rows that share one the longest counts. Other columns are
-    ignored.
+    Rows without ``doc_id`` are left out. Of rows that share one the longest counts, and ``text_hash`` tells
+    which that is. Other columns are ignored.
     """
     if any(weight < 0 for weight in (weights.values() if isinstance(weights, Mapping) else weights)):
         raise ValueError("weights must not be negative")
     spark = documents.sparkSession
     stored = f"{new_store(spark)}/sizes"
     size = F.coalesce(F.regexp_count("text", F.lit(TOKEN)), F.lit(0)).cast("long")
+    text_hash = F.xxhash64("text").alias("text_hash")
     (
         spread(documents.select("doc_id", "source", "text").where(F.col("doc_id").isNotNull()))
-        .select("doc_id", F.struct(size.alias("size"), "source").alias("document"))
+        .select("doc_id", F.struct(size.alias("size"), "source", text_hash).alias("document"))
         .groupBy("doc_id")
         .agg(F.max("document").alias("document"))
         .select("doc_id", "document.*")
@@ -154,6 +155,7 @@ def plan_mix(
     return placed.select(
         "doc_id",
         "source",
+        "text_hash",
         "place.shard",
         "size",
         "source_size",
@@ -169,23 +171,19 @@ def mixed_texts(documents: DataFrame, plan: DataFrame) -> DataFrame:
     ``text`` is cut to the part taken, and the other columns are those of the document. ``shard``, ``epoch``
     (the passes count from 0) and ``n_tokens`` are added, and replace columns of these names.
     """
-    rows = documents.drop("shard", "epoch", "n_tokens").select("doc_id", F.struct("*").alias("row"))
-    tokens = F.regexp_extract_all("row.text", F.lit(rf"{TOKEN}\s*"), 0)
-    same_id = Window.partitionBy("doc_id")
-    # Tokens are counted again only to tell apart rows that share an id.
-    length = F.when(F.col("n_rows") > 1, F.size(tokens))
-    longest_first = same_id.orderBy(length.desc(), F.col("row.source").desc(), "row.text")
+    # Repeated rows shrink to one inside each task, and different texts of one id go to different tasks.
+    key = F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash")).alias("key")
+    rows = documents.drop("shard", "epoch", "n_tokens").select(key, F.struct("*").alias("row")).dropDuplicates(["key"])
+    wanted = plan.where(F.col("taken") > 0).withColumn("key", F.struct("doc_id", "source", "text_hash"))
 
     size, end = F.col("size"), F.col("first_token") + F.col("taken")
     passes = (
-        rows.join(plan.where(F.col("taken") > 0), "doc_id")
-        .withColumn("n_rows", F.count("*").over(same_id))
-        .withColumn("choice", F.row_number().over(longest_first))
-        .where(F.col("choice") == 1)
+        rows.join(wanted, "key")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.floor((end - 1) / size))))
         .withColumn("skipped", F.when(F.col("epoch") == 0, F.col("first_token")).otherwise(0))
         .withColumn("n_tokens", F.least(end - F.col("epoch") * size, size) - F.col("skipped"))
     )
+    tokens = F.regexp_extract_all("row.text", F.lit(rf"{TOKEN}\s*"), 0)
     part = F.array_join(F.slice(tokens, F.col("skipped") + 1, "n_tokens"), "")
     text = F.when(F.col("n_tokens") == size, F.col("row.text")).otherwise(part)
     return passes.withColumn("row", F.col("row").withField("text", text)).select(
