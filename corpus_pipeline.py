@@ -2,7 +2,7 @@
 
 A stage takes the documents that its predecessor kept, and the folder of the input tables. All but the
 last return the columns that they were given. Each result is written to the shared folder and read back,
-so a lost executor costs a part of one stage at most.
+so a lost executor costs a part of one stage at most, and a run that was stopped can go on where it was.
 
 Odd rows have a defined fate. Documents with a null or empty text go in the first stage, and those without
 a ``doc_id`` in the second, which also leaves one row of each ``doc_id``. Nulls in other columns and extra
@@ -11,6 +11,9 @@ columns are carried along, and an empty table gives an empty mix.
 
 from __future__ import annotations
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +27,8 @@ from quartermill.sources.scratch import new_store
 # Fifty short words. Shorter repeats are stock phrases and navigation lines rather than copied passages.
 REPEAT_BYTES = 250
 
+PROGRESS = "step int, stage string, input string, output string, n_rows long"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents that name theirs, and drop those that fit none of them.
@@ -73,11 +78,46 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` of ``sf_dir``, and return the mix."""
-    store = new_store(spark)
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{store}/{name}")
-        docs = spark.read.parquet(f"{store}/{name}")
-    return docs
+def run(spark: SparkSession, sf_dir: str, store: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents`` of ``sf_dir``, and return the mix.
+
+    A stage enters the table ``progress`` of the ``store`` once its result is complete. Started again on the
+    same store, the run skips those stages, so give it a new one when the input tables have changed. Every
+    attempt writes to a folder of its own, and what a stopped one left behind is never read.
+    """
+    store = store or new_store(spark)
+    spark.createDataFrame([], PROGRESS).limit(0).write.mode("ignore").parquet(f"{store}/progress")
+    finished = {(row.stage, row.input): row.output for row in spark.read.parquet(f"{store}/progress").collect()}
+
+    path = f"{sf_dir}/documents.parquet"
+    for step, (name, stage) in enumerate(STAGES, start=1):
+        output = finished.get((name, path))
+        if output is None:
+            output = f"{store}/{name}-{uuid.uuid4().hex}"
+            stage(spark, spark.read.parquet(path), sf_dir).write.parquet(output)
+            entry = spark.read.parquet(output).agg(
+                F.lit(step).alias("step"),
+                F.lit(name).alias("stage"),
+                F.lit(path).alias("input"),
+                F.lit(output).alias("output"),
+                F.count("*").alias("n_rows"),
+            )
+            entry.write.mode("append").parquet(f"{store}/progress")
+        path = output
+    return spark.read.parquet(path)
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage kept and where they lie."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("store", help="the shared folder for the results; name it again to resume")
+    options = parser.parse_args(arguments)
+
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    run(spark, options.tables, options.store)
+    spark.read.parquet(f"{options.store}/progress").drop("input").orderBy("step").show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()

@@ -287,9 +287,12 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row, with all its columns, of the document that ``near_duplicate_groups`` keeps of each group."""
+    """One row, with all its columns, of the document that ``near_duplicate_groups`` keeps of each group.
+
+    Of rows equal in ``doc_id`` and ``text``, the one stays whose other columns sort first as JSON.
+    """
     kept = near_duplicate_groups(documents, similarity).where(F.col("kept")).select("doc_id")
-    by_text = Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text"))
+    by_text = Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text"), F.to_json(F.col("row").dropFields("text")))
     # The choice comes before the join, so each task sends on only one row of an id, however often it repeats.
     return (
         documents.select("doc_id", F.struct("*").alias("row"))

@@ -169,11 +169,17 @@ def mixed_texts(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """The mix that ``plan_mix`` planned: a row for each time that it passes through a document.
 
     ``text`` is cut to the part taken, and the other columns are those of the document. ``shard``, ``epoch``
-    (the passes count from 0) and ``n_tokens`` are added, and replace columns of these names.
+    (the passes count from 0) and ``n_tokens`` are added, and replace columns of these names. Of rows equal in
+    ``doc_id``, ``source`` and ``text``, the one is taken whose other columns sort first as JSON.
     """
     # Repeated rows shrink to one inside each task, and different texts of one id go to different tasks.
     key = F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash")).alias("key")
-    rows = documents.drop("shard", "epoch", "n_tokens").select(key, F.struct("*").alias("row")).dropDuplicates(["key"])
+    rows = (
+        documents.drop("shard", "epoch", "n_tokens")
+        .select(key, F.struct("*").alias("row"))
+        .groupBy("key")
+        .agg(F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row"))
+    )
     wanted = plan.where(F.col("taken") > 0).withColumn("key", F.struct("doc_id", "source", "text_hash"))
 
     size, end = F.col("size"), F.col("first_token") + F.col("taken")

@@ -1,8 +1,12 @@
 """The pipeline on a made-up corpus with one planted case for each stage, and with odd rows."""
 
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.corpus import prose
-from tests.support import frame
+from tests.support import assert_same, frame
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, rejected string, kept int"
 PASSAGE, ITEM = prose(1000, 55), prose(1001, 25)
@@ -51,3 +55,27 @@ def test_each_stage_removes_its_case_and_nothing_else(spark, tmp_path):
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_stopped_run_goes_on_with_the_stage_that_failed(spark, tmp_path, monkeypatch, capsys):
+    write_tables(spark, tmp_path, [(number, prose(number, 5)) for number in range(4)])
+    store, started = f"{tmp_path}/store", []
+
+    def drop_first(spark, docs, sf_dir):
+        started.append("first")
+        return docs.where(F.col("doc_id") > 0)
+
+    def fail_once_while_writing(spark, docs, sf_dir):
+        started.append("second")
+        at_last_row = F.raise_error("stopped for the test") if started.count("second") == 1 else F.lit(False)
+        return docs.where(F.when(F.col("doc_id") == 3, at_last_row).otherwise(True))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", drop_first), ("second", fail_once_while_writing)])
+    with pytest.raises(PySparkException, match="stopped for the test"):
+        corpus_pipeline.run(spark, str(tmp_path), store)
+    assert_same(corpus_pipeline.run(spark, str(tmp_path), store).select("doc_id"), [(1,), (2,)])
+    corpus_pipeline.main([str(tmp_path), store])
+
+    assert started == ["first", "second", "second"]
+    assert_same(spark.read.parquet(f"{store}/progress").select("stage", "n_rows"), [("first", 3), ("second", 2)])
+    assert f"{store}/second-" in capsys.readouterr().out

@@ -53,6 +53,15 @@ def test_the_mix_takes_the_very_row_that_was_planned(spark):
     assert_same(mix.select("doc_id", "text", "source"), [(1, text, "web")])
 
 
+@pytest.mark.parametrize("languages", [("aa", "bb"), ("bb", "aa")])
+def test_the_order_of_tied_rows_does_not_decide_which_stays(spark, languages):
+    rows = [(1, prose(0, WORDS), "web", lang, {"seen": lang}) for lang in languages]
+    documents = frame(spark, rows, f"{DOCUMENTS}, source string, lang string, row map<string,string>").coalesce(1)
+    mix = mixed_texts(documents, plan_mix(documents, volume=1, block_tokens=WORDS))
+    assert_same(mix.select("lang", "row.seen"), [("aa", "aa")])
+    assert_same(drop_near_duplicates(documents).select("lang", "row.seen"), [("aa", "aa")])
+
+
 def test_spreading_a_corpus_of_many_files_runs_no_job(spark, tmp_path):
     context = spark.sparkContext
     texts = numbered(spark, [prose(number, 5) for number in range(context.defaultParallelism)])
