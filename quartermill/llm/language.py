@@ -5,19 +5,26 @@ Spark counts the character n-grams of all labelled text and derives the smoothed
 A text gets the language under which it has the lowest cross-entropy per character. It is *rejected* if
 even that is higher than held-out texts of the language have, as for an unknown language or for noise.
 
+Every counted n-gram stays in the model. It is written as *patterns*, such as ``*the`` for an n-gram and
+``*th*`` for its context, so that a character costs the sum of the bits of the patterns that it matches.
+A sum can be taken in parts: models too large for one broadcast are applied shard by shard, to the same result.
+
 Models see a text in lower case, with every run of characters other than letters as one blank.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +35,8 @@ UNDETERMINED = "und"
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BLANK = ord(" ")
+# Stands for any character in a pattern. It is no letter, so no n-gram contains it.
+_ANY = "*"
 # About the number of letters in Unicode. The lowest order is interpolated with an even share of them.
 _ALPHABET = 1 << 17
 _CHARACTERS_AT_ONCE = 1 << 20
@@ -38,7 +47,7 @@ _STEADY_LENGTH = 500
 
 
 def _hash_columns(grams: np.ndarray) -> np.ndarray:
-    """The hash of each row of code points. It tells grams of different lengths apart."""
+    """The hash of each row of code points."""
     hashes = np.ones(len(grams), np.uint64)
     for column in grams.T:
         hashes += column
@@ -46,48 +55,55 @@ def _hash_columns(grams: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _look_up(hashes: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
-    at = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
-    return np.where(hashes[at] == wanted, values[at], default)
-
-
 @dataclass(frozen=True)
 class CharacterModel:
-    """One language: the discounted probability of each n-gram, and the weight that each context leaves."""
+    """The patterns of one language in one shard: their sorted hashes, and the bits that each adds."""
 
-    gram_hashes: np.ndarray
-    probabilities: np.ndarray
-    context_hashes: np.ndarray
-    backoff_weights: np.ndarray
+    hashes: np.ndarray
+    bits: np.ndarray
 
     @classmethod
-    def from_grams(cls, grams: pd.DataFrame) -> CharacterModel:
-        """Build the arrays from the columns ``gram`` and ``probability``."""
-        own, contexts = np.empty((2, len(grams)), np.uint64)
-        for length, rows in grams.groupby(grams["gram"].str.len()).indices.items():
-            points = grams["gram"].to_numpy()[rows].astype(f"U{length}").view(np.uint32).reshape(-1, length)
-            own[rows], contexts[rows] = _hash_columns(points), _hash_columns(points[:, :-1])
-        order = np.argsort(own)
-        probabilities = grams["probability"].to_numpy()[order]
-        context_hashes, context_of = np.unique(contexts[order], return_inverse=True)
-        return cls(own[order], probabilities, context_hashes, 1 - np.bincount(context_of, probabilities))
-
-    def probability(self, grams: np.ndarray) -> np.ndarray:
-        """The probability of the last code point of each row after the others, interpolated order by order."""
-        probability = np.full(len(grams), 1 / _ALPHABET)
-        for length in range(1, grams.shape[1] + 1):
-            gram, context = _hash_columns(grams[:, -length:]), _hash_columns(grams[:, -length:-1])
-            probability *= _look_up(self.context_hashes, self.backoff_weights, context, 1)
-            probability += _look_up(self.gram_hashes, self.probabilities, gram, 0)
-        return probability
+    def from_patterns(cls, patterns: pd.DataFrame, order: int) -> CharacterModel:
+        """Build the arrays from the columns ``pattern`` and ``bits``."""
+        points = patterns["pattern"].to_numpy().astype(f"U{order}").view(np.uint32).reshape(-1, order)
+        hashes = _hash_columns(points)
+        ascending = np.argsort(hashes)
+        return cls(hashes[ascending], patterns["bits"].to_numpy()[ascending])
+
+    def bits_of(self, wanted: np.ndarray) -> np.ndarray:
+        """The bits of each wanted hash. A pattern that is not here adds none."""
+        at = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == wanted, self.bits[at], 0)
+
+
+def gram_costs(grams: np.ndarray, models: Iterable[CharacterModel]) -> list[np.ndarray]:
+    """Under each model, the bits of all the patterns that each row of code points matches."""
+    contexts = grams.copy()
+    contexts[:, -1] = ord(_ANY)
+    hashes = []
+    for patterns in (grams.copy(), contexts):
+        for place in range(grams.shape[1]):
+            hashes.append(_hash_columns(patterns))
+            patterns[:, place] = ord(_ANY)
+    # Searching distinct hashes in ascending order stays in the cache even when a model is large.
+    pattern_of, wanted = pd.factorize(np.concatenate(hashes), sort=True)
+    return [model.bits_of(wanted)[pattern_of].reshape(len(hashes), -1).sum(0) for model in models]
 
 
 @dataclass(frozen=True)
-class LanguageIdentifier:
-    """The models by language, the usual cross-entropy of each in bits, and how far above it a text may be."""
+class ShardedModels:
+    """The models of the sorted ``languages``. Each shard holds the arrays of a ``CharacterModel`` by language."""
 
     order: int
-    models: dict[str, CharacterModel]
+    languages: list[str]
+    shards: list[Broadcast]
+
+
+@dataclass(frozen=True)
+class LanguageIdentifier:
+    """The models, the usual cross-entropy of each language in bits, and how far above it a text may be."""
+
+    models: ShardedModels
     usual_bits: dict[str, float]
     tolerance: float
 
@@ -118,28 +134,60 @@ def _ngrams(texts: Iterable[str | None], order: int) -> Iterator[tuple[np.ndarra
         yield windows[example], gram_of, np.repeat(numbers, lengths - order + 1)
 
 
-def _best_language(spark: SparkSession, models: dict[str, CharacterModel], order: int) -> Column:
-    """For ``text``: the ``lang`` that fits best, its ``bits`` per character, a ``score``, and the ``length``."""
-    shared = spark.sparkContext.broadcast({lang: vars(models[lang]) for lang in sorted(models)})
+def _cost_in_shard(shard: Broadcast, languages: list[str], order: int) -> Column:
+    """For ``text``: the ``bits`` that one shard adds under each of the languages, and the ``length``."""
 
-    @F.arrow_udf("lang string, bits double, score double, length long")
-    def best_language(texts: pa.Array) -> pa.Array:
-        candidates = [CharacterModel(**arrays) for arrays in shared.value.values()]
-        bits, lengths = np.zeros((len(candidates) or 1, len(texts))), np.zeros(len(texts), np.int64)
+    @F.arrow_udf("bits array<double>, length long")
+    def cost(texts: pa.Array) -> pa.Array:
+        models = {languages.index(lang): CharacterModel(**arrays) for lang, arrays in shard.value.items()}
+        bits, lengths = np.zeros((len(texts), len(languages))), np.zeros(len(texts), np.int64)
         for grams, gram_of, text_of in _ngrams((text.as_py() for text in texts), order):
             lengths += np.bincount(text_of, minlength=len(texts))
-            for total, model in zip(bits, candidates):
-                total -= np.bincount(text_of, np.log2(model.probability(grams))[gram_of], len(texts))
-        bits /= np.maximum(lengths, 1)
-        # Characters are not independent, so evidence is taken to grow only with the root of the length.
-        score = 1 / np.exp2((bits.min(0) - bits) * np.sqrt(lengths)).sum(0)
-        unknown = (lengths == 0) | (not candidates)
-        lang = pa.array(list(shared.value) or [None], pa.string()).take(bits.argmin(0))
-        columns = [lang, pa.array(bits.min(0)), pa.array(score), pa.array(lengths)]
-        return pa.StructArray.from_arrays(columns, ["lang", "bits", "score", "length"], mask=pa.array(unknown))
+            for place, costs in zip(models, gram_costs(grams, models.values())):
+                bits[:, place] += np.bincount(text_of, costs[gram_of], len(texts))
+        by_text = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(languages), bits.ravel())
+        return pa.StructArray.from_arrays([by_text, pa.array(lengths)], ["bits", "length"])
 
     # Without this mark the optimizer copies the call into filters and scores every text twice.
-    return best_language.asNondeterministic()("text")
+    return cost.asNondeterministic()("text")
+
+
+def _best_languages(documents: DataFrame, models: ShardedModels) -> DataFrame:
+    """Each document as ``row``, and its ``best`` fit: ``lang``, ``bits`` per character, ``score``, ``length``."""
+    row = F.struct("*").alias("row")
+    costs = [_cost_in_shard(shard, models.languages, models.order).alias("cost") for shard in models.shards]
+    if len(costs) == 1:
+        scored = documents.select(row, costs[0]).select("row", "cost.*")
+    else:
+        # Each shard gets its own pass over the texts, so that a task holds only one of them.
+        digest = F.sha2("text", 256).alias("digest")
+        passes = [documents.select(digest, F.lit(number).alias("shard"), cost) for number, cost in enumerate(costs)]
+        # The parts are added in a fixed order, so that rounding is the same in every run.
+        parts = F.sort_array(F.collect_list(F.struct("shard", "cost.bits")))
+        zeros = F.array_repeat(F.lit(0.0), len(models.languages))
+        total = F.aggregate(parts, zeros, lambda sums, part: F.zip_with(sums, part["bits"], lambda a, b: a + b))
+        totals = (
+            reduce(DataFrame.union, passes)
+            .dropDuplicates(["digest", "shard"])
+            .groupBy("digest")
+            .agg(total.alias("bits"), F.max("cost.length").alias("length"))
+            .hint("rebalance")
+        )
+        scored = documents.select(row, digest).join(totals, "digest", "left")
+
+    length, fewest = F.col("length"), F.col("fewest")
+    # Characters are not independent, so evidence is taken to grow only with the root of the length.
+    odds = F.aggregate("bits", F.lit(0.0), lambda sums, bits: sums + F.pow(2.0, (fewest - bits) / F.sqrt(length)))
+    place = F.array_position("bits", fewest).cast("int")
+    best = F.struct(
+        F.element_at(F.lit(models.languages).cast("array<string>"), place).alias("lang"),
+        (fewest / length).alias("bits"),
+        (1 / odds).alias("score"),
+        length,
+    )
+    return scored.withColumn("fewest", F.array_min("bits")).select(
+        "row", F.when((length > 0) & fewest.isNotNull(), best).alias("best")
+    )
 
 
 def _of_language(values: dict[str, float], lang: str) -> Column:
@@ -174,9 +222,12 @@ def _count_ngrams(labelled: DataFrame, order: int) -> DataFrame:
     )
 
 
-def _kneser_ney(counts: DataFrame, order: int, discount: float, max_grams: int) -> dict[str, CharacterModel]:
-    """Smooth the counts. Below the highest order, a gram counts once for each character seen before it."""
-    totals = dict(counts.groupBy("lang").agg(F.sum("n")).collect())
+def _kneser_ney(counts: DataFrame, order: int, discount: float) -> DataFrame:
+    """Smooth the counts into ``(lang, pattern, bits)``, with a pattern for every n-gram and every context.
+
+    Below the highest order, a gram counts once for each character seen before it. A context adds the bits of
+    backing off to the next lower order. A gram that was seen takes back what its own count makes it cheaper.
+    """
     grams = (
         counts.withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(order))))
         .groupBy("lang", F.right("gram", "length").alias("ending"), F.right("gram", F.col("length") + 1))
@@ -185,50 +236,91 @@ def _kneser_ney(counts: DataFrame, order: int, discount: float, max_grams: int)
         .agg(F.sum("n").alias("n"), F.count("*").alias("predecessors"))
     )
     weight = F.when(F.length("gram") == order, F.col("n")).otherwise(F.col("predecessors"))
-    same_context = Window.partitionBy("lang", F.left("gram", F.length("gram") - 1))
-    # No more than k grams of one order can each make up a k-th of a language, which bounds what is
-    # collected. The probability of the rarer ones stays with their context's backoff weight.
-    is_frequent = F.col("n") / _of_language(totals, "lang") >= len(totals) / max_grams
-    kept = (
-        grams.withColumn("probability", (weight - discount) / F.sum(weight).over(same_context))
-        .where(is_frequent)
-        .select("lang", "gram", "probability")
-        .toArrow()
+    same_context = Window.partitionBy("lang", "context")
+    total = F.sum(weight).over(same_context)
+    discounted = (
+        grams.withColumn("context", F.left("gram", F.length("gram") - 1))
+        .select(
+            "lang",
+            "gram",
+            "context",
+            ((weight - discount) / total).alias("own"),
+            (discount * F.count("*").over(same_context) / total).alias("backoff"),
+        )
+        .checkpoint()
     )
-    return {lang: CharacterModel.from_grams(own) for lang, own in kept.to_pandas().groupby("lang")}
+
+    backoff = F.col("backoff")
+    patterns = discounted.dropDuplicates(["lang", "context"]).select(
+        "lang",
+        F.concat("context", F.lit(_ANY)).alias("pattern"),
+        (-F.log2(F.when(F.col("context") == "", backoff / _ALPHABET).otherwise(backoff))).alias("bits"),
+    )
+    backed_off = backoff * F.col("lower")
+    probability = F.col("own") + backed_off
+    level = discounted.where(F.length("gram") == 1).withColumn("lower", F.lit(1 / _ALPHABET))
+    for length in range(1, order + 1):
+        if length > 1:
+            shorter = level.select("lang", F.col("gram").alias("ending"), probability.alias("lower"))
+            level = (
+                discounted.where(F.length("gram") == length)
+                .withColumn("ending", F.substring("gram", 2, length))
+                .join(shorter, ["lang", "ending"])
+            )
+        patterns = patterns.unionByName(
+            level.select("lang", F.col("gram").alias("pattern"), F.log2(backed_off / probability).alias("bits"))
+        )
+    return patterns.withColumn("pattern", F.lpad("pattern", order, _ANY))
+
+
+def _fit_models(counts: DataFrame, order: int, discount: float, shard_patterns: int) -> ShardedModels:
+    """Derive the whole models, and broadcast them in as many shards as they need, collecting one at a time."""
+    patterns = _kneser_ney(counts, order, discount).hint("rebalance").checkpoint()
+    sizes = dict(patterns.groupBy("lang").count().collect())
+    n_shards = max(1, math.ceil(sum(sizes.values()) / shard_patterns))
+    shards = []
+    for number in range(n_shards):
+        shard = patterns.where(F.pmod(F.xxhash64("pattern"), F.lit(n_shards)) == number).toArrow()
+        arrays = {
+            lang: vars(CharacterModel.from_patterns(own, order)) for lang, own in shard.to_pandas().groupby("lang")
+        }
+        shards.append(counts.sparkSession.sparkContext.broadcast(arrays))
+    return ShardedModels(order, sorted(sizes), shards)
 
 
 def fit_language_identifier(
     documents: DataFrame,
     order: int = 4,
     discount: float = 0.75,
-    max_grams: int = 1_000_000,
+    shard_patterns: int = 2_000_000,
     rejection_rate: float = 0.001,
     min_tolerance: float = 0.5,
 ) -> LanguageIdentifier:
     """Learn from the whole ``text`` of all documents whose ``lang`` is not null. Repeated rows count again.
 
-    The models together hold at most ``max_grams`` n-grams of each order, the most frequent ones. A second
-    set of models, made without a tenth of the texts, scores that tenth. The tolerance is set so that no more
-    than ``rejection_rate`` of it would be rejected, and to ``min_tolerance`` bits at least. A language with
+    The models keep every n-gram. They are broadcast in shards of up to about ``shard_patterns`` patterns of
+    16 bytes. More shards change no result, but each costs a pass over the texts, and together one shuffle of them.
+
+    A second set of models, made without a tenth of the texts, scores that tenth. The tolerance is set so that no
+    more than ``rejection_rate`` of it would be rejected, and to ``min_tolerance`` bits at least. A language with
     no text in that tenth rejects nothing. Without any labelled letter, no language is learned.
     """
     if order < 2 or not 0 < discount < 1:
         raise ValueError("order must be 2 at least, and discount lie between 0 and 1")
-    spark = documents.sparkSession
-    ensure_checkpoint_dir(spark)
+    if shard_patterns < 1:
+        raise ValueError("shard_patterns must be positive")
+    ensure_checkpoint_dir(documents.sparkSession)
     # The fold follows the text, so that no text is scored by a model that has seen a copy of it.
     labelled = spread(documents.select("lang", "text").dropna()).withColumn(
         "calibrates", F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
     )
     counts = _count_ngrams(labelled, order).checkpoint()
-    models = _kneser_ney(counts, order, discount, max_grams)
-    trial_models = _kneser_ney(counts.where(~F.col("calibrates")), order, discount, max_grams)
+    models = _fit_models(counts, order, discount, shard_patterns)
+    trial_models = _fit_models(counts.where(~F.col("calibrates")), order, discount, shard_patterns)
 
     held_out = (
-        labelled.where(F.col("calibrates"))
-        .select("lang", _best_language(spark, trial_models, order).alias("best"))
-        .where(F.col("best.lang") == F.col("lang"))
+        _best_languages(labelled.where(F.col("calibrates")), trial_models)
+        .where(F.col("best.lang") == F.col("row.lang"))
         .select("best.*")
         .checkpoint()
     )
@@ -241,7 +333,7 @@ def fit_language_identifier(
         if (may_go := may_go - texts) < 0:
             tolerance = max(tolerance, level)
             break
-    return LanguageIdentifier(order, models, usual_bits, tolerance)
+    return LanguageIdentifier(models, usual_bits, tolerance)
 
 
 def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
@@ -251,7 +343,6 @@ def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) ->
     fits best, and a tie goes to the language that sorts first. A text that is null or has no letter is
     rejected as ``und`` with score 0, and so is every text if no language was learned.
     """
-    best = _best_language(documents.sparkSession, identifier.models, identifier.order)
     usual = _of_language(identifier.usual_bits, "best.lang")
     limit = usual + identifier.tolerance * F.sqrt(1 + _STEADY_LENGTH / F.col("best.length"))
     added = {
@@ -260,11 +351,8 @@ def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) ->
         "cross_entropy": F.col("best.bits"),
         "rejected": F.coalesce(F.col("best.bits") > limit, F.col("best").isNull()),
     }
-    return (
-        spread(documents.drop(*added))
-        .select(F.struct("*").alias("row"), best.alias("best"))
-        .select("row.*", *(column.alias(name) for name, column in added.items()))
-    )
+    judged = _best_languages(spread(documents.drop(*added)), identifier.models)
+    return judged.select("row.*", *(column.alias(name) for name, column in added.items()))
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

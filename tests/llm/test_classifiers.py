@@ -1,6 +1,7 @@
 """Language and quality models: their arithmetic, their accuracy on held-out documents, and odd rows."""
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -8,13 +9,20 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quartermill.llm.language import document_languages, fit_language_identifier, identify_languages
+from quartermill.llm.language import (
+    CharacterModel,
+    document_languages,
+    fit_language_identifier,
+    gram_costs,
+    identify_languages,
+)
 from quartermill.llm.quality import document_quality, fit_quality_model, score_quality
 from tests.llm.corpus import DOCUMENTS, SYLLABLES, numbered, prose
 from tests.support import assert_same, frame, landed_rows
 
 LABELLED = "lang string, text string"
 EXAMPLES = "features array<double>, trusted boolean"
+SHARD_PATTERNS = 1500
 
 
 def kneser_ney_by_hand(training, text, order=4, discount=0.75):
@@ -51,6 +59,11 @@ def identifier(spark, training):
     return fit_language_identifier(frame(spark, training + odd, LABELLED))
 
 
+@pytest.fixture(scope="module")
+def sharded_identifier(spark, training):
+    return fit_language_identifier(frame(spark, training, LABELLED), shard_patterns=SHARD_PATTERNS)
+
+
 def test_cross_entropy_follows_the_definition(spark, training, identifier):
     texts = {"aa": "Ther onan, 12 REHE-ined xyz 𐐀", "bb": "Schung überkeit.", "cc": prose(999, 30, "cc")}
     expected = [
@@ -61,11 +74,40 @@ def test_cross_entropy_follows_the_definition(spark, training, identifier):
     assert_same(found.select("lang_pred", "cross_entropy"), expected)
 
 
-def test_a_pruned_model_is_bounded_and_still_sums_to_one(spark, training):
-    models = fit_language_identifier(frame(spark, training, LABELLED), max_grams=150).models
-    assert 0 < sum(len(model.gram_hashes) for model in models.values()) <= 4 * 150
+def test_shards_are_bounded_and_together_sum_to_one(sharded_identifier):
+    shards = [shard.value for shard in sharded_identifier.models.shards]
+    assert len(shards) > 1
+    assert all(0 < sum(len(arrays["hashes"]) for arrays in shard.values()) <= 1.1 * SHARD_PATTERNS for shard in shards)
     grams = np.array([[*map(ord, " th"), point] for point in range(2**17)], np.uint32)
-    assert models["aa"].probability(grams).sum() == pytest.approx(1)
+    bits = sum(gram_costs(grams, [CharacterModel(**shard["aa"]) for shard in shards]))
+    assert np.exp2(-bits).sum() == pytest.approx(1)
+
+
+def test_sharding_changes_no_result(spark, identifier, sharded_identifier):
+    texts = [prose(500, 40, lang) for lang in SYLLABLES] * 2 + ["Съешь же ещё этих мягких булок", None, "", "1 * 2"]
+    documents = frame(spark, [(None, text, "clash") for text in texts], f"{DOCUMENTS}, digest string")
+    assert_same(identify_languages(documents, sharded_identifier), identify_languages(documents, identifier))
+    assert sharded_identifier.usual_bits == identifier.usual_bits
+    assert sharded_identifier.tolerance == identifier.tolerance
+
+
+def test_rare_grams_of_a_large_corpus_count(spark):
+    # Four made-up languages of over 250,000 characters, each with a few words of its own that occur only once.
+    draw = random.Random(0)
+    common = {lang: [prose(number, 600, lang) for number in range(100)] for lang in SYLLABLES}
+    common["dd"] = [text[::-1] for text in common["bb"]]
+    rare = {lang: " ".join("".join(draw.choices("fjpwxyøåæþðłžšč", k=8)) for _ in range(12)) for lang in common}
+    assert all(sum(map(len, texts)) > 250_000 for texts in common.values())
+    corpus = {lang: [*common[lang], rare[lang]] for lang in common}
+    learned = fit_language_identifier(frame(spark, [(lang, one) for lang in corpus for one in corpus[lang]], LABELLED))
+
+    expected = []
+    for lang, text in rare.items():
+        bits = kneser_ney_by_hand(corpus[lang], text)
+        assert bits < learned.usual_bits[lang] + learned.tolerance * math.sqrt(1 + 500 / (len(text) + 1))
+        expected.append((lang, bits, False))
+    found = identify_languages(numbered(spark, rare.values()), learned)
+    assert_same(found.select("lang_pred", "cross_entropy", "rejected"), expected)
 
 
 def test_unknown_languages_and_odd_texts_are_rejected(spark, identifier):
