@@ -3,6 +3,7 @@
 1. Each tree splits its nodes along a random direction per level, until they are small. The vectors in a
    thin slab at the cut *spill* into both halves, so that few close pairs are torn apart. The trees are
    grown by Spark over all vectors, a level at a time, on rows that hold only the projections.
+   Deep trees and crowded cuts lose more pairs, so a label gets trees until it is unlikely that all miss one.
 2. Vectors are compared within each leaf by their exact cosine. A pair counts only in the first leaf that
    it shares, so tasks hand back link counts and a spanning forest, and never the pairs themselves.
 3. A crowd of near copies cannot be split. Those within half the threshold's angle of a common centre are
@@ -12,26 +13,53 @@
 
 from __future__ import annotations
 
+import itertools
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quartermill.llm.linking import TILE, connected_components, smallest_reachable, tiles_across_classes
-from quartermill.sources.scratch import new_store
+from quartermill.sources.scratch import ensure_checkpoint_dir, new_store
 
 # Nodes still large at this depth become leaves, and are compared in tiles.
 _MAX_DEPTH = 40
 _SLAB_LIMIT = 127
+_LEAVES_AT_ONCE = 4096
 
 
-def _grow_forest(
-    vectors: DataFrame, work: str, trees: int, leaf_size: int, slab_width: float, seed: int
-) -> DataFrame:
-    """The leaves ``(node, group, leaf_rows)`` of all trees, where ``group`` names the leaf."""
+def _tear_probability(spill: float) -> Column:
+    """The chance that the ``cut`` of a node with this ``histogram`` of slabs parts a pair at the threshold.
+
+    Along a random direction, the gap of such a pair is normal with a deviation of ``1 / spill`` slabs. That gives
+    the chance that the partner of a vector, so many slabs from the cut, lies beyond it. Partners lean towards
+    where the vectors are dense, so every slab counts as at least as full as the one that spills.
+    """
+    beyond = [math.erfc(slabs * spill / math.sqrt(2)) / 2 for slabs in range(1, 2 * _SLAB_LIMIT + 2)]
+    chances = [0.0, *((near + far) / 2 for near, far in itertools.pairwise(beyond))]
+    crossing, cut = F.lit(np.array(chances)), F.col("cut").cast("int")
+    spilled = F.col("spilled")
+    surplus = F.aggregate(
+        "histogram",
+        F.lit(0.0),
+        lambda total, bar: total + F.greatest(bar["count"] - spilled, F.lit(0)) * crossing[F.abs(bar["slab"] - cut)],
+    )
+    # A partner is as likely to lie on the side away from the cut, so no more than half can cross.
+    return F.least((spilled * 2 * sum(chances) + surplus) / F.col("leaf_rows"), F.lit(0.5))
+
+
+def _grow_trees(
+    vectors: DataFrame, work: str, trees: int, leaf_size: int, threshold: float, spill: float, seed: list[int]
+) -> tuple[DataFrame, DataFrame]:
+    """The leaves ``(node, group, leaf_rows)``, where ``group`` names the leaf, and ``(scope, tree, intact)``.
+
+    ``intact`` is the chance that a pair at the threshold stays together on the riskiest path through the tree.
+    """
+    slab_width = spill * math.sqrt(2 - 2 * threshold)
 
     @F.arrow_udf("array<array<tinyint>>")
     def slabs_of(batch: pa.Array) -> pa.Array:
@@ -48,8 +76,9 @@ def _grow_forest(
 
     spark = vectors.sparkSession
     growing = vectors.select("node", "scope", F.posexplode_outer(slabs_of("vector")).alias("tree", "slabs"))
-    growing = growing.select("node", F.xxhash64("scope", "tree").alias("group"), "slabs")
-    leaves = None
+    growing = growing.withColumns({"group": F.xxhash64("scope", "tree", F.lit(seed)), "intact": F.lit(1.0)})
+    torn = _tear_probability(spill)
+    leaves, all_cuts = None, []
     for depth in range(_MAX_DEPTH):
         growing.write.parquet(f"{work}/level-{depth}")
         growing = spark.read.parquet(f"{work}/level-{depth}").withColumn("slab", F.col("slabs")[0])
@@ -60,19 +89,23 @@ def _grow_forest(
         left, right = F.col("left"), total - F.col("left") + n
         pairs = F.pow(left, 2) + F.pow(right, 2)
         helps = (total > leaf_size) & (pairs < F.pow(total, 2)) & (F.least(left, right) - n > leaf_size / 8)
+        choice = F.when(helps & F.lit(depth < _MAX_DEPTH - 1), F.struct(pairs, "slab", "count"))
         (
-            growing.groupBy("group", "slab")
+            growing.groupBy("group", "scope", "tree", "intact", "slab")
             .count()
             .withColumns({"leaf_rows": F.sum(n).over(in_node), "left": F.sum(n).over(in_node.orderBy("slab"))})
-            .groupBy("group", "leaf_rows")
-            .agg(F.min(F.when(helps & F.lit(depth < _MAX_DEPTH - 1), F.struct(pairs, "slab"))).alias("best"))
-            .select("group", "leaf_rows", F.col("best.slab").alias("cut"))
+            .groupBy("group", "scope", "tree", "intact", "leaf_rows")
+            .agg(F.min(choice).alias("best"), F.sort_array(F.collect_list(F.struct("slab", n))).alias("histogram"))
+            .withColumns({"cut": F.col("best.slab"), "spilled": F.col("best.count")})
+            .select("group", "scope", "tree", "intact", "leaf_rows", "cut", torn.alias("torn"))
             .write.parquet(f"{work}/cuts-{depth}")
         )
         cuts = spark.read.parquet(f"{work}/cuts-{depth}")
-        splits = cuts.where(F.col("cut").isNotNull())
+        all_cuts.append(cuts)
+        splits = cuts.where(F.col("cut").isNotNull()).select("group", "cut", "torn")
+        unsplit = cuts.where(F.col("cut").isNull()).select("group", "leaf_rows")
 
-        finished = growing.join(cuts.where(F.col("cut").isNull()), "group").select("node", "group", "leaf_rows")
+        finished = growing.join(unsplit, "group").select("node", "group", "leaf_rows")
         leaves = finished if leaves is None else leaves.union(finished)
         if splits.isEmpty():
             break
@@ -80,11 +113,40 @@ def _grow_forest(
         sides = F.when(side == 0, F.lit([-1, 1])).otherwise(F.array(side))
         growing = (
             growing.join(splits, "group")
-            .select("node", "group", F.explode(sides).alias("side"), F.slice("slabs", 2, _MAX_DEPTH).alias("slabs"))
-            .select("node", F.xxhash64("group", "side").alias("group"), "slabs")
+            .withColumn("side", F.explode(sides))
+            .select(
+                "node",
+                "scope",
+                "tree",
+                F.slice("slabs", 2, _MAX_DEPTH).alias("slabs"),
+                F.xxhash64("group", "side").alias("group"),
+                (F.col("intact") * (1 - F.col("torn"))).alias("intact"),
+            )
         )
     leaves.write.parquet(f"{work}/leaves")
-    return spark.read.parquet(f"{work}/leaves")
+    riskiest = reduce(DataFrame.union, all_cuts).groupBy("scope", "tree").agg(F.min("intact").alias("intact"))
+    return spark.read.parquet(f"{work}/leaves"), riskiest.checkpoint()
+
+
+def _grow_forest(
+    vectors: DataFrame, trees: int, leaf_size: int, threshold: float, spill: float, miss_probability: float, seed: int
+) -> DataFrame:
+    """The leaves of as many trees as each scope needs. Trees are independent, so their chances to miss multiply."""
+    work = new_store(vectors.sparkSession)
+    leaves, risks, pending = [], [], vectors
+    for step in itertools.count():
+        grown, riskiest = _grow_trees(pending, f"{work}/{step}", trees, leaf_size, threshold, spill, [seed, step])
+        leaves.append(grown)
+        risks.append(riskiest)
+        lacking = (
+            reduce(DataFrame.union, risks)
+            .groupBy("scope")
+            .agg(F.product(1 - F.col("intact")).alias("missed"))
+            .where(F.col("missed") > miss_probability)
+        )
+        if lacking.isEmpty():
+            return reduce(DataFrame.union, leaves)
+        pending = vectors.join(lacking.hint("rebalance"), "scope", "left_semi").repartition("node")
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -136,9 +198,12 @@ def _compare_tiles(tiles: DataFrame, threshold: float) -> DataFrame:
         # Two vectors have met before if their rows in the table of earlier leaves overlap.
         earlier = tile["earlier_leaves"].take(linked).combine_chunks()
         leaves, columns = np.unique(earlier.flatten().to_numpy(), return_inverse=True)
-        lies_in = np.zeros((len(linked), len(leaves)), np.float32)
-        lies_in[earlier.value_parent_indices().to_numpy(), columns] = 1
-        is_new = (lies_in @ lies_in.T)[first, second] == 0
+        owners, is_new = earlier.value_parent_indices().to_numpy(), np.ones(len(first), bool)
+        for start in range(0, len(leaves), _LEAVES_AT_ONCE):
+            in_part = (columns >= start) & (columns < start + _LEAVES_AT_ONCE)
+            lies_in = np.zeros((len(linked), min(len(leaves) - start, _LEAVES_AT_ONCE)), np.float32)
+            lies_in[owners[in_part], columns[in_part] - start] = 1
+            is_new &= (lies_in @ lies_in.T)[first, second] == 0
         first, second = first[is_new], second[is_new]
 
         n_links = np.bincount(np.append(first, second), minlength=len(linked))
@@ -156,13 +221,17 @@ def near_duplicate_vectors(
     leaf_size: int = 1024,
     spill: float = 0.6,
     seed: int = 0,
+    miss_probability: float = 0.01,
 ) -> DataFrame:
     """Group the rows ``(vec_id, label, embedding)`` of one label whose cosine reaches ``threshold``.
 
     The result has a row per vector: ``vec_id``, ``n_links`` (the vectors linked with it directly),
     ``component_id`` (the smallest id that links lead to) and ``kept`` (it is that one). No link is false.
-    ``spill`` is the width of the overlap, as a share of the distance of a pair at the threshold. With the
-    defaults a split loses one such pair in twenty, so the forest finds 99% of them at a depth of 20.
+    ``spill`` is the width of the overlap, as a share of the distance of a pair at the threshold.
+
+    Each label gets ``trees`` trees at a time, until the chance that all of them miss a pair at the threshold is
+    ``miss_probability`` at most. That chance is an estimate from the cuts that were made, so a large or tightly
+    clustered label gets more trees and takes longer. Closer pairs are missed less often.
 
     A vector is linked with nothing if its label is null, or if it is null, empty, zero, or holds a null
     or non-finite component. Vectors of different lengths are not linked. Rows without ``vec_id`` are left
@@ -170,7 +239,9 @@ def near_duplicate_vectors(
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie between 0 and 1")
-    work = new_store(embeddings.sparkSession)
+    if trees < 1 or not 0 < miss_probability < 1:
+        raise ValueError("trees must be positive, and miss_probability lie between 0 and 1")
+    ensure_checkpoint_dir(embeddings.sparkSession)
     rows = embeddings.where(F.col("vec_id").isNotNull()).select(
         F.col("vec_id").cast("long").alias("node"), "label", F.col("embedding").alias("vector")
     )
@@ -185,7 +256,7 @@ def near_duplicate_vectors(
         .checkpoint()
     )
 
-    leaves = _grow_forest(vectors, work, trees, leaf_size, spill * math.sqrt(2 - 2 * threshold), seed)
+    leaves = _grow_forest(vectors, trees, leaf_size, threshold, spill, miss_probability, seed)
     cliques = _cliques(vectors, leaves.where(F.col("leaf_rows") > leaf_size), threshold)
     members = leaves.join(cliques, "node", "left").select(
         "group", "node", F.coalesce("root", "node").alias("known_class"), F.lit(1).alias("weight")

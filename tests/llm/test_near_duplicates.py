@@ -134,6 +134,22 @@ def test_deep_trees_recall_pairs_just_above_the_threshold(spark):
     assert sum(row.n_links for row in found) >= 0.99 * len(rows)
 
 
+def test_a_clustered_label_gets_the_trees_that_its_recall_needs(spark):
+    # One shared component gives all vectors a cosine of about 0.85, and each has a partner at 0.931.
+    draw = np.random.default_rng(0)
+    first, aside = draw.standard_normal((2, 1000, 63))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    aside -= first * (first * aside).sum(1, keepdims=True)
+    second = 0.54 * first + math.sqrt(1 - 0.54**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    vectors = np.hstack([np.full((2000, 1), math.sqrt(0.85)), math.sqrt(0.15) * np.vstack([first, second])])
+    rows = frame(spark, [(number, vector, 0) for number, vector in enumerate(vectors.tolist())], EMBEDDINGS)
+
+    expected = {node: n_links for node, n_links, *_ in links_of_all_pairs(vectors, [0] * len(vectors))}
+    found = near_duplicate_vectors(rows, leaf_size=48).collect()
+    assert all(row.n_links <= expected[row.vec_id] for row in found)
+    assert sum(row.n_links for row in found) >= 0.99 * sum(expected.values())
+
+
 def test_a_crowd_of_vectors_is_counted_exactly(spark):
     draw = np.random.default_rng(1)
     noise = np.repeat([0.0, 0.02, 0.15, 5.0], [40, 200, 30, 60])[:, None] * draw.standard_normal((330, 32))
