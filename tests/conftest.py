@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from quartermill.operators import pruning
 from tests import awkward
 from tests.support import LANDED, land
 
@@ -15,6 +16,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # A zone with daylight saving exposes any result that depends on the session's zone.
         .config("spark.sql.session.timeZone", "America/New_York")
         # These four only shorten the start of the many tiny jobs.
@@ -64,3 +66,21 @@ def unmerged_partitions(spark):
     spark.conf.set(setting, "false")
     yield
     spark.conf.unset(setting)
+
+
+@pytest.fixture
+def shuffled_joins(spark):
+    """Plan as if no table were small enough to be broadcast unasked."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture(params=["list", "broadcast", "bloom filter"])
+def pruning_by(request, monkeypatch):
+    """Each way of fetching wanted keys in turn, however few they are."""
+    if request.param != "list":
+        monkeypatch.setattr(pruning, "MAX_LISTED_KEYS", -1)
+    if request.param == "bloom filter":
+        monkeypatch.setattr(pruning, "MAX_BROADCAST_ROWS", -1)
+    return request.param

@@ -88,6 +88,19 @@ def data_files(folder):
     return {(file, file.stat().st_mtime_ns) for file in Path(folder).rglob("part-*")}
 
 
+def shuffled_rows(result):
+    """Run a query, and give the rows that each of its shuffles wrote, by the description of its key."""
+    result.collect()
+    nodes, written = [result._jdf.queryExecution().executedPlan().executedPlan()], {}
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            written[node.outputPartitioning().toString()] = node.metrics().apply("shuffleRecordsWritten").value()
+        children = node.children()
+        nodes += [node.plan()] if "QueryStage" in node.nodeName() else map(children.apply, range(children.size()))
+    return written
+
+
 def run_sql(folder, sql):
     """The column names and rows that DuckDB gives over a landing folder."""
     with duckdb.connect() as connection:

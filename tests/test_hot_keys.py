@@ -8,7 +8,7 @@ import pytest
 
 from quartermill.plans import history, load_log, page_audits, snapshots
 from quartermill.streaming.jobs import stream_error_fetch_match
-from tests.support import SQL, assert_matches_sql, at, day, land
+from tests.support import SQL, assert_matches_sql, at, day, land, shuffled_rows
 
 
 @pytest.fixture(scope="module")
@@ -61,19 +61,6 @@ def test_the_pieces_add_up_to_the_whole(spark, hot_tables, unmerged_partitions,
     assert_matches_sql(job(spark, hot_tables), hot_tables, SQL[job.__name__])
 
 
-def shuffled_rows(result):
-    """Run a query, and give the rows that each of its shuffles wrote, by the description of its key."""
-    result.collect()
-    nodes, written = [result._jdf.queryExecution().executedPlan().executedPlan()], {}
-    while nodes:
-        node = nodes.pop()
-        if node.nodeName() == "Exchange":
-            written[node.outputPartitioning().toString()] = node.metrics().apply("shuffleRecordsWritten").value()
-        children = node.children()
-        nodes += [node.plan()] if "QueryStage" in node.nodeName() else map(children.apply, range(children.size()))
-    return written
-
-
 @pytest.mark.parametrize(
     ("job", "whole_key"),
     [
