@@ -1 +1 @@
-"""What the tables look like, and where jobs may keep intermediate results."""
+"""What the tables look like, how they are read and written, and where jobs may keep intermediate results."""
