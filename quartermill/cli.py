@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quartermill.plans.archives import archive_migration, land_text_files, line_store
 from quartermill.plans.daily_update import daily_cycle, update_history
-from quartermill.plans.history import compact_history, current_history, history_profile, merge_loads
+from quartermill.plans.history import history_profile, merge_loads
 from quartermill.plans.history_stage import download_queue, history_backfill, load_history
 from quartermill.plans.load_log import FRESH_DAYS
 from quartermill.plans.page_audits import landed_page_retention
@@ -27,11 +27,15 @@ from quartermill.plans.ticker_stage import (
     subsector_ticker_job,
     ticker_snapshot_job,
 )
+from quartermill.plans.upkeep import compact_store, publish_reports
 from quartermill.sources import schemas
 from quartermill.sources.scratch import new_store
+from quartermill.sources.tables import read_history, read_loads, snapshot_table
 
 logger = logging.getLogger(__name__)
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _date(text: str) -> dt.date:
     try:
@@ -77,7 +81,8 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
         "backfill": "write the whole history of a dated ticker list, without the log",
         "daily": "merge current-quarter pages into the history",
         "merge-loads": "merge loads that were delivered as rows into the history",
-        "compact": "copy the history rows that still count into a new table",
+        "compact": "drop the history's superseded rows, and print the folders that are no longer read",
+        "reports": "write the wide export, the statistics and the growth report of the store's history",
         "prune": "split the history pages into a new landing folder and STORE/archive",
         "import": "add old ticker, report, history and text files to the store",
         "stats": "print the distribution of the store's figures per source and metric",
@@ -100,8 +105,9 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
         commands[name].add_argument("--window", type=_whole_number, default=FRESH_DAYS, help="days of freshness")
     for name in ("cycle", "daily"):
         commands[name].add_argument("--days", type=_date, nargs="+", help="default: the snapshot date")
-    for name in ("compact", "prune"):
-        commands[name].add_argument("--into", required=True, help="folder for the new table")
+    for name in ("reports", "prune"):
+        commands[name].add_argument("--into", required=True, help="folder for the new tables")
+    commands["cycle"].add_argument("--keep-superseded", action="store_true", help="never compact the history")
     commands["history"].add_argument("--waves", type=_whole_number, default=1, help="steps to save progress in")
     commands["backfill"].add_argument("--suffix", help="a dated CSV list to use in place of the snapshot")
     commands["import"].add_argument("--files", help="folder of text files; default: the landed archive")
@@ -116,7 +122,8 @@ def run_command(spark: SparkSession, options: argparse.Namespace) -> DataFrame |
     result = None
     match options.command:
         case "cycle":
-            result = daily_cycle(spark, landing, store, options.days or [day], options.window, options.site)
+            days, compact = options.days or [day], not options.keep_superseded
+            result = daily_cycle(spark, landing, store, days, options.window, options.site, compact)
         case "listings":
             lists = options.sector_file, options.subsector_file
             result = listing_manifest(spark, landing, store, *lists, options.site)
@@ -145,16 +152,17 @@ def run_command(spark: SparkSession, options: argparse.Namespace) -> DataFrame |
             if options.suffix:
                 lines = dated_lists(spark, store, options.suffix, day)
             else:
-                snapshot_path = f"{store}/ticker_snapshots.parquet/snapshot_date={day}"
-                lines = spark.read.schema(schemas.TICKER_SNAPSHOTS).parquet(snapshot_path)
+                lines = snapshot_table(spark, store).read(day)
             result = history_backfill(spark, landing, store, day, lines, options.site)
         case "daily":
             update_history(spark, landing, store, day, options.days or [day], options.log)
         case "merge-loads":
-            loads = spark.read.schema(schemas.ESTIMATE_HISTORY).parquet(f"{landing}/estimate_history.parquet")
-            merge_loads(loads, store)
+            merge_loads(read_loads(spark, landing), store)
         case "compact":
-            compact_history(spark, store, options.into)
+            for folder in compact_store(spark, store):
+                print(folder)
+        case "reports":
+            result = publish_reports(spark, store, options.into, day).orderBy("source", "metric", "reader")
         case "prune":
             places = options.into, f"{store}/archive"
             result = landed_page_retention(spark, landing, *places, options.today, options.window)
@@ -177,7 +185,7 @@ def run_command(spark: SparkSession, options: argparse.Namespace) -> DataFrame |
             if "store" not in accepted:
                 result.write.mode("overwrite").parquet(f"{store}/results/{options.job.__name__}.parquet")
 
-    if options.command in ("stats", "words"):
+    if options.command in ("reports", "stats", "words"):
         print(*result.columns, sep="\t")
         for row in result.toLocalIterator():
             print(*row, sep="\t")
@@ -194,6 +202,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         # Split a hot join key even where that costs the next step a shuffle of its own.
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # Keep the streams' state off the executors' heaps.
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
@@ -231,8 +241,7 @@ def gather_then_load(spark: SparkSession, landing: str, day: dt.date = dt.date(2
         )
     outcomes = run_command(spark, parse_arguments(["history", *places, "--today", str(day)]))
 
-    stored = spark.read.schema(schemas.STORED_HISTORY).parquet(f"{store}/estimate_history.parquet")
-    extents = current_history(stored).groupBy("tic").agg(
+    extents = read_history(spark, store).groupBy("tic").agg(
         F.count("*").alias("n_rows"),
         F.min("calendar_qrt").alias("first_qrt"),
         F.max("calendar_qrt").alias("last_qrt"),

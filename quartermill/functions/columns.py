@@ -63,19 +63,39 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
+def effective_time() -> Column:
+    """From when a history row counts. A landed load has no time for that but its own."""
+    return F.coalesce("effective_at", "loaded_at")
+
+
+def taking_effect(loaded_at: Column, stored_until: Column) -> Column:
+    """The ``effective_at`` with which a stage's row replaces the stored ones, also when it runs for a past day."""
+    return F.greatest(loaded_at, stored_until + dt.timedelta(microseconds=1))
+
+
+def precedence() -> Column:
+    """The one order of a key's history rows. The last counts whole: older rows never fill its nulls."""
+    return F.struct(effective_time(), "loaded_at", "load_id")
+
+
+def newest(*columns: Column | str) -> Column:
+    """Aggregate over loads: a struct of the ``columns`` in the row that counts."""
+    return F.max_by(F.struct(*columns), precedence())
+
+
 def newest_figure(metric: str, source: str) -> Column:
     """Aggregate over loads: the figure in the newest row of one source, even if it is missing there.
 
     With one of these per source, choosing the newest load and setting the sources side by side share
     one aggregation, which shrinks a much-reloaded ticker before the shuffle.
     """
-    load = F.when(F.col("source") == source, F.struct("loaded_at", "load_id"))
+    load = F.when(F.col("source") == source, precedence())
     return finite(F.max_by(metric, load))
 
 
 def newest_figures(source: str) -> Column:
     """Like ``newest_figure``, for a struct of ``eps`` and ``revenue`` at the price of one."""
-    load = F.when(F.col("source") == source, F.struct("loaded_at", "load_id"))
+    load = F.when(F.col("source") == source, precedence())
     figures = F.struct(finite(F.col("eps")).alias("eps"), finite(F.col("revenue")).alias("revenue"))
     return F.max_by(figures, load)
 

@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quartermill.functions.columns import OUTER_SPACE, label_index, split_csv_line, split_lines
-from quartermill.plans.history import current_history
 from quartermill.plans.wide_history import wide_history_import
 from quartermill.sources import schemas
-from quartermill.sources.schemas import HISTORY_KEY, METRICS
+from quartermill.sources.dated_tables import DatedTable
+from quartermill.sources.schemas import HISTORY_KEY, METRICS, ORIGIN
 from quartermill.sources.scratch import ensure_checkpoint_dir, new_store
+from quartermill.sources.tables import HistoryTable, read_history
 
 DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
@@ -31,8 +32,6 @@ SNAPSHOT_HEADERS = {
 }
 LOG_COLUMNS = ["logged_at", "logger_nm", "tic_name", "func_nm", "status", "description"]
 
-# Migrated rows keep the file and line that they came from, in two columns that other jobs do not read.
-ORIGIN = "path string, line_no int"
 # Migrated figures get load ids from here on, so that they lose against any real load of the same instant.
 FIRST_MIGRATED_LOAD = -(2**62)
 
@@ -173,25 +172,20 @@ def archive_migration(spark: SparkSession, landing: str, store: str | None = Non
     figures = wide_history_import(spark, landing, store)
 
     # A date that gains lines is numbered again as a whole, since the lowest line id of a ticker counts.
-    snapshots_path = f"{store}/ticker_snapshots.parquet"
-    lines.limit(0).write.mode("ignore").partitionBy("snapshot_date").parquet(snapshots_path)
-    snapshots = spark.read.schema(f"{schemas.TICKER_SNAPSHOTS}, {ORIGIN}").parquet(snapshots_path)
+    dated = DatedTable(spark, f"{store}/ticker_snapshots", f"{schemas.TICKER_SNAPSHOTS}, {ORIGIN}")
+    snapshots = dated.read() if dated.exists() else spark.createDataFrame([], dated.schema).limit(0)
     dates = snapshots.groupBy("snapshot_date").agg(F.max("line_id"), F.count("path")).collect()
     is_held_back = F.col("snapshot_date").isin([date for date, _, n_migrated in dates if not n_migrated])
     lines.where(is_held_back).write.mode("overwrite").parquet(f"{store}/quarantine/held_back_lines.parquet")
     new_lines = lines.where(~is_held_back).join(snapshots, ["path", "line_no"], "left_anti").checkpoint()
     growing_dates = [row.snapshot_date for row in new_lines.select("snapshot_date").distinct().collect()]
     next_id = max((last_id for _, last_id, _ in dates), default=0) + 1
-    (
+    dated.publish(
         snapshots.where(F.col("snapshot_date").isin(growing_dates))
         .drop("line_id")
         .unionByName(new_lines)
         .orderBy("snapshot_date", "path", "line_no")
         .withColumn("line_id", F.monotonically_increasing_id() + next_id)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_date")
-        .parquet(snapshots_path)
     )
 
     log_path = f"{store}/load_log.parquet"
@@ -201,16 +195,15 @@ def archive_migration(spark: SparkSession, landing: str, store: str | None = Non
 
     # Each history file counts as a load made on its date. One that goes before the migrated file of that
     # date gets the next load id, and so replaces it.
-    history_path = f"{store}/estimate_history.parquet"
-    spark.createDataFrame([], schemas.STORED_HISTORY).limit(0).write.mode("ignore").parquet(history_path)
+    history = HistoryTable(spark, store)
+    history.create()
     migrated = (
-        spark.read.schema(f"{schemas.STORED_HISTORY}, {ORIGIN}")
-        .parquet(history_path)
+        history.rows()
         .where(F.col("path").isNotNull())
         .groupBy(*HISTORY_KEY, "loaded_at")
         .agg(F.min(F.struct("path", "line_no")).alias("taken"), F.max("load_id").alias("last_id"))
     )
-    (
+    history.append(
         figures.groupBy(*HISTORY_KEY, F.col("file_date").cast("timestamp_ntz").alias("loaded_at"))
         .agg(F.min(F.struct("path", "line_no", "qrt", *METRICS)).alias("first"))
         .select(*HISTORY_KEY, "loaded_at", F.col("loaded_at").alias("effective_at"), "first.*")
@@ -218,17 +211,14 @@ def archive_migration(spark: SparkSession, landing: str, store: str | None = Non
         .where(F.col("taken").isNull() | (F.struct("path", "line_no") < F.col("taken")))
         .withColumn("load_id", F.coalesce(F.col("last_id") + 1, F.lit(FIRST_MIGRATED_LOAD)))
         .drop("taken", "last_id")
-        .write.mode("append")
-        .parquet(history_path)
     )
 
-    snapshots = spark.read.schema(schemas.TICKER_SNAPSHOTS).parquet(snapshots_path)
+    snapshots, current = dated.read(), read_history(spark, store, "loaded_at")
     log = spark.read.schema(schemas.LOAD_LOG).parquet(log_path)
-    history = current_history(spark.read.schema(schemas.STORED_HISTORY).parquet(history_path))
     return (
         snapshots.select(F.lit("ticker_snapshots").alias("table_name"), F.col("snapshot_date").alias("day"))
         .union(log.select(F.lit("load_log"), F.col("logged_at").cast("date")))
-        .union(history.select(F.lit("estimate_history"), F.col("loaded_at").cast("date")))
+        .union(current.select(F.lit("estimate_history"), F.col("loaded_at").cast("date")))
         .groupBy("table_name", "day")
         .agg(F.count("*").alias("n_rows"))
     )

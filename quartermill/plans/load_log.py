@@ -10,6 +10,7 @@ from quartermill.functions.columns import WHITE_SPACE, salt_count, time_slot
 from quartermill.sources import schemas
 from quartermill.sources.schemas import SNAPSHOT_DATE
 from quartermill.sources.scratch import new_store
+from quartermill.sources.tables import HistoryTable, read_snapshots
 
 # For how many days a loaded history counts as fresh.
 FRESH_DAYS = 3
@@ -48,7 +49,7 @@ def pending_tickers(spark: SparkSession, landing: str, fresh_days: int = FRESH_D
     Listings and successes are reduced to one row per ticker and day, which replaces a range join by a
     running maximum over a ticker's days.
     """
-    snapshots = spark.read.schema(schemas.TICKER_SNAPSHOTS).parquet(f"{landing}/ticker_snapshots.parquet")
+    snapshots = read_snapshots(spark, landing)
     log = spark.read.schema(schemas.LOAD_LOG).parquet(f"{landing}/load_log.parquet")
 
     listings = snapshots.select(
@@ -84,7 +85,7 @@ def load_status(
     """
     log = spark.read.schema(schemas.LOAD_LOG).parquet(f"{landing}/load_log.parquet")
     if tickers is None:
-        snapshots = spark.read.schema(schemas.TICKER_SNAPSHOTS).parquet(f"{landing}/ticker_snapshots.parquet")
+        snapshots = read_snapshots(spark, landing)
         tickers = snapshots.where(F.col("snapshot_date") == day)
     starts = starts or {"tic_load": day, "initial_load": day - dt.timedelta(days=FRESH_DAYS)}
 
@@ -113,7 +114,7 @@ def load_report(
 
     It covers every ticker that was ever listed or logged; ``listed`` says whether it is so on ``day``.
     """
-    snapshots = spark.read.schema(schemas.TICKER_SNAPSHOTS).parquet(f"{landing}/ticker_snapshots.parquet")
+    snapshots = read_snapshots(spark, landing)
     log = spark.read.schema(schemas.LOAD_LOG).parquet(f"{landing}/load_log.parquet")
 
     listings = snapshots.select("tic", (F.col("snapshot_date") == day).alias("listed"))
@@ -251,7 +252,7 @@ def log_history_reconciliation(spark: SparkSession, landing: str, patience_secon
     slots as long as the patience, and each event goes into the two blocks of two slots that hold it. A
     load looks ahead in the later block and an entry looks back in the earlier one.
     """
-    loads = spark.read.schema(schemas.ESTIMATE_HISTORY).parquet(f"{landing}/estimate_history.parquet")
+    loads = HistoryTable(spark, landing).merged_loads()
     log = spark.read.schema(schemas.LOAD_LOG).parquet(f"{landing}/load_log.parquet")
 
     stored = loads.select("tic", F.col("loaded_at").alias("event_at"), F.lit(True).alias("is_load"))

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quartermill.functions.columns import newest_figure, quarter_index, quarter_text
-from quartermill.sources import schemas
 from quartermill.sources.schemas import ACTUAL, CROWD, SNAPSHOT_DATE, STREET
 from quartermill.sources.scratch import ensure_checkpoint_dir
+from quartermill.sources.tables import read_loads, read_snapshots
 
 TEST_YEAR = 2023
 MAX_BROADCAST_QUARTERS = 100_000
@@ -42,7 +42,7 @@ def surprise_effects(
     one aggregation. Each effect ends within ``tolerance`` of the optimum.
     """
     ensure_checkpoint_dir(spark)
-    loads = spark.read.schema(schemas.ESTIMATE_HISTORY).parquet(f"{landing}/estimate_history.parquet")
+    loads = read_loads(spark, landing)
 
     cases = (
         loads.where(F.col("source").isin(ACTUAL, STREET))
@@ -102,7 +102,7 @@ def seasonality_clusters(spark: SparkSession, landing: str, min_years: int = 3)
     A company's four shares are the medians, over its complete years, of each quarter's part in the year.
     """
     ensure_checkpoint_dir(spark)
-    loads = spark.read.schema(schemas.ESTIMATE_HISTORY).parquet(f"{landing}/estimate_history.parquet")
+    loads = read_loads(spark, landing)
 
     revenue, quarter = F.col("revenue"), F.col("quarter")
     yearly_shares = [
@@ -165,8 +165,8 @@ def eps_blend_model(
     regressor is a built-in aggregate, so all sectors are fitted in one pass and scored in a second.
     """
     ensure_checkpoint_dir(spark)
-    loads = spark.read.schema(schemas.ESTIMATE_HISTORY).parquet(f"{landing}/estimate_history.parquet")
-    snapshots = spark.read.schema(schemas.TICKER_SNAPSHOTS).parquet(f"{landing}/ticker_snapshots.parquet")
+    loads = read_loads(spark, landing)
+    snapshots = read_snapshots(spark, landing)
 
     sectors = (
         snapshots.where(F.col("snapshot_date") == day)
@@ -222,7 +222,7 @@ def beat_classifier(spark: SparkSession, landing: str, test_year: int = TEST_YEA
     earlier training quarters only, so no row sees its own label or a held-out one.
     """
     ensure_checkpoint_dir(spark)
-    loads = spark.read.schema(schemas.ESTIMATE_HISTORY).parquet(f"{landing}/estimate_history.parquet")
+    loads = read_loads(spark, landing)
 
     trains, beat = F.col("calendar_qrt") < f"{test_year}Q1", F.col("beat")
     gap = F.col("crowd") - F.col("street")
@@ -272,7 +272,7 @@ def revenue_forecast(
     ``level_years`` values, each carried forward at that growth. ``naive_revenue``, the figure of a year ago,
     is the forecast to beat.
     """
-    loads = spark.read.schema(schemas.ESTIMATE_HISTORY).parquet(f"{landing}/estimate_history.parquet")
+    loads = read_loads(spark, landing)
 
     first_year = test_year - max(growth_years + 1, level_years)
     revenue, age, level = F.col("revenue"), F.col("age"), F.col("level")

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from quartermill.functions.columns import OUTER_SPACE, PLAIN_NUMBER, is_usable, parse_number
 from quartermill.operators.metric_tables import table_cells, table_lines, table_verdict
 from quartermill.plans.load_log import FRESH_DAYS
-from quartermill.sources import schemas
+from quartermill.sources import folders, schemas
 from quartermill.sources.schemas import SNAPSHOT_DATE
 from quartermill.sources.scratch import ensure_checkpoint_dir, new_store
+from quartermill.sources.tables import read_snapshots
 
 
 def metric_page_validation(spark: SparkSession, landing: str, store: str | None = None) -> DataFrame:
@@ -96,7 +97,7 @@ def breadcrumb_sector_check(
     """
     state = state or landing
     fetches = spark.read.schema(schemas.METRIC_PAGES).parquet(f"{landing}/metric_pages.parquet")
-    snapshots = spark.read.schema(schemas.TICKER_SNAPSHOTS).parquet(f"{state}/ticker_snapshots.parquet")
+    snapshots = read_snapshots(spark, state)
 
     sector_name = F.regexp_replace(F.substring_index("breadcrumb", "»", 1), OUTER_SPACE, "")
     shown = (
@@ -169,19 +170,24 @@ def landed_page_retention(
     """Split the landed history pages into the next landing table, in ``pruned``, and an ``archive``.
 
     A fetch stays if it is its url's ``newest_usable`` or ``newest``, or ``recent``; the history stage loads
-    the same from those. Nothing is deleted, so a stop loses no fetch, and a rerun adds only what neither
-    table has yet. Retire the old landing folder once the downloader writes to the new one. Returns where
-    each fetch lies, as read back.
+    the same from those. Every run adds to the archive what it lacks and builds the pruned table anew, so a fetch
+    that a newer one has superseded moves on. The landed table is only read, so a stop loses no fetch. Retire it
+    once the downloader writes to the pruned one. Returns where each fetch lies, as read back.
+
+    It is an error if two of the folders are the same, or if the pruned table has a fetch that would be lost.
     """
     ensure_checkpoint_dir(spark)
     fetches = spark.read.schema(schemas.METRIC_PAGES).parquet(f"{landing}/metric_pages.parquet")
-    paths = {
-        "landing": f"{pruned or new_store(spark)}/metric_pages.parquet",
-        "archive": f"{archive or new_store(spark)}/metric_pages.parquet",
-    }
+    places = {"landing": pruned or new_store(spark), "archive": archive or new_store(spark)}
+    if len({folders.full_name(spark, folder) for folder in [landing, *places.values()]}) < 3:
+        raise ValueError("the landed pages, the pruned table and the archive need three different folders")
+    paths = {place: f"{folder}/metric_pages.parquet" for place, folder in places.items()}
     schema = f"{schemas.METRIC_PAGES}, kept_as string"
     for path in paths.values():
-        spark.createDataFrame([], schema).limit(0).write.mode("ignore").parquet(path)
+        folders.make_folder(spark, path)
+    was_kept, was_archived = (spark.read.schema(schema).parquet(path).select("fetch_id") for path in paths.values())
+    if not was_kept.subtract(fetches.select("fetch_id")).isEmpty():
+        raise ValueError(f"{places['landing']} has fetches that {landing} lacks; prune it into a new folder instead")
 
     # The choice is made on narrow columns and joined back by fetch, so a much-polled url is no hot key.
     fetch = F.struct("fetched_at", "fetch_id")
@@ -193,15 +199,15 @@ def landed_page_retention(
         .withColumn("rank", F.when(F.col("fetch_id") == F.col("usable_id"), "newest_usable").otherwise("newest"))
     )
     is_recent = F.col("fetched_at") >= F.lit(today - dt.timedelta(days=window_days)).cast("timestamp_ntz")
-    unplaced = (
-        fetches.join(spark.read.schema(schema).parquet(*paths.values()), "fetch_id", "left_anti")
+    placed = (
+        fetches.join(was_archived, "fetch_id", "left_anti")
         .dropDuplicates(["fetch_id"])
         .join(chosen.select("fetch_id", "rank"), "fetch_id", "left")
         .select(*fetches.columns, F.coalesce("rank", F.when(is_recent, "recent")).alias("kept_as"))
         .checkpoint()
     )
-    unplaced.where(F.col("kept_as").isNull()).write.mode("append").parquet(paths["archive"])
-    unplaced.where(F.col("kept_as").isNotNull()).write.mode("append").parquet(paths["landing"])
+    placed.where(F.col("kept_as").isNull()).write.mode("append").parquet(paths["archive"])
+    placed.where(F.col("kept_as").isNotNull()).write.mode("overwrite").parquet(paths["landing"])
 
     kept, archived = (
         spark.read.schema(schema).parquet(path).withColumn("place", F.lit(place)) for place, path in paths.items()

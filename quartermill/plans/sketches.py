@@ -16,6 +16,7 @@ from quartermill.plans.load_log import FRESH_DAYS
 from quartermill.sources import schemas
 from quartermill.sources.schemas import ACTUAL, METRICS, SNAPSHOT_DATE, STREET
 from quartermill.sources.scratch import new_store
+from quartermill.sources.tables import read_loads, read_past_loads, read_snapshots
 
 # 2 ** 13 hashes: at most 64 kB per merged sketch, with a standard error of 1.1 %.
 SKETCH_BITS = 13
@@ -25,7 +26,7 @@ QUANTILE_ACCURACY = 2000
 
 def approx_coverage_counts(spark: SparkSession, landing: str) -> DataFrame:
     """About how many tickers ever had an EPS figure from each source, per quarter and (null) overall."""
-    loads = spark.read.schema(schemas.ESTIMATE_HISTORY).parquet(f"{landing}/estimate_history.parquet")
+    loads = read_past_loads(spark, landing)
 
     return (
         loads.where(finite(F.col("eps")).isNotNull())
@@ -43,8 +44,8 @@ def approx_surprise_quantiles(
     percents: Sequence[int] = (5, 25, 50, 75, 95),
 ) -> DataFrame:
     """Estimated percentiles of the relative surprise against analysts, per sector and metric."""
-    loads = spark.read.schema(schemas.ESTIMATE_HISTORY).parquet(f"{landing}/estimate_history.parquet")
-    snapshots = spark.read.schema(schemas.TICKER_SNAPSHOTS).parquet(f"{landing}/ticker_snapshots.parquet")
+    loads = read_loads(spark, landing)
+    snapshots = read_snapshots(spark, landing)
 
     sectors = (
         snapshots.where(F.col("snapshot_date") == day)
@@ -77,7 +78,7 @@ def approx_hot_tickers(spark: SparkSession, landing: str, one_in: int = 100) ->
     A load's rows lie together, so counting inside each task leaves about one row per load to shuffle. That
     costs no more than a frequent-items sketch would, and is exact.
     """
-    loads = spark.read.schema(schemas.ESTIMATE_HISTORY).parquet(f"{landing}/estimate_history.parquet")
+    loads = read_loads(spark, landing)
 
     total_rows = loads.count()
     return (

@@ -7,14 +7,15 @@ ticker's days, and lists of dates have one entry per day, so the calendar bounds
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quartermill.functions.columns import fiscal_shift, label_index, quarter_text, salt_count
 from quartermill.sources import schemas
+from quartermill.sources.dated_tables import DatedTable
 from quartermill.sources.schemas import CSV_OPTIONS, SNAPSHOT_DATE
 from quartermill.sources.scratch import new_store
+from quartermill.sources.tables import read_snapshots
 
 DETAILS = ["fiscal_qrt", "report_date", "report_time", "sector"]
 VERSIONS = (
@@ -29,7 +30,7 @@ def fiscal_calendar_shift(spark: SparkSession, landing: str) -> DataFrame:
     ``shift_changed`` flags a day on which that differs from the last known shift. Figures loaded before and
     after such a day do not line up.
     """
-    snapshots = spark.read.schema(schemas.TICKER_SNAPSHOTS).parquet(f"{landing}/ticker_snapshots.parquet")
+    snapshots = read_snapshots(spark, landing)
 
     by_day = Window.partitionBy("tic").orderBy("snapshot_date")
     last_shift = F.last("q_shift", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
@@ -50,7 +51,7 @@ def fiscal_calendar_shift(spark: SparkSession, landing: str) -> DataFrame:
 
 def sector_ticker_counts(spark: SparkSession, landing: str) -> DataFrame:
     """Each snapshot's lines and distinct tickers per sector and (null) in total, and whether any repeats."""
-    snapshots = spark.read.schema(schemas.TICKER_SNAPSHOTS).parquet(f"{landing}/ticker_snapshots.parquet")
+    snapshots = read_snapshots(spark, landing)
 
     levels = [["snapshot_date", "sector", "tic"], ["snapshot_date", "tic"]]
     return (
@@ -67,7 +68,7 @@ def sector_ticker_counts(spark: SparkSession, landing: str) -> DataFrame:
 
 def duplicate_tickers(spark: SparkSession, landing: str) -> DataFrame:
     """The lines that repeat a ticker of their day, and how they differ from its first line."""
-    snapshots = spark.read.schema(schemas.TICKER_SNAPSHOTS).parquet(f"{landing}/ticker_snapshots.parquet")
+    snapshots = read_snapshots(spark, landing)
 
     lines = snapshots.where(F.col("tic").isNotNull()).withColumn(
         "report", F.struct("fiscal_qrt", "report_date", "report_time")
@@ -101,7 +102,7 @@ def snapshot_changes(spark: SparkSession, landing: str) -> DataFrame:
     Every line counts as ``now`` on its own date and as ``before`` on the next, so choosing first lines and
     comparing the two days share one aggregation.
     """
-    snapshots = spark.read.schema(schemas.TICKER_SNAPSHOTS).parquet(f"{landing}/ticker_snapshots.parquet")
+    snapshots = read_snapshots(spark, landing)
 
     dates = snapshots.agg(F.sort_array(F.collect_set("snapshot_date")).alias("dates"))
     comparisons = (
@@ -217,7 +218,7 @@ def ticker_versions(
     The table is built from the other snapshots, and then ``day`` is merged into it. ``valid_to`` is the
     first snapshot after a version, and null while it lasts.
     """
-    snapshots = spark.read.schema(schemas.TICKER_SNAPSHOTS).parquet(f"{landing}/ticker_snapshots.parquet")
+    snapshots = read_snapshots(spark, landing)
     store = store or new_store(spark)
 
     merge_versions(snapshots.where(F.col("snapshot_date") != day), store)
@@ -233,7 +234,7 @@ def earnings_calendar(spark: SparkSession, landing: str, day: dt.date = SNAPSHOT
     ``n_moved`` counts those that an earlier snapshot had on another date. A list holds each ticker of one
     day's snapshot at most once, so it grows with the market and not with the length of the table.
     """
-    snapshots = spark.read.schema(schemas.TICKER_SNAPSHOTS).parquet(f"{landing}/ticker_snapshots.parquet")
+    snapshots = read_snapshots(spark, landing)
 
     upcoming = (
         snapshots.where((F.col("snapshot_date") == day) & F.col("tic").isNotNull())
@@ -260,6 +261,16 @@ def earnings_calendar(spark: SparkSession, landing: str, day: dt.date = SNAPSHOT
     )
 
 
+def _dated_csv(spark: SparkSession, store: str, suffix: str) -> DatedTable:
+    return DatedTable(spark, f"{store}/dated/{suffix}", schemas.TICKER_SNAPSHOTS, "csv", **CSV_OPTIONS)
+
+
+def _list_of(lines: DataFrame, day: dt.date) -> DataFrame:
+    """The lines as the snapshot of ``day``, in the order of a CSV list's columns."""
+    date = F.lit(day).alias("snapshot_date")
+    return lines.select("line_id", date, "tic", "fiscal_qrt", "report_date", "sector", "report_time")
+
+
 def ticker_test_sample(
     spark: SparkSession,
     landing: str,
@@ -272,7 +283,7 @@ def ticker_test_sample(
     The draw goes by the digest of their names, so it is the same every time. Spark cuts each sector to
     ``per_sector`` rows inside every task, before the shuffle.
     """
-    snapshots = spark.read.schema(schemas.TICKER_SNAPSHOTS).parquet(f"{landing}/ticker_snapshots.parquet")
+    snapshots = read_snapshots(spark, landing)
     store = store or new_store(spark)
 
     pick_no = F.row_number().over(Window.partitionBy("sector").orderBy(F.sha2("tic", 256)))
@@ -285,12 +296,7 @@ def ticker_test_sample(
         .where(F.col("pick_no") <= per_sector)
     )
 
-    (
-        sample.select("line_id", "tic", "fiscal_qrt", "report_date", "sector", "report_time")
-        .write.mode("overwrite")
-        .options(**CSV_OPTIONS)
-        .csv(f"{store}/dated/tickers_test/snapshot_date={day}")
-    )
+    _dated_csv(spark, store, "tickers_test").publish(_list_of(sample, day), [day])
     return sample.select("tic", "sector", "pick_no", "fiscal_qrt", "report_date", "report_time")
 
 
@@ -303,41 +309,26 @@ def dated_snapshot_store(
 ) -> DataFrame:
     """Store all snapshots as CSV by date and ``suffix``, then replace ``day`` by its cleaned list.
 
-    Writing a date touches no other date or suffix. Returns all dates as read back.
+    Writing a date touches no other date or suffix, and a write that stops leaves the old list readable.
+    Returns all dates as read back.
     """
-    snapshots = spark.read.schema(schemas.TICKER_SNAPSHOTS).parquet(f"{landing}/ticker_snapshots.parquet")
-    store = store or new_store(spark)
-    path = f"{store}/dated/{suffix}"
-
-    (
-        snapshots.hint("rebalance", "snapshot_date")
-        .write.mode("overwrite")
-        .options(partitionOverwriteMode="dynamic", **CSV_OPTIONS)
-        .partitionBy("snapshot_date")
-        .csv(path)
-    )
+    snapshots = read_snapshots(spark, landing)
+    lists = _dated_csv(spark, store or new_store(spark), suffix)
+    lists.publish(snapshots.hint("rebalance", "snapshot_date"))
 
     cleaned = (
         snapshots.where((F.col("snapshot_date") == day) & F.col("tic").isNotNull())
         .groupBy("tic")
         .agg(F.min(F.struct("line_id", *DETAILS)).alias("line"))
         .select("tic", "line.*")
-        .select("line_id", "tic", "fiscal_qrt", "report_date", "sector", "report_time")
     )
-    cleaned.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{path}/snapshot_date={day}")
-    return dated_lists(spark, store, suffix)
+    lists.publish(_list_of(cleaned, day), [day])
+    return lists.read()
 
 
 def dated_lists(spark: SparkSession, store: str, suffix: str, day: dt.date | None = None) -> DataFrame:
     """The stored CSV list of ``day``, or of all days. One never written raises ``FileNotFoundError``."""
-    folder = f"{store}/dated/{suffix}"
-    reader = spark.read.schema(schemas.TICKER_SNAPSHOTS).options(basePath=folder, **CSV_OPTIONS)
-    try:
-        lines = reader.csv(folder if day is None else f"{folder}/snapshot_date={day}")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        raise FileNotFoundError(f"{store} has no list {suffix} for {day or 'any day'}") from None
-    return lines.select(
-        "line_id", "snapshot_date", "tic", "fiscal_qrt", "report_date", "sector", "report_time"
-    )
+    lists = _dated_csv(spark, store, suffix)
+    if not lists.exists():
+        raise FileNotFoundError(f"{store} has no list {suffix} for {day or 'any day'}")
+    return lists.read(day)

@@ -18,7 +18,9 @@ from quartermill.functions.columns import TRAILING_SPACE, is_usable, split_lines
 from quartermill.functions.html import Find, extract_html
 from quartermill.plans.load_log import log_entries, run_timestamp
 from quartermill.sources import schemas
+from quartermill.sources.dated_tables import DatedTable
 from quartermill.sources.scratch import ensure_checkpoint_dir, new_store
+from quartermill.sources.tables import read_snapshots, snapshot_table
 
 logger = logging.getLogger(__name__)
 
@@ -290,7 +292,6 @@ def ticker_snapshot_job(
     """
     ensure_checkpoint_dir(spark)
     store = store or new_store(spark)
-    snapshots_path = f"{store}/ticker_snapshots.parquet"
     log_path = log_path or f"{store}/load_log.parquet"
     results, run_at = "day date, tic string, problem string", run_timestamp(F.col("day"))
 
@@ -312,7 +313,7 @@ def ticker_snapshot_job(
         log_entries(crashed, "tic_load", run_at).write.mode("append").parquet(log_path)
         raise
 
-    snapshots = spark.read.schema(schemas.TICKER_SNAPSHOTS).parquet(snapshots_path)
+    snapshots = read_snapshots(spark, store)
     written = snapshots.where(F.col("snapshot_date").isin([date for date in days if date not in problems]))
     tickers = written.select(F.col("snapshot_date").alias("day"), "tic").distinct()
     failed_days = {"day": pa.array([*problems], pa.date32()), "problem": pa.array(problems.values(), pa.string())}
@@ -352,7 +353,7 @@ def _write_snapshots(
     fetches: DataFrame, listings: DataFrame, days: list[dt.date], store: str
 ) -> dict[dt.date, str]:
     """Replace the snapshots of those ``days`` whose pages are all sound, and say why the others failed."""
-    spark, path = fetches.sparkSession, f"{store}/ticker_snapshots.parquet"
+    snapshots = snapshot_table(fetches.sparkSession, store)
     listings = listings.checkpoint()
     n_sectors = listings.count()
     lookup = F.broadcast(listings) if n_sectors <= MAX_BROADCAST_LISTINGS else listings
@@ -362,40 +363,27 @@ def _write_snapshots(
         (n_sectors - F.count_distinct("section")).alias("missing"),
         F.count_if(F.col("problem") == "unavailable").alias("unavailable"),
         F.count_if(F.col("problem") != "unavailable").alias("malformed"),
-        F.count_if(F.size("rows") > 0).alias("filled"),
     )
     found = {date: counts for date, *counts in per_day.collect()}
-    problems, empty_days = {}, []
+    problems = {}
     for date in days:
-        missing, unavailable, malformed, filled = found.get(date, (n_sectors, 0, 0, 0))
+        missing, unavailable, malformed = found.get(date, (n_sectors, 0, 0))
         if missing or unavailable or malformed:
             problems[date] = (
                 f"{missing} sectors without pages, {unavailable} pages unavailable, {malformed} malformed"
             )
-        elif not filled:
-            empty_days.append(date)
 
     _record_failures(pages, listings, days, list(problems), store)
 
     # Line ids go on after all stored ones. Sorted, a ticker that two sectors list is read from the first.
-    no_lines = spark.createDataFrame([], schemas.TICKER_SNAPSHOTS).limit(0)
-    no_lines.write.mode("ignore").partitionBy("snapshot_date").parquet(path)
-    last_id = spark.read.schema(schemas.TICKER_SNAPSHOTS).parquet(path).agg(F.max("line_id")).first()[0]
+    last_id = snapshots.read().agg(F.max("line_id")).first()[0] if snapshots.exists() else None
     lines = (
         _daily_tickers(pages.where(~F.col("snapshot_date").isin(list(problems))))
         .withColumnRenamed("section", "sector")
         .orderBy("snapshot_date", "sector", "tic")
         .withColumn("line_id", F.monotonically_increasing_id() + (last_id or 0) + 1)
     )
-    (
-        lines.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_date")
-        .parquet(path)
-    )
-    # A sound day that lists nobody still has a snapshot, which a partitioned write would leave out.
-    for date in empty_days:
-        lines.limit(0).drop("snapshot_date").write.mode("overwrite").parquet(f"{path}/snapshot_date={date}")
+    snapshots.publish(lines, [date for date in days if date not in problems])
     return problems
 
 
@@ -475,19 +463,9 @@ def subsector_ticker_job(
         .withColumn("tic_repeated", repeated)
     )
 
-    path = f"{store or new_store(spark)}/subsector_tickers.parquet"
-    if day is None:
-        (
-            tickers.hint("rebalance", "snapshot_date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("snapshot_date")
-            .parquet(path)
-        )
-        written = spark.read.schema(tickers.schema).parquet(path)
-    else:
-        tickers.drop("snapshot_date").write.mode("overwrite").parquet(f"{path}/snapshot_date={day}")
-        written = spark.read.schema(tickers.schema).parquet(path).where(F.col("snapshot_date") == day)
+    table = DatedTable(spark, f"{store or new_store(spark)}/subsector_tickers", tickers.schema.toNullable().toDDL())
+    table.publish(tickers.hint("rebalance", "snapshot_date"), [day] if day else [])
+    written = table.read(day)
 
     levels = [["snapshot_date", "sect_subsect"], ["snapshot_date"]]
     counts = written.groupingSets(levels, "snapshot_date", "sect_subsect").count()
@@ -497,4 +475,4 @@ def subsector_ticker_job(
     bad_pages = pages.where(F.col("problem").isNotNull()).groupBy("snapshot_date", kind).count()
     for date, problem, count in sorted(bad_pages.collect()):
         logger.warning("%s: %d sub-sector pages %s", date, count, problem)
-    return written.select(*tickers.columns)
+    return written

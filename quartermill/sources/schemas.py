@@ -1,8 +1,7 @@
 """The declared schemas of the tables, and the fixed values in them.
 
-A folder of tables holds each as ``NAME.parquet``, which is one file or a folder of files. The stages
-write their snapshots, log and history under the names of the landed tables, so every report can be
-pointed at either folder.
+A landing folder holds each table as ``NAME.parquet``, which is one file or a folder of files. The stages
+write their snapshots, log and history under the same names, and ``tables`` reads them from either folder.
 """
 
 import datetime as dt
@@ -42,11 +41,14 @@ ESTIMATE_HISTORY = (
 )
 HISTORY_KEY = ["tic", "calendar_qrt", "source"]
 METRICS = ["eps", "revenue"]
-# The history as a store keeps it. Merges only append, and of a key's rows the one that took effect last
-# counts. load_id is null for rows built from pages, and the fetch times mark figures from a daily update.
+# Migrated rows keep the file and line that they came from.
+ORIGIN = "path string, line_no int"
+# The history as a store keeps it. A stage that runs for a past day dates its rows on that day, but lets them take
+# effect after those that they replace. load_id is null for rows built from pages, and the fetch times mark
+# figures from a daily update.
 STORED_HISTORY = (
     f"{ESTIMATE_HISTORY}, effective_at timestamp_ntz, "
-    "eps_fetched_at timestamp_ntz, revenue_fetched_at timestamp_ntz"
+    f"eps_fetched_at timestamp_ntz, revenue_fetched_at timestamp_ntz, {ORIGIN}"
 )
 
 # The sources of the reported figure, the crowd's forecast and the analysts' forecast.

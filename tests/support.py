@@ -12,7 +12,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import quartermill
-from quartermill.plans.history import current_history
 from quartermill.sources import schemas
 
 LANDED = {
@@ -78,11 +77,6 @@ def landed_rows(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
-def stored_history(spark, store):
-    """The rows of a store's history that count."""
-    return current_history(spark.read.schema(schemas.STORED_HISTORY).parquet(f"{store}/estimate_history.parquet"))
-
-
 def data_files(folder):
     """The files that Spark wrote below a folder, with the times at which it did."""
     return {(file, file.stat().st_mtime_ns) for file in Path(folder).rglob("part-*")}

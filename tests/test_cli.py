@@ -44,12 +44,14 @@ def test_reporting_and_export_commands(spark, awkward_tables, tmp_path, capsys):
         ("run", "plans.wide_history.wide_history_export", *on_store): "exports/2024-05-07_*/*/part-*",
         ("run", "plans.load_log.load_log_csv_export", *on_store): "exports/report/log_date=2024-05-07/*.csv",
         ("run", "plans.analytics.beat_streaks", *on_store): "results/beat_streaks.parquet/*.parquet",
-        ("run", "streaming.jobs.stream_ticker_status", *on_store): "streams/ticker_status/status/*.parquet",
-        ("run", "plans.snapshots.ticker_test_sample", *on_store): "dated/tickers_test/*=2024-05-07/*.csv",
-        ("backfill", "--suffix", "tickers_test"): "backfills.parquet/snapshot_date=2024-05-07/*.parquet",
+        ("run", "streaming.jobs.stream_ticker_status", *on_store): "streams/ticker_status/status/*/base/*.parquet",
+        ("run", "streaming.jobs.stream_ticker_master", *on_store): "streams/ticker_master/tickers/*/base/*.parquet",
+        ("run", "streaming.jobs.stream_release_alerts", *on_store): "streams/release_alerts/figures/*.parquet",
+        ("run", "plans.snapshots.ticker_test_sample", *on_store): "dated/tickers_test/*/*=2024-05-07/*.csv",
+        ("backfill", "--suffix", "tickers_test"): "backfills/*/snapshot_date=2024-05-07/*.parquet",
         ("run", "plans.records.records_to_table"): "exports/records/*.csv",
         ("run", "plans.history_stage.manifest_fetch_status"): "results/manifest_fetch_status.parquet/*.parquet",
-        ("compact", "--into", f"{tmp_path}/next"): "next/estimate_history.parquet/*.parquet",
+        ("compact",): "estimate_history/*/base/*.parquet",
         ("import",): "imports/history.parquet/*.parquet",
     }
     for arguments, pattern in written.items():

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from quartermill import cli
-from quartermill.plans import daily_update, records, ticker_stage
+from quartermill.plans import daily_update, records, ticker_stage, upkeep
 from tests import by_hand
 from tests.awkward import listing_page, listing_row, metric_url
 from tests.support import SQL, assert_same, at, day, land, landed_rows, run_sql
@@ -112,17 +112,45 @@ def as_metric_pages(landing, tmp_path):
     )
 
 
-def test_daily_current_append(spark, landing, as_metric_pages):
+def updated_by_hand(landing, pages, fetched_from=dt.datetime.min):
+    """The history after a daily update: ``(tic, calendar_qrt, source, qrt, eps, revenue, touched)``."""
     _, all_shifts = run_sql(landing, SQL["fiscal_calendar_shift"])
     shifts = {tic: shift for date, tic, _, _, shift, _ in all_shifts if date == day("2024-05-06")}
     expected = {row[:3]: [*row[3:6], False] for row in run_sql(landing, SQL["history_upsert"])[1]}
-    for tic, metric, source, fiscal, value, *_ in run_sql(as_metric_pages, SQL["stream_page_ingest"])[1]:
-        if shifts.get(tic) is not None and metric in ("EPS", "Revenue"):
+    for tic, metric, source, fiscal, value, _, fetched_at in run_sql(pages, SQL["stream_page_ingest"])[1]:
+        if shifts.get(tic) is not None and metric in ("EPS", "Revenue") and fetched_at >= fetched_from:
             year, season = divmod(int(fiscal[:4]) * 4 + int(fiscal[5]) - 1 - shifts[tic], 4)
             row = expected.setdefault((tic, f"{year}Q{season + 1}", source), [None] * 4)
             row[0], row[1 if metric == "EPS" else 2], row[3] = fiscal, value, True
-    result = daily_update.daily_current_append(spark, landing)
-    assert_same(result, [(*key, *row) for key, row in expected.items()])
+    return [(*key, *row) for key, row in expected.items()]
+
+
+def test_daily_current_append(spark, landing, as_metric_pages):
+    assert_same(daily_update.daily_current_append(spark, landing), updated_by_hand(landing, as_metric_pages))
+
+
+def test_store_reports(spark, landing, as_metric_pages):
+    shown = {}
+    for _, quarter, source, _, *figures, _ in updated_by_hand(landing, as_metric_pages):
+        readers = ["history", "wide_history_export", "history_profile"]
+        readers += ["growth_and_trailing"] * bool(source == "Actual" and re.fullmatch("[0-9]{4}Q[1-4]", quarter))
+        for metric, value in zip(("eps", "revenue"), figures):
+            for reader in readers * (value is not None):
+                shown.setdefault((reader, source, metric), []).append(value)
+    expected = [(*key, len(own), min(own), max(own), sum(own) / len(own)) for key, own in shown.items()]
+    assert_same(upkeep.store_reports(spark, landing), expected)
+
+
+def test_history_compaction(spark, landing, as_metric_pages):
+    held = {}
+    for run_no, fetched_from in enumerate([dt.datetime(2024, 5, 9), dt.datetime.min], start=1):
+        for tic, _, _, _, *figures, _ in updated_by_hand(landing, as_metric_pages, fetched_from):
+            held.setdefault((run_no, tic), []).append(figures)
+    expected = []
+    for key, rows in held.items():
+        metrics = [[abs(value) for value in values if value is not None] for values in zip(*rows)]
+        expected.append((*key, len(rows), *map(len, metrics), *(sum(own) if own else None for own in metrics)))
+    assert_same(upkeep.history_compaction(spark, landing), expected)
 
 
 def parsed_pages(folder):

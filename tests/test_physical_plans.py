@@ -49,7 +49,6 @@ def count(operator, text):
         (analytics.beat_streaks, 2),
         (load_log.pending_tickers, 2),
         (history.history_revisions, 3),
-        (history_stage.download_queue, 4),
         (load_log.log_history_reconciliation, 2),
     ],
 )
@@ -64,6 +63,7 @@ def test_page_text_moves_only_after_it_was_chosen(plan):
         return re.findall(r"^\(\d+\) (?:Exchange|Sort)\b.*\nInput.*table_text", plan(query), re.MULTILINE)
 
     assert not moved(history_stage.download_queue)
+    assert not re.search("SinglePartition|CartesianProduct|NestedLoop|Python", plan(history_stage.download_queue))
     assert len(moved(history_stage.overlap_conflicts)) == 1
     assert count("Exchange", plan(history_stage.overlap_conflicts)) == 1
 

@@ -8,82 +8,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from quartermill import cli
-from quartermill.plans import archives
-from quartermill.plans.history_stage import history_pass_restart, load_history
+from quartermill.plans import archives, history_stage
+from quartermill.plans.history_stage import QUARTERS_BACK, history_pass_restart, load_history
 from quartermill.plans.load_log import log_history_reconciliation
-from quartermill.plans.page_audits import metric_page_validation
+from quartermill.plans.page_audits import landed_page_retention, metric_page_validation
 from quartermill.plans.ticker_stage import StageFailed
 from quartermill.plans.wide_history import wide_history_import
-from tests.awkward import SITE, listing_page, listing_row, metric_url, release_page, table_text
-from tests.support import SQL, assert_matches_sql, assert_same, at, day, land, rows_of, run_sql, stored_history
-
-GOOD = [f"G{number}" for number in range(9)]
-FAILING = {"BROKEN": "bad_header", "ABSENT": "no_pages", "UNLABELLED": "bad_label"}
-MAY_7, MAY_8, MAY_9 = (day(f"2024-05-0{number}") for number in (7, 8, 9))
-
-
-def _metric_pages():
-    pages = [("BROKEN", 6, "eps", 200, table_text("EPS FQ4 '23", "Crowd 1"))]
-    pages += [("BROKEN", 18, "eps", 200, table_text("EPS FQ4", "Crowd 1")), ("ABSENT", 6, "eps", 404, None)]
-    for tic in GOOD:
-        pages += [
-            (tic, 6, "eps", 200, table_text("EPS FQ4 '23 FQ1 '24", "Crowd - 2")),
-            (tic, 6, "revenue", 200, table_text("Revenue FQ1 '24", "Crowd 1,000")),
-            (tic, 18, "eps", 200, table_text("EPS FQ3 '23 FQ4 '23", "Crowd 3 9")),
-        ]
-    return [
-        (number, at("2024-05-06"), tic, metric_url(tic, "FQ1 ‘24", back, metric), status, text, None)
-        for number, (tic, back, metric, status, text) in enumerate(pages)
-    ]
-
-
-def _release(number, when, tic, header, value):
-    return (
-        number, at(when), tic, SITE, 200, release_page(["EPS", header], ["You"], ["Crowd", value], ["YoY"])
-    )
-
-
-class Installation:
-    def __init__(self, spark, folder):
-        listing = f"{SITE}/sectors/tidal-power?per=999&page=1"
-        rows = [*map(listing_row, [*GOOD, "BROKEN", "ABSENT"]), listing_row("UNLABELLED", label="TBD")]
-        sub_listing = f"{SITE}/sectors/tidal-power/industries/cables?per=300&page="
-        self.landing = land(
-            folder / "landing",
-            sector_lists=[("sectors.txt", "Tidal Power\n"), ("subsectors.txt", "Tidal Power »\nCables")],
-            sector_pages=[
-                (1, at("2024-05-07"), listing, 200, listing_page(*rows)),
-                (2, at("2024-05-08"), listing, 200, listing_page(rows[0])),
-                (3, at("2024-05-09"), listing, 503, None),
-                (4, at("2024-05-07"), sub_listing + "1", 200, listing_page(*rows[:2])),
-                (5, at("2024-05-07"), sub_listing + "2", 200, "<p>moved"),
-            ],
-            metric_pages=_metric_pages(),
-            release_pages=[
-                _release(1, "2024-05-08", "G0", "FQ1 '24", "2.5"),
-                _release(2, "2024-05-09", "G0", "FQ1 '24", "-"),
-                _release(3, "2024-05-08", "G1", "FQ1", "7"),
-                _release(4, "2024-05-08", "UNLABELLED", "FQ1 '24", "7"),
-            ],
-        )
-        self.spark, self.store = spark, folder / "store"
-
-    def command(self, name, *options, date=MAY_7):
-        arguments = [name, "--landing", self.landing, "--store", self.store, "--date", date, *options]
-        return cli.run_command(self.spark, cli.parse_arguments([str(argument) for argument in arguments]))
-
-    def table(self, name):
-        return self.spark.read.parquet(f"{self.store}/{name}.parquet")
-
-    def snapshot_dates(self):
-        return sorted(day(folder.name[-10:]) for folder in self.store.glob("ticker_snapshots.parquet/*=*"))
-
-    def logged(self, operation, *columns):
-        return rows_of(self.table("load_log").where(F.col("func_nm") == operation).select(*columns))
-
-    def history(self, tic=None):
-        rows = stored_history(self.spark, self.store)
-        return rows.where(rows.tic == tic).select("calendar_qrt", "eps", "revenue") if tic else rows
+from tests.awkward import SITE, listing_page, listing_row, metric_url, table_text
+from tests.installation import FAILING, GOOD, LOADED, MAY_7, MAY_8, MAY_9, Installation, release
+from tests.support import SQL, assert_matches_sql, assert_same, at, day, land, run_sql
 
 
 @pytest.fixture
@@ -91,9 +24,6 @@ def site(spark, tmp_path):
     return Installation(spark, tmp_path)
 
 
-LOADED = [("2023Q3", 3.0, None), ("2023Q4", None, None), ("2024Q1", 2.0, 1000.0)]
-
-
 def test_ticker_stage_writes_logs_and_reports(site, caplog):
     caplog.set_level(logging.INFO, "quartermill")
     for date in (MAY_7, MAY_8, MAY_8):
@@ -101,7 +31,7 @@ def test_ticker_stage_writes_logs_and_reports(site, caplog):
     with pytest.raises(StageFailed):
         site.command("tickers", date=MAY_9)
 
-    assert_same(site.table("ticker_snapshots").groupBy("snapshot_date").count(), [(MAY_7, 12), (MAY_8, 1)])
+    assert_same(site.snapshots().groupBy("snapshot_date").count(), [(MAY_7, 12), (MAY_8, 1)])
     assert site.snapshot_dates() == [MAY_7, MAY_8]
     successes = [(tic, "OK") for tic in [*GOOD, *FAILING, "G0", "G0"]]
     assert_same(site.logged("tic_load", "tic_name", "status"), [*successes, (None, "ERROR")])
@@ -128,7 +58,7 @@ def test_a_crash_of_the_ticker_stage_is_logged(site, tmp_path):
 def test_the_sector_list_may_be_a_file(site, tmp_path):
     (tmp_path / "mine.txt").write_text("Tidal Power")
     site.command("tickers", "--sector-file", tmp_path / "mine.txt", date=MAY_8)
-    assert_same(site.table("ticker_snapshots").select("tic", "sector"), [("G0", "tidal-power")])
+    assert_same(site.snapshots().select("tic", "sector"), [("G0", "tidal-power")])
 
 
 @pytest.mark.parametrize(
@@ -136,7 +66,7 @@ def test_the_sector_list_may_be_a_file(site, tmp_path):
     [
         (("tickers", "--sector-file", "no.txt"), FileNotFoundError, "no.txt"),
         (("tickers", "--sector-file", "/no/such.txt"), AnalysisException, "PATH_NOT_FOUND.*such.txt"),
-        (("history",), AnalysisException, "PATH_NOT_FOUND.*2024-05-07"),
+        (("history",), FileNotFoundError, "no snapshot of 2024-05-07"),
     ],
 )
 def test_missing_inputs_stop_a_stage_before_it_writes(site, arguments, error, complaint):
@@ -216,7 +146,7 @@ def test_a_week_on_one_store(site):
     assert_same(site.history("G0"), [*LOADED[:2], ("2024Q1", 2.5, 1000.0)])
     assert site.command("queue", "--today", may_13, date=MAY_8).isEmpty()
     assert log_history_reconciliation(site.spark, str(site.store)).isEmpty()
-    assert len({row.line_id for row in site.table("ticker_snapshots").collect()}) == 13
+    assert len({row.line_id for row in site.snapshots().collect()}) == 13
 
 
 def test_a_new_installation_lists_its_first_urls(spark, tmp_path):
@@ -250,6 +180,58 @@ def test_pruned_pages_load_the_same_history(spark, awkward_tables, tmp_path):
     assert_same(*(run_sql(folder, SQL["history_backfill"])[1] for folder in (tmp_path / "next", awkward_tables)))
 
 
+def test_a_rerun_of_pruning_archives_what_a_newer_fetch_supersedes(spark, tmp_path):
+    def fetch(fetch_id, when, status):
+        return (fetch_id, at(when), "A", "url", status, "text" if status == 200 else None, None)
+
+    def places_after(*fetches):
+        landing = land(tmp_path / "landing", metric_pages=fetches)
+        found = landed_page_retention(spark, landing, f"{tmp_path}/pruned", f"{tmp_path}/archive")
+        return found.select("fetch_id", "place", "kept_as")
+
+    first = places_after(fetch(1, "2024-04-01", 200), *[fetch(2, "2024-04-02", 200)] * 2, fetch(3, "2024-04-03", 503))
+    assert_same(first, [(1, "archive", None), (2, "landing", "newest_usable"), (3, "landing", "newest")])
+    second = places_after(fetch(4, "2024-05-06", 404), fetch(5, "2024-05-07", 200))
+    archived = [(number, "archive", None) for number in (1, 2, 3)]
+    assert_same(second, [*archived, (4, "landing", "recent"), (5, "landing", "newest_usable")])
+
+    with pytest.raises(ValueError, match="different folders"):
+        landed_page_retention(spark, f"{tmp_path}/landing", f"file:{tmp_path}/./landing/")
+    land(tmp_path / "pruned", metric_pages=[fetch(6, "2024-05-08", 200)])
+    with pytest.raises(ValueError, match="lacks"):
+        places_after()
+
+
+def test_only_the_chosen_pages_of_stale_tickers_are_validated(site, monkeypatch, pruning_by):
+    def pages_of(tic, when):
+        urls = [metric_url(tic, "FQ1 ‘24", back, metric) for back in QUARTERS_BACK for metric in ("eps", "revenue")]
+        return [(at(when), tic, url, 200, table_text("EPS FQ1 '24", "Crowd 1"), None) for url in urls]
+
+    validated = site.spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counting_verdict(text):
+        validated.add(1)
+        return "ok"
+
+    pages = [page for tic in [*GOOD, "UNLISTED"] for when in ("2024-05-01", "2024-05-07") for page in pages_of(tic, when)]
+    land(site.landing, metric_pages=[(100 + number, *page) for number, page in enumerate(pages)])
+    fresh = [(at("2024-05-07"), "parse_logger", tic, "initial_load", "OK", None) for tic in [*GOOD[1:], *FAILING]]
+    land(site.store, load_log=fresh)
+    site.command("tickers")
+
+    monkeypatch.setattr(history_stage, "table_verdict", lambda: counting_verdict("table_text"))
+    site.command("queue", "--today", MAY_7)
+    assert site.table("download_queue").isEmpty()
+    # The queue also judges the rare page that passes a Bloom filter by chance.
+    assert 12 <= validated.value <= (15 if pruning_by == "bloom filter" else 12)
+
+    validated.value = 0
+    site.command("history", "--today", MAY_7, "--waves", 2)
+    assert validated.value == 12
+    assert_same(site.history().select("tic", "eps"), [("G0", 1.0)])
+
+
 def test_backfill_replaces_its_date_and_reports_its_size(site, caplog):
     caplog.set_level(logging.INFO, "quartermill")
     site.command("tickers")
@@ -273,7 +255,7 @@ def test_daily_update_sets_one_metric_and_never_goes_back(site):
     assert_same(site.history("G1"), LOADED)
     assert_same(site.table("quarantine/release_pages").select("tic", "problem"), problems)
 
-    site.landing = land(site.store / "mended", release_pages=[_release(5, "2024-05-08", "G1", "FQ1 '24", "7")])
+    site.landing = land(site.store / "mended", release_pages=[release(5, "2024-05-08", "G1", "FQ1 '24", "7")])
     site.command("daily", "--days", MAY_8)
     assert site.table("quarantine/release_pages").isEmpty()
 
@@ -317,7 +299,7 @@ def test_desks_migrate_alike_together_or_in_turn(spark, tmp_path):
         site.command("tickers", date=MAY_8)
         for files in deliveries:
             archives.archive_migration(spark, land(site.landing, archive_files=files), str(site.store))
-        lines = sorted(site.table("ticker_snapshots").select("line_id", "snapshot_date", "sector").collect())
+        lines = sorted(site.snapshots().select("line_id", "snapshot_date", "sector").collect())
         assert [line[1:] for line in lines] == [(MAY_8, "tidal-power"), (MAY_7, "a"), (MAY_7, "b")]
         assert len({line.line_id for line in lines}) == 3
         assert_same(site.table("quarantine/held_back_lines").select("sector"), [("a",), ("b",)])
