@@ -4,30 +4,33 @@ A job creates its table if that is missing, works off the landed files in severa
 the table. Started again on the same ``store`` it goes on where it stopped and reads only new files, so it
 can be scheduled at will.
 
-A row counts however late it arrives. That rules out watermarks, and without them Spark's state store would
-have to hold every fetch for good. So what a late row may change is kept in Parquet tables, and a batch costs
-what it brings: to tables by key it only appends, and their rows are combined as they are read; of tables by
-day it rewrites the days that it touches. Every write may be repeated, because after a stop Spark hands the
-last batch over again.
+A row counts however late it arrives, which rules out watermarks. Where the state is one row per ticker, Spark's
+state store holds it, and a batch writes only the rows that it changed. Elsewhere the state store would have to
+hold every fetch for good, so what a late row may change is kept in Parquet tables. Tables by key are appended to
+and compacted when that is due, so reading one costs no more after many batches. Of tables by day a batch rewrites
+the days that it touches. Every write may be repeated, because after a stop Spark hands the last batch over again.
 """
 
 import datetime as dt
 import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quartermill.functions.columns import finite, is_usable, salt_count, time_slot
 from quartermill.operators.metric_tables import table_cells, table_verdict
+from quartermill.operators.pruning import Wanted
 from quartermill.plans.load_log import STAGE_NAMES
 from quartermill.sources import schemas
+from quartermill.sources.merge_tables import MergeTable
 from quartermill.sources.schemas import ACTUAL, STREET
 from quartermill.sources.scratch import ensure_checkpoint_dir, new_store
+from quartermill.sources.tables import HistoryTable, snapshot_table
 
 # A backlog is worked off in this many batches, or in more if they would get too large.
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
-MAX_BROADCAST_KEYS = 500_000
 
 ONE_DAY = dt.timedelta(days=1)
 
@@ -42,6 +45,31 @@ def _source_options(spark: SparkSession, path: str, schema: str) -> dict[str, ob
     return {"path": path, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
 
 
+def _work_off(rows: DataFrame, take_in: Callable[[DataFrame, int], None], job: str, *tables: MergeTable) -> None:
+    """Hand the new or changed ``rows`` to ``take_in`` batch by batch, and look after the ``tables`` that it fills."""
+    for table in tables:
+        table.create()
+    (
+        rows.writeStream.outputMode("update")
+        .foreachBatch(take_in)
+        .option("checkpointLocation", f"{job}/progress")
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+    for table in tables:
+        table.compact_if_due()
+
+
+def _seniority() -> Column:
+    """A number that falls from batch to batch, and is the same when a batch is repeated.
+
+    As the last field of a maximum it lets the earlier of two equal rows win. So a result has changed exactly if
+    its seniority is that of the present batch.
+    """
+    return -F.unix_micros(F.current_timestamp())
+
+
 def stream_page_ingest(spark: SparkSession, landing: str, store: str | None = None) -> DataFrame:
     """Parse history pages as they land, and keep each figure's value on the newest page that shows it.
 
@@ -60,6 +88,12 @@ def stream_page_ingest(spark: SparkSession, landing: str, store: str | None = No
         "fetch_id", "fetched_at", "tic", "table_text", table_verdict().alias("verdict")
     )
 
+    def newest_figures(rows: DataFrame) -> DataFrame:
+        newest = F.max(F.struct("fetched_at", "fetch_id", "value")).alias("newest")
+        return rows.groupBy(*key).agg(newest).select(*key, "newest.value", "newest.fetch_id", "newest.fetched_at")
+
+    figures = MergeTable(spark, f"{job}/figures", schema, newest_figures, "tic")
+
     def ingest(batch: DataFrame, batch_id: int) -> None:
         rejected = batch.where(F.col("verdict") != "ok").dropDuplicates(["fetch_id"])
         known = spark.read.schema(batch.schema).parquet(f"{job}/quarantine")
@@ -77,31 +111,16 @@ def stream_page_ingest(spark: SparkSession, landing: str, store: str | None = No
             .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "fetch_id")
         )
         cell = F.struct("fetched_at", "fetch_id", (-F.col("position")).alias("precedence"), "value")
-        (
+        figures.append(
             table_cells(contenders)
             .groupBy(*key)
             .agg(F.max(cell).alias("cell"))
             .select(*key, "cell.value", "cell.fetch_id", "cell.fetched_at")
-            .write.mode("append")
-            .parquet(f"{job}/figures")
         )
 
     spark.createDataFrame([], pages.schema).limit(0).write.mode("ignore").parquet(f"{job}/quarantine")
-    spark.createDataFrame([], schema).limit(0).write.mode("ignore").parquet(f"{job}/figures")
-    (
-        pages.writeStream.foreachBatch(ingest)
-        .option("checkpointLocation", f"{job}/progress")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
-    return (
-        spark.read.schema(schema)
-        .parquet(f"{job}/figures")
-        .groupBy(*key)
-        .agg(F.max(F.struct("fetched_at", "fetch_id", "value")).alias("newest"))
-        .select(*key, "newest.value", "newest.fetch_id", "newest.fetched_at")
-    )
+    _work_off(pages, ingest, job, figures)
+    return figures.current()
 
 
 def stream_release_alerts(spark: SparkSession, landing: str, store: str | None = None) -> DataFrame:
@@ -115,11 +134,9 @@ def stream_release_alerts(spark: SparkSession, landing: str, store: str | None =
     ensure_checkpoint_dir(spark)
     job = f"{store or new_store(spark)}/streams/release_alerts"
     key = ["tic", "calendar_qrt"]
-    schema = (
-        "tic string, calendar_qrt string, batch_id bigint, released_at timestamp_ntz, "
-        "actual_eps double, street_eps double"
-    )
-    source = _source_options(spark, f"{landing}/estimate_history.parquet", schemas.ESTIMATE_HISTORY)
+    key_schema = "tic string, calendar_qrt string"
+    schema = f"{key_schema}, batch_id bigint, released_at timestamp_ntz, actual_eps double, street_eps double"
+    source = _source_options(spark, HistoryTable(spark, landing).feed(), schemas.ESTIMATE_HISTORY)
     loads = spark.readStream.schema(schemas.ESTIMATE_HISTORY).format("parquet").load(**source)
 
     figures = loads.where(F.col("source").isin(ACTUAL, STREET)).select(
@@ -128,20 +145,21 @@ def stream_release_alerts(spark: SparkSession, landing: str, store: str | None =
     load, reported = F.struct("loaded_at", "load_id"), F.col("eps").isNotNull()
     salts = salt_count(spark)
 
+    def last_judgements(rows: DataFrame) -> DataFrame:
+        last = F.max(F.struct("batch_id", "released_at", "actual_eps", "street_eps")).alias("last")
+        return rows.groupBy(*key).agg(last).select(*key, "last.*")
+
+    releases = MergeTable(spark, f"{job}/releases", schema, last_judgements, "tic")
+    watched = MergeTable(spark, f"{job}/unreported", key_schema, lambda rows: rows.distinct(), "tic")
+
     def judge_again(batch: DataFrame, batch_id: int) -> None:
         # Sorted files let the filter on quarters below skip the older ones.
         batch.sortWithinPartitions("calendar_qrt").write.mode("append").parquet(f"{job}/figures")
-        unreported = batch.where((F.col("source") == ACTUAL) & ~reported).select(*key).distinct()
-        unreported.write.mode("append").parquet(f"{job}/unreported")
-        watched = spark.read.schema(unreported.schema).parquet(f"{job}/unreported")
-        due = batch.select(*key).distinct().join(watched, key, "left_semi").checkpoint()
+        watched.append(batch.where((F.col("source") == ACTUAL) & ~reported).select(*key).distinct())
+        due = batch.select(*key).distinct().join(watched.rows(), key, "left_semi").checkpoint()
         n_due, first_quarter = due.agg(F.count("*"), F.min("calendar_qrt")).first()
-        kept = (
-            spark.read.schema(batch.schema)
-            .parquet(f"{job}/figures")
-            .where(F.col("calendar_qrt") >= first_quarter)
-            .join(F.broadcast(due) if n_due <= MAX_BROADCAST_KEYS else due, key, "left_semi")
-        )
+        recent = spark.read.schema(batch.schema).parquet(f"{job}/figures").where(F.col("calendar_qrt") >= first_quarter)
+        kept = Wanted(due, key, n_due).join(recent, "left_semi")
 
         release = F.when(F.col("first_empty") < F.col("first_report.load"), F.col("first_report"))
         quarters = (
@@ -156,7 +174,7 @@ def stream_release_alerts(spark: SparkSession, landing: str, store: str | None =
         )
         forecasts = kept.where(F.col("source") == STREET).withColumn("salt", F.pmod(F.hash("load_id"), salts))
         # A quarter without a release gets a row too, which withdraws any earlier one.
-        (
+        releases.append(
             quarters.join(forecasts, [*key, "salt"], "left")
             .groupBy(*key)
             .agg(
@@ -165,80 +183,50 @@ def stream_release_alerts(spark: SparkSession, landing: str, store: str | None =
                 F.max("release.eps").alias("actual_eps"),
                 F.max_by("eps", F.when(load < F.col("release.load"), load)).alias("street_eps"),
             )
-            .write.mode("append")
-            .parquet(f"{job}/releases")
         )
 
-    spark.createDataFrame([], schema).limit(0).write.mode("ignore").parquet(f"{job}/releases")
-    (
-        figures.writeStream.foreachBatch(judge_again)
-        .option("checkpointLocation", f"{job}/progress")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
-    return (
-        spark.read.schema(schema)
-        .parquet(f"{job}/releases")
-        .groupBy(*key)
-        .agg(F.max_by(F.struct("released_at", "actual_eps", "street_eps"), "batch_id").alias("latest"))
-        .select(*key, "latest.*")
-        .where(F.col("released_at").isNotNull())
-    )
+    _work_off(figures, judge_again, job, releases, watched)
+    return releases.current().where(F.col("released_at").isNotNull()).drop("batch_id")
 
 
 def stream_ticker_status(spark: SparkSession, landing: str, store: str | None = None) -> DataFrame:
     """Follow the load log, and keep each ticker's latest success and failure per stage.
 
-    Both are maxima, which late and repeated entries cannot disturb, so the table is all the state needed.
+    Both are maxima, which the state store holds. Late and repeated entries that move neither write nothing.
     """
     job = f"{store or new_store(spark)}/streams/ticker_status"
     key = ["tic_name", "stage"]
-    schema = (
-        "tic_name string, stage string, last_ok_at timestamp_ntz, last_error_at timestamp_ntz, "
-        "failing boolean"
-    )
+    schema = "tic_name string, stage string, last_ok_at timestamp_ntz, last_error_at timestamp_ntz"
     source = _source_options(spark, f"{landing}/load_log.parquet", schemas.LOAD_LOG)
     log = spark.readStream.schema(schemas.LOAD_LOG).format("parquet").load(**source)
 
-    attempts = (
+    def last_entry(status: str) -> Column:
+        return F.max(F.when(F.col("status") == status, F.struct("logged_at", "seniority")))
+
+    changed = (
         log.where(F.col("tic_name").isNotNull() & F.col("status").isin("OK", "ERROR"))
         .replace(STAGE_NAMES, subset="func_nm")
-        .select(
-            "tic_name",
-            F.col("func_nm").alias("stage"),
-            F.when(F.col("status") == "OK", F.col("logged_at")).alias("last_ok_at"),
-            F.when(F.col("status") == "ERROR", F.col("logged_at")).alias("last_error_at"),
-        )
-    )
-    last_ok, last_error = F.max("last_ok_at"), F.max("last_error_at")
-    status = F.struct(
-        last_ok.alias("last_ok_at"),
-        last_error.alias("last_error_at"),
-        F.coalesce(last_error > last_ok, last_ok.isNull()).alias("failing"),
+        .withColumn("seniority", _seniority())
+        .groupBy("tic_name", F.col("func_nm").alias("stage"))
+        .agg(last_entry("OK").alias("ok"), last_entry("ERROR").alias("error"))
+        .where((F.col("ok.seniority") == _seniority()) | (F.col("error.seniority") == _seniority()))
+        .select(*key, F.col("ok.logged_at").alias("last_ok_at"), F.col("error.logged_at").alias("last_error_at"))
     )
 
     def latest_status(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*key).agg(status.alias("status")).select(*key, "status.*")
+        return rows.groupBy(*key).agg(*(F.max(name).alias(name) for name in ("last_ok_at", "last_error_at")))
 
-    def update_status(batch: DataFrame, batch_id: int) -> None:
-        latest_status(batch).write.mode("append").parquet(f"{job}/status")
-
-    spark.createDataFrame([], schema).limit(0).write.mode("ignore").parquet(f"{job}/status")
-    (
-        attempts.writeStream.foreachBatch(update_status)
-        .option("checkpointLocation", f"{job}/progress")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
-    return latest_status(spark.read.schema(schema).parquet(f"{job}/status"))
+    status = MergeTable(spark, f"{job}/status", schema, latest_status, "tic_name")
+    _work_off(changed, lambda batch, _: status.append(batch), job, status)
+    last_ok, last_error = F.col("last_ok_at"), F.col("last_error_at")
+    return status.current().withColumn("failing", F.coalesce(last_error > last_ok, last_ok.isNull()))
 
 
 def stream_ticker_master(spark: SparkSession, landing: str, store: str | None = None) -> DataFrame:
     """Take in snapshots as they land, and keep a row for every ticker that was ever listed.
 
-    Its details are those of its first line on the last day it was seen; a late day never replaces them.
+    Its details are those of its first line on the last day it was seen; a late day never replaces them. The
+    state store holds these rows, so a day that comes again writes nothing.
     """
     job = f"{store or new_store(spark)}/streams/ticker_master"
     details = ["fiscal_qrt", "report_date", "report_time", "sector", "line_id"]
@@ -246,32 +234,30 @@ def stream_ticker_master(spark: SparkSession, landing: str, store: str | None =
         "tic string, first_seen date, last_seen date, fiscal_qrt string, report_date date, "
         "report_time string, sector string, line_id bigint"
     )
-    source = _source_options(spark, f"{landing}/ticker_snapshots.parquet", schemas.TICKER_SNAPSHOTS)
+    source = _source_options(spark, snapshot_table(spark, landing).feed(), schemas.TICKER_SNAPSHOTS)
     snapshots = spark.readStream.schema(schemas.TICKER_SNAPSHOTS).format("parquet").load(**source)
 
-    day = F.col("snapshot_date")
-    sightings = snapshots.where(F.col("tic").isNotNull()).select(
-        "tic", day.alias("first_seen"), day.alias("last_seen"), *details
+    day, line_order = F.col("snapshot_date"), ["last_seen", -F.col("line_id")]
+    changed = (
+        snapshots.where(F.col("tic").isNotNull())
+        .withColumns({"first_seen": day, "last_seen": day, "seniority": _seniority()})
+        .groupBy("tic")
+        .agg(
+            F.max(F.struct(-F.unix_date("first_seen"), "first_seen", "seniority")).alias("first"),
+            F.max(F.struct(*line_order, *details, "seniority")).alias("line"),
+        )
+        .where((F.col("first.seniority") == _seniority()) | (F.col("line.seniority") == _seniority()))
+        .select("tic", "first.first_seen", *(f"line.{name}" for name in ["last_seen", *details]))
     )
-    line = F.min_by(F.struct("last_seen", *details), F.struct(-F.unix_date("last_seen"), "line_id"))
-    current = line.withField("first_seen", F.min("first_seen"))
 
     def latest_rows(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("tic").agg(current.alias("current")).select("tic", "current.*")
-
-    def update_tickers(batch: DataFrame, batch_id: int) -> None:
-        latest_rows(batch).write.mode("append").parquet(f"{job}/tickers")
+        line = F.max_by(F.struct("last_seen", *details), F.struct(*line_order)).alias("line")
+        latest = rows.groupBy("tic").agg(F.min("first_seen").alias("first_seen"), line)
+        return latest.select("tic", "first_seen", "line.*")
 
-    spark.createDataFrame([], schema).limit(0).write.mode("ignore").parquet(f"{job}/tickers")
-    (
-        sightings.writeStream.foreachBatch(update_tickers)
-        .option("checkpointLocation", f"{job}/progress")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
-    tickers = spark.read.schema(schema).parquet(f"{job}/tickers")
-    return latest_rows(tickers).select(*tickers.columns).drop("line_id")
+    tickers = MergeTable(spark, f"{job}/tickers", schema, latest_rows, "tic")
+    _work_off(changed, lambda batch, _: tickers.append(batch), job, tickers)
+    return tickers.current().drop("line_id")
 
 
 def stream_fetch_health(spark: SparkSession, landing: str, store: str | None = None) -> DataFrame:
@@ -324,13 +310,7 @@ def stream_fetch_health(spark: SparkSession, landing: str, store: str | None = N
 
     empty = spark.createDataFrame([], f"{schema}, day date").limit(0)
     empty.write.mode("ignore").partitionBy("day").parquet(f"{job}/hours")
-    (
-        outcomes.writeStream.foreachBatch(count_again)
-        .option("checkpointLocation", f"{job}/progress")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    _work_off(outcomes, count_again, job)
     return spark.read.schema(schema).parquet(f"{job}/hours").drop("day")
 
 
@@ -399,13 +379,7 @@ def stream_fetch_sessions(
 
     empty = spark.createDataFrame([], f"{schema}, day date").limit(0)
     empty.write.mode("ignore").partitionBy("day").parquet(f"{job}/sessions")
-    (
-        outcomes.writeStream.foreachBatch(update_sessions)
-        .option("checkpointLocation", f"{job}/progress")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    _work_off(outcomes, update_sessions, job)
     sessions = spark.read.schema(schema).parquet(f"{job}/sessions").drop("day")
     near_midnight = (F.col("started_at") - gap).cast("date") != (F.col("ended_at") + gap).cast("date")
     return sessions.where(~near_midnight).unionByName(chain(sessions.where(near_midnight), "tic"))
@@ -481,11 +455,5 @@ def stream_error_fetch_match(
 
     empty = spark.createDataFrame([], f"{schema}, day date").limit(0)
     empty.write.mode("ignore").partitionBy("day").parquet(f"{job}/matches")
-    (
-        events.writeStream.foreachBatch(match_again)
-        .option("checkpointLocation", f"{job}/progress")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    _work_off(events, match_again, job)
     return spark.read.schema(schema).parquet(f"{job}/matches").drop("day")

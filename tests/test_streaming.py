@@ -1,11 +1,14 @@
 """Streams that are stopped, broken off at the end of a batch, and fed late rows."""
 
+import datetime as dt
 import shutil
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from quartermill.cli import ROCKSDB_STATE
+from quartermill.sources.merge_tables import MergeTable
 from quartermill.streaming import jobs
 from quartermill.streaming.replay import land_export
 from tests.awkward import table_text
@@ -95,6 +98,47 @@ def test_a_start_before_the_first_file_gives_an_empty_table(deliver, tmp_path, j
     assert deliver(job).isEmpty()
 
 
+def ticker_day(job, number, tickers):
+    """The input of a stream that has a row per ticker, for the day ``number``."""
+    date = dt.date(2024, 1, 1) + dt.timedelta(days=number)
+    if job is jobs.stream_ticker_status:
+        return {"load_log": [(at(str(date)), "parse_logger", f"T{n}", "tic_load", "OK", None) for n in tickers]}
+    return {"ticker_snapshots": [(number * 10_000 + n, date, f"T{n}", None, None, "energy", None) for n in tickers]}
+
+
+def rows_read(spark, table):
+    return spark.read.parquet(*table.inputFiles()).count()
+
+
+@pytest.mark.parametrize("job", [jobs.stream_ticker_status, jobs.stream_ticker_master])
+def test_only_changed_tickers_are_written_and_reading_stays_as_cheap(spark, deliver, tmp_path, monkeypatch, job):
+    everyone = range(3000)
+    assert rows_read(spark, deliver(job, **ticker_day(job, 0, everyone))) == 3000
+    with monkeypatch.context() as patch:
+        patch.setattr(MergeTable, "compact_if_due", lambda table: None)
+        assert rows_read(spark, deliver(job, **ticker_day(job, 0, everyone))) == 3000
+        assert rows_read(spark, deliver(job, **ticker_day(job, 1, [7]))) == 3001
+
+    monkeypatch.setattr(jobs, "MAX_FILES_PER_BATCH", 1)
+    for number in range(2, 8):
+        land(tmp_path / "landing", **ticker_day(job, number, everyone))
+    assert rows_read(spark, deliver(job)) == 3000
+    progress = next(tmp_path.glob("streams/*/progress"))
+    assert len(list(progress.glob("commits/[0-9]*"))) == 9
+    assert spark.read.format("statestore").load(str(progress)).count() == 3000
+
+
+def test_the_state_may_lie_in_rocksdb(spark, deliver):
+    job, provider = jobs.stream_ticker_master, "spark.sql.streaming.stateStore.providerClass"
+    spark.conf.set(provider, ROCKSDB_STATE)
+    try:
+        deliver(job, **ticker_day(job, 1, [1]))
+        tickers = deliver(job, **ticker_day(job, 0, [1]))
+    finally:
+        spark.conf.unset(provider)
+    assert_same(tickers.select("first_seen", "last_seen"), [(dt.date(2024, 1, 1), dt.date(2024, 1, 2))])
+
+
 def test_a_late_fetch_joins_two_sessions(deliver):
     apart = [fetch(1, "2024-05-03 10:00"), fetch(2, "2024-05-03 10:18")]
     assert deliver(jobs.stream_fetch_sessions, metric_pages=apart).count() == 2
@@ -118,8 +162,8 @@ def test_a_late_load_judges_only_its_own_watched_quarters(spark, deliver, tmp_pa
     first = [load(1, tic, quarter, eps) for tic in "ABC" for quarter, eps in (("2023Q4", 1.0), ("2024Q1", None))]
     deliver(jobs.stream_release_alerts, estimate_history=first)
     deliver(jobs.stream_release_alerts, estimate_history=[load(2, "A", "2023Q4", 1.0), load(2, "A", "2024Q1", 2.0)])
-    judged = spark.read.parquet(f"{tmp_path}/streams/release_alerts/releases")
-    assert_same(judged.where(judged.batch_id == 1).select("tic", "calendar_qrt"), [("A", "2024Q1")])
+    judged = spark.read.parquet(*(str(file) for file, _ in data_files(tmp_path / "streams/release_alerts/releases")))
+    assert_same(judged.where(judged.batch_id == 1).select("tic", "calendar_qrt").distinct(), [("A", "2024Q1")])
 
 
 def test_a_late_fetch_counts_in_hours_that_start_the_day_before(deliver):
