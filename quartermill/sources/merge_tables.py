@@ -82,10 +82,12 @@ class MergeTable:
             f"CLUSTERED BY ({self._bucket_by}) INTO {buckets} BUCKETS LOCATION :location",
             args={"location": self._base_path(generation)},
         )
-        try:
-            return self.spark.table(name).union(added.repartition(buckets, self._bucket_by))
-        finally:
-            self.spark.sql(f"DROP TABLE {name}")
+        base = self.spark.table(name)
+        self.spark.sql(f"DROP TABLE {name}")
+        # A union keeps the partitioning of its sides only if that names the very column that they put out. An alias
+        # makes it so behind any filter, and its metadata keeps the optimizer from removing it.
+        base = base.withMetadata(self._bucket_by, {"buckets": buckets})
+        return base.union(added.repartition(buckets, self._bucket_by))
 
     def current(self) -> DataFrame:
         """The row that counts for each key."""
@@ -120,7 +122,8 @@ class MergeTable:
         n_bytes = added[0] + self._base_bytes(old)
         for_cores = min(n_bytes // SMALLEST_BUCKET_BYTES + 1, self.spark.sparkContext.defaultParallelism)
         allowed = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        buckets = min(max(math.ceil(n_bytes / BUCKET_BYTES), for_cores), allowed)
+        # Spark does not take a shuffle into one partition as matching one bucket.
+        buckets = min(max(math.ceil(n_bytes / BUCKET_BYTES), for_cores, 2), allowed)
 
         new, name = self._new_generation(buckets), f"base_{uuid.uuid4().hex}"
         (
