@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartermill.plans.archives import archive_migration, land_text_files, line_store
+from quartermill.plans.archives import archive_migration
 from quartermill.plans.daily_update import daily_cycle, update_history
 from quartermill.plans.history import history_profile, merge_loads
 from quartermill.plans.history_stage import download_queue, history_backfill, load_history
@@ -20,6 +20,7 @@ from quartermill.plans.load_log import FRESH_DAYS
 from quartermill.plans.page_audits import landed_page_retention
 from quartermill.plans.records import frequent_words
 from quartermill.plans.snapshots import dated_lists
+from quartermill.plans.text_stores import line_store
 from quartermill.plans.ticker_stage import (
     SITE,
     StageFailed,
@@ -31,6 +32,7 @@ from quartermill.plans.upkeep import compact_store, publish_reports
 from quartermill.sources import schemas
 from quartermill.sources.scratch import new_store
 from quartermill.sources.tables import read_history, read_loads, snapshot_table
+from quartermill.sources.text_lines import land_text_files
 
 logger = logging.getLogger(__name__)
 

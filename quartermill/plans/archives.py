@@ -1,20 +1,21 @@
 """Old text files: cataloguing them, importing them, and moving an old installation into a store.
 
-The files land as rows of ``path`` and whole ``content``. Their columns differ from file to file and their
-records span lines, which Spark's CSV reader cannot follow, so each is taken apart inside its own row. An
-import replaces its own tables below ``imports`` and ``quarantine`` when it is run again.
+Their columns differ from file to file and their records span lines, which Spark's CSV reader cannot follow. So
+the imports work on numbered lines, and many tasks share a large file. An import replaces its own tables below
+``imports`` and ``quarantine`` when it is run again.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quartermill.functions.columns import OUTER_SPACE, label_index, split_csv_line, split_lines
+from quartermill.functions.columns import label_index, split_csv_line
 from quartermill.plans.wide_history import wide_history_import
 from quartermill.sources import schemas
 from quartermill.sources.dated_tables import DatedTable
 from quartermill.sources.schemas import HISTORY_KEY, METRICS, ORIGIN
 from quartermill.sources.scratch import ensure_checkpoint_dir, new_store
 from quartermill.sources.tables import HistoryTable, read_history
+from quartermill.sources.text_lines import archive_lines, join_headers, join_records, line_counts
 
 DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
@@ -35,26 +36,13 @@ LOG_COLUMNS = ["logged_at", "logger_nm", "tic_name", "func_nm", "status", "descr
 # Migrated figures get load ids from here on, so that they lose against any real load of the same instant.
 FIRST_MIGRATED_LOAD = -(2**62)
 
-# How many partitions the text stores share, unless all calls on a store name another number.
-TEXT_BUCKETS = 16
-
-
-def land_text_files(spark: SparkSession, folder: str, landing: str) -> None:
-    """Land all text files below ``folder`` as a new table ``archive_files``, for the jobs below."""
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-
-    # File paths come as URIs, in which a plus is a plus and not an encoded space.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    archive = files.select(path.alias("path"), F.col("value").alias("content"))
-    archive.write.parquet(f"{landing}/archive_files.parquet")
-
 
 def archive_catalog(spark: SparkSession, landing: str) -> DataFrame:
     """Each file's folder, date, suffix and length, and whether it is the newest of its kind.
 
     Date and suffix are null for a name that is not ``DATE_SUFFIX.csv``; no dated import will find that file.
     """
-    archive = spark.read.schema(schemas.ARCHIVE_FILES).parquet(f"{landing}/archive_files.parquet")
+    archive = line_counts(spark, landing)
 
     name = F.substring_index("path", "/", -1)
     file_date = F.regexp_extract(name, DATED_NAME, 1).try_cast("date")
@@ -63,7 +51,7 @@ def archive_catalog(spark: SparkSession, landing: str) -> DataFrame:
         F.regexp_extract("path", r"(?s)\A(.*)/", 1).alias("folder"),
         file_date.alias("file_date"),
         F.when(file_date.isNotNull(), F.regexp_extract(name, DATED_NAME, 2)).alias("suffix"),
-        F.size(split_lines("content")).cast("long").alias("n_lines"),
+        "n_lines",
     )
     # A kind has one file per date at most. Undated files, however many, each stand alone.
     kind = Window.partitionBy("folder", F.coalesce("suffix", "path"))
@@ -76,8 +64,6 @@ def snapshot_csv_import(spark: SparkSession, landing: str, store: str | None = N
 
     Valid lines are written by date and the others are quarantined. Returns all with their ``verdict``.
     """
-    ensure_checkpoint_dir(spark)
-    archive = spark.read.schema(schemas.ARCHIVE_FILES).parquet(f"{landing}/archive_files.parquet")
     store = store or new_store(spark)
 
     snapshot_date = F.regexp_extract("path", rf"(?:\A|/)({DATE})_tickers\.csv\z", 1).try_cast("date")
@@ -95,13 +81,12 @@ def snapshot_csv_import(spark: SparkSession, landing: str, store: str | None = N
         .when(F.col("report_time").isin("BMO", "AMC"), "ok")
         .otherwise("bad_time")
     )
+    files = archive_lines(spark, landing).where(F.col("path").endswith("_tickers.csv") & snapshot_date.isNotNull())
+    layout = ["path", snapshot_date.alias("snapshot_date"), split_csv_line(F.col("header")[0]).alias("header")]
     lines = (
-        archive.where(F.col("path").endswith("_tickers.csv") & snapshot_date.isNotNull())
-        .select("path", snapshot_date.alias("snapshot_date"), split_lines("content").alias("lines"))
-        .withColumn("header", split_csv_line(F.get("lines", 0)))
-        .select("path", "snapshot_date", "header", F.posexplode_outer("lines").alias("pos", "line"))
-        .where((F.col("pos") > 0) & (F.col("line") != ""))
-        .withColumns({"line_no": F.col("pos") + 1, "fields": split_csv_line(F.col("line"))})
+        join_headers(files, 1, lambda headers: headers.select(layout))
+        .where(F.col("line") != "")
+        .withColumn("fields", split_csv_line(F.col("line")))
         .withColumns(values)
         .withColumn("report_date", report_date)
         .select("path", "line_no", "snapshot_date", *values, verdict.alias("verdict"))
@@ -127,24 +112,13 @@ def load_log_csv_import(spark: SparkSession, landing: str, store: str | None = N
     A record starts at a line that begins with a real timestamp, and is split at its first five commas.
     Records that were cut short are quarantined. Returns the others as written.
     """
-    archive = spark.read.schema(schemas.ARCHIVE_FILES).parquet(f"{landing}/archive_files.parquet")
+    ensure_checkpoint_dir(spark)
+    lines = archive_lines(spark, landing).where(F.substring_index("path", "/", -1) == "report.csv")
     store = store or new_store(spark)
 
-    def record_start(line: Column, at: Column) -> Column:
-        return F.when(F.regexp_extract(line, RECORD_START, 1).try_cast("timestamp_ntz").isNotNull(), at)
-
-    def record(start: Column, index: Column) -> Column:
-        end = F.coalesce(F.get("starts", index + 1), F.size("lines")) - 1
-        own_lines = F.transform(F.sequence(start, end), lambda at: F.get("lines", at))
-        return F.struct((start + 1).alias("line_no"), F.array_join(own_lines, "\n").alias("record"))
-
-    records = (
-        archive.where(F.substring_index("path", "/", -1) == "report.csv")
-        .select("path", split_lines("content").alias("lines"))
-        .withColumn("starts", F.array_compact(F.transform("lines", record_start)))
-        .select("path", F.inline(F.transform("starts", record)))
-        .withColumn("fields", F.split("record", ",", len(LOG_COLUMNS)))
-    )
+    has_timestamp = F.regexp_extract("line", RECORD_START, 1).try_cast("timestamp_ntz").isNotNull()
+    records = join_records(lines, has_timestamp).checkpoint()
+    records = records.withColumn("fields", F.split("record", ",", len(LOG_COLUMNS)))
     complete = F.size("fields") == len(LOG_COLUMNS)
     fields = [F.nullif(F.get("fields", at), F.lit("")).alias(name) for at, name in enumerate(LOG_COLUMNS)]
     entries = (
@@ -222,86 +196,3 @@ def archive_migration(spark: SparkSession, landing: str, store: str | None = Non
         .groupBy("table_name", "day")
         .agg(F.count("*").alias("n_rows"))
     )
-
-
-def store_texts(texts: DataFrame, store: str, append: bool = False, buckets: int = TEXT_BUCKETS) -> None:
-    """Overwrite the text store of each ``folder`` with its ``content``, or append that. Others stay.
-
-    Files that many tasks write have no order, so each stored line is ``folder TAB number TAB text``. Line 0
-    says that a store exists, which tells an empty one from a missing one. Stores share hash buckets, which
-    keeps the number of files independent of the number of stores. Only the touched buckets are read.
-    """
-    path = f"{store}/scraped_text"
-    bucket = F.pmod(F.hash("name"), buckets).alias("bucket")
-    texts = texts.select(F.url_encode("folder").alias("name"), "content")
-    texts.select("name").limit(0).write.mode("ignore").text(f"{path}/bucket=0")
-    touched = [row.bucket for row in texts.select(bucket).distinct().collect()]
-    stored = (
-        texts.sparkSession.read.schema("value string, bucket int")
-        .text(path, lineSep="\n")
-        .where(F.col("bucket").isin(touched))
-        .withColumn("name", F.substring_index("value", "\t", 1))
-    )
-
-    if append:
-        line_no = F.split("value", "\t", 3)[1].cast("int")
-        texts = texts.join(stored.groupBy("name").agg(F.max(line_no).alias("last_no")), "name", "left")
-    else:
-        texts = texts.withColumn("last_no", F.lit(None).cast("int"))
-    opening = F.when(F.col("last_no").isNull(), F.array(F.lit(""))).otherwise(F.array())
-    number = F.coalesce(F.col("last_no") + 1, F.lit(0)) + F.col("pos")
-    lines = texts.select(
-        "name", "last_no", F.posexplode(F.concat(opening, split_lines("content"))).alias("pos", "line")
-    ).select(F.concat_ws("\t", "name", number.cast("string"), "line").alias("value"), bucket)
-
-    # A bucket is replaced whole, so the other stores in it are written again.
-    if not append:
-        lines = lines.unionByName(stored.join(texts, "name", "left_anti").drop("name"))
-    (
-        lines.hint("rebalance", "bucket")
-        .write.mode("append" if append else "overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .text(path, lineSep="\n")
-    )
-
-
-def stored_texts(
-    spark: SparkSession, store: str, folder: str | None = None, buckets: int = TEXT_BUCKETS
-) -> DataFrame:
-    """The stripped lines of all text stores, or in order those of one, which is an error if it is missing."""
-    parts = F.split("value", "\t", 3)
-    stored = spark.read.schema("value string, bucket int").text(f"{store}/scraped_text", lineSep="\n")
-    if folder is not None:
-        stored = stored.where(F.col("bucket") == F.pmod(F.hash(F.url_encode(F.lit(folder))), buckets))
-    lines = stored.select(
-        F.url_decode(parts[0]).alias("folder"),
-        parts[1].cast("int").alias("line_no"),
-        F.regexp_replace(parts[2], OUTER_SPACE, "").alias("line"),
-    )
-    if folder is not None:
-        lines = lines.where(F.col("folder") == folder).orderBy("line_no")
-        if lines.isEmpty():
-            raise FileNotFoundError(f"{store} has no text of the folder {folder!r}")
-    return lines.where(F.col("line_no") > 0)
-
-
-def line_store(
-    spark: SparkSession, landing: str, store: str | None = None, buckets: int = TEXT_BUCKETS
-) -> DataFrame:
-    """Keep each folder's raw scraped text: ``scraped.txt``, continued by ``scraped_more.txt``.
-
-    Returns the stored lines as read back, numbered through both files.
-    """
-    archive = spark.read.schema(schemas.ARCHIVE_FILES).parquet(f"{landing}/archive_files.parquet")
-    store = store or new_store(spark)
-
-    name = F.substring_index("path", "/", -1)
-    texts = archive.where(name.isin("scraped.txt", "scraped_more.txt")).withColumn(
-        "folder", F.regexp_extract("path", r"(?s)\A(.*)/", 1)
-    )
-    # A folder with only the sequel is overwritten with nothing, so that a rerun adds no lines.
-    opening = F.max(F.when(name == "scraped.txt", F.col("content")).otherwise(""))
-    store_texts(texts.groupBy("folder").agg(opening.alias("content")), store, buckets=buckets)
-    store_texts(texts.where(name == "scraped_more.txt"), store, append=True, buckets=buckets)
-    return stored_texts(spark, store, buckets=buckets)

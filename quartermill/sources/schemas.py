@@ -6,9 +6,10 @@ write their snapshots, log and history under the same names, and ``tables`` read
 
 import datetime as dt
 
-# Whole text files.
+# Text files, whole or in lines.
 SECTOR_LISTS = "file_name string, content string"
 ARCHIVE_FILES = "path string, content string"
+ARCHIVE_LINES = "path string, line_no int, line string"
 
 # Downloads. A row is one fetch and may be delivered twice; http_status is null after a timeout.
 SECTOR_PAGES = "fetch_id bigint, fetched_at timestamp_ntz, url string, http_status int, html string"

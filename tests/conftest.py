@@ -5,7 +5,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from quartermill.operators import pruning
+from quartermill.sources import folders
 from tests import awkward
+from tests.installation import Installation
 from tests.support import LANDED, land
 
 
@@ -84,3 +86,23 @@ def pruning_by(request, monkeypatch):
     if request.param == "bloom filter":
         monkeypatch.setattr(pruning, "MAX_BROADCAST_ROWS", -1)
     return request.param
+
+
+@pytest.fixture
+def site(spark, tmp_path):
+    return Installation(spark, tmp_path)
+
+
+@pytest.fixture
+def stop_before_publishing(monkeypatch):
+    """Run a write that gets all its files into place, and then dies."""
+
+    def die(spark, folder):
+        raise InterruptedError
+
+    def run(write):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(folders, "publish", die)
+            write()
+
+    return run

@@ -19,11 +19,6 @@ from tests.installation import FAILING, GOOD, LOADED, MAY_7, MAY_8, MAY_9, Insta
 from tests.support import SQL, assert_matches_sql, assert_same, at, day, land, run_sql
 
 
-@pytest.fixture
-def site(spark, tmp_path):
-    return Installation(spark, tmp_path)
-
-
 def test_ticker_stage_writes_logs_and_reports(site, caplog):
     caplog.set_level(logging.INFO, "quartermill")
     for date in (MAY_7, MAY_8, MAY_8):
@@ -214,7 +209,7 @@ def test_only_the_chosen_pages_of_stale_tickers_are_validated(site, monkeypatch,
         validated.add(1)
         return "ok"
 
-    pages = [page for tic in [*GOOD, "UNLISTED"] for when in ("2024-05-01", "2024-05-07") for page in pages_of(tic, when)]
+    pages = [page for tic in [*GOOD, "OTHER"] for when in ("2024-05-01", "2024-05-07") for page in pages_of(tic, when)]
     land(site.landing, metric_pages=[(100 + number, *page) for number, page in enumerate(pages)])
     fresh = [(at("2024-05-07"), "parse_logger", tic, "initial_load", "OK", None) for tic in [*GOOD[1:], *FAILING]]
     land(site.store, load_log=fresh)

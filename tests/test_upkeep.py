@@ -11,34 +11,13 @@ from quartermill.plans import analytics, history, wide_history
 from quartermill.plans.history import merge_loads
 from quartermill.plans.load_log import log_history_reconciliation
 from quartermill.plans.upkeep import compact_store
-from quartermill.sources import folders
 from quartermill.sources.tables import HistoryTable, read_history, read_loads, read_snapshots, snapshot_table
-from tests.installation import MAY_7, MAY_8, MAY_9, Installation, release
+from tests.installation import MAY_7, MAY_8, MAY_9, release
 from tests.support import assert_same, at, data_files, frame, land, rows_of, shuffled_rows
 
 QUARTERS = [f"{year}Q{season}" for year in range(2014, 2024) for season in range(1, 5)]
 
 
-@pytest.fixture
-def site(spark, tmp_path):
-    return Installation(spark, tmp_path)
-
-
-@pytest.fixture
-def stop_before_publishing(monkeypatch):
-    """Run a write that gets all its files into place, and then dies."""
-
-    def die(spark, folder):
-        raise InterruptedError
-
-    def run(write):
-        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-            patch.setattr(folders, "publish", die)
-            write()
-
-    return run
-
-
 def loads(number, tickers=40, quarters=QUARTERS):
     when = at(f"2024-04-{number:02}")
     return [(number, when, f"T{n}", q, "Actual", q, float(number), None) for n in range(tickers) for q in quarters]
@@ -99,6 +78,7 @@ def test_reading_shuffles_only_the_rows_added_since_compaction(spark, tmp_path):
     merge(spark, tmp_path, 2, 10, QUARTERS[-2:])
     for reader in (read_history, analytics.growth_and_trailing, history.revenue_unit_outliers):
         assert list(shuffled_rows(reader(spark, str(tmp_path))).values()) == [20]
+    assert list(shuffled_rows(read_history(spark, str(tmp_path)).where(F.col("tic") != "T3")).values()) == [18]
     assert figures(spark, tmp_path) == {1.0: 1580, 2.0: 20}
     assert not spark.catalog.listTables()
 
