@@ -1,20 +1,23 @@
-"""General scraping: fields cut out of any web page, and loose records filtered, typed and counted.
+"""General scraping: fields cut out of any page, a caller's own parsers, and loose records filtered, typed and counted.
 
 A loose record is a ``record_id`` with ``fields``, a list of names and values in the order a parser found
 them. Names match exactly, and of a repeated name the last entry counts. Records may be delivered twice.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from quartermill.functions.columns import OUTER_SPACE, parse_number
+from quartermill.functions.columns import OUTER_SPACE, is_usable, parse_number
 from quartermill.functions.html import Find, extract_html
+from quartermill.functions.listings import LISTING_FIELDS, listing_records
+from quartermill.operators.parsers import Parser, parse_records
 from quartermill.sources import schemas
 from quartermill.sources.schemas import CSV_OPTIONS
-from quartermill.sources.scratch import new_store
+from quartermill.sources.scratch import ensure_checkpoint_dir, new_store
 
 PAGE_FIELDS = {
     "title": Find(("title",)),
@@ -25,6 +28,7 @@ PAGE_FIELDS = {
 WANTED_FIELDS = ("tic", "sector", "eps", "rating")
 DECLARED_FIELDS = {"tic": str, "company": str, "sector": str, "quarter": str, "eps": float, "revenue": float}
 TEXT_FIELDS = ("company", "sector", "note")
+LISTING_TABLES = ("sector_pages", "peak_sector_pages")
 
 
 def html_field_extract(
@@ -38,6 +42,43 @@ def html_field_extract(
     return found.withColumns({name: F.coalesce(name, F.array()) for name in lists})
 
 
+def custom_record_parser(
+    spark: SparkSession,
+    landing: str,
+    store: str | None = None,
+    parser: Parser = listing_records,
+    fields: str = LISTING_FIELDS,
+    tables: Sequence[str] = LISTING_TABLES,
+    text_column: str = "html",
+) -> DataFrame:
+    """Run a ``parser`` over the ``text_column`` of every usable fetch in ``tables``, and write its records.
+
+    ``parsers.parse_records`` says how ``fields`` are declared. A page on which the parser fails is quarantined with
+    its id and the error, and costs no other. Returns the records as written, and a ``failed`` row for each such
+    page. Redelivered fetches are dropped after parsing, so that no page is shuffled for it.
+    """
+    store = store or new_store(spark)
+    reader = spark.read.schema(f"fetch_id bigint, http_status int, `{text_column}` string")
+    fetches = [reader.parquet(f"{landing}/{table}.parquet").withColumn("page_table", F.lit(table)) for table in tables]
+    page = ["page_table", "fetch_id"]
+    texts = reduce(DataFrame.union, fetches).where(is_usable(text_column)).select(*page, text_column)
+
+    ensure_checkpoint_dir(spark)
+    parsed = parse_records(texts, text_column, parser, fields).dropDuplicates([*page, "record_no"]).checkpoint()
+    records = parsed.where(F.col("error").isNull()).select(*page, "record_no", "record.*")
+    failures = parsed.where(F.col("error").isNotNull()).select(*page, "error")
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.mode("overwrite").parquet(f"{store}/{name}.parquet")
+        return spark.read.schema(rows.schema).parquet(f"{store}/{name}.parquet")
+
+    return (
+        written(records, "parsed_records")
+        .unionByName(written(failures, "quarantine/parser_inputs").select(page), allowMissingColumns=True)
+        .withColumn("failed", F.col("record_no").isNull())
+    )
+
+
 def record_field_filter(
     spark: SparkSession, landing: str, wanted: Collection[str] = WANTED_FIELDS
 ) -> DataFrame:

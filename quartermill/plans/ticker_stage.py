@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quartermill.functions.columns import TRAILING_SPACE, is_usable, split_lines
 from quartermill.functions.html import Find, extract_html
+from quartermill.functions.listings import ALL_ROWS, OPEN_ROWS
 from quartermill.plans.load_log import log_entries, run_timestamp
 from quartermill.sources import schemas
 from quartermill.sources.dated_tables import DatedTable
@@ -30,10 +31,6 @@ SECTOR_LISTING = "%s/sectors/%s?per=999&page="
 SUBSECTOR_LISTING = "%s/sectors/%s/industries/%s?per=300&page="
 LISTING_PAGE = r"(?s)\A(.*&page=)0*([0-9]+)\z"
 
-# The classes of the rows of announcements still to come, and of those past as well.
-OPEN_ROWS = ("linked-row opened",)
-ALL_ROWS = ("linked-row opened", "linked-row closed")
-
 MAX_BROADCAST_LISTINGS = 50_000
 
 RUN_FAILURES = "sector string, url string, reason string, fetch_id bigint, http_status int, snapshot_date date"
