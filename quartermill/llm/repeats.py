@@ -14,12 +14,16 @@ So the text is sharded by content, in such a way that equal strings always share
 
 An anchor with more segments than fit a shard, as at the edge of a passage that many documents quote, is
 split by treating its segments as texts and anchoring them again on longer grams.
+
+Shorter repeats can be reported from the same indexes. Their length then sets the windows and anchors, and a
+segment runs on until its last window has ``min_bytes`` bytes.
 """
 
 from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +33,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.llm.batches import portions, python_rows, spread
+from quartermill.operators.pruning import Wanted
 from quartermill.sources.scratch import new_store
 
+# Fifty short words. Shorter repeats are stock phrases and navigation lines rather than copied passages.
+PASSAGE_BYTES = 250
+
+_SPANS = "array<struct<begin: long, end: long>>"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Both sizes keep a task's arrays in the processor's cache.
 _WINDOWS_AT_ONCE = 1 << 16
@@ -75,7 +84,6 @@ class RunLengthIndex:
         suffixes = suffix_array(self.symbols)
         transform = self.symbols[suffixes - 1]
         run_ends = np.flatnonzero(np.append(transform[1:] != transform[:-1], True))
-        self.run_symbols = transform[run_ends]
         self.run_lengths = np.diff(run_ends, prepend=-1)
         self.first_samples = suffixes[run_ends - self.run_lengths + 1]
         self.last_samples = suffixes[run_ends]
@@ -88,14 +96,38 @@ class RunLengthIndex:
         the samples on either side of a run's end start new matches. These are measured, and a single
         pass along the text carries the farthest end reached so far.
         """
-        above, below = self.last_samples[:-1], self.first_samples[1:]
-        common = self._common_prefixes(above, below)
+        above, below, common = self._run_borders
         reach = np.arange(len(self.symbols))
         reach[above] = above + common
         reach[below] = np.maximum(reach[below], below + common)
         text_ends = np.repeat(self.starts[1:] - 1, np.diff(self.starts))
         return np.minimum(np.maximum.accumulate(reach), text_ends) - np.arange(len(reach))
 
+    def repeated_among(self, windows: np.ndarray, length: int) -> np.ndarray:
+        """Which of the positions marked as ``windows`` start with the same ``length`` symbols as another of them.
+
+        From each sample on, the suffix before a position in sorted order moves along with it, and their match
+        shrinks by one. Equal windows are chained by such matches, and so lead to the same first suffix.
+        """
+        above, below, common = self._run_borders
+        positions = np.arange(len(self.symbols))
+        border_at = np.zeros(len(positions), np.int64)
+        border_at[below] = np.arange(len(below))
+        sampled = np.zeros(len(positions), np.int64)
+        sampled[below] = below
+        border = border_at[np.maximum.accumulate(sampled)]
+        moved = positions - below[border]
+        first = np.where(common[border] - moved >= length, above[border] + moved, positions)
+        while not np.array_equal(further := first[first], first):
+            first = further
+        return windows & (np.bincount(first[windows], minlength=len(first))[first] > 1)
+
+    @cached_property
+    def _run_borders(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The suffixes above and below each border between runs, and the length of their match."""
+        above, below = self.last_samples[:-1], self.first_samples[1:]
+        return above, below, self._common_prefixes(above, below)
+
     def _common_prefixes(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         common, unsettled, width = np.zeros(len(first), np.int64), np.arange(len(first)), 8
         while len(unsettled):
@@ -119,26 +151,26 @@ def _anchors(data: bytes, min_bytes: int, gram: int) -> np.ndarray:
     return values.view(np.int64)
 
 
-def _fingerprint_segments(texts: DataFrame, min_bytes: int, gram: int) -> DataFrame:
+def _fingerprint_segments(texts: DataFrame, shorter: int, longer: int, gram: int) -> DataFrame:
     """The place, the anchor and the 128-bit digest of every segment, without its text."""
 
     def segments_of(row: int, text: bytes) -> Iterator[tuple]:
-        for offset in range(0, len(text) - min_bytes + 1, _WINDOWS_AT_ONCE):
-            piece = text[offset : offset + _WINDOWS_AT_ONCE + min_bytes - 1]
-            anchors = _anchors(piece, min_bytes, gram)
+        for offset in range(0, len(text) - shorter + 1, _WINDOWS_AT_ONCE):
+            anchors = _anchors(text[offset : offset + _WINDOWS_AT_ONCE + shorter - 1], shorter, gram)
             edges = [0, *(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1).tolist(), len(anchors)]
             for anchor, first, after in zip(anchors[edges[:-1]].tolist(), edges, edges[1:]):
                 # Only in periodic text does an anchor outlast the window that it first stood in.
-                for start in range(first, after, min_bytes - gram + 1):
-                    windows = min(after - start, min_bytes - gram + 1)
-                    segment = piece[start : start + windows + min_bytes - 1]
+                for start in range(offset + first, offset + after, shorter - gram + 1):
+                    windows = min(offset + after - start, shorter - gram + 1)
+                    segment = text[start : start + windows + longer - 1]
                     # Two of its own windows can be equal only if what all of them hold occurs again.
-                    may_repeat = segment.find(segment[windows - 1 : min_bytes]) < windows - 1
-                    yield row, offset + start, len(segment), anchor, xxhash.xxh3_128_digest(segment), may_repeat
+                    may_repeat = segment.find(segment[windows - 1 : shorter]) < windows - 1
+                    digest = xxhash.xxh3_128_digest(segment, windows)
+                    yield row, start, len(segment), windows, anchor, digest, may_repeat
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = [pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.bool_()]
-        names = ["key", "copies", "start", "length", "anchor", "digest", "may_repeat"]
+        types = [pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.bool_()]
+        names = ["key", "copies", "start", "length", "windows", "anchor", "digest", "may_repeat"]
         for batch in batches:
             found = (one for row, text in enumerate(batch["data"]) for one in segments_of(row, text.as_py()))
             while portion := list(itertools.islice(found, 1 << 15)):
@@ -146,55 +178,62 @@ def _fingerprint_segments(texts: DataFrame, min_bytes: int, gram: int) -> DataFr
                 yield pa.record_batch([batch["key"].take(rows), batch["copies"].take(rows), *columns], names)
 
     key_type = texts.schema["key"].dataType.simpleString()
-    return spread(texts).mapInArrow(
-        fingerprint,
-        f"key {key_type}, copies int, start int, length int, anchor long, digest binary, may_repeat boolean",
-    )
+    segment = "start int, length int, windows int, anchor long, digest binary, may_repeat boolean"
+    return spread(texts).mapInArrow(fingerprint, f"key {key_type}, copies int, {segment}")
 
 
-def _mark_segments(segments: DataFrame, min_bytes: int) -> DataFrame:
-    """The spans ``(digest, begin, end)`` of repeated windows in segments, from one index per shard."""
+def _mark_segments(segments: DataFrame, shorter: int, longer: int) -> DataFrame:
+    """The spans ``(digest, level, begin, end)`` of repeated strings of ``level`` bytes, from one index per shard."""
 
-    def mark_shard(shard: list[tuple]) -> pa.RecordBatch:
+    def mark_shard(shard: list[tuple]) -> Iterator[pa.RecordBatch]:
         # A segment that has copies is entered a second time, which stands for all of them.
-        index = RunLengthIndex([data for _, _, data in shard] + [data for _, n, data in shard if n > 1])
-        is_repeated = index.matching_statistics()[: index.starts[len(shard)]] >= min_bytes
-        first, after = np.flatnonzero(np.diff(is_repeated, prepend=False)).reshape(-1, 2).T
-        owner = np.searchsorted(index.starts, first, "right") - 1
-        begin, end = first - index.starts[owner], after - 1 + min_bytes - index.starts[owner]
-        digests = pa.array([digest for digest, _, _ in shard], pa.binary())
-        return pa.record_batch({"digest": digests.take(owner), "begin": begin, "end": end})
+        digests, _, windows, texts = zip(*shard, *(segment for segment in shard if segment[1] > 1))
+        index = RunLengthIndex(texts)
+        marks = {longer: index.matching_statistics() >= longer}
+        if shorter < longer:
+            # Past its own windows a segment overlaps the next one in its text, and that is no repeat.
+            is_own = np.arange(len(index.symbols)) < np.repeat(index.starts[:-1] + windows, np.diff(index.starts))
+            marks[shorter] = index.repeated_among(is_own, shorter)
+        for level, is_repeated in marks.items():
+            edges = np.flatnonzero(np.diff(is_repeated[: index.starts[len(shard)]], prepend=False))
+            owner = np.searchsorted(index.starts, edges[::2], "right") - 1
+            begin, after = edges.reshape(-1, 2).T - index.starts[owner]
+            spans = {"level": np.full(len(owner), level), "begin": begin, "end": after - 1 + level}
+            yield pa.record_batch({"digest": pa.array(digests, pa.binary()).take(owner), **spans})
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = python_rows(batches, "anchor", "digest", "copies", "data")
+        rows = python_rows(batches, "anchor", "digest", "copies", "windows", "data")
         anchored = ([row[1:] for row in group] for _, group in itertools.groupby(rows, lambda row: row[0]))
-        for shard in portions(anchored, lambda group: sum(n * len(data) for _, n, data in group), _SHARD_BYTES):
-            yield mark_shard([segment for group in shard for segment in group])
+        for shard in portions(anchored, lambda group: sum(n * len(data) for _, n, _, data in group), _SHARD_BYTES):
+            yield from mark_shard([segment for group in shard for segment in group])
 
     # Indexing takes far longer than reading, so the tasks are not merged by their bytes.
     tasks = int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     by_anchor = segments.repartition(tasks, "anchor").sortWithinPartitions("anchor")
-    return by_anchor.mapInArrow(mark, "digest binary, begin long, end long")
+    return by_anchor.mapInArrow(mark, "digest binary, level long, begin long, end long")
 
 
-def _repeated_spans(texts: DataFrame, min_bytes: int, gram: int, anchor_bytes: int) -> DataFrame:
-    """Spans ``(key, begin, end)``, which may overlap, of the repeated windows of ``(key, copies, data)``."""
+def _repeated_spans(texts: DataFrame, shorter: int, longer: int, gram: int, anchor_bytes: int) -> DataFrame:
+    """Spans ``(key, level, begin, end)``, which may overlap, of the repeats in the texts ``(key, copies, data)``.
+
+    ``level`` is the length of the repeated strings, either ``shorter`` or ``longer``. The two may be equal.
+    """
     spark = texts.sparkSession
     work = new_store(spark)
-    _fingerprint_segments(texts, min_bytes, gram).write.parquet(f"{work}/places")
+    _fingerprint_segments(texts, shorter, longer, gram).write.parquet(f"{work}/places")
     places = spark.read.parquet(f"{work}/places")
 
     shared_anchors = (
         places.groupBy("anchor")
         .agg(F.sum(F.col("copies") + F.col("may_repeat").cast("int")).alias("uses"))
         .where(F.col("uses") > 1)
-        .hint("rebalance")
+        .select("anchor")
     )
-    places.join(shared_anchors, "anchor", "left_semi").write.parquet(f"{work}/suspects")
+    Wanted(shared_anchors, ["anchor"], narrow=False).join(places, "left_semi").write.parquet(f"{work}/suspects")
     suspects = spark.read.parquet(f"{work}/suspects")
 
     kinds = (
-        suspects.groupBy("anchor", "digest", "length")
+        suspects.groupBy("anchor", "digest", "length", "windows")
         .agg(F.min(F.struct("key", "start")).alias("place"), F.sum("copies").alias("copies"))
         .withColumn("copies", F.least("copies", F.lit(2)).cast("int"))
         .checkpoint()
@@ -202,19 +241,21 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, gram: int, anchor_bytes: i
     crowded_anchors = (
         kinds.groupBy("anchor")
         .agg((F.sum(F.col("length") * F.col("copies")) > anchor_bytes).alias("crowded"))
-        .where(F.col("crowded") & F.lit(gram < min_bytes))
+        .where(F.col("crowded") & F.lit(gram < longer))
         .hint("rebalance")
     )
-    wanted = (
+    to_cut = Wanted(
         kinds.join(crowded_anchors, "anchor", "left")
         .groupBy("place.key")
-        .agg(F.collect_list(F.struct("anchor", "digest", "copies", "crowded", "place.start", "length")))
-        .toDF("key", "segments")
+        .agg(F.collect_list(F.struct("anchor", "digest", "copies", "crowded", "place.start", "length", "windows")))
+        .toDF("key", "segments"),
+        ["key"],
+        narrow=False,
     )
     (
-        texts.select("key", "data")
+        to_cut.prune(texts.select("key", "data"))
         .dropDuplicates(["key"])
-        .join(wanted, "key")
+        .join(to_cut.rows, "key")
         .select("data", F.inline("segments"))
         .withColumn("data", F.substring("data", F.col("start") + 1, F.col("length")))
         .drop("start", "length")
@@ -222,77 +263,106 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, gram: int, anchor_bytes: i
     )
     segments = spark.read.parquet(f"{work}/segments")
 
-    marks = _mark_segments(segments.where(F.col("crowded").isNull()), min_bytes)
-    crowded = segments.where(F.col("crowded")).select(F.col("digest").alias("key"), "copies", "data")
+    marks = _mark_segments(segments.where(F.col("crowded").isNull()), shorter, longer)
+    crowded = segments.where(F.col("crowded"))
     if not crowded.isEmpty():
-        longer_gram = min_bytes - (min_bytes - gram) // 6
-        finer_marks = _repeated_spans(crowded, min_bytes, longer_gram, anchor_bytes)
-        marks = marks.unionByName(finer_marks.withColumnRenamed("key", "digest"))
-    return suspects.join(marks, "digest").select(
-        "key", (F.col("start") + F.col("begin")).alias("begin"), (F.col("start") + F.col("end")).alias("end")
+        for level in {shorter, longer}:
+            own_windows = F.substring("data", 1, F.col("windows") + level - 1).alias("data")
+            as_texts = crowded.select(F.col("digest").alias("key"), "copies", own_windows)
+            marks = marks.union(_repeated_spans(as_texts, level, level, level - (level - gram) // 8, anchor_bytes))
+    return (
+        suspects.join(marks, "digest")
+        .withColumns({edge: F.col("start") + F.col(edge) for edge in ("begin", "end")})
+        .select("key", "level", "begin", "end")
     )
 
 
 def remove_repeats(
-    documents: DataFrame, min_bytes: int = 400, whole_characters: bool = True, anchor_bytes: int = 2_000_000
+    documents: DataFrame,
+    min_bytes: int = 400,
+    whole_characters: bool = True,
+    anchor_bytes: int = 2_000_000,
+    report_bytes: int | None = None,
 ) -> DataFrame:
     """Cut from each ``text`` every byte in a string of ``min_bytes`` bytes that also starts anywhere else.
 
-    All occurrences go, also overlapping ones within a document, and no match crosses documents. Two columns
-    are added or replaced: ``removed``, the maximal spans ``(begin, end)`` in UTF-8 bytes, and ``remainder``,
-    the bytes that are left. With ``whole_characters`` a character goes if any of its bytes does, so that the
-    remainder can be cast to a string. ``anchor_bytes`` bounds a shard and does not change the result.
+    All occurrences go, also overlapping ones within a document, and no match crosses documents. Three columns
+    are added or replaced: ``removed``, the maximal spans ``(begin, end)`` in UTF-8 bytes, ``remainder``, the
+    bytes that are left, and ``repeated``, the spans that a length of ``report_bytes`` would cut, by default the
+    same. With ``whole_characters`` a character goes if any of its bytes does, so that the remainder can be cast
+    to a string. ``anchor_bytes`` bounds a shard and does not change the result.
 
     Every row is kept and is a document of its own, also if its ``doc_id`` is null or repeated; repeated rows
-    are thus repeats of each other. A null text is an empty one.
+    are thus repeats of each other. A null text is an empty one, a text may have any length, and an empty table
+    stays empty.
     """
-    if min_bytes < 8:
-        raise ValueError("min_bytes must be 8 at least")
-    texts = documents.drop("removed", "remainder").select(
+    report_bytes = report_bytes or min_bytes
+    if not 8 <= report_bytes <= min_bytes:
+        raise ValueError("both lengths must be 8 at least, and report_bytes must not exceed min_bytes")
+    texts = documents.drop("removed", "remainder", "repeated").select(
         F.struct("*").alias("row"), F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
     )
     data = F.col("row.text").cast("binary")
-    long_enough = texts.where(F.length(data) >= min_bytes).select(
+    long_enough = texts.where(F.length(data) >= report_bytes).select(
         "key", F.lit(1).alias("copies"), data.alias("data")
     )
     spans = (
-        _repeated_spans(long_enough, min_bytes, max(min_bytes // 3, 8), anchor_bytes)
+        _repeated_spans(long_enough, report_bytes, min_bytes, max(report_bytes // 5, 8), anchor_bytes)
         .groupBy("key")
-        .agg(F.flatten(F.sort_array(F.collect_set(F.array("begin", "end")))).alias("bounds"))
-        .checkpoint()
+        .agg(F.flatten(F.sort_array(F.collect_set(F.array("level", "begin", "end")))).alias("spans"))
     )
 
-    def cut_text(text: bytes, bounds: list[int]) -> tuple[list[tuple[int, int]], bytes]:
-        removed = []
-        for begin, end in zip(bounds[::2], bounds[1::2]):
+    def cut_text(text: bytes | None, spans: list[int] | None) -> tuple[list, bytes | None, list]:
+        if spans is None:
+            return [], None, []
+        by_level = {min_bytes: [], report_bytes: []}
+        for merged, begin, end in zip(map(by_level.get, spans[::3]), spans[1::3], spans[2::3]):
             while whole_characters and begin > 0 and text[begin] & 0xC0 == 0x80:
                 begin -= 1
             while whole_characters and end < len(text) and text[end] & 0xC0 == 0x80:
                 end += 1
-            if removed and begin <= removed[-1][1]:
-                removed[-1] = removed[-1][0], max(removed[-1][1], end)
+            if merged and begin <= merged[-1][1]:
+                merged[-1] = merged[-1][0], max(merged[-1][1], end)
             else:
-                removed.append((begin, end))
-        edges = [0, *itertools.chain.from_iterable(removed), len(text)]
-        return removed, b"".join(text[begin:end] for begin, end in zip(edges[::2], edges[1::2]))
-
-    @F.arrow_udf("removed array<struct<begin: long, end: long>>, remainder binary")
-    def cut(batch: pa.Array, bounds: pa.Array) -> pa.Array:
-        span = pa.struct({"begin": pa.int64(), "end": pa.int64()})
-        results = [cut_text(text.as_py() or b"", own.as_py() or []) for text, own in zip(batch, bounds)]
-        return pa.array(results, pa.struct({"removed": pa.list_(span), "remainder": pa.binary()}))
+                merged.append((begin, end))
+        edges = [0, *itertools.chain.from_iterable(by_level[min_bytes]), len(text)]
+        remainder = b"".join(text[begin:end] for begin, end in zip(edges[::2], edges[1::2]))
+        return by_level[min_bytes], remainder, by_level[report_bytes]
+
+    @F.arrow_udf(f"removed {_SPANS}, remainder binary, repeated {_SPANS}")
+    def cut(batch: pa.Array, spans: pa.Array) -> pa.Array:
+        listed = pa.list_(pa.struct({"begin": pa.int64(), "end": pa.int64()}))
+        cuts = [cut_text(text.as_py(), own.as_py()) for text, own in zip(batch, spans)]
+        return pa.array(cuts, pa.struct({"removed": listed, "remainder": pa.binary(), "repeated": listed}))
+
+    # Only texts with a repeat are shuffled to their spans, and only those go through Python.
+    remainder = F.coalesce("cut.remainder", data, F.lit(b""))
+    return (
+        Wanted(spans, ["key"], narrow=False)
+        .join(texts, "left")
+        .withColumn("cut", cut(F.when(F.col("spans").isNotNull(), data), "spans"))
+        .select("row.*", "cut.removed", remainder.alias("remainder"), "cut.repeated")
+    )
 
-    return texts.join(spans, "key", "left").withColumn("cut", cut(data, "bounds")).select("row.*", "cut.*")
 
+def repeated_passages(
+    spark: SparkSession, sf_dir: str, min_bytes: int = 400, passage_bytes: int = PASSAGE_BYTES
+) -> DataFrame:
+    """How much of each document lies in repeated strings, and a digest of the bytes that remain.
 
-def repeated_passages(spark: SparkSession, sf_dir: str, min_bytes: int = 400) -> DataFrame:
-    """How much of each document lies in repeated strings, and a digest of the bytes that remain."""
+    A copied passage of fifty words can be shorter than ``min_bytes``, and then stays. So the last two columns tell
+    how many bytes lie in repeated strings of ``passage_bytes``, and whether any do.
+    """
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    return remove_repeats(documents, min_bytes, whole_characters=False).select(
+    n_repeated = F.aggregate("repeated", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["begin"])
+    cut = remove_repeats(documents, min_bytes, whole_characters=False, report_bytes=min(passage_bytes, min_bytes))
+    return cut.select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("remainder")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("remainder", 256).alias("kept_sha256"),
+        n_repeated.alias("n_passage_bytes"),
+        (F.size("repeated") > 0).alias("has_repeated_passage"),
     )
