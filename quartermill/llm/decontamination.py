@@ -4,6 +4,9 @@ An item may differ from a passage by ``k`` edits. Cut into ``k + 1`` pieces, it
 intact, so an exact search for all pieces misses no match. Around each hit, the bit-parallel algorithm of
 Myers (1999) then gives the true edit distance. The corpus is only scanned, once per block of items.
 
+Thousands of items may share a piece, such as the opening of a question. So before any distance is computed, all
+items of a hit piece are tested at once for having enough of their short grams near it, which no match can fail.
+
 Texts are compared in lower case, with every run of white space and ASCII punctuation as one blank.
 """
 
@@ -12,10 +15,11 @@ from __future__ import annotations
 import itertools
 import string
 from collections import defaultdict
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache, cached_property, partial
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +30,8 @@ from quartermill.sources.scratch import new_store
 
 MATCHES = "doc_id long, item_id long, distance long, item_length long"
 
+_GRAM = 4
+_GRAM_BITS = 15
 _PUNCTUATION_TO_BLANKS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
@@ -67,71 +73,126 @@ class Pattern:
         return best
 
 
-def _scan(
-    batches: Iterator[pa.RecordBatch], block: Broadcast, error_percent: int, min_length: int
-) -> Iterator[pa.RecordBatch]:
+def _gram_hashes(text: str) -> np.ndarray:
+    """A short hash of the gram at every position of a text."""
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    hashes = np.zeros(max(len(points) - _GRAM + 1, 0), np.uint32)
+    for at in range(_GRAM):
+        hashes = (hashes + points[at : at + len(hashes)]) * np.uint32(0x9E3779B1)
+    return (hashes >> 32 - _GRAM_BITS).astype(np.uint16)
+
+
+class _Piece:
+    """A piece, and its ``owners``: each item, its budget, and how far a match reaches around the piece's end."""
+
+    def __init__(self, grams_of: Callable[[str], np.ndarray]) -> None:
+        self.owners: list[tuple[str, int, int, int]] = []
+        self._grams_of = grams_of
+
+    @cached_property
+    def reach(self) -> tuple[int, int]:
+        return max(owner[2] for owner in self.owners), max(owner[3] for owner in self.owners)
+
+    @cached_property
+    def _grams(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All owners' grams one after the other, where each one's end, and the budgets."""
+        grams = [self._grams_of(text) for text, *_ in self.owners]
+        joined = np.concatenate(grams) if len(grams) > 1 else grams[0]
+        return joined, np.cumsum([0, *map(len, grams)]), np.array([owner[1] for owner in self.owners])
+
+    def plausible_owners(self, passage: str) -> list[tuple[str, int, int, int]]:
+        """Those that may match in ``passage``. Their grams do not overlap, so an edit spoils only one of them."""
+        is_absent = np.ones(1 << _GRAM_BITS, bool)
+        is_absent[_gram_hashes(passage)] = False
+        grams, bounds, budgets = self._grams
+        n_absent = np.diff(np.append(0, np.cumsum(is_absent[grams]))[bounds])
+        return [self.owners[at] for at in np.flatnonzero(n_absent <= budgets).tolist()]
+
+
+class ItemSearch:
+    """Finds some normalised, non-empty ``items`` with edits of up to ``error_percent`` of their characters."""
+
+    def __init__(self, items: Iterable[str], error_percent: int) -> None:
+        self._pattern, grams_of = cache(Pattern), cache(lambda text: _gram_hashes(text)[::_GRAM].copy())
+        self._pieces = ahocorasick.Automaton()
+        for text in items:
+            budget = len(text) * error_percent // 100
+            ends = defaultdict(list)
+            for begin, end in itertools.pairwise(len(text) * at // (budget + 1) for at in range(budget + 2)):
+                ends[text[begin:end]].append(end)
+            for piece, own in ends.items():
+                if piece not in self._pieces:
+                    self._pieces.add_word(piece, _Piece(grams_of))
+                self._pieces.get(piece).owners.append((text, budget, own[-1] + budget, len(text) - own[0] + budget))
+        self._pieces.make_automaton()
+
+    def matches(self, document: str) -> Iterator[tuple[str, int]]:
+        """Each item that a normalised document quotes, with its smallest distance."""
+        for (text, budget), regions in self._regions(document).items():
+            # Overlapping regions are merged, so that repetitive text is verified only once.
+            merged = []
+            for begin, end in sorted(regions):
+                if merged and begin <= merged[-1][1]:
+                    merged[-1][1] = max(merged[-1][1], end)
+                else:
+                    merged.append([begin, end])
+            distance = min(self._pattern(text).distance_within(document[begin:end]) for begin, end in merged)
+            if distance <= budget:
+                yield text, distance
+
+    def _regions(self, document: str) -> dict[tuple[str, int], list[tuple[int, int]]]:
+        """The parts of a document in which each item, with its budget, has to be verified."""
+        # Hits of one piece that lie close together are tested together.
+        hits = {}
+        for last, piece in self._pieces.iter(document):
+            hits.setdefault((piece, last // sum(piece.reach)), [last + 1, 0])[1] = last + 1
+
+        regions = defaultdict(list)
+        for (piece, _), (first, last) in hits.items():
+            owners = piece.owners
+            if not all(owner[:2] in regions for owner in owners):
+                owners = piece.plausible_owners(document[max(first - piece.reach[0], 0) : last + piece.reach[1]])
+            for text, budget, before, after in owners:
+                regions[text, budget].append((max(first - before, 0), last + after))
+        return regions
+
+
+def _scan(batches: Iterator[pa.RecordBatch], block: Broadcast, error_percent: int) -> Iterator[pa.RecordBatch]:
     item_ids = defaultdict(set)
     for item_id, text in block.value:
-        if len(text := normalise(text)) >= min_length:
+        if text := normalise(text):
             item_ids[text].add(item_id)
     if not item_ids:
         return
 
-    # For each piece: its items, and how far a match can reach before and after the piece's end.
-    owners = defaultdict(list)
-    for text in item_ids:
-        budget = len(text) * error_percent // 100
-        cuts = [len(text) * at // (budget + 1) for at in range(budget + 2)]
-        for begin, end in itertools.pairwise(cuts):
-            owners[text[begin:end]].append((text, end + budget, len(text) - end + budget))
-    pieces = ahocorasick.Automaton()
-    for piece, owned_by in owners.items():
-        pieces.add_word(piece, owned_by)
-    pieces.make_automaton()
-
-    def matches_in(doc_id: int, document: str) -> Iterator[dict[str, int]]:
-        regions = defaultdict(list)
-        for last, owned_by in pieces.iter(document):
-            for text, before, after in owned_by:
-                begin, end, known = max(last + 1 - before, 0), last + 1 + after, regions[text]
-                # Overlapping regions are merged, so that repetitive text is verified only once.
-                while known and begin <= known[-1][1]:
-                    earlier_begin, earlier_end = known.pop()
-                    begin, end = min(begin, earlier_begin), max(end, earlier_end)
-                known.append((begin, end))
-        for text, known in regions.items():
-            pattern = Pattern(text)
-            distance = min(pattern.distance_within(document[begin:end]) for begin, end in known)
-            if 100 * distance <= error_percent * len(text):
-                for item_id in item_ids[text]:
-                    yield {"doc_id": doc_id, "item_id": item_id, "distance": distance, "length": len(text)}
-
-    documents = python_rows(batches, "doc_id", "text")
-    found = (match for doc_id, text in documents for match in matches_in(doc_id, normalise(text)))
+    search = ItemSearch(item_ids, error_percent)
+    found = (
+        {"doc_id": doc_id, "item_id": item_id, "distance": distance, "length": len(item)}
+        for doc_id, text in python_rows(batches, "doc_id", "text")
+        for item, distance in search.matches(normalise(text))
+        for item_id in item_ids[item]
+    )
     schema = pa.schema(dict.fromkeys(["doc_id", "item_id", "distance", "length"], pa.int64()))
     for portion in portions(found, len, 1 << 16):
         yield pa.RecordBatch.from_pylist(portion, schema)
 
 
 def benchmark_matches(
-    documents: DataFrame,
-    items: DataFrame,
-    error_percent: int = 8,
-    min_length: int = 20,
-    block_bytes: int = 1 << 22,
+    documents: DataFrame, items: DataFrame, error_percent: int = 8, block_bytes: int = 1 << 22
 ) -> DataFrame:
     """The pairs of documents ``(doc_id, text)`` and items ``(item_id, text)`` where the item is quoted.
 
     A quote may differ by edits of up to ``error_percent`` of the item's characters. The result has
-    ``doc_id``, ``item_id``, the smallest ``distance``, and ``item_length``. Items shorter than ``min_length``
-    characters, null and empty ones too, occur by chance and match nothing. The items are sent to the tasks
-    in blocks of about ``block_bytes``, one after the other.
+    ``doc_id``, ``item_id``, the smallest ``distance``, and ``item_length``. Items of every length are searched.
+    A very short one must match exactly and may well do so by chance, which ``item_length`` lets the caller
+    weigh. The items are sent to the tasks in blocks of about ``block_bytes``, one after the other.
 
-    A null or empty text quotes nothing, and rows without ``doc_id`` are left out. A null ``item_id`` is
-    reported as such. Repeated rows on either side give a pair once. Other columns are ignored.
+    An item that is null, or only blanks and punctuation, matches nothing. A null or empty text quotes nothing,
+    and rows without ``doc_id`` are left out. A null ``item_id`` is reported as such. Repeated rows on either
+    side give a pair once, and an empty table gives none. Other columns are ignored.
     """
-    if not 0 <= error_percent < 100 or min_length < 1:
-        raise ValueError("error_percent must lie from 0 to 99, and min_length be positive")
+    if not 0 <= error_percent < 100:
+        raise ValueError("error_percent must lie from 0 to 99")
     spark = documents.sparkSession
     stored = f"{new_store(spark)}/matches"
     texts = spread(documents.select(F.col("doc_id").cast("long"), "text").dropna())
@@ -142,7 +203,7 @@ def benchmark_matches(
         in_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number
         rows = items.where(in_block & (F.length("text") > 0)).collect()
         block = spark.sparkContext.broadcast([tuple(row) for row in rows])
-        scan = partial(_scan, block=block, error_percent=error_percent, min_length=min_length)
+        scan = partial(_scan, block=block, error_percent=error_percent)
         texts.mapInArrow(scan, MATCHES).write.parquet(f"{stored}/block={number}")
         block.unpersist()
 
