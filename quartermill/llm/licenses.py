@@ -4,7 +4,8 @@ Every run of ``gram_words`` words of every document is hashed and joined to the
 the templates. A hit at word ``d`` of a document and word ``t`` of a template votes for the diagonal
 ``d - t``. A verbatim copy puts all its votes on one diagonal, and an inserted or lost word moves the rest
 to a neighbouring one. So neighbouring diagonals are merged into a span, which is then verified: its hits
-must be the template's very words, and those that stand in the template's order must cover enough of it.
+must be the template's very words, and those that stand in the template's order must cover enough of it,
+including the words that tell this license from similar ones.
 
 A word is a run of ASCII letters, digits and non-ASCII characters, and A to Z count as lower case.
 """
@@ -22,49 +23,59 @@ from quartermill.sources.scratch import ensure_checkpoint_dir
 
 WORD = r"[a-zA-Z0-9\x80-\x{10FFFF}]+"
 
-TEMPLATES = "label string, text string, min_coverage double"
+TEMPLATES = "label string, text string, min_coverage double, required string"
 
 # Phrases that mark a license wherever they stand word for word.
 BASE_PHRASES = [
-    ("cc-by", "cc by", 1.0),
-    ("gpl", "general public license", 1.0),
-    ("reserved", "all rights reserved", 1.0),
+    ("cc-by", "cc by", 1.0, ""),
+    ("gpl", "general public license", 1.0, ""),
+    ("reserved", "all rights reserved", 1.0, ""),
 ]
-# The usual notices and opening sentences of public licenses.
+# The usual notices and opening sentences of public licenses, each with the words that must not be missing.
 NOTICES = [
-    ("agpl", "GNU Affero General Public License", 0.9),
-    ("apache-2.0", "Licensed under the Apache License, Version 2.0", 0.6),
+    ("agpl", "GNU Affero General Public License", 0.9, "Affero"),
+    ("apache-2.0", "Licensed under the Apache License, Version 2.0", 0.6, "Apache 2.0"),
     (
         "bsd",
         "Redistribution and use in source and binary forms, with or without modification, are permitted "
         "provided that the following conditions are met",
         0.7,
+        "redistribution permitted",
     ),
-    ("cc-by", "Creative Commons Attribution 4.0 International License", 0.7),
-    ("cc-by-nc", "CC BY-NC 4.0", 0.6),
-    ("cc-by-nc", "Creative Commons Attribution-NonCommercial", 0.9),
-    ("cc-by-sa", "CC BY-SA 4.0", 0.6),
-    ("cc-by-sa", "Creative Commons Attribution-ShareAlike", 0.9),
-    ("cc0", "CC0 1.0 Universal Public Domain Dedication", 0.55),
-    ("gpl-3.0", "GNU General Public License, version 3", 0.9),
-    ("lgpl", "GNU Lesser General Public License", 0.9),
-    ("mit", "under the MIT License", 0.9),
+    ("cc-by", "Creative Commons Attribution 4.0 International License", 0.7, "Creative Commons Attribution"),
+    ("cc-by-nc", "CC BY-NC 4.0", 0.6, "CC BY-NC"),
+    ("cc-by-nc", "Creative Commons Attribution-NonCommercial", 0.9, "NonCommercial"),
+    ("cc-by-sa", "CC BY-SA 4.0", 0.6, "CC BY-SA"),
+    ("cc-by-sa", "Creative Commons Attribution-ShareAlike", 0.9, "ShareAlike"),
+    ("cc0", "CC0 1.0 Universal Public Domain Dedication", 0.55, "CC0"),
+    ("gpl-3.0", "GNU General Public License, version 3", 0.9, "GNU 3"),
+    ("lgpl", "GNU Lesser General Public License", 0.9, "Lesser"),
+    ("mit", "under the MIT License", 0.9, "MIT"),
     (
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         'associated documentation files (the "Software"), to deal in the Software without restriction',
         0.7,
+        "granted without restriction",
+    ),
+    (
+        "mpl-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        0.75,
+        "Mozilla 2.0",
     ),
-    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", 0.75),
 ]
 
 
+def _words(text: str) -> Column:
+    return F.regexp_extract_all(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), F.lit(WORD), 0)
+
+
 def _word_grams(rows: DataFrame, gram_words: int) -> DataFrame:
     """Replace ``text`` by a row per word: its ``position``, ``n_words``, and the ``gram`` that it starts."""
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     shifted = [F.slice("words", at + 1, F.size("words")).alias(f"word_{at}") for at in range(gram_words)]
     return (
-        rows.withColumn("words", F.regexp_extract_all(lowered, F.lit(WORD), 0))
+        rows.withColumn("words", _words("text"))
         .withColumn("n_words", F.size("words"))
         .select("*", F.posexplode_outer(F.arrays_zip(*shifted)).alias("position", "gram"))
         .drop("text", "words")
@@ -77,8 +88,12 @@ def _diagonals(texts: DataFrame, templates: DataFrame, gram_words: int, max_broa
     # A template shorter than a gram is one gram of its own length, so grams are cut to each length in use.
     words = [F.when(F.col("length") > at, F.col(f"gram.word_{at}")) for at in range(gram_words)]
     gram_hash = F.xxhash64("length", *words).alias("gram_hash")
-    template = F.struct("label", "template_hash", "n_words", "min_coverage", "length").alias("template")
-    templates = templates.select("label", "text", "min_coverage", F.xxhash64("text").alias("template_hash"))
+    template = F.struct("label", "template_hash", "n_words", "min_coverage", "required", "length").alias("template")
+    places = F.transform(_words("text"), lambda word, at: F.when(F.array_contains(_words("required"), word), at))
+    required = F.array_compact(places) if "required" in templates.columns else F.array().cast("array<int>")
+    templates = templates.select(
+        "label", "text", "min_coverage", required.alias("required"), F.xxhash64("text").alias("template_hash")
+    )
     template_grams = (
         _word_grams(templates.dropna().distinct(), gram_words)
         .withColumn("length", F.least("n_words", F.lit(gram_words)))
@@ -103,7 +118,7 @@ def _diagonals(texts: DataFrame, templates: DataFrame, gram_words: int, max_broa
 
 
 def _verified_spans(diagonals: DataFrame, max_drift: int) -> DataFrame:
-    """Merge neighbouring diagonals, and keep the spans whose hits cover enough of the template in order."""
+    """Merge neighbouring diagonals, and keep the spans that cover enough and all required words in order."""
     # A template that must match in full allows no drift, so each of its places is a span of its own.
     drift = F.when(F.col("template.min_coverage") < 1, max_drift).otherwise(0)
     by_diagonal = Window.partitionBy("document", "template").orderBy("diagonal")
@@ -117,17 +132,21 @@ def _verified_spans(diagonals: DataFrame, max_drift: int) -> DataFrame:
 
     length, n_words = F.col("template.length"), F.col("template.n_words")
 
+    def chained(hit: Column, covered: Column, missing: Column) -> Column:
+        still_missing = F.filter(missing, lambda place: ~place.between(hit["place"], hit["place"] + length - 1))
+        return hit.withField("covered", covered).withField("missing", still_missing)
+
     def extend(chain: Column, hit: Column) -> Column:
         """Take a hit into the chain if it moves forward in both the document and the template."""
         gain = F.least(hit["position"] - chain["position"], hit["place"] - chain["place"], length)
-        return F.when(gain > 0, hit.withField("covered", chain["covered"] + gain)).otherwise(chain)
+        return F.when(gain > 0, chained(hit, chain["covered"] + gain, chain["missing"])).otherwise(chain)
 
     first_hit = F.get("hits", 0)
     return (
         merged.where(F.size("hits") * length / n_words >= F.col("template.min_coverage"))
-        .withColumn("chain", F.aggregate("hits", first_hit.withField("covered", length), extend))
+        .withColumn("chain", F.aggregate("hits", chained(first_hit, length, F.col("template.required")), extend))
         .withColumn("coverage", F.col("chain.covered") / n_words)
-        .where(F.col("coverage") >= F.col("template.min_coverage"))
+        .where((F.col("coverage") >= F.col("template.min_coverage")) & (F.size("chain.missing") == 0))
         .select(
             "document",
             "template.label",
@@ -149,14 +168,16 @@ def scan_licenses(
 ) -> DataFrame:
     """For each of the documents ``(doc_id, text)``: ``doc_id``, ``n_words``, and the ``spans`` of licenses.
 
-    ``templates`` has the columns of ``TEMPLATES``. A span has ``first_word`` and ``end_word`` (from 0, the
-    end exclusive), the template's ``label``, the ``coverage`` of its words, the ``votes``, and ``is_phrase``
-    for a template that must match in full. Up to ``max_drift`` words may be added or lost at one place.
+    ``templates`` has the columns of ``TEMPLATES``. The optional ``required`` names the words of a template, such
+    as its name and version, that a span must have wherever the template does. A span has ``first_word`` and
+    ``end_word`` (from 0, the end exclusive), the template's ``label``, the ``coverage`` of its words, the
+    ``votes``, and ``is_phrase`` for a template that must match in full. Up to ``max_drift`` words may be added
+    or lost at one place.
     Templates are broadcast if their grams take at most ``max_broadcast_bytes``, and else joined by a shuffle.
 
     Every row gives a row and is judged by its whole text, also if its ``doc_id`` is null or repeated. A null
     or empty text has no words and no spans. Templates with a null or without words are ignored, and repeated
-    ones count once. Other columns are ignored.
+    ones count once. Other columns are ignored, and an empty table stays empty.
     """
     document = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document")
     texts = spread(documents.select(document, "text"))

@@ -5,6 +5,7 @@ import itertools
 import random
 import re
 from collections import Counter
+from difflib import SequenceMatcher
 
 import pytest
 from hypothesis import given, settings
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quartermill.llm import licenses
-from quartermill.llm.decontamination import Pattern, benchmark_matches, contaminated_documents, normalise
+from quartermill.llm.decontamination import ItemSearch, Pattern, benchmark_matches, contaminated_documents, normalise
 from quartermill.llm.repeats import RunLengthIndex, remove_repeats, repeated_passages
 from tests.llm.corpus import DOCUMENTS, numbered, prose
 from tests.support import assert_same, frame, landed_rows
@@ -33,10 +34,13 @@ def cut_by_counting_windows(texts, length):
         yield [run.span() for run in re.finditer(b"\0+", stays)], bytes(itertools.compress(data, stays))
 
 
-def assert_cut_like_windows(spark, texts, length, **options):
-    found = remove_repeats(numbered(spark, texts), length, whole_characters=False, **options).collect()
-    results = [([tuple(span) for span in row.removed], row.remainder) for row in sorted(found)]
+def assert_cut_like_windows(spark, texts, length, report_bytes=None, **options):
+    cut = remove_repeats(numbered(spark, texts), length, whole_characters=False, report_bytes=report_bytes, **options)
+    found = sorted(cut.collect())
+    results = [([tuple(span) for span in row.removed], row.remainder) for row in found]
     assert results == list(cut_by_counting_windows(texts, length))
+    reported = [[tuple(span) for span in row.repeated] for row in found]
+    assert reported == [spans for spans, _ in cut_by_counting_windows(texts, report_bytes or length)]
 
 
 def distance_by_table(item, passage):
@@ -69,20 +73,31 @@ def test_copies_add_almost_no_runs():
 
 def test_repeated_passages_equal_counting_all_windows(spark, sample_tables):
     rows = landed_rows(sample_tables, "documents")
+    cuts = (cut_by_counting_windows([row["text"] for row in rows], length) for length in (400, 250))
     expected = [
-        (row["doc_id"], size := len(row["text"].encode()), size - len(rest), len(spans), digest)
-        for row, (spans, rest) in zip(rows, cut_by_counting_windows([row["text"] for row in rows], 400))
-        for digest in [hashlib.sha256(rest).hexdigest()]
+        (row["doc_id"], size, size - len(rest), len(spans), digest, size - len(beside_passages), bool(passages))
+        for row, (spans, rest), (passages, beside_passages) in zip(rows, *cuts)
+        for size, digest in [(len(row["text"].encode()), hashlib.sha256(rest).hexdigest())]
     ]
     assert_same(repeated_passages(spark, sample_tables), expected)
 
 
-def test_repeats_at_the_boundaries(spark):
+def test_a_passage_of_51_short_words_is_reported_but_not_cut(spark, tmp_path):
+    passage = prose(7, 51)
+    assert 250 <= len(passage) < 400
+    texts = [f"{prose(1, 90)}<{passage}>", f"[{passage}]{prose(2, 90)}", prose(3, 200)]
+    numbered(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = repeated_passages(spark, str(tmp_path)).select("n_removed", "n_passage_bytes", "has_repeated_passage")
+    assert_same(found, [(0, len(passage), True)] * 2 + [(0, 0, False)])
+
+
+@pytest.mark.parametrize("report_bytes", [None, 20])
+def test_repeats_at_the_boundaries(spark, report_bytes):
     one, other = prose(1, 200), prose(2, 200)
     texts = [None, "", "x" * 40, "y" * 41, "short", "short", f"<{one[:40]}>", f"[{one[:40]}]", f"<{other[:39]}>"]
     texts += [f"[{other[:39]}]", one[100:120], one[120:140], one[100:140], "start " + "abc" * 15 + " end"]
     texts += [f"{other[100:200]}|{other[120:170]}", "z" * 200_000, prose(3, 30_000) + prose(3, 30_000)[65_500:65_600]]
-    assert_cut_like_windows(spark, texts, 40)
+    assert_cut_like_windows(spark, texts, 40, report_bytes)
 
 
 def test_a_passage_quoted_everywhere_is_split_and_loses_no_match(spark):
@@ -92,7 +107,7 @@ def test_a_passage_quoted_everywhere_is_split_and_loses_no_match(spark):
         "".join([*draw.choices("ab", k=12), passage[: draw.choice([25, 32, 90])], *draw.choices("ab", k=12)])
         for _ in range(300)
     ]
-    assert_cut_like_windows(spark, texts, 40, anchor_bytes=500)
+    assert_cut_like_windows(spark, texts, 40, report_bytes=34, anchor_bytes=500)
 
 
 def test_whole_characters_repeated_rows_and_clashing_columns(spark):
@@ -136,10 +151,42 @@ def test_odd_documents_and_items(spark):
     documents += [(5, prose(1, 50_000, "bb") + f" {item}" * 2000, 5)]
     items = frame(spark, [(7, item), (7, item), (None, item), (8, None), (9, ""), (10, "yes")], ITEMS)
     found = benchmark_matches(frame(spark, documents, f"{DOCUMENTS}, item_id int"), items)
-    assert_same(found.drop("item_length"), [(1, 7, 0), (1, None, 0), (5, 7, 0), (5, None, 0)])
+    assert_same(found.drop("item_length"), [(1, 7, 0), (1, None, 0), (4, 10, 0), (5, 7, 0), (5, None, 0)])
     assert benchmark_matches(numbered(spark, [item]), items.limit(0)).isEmpty()
 
 
+def test_very_short_and_very_long_items_are_found(spark):
+    # A made-up question with its answer, in eighteen characters.
+    short, long = "一年之中哪一个月份的天数最少答案二月", prose(0, 3000)
+    texts = [f"前言{short}后记", f"{short[:9]}X{short[10:]}", f"{long[:9000]}xx{long[9000:]}", long[:15_000]]
+    found = benchmark_matches(numbered(spark, texts), frame(spark, enumerate([short, long, "?!"]), ITEMS))
+    assert_same(found, [(0, 0, 0, 18), (1, 0, 1, 18), (2, 1, 2, len(long))])
+
+
+@examples
+@given(st.sets(st.text("ab", min_size=1, max_size=40), min_size=1, max_size=5), st.text("abc"), st.integers(0, 30))
+def test_the_gram_filter_loses_no_match(items, noise, percent):
+    quoted = min(items)
+    document = noise + quoted[: len(quoted) // 2] + noise[:2] + quoted[len(quoted) // 2 + 1 :] + noise
+    distances = {item: distance_by_table(item, document) for item in items}
+    expected = {item: distance for item, distance in distances.items() if 100 * distance <= percent * len(item)}
+    assert dict(ItemSearch(items, percent).matches(document)) == expected
+
+
+def test_a_shared_opening_is_verified_only_for_the_item_that_follows(monkeypatch):
+    items = [f"which of the following {prose(number, 15)}" for number in range(2000)]
+    document = " which of the following ".join(prose(5000 + number, 150) for number in range(40)) + f" {items[7]}"
+    verified, distance_within = [], Pattern.distance_within
+
+    def recording(pattern, passage):
+        verified.append(pattern.text)
+        return distance_within(pattern, passage)
+
+    monkeypatch.setattr(Pattern, "distance_within", recording)
+    assert list(ItemSearch(items, 8).matches(document)) == [(items[7], 0)]
+    assert len(verified) < 40
+
+
 def test_flagged_documents_are_those_that_quote_the_benchmark(spark, sample_tables):
     items = [normalise(row["text"]) for row in landed_rows(sample_tables, "benchmark")]
     texts = {row["doc_id"]: normalise(row["text"]) for row in landed_rows(sample_tables, "documents")}
@@ -158,7 +205,7 @@ def test_base_phrases_equal_a_plain_search(spark, sample_tables, tmp_path):
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
         places = {
             at: label
-            for label, phrase, _ in licenses.BASE_PHRASES
+            for label, phrase, *_ in licenses.BASE_PHRASES
             for at, word in enumerate(words)
             if phrase.startswith(word) and words[at : at + len(phrase.split())] == phrase.split()
         }
@@ -192,6 +239,41 @@ def test_neighbouring_diagonals_make_one_span(spark, max_broadcast_bytes):
     assert_same(spans, [(1, 1, 21, 1.0), (1, 1, 21, 1.0), (2, 0, 21, 0.95), (None, 0, 16, 0.8)])
 
 
+def test_a_notice_without_its_name_or_version_gets_no_label(spark, tmp_path):
+    # The sentences are made up.
+    expected = {
+        "Hotel in Raleigh, NC 4.0 stars": "",
+        "Acme SA 4.0% notes due 2030": "",
+        "Licensed under the Apache License, Version 1.1": "",
+        "Licensed under the Acme License, Version 2.0": "",
+        "Released under the Apache License, Version 2.0": "apache-2.0",
+        "Photo: CC BY-NC": "cc-by,cc-by-nc",
+    }
+    numbered(spark, expected).write.parquet(f"{tmp_path}/documents.parquet")
+    found = licenses.document_licenses(spark, str(tmp_path))
+    assert_same(found.select("doc_id", "labels"), enumerate(expected.values()))
+
+
+def test_fuzzy_spans_equal_a_plain_alignment(spark):
+    draw, words = random.Random(0), [f"w{number}" for number in range(30)]
+    texts, expected = [], []
+    for doc_id in range(150):
+        text = ["start", *words, "end"]
+        for _ in range(draw.randrange(1, 4)):
+            at = draw.randrange(len(text))
+            text[at : at + draw.randrange(2)] = ["other"] * draw.randrange(2)
+        text = text[draw.choice([0, 0, 6]) :]
+        texts.append(" ".join(text))
+        blocks = [block for block in SequenceMatcher(None, words, text).get_matching_blocks() if block.size >= 3]
+        covered = {at for block in blocks for at in range(block.a, block.a + block.size)}
+        if len(covered) >= 24 and {10, 29} <= covered:
+            expected.append((doc_id, blocks[0].b, blocks[-1].b + blocks[-1].size, len(covered) / 30))
+    assert 50 < len(expected) < 130
+    template = frame(spark, [("made-up", " ".join(words), 0.79, "W10, w29")], licenses.TEMPLATES)
+    spans = licenses.scan_licenses(numbered(spark, texts), template).select("doc_id", F.inline("spans"))
+    assert_same(spans.select("doc_id", "first_word", "end_word", "coverage"), expected)
+
+
 def test_empty_tables_give_empty_results(spark):
     nothing = numbered(spark, [])
     assert remove_repeats(nothing).isEmpty()
