@@ -8,25 +8,37 @@ estimate can turn negative, which a model exploits by overfitting, so it is held
 
 With a linear model and the logistic loss the risk is convex, and a few Newton steps minimise it. Each step
 is one pass over the features of all documents; nothing is sampled.
+
+A text's features tell its shape and its wording. For the wording, all word and character n-grams of the trusted
+texts are counted in hashed tables, and every n-gram of a text is looked up there. There are two sets of tables, and
+a text is judged by the one that it did not go into, or trusted texts would seem more familiar than good ones are.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 import operator
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartermill.llm.batches import spread
+from quartermill.llm.batches import portions, python_rows, spread
+from quartermill.llm.words import PORTION_BYTES, Words
+from quartermill.operators.pruning import Wanted
 from quartermill.sources.scratch import new_store
 
-# Each feature is a share from 0 to 1 that does not depend on the language or the length of a text.
+logger = logging.getLogger(__name__)
+
+NGRAM_KINDS = ("words", "word_pairs", "character_grams")
+# Each feature lies between 0 and 1, and does not grow with the length of a text.
 FEATURES = (
     "capitals",
     "digits",
@@ -39,6 +51,8 @@ FEATURES = (
     "words_said_twice",
     "overlong_words",
     "repeated_lines",
+    "pairs_said_again",
+    *(f"{measure}_{kind}" for kind in NGRAM_KINDS for measure in ("unseen", "rarity_of")),
 )
 
 _PROSE_MARKS = ".,;:'\"()-"
@@ -48,6 +62,12 @@ _IS_BLANK = np.isin(np.arange(256), list(string.whitespace.encode()))
 _IS_LETTER = np.isin(np.arange(256), [*string.ascii_letters.encode(), *range(128, 256)])
 _IS_LOUD = np.isin(np.arange(256), list(f"{_SYMBOLS}!".encode()))
 _OVERLONG_BYTES = 30
+_ECHO_WORDS = 16
+
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_TABLE_BITS = 18
+_TABLES_SHAPE = (len(NGRAM_KINDS), 2, 1 << _TABLE_BITS)
+_TABLE_PARTS = 48
 
 
 @dataclass(frozen=True)
@@ -64,8 +84,8 @@ class QualityModel:
         return F.when(features.isNull(), 0.0).otherwise(1 / (1 + F.exp(-margin)))
 
 
-def _features_of(text: bytes | None) -> list[float] | None:
-    words = (text or b"").split()
+def _shape_of(text: bytes) -> list[float] | None:
+    words = text.split()
     if not words:
         return None
     data = np.frombuffer(text, np.uint8)
@@ -86,12 +106,90 @@ def _features_of(text: bytes | None) -> list[float] | None:
     ]
 
 
-def text_features(text: Column) -> Column:
-    """The ``FEATURES`` of a whole text as an array, or null if it is null or has no words."""
+def _ngrams(texts: Sequence[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each of the ``NGRAM_KINDS``: the bucket of every n-gram of the texts in order, and its text's number."""
+    lowered = [text.lower() for text in texts]
+    words = Words(lowered)
+    hashes, is_pair = words.hashes(), words.places[1:] > 0
+    # Character grams are four bytes long, and start at every byte.
+    data = b"".join(text + b"   " for text in lowered) + b"   "
+    owners = np.repeat(np.arange(len(texts)), [len(text) + 3 for text in lowered])
+    starts = np.flatnonzero(owners[3:] == owners[:-3])
+    kinds = [
+        (hashes, words.owners),
+        ((hashes[:-1] * _MULTIPLIER ^ hashes[1:])[is_pair], words.owners[1:][is_pair]),
+        (np.ndarray(len(owners), "<u4", data, strides=1)[starts], owners[starts]),
+    ]
+    return [((values * _MULTIPLIER >> 64 - _TABLE_BITS).astype(np.int64), numbers) for values, numbers in kinds]
+
+
+def _folds(texts: Sequence[bytes]) -> np.ndarray:
+    """Which set of tables each text goes into. It follows the text, so that copies go into the same."""
+    return np.array([xxhash.xxh3_64_intdigest(text) & 1 for text in texts])
+
+
+def count_ngrams(texts: DataFrame) -> np.ndarray:
+    """The counts of the hashed n-grams of every ``text``, by kind, fold and bucket. Their size is fixed."""
+
+    def as_parts(counts: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for part, own in counts.items():
+            if own.any():
+                yield pa.record_batch({"part": [part], "counts": [own.astype(np.float32).tobytes()]})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(_TABLES_SHAPE)
+        for portion in portions((text for (text,) in python_rows(batches, "text")), len, PORTION_BYTES):
+            offsets = _folds(portion) << _TABLE_BITS
+            for table, (buckets, owners) in zip(counts, _ngrams(portion)):
+                np.add.at(table.reshape(-1), offsets[owners] + buckets, 1.0)
+        yield from as_parts(dict(enumerate(counts.reshape(_TABLE_PARTS, -1))))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for part, counts in python_rows(batches, "part", "counts"):
+            totals[part] = totals.get(part, 0) + np.frombuffer(counts, np.float32).astype(float)
+        yield from as_parts(totals)
+
+    schema, tables = "part long, counts binary", np.zeros(_TABLES_SHAPE, np.float32)
+    parts = spread(texts.select(F.col("text").cast("binary")).dropna()).mapInArrow(count, schema)
+    for part, counts in parts.repartition("part").mapInArrow(add_up, schema).collect():
+        tables.reshape(_TABLE_PARTS, -1)[part] = np.frombuffer(counts, np.float32)
+    return tables
+
+
+def _wording_of(texts: Sequence[bytes], rarities: np.ndarray) -> np.ndarray:
+    """The features from ``pairs_said_again`` on, a row per text."""
+
+    def mean(owners: np.ndarray, values: np.ndarray) -> np.ndarray:
+        return np.bincount(owners, values, len(texts)) / np.maximum(np.bincount(owners, minlength=len(texts)), 1)
+
+    ngrams, offsets = _ngrams(texts), 1 - _folds(texts) << _TABLE_BITS
+    pairs, owners = ngrams[NGRAM_KINDS.index("word_pairs")]
+    pairs, is_echo = owners << _TABLE_BITS | pairs, np.zeros(len(pairs), bool)
+    for distance in range(1, _ECHO_WORDS + 1):
+        is_echo[distance:] |= pairs[distance:] == pairs[:-distance]
+    columns = [mean(owners, is_echo)]
+    for table, (buckets, owners) in zip(rarities, ngrams):
+        rarity = table.reshape(-1)[offsets[owners] + buckets]
+        columns += [mean(owners, rarity == 1), mean(owners, rarity)]
+    return np.column_stack(columns)
+
+
+def text_features(text: Column, trusted_ngrams: Broadcast) -> Column:
+    """The ``FEATURES`` of a whole text, given the trusted ``count_ngrams``. Null if it is null or has no words."""
 
     @F.arrow_udf("array<double>")
-    def features(texts: pa.Array) -> pa.Array:
-        return pa.array([_features_of(one.as_py()) for one in texts], pa.list_(pa.float64()))
+    def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # From 0 for the most common n-gram of a table to 1 for one that it has never seen.
+        logs = np.log1p(trusted_ngrams.value)
+        rarities = 1 - logs / np.maximum(logs.max(2, keepdims=True), 1)
+        for texts in batches:
+            found = [
+                shape and shape + wording
+                for portion in portions((one.as_py() or b"" for one in texts), len, PORTION_BYTES)
+                for shape, wording in zip(map(_shape_of, portion), _wording_of(portion, rarities).tolist())
+            ]
+            yield pa.array(found, pa.list_(pa.float64()))
 
     return features(text.cast("binary"))
 
@@ -130,7 +228,7 @@ def _estimate_prior(examples: DataFrame, direction: np.ndarray) -> float:
     return float(np.clip((web_share[best] - error) / trusted_share[best], 0.01, 0.99))
 
 
-def _risk_terms(examples: DataFrame, weights: np.ndarray, web_weight: float, trusted_weight: float) -> tuple:
+def risk_terms(examples: DataFrame, weights: np.ndarray, web_weight: float, trusted_weight: float) -> tuple:
     """The values, gradients and Hessians of the risk's two terms: that on good text, and that on bad text."""
 
     def terms(inputs: np.ndarray, trusted: np.ndarray) -> np.ndarray:
@@ -182,7 +280,7 @@ def fit_quality_model(
     best[0] = math.log(prior / (1 - prior))
     for _ in range(max_passes):
         weights = best + step
-        (on_good, on_bad), gradients, hessians = _risk_terms(examples, weights, 1 / n_web, prior / n_trusted)
+        (on_good, on_bad), gradients, hessians = risk_terms(examples, weights, 1 / n_web, prior / n_trusted)
         risk = on_good + max(on_bad, 0) + weights @ ridge @ weights / 2
         if risk > lowest_risk:
             step /= 2
@@ -195,6 +293,8 @@ def fit_quality_model(
         for_good, for_bad = -np.linalg.solve(hessians.sum(0) + ridge, slopes.T).T
         needed = (on_bad + gradients[1] @ for_good) / max(-gradients[1] @ for_bad, 1e-12)
         step = for_good + np.clip(needed, 0, 1) * for_bad
+    else:
+        logger.warning("the quality model has not converged in %d passes; its risk is %g", max_passes, lowest_risk)
     return QualityModel(prior, float(best[0]), tuple(best[1:].tolist()))
 
 
@@ -203,15 +303,18 @@ def score_quality(documents: DataFrame, trusted: DataFrame, prior: float | None
 
     The result has every row without its text, and with ``score`` (0 to 1) added or replaced. A score depends
     on the whole text and on nothing else. A null or blank text scores 0. Repeated rows are scored alike,
-    and a row without ``doc_id`` is unlabelled.
+    and a row without ``doc_id`` is unlabelled. An empty table stays empty.
     """
     spark = documents.sparkSession
     stored = f"{new_store(spark)}/examples"
     carried = [documents[f"`{name}`"] for name in documents.drop("text", "score").columns]
+    known = Wanted(trusted.select(F.col("doc_id").cast("long"), F.lit(True).alias("trusted")).distinct(), ["doc_id"])
+    texts = documents.select(F.col("doc_id").cast("long"), F.struct(*carried).alias("row"), "text")
+    trusted_ngrams = spark.sparkContext.broadcast(count_ngrams(known.join(texts, "left_semi")))
     (
-        spread(documents)
-        .select("doc_id", F.struct(*carried).alias("row"), text_features(F.col("text")).alias("features"))
-        .join(trusted.select("doc_id", F.lit(True).alias("trusted")).distinct(), "doc_id", "left")
+        spread(texts)
+        .select("doc_id", "row", text_features(F.col("text"), trusted_ngrams).alias("features"))
+        .join(known.rows, "doc_id", "left")
         .write.parquet(stored)
     )
     examples = spark.read.parquet(stored)

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import string
 from collections import Counter
 
 import numpy as np
@@ -16,7 +17,7 @@ from quartermill.llm.language import (
     gram_costs,
     identify_languages,
 )
-from quartermill.llm.quality import document_quality, fit_quality_model, score_quality
+from quartermill.llm.quality import count_ngrams, document_quality, fit_quality_model, risk_terms, score_quality
 from tests.llm.corpus import DOCUMENTS, SYLLABLES, numbered, prose
 from tests.support import assert_same, frame, landed_rows
 
@@ -164,6 +165,43 @@ def test_the_risk_on_bad_text_is_held_at_zero_when_the_prior_is_too_high(spark):
     assert as_bad.mean() - 0.8 * as_bad[trusted].mean() == pytest.approx(0, abs=0.002)
 
 
+def test_risk_and_gradient_equal_a_plain_version(spark):
+    features, _, trusted = mixture(0.6, 500)
+    weights, prior = np.array([-0.5, 0.8, 0.3]), 0.6
+
+    def plain_terms(weights):
+        chance = 1 / (1 + np.exp(-weights[0] - features @ weights[1:]))
+        as_good, as_bad = -np.log(chance), -np.log(1 - chance)
+        return np.array([prior * as_good[trusted].mean(), as_bad.mean() - prior * as_bad[trusted].mean()])
+
+    examples = frame(spark, zip(features.tolist(), trusted.tolist()), EXAMPLES).repartition(3)
+    values, gradients, _ = risk_terms(examples, weights, 1 / len(features), prior / trusted.sum())
+    slopes = [(plain_terms(weights + step) - plain_terms(weights - step)) / 2e-6 for step in np.eye(3) * 1e-6]
+    assert values == pytest.approx(plain_terms(weights))
+    assert gradients == pytest.approx(np.transpose(slopes), abs=1e-6)
+
+
+def test_every_ngram_of_the_trusted_texts_is_counted(spark):
+    texts = ["One two one", "one", "é", "", None, prose(0, 150_000)]
+    counts = count_ngrams(numbered(spark, texts)).sum(1)
+    encoded = [(text or "").encode() for text in texts]
+    words = Counter(word for text in encoded for word in text.lower().split())
+    assert counts.sum(1).tolist() == [words.total(), words.total() - 4, sum(map(len, encoded))]
+    assert counts[0].max() == pytest.approx(max(words.values()), rel=0.02)
+
+
+def test_gibberish_and_keyword_spam_among_the_unlabelled_score_low(spark, sample_tables):
+    # The junk is made up, and has the shape of prose: only its wording gives it away.
+    draw = random.Random(0)
+    gibberish = " ".join("".join(draw.choices(string.ascii_lowercase, k=6)) for _ in range(200))
+    junk = [gibberish, "buy cheap pills now " * 100]
+    documents = spark.read.parquet(f"{sample_tables}/documents.parquet").select("doc_id", "text")
+    trusted = spark.read.parquet(f"{sample_tables}/labels.parquet").where(F.col("quality") == 1)
+    scored = score_quality(documents.union(frame(spark, zip((-1, -2), junk), DOCUMENTS)), trusted)
+    assert all(row.score < 0.3 for row in scored.where(F.col("doc_id") < 0).collect())
+    assert scored.join(trusted, "doc_id").agg(F.avg((F.col("score") >= 0.3).cast("int"))).first()[0] > 0.98
+
+
 def test_quality_of_odd_rows(spark):
     # The shouting texts are made up as junk.
     junk = [prose(number, 30).upper().replace(" ", "!! ") for number in range(15)]
