@@ -3,6 +3,8 @@
 1. Every document gets a signature of one byte per MinHash. Documents with equal shingle sets go on as one.
 2. Two documents are candidates if their signatures share a band. No pair is ever written out: the
    buckets that have the same smallest member form a *neighbourhood*, whose documents go to one task.
+   Pages from one template lie in dozens of them. So in large neighbourhoods, the documents with too many
+   shingles of their own to have a link are taken out first, and their text is sent nowhere.
 3. There the signatures of candidates are compared a batch at a time. A pair is dropped as soon as the
    posterior probability that it reaches the threshold is negligible (BayesLSH-Lite; Satuluri and
    Parthasarathy, 2012). The survivors are verified on their full sets, unless they are already connected.
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 
 from quartermill.llm.batches import portions, python_rows, spread
 from quartermill.llm.linking import LINKS, TILE, connected_components, tiles_across_classes
+from quartermill.operators.pruning import Wanted
 from quartermill.sources.scratch import new_store
 
 HASHES_PER_BAND = 6
@@ -34,6 +37,8 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_AT_ONCE = 256
 # What a document weighs in a block besides its text. It bounds the pairs in a block of short texts.
 _DOCUMENT_OVERHEAD = 4096
+# A document may be sent to this many neighbourhoods before it pays to count the shingles of their members.
+_FEW_NEIGHBOURHOODS = 4
 
 
 @dataclass(frozen=True)
@@ -214,6 +219,24 @@ def _loners(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _block_counts(members: DataFrame, block_bytes: int) -> DataFrame:
+    return members.groupBy("group").agg(F.ceil(F.sum("weight") / block_bytes).alias("blocks")).hint("rebalance")
+
+
+def _without_loners(members: DataFrame, candidates: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
+    """Take the loners out of the neighbourhoods that need several blocks or have a much-sent member."""
+    much_sent = members.groupBy("node").count().where(F.col("count") > _FEW_NEIGHBOURHOODS)
+    split = _block_counts(members, block_bytes).where(F.col("blocks") > 1)
+    costly = members.join(much_sent, "node", "left_semi").select("group").union(split.select("group"))
+    costly = costly.distinct().checkpoint()
+    if costly.isEmpty():
+        return members
+    crowded = members.join(costly, "group", "left_semi")
+    loners = _loners(candidates.join(crowded, "node", "left_semi"), similarity)
+    linkable = crowded.join(loners, "node", "left_anti")
+    return members.join(costly, "group", "left_anti").unionByName(linkable).checkpoint()
+
+
 def near_duplicate_groups(
     documents: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = 1 << 21
 ) -> DataFrame:
@@ -224,7 +247,8 @@ def near_duplicate_groups(
     (it is that one). A task holds about twice ``block_bytes`` of text, which does not change the result.
 
     A null or blank text has no shingles and is linked with nothing. Rows without ``doc_id`` are left out.
-    Rows that share one are one document, whose text is that with the smallest hash. Other columns are ignored.
+    Rows that share one are one document, whose text is that with the smallest hash. Other columns are ignored,
+    and an empty table stays empty.
     """
     spark = documents.sparkSession
     work = new_store(spark)
@@ -245,13 +269,14 @@ def near_duplicate_groups(
     members = _neighbourhoods(distinct_sets, similarity).join(distinct_sets.select("node", "weight"), "node")
     members.write.parquet(f"{work}/members")
     members = spark.read.parquet(f"{work}/members")
+    wanted = Wanted(distinct_sets.join(members, "node", "left_semi"), ["node", "text_hash"], narrow=False)
     candidates = (
-        distinct_sets.join(members, "node", "left_semi")
-        .join(texts.dropDuplicates(["node", "text_hash"]), ["node", "text_hash"])
+        wanted.rows.join(wanted.prune(texts).dropDuplicates(wanted.on), wanted.on)
         .select("node", "n_shingles", "signature", "text")
         .checkpoint()
     )
-    groups = members.groupBy("group").agg(F.ceil(F.sum("weight") / block_bytes).alias("blocks")).hint("rebalance")
+    members = _without_loners(members, candidates, similarity, block_bytes)
+    groups = _block_counts(members, block_bytes)
 
     # In a split neighbourhood each document lies in two blocks, which ties the blocks together.
     two_blocks = F.array(*(F.pmod(F.xxhash64("group", "node", F.lit(draw)), "blocks") for draw in (1, 2)))
@@ -269,8 +294,7 @@ def near_duplicate_groups(
             .join(components, "node", "left")
             .withColumn("known_class", F.coalesce("root", "node"))
         )
-        loners = _loners(candidates.join(crowded, "node", "left_semi"), similarity)
-        tiles = tiles_across_classes(crowded.join(loners, "node", "left_anti").checkpoint(), block_bytes)
+        tiles = tiles_across_classes(crowded.checkpoint(), block_bytes)
         late_links = _link_tiles(tiles.join(candidates, "node"), similarity)
         components = connected_components(components.unionByName(late_links))
 

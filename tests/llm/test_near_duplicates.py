@@ -10,14 +10,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quartermill.llm import minhash
 from quartermill.llm.embedding_dedup import near_duplicate_embeddings, near_duplicate_vectors
 from quartermill.llm.linking import LINKS, TILE, connected_components, tiles_across_classes
-from quartermill.llm.minhash import (
-    Similarity,
-    drop_near_duplicates,
-    near_duplicate_documents,
-    near_duplicate_groups,
-)
+from quartermill.llm.minhash import Similarity, drop_near_duplicates, near_duplicate_documents, near_duplicate_groups
 from tests.llm.corpus import DOCUMENTS, components, numbered, prose
 from tests.support import assert_same, frame, landed_rows
 
@@ -100,6 +96,22 @@ def test_crowds_that_exceed_a_task_lose_no_link(spark):
     assert_same(found, groups_of_all_pairs(dict(enumerate(texts)), 85))
 
 
+def test_pages_from_one_template_send_little_text(spark, monkeypatch):
+    link_tiles, texts_sent = minhash._link_tiles, []
+
+    def counting(tiles, similarity):
+        texts_sent.append(tiles.count())
+        return link_tiles(tiles, similarity)
+
+    monkeypatch.setattr(minhash, "_link_tiles", counting)
+    draw = random.Random(2)
+    texts = [f"{prose(0, 150)} {prose(1 + number, 50)}" for number in range(800)]
+    texts += [changed(text, draw, 2) for text in texts[:40]]
+    found = near_duplicate_groups(numbered(spark, texts), Similarity(85))
+    assert_same(found, groups_of_all_pairs(dict(enumerate(texts)), 85))
+    assert sum(texts_sent) < 2 * len(texts)
+
+
 def test_the_threshold_is_exact_and_odd_texts_are_defined(spark):
     words = [f"w{number}" for number in range(104)]
     texts = [" ".join(words), " ".join(words[:89]), " ".join(words[16:])]
