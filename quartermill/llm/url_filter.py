@@ -9,7 +9,7 @@ subdomains and deeper paths, by whole labels and segments. Domains ignore case a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quartermill.sources.scratch import new_store
@@ -32,17 +32,17 @@ def _segments(address: str) -> Column:
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """Turn entries ``(list_name, pattern, action, effective_on)`` into the periods in which they hold.
 
-    An entry holds from the start of its date until the same list says something else about the pattern.
-    ``valid_until`` is exclusive, and null if the entry still holds. Of one list's entries for a pattern
-    on one date, ``block`` beats ``allow``, which beats ``remove``. Repeating an entry changes nothing.
+    An entry holds from its time, or the start of its date, until the same list says something else about the
+    pattern. ``valid_until`` is exclusive, and null if the entry still holds. Of one list's entries for a pattern
+    at one instant, ``block`` beats ``allow``, which beats ``remove``. Repeating an entry changes nothing.
     Entries with a null, with an unknown action or without a domain are ignored.
     """
-    daily = (
+    instants = (
         entries.select(
             "list_name",
             _labels("pattern").alias("labels"),
             _segments("pattern").alias("segments"),
-            F.col("effective_on").cast("date").alias("valid_from"),
+            F.col("effective_on").cast("timestamp_ntz").alias("valid_from"),
             F.array_position(F.lit(ACTIONS), F.col("action")).cast("int").alias("strength"),
         )
         .dropna()
@@ -56,12 +56,17 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         )
         .agg(F.max("strength").alias("strength"))
     )
-    # However often a pattern is entered, it now has a row per day at most.
-    by_date = Window.partitionBy("list_name", "pattern").orderBy("valid_from")
+
+    def changes(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
+        is_change = ~F.col("strength").eqNullSafe(F.lag("strength").over(in_order))
+        return rows.withColumn("is_change", is_change).where(F.col("is_change"))
+
+    # Repeats are first dropped day by day, so of a much-entered pattern only a row a day and its changes meet.
+    in_day = Window.partitionBy("list_name", "pattern", F.col("valid_from").cast("date")).orderBy("valid_from")
+    across_days = Window.partitionBy("list_name", "pattern").orderBy("valid_from")
     return (
-        daily.withColumn("is_change", ~F.col("strength").eqNullSafe(F.lag("strength").over(by_date)))
-        .where(F.col("is_change"))
-        .withColumn("valid_until", F.lead("valid_from").over(by_date))
+        changes(changes(instants, in_day), across_days)
+        .withColumn("valid_until", F.lead("valid_from").over(across_days))
         .withColumn("action", F.element_at(F.lit(ACTIONS), F.col("strength")))
         .where(F.col("action") != "remove")
         .select("list_name", "pattern", "n_labels", "n_segments", "action", "valid_from", "valid_until")
@@ -75,7 +80,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     On a tie a block wins, and then the list whose name sorts last. ``matched_list``, ``matched_pattern``
     and ``matched_since`` describe that entry. They are null, and the capture is not blocked, if there is
     none, as for a null or empty url or a null fetch time. Every row is kept, repeated ones too, and
-    existing columns with these four names are replaced.
+    existing columns with these four names are replaced. An empty table stays empty.
     """
     spark = captures.sparkSession
     stored = f"{new_store(spark)}/intervals"
@@ -85,25 +90,29 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     # A url is looked up under each of its domain endings and path beginnings, down to the depth of the
     # deepest pattern. That makes the join one on equal keys, also for a site with many path entries.
     most_labels, most_segments = intervals.agg(F.max("n_labels"), F.max("n_segments")).fillna(1).first()
-    fetches = captures.select(F.struct("*").alias("row"), "url", F.col("fetched_at").cast("date").alias("day"))
+    fetches = captures.select(F.struct("*").alias("row"), "url", F.col("fetched_at").cast("timestamp_ntz").alias("at"))
     label_counts = F.sequence(F.lit(1), F.least(F.size("labels"), F.lit(most_labels)))
     segment_counts = F.sequence(F.lit(0), F.least(F.size("segments"), F.lit(most_segments)))
     domain = F.array_join(F.slice("labels", -F.col("last_labels"), "last_labels"), ".")
     lookups = (
-        fetches.select("url", "day", _labels("url").alias("labels"), _segments("url").alias("segments"))
+        fetches.select("url", "at", _labels("url").alias("labels"), _segments("url").alias("segments"))
         .where(F.size("labels") > 0)
         .withColumn("last_labels", F.explode(label_counts))
         .withColumn("first_segments", F.explode(segment_counts))
-        .select("url", "day", F.concat_ws("/", domain, F.slice("segments", 1, "first_segments")).alias("key"))
+        .select("url", "at", F.concat_ws("/", domain, F.slice("segments", 1, "first_segments")).alias("key"))
     )
-    is_active = (F.col("valid_from") <= F.col("day")) & (
-        F.col("valid_until").isNull() | (F.col("day") < F.col("valid_until"))
+    at, first_day = F.col("at"), F.col("valid_from").cast("date")
+    is_active = (F.col("key") == F.col("pattern")) & (F.col("valid_from") <= at)
+    is_active &= F.col("valid_until").isNull() | (at < F.col("valid_until"))
+    # An interval within one day meets only that day's fetches. Of the others a list has one a day at most.
+    is_brief = first_day.eqNullSafe(F.col("valid_until").cast("date"))
+    active = lookups.withColumn("day", F.explode(F.array(at.cast("date"), F.lit(None)))).join(
+        intervals, is_active & F.col("day").eqNullSafe(F.when(is_brief, first_day))
     )
     blocks = (F.col("action") == "block").alias("blocks")
     precedence = F.struct("n_labels", "n_segments", blocks, "list_name", "pattern", "valid_from")
     verdicts = (
-        lookups.join(intervals, (F.col("key") == F.col("pattern")) & is_active)
-        .groupBy(F.struct("url", "day").alias("fetch"))
+        active.groupBy(F.struct("url", "at").alias("fetch"))
         .agg(F.max(precedence).alias("entry"))
         .select("fetch.*", "entry")
     )
@@ -114,6 +123,6 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         "matched_since": F.col("entry.valid_from"),
     }
     carried = [F.col("row")[name].alias(name) for name in captures.drop(*added).columns]
-    return fetches.join(verdicts, ["url", "day"], "left").select(
+    return fetches.join(verdicts, ["url", "at"], "left").select(
         *carried, *(column.alias(name) for name, column in added.items())
     )

@@ -25,7 +25,7 @@ def test_entries_become_intervals(spark):
         ("spam", None, None, MAY),
     ]
     found = validity_intervals(frame(spark, entries, ENTRIES)).select("pattern", "valid_from", "valid_until")
-    assert_same(found, [("a.example", MARCH, APRIL), ("a.example", MAY, None)])
+    assert_same(found, [("a.example", at("2024-03-01"), at("2024-04-01")), ("a.example", at("2024-05-01"), None)])
 
 
 def test_verdicts_at_the_boundaries(spark):
@@ -65,7 +65,7 @@ def test_the_join_equals_replaying_the_entries(spark):
         "b.a.example/x": patterns[:3] + patterns[4:],
         "c.example": patterns[:1],
     }
-    dates = [MARCH + dt.timedelta(days=number) for number in range(40)]
+    dates = [at("2024-03-08") + dt.timedelta(hours=3 * number) for number in range(40)]
     entries = [tuple(map(draw.choice, ("pq", patterns, [*ACTIONS, "remove"], dates))) for _ in range(150)]
 
     def replayed(url, date):
@@ -76,6 +76,8 @@ def test_the_join_equals_replaying_the_entries(spark):
         active = [(patterns.index(key[1]), action == "block") for key, action in state.items() if action != "remove"]
         return max(active, default=(0, False))[1]
 
-    rows = [(url, at(f"{date} 12:00"), replayed(url, date)) for url in covering for date in dates]
-    found = judge_captures(frame(spark, rows, CAPTURES), frame(spark, entries, ENTRIES))
+    moments = [date - dt.timedelta(microseconds=early) for date in dates for early in (0, 1)]
+    rows = [(url, moment, replayed(url, moment)) for url in covering for moment in moments]
+    timed_entries = frame(spark, entries, ENTRIES.replace("date", "timestamp_ntz"))
+    found = judge_captures(frame(spark, rows, CAPTURES), timed_entries)
     assert_same(found.select("url", "fetched_at", "blocked"), rows)
