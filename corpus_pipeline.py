@@ -5,8 +5,9 @@ last return the columns that they were given. Each result is written to the shar
 so a lost executor costs a part of one stage at most, and a run that was stopped can go on where it was.
 
 Odd rows have a defined fate. Documents with a null or empty text go in the first stage, and those without
-a ``doc_id`` in the second, which also leaves one row of each ``doc_id``. Nulls in other columns and extra
-columns are carried along, and an empty table gives an empty mix.
+a ``doc_id`` in the second, which also leaves one row of each ``doc_id`` and of tied copies the smallest id. A text
+of any length is judged whole. Nulls in other columns and extra columns are carried along, but the mix replaces
+``shard``, ``epoch`` and ``n_tokens``. An empty table gives an empty mix.
 """
 
 from __future__ import annotations
@@ -18,24 +19,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.llm.decontamination import benchmark_matches
-from quartermill.llm.language import fit_language_identifier, identify_languages
+from quartermill.llm.language import LanguageIdentifier, fit_language_identifier, identify_languages
 from quartermill.llm.minhash import Similarity, drop_near_duplicates
 from quartermill.llm.mixing import mixed_texts, plan_mix
-from quartermill.llm.repeats import remove_repeats
+from quartermill.llm.repeats import PASSAGE_BYTES, remove_repeats
+from quartermill.sources import folders
 from quartermill.sources.scratch import new_store
 
-# Fifty short words. Shorter repeats are stock phrases and navigation lines rather than copied passages.
-REPEAT_BYTES = 250
-
 PROGRESS = "step int, stage string, input string, output string, n_rows long"
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents that name theirs, and drop those that fit none of them.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, identifier: LanguageIdentifier | None = None
+) -> DataFrame:
+    """Drop the documents that fit none of the known languages.
 
-    The labels are trusted: a foreign text that is labelled as a known language is learned as part of it.
+    Without an ``identifier``, the languages are learned from the table ``language_samples`` ``(lang, text)`` if
+    the folder has one, and else from the documents that name theirs. The labels are trusted: a foreign text that
+    is labelled as a known language is learned as part of it. It is an error if there are texts but no language.
     """
-    identifier = fit_language_identifier(docs)
+    if identifier is None:
+        samples = f"{sf_dir}/language_samples.parquet"
+        identifier = fit_language_identifier(spark.read.parquet(samples) if folders.exists(spark, samples) else docs)
+    if not identifier.models.languages and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise ValueError("no text names its language, so all would be dropped; label some, or add language_samples")
     judged = identify_languages(docs.select("text", F.struct("*").alias("document")), identifier)
     return judged.where(~F.col("rejected")).select("document.*")
 
@@ -48,7 +55,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every occurrence of a long repeated string, and drop the documents of which no word is left."""
     rest = F.struct("*").dropFields("text").alias("rest")
-    cut = remove_repeats(docs.select("doc_id", "text", rest), REPEAT_BYTES)
+    cut = remove_repeats(docs.select("doc_id", "text", rest), PASSAGE_BYTES)
     text = F.col("remainder").cast("string")
     changed = {"text": text, "n_chars": F.length(text).cast("long")}
     return cut.where(text.rlike(r"\S")).select(
