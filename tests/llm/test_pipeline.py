@@ -52,6 +52,23 @@ def test_each_stage_removes_its_case_and_nothing_else(spark, tmp_path):
     assert abs(sum(len(row.text.split()) for row in mix) - 1.5 * words) <= 16
 
 
+def test_a_corpus_without_labels_needs_samples_or_an_identifier(spark, tmp_path):
+    labelled = write_tables(spark, tmp_path, [(number, prose(number, 200)) for number in range(10)])
+    raw = labelled.withColumn("lang", F.lit(None).cast("string"))
+    with pytest.raises(ValueError, match="no text names its language"):
+        corpus_pipeline.keep_known_languages(spark, raw, str(tmp_path))
+    labelled.write.parquet(f"{tmp_path}/language_samples.parquet")
+    assert corpus_pipeline.keep_known_languages(spark, raw, str(tmp_path)).count() == 10
+
+
+def test_the_mix_replaces_the_columns_that_it_adds(spark, tmp_path):
+    docs = write_tables(spark, tmp_path, [(1, prose(1, 160_000))])
+    clashing = docs.withColumns(dict.fromkeys(["shard", "epoch", "n_tokens"], F.lit("clash")))
+    mix = corpus_pipeline.mix_sources(spark, clashing, str(tmp_path))
+    assert mix.columns == [*docs.columns, "shard", "epoch", "n_tokens"]
+    assert_same(mix.groupBy("shard").agg(F.sum("n_tokens")), [(0, 240_000)])
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

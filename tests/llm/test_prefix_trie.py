@@ -74,7 +74,8 @@ def test_the_ranks_of_a_node_are_its_members(spark, crowded, unmerged_partitions
     assert [member.rank for member in members] == list(range(len(crowded)))
     for node in trie.nodes.collect():
         prefix, interval = crowded[node.conv_id][: node.depth], members[node.first_rank : node.last_rank + 1]
-        assert {member.conv_id for member in interval} == {key for key in crowded if crowded[key][: node.depth] == prefix}
+        starting_so = {conv_id for conv_id, turns in crowded.items() if turns[: node.depth] == prefix}
+        assert {member.conv_id for member in interval} == starting_so
         assert all((member.node_id == node.node_id) == (crowded[member.conv_id] == prefix) for member in interval)
 
 
