@@ -20,6 +20,10 @@ logger = logging.getLogger(__name__)
 
 def current_history(loads: DataFrame, *columns: str) -> DataFrame:
     """The key and the ``columns``, by default all, of the row that counts. Non-finite figures become null."""
+    # Choosing means sorting, so the rows of one small file are dealt out to all cores first.
+    cores = loads.sparkSession.sparkContext.defaultParallelism
+    if len(loads.inputFiles()) == 1 and loads.rdd.getNumPartitions() < cores:
+        loads = loads.repartition(cores, *HISTORY_KEY)
     cleaned = loads.withColumns({"effective_at": effective_time()} | {name: finite(F.col(name)) for name in METRICS})
     row = newest(*(columns or loads.drop(*HISTORY_KEY).columns))
     return cleaned.groupBy(*HISTORY_KEY).agg(row.alias("row")).select(*HISTORY_KEY, "row.*")
