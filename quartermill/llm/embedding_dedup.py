@@ -235,7 +235,8 @@ def near_duplicate_vectors(
 
     A vector is linked with nothing if its label is null, or if it is null, empty, zero, or holds a null
     or non-finite component. Vectors of different lengths are not linked. Rows without ``vec_id`` are left
-    out, and of rows that share one, the usable one with the smallest hash counts. Other columns are ignored.
+    out, and of rows that share one, the usable one with the smallest hash counts. Other columns are ignored,
+    and an empty table stays empty.
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie between 0 and 1")

@@ -341,7 +341,7 @@ def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) ->
 
     Every row is kept and judged by its whole ``text`` alone. A rejected text still gets the language that
     fits best, and a tie goes to the language that sorts first. A text that is null or has no letter is
-    rejected as ``und`` with score 0, and so is every text if no language was learned.
+    rejected as ``und`` with score 0, and so is every text if no language was learned. An empty table stays empty.
     """
     usual = _of_language(identifier.usual_bits, "best.lang")
     limit = usual + identifier.tolerance * F.sqrt(1 + _STEADY_LENGTH / F.col("best.length"))

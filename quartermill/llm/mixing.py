@@ -81,7 +81,7 @@ def plan_mix(
     source's ``target``, and ``taken`` tokens from ``first_token`` on, going round again at the text's end.
     It depends only on the rows and the seed. A null or empty text has size 0, and a null source is a source.
     Rows without ``doc_id`` are left out. Of rows that share one the longest counts, and ``text_hash`` tells
-    which that is. Other columns are ignored.
+    which that is. A text of any length counts whole, other columns are ignored, and an empty table gives no row.
     """
     if any(weight < 0 for weight in (weights.values() if isinstance(weights, Mapping) else weights)):
         raise ValueError("weights must not be negative")
