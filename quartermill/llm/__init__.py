@@ -1,7 +1,7 @@
 """Jobs that prepare a text corpus for training language models.
 
-Each module holds one job: an operator on DataFrames, and at its end a ready-made query that applies the
-operator to a folder of tables. Nothing else in the library depends on this package.
+Each module holds one job: an operator on DataFrames, and at its end a ready-made query or report that
+applies it. Nothing else in the library depends on this package.
 
 A summary that is joined back to its rows is rebalanced first. Adaptive execution can then split a hot key of
 the join, which it cannot do when one side comes straight from an aggregation.

@@ -160,7 +160,8 @@ def count_tokens(
     with ``overlap`` characters in common at first. Neither number changes a count.
 
     Every row is kept and counted by its text alone, so repeated rows and nulls in other columns make no
-    difference. A null or empty text has no tokens. An existing ``n_tokens`` column is replaced.
+    difference. A null or empty text has no tokens. An existing ``n_tokens`` column is replaced, and an empty
+    table stays empty.
     """
     if chunk_size < 1 or overlap < 1:
         raise ValueError("chunk_size and overlap must be positive")
