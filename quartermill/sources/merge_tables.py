@@ -104,9 +104,13 @@ class MergeTable:
     def compact_if_due(self) -> None:
         """Compact once the added rows make reading noticeably dearer than the base alone."""
         generation = self._generation()
-        added_bytes, added_files = folders.extent(self.spark, self._added_path(generation))
-        too_many_files = added_files > MAX_ADDED_FILES * _buckets(generation)
-        if too_many_files or added_bytes > MAX_ADDED_SHARE * self._base_bytes(generation):
+        _, n_files = folders.extent(self.spark, self._added_path(generation))
+        if not _buckets(generation) or n_files > MAX_ADDED_FILES * _buckets(generation):
+            self.compact()
+            return
+        # Counting reads only the files' footers. Their sizes would mislead, as a merge may compress far better.
+        n_base = self.spark.read.schema(self.schema).parquet(self._base_path(generation)).count()
+        if self.added().count() > MAX_ADDED_SHARE * n_base:
             self.compact()
 
     def compact(self) -> None:
@@ -119,7 +123,7 @@ class MergeTable:
         added = folders.extent(self.spark, self._added_path(old))
         if added == (0, 0):
             return
-        n_bytes = added[0] + self._base_bytes(old)
+        n_bytes = added[0] + (folders.extent(self.spark, self._base_path(old))[0] if _buckets(old) else 0)
         for_cores = min(n_bytes // SMALLEST_BUCKET_BYTES + 1, self.spark.sparkContext.defaultParallelism)
         allowed = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
         # Spark does not take a shuffle into one partition as matching one bucket.
@@ -173,6 +177,3 @@ class MergeTable:
     def _base_path(self, generation: str) -> str:
         """In full, because the catalog would look for a relative path in the warehouse."""
         return folders.full_name(self.spark, f"{self.path}/{generation}/base")
-
-    def _base_bytes(self, generation: str | None) -> int:
-        return folders.extent(self.spark, self._base_path(generation))[0] if _buckets(generation) else 0
