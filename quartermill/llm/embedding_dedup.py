@@ -1,115 +1,183 @@
 """Near-duplicate vectors, found with a forest of random-projection trees whose splits overlap.
 
 1. Each tree splits its nodes along a random direction per level, until they are small. The vectors in a
-   thin slab at the cut *spill* into both halves, so that few close pairs are torn apart. The trees are
-   grown by Spark over all vectors, a level at a time, on rows that hold only the projections.
-   Deep trees and crowded cuts lose more pairs, so a label gets trees until it is unlikely that all miss one.
-2. Vectors are compared within each leaf by their exact cosine. A pair counts only in the first leaf that
-   it shares, so tasks hand back link counts and a spanning forest, and never the pairs themselves.
-3. A crowd of near copies cannot be split. Those within half the threshold's angle of a common centre are
+   thin slab at the cut *spill* into both halves, so that few close pairs are torn apart. Deep trees and
+   crowded cuts lose more pairs, so trees are added until it is unlikely that all miss one.
+2. The forest has two storeys. Spark grows the upper one, on rows that hold only projections, until its nodes
+   fit a task. These are the *cells*. Tasks grow the many lower trees of a cell in memory, so a vector is
+   shuffled once per cell and not once per leaf.
+3. Vectors are compared within each leaf by their exact cosine. A pair counts only in the first cell and leaf
+   that it shares, so tasks hand back link counts and a spanning forest, and never the pairs themselves.
+4. A crowd of near copies cannot be split. Those within half the threshold's angle of a common centre are
    all linked with each other, by the triangle inequality. Such a *clique* is counted without comparisons,
-   and the rest of an oversized leaf is compared in tiles.
+   and the rest of an oversized cell or leaf is compared in tiles.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
-from functools import reduce
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quartermill.llm.linking import TILE, connected_components, smallest_reachable, tiles_across_classes
-from quartermill.sources.scratch import ensure_checkpoint_dir, new_store
+from quartermill.operators.pruning import Wanted
+from quartermill.sources.scratch import new_store
 
-# Nodes still large at this depth become leaves, and are compared in tiles.
+# Nodes still large at this depth are split no further, and are compared in tiles.
 _MAX_DEPTH = 40
 _SLAB_LIMIT = 127
-_LEAVES_AT_ONCE = 4096
-
-
-def _tear_probability(spill: float) -> Column:
-    """The chance that the ``cut`` of a node with this ``histogram`` of slabs parts a pair at the threshold.
-
-    Along a random direction, the gap of such a pair is normal with a deviation of ``1 / spill`` slabs. That gives
-    the chance that the partner of a vector, so many slabs from the cut, lies beyond it. Partners lean towards
-    where the vectors are dense, so every slab counts as at least as full as the one that spills.
-    """
-    beyond = [math.erfc(slabs * spill / math.sqrt(2)) / 2 for slabs in range(1, 2 * _SLAB_LIMIT + 2)]
-    chances = [0.0, *((near + far) / 2 for near, far in itertools.pairwise(beyond))]
-    crossing, cut = F.lit(np.array(chances)), F.col("cut").cast("int")
-    spilled = F.col("spilled")
+_GROUPS_AT_ONCE = 4096
+# What a vector weighs in a task besides its components: its projections and its places in leaves.
+_VECTOR_OVERHEAD = 512
+
+
+@dataclass(frozen=True)
+class SpillForest:
+    """How trees are grown. ``miss_probability`` is what one storey may lose of the pairs at the threshold."""
+
+    threshold: float
+    leaf_size: int
+    spill: float
+    miss_probability: float
+    seed: int
+
+    @property
+    def clique_cosine(self) -> float:
+        """Any two vectors with this cosine to a common centre reach the threshold."""
+        return math.sqrt((1 + self.threshold) / 2) + 1e-9
+
+    @cached_property
+    def crossing(self) -> np.ndarray:
+        """The chance that the partner of a vector, so many slabs from a cut, lies beyond it.
+
+        Along a random direction, the gap of a pair at the threshold is normal with a deviation of ``1 / spill`` slabs.
+        """
+        beyond = [math.erfc(slabs * self.spill / math.sqrt(2)) / 2 for slabs in range(1, 2 * _SLAB_LIMIT + 2)]
+        return np.array([0.0, *((near + far) / 2 for near, far in itertools.pairwise(beyond))])
+
+    def slabs(self, units: np.ndarray, trees: int, storey: int, draw: int) -> np.ndarray:
+        """For each vector, tree and level, the slab along that level's direction in which the vector lies."""
+        shape = units.shape[1], trees * _MAX_DEPTH
+        directions = np.random.default_rng([self.seed, storey, draw]).standard_normal(shape)
+        projected = units @ (directions / (self.spill * math.sqrt(2 - 2 * self.threshold)))
+        return np.floor(projected, out=projected).clip(-_SLAB_LIMIT, _SLAB_LIMIT, out=projected).astype(np.int8)
+
+    def best_cut(self, slabs: np.ndarray) -> tuple[int, float] | None:
+        """The slab whose spilling leaves the fewest pairs to compare, and the chance that it parts a pair.
+
+        That slab is near the median, but beside a crowd of near copies rather than through it. Partners lean
+        towards where the vectors are dense, so every slab counts as at least as full as the one that spills.
+        A partner is as likely to lie on the side away from the cut, so no more than half can cross.
+        """
+        counts = np.bincount(slabs.astype(np.int64) + _SLAB_LIMIT)
+        left = np.cumsum(counts)
+        right = len(slabs) - left + counts
+        pairs = left**2 + right**2
+        helping = np.flatnonzero((pairs < len(slabs) ** 2) & (np.minimum(left, right) - counts > self.leaf_size / 8))
+        if not len(helping):
+            return None
+        cut = helping[pairs[helping].argmin()]
+        surplus = np.maximum(counts - counts[cut], 0) @ self.crossing[np.abs(np.arange(len(counts)) - cut)]
+        return cut - _SLAB_LIMIT, min((counts[cut] * 2 * self.crossing.sum() + surplus) / len(slabs), 0.5)
+
+    def leaves(self, units: np.ndarray) -> Iterator[np.ndarray]:
+        """The leaves of as many lower trees as a cell needs. They are independent, so their misses multiply."""
+        missed, trees = 1.0, itertools.count()
+        while missed > self.miss_probability:
+            slabs = self.slabs(units, 1, storey=0, draw=next(trees))
+            growing, riskiest = [(np.arange(len(units), dtype=np.int32), 0, 1.0)], 1.0
+            while growing:
+                members, depth, intact = growing.pop()
+                may_split = len(members) > self.leaf_size and depth < _MAX_DEPTH
+                if may_split and (found := self.best_cut(own := slabs[members, depth])):
+                    cut, torn = found
+                    growing += [(members[side], depth + 1, intact * (1 - torn)) for side in (own <= cut, own >= cut)]
+                else:
+                    riskiest = min(riskiest, intact)
+                    yield members
+            missed *= 1 - riskiest
+
+
+def _units(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length of vectors, their row numbers and their directions in double precision."""
+    dimensions = vectors.value_lengths().to_numpy()
+    for dimension in np.unique(dimensions).tolist():
+        rows = np.flatnonzero(dimensions == dimension)
+        units = vectors.take(rows).flatten().to_numpy().reshape(-1, dimension).astype(np.float64)
+        # They are scaled first, so that no square overflows.
+        units /= np.abs(units).max(1, keepdims=True)
+        units /= np.linalg.norm(units, axis=1, keepdims=True)
+        yield rows, units
+
+
+def _best_cuts(growing: DataFrame, forest: SpillForest, may_split: Column) -> DataFrame:
+    """``SpillForest.best_cut`` for nodes that fit no task. One that is not split has a null ``cut``."""
+    node = ["group", "scope", "tree", "intact", "weight"]
+    in_node, n, total = Window.partitionBy("group"), F.col("count"), F.col("n_rows")
+    left, right = F.col("left"), total - F.col("left") + n
+    pairs = F.pow(left, 2) + F.pow(right, 2)
+    helps = may_split & (pairs < F.pow(total, 2)) & (F.least(left, right) - n > forest.leaf_size / 8)
+    choice = F.when(helps, F.struct(pairs, "slab", "count"))
+
+    crossing, cut, spilled = F.lit(forest.crossing), F.col("best.slab").cast("int"), F.col("best.count")
     surplus = F.aggregate(
         "histogram",
         F.lit(0.0),
-        lambda total, bar: total + F.greatest(bar["count"] - spilled, F.lit(0)) * crossing[F.abs(bar["slab"] - cut)],
+        lambda so_far, bar: so_far + F.greatest(bar["count"] - spilled, F.lit(0)) * crossing[F.abs(bar["slab"] - cut)],
+    )
+    torn = F.least((spilled * 2 * float(forest.crossing.sum()) + surplus) / total, F.lit(0.5))
+    return (
+        growing.groupBy(*node, "slab")
+        .count()
+        .withColumns({"n_rows": F.sum(n).over(in_node), "left": F.sum(n).over(in_node.orderBy("slab"))})
+        .groupBy(*node, "n_rows")
+        .agg(F.min(choice).alias("best"), F.sort_array(F.collect_list(F.struct("slab", n))).alias("histogram"))
+        .select(*node, "n_rows", cut.alias("cut"), torn.alias("torn"))
     )
-    # A partner is as likely to lie on the side away from the cut, so no more than half can cross.
-    return F.least((spilled * 2 * sum(chances) + surplus) / F.col("leaf_rows"), F.lit(0.5))
 
 
-def _grow_trees(
-    vectors: DataFrame, work: str, trees: int, leaf_size: int, threshold: float, spill: float, seed: list[int]
+def _grow_upper_trees(
+    vectors: DataFrame, forest: SpillForest, trees: int, draw: int, cell_bytes: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The leaves ``(node, group, leaf_rows)``, where ``group`` names the leaf, and ``(scope, tree, intact)``.
+    """The cells ``(node, group, weight, is_oversized)``, where ``group`` names the cell, and ``(scope, tree, intact)``.
 
     ``intact`` is the chance that a pair at the threshold stays together on the riskiest path through the tree.
     """
-    slab_width = spill * math.sqrt(2 - 2 * threshold)
 
     @F.arrow_udf("array<array<tinyint>>")
     def slabs_of(batch: pa.Array) -> pa.Array:
-        """For each tree and level, the slab along that level's direction in which the vector lies."""
-        dimensions = batch.value_lengths().to_numpy()
         slabs = np.empty((len(batch), trees * _MAX_DEPTH), np.int8)
-        for dimension in np.unique(dimensions).tolist():
-            rows = np.flatnonzero(dimensions == dimension)
-            directions = np.random.default_rng(seed).standard_normal((dimension, trees * _MAX_DEPTH))
-            projected = _unit(batch.take(rows).flatten().to_numpy().reshape(-1, dimension)) @ directions
-            slabs[rows] = np.clip(np.floor(projected / slab_width), -_SLAB_LIMIT, _SLAB_LIMIT)
+        for rows, units in _units(batch):
+            slabs[rows] = forest.slabs(units, trees, storey=1, draw=draw)
         levels = pa.FixedSizeListArray.from_arrays(slabs.ravel(), _MAX_DEPTH)
         return pa.FixedSizeListArray.from_arrays(levels, trees).cast(pa.list_(pa.list_(pa.int8())))
 
     spark = vectors.sparkSession
-    growing = vectors.select("node", "scope", F.posexplode_outer(slabs_of("vector")).alias("tree", "slabs"))
-    growing = growing.withColumns({"group": F.xxhash64("scope", "tree", F.lit(seed)), "intact": F.lit(1.0)})
-    torn = _tear_probability(spill)
-    leaves, all_cuts = None, []
+    work = new_store(spark)
+    growing = vectors.select("node", "scope", "weight", F.posexplode_outer(slabs_of("vector")).alias("tree", "slabs"))
+    growing = growing.withColumns({"group": F.xxhash64("scope", "tree", F.lit(draw)), "intact": F.lit(1.0)})
+    is_oversized = F.col("n_rows") * F.col("weight") > cell_bytes
+    cells, all_cuts = [], []
     for depth in range(_MAX_DEPTH):
         growing.write.parquet(f"{work}/level-{depth}")
         growing = spark.read.parquet(f"{work}/level-{depth}").withColumn("slab", F.col("slabs")[0])
-
-        # The slab that spills is the one that leaves the fewest pairs to compare. That is near the median,
-        # but beside a crowd of near copies rather than through it.
-        in_node, n, total = Window.partitionBy("group"), F.col("count"), F.col("leaf_rows")
-        left, right = F.col("left"), total - F.col("left") + n
-        pairs = F.pow(left, 2) + F.pow(right, 2)
-        helps = (total > leaf_size) & (pairs < F.pow(total, 2)) & (F.least(left, right) - n > leaf_size / 8)
-        choice = F.when(helps & F.lit(depth < _MAX_DEPTH - 1), F.struct(pairs, "slab", "count"))
-        (
-            growing.groupBy("group", "scope", "tree", "intact", "slab")
-            .count()
-            .withColumns({"leaf_rows": F.sum(n).over(in_node), "left": F.sum(n).over(in_node.orderBy("slab"))})
-            .groupBy("group", "scope", "tree", "intact", "leaf_rows")
-            .agg(F.min(choice).alias("best"), F.sort_array(F.collect_list(F.struct("slab", n))).alias("histogram"))
-            .withColumns({"cut": F.col("best.slab"), "spilled": F.col("best.count")})
-            .select("group", "scope", "tree", "intact", "leaf_rows", "cut", torn.alias("torn"))
-            .write.parquet(f"{work}/cuts-{depth}")
-        )
+        _best_cuts(growing, forest, is_oversized & F.lit(depth < _MAX_DEPTH - 1)).write.parquet(f"{work}/cuts-{depth}")
         cuts = spark.read.parquet(f"{work}/cuts-{depth}")
         all_cuts.append(cuts)
         splits = cuts.where(F.col("cut").isNotNull()).select("group", "cut", "torn")
-        unsplit = cuts.where(F.col("cut").isNull()).select("group", "leaf_rows")
+        unsplit = cuts.where(F.col("cut").isNull()).select("group", is_oversized.alias("is_oversized"))
 
-        finished = growing.join(unsplit, "group").select("node", "group", "leaf_rows")
-        leaves = finished if leaves is None else leaves.union(finished)
+        cells.append(growing.join(unsplit, "group").select("node", "group", "weight", "is_oversized"))
         if splits.isEmpty():
             break
-        side = F.signum(F.col("slab").cast("int") - F.col("cut")).cast("int")
+        side = F.signum(F.col("slab") - F.col("cut")).cast("int")
         sides = F.when(side == 0, F.lit([-1, 1])).otherwise(F.array(side))
         growing = (
             growing.join(splits, "group")
@@ -117,61 +185,59 @@ def _grow_trees(
             .select(
                 "node",
                 "scope",
+                "weight",
                 "tree",
                 F.slice("slabs", 2, _MAX_DEPTH).alias("slabs"),
                 F.xxhash64("group", "side").alias("group"),
                 (F.col("intact") * (1 - F.col("torn"))).alias("intact"),
             )
         )
-    leaves.write.parquet(f"{work}/leaves")
+    reduce(DataFrame.union, cells).write.parquet(f"{work}/cells")
     riskiest = reduce(DataFrame.union, all_cuts).groupBy("scope", "tree").agg(F.min("intact").alias("intact"))
-    return spark.read.parquet(f"{work}/leaves"), riskiest.checkpoint()
+    return spark.read.parquet(f"{work}/cells"), riskiest.checkpoint()
 
 
-def _grow_forest(
-    vectors: DataFrame, trees: int, leaf_size: int, threshold: float, spill: float, miss_probability: float, seed: int
-) -> DataFrame:
-    """The leaves of as many trees as each scope needs. Trees are independent, so their chances to miss multiply."""
-    work = new_store(vectors.sparkSession)
-    leaves, risks, pending = [], [], vectors
-    for step in itertools.count():
-        grown, riskiest = _grow_trees(pending, f"{work}/{step}", trees, leaf_size, threshold, spill, [seed, step])
-        leaves.append(grown)
+def _cells(vectors: DataFrame, forest: SpillForest, trees: int, cell_bytes: int) -> DataFrame:
+    """The cells of as many upper trees as each scope needs, beginning with ``trees``."""
+    cells, risks, pending = [], [], vectors
+    for draw in itertools.count():
+        grown, riskiest = _grow_upper_trees(pending, forest, trees, draw, cell_bytes)
+        cells.append(grown)
         risks.append(riskiest)
         lacking = (
             reduce(DataFrame.union, risks)
             .groupBy("scope")
-            .agg(F.product(1 - F.col("intact")).alias("missed"))
-            .where(F.col("missed") > miss_probability)
+            .agg(F.product(1 - F.col("intact")).alias("missed"), F.count("*").alias("trees"))
+            .where(F.col("missed") > forest.miss_probability)
         )
-        if lacking.isEmpty():
-            return reduce(DataFrame.union, leaves)
-        pending = vectors.join(lacking.hint("rebalance"), "scope", "left_semi").repartition("node")
-
+        # Each upper tree costs a shuffle of the vectors, so only as many are added as all these scopes lack.
+        shortfall = F.least(F.try_divide(F.lit(math.log(forest.miss_probability)), F.log("missed")) - 1, F.lit(1.0))
+        trees = lacking.agg(F.min(F.floor(shortfall * F.col("trees")) + 1)).first()[0]
+        if trees is None:
+            return reduce(DataFrame.union, cells)
+        pending = Wanted(lacking.select("scope"), ["scope"]).join(vectors, "left_semi")
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    """Rows of length 1 in double precision. They are scaled first, so that no square overflows."""
-    vectors = vectors.astype(np.float64)
-    vectors /= np.abs(vectors).max(1, keepdims=True)
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
-
-def _cliques(vectors: DataFrame, oversized: DataFrame, threshold: float) -> DataFrame:
-    """``(node, n_links, root)`` within the cliques around a random member of each oversized leaf."""
-    half_angle_cosine = math.sqrt((1 + threshold) / 2) + 1e-9
+def _cliques(vectors: DataFrame, oversized: DataFrame, forest: SpillForest) -> DataFrame:
+    """``(node, n_links, root)`` within the cliques around a random member of each oversized cell."""
 
     @F.arrow_udf("boolean")
-    def is_close(own: pa.Array, centre: pa.Array) -> pa.Array:
-        pairs = (_unit(np.array([first.values, second.values])) for first, second in zip(own, centre))
-        return pa.array([bool(first @ second >= half_angle_cosine) for first, second in pairs], pa.bool_())
-
+    def is_close(own: pa.Array, centres: pa.Array) -> pa.Array:
+        cosines = np.empty(len(own))
+        for (rows, first), (_, second) in zip(_units(own), _units(centres)):
+            cosines[rows] = np.einsum("ij,ij->i", first, second)
+        return pa.array(cosines >= forest.clique_cosine)
+
+    # A crowd has one centre. Its vector goes to every salt, so the members stay spread over all tasks.
+    salts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     centres = oversized.groupBy("group").agg(F.min_by("node", F.xxhash64("node")).alias("centre")).hint("rebalance")
+    salt = F.pmod(F.hash("node", "centre"), F.lit(salts)).alias("salt")
+    candidates = Wanted(oversized.join(centres, "group").select("node", "centre", salt).distinct(), ["node"])
+    vectors = vectors.select("node", "vector")
+    salted_centres = Wanted(candidates.rows.select("centre", "salt").distinct(), ["centre"])
     members = (
-        oversized.join(centres, "group")
-        .select("node", "centre")
-        .distinct()
-        .join(vectors, "node")
-        .join(vectors.select(F.col("node").alias("centre"), F.col("vector").alias("centre_vector")), "centre")
+        candidates.join(vectors)
+        .join(salted_centres.join(vectors.toDF("centre", "centre_vector")), ["centre", "salt"])
         .where(is_close("vector", "centre_vector"))
         .groupBy("node")
         .agg(F.min_by("centre", F.xxhash64("centre")).alias("centre"))
@@ -181,47 +247,139 @@ def _cliques(vectors: DataFrame, oversized: DataFrame, threshold: float) -> Data
     return members.join(sizes.hint("rebalance"), "centre").drop("centre")
 
 
-def _compare_tiles(tiles: DataFrame, threshold: float) -> DataFrame:
+def _split_large_scopes(
+    vectors: DataFrame, forest: SpillForest, trees: int, cell_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """The tiles of scopes that fit no task, and the links within their cliques. Most tiles are a whole cell."""
+    spark = vectors.sparkSession
+    cells = _cells(vectors, forest, trees, cell_bytes)
+    cliques = _cliques(vectors, cells.where(F.col("is_oversized")), forest)
+    members = cells.join(cliques, "node", "left").select(
+        "group",
+        "node",
+        "weight",
+        "root",
+        F.coalesce("root", "node").alias("known_class"),
+        F.collect_list("group").over(Window.partitionBy("node")).alias("cells"),
+    )
+    own_clique = F.when(F.col("root").isNotNull(), F.xxhash64(F.lit("clique"), "root"))
+    own_block = F.when(F.col("low_block") != F.col("high_block"), F.xxhash64(F.lit("block"), "block"))
+    met = F.concat(F.filter("cells", lambda cell: cell < F.col("group")), F.array(own_clique, own_block))
+    stored = f"{new_store(spark)}/places"
+    places = tiles_across_classes(members.checkpoint(), cell_bytes)
+    places.select(*TILE, "node", F.array_compact(met).alias("met")).write.parquet(stored)
+    return vectors.select("node", "vector").join(spark.read.parquet(stored), "node"), cliques
+
+
+def _have_met(first: pa.ListArray, second: pa.ListArray, before: int) -> np.ndarray:
+    """For each pair of two lists of vectors, whether their groups have one in common with a number ``before``."""
+    sides = [(side.value_parent_indices().to_numpy(), side.flatten().to_numpy(), len(side)) for side in (first, second)]
+    shared = np.intersect1d(sides[0][1], sides[1][1])
+    shared, have_met = shared[shared < before], np.zeros((len(first), len(second)), bool)
+    for start in range(0, len(shared), _GROUPS_AT_ONCE):
+        part, lies_in = shared[start : start + _GROUPS_AT_ONCE], []
+        for owners, groups, count in sides:
+            in_part = np.isin(groups, part)
+            lies_in.append(np.zeros((count, len(part)), np.float32))
+            lies_in[-1][owners[in_part], np.searchsorted(part, groups[in_part])] = 1
+        have_met |= lies_in[0] @ lies_in[1].T > 0
+    return have_met
+
+
+def _blocks_to_compare(
+    members: np.ndarray, groups: pa.ListArray, leaf: int, size: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of blocks that cover a leaf. The largest part of it that has met before is not paired with itself."""
+    has_met = np.zeros(len(members), bool)
+    if len(members) > size:
+        own = groups.take(members)
+        numbers = own.flatten().to_numpy()
+        earlier, counts = np.unique(numbers[numbers < leaf], return_counts=True)
+        if len(earlier):
+            has_met[own.value_parent_indices().to_numpy()[numbers == earlier[counts.argmax()]]] = True
+    members = np.append(members[~has_met], members[has_met])
+    for low in range(0, np.count_nonzero(~has_met), size):
+        for high in range(low, len(members), size):
+            yield members[low : low + size], members[high : high + size]
+
+
+def link_cell(units: np.ndarray, met: pa.ListArray, forest: SpillForest) -> tuple[np.ndarray, np.ndarray]:
+    """For each vector of a cell, its number of links there and the first vector that they lead to.
+
+    Two vectors whose lists in ``met`` have a value in common are left to another task.
+    """
+    n_links, roots = np.zeros(len(units), np.int64), np.arange(len(units))
+    leaves, cliques = list(forest.leaves(units)), []
+    is_free = met.value_lengths().to_numpy() == 0
+    for members in leaves:
+        if len(free := members[is_free[members]]) > forest.leaf_size:
+            crowd = units[free]
+            clique = free[crowd @ crowd[(crowd @ crowd.sum(0)).argmax()] >= forest.clique_cosine]
+            n_links[clique], roots[clique], is_free[clique] = len(clique) - 1, clique[:1], False
+            cliques.append(clique)
+
+    # A pair belongs to the first group that it shares: those of other tasks, then the cliques, then the leaves.
+    own = cliques + leaves
+    elsewhere = -1 - met.flatten().dictionary_encode().indices.to_numpy()
+    numbers = np.append(elsewhere, np.repeat(np.arange(len(own), dtype=np.int32), [len(group) for group in own]))
+    owners = np.concatenate([met.value_parent_indices().to_numpy(), *own], dtype=np.int32)
+    offsets = np.append(0, np.cumsum(np.bincount(owners)))
+    groups = pa.ListArray.from_arrays(offsets, numbers[np.argsort(owners, kind="stable")])
+
+    for leaf, members in enumerate(leaves, len(cliques)):
+        for first, second in _blocks_to_compare(members, groups, leaf, forest.leaf_size):
+            linked = units[first] @ units[second].T >= forest.threshold
+            if first[0] == second[0]:
+                linked &= first[:, None] < second
+            rows, columns = linked.any(1), linked.any(0)
+            if not rows.any():
+                continue
+            first, second = first[rows], second[columns]
+            linked = linked[rows][:, columns] & ~_have_met(groups.take(first), groups.take(second), leaf)
+            n_links[first] += linked.sum(1)
+            n_links[second] += linked.sum(0)
+            one, other = np.nonzero(linked & (roots[first][:, None] != roots[second]))
+            if len(one):
+                roots = smallest_reachable(len(units), roots[first[one]], roots[second[other]])[roots]
+    return n_links, roots
+
+
+def _link_tiles(tiles: DataFrame, forest: SpillForest) -> DataFrame:
     """``(node, n_links, root)``: the links that each tile is the first to see, and a node that they reach."""
 
-    def compare(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        _, low_block, high_block = key
-        nodes, blocks, classes = (tile[name].to_numpy() for name in ("node", "block", "known_class"))
-        units = _unit(pc.list_flatten(tile["vector"]).to_numpy().reshape(len(nodes), -1))
-        first, second = np.nonzero(units @ units.T >= threshold)
-        is_due = (nodes[first] < nodes[second]) & (classes[first] != classes[second])
-        if low_block != high_block:
-            is_due &= blocks[first] != blocks[second]
-        linked, numbered = np.unique([first[is_due], second[is_due]], return_inverse=True)
-        first, second = numbered.reshape(2, -1)
-
-        # Two vectors have met before if their rows in the table of earlier leaves overlap.
-        earlier = tile["earlier_leaves"].take(linked).combine_chunks()
-        leaves, columns = np.unique(earlier.flatten().to_numpy(), return_inverse=True)
-        owners, is_new = earlier.value_parent_indices().to_numpy(), np.ones(len(first), bool)
-        for start in range(0, len(leaves), _LEAVES_AT_ONCE):
-            in_part = (columns >= start) & (columns < start + _LEAVES_AT_ONCE)
-            lies_in = np.zeros((len(linked), min(len(leaves) - start, _LEAVES_AT_ONCE)), np.float32)
-            lies_in[owners[in_part], columns[in_part] - start] = 1
-            is_new &= (lies_in @ lies_in.T)[first, second] == 0
-        first, second = first[is_new], second[is_new]
-
-        n_links = np.bincount(np.append(first, second), minlength=len(linked))
-        roots = linked[smallest_reachable(len(linked), first, second)]
-        found = pa.table({"node": nodes[linked], "n_links": n_links, "root": nodes[roots]})
-        return found.filter(pa.array(n_links > 0))
-
-    return tiles.groupBy(*TILE).applyInArrow(compare, "node long, n_links long, root long")
+    def link(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("node")
+        nodes, (_, units) = tile["node"].to_numpy(), next(_units(tile["vector"].combine_chunks()))
+        n_links, roots = link_cell(units, tile["met"].combine_chunks(), forest)
+        return pa.table({"node": nodes, "n_links": n_links, "root": nodes[roots]}).filter(pa.array(n_links > 0))
+
+    # Comparing takes far longer than reading, so the tasks are not merged by their bytes.
+    tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return tiles.repartition(tasks, *TILE).groupBy(*TILE).applyInArrow(link, "node long, n_links long, root long")
+
+
+def _usable_vectors(rows: DataFrame) -> DataFrame:
+    """One row ``(node, scope, weight, vector)`` per id. Only vectors of one ``scope`` can be linked."""
+    is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
+    usable = rows.where(F.col("label").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0))
+    repeated = Wanted(rows.groupBy("node").count().where(F.col("count") > 1).select("node"), ["node"])
+    if repeated.at_most:
+        chosen = F.min_by(F.struct("label", "vector"), F.xxhash64("label", "vector")).alias("chosen")
+        one_each = repeated.join(usable, "left_semi").groupBy("node").agg(chosen).select("node", "chosen.*")
+        usable = repeated.join(usable, "left_anti").unionByName(one_each.checkpoint())
+    scope, weight = F.xxhash64("label", F.size("vector")), 8 * F.size("vector") + _VECTOR_OVERHEAD
+    return usable.select("node", scope.alias("scope"), weight.alias("weight"), "vector")
 
 
 def near_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float = 0.93,
-    trees: int = 10,
+    trees: int = 2,
     leaf_size: int = 1024,
     spill: float = 0.6,
     seed: int = 0,
     miss_probability: float = 0.01,
+    cell_bytes: int = 1 << 26,
 ) -> DataFrame:
     """Group the rows ``(vec_id, label, embedding)`` of one label whose cosine reaches ``threshold``.
 
@@ -229,47 +387,41 @@ def near_duplicate_vectors(
     ``component_id`` (the smallest id that links lead to) and ``kept`` (it is that one). No link is false.
     ``spill`` is the width of the overlap, as a share of the distance of a pair at the threshold.
 
-    Each label gets ``trees`` trees at a time, until the chance that all of them miss a pair at the threshold is
-    ``miss_probability`` at most. That chance is an estimate from the cuts that were made, so a large or tightly
-    clustered label gets more trees and takes longer. Closer pairs are missed less often.
+    A label of over ``cell_bytes`` is split into cells of that size by ``trees`` upper trees at least, and a
+    task holds about two cells at most. Each storey gets more trees until the chance that the forest misses a
+    pair at the threshold is ``miss_probability`` at most. That chance is an estimate from the cuts that were made,
+    so a large or tightly clustered label gets more trees and takes longer. Closer pairs are missed less often.
 
     A vector is linked with nothing if its label is null, or if it is null, empty, zero, or holds a null
     or non-finite component. Vectors of different lengths are not linked. Rows without ``vec_id`` are left
     out, and of rows that share one, the usable one with the smallest hash counts. Other columns are ignored,
-    and an empty table stays empty.
+    and an empty table stays empty. The table is read several times and not copied, so store a costly one first.
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie between 0 and 1")
-    if trees < 1 or not 0 < miss_probability < 1:
-        raise ValueError("trees must be positive, and miss_probability lie between 0 and 1")
-    ensure_checkpoint_dir(embeddings.sparkSession)
+    if min(trees, leaf_size, cell_bytes) < 1 or not 0 < miss_probability < 1:
+        raise ValueError("trees and sizes must be positive, and miss_probability lie between 0 and 1")
+    forest = SpillForest(threshold, leaf_size, spill, miss_probability / 2, seed)
     rows = embeddings.where(F.col("vec_id").isNotNull()).select(
         F.col("vec_id").cast("long").alias("node"), "label", F.col("embedding").alias("vector")
     )
-    is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
-    is_usable = F.col("label").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0)
-    scope = F.struct("label", F.size("vector").alias("dimensions")).alias("scope")
-    vectors = (
-        rows.where(is_usable)
-        .groupBy("node")
-        .agg(F.min_by(F.struct(scope, "vector"), F.xxhash64("label", "vector")).alias("chosen"))
-        .select("node", "chosen.*")
-        .checkpoint()
-    )
-
-    leaves = _grow_forest(vectors, trees, leaf_size, threshold, spill, miss_probability, seed)
-    cliques = _cliques(vectors, leaves.where(F.col("leaf_rows") > leaf_size), threshold)
-    members = leaves.join(cliques, "node", "left").select(
-        "group", "node", F.coalesce("root", "node").alias("known_class"), F.lit(1).alias("weight")
-    )
-    indexed = vectors.join(leaves.groupBy("node").agg(F.collect_list("group").alias("leaves")), "node")
-    earlier_leaves = F.filter("leaves", lambda leaf: leaf < F.col("group")).alias("earlier_leaves")
-    tiles = (
-        tiles_across_classes(members.checkpoint(), leaf_size)
-        .join(indexed, "node")
-        .select(*TILE, "block", "node", "known_class", "vector", earlier_leaves)
+    vectors = _usable_vectors(rows)
+    sizes = vectors.groupBy("scope").agg(F.sum("weight").alias("weight"))
+    large = Wanted(sizes.where(F.col("weight") > cell_bytes).select("scope"), ["scope"])
+
+    # A scope that fits a task is its own cell.
+    tiles = large.join(vectors, "left_anti").select(
+        F.col("scope").alias("group"),
+        *(F.lit(0).alias(block) for block in ("low_block", "high_block")),
+        "node",
+        "vector",
+        F.array().cast("array<long>").alias("met"),
     )
-    links = _compare_tiles(tiles, threshold).unionByName(cliques).checkpoint()
+    if large.at_most:
+        split, cliques = _split_large_scopes(large.join(vectors, "left_semi"), forest, trees, cell_bytes)
+        links = _link_tiles(tiles.unionByName(split), forest).unionByName(cliques).checkpoint()
+    else:
+        links = _link_tiles(tiles, forest).checkpoint()
 
     component_id = F.coalesce("root", "node")
     return (

@@ -7,17 +7,20 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from quartermill.llm import minhash
-from quartermill.llm.embedding_dedup import near_duplicate_embeddings, near_duplicate_vectors
+from quartermill.llm.embedding_dedup import SpillForest, link_cell, near_duplicate_embeddings, near_duplicate_vectors
 from quartermill.llm.linking import LINKS, TILE, connected_components, tiles_across_classes
 from quartermill.llm.minhash import Similarity, drop_near_duplicates, near_duplicate_documents, near_duplicate_groups
 from tests.llm.corpus import DOCUMENTS, components, numbered, prose
 from tests.support import assert_same, frame, landed_rows
 
 EMBEDDINGS = "vec_id long, embedding array<double>, label int"
+# With the first size a label is one cell, and with the second Spark has to split it.
+in_one_cell_and_in_many = pytest.mark.parametrize("cell_bytes", [1 << 26, 400_000])
 
 
 def groups_of_all_pairs(texts, percent):
@@ -134,19 +137,21 @@ def test_vector_groups_equal_all_pairs(spark, sample_tables):
     assert_same(near_duplicate_embeddings(spark, sample_tables), expected)
 
 
-def test_deep_trees_recall_pairs_just_above_the_threshold(spark):
+@in_one_cell_and_in_many
+def test_deep_trees_recall_pairs_just_above_the_threshold(spark, cell_bytes):
     draw = np.random.default_rng(0)
     first, aside = draw.standard_normal((2, 600, 64))
     first /= np.linalg.norm(first, axis=1, keepdims=True)
     aside -= first * (first * aside).sum(1, keepdims=True)
     second = 0.931 * first + math.sqrt(1 - 0.931**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
     rows = [(number, vector, 0) for number, vector in enumerate(np.vstack([first, second]).tolist())]
-    found = near_duplicate_vectors(frame(spark, rows, EMBEDDINGS), leaf_size=64).collect()
+    found = near_duplicate_vectors(frame(spark, rows, EMBEDDINGS), leaf_size=64, cell_bytes=cell_bytes).collect()
     assert all(row.n_links <= 1 and row.component_id in (row.vec_id, row.vec_id - 600) for row in found)
     assert sum(row.n_links for row in found) >= 0.99 * len(rows)
 
 
-def test_a_clustered_label_gets_the_trees_that_its_recall_needs(spark):
+@in_one_cell_and_in_many
+def test_a_clustered_label_gets_the_trees_that_its_recall_needs(spark, cell_bytes):
     # One shared component gives all vectors a cosine of about 0.85, and each has a partner at 0.931.
     draw = np.random.default_rng(0)
     first, aside = draw.standard_normal((2, 1000, 63))
@@ -157,17 +162,33 @@ def test_a_clustered_label_gets_the_trees_that_its_recall_needs(spark):
     rows = frame(spark, [(number, vector, 0) for number, vector in enumerate(vectors.tolist())], EMBEDDINGS)
 
     expected = {node: n_links for node, n_links, *_ in links_of_all_pairs(vectors, [0] * len(vectors))}
-    found = near_duplicate_vectors(rows, leaf_size=48).collect()
+    found = near_duplicate_vectors(rows, leaf_size=48, cell_bytes=cell_bytes).collect()
     assert all(row.n_links <= expected[row.vec_id] for row in found)
     assert sum(row.n_links for row in found) >= 0.99 * sum(expected.values())
 
 
-def test_a_crowd_of_vectors_is_counted_exactly(spark):
+@pytest.mark.parametrize("cell_bytes", [1 << 26, 40_000])
+def test_a_crowd_of_vectors_is_counted_exactly(spark, cell_bytes):
     draw = np.random.default_rng(1)
     noise = np.repeat([0.0, 0.02, 0.15, 5.0], [40, 200, 30, 60])[:, None] * draw.standard_normal((330, 32))
     vectors, labels = draw.standard_normal(32) + noise, [int(number % 10 == 0) for number in range(330)]
     rows = frame(spark, zip(itertools.count(), vectors.tolist(), labels), EMBEDDINGS)
-    assert_same(near_duplicate_vectors(rows, leaf_size=100), links_of_all_pairs(vectors, labels))
+    assert_same(near_duplicate_vectors(rows, leaf_size=100, cell_bytes=cell_bytes), links_of_all_pairs(vectors, labels))
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_a_cell_counts_each_pair_once_and_leaves_out_those_of_other_tasks(seed):
+    draw = np.random.default_rng(seed)
+    noise = np.repeat([0.0, 0.03, 0.25, 5.0], [50, 150, 100, 200])[:, None] * draw.standard_normal((500, 16))
+    units = draw.permutation(draw.standard_normal(16) + noise)
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    lies_in = draw.random((500, 3)) < 0.1 * seed
+    met = pa.array([np.flatnonzero(row) for row in lies_in], pa.list_(pa.int64()))
+    linked = (units @ units.T >= 0.93) & ~(lies_in @ lies_in.T) & ~np.eye(500, dtype=bool)
+
+    n_links, roots = link_cell(units, met, SpillForest(0.93, 24, 0.6, 1e-9, seed))
+    assert n_links.tolist() == linked.sum(1).tolist()
+    assert dict(enumerate(roots.tolist())) == components(range(500), np.argwhere(np.triu(linked)).tolist())
 
 
 def test_odd_vectors_link_with_nothing(spark):
