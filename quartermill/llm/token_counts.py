@@ -7,7 +7,8 @@ both chunks found at the same offsets, with the same tokens, and clear of both c
 Such a boundary is one of the whole text too. The left chunk is right up to it: it began right, and
 nothing that was cut off is near enough to reach back over a complete word. The right chunk is right from
 it on: no merge crosses a word start, and the search for the next word does not look behind one. Where an
-overlap holds no stable boundary, as inside a very long word, the text is cut again with wider overlaps.
+overlap holds no stable boundary, as inside a very long word, that overlap alone is widened and its two chunks
+are encoded again. One that fails although it covers a whole chunk is given up, and its two chunks become one.
 """
 
 from __future__ import annotations
@@ -29,12 +30,18 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from quartermill.llm.batches import portions, python_rows, spread
+from quartermill.operators.pruning import Wanted
 from quartermill.sources.scratch import new_store
 
 _WIDENING = 8
 _CHARACTERS_PER_CALL = 1 << 16
 _MEMO_BYTES = 1 << 26
 _SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
+# A chunk's own characters run from start to stop. The first of them are shared with the chunk before it,
+# and it holds the first of the next one too.
+_LAYOUT = ["start", "head_width", "stop", "tail_width"]
+_PLACED = ", ".join(["digest string", *(f"{name} long" for name in _LAYOUT)])
+_ENCODED = f"{_PLACED}, n long, head map<string,long>, tail map<string,long>"
 
 
 class _JsonEncoder:
@@ -105,30 +112,36 @@ def _encoder(vocabulary: Broadcast) -> _JsonEncoder | _PieceEncoder:
     return _PieceEncoder(content) if suffix == ".model" else _JsonEncoder(content)
 
 
-def _spliced_counts(texts: DataFrame, vocabulary: Broadcast, stride: int, overlap: int) -> DataFrame:
-    """``n_tokens`` per ``digest``, or null where some overlap holds no stable boundary."""
+def _even_layout(length: int, stride: int, overlap: int) -> Iterator[list[int]]:
+    cuts = [*range(0, max(length - overlap, 1), stride), length]
+    for start, stop in itertools.pairwise(cuts):
+        yield [start, overlap if start else 0, stop, overlap if stop < length else 0]
+
+
+def _encode_chunks(texts: DataFrame, vocabulary: Broadcast, stride: int, overlap: int) -> DataFrame:
+    """Encode the chunks that each text's ``layout`` lists, or the whole text in even chunks where that is null."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = (
-            {"digest": digest, "start": start, "chunk": text[start : start + stride + overlap]}
-            for digest, text in python_rows(batches, "digest", "text")
-            for start in range(0, max(len(text) - overlap, 1), stride)
+            {"digest": digest, **dict(zip(_LAYOUT, place)), "chunk": text[place[0] : place[2] + place[3]]}
+            for digest, text, layout in python_rows(batches, "digest", "text", "layout")
+            for place in layout or _even_layout(len(text), stride, overlap)
         )
         yield from map(pa.RecordBatch.from_pylist, portions(chunks, lambda row: len(row["chunk"]), 1 << 22))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(vocabulary)
         edge = pa.map_(pa.string(), pa.int64())
-        schema = pa.schema(
-            {"digest": pa.string(), "start": pa.int64(), "n": pa.int64(), "head": edge, "tail": edge}
-        )
-        for digest, start, chunk in python_rows(batches, "digest", "start", "chunk"):
+        numbers = dict.fromkeys([*_LAYOUT, "n"], pa.int64())
+        schema = pa.schema({"digest": pa.string(), **numbers, "head": edge, "tail": edge})
+        for digest, chunk, *place in python_rows(batches, "digest", "chunk", *_LAYOUT):
+            start, head_width, stop, tail_width = place
             ids, offsets, words = encoder.encode(chunk)
-            row = {"digest": digest, "start": start, "n": len(ids)}
+            row = {"digest": digest, **dict(zip(_LAYOUT, place)), "n": len(ids)}
             # Every word inside an overlap, named by its place and tokens, with the tokens before it.
-            for side, zone in (("head", 0), ("tail", stride)):
+            for side, zone, width in (("head", 0, head_width), ("tail", stop - start, tail_width)):
                 low = bisect_left(offsets, (zone + encoder.cut_reach,), lo=1)
-                high = bisect_left(offsets, (zone + overlap - encoder.cut_reach,))
+                high = bisect_left(offsets, (zone + width - encoder.cut_reach,))
                 word_starts = [at for at in range(low, high) if words[at] != words[at - 1]]
                 row[side] = {
                     f"{offsets[first][0] - zone}-{offsets[after][0] - zone}{ids[first:after]}": first
@@ -136,18 +149,58 @@ def _spliced_counts(texts: DataFrame, vocabulary: Broadcast, stride: int, overla
                 }
             yield pa.RecordBatch.from_pylist([row], schema)
 
-    encoded = (
-        texts.mapInArrow(cut, "digest string, start long, chunk string")
-        .distinct()
-        .mapInArrow(encode, "digest string, start long, n long, head map<string,long>, tail map<string,long>")
-    )
-    seams = encoded.withColumn("next_head", F.lead("head").over(Window.partitionBy("digest").orderBy("start")))
+    return texts.mapInArrow(cut, f"{_PLACED}, chunk string").distinct().mapInArrow(encode, _ENCODED)
+
+
+def _splice(chunks: DataFrame) -> DataFrame:
+    """Add each chunk's ``share`` of its text's tokens, which is null if its tail holds no stable boundary."""
+    seams = chunks.withColumn("next_head", F.lead("head").over(Window.partitionBy("digest").orderBy("start")))
     seams = seams.withColumn("word", F.get(F.array_intersect(F.map_keys("tail"), F.map_keys("next_head")), 0))
     # A chunk counts up to the boundary, less what the next chunk will count before it.
     share = F.when(F.col("next_head").isNull(), F.col("n")).otherwise(
         F.try_element_at("tail", "word") - F.try_element_at("next_head", "word")
     )
-    return seams.groupBy("digest").agg(F.when(F.every(share.isNotNull()), F.sum(share)).alias("n_tokens"))
+    # A chunk that is encoded again may lose its other boundary too, so an unfinished text keeps all its words.
+    return (
+        seams.select(*chunks.columns, share.alias("share"))
+        .withColumn("is_finished", F.every(F.col("share").isNotNull()).over(Window.partitionBy("digest")))
+        .withColumns({side: F.when(~F.col("is_finished"), F.col(side)) for side in ("head", "tail")})
+    )
+
+
+def _widen(unfinished: DataFrame) -> DataFrame:
+    """The next layout of spliced chunks, in which only the overlaps without a stable boundary have changed."""
+    in_text = Window.partitionBy("digest")
+    in_order = in_text.orderBy("start")
+    width, own, has_failed = F.col("head_width"), F.col("stop") - F.col("start"), F.col("has_failed")
+    return (
+        unfinished.withColumn("has_failed", F.lag(F.col("share").isNull(), default=False).over(in_order))
+        .withColumn("length", F.max("stop").over(in_text))
+        .where(~has_failed | (width < own))
+        .withColumn("head_width", F.when(has_failed, F.least(width * _WIDENING, own)).otherwise(width))
+        .withColumn("stop", F.coalesce(F.lead("start").over(in_order), "length"))
+        .withColumn("tail_width", F.lead("head_width", default=0).over(in_order))
+        .select("digest", *_LAYOUT)
+    )
+
+
+def _spliced_counts(texts: DataFrame, vocabulary: Broadcast, stride: int, overlap: int) -> DataFrame:
+    """``n_tokens`` for each ``digest`` of the rows ``(digest, text)``."""
+    spark = texts.sparkSession
+    work = new_store(spark)
+    chunks = _encode_chunks(texts.withColumn("layout", F.lit(None)), vocabulary, stride, overlap)
+    for attempt in itertools.count():
+        _splice(chunks).write.parquet(f"{work}/attempt={attempt}")
+        unfinished = spark.read.parquet(f"{work}/attempt={attempt}").where(~F.col("is_finished"))
+        if unfinished.isEmpty():
+            break
+        laid_out = _widen(unfinished).join(unfinished.select(chunks.columns), ["digest", *_LAYOUT], "left")
+        layout = F.collect_list(F.array(*_LAYOUT)).alias("layout")
+        changed = Wanted(laid_out.where(F.col("n").isNull()).groupBy("digest").agg(layout), ["digest"], narrow=False)
+        to_cut = changed.prune(texts).dropDuplicates(["digest"]).join(changed.rows, "digest")
+        chunks = laid_out.where(F.col("n").isNotNull()).union(_encode_chunks(to_cut, vocabulary, stride, overlap))
+    finished = spark.read.parquet(work).where(F.col("is_finished"))
+    return finished.groupBy("digest").agg(F.sum("share").alias("n_tokens")).hint("rebalance")
 
 
 def count_tokens(
@@ -166,7 +219,6 @@ def count_tokens(
     if chunk_size < 1 or overlap < 1:
         raise ValueError("chunk_size and overlap must be positive")
     spark, path = documents.sparkSession, Path(tokenizer_file)
-    work = new_store(spark)
     vocabulary = spark.sparkContext.broadcast((path.suffix, path.read_bytes()))
 
     @F.arrow_udf("long")
@@ -180,18 +232,7 @@ def count_tokens(
     is_huge = F.coalesce(F.octet_length("text"), F.lit(0)) > chunk_size
     ordinary = spread(documents.where(~is_huge)).withColumn("n_tokens", count_whole("text"))
     huge = documents.where(is_huge).select(F.struct("*").alias("row"), F.sha2("text", 256).alias("digest"))
-
-    unaligned = huge.select("digest", "row.text")
-    while True:
-        attempt = f"{work}/overlap={overlap}"
-        _spliced_counts(unaligned, vocabulary, max(chunk_size, overlap), overlap).write.parquet(attempt)
-        failed = spark.read.parquet(attempt).where(F.col("n_tokens").isNull())
-        if failed.isEmpty():
-            break
-        unaligned = huge.select("digest", "row.text").join(failed, "digest", "left_semi")
-        overlap *= _WIDENING
-
-    counts = spark.read.parquet(work).where(F.col("n_tokens").isNotNull())
+    counts = _spliced_counts(huge.select("digest", "row.text"), vocabulary, max(chunk_size, overlap), overlap)
     return ordinary.unionByName(huge.join(counts, "digest").select("row.*", "n_tokens"))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from quartermill.llm import token_counts
 from quartermill.llm.mixing import capped_targets, mixed_texts, plan_mix, sainte_lague, source_mix
 from quartermill.llm.token_counts import count_tokens, document_token_counts
 from tests.llm.corpus import DOCUMENTS, numbered, prose
@@ -43,6 +44,21 @@ def test_spliced_counts_equal_whole_encodings(spark, name):
         assert_same(found.drop("text"), [(number, count(text)) for number, text in enumerate(texts)])
 
 
+def test_only_the_chunks_beside_a_failed_overlap_are_encoded_again(spark, monkeypatch):
+    encode_chunks, starts = token_counts._encode_chunks, []
+
+    def recording(*arguments):
+        chunks = encode_chunks(*arguments).checkpoint()
+        starts.append(sorted(row.start for row in chunks.collect()))
+        return chunks
+
+    monkeypatch.setattr(token_counts, "_encode_chunks", recording)
+    path, count = counter_for("byte_bpe_50k.json")
+    text = f"{prose(0, 9000)[:19_950]}{'x' * 300} {prose(1, 9000)}"[:40_000]
+    assert count_tokens(numbered(spark, [text]), path, chunk_size=2000, overlap=200).first().n_tokens == count(text)
+    assert starts == [list(range(0, 40_000, 2000)), [18_000, 20_000]]
+
+
 def test_token_counts_of_odd_rows(spark):
     path, count = counter_for("byte_bpe_50k.json")
     long_text = prose(0, 40_000)
