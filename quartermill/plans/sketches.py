@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from quartermill.functions.columns import finite, newest_figure
 from quartermill.plans.load_log import FRESH_DAYS
 from quartermill.sources import schemas
+from quartermill.sources.dated_tables import DatedTable
 from quartermill.sources.schemas import ACTUAL, METRICS, SNAPSHOT_DATE, STREET
-from quartermill.sources.scratch import new_store
+from quartermill.sources.scratch import ensure_checkpoint_dir, new_store
 from quartermill.sources.tables import read_loads, read_past_loads, read_snapshots
 
 # 2 ** 13 hashes: at most 64 kB per merged sketch, with a standard error of 1.1 %.
@@ -89,14 +90,22 @@ def approx_hot_tickers(spark: SparkSession, landing: str, one_in: int = 100) ->
     )
 
 
+def daily_sketch_table(spark: SparkSession, store: str) -> DatedTable:
+    """The store's sketches of the tickers that succeeded, one per operation and day."""
+    schema = "func_nm string, log_date date, sketch binary, year int"
+    return DatedTable(spark, f"{store}/daily_sketches", schema, by="year")
+
+
 def approx_fresh_tickers(
     spark: SparkSession, landing: str, store: str | None = None, fresh_days: int = FRESH_DAYS
 ) -> DataFrame:
     """About how many tickers succeeded in each operation on each day, and in the window that ends on it.
 
     The log is folded into one stored sketch per operation and day, and windows are answered from those. So
-    the store remembers days that the log no longer has, and entries may come late or again.
+    the store remembers days that the log no longer has, and entries may come late or again. Only the years in
+    the log are written again, and a stop on the way loses no stored day.
     """
+    ensure_checkpoint_dir(spark)
     log = spark.read.schema(schemas.LOAD_LOG).parquet(f"{landing}/load_log.parquet")
 
     new_sketches = (
@@ -104,27 +113,24 @@ def approx_fresh_tickers(
         .groupBy("func_nm", F.col("logged_at").cast("date").alias("log_date"))
         .agg(F.theta_sketch_agg(F.xxhash64("tic_name"), SKETCH_BITS).alias("sketch"))
         .withColumn("year", F.year("log_date"))
+        .checkpoint()
     )
     merged = F.theta_union_agg("sketch", SKETCH_BITS)
 
-    path = f"{store or new_store(spark)}/daily_sketches.parquet"
-    new_sketches.limit(0).write.mode("ignore").partitionBy("year").parquet(path)
-    (
-        spark.read.schema(new_sketches.schema)
-        .parquet(path)
+    table = daily_sketch_table(spark, store or new_store(spark))
+    table.create()
+    years = [year for (year,) in new_sketches.select("year").distinct().collect()]
+    table.publish(
+        table.read()
+        .where(F.col("year").isin(years))
         .unionByName(new_sketches)
         .groupBy("year", "func_nm", "log_date")
         .agg(merged.alias("sketch"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year")
-        .parquet(path)
     )
 
     own_day = F.when(F.col("days_later") == 0, F.theta_sketch_estimate("sketch"))
     return (
-        spark.read.schema(new_sketches.schema)
-        .parquet(path)
+        table.read()
         .withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(fresh_days))))
         .groupBy("func_nm", F.date_add("log_date", F.col("days_later")).alias("log_date"))
         .agg(F.max(own_day).alias("day_tickers"), F.theta_sketch_estimate(merged).alias("window_tickers"))

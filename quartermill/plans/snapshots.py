@@ -134,6 +134,15 @@ def snapshot_changes(spark: SparkSession, landing: str) -> DataFrame:
     )
 
 
+def _version_table(spark: SparkSession, store: str) -> DatedTable:
+    return DatedTable(spark, f"{store}/ticker_versions", VERSIONS, by="closed_in")
+
+
+def read_versions(spark: SparkSession, store: str) -> DataFrame:
+    """The store's versioned ticker table, as ``merge_versions`` has left it."""
+    return _version_table(spark, store).read().where(F.col("tic").isNotNull()).drop("closed_in")
+
+
 def merge_versions(snapshots: DataFrame, store: str) -> None:
     """Merge whole snapshots of new, late or already merged days into the store's versioned ticker table.
 
@@ -141,18 +150,21 @@ def merge_versions(snapshots: DataFrame, store: str) -> None:
     partitioned by the month in which a version was closed, and months before the first new day are left
     alone. Each merged date is kept as a row without a ticker, because a day on which nothing changed leaves
     no other trace for a late day to be placed by. Those rows also keep every partition from becoming empty.
+
+    A version that closes moves from one partition to another. All are replaced in one step, so a stop neither
+    loses it nor leaves it in both.
     """
     spark = snapshots.sparkSession
-    path = f"{store}/ticker_versions.parquet"
-    spark.createDataFrame([], VERSIONS).limit(0).write.mode("ignore").partitionBy("closed_in").parquet(path)
-    table = spark.read.schema(VERSIONS).parquet(path)
+    table = _version_table(spark, store)
+    table.create()
+    stored = table.read()
 
     new_dates = {row.snapshot_date for row in snapshots.select("snapshot_date").distinct().collect()}
     if not new_dates:
         return
     # The partition of the versions that still last, "open", sorts after every month.
     is_affected = F.col("closed_in") >= min(new_dates).isoformat()[:7]
-    merged = table.where(F.col("tic").isNull() & F.col("valid_to").isNotNull())
+    merged = stored.where(F.col("tic").isNull() & F.col("valid_to").isNotNull())
     dates = sorted(new_dates | {row.valid_to for row in merged.select("valid_to").collect()})
     calendar = F.lit(dates).cast("array<date>")
     cuts = F.lit([place for place, date in enumerate(dates) if date in new_dates]).cast("array<int>")
@@ -174,7 +186,7 @@ def merge_versions(snapshots: DataFrame, store: str) -> None:
         lambda left, right: F.struct((left + 1).alias("first"), (right - 1).alias("last")),
     )
     stored_spans = (
-        table.where(F.col("tic").isNotNull() & is_affected)
+        stored.where(F.col("tic").isNotNull() & is_affected)
         .withColumn("before", place_of("valid_from") - 1)
         .withColumn("after", F.coalesce(place_of("valid_to"), F.lit(len(dates))))
         .select("tic", F.struct(*DETAILS).alias("details"), F.inline(pieces))
@@ -199,14 +211,10 @@ def merge_versions(snapshots: DataFrame, store: str) -> None:
     )
 
     merged_dates = spark.range(1, numPartitions=1).select(F.explode(F.lit([*dates, None])).alias("valid_to"))
-    (
+    table.publish(
         versions.unionByName(merged_dates, allowMissingColumns=True)
         .withColumn("closed_in", F.coalesce(F.col("valid_to").cast("string").substr(1, 7), F.lit("open")))
         .where(is_affected)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("closed_in")
-        .parquet(path)
     )
 
 
@@ -223,9 +231,7 @@ def ticker_versions(
 
     merge_versions(snapshots.where(F.col("snapshot_date") != day), store)
     merge_versions(snapshots.where(F.col("snapshot_date") == day), store)
-
-    table = spark.read.schema(VERSIONS).parquet(f"{store}/ticker_versions.parquet")
-    return table.where(F.col("tic").isNotNull()).drop("closed_in")
+    return read_versions(spark, store)
 
 
 def earnings_calendar(spark: SparkSession, landing: str, day: dt.date = SNAPSHOT_DATE) -> DataFrame:

@@ -384,11 +384,15 @@ def _write_snapshots(
     return problems
 
 
+def run_failure_table(spark: SparkSession, store: str) -> DatedTable:
+    """The pages that made a day's ticker stage fail, as of that day's last run."""
+    return DatedTable(spark, f"{store}/ticker_run_failures", RUN_FAILURES)
+
+
 def _record_failures(
     pages: DataFrame, listings: DataFrame, days: list[dt.date], failed_days: list[dt.date], store: str
 ) -> None:
     """Replace the recorded bad pages of ``days``. A day that did not fail loses those of an earlier run."""
-    path = f"{store}/ticker_run_failures.parquet"
     expected = listings.withColumn("snapshot_date", F.explode(F.lit(failed_days).cast("array<date>")))
     reason = F.when(F.col("url").isNull(), "not_fetched").otherwise(F.col("problem"))
     failures = (
@@ -397,16 +401,7 @@ def _record_failures(
         .where(F.col("reason").isNotNull() & F.lit(bool(failed_days)))
         .select("sector", "url", "reason", "fetch_id", "http_status", "snapshot_date")
     )
-    (
-        failures.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_date")
-        .parquet(path)
-    )
-    recorded = " ".join(pages.sparkSession.read.schema(RUN_FAILURES).parquet(path).inputFiles())
-    for folder in (f"/snapshot_date={date}/" for date in days if date not in failed_days):
-        if folder in recorded:
-            failures.limit(0).drop("snapshot_date").write.mode("overwrite").parquet(path + folder)
+    run_failure_table(pages.sparkSession, store).publish(failures, days)
 
 
 def ticker_run_failures(
@@ -419,7 +414,7 @@ def ticker_run_failures(
     store = store or new_store(spark)
     with contextlib.suppress(StageFailed):
         ticker_snapshot_job(spark, landing, store, day)
-    failures = spark.read.schema(RUN_FAILURES).parquet(f"{store}/ticker_run_failures.parquet")
+    failures = run_failure_table(spark, store).read()
     return failures.select("snapshot_date", "sector", "url", "reason", "fetch_id", "http_status")
 
 

@@ -1,4 +1,4 @@
-"""Tables of daily snapshots, in which a date is replaced in one step.
+"""Tables by day, month or year, in which any number of those periods is replaced in one step.
 
 Spark's partition overwrite removes a date before it moves the new files in, so a stop between the two loses the
 day. Here every write is a new *edition* of the dates that it holds::
@@ -6,7 +6,9 @@ day. Here every write is a new *edition* of the dates that it holds::
     NAME/edition=7/snapshot_date=2024-05-07/part-...
 
 An edition is published when all its files are there, and a date is read from the newest published edition that
-has it. A plain table ``NAME.parquet`` supplies the dates that none has. Allow one writer at a time.
+has it. No file is ever changed, so a job may write what it computes from the same table, and a running reader is
+not disturbed. A plain table, ``NAME.parquet`` or partitions directly below ``NAME``, supplies the dates that no
+edition has. Allow one writer at a time.
 """
 
 import datetime as dt
@@ -18,38 +20,85 @@ from pyspark.sql.types import StructType
 
 from quartermill.sources import folders
 
+Period = dt.date | str | int
+
+# How a period is read from the name of its folder, by the type of its column.
+_PARSERS = {"date": dt.date.fromisoformat, "string": str, "int": int}
+# Spark's name for the folder of a null.
+_NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _number(edition: str) -> int:
     return int(edition.removeprefix("edition="))
 
 
-class DatedTable:
-    """The table at ``path``, whose ``schema`` has a ``snapshot_date``. ``options`` go to Spark's reader and writer."""
+def _written(spark: SparkSession, path: str) -> list[list[str]]:
+    """The names ``[edition, period]`` of all folders with rows, published or not, the oldest first."""
+    found = [folder.split("/") for folder in folders.find(spark, path, "edition=*/*=*")]
+    return sorted(found, key=lambda parts: _number(parts[0]))
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, form: str = "parquet", **options: object) -> None:
-        self.spark, self.path, self.schema = spark, path, schema
-        self._form, self._options, self._plain = form, options, f"{path}.parquet"
 
-    def publish(self, rows: DataFrame, days: Iterable[dt.date] = ()) -> None:
-        """Replace all the dates of ``rows`` at once, and ``days`` even if no row has them."""
-        numbers = map(_number, folders.find(self.spark, self.path, "edition=*"))
-        edition = f"{self.path}/edition={max(numbers, default=0) + 1}"
-        rows.write.partitionBy("snapshot_date").save(edition, self._form, **self._options)
+def retired_periods(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a table that no new reader opens. They can be deleted once running readers have ended."""
+    complete = set(folders.published(spark, path))
+    last, written = max(map(_number, complete), default=0), _written(spark, path)
+    newest = {period: edition for edition, period in written if edition in complete}
+    return sorted(
+        f"{path}/{edition}/{period}"
+        for edition, period in written
+        if _number(edition) < last and newest.get(period) != edition
+    )
+
+
+class DatedTable:
+    """The table at ``path``, divided by the column ``by`` of its ``schema``.
+
+    That is a date, a month as text, or a year as a number. ``options`` go to Spark's reader and writer.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        form: str = "parquet",
+        by: str = "snapshot_date",
+        **options: object,
+    ) -> None:
+        self.spark, self.path, self.schema = spark, path, schema
+        self._form, self._by, self._options, self._plain = form, by, options, f"{path}.parquet"
+        fields = StructType.fromDDL(schema)
+        self._columns, self._parse = fields.names, _PARSERS[fields[by].dataType.simpleString()]
+
+    def create(self) -> None:
+        """Start an empty table, unless there is one."""
+        if not self.exists():
+            folders.publish(self.spark, self._next_edition())
+
+    def publish(self, rows: DataFrame, days: Iterable[Period] = ()) -> None:
+        """Replace all the dates of ``rows`` at once, and ``days`` even if no row has them.
+
+        A row without a date raises ``ValueError``, and the table stays as it was.
+        """
+        edition = self._next_edition()
+        rows.write.partitionBy(self._by).save(edition, self._form, **self._options)
+        if folders.exists(self.spark, f"{edition}/{self._by}={_NO_PERIOD}"):
+            raise ValueError(f"{self.path} takes no rows without a {self._by}")
         for day in days:
-            folders.make_folder(self.spark, f"{edition}/snapshot_date={day}")
+            folders.make_folder(self.spark, f"{edition}/{self._by}={day}")
         folders.publish(self.spark, edition)
 
     def exists(self) -> bool:
         return bool(folders.published(self.spark, self.path)) or folders.exists(self.spark, self._plain)
 
-    def days(self) -> list[dt.date]:
-        """The dates that have a snapshot, empty ones included."""
-        days = set(self._folders())
+    def days(self) -> list[Period]:
+        """The dates that were written, empty ones included."""
+        days = {*self._folders(), *self._partitions()}
         if folders.exists(self.spark, self._plain):
-            days |= {day for (day,) in self._read_plain().select("snapshot_date").distinct().collect()}
+            days |= {day for (day,) in self._read_plain().select(self._by).distinct().collect()}
         return sorted(days)
 
-    def read(self, day: dt.date | None = None) -> DataFrame:
+    def read(self, day: Period | None = None) -> DataFrame:
         """The rows of all dates, or those of one, which raises ``FileNotFoundError`` if it was never written."""
         if day is not None and day not in self.days():
             raise FileNotFoundError(f"{self.path} has no snapshot of {day}")
@@ -57,13 +106,13 @@ class DatedTable:
             rows = self._read_plain()
         else:
             newest = self._folders()
-            paths = [path for date, path in newest.items() if day in (None, date)]
-            reader = self.spark.read.schema(self.schema).options(basePath=self.path, **self._options)
-            rows = reader.load(paths, self._form).drop("edition")
+            rows = self._load(newest, day).drop("edition")
+            if older := {date: path for date, path in self._partitions().items() if date not in newest}:
+                rows = rows.unionByName(self._load(older, day))
             if folders.exists(self.spark, self._plain):
-                rows = rows.unionByName(self._read_plain().where(~F.col("snapshot_date").isin(list(newest))))
-        rows = rows.select(StructType.fromDDL(self.schema).names)
-        return rows if day is None else rows.where(F.col("snapshot_date") == day)
+                rows = rows.unionByName(self._read_plain().where(~F.col(self._by).isin(list(newest))))
+        rows = rows.select(self._columns)
+        return rows if day is None else rows.where(F.col(self._by) == day)
 
     def feed(self) -> str:
         """The path at which a stream sees every write."""
@@ -71,21 +120,31 @@ class DatedTable:
 
     def retired(self) -> list[str]:
         """The dates' folders that no new reader opens. They can be deleted once running readers have ended."""
-        last = max(map(_number, folders.published(self.spark, self.path)), default=0)
-        written = {f"{self.path}/{edition}/{date}" for edition, date in self._written() if _number(edition) < last}
-        return sorted(written - set(self._folders().values()))
+        return retired_periods(self.spark, self.path)
 
-    def _written(self) -> list[list[str]]:
-        found = [path.split("/") for path in folders.find(self.spark, self.path, "edition=*/snapshot_date=*")]
-        return sorted(found, key=lambda parts: _number(parts[0]))
+    def _next_edition(self) -> str:
+        """A path whose number is above all others, also those of writes that never finished."""
+        numbers = map(_number, folders.find(self.spark, self.path, "edition=*"))
+        return f"{self.path}/edition={max(numbers, default=0) + 1}"
 
-    def _folders(self) -> dict[dt.date, str]:
+    def _folders(self) -> dict[Period, str]:
         complete = set(folders.published(self.spark, self.path))
         return {
-            dt.date.fromisoformat(date.removeprefix("snapshot_date=")): f"{self.path}/{edition}/{date}"
-            for edition, date in self._written()
+            self._period(period): f"{self.path}/{edition}/{period}"
+            for edition, period in _written(self.spark, self.path)
             if edition in complete
         }
 
+    def _partitions(self) -> dict[Period, str]:
+        found = folders.find(self.spark, self.path, f"{self._by}=*")
+        return {self._period(name): f"{self.path}/{name}" for name in found}
+
+    def _period(self, name: str) -> Period:
+        return self._parse(name.removeprefix(f"{self._by}="))
+
+    def _load(self, paths: dict[Period, str], day: Period | None) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).options(basePath=self.path, **self._options)
+        return reader.load([path for date, path in paths.items() if day in (None, date)], self._form)
+
     def _read_plain(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self._plain)

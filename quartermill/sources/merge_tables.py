@@ -36,6 +36,16 @@ def _buckets(generation: str | None) -> int:
     return int(generation.split("-")[3]) if generation else 0
 
 
+def retired_generations(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a table that no new reader opens. They can be deleted once running readers have ended."""
+    if not (complete := folders.published(spark, path)):
+        return []
+    newest = max(map(_number, complete))
+    older = [name for name in folders.find(spark, path, "generation-*") if _number(name) < newest]
+    plain = [table for table in [f"{path}.parquet"] if folders.exists(spark, table)]
+    return plain + [f"{path}/{name}" for name in sorted(older, key=_number)]
+
+
 class MergeTable:
     """The table at ``path``, whose rows ``reduce`` turns into one per key.
 
@@ -149,11 +159,7 @@ class MergeTable:
 
     def retired(self) -> list[str]:
         """What earlier runs wrote and no new reader opens. It can be deleted once running readers have ended."""
-        if (newest := self._generation()) is None:
-            return []
-        older = [name for name in self._all_generations() if _number(name) < _number(newest)]
-        plain = [path for path in [self._added_path(None)] if folders.exists(self.spark, path)]
-        return plain + [f"{self.path}/{name}" for name in sorted(older, key=_number)]
+        return retired_generations(self.spark, self.path)
 
     def _generation(self) -> str | None:
         return max(folders.published(self.spark, self.path), key=_number, default=None)

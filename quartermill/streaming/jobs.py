@@ -7,8 +7,9 @@ can be scheduled at will.
 A row counts however late it arrives, which rules out watermarks. Where the state is one row per ticker, Spark's
 state store holds it, and a batch writes only the rows that it changed. Elsewhere the state store would have to
 hold every fetch for good, so what a late row may change is kept in Parquet tables. Tables by key are appended to
-and compacted when that is due, so reading one costs no more after many batches. Of tables by day a batch rewrites
-the days that it touches. Every write may be repeated, because after a stop Spark hands the last batch over again.
+and compacted when that is due, so reading one costs no more after many batches. Of tables by day a batch publishes
+the days that it touches anew, all in one step. Every write may be repeated, because after a stop Spark hands the
+last batch over again.
 """
 
 import datetime as dt
@@ -23,6 +24,7 @@ from quartermill.operators.metric_tables import table_cells, table_verdict
 from quartermill.operators.pruning import Wanted
 from quartermill.plans.load_log import STAGE_NAMES
 from quartermill.sources import schemas
+from quartermill.sources.dated_tables import DatedTable
 from quartermill.sources.merge_tables import MergeTable
 from quartermill.sources.schemas import ACTUAL, STREET
 from quartermill.sources.scratch import ensure_checkpoint_dir, new_store
@@ -282,13 +284,15 @@ def stream_fetch_health(spark: SparkSession, landing: str, store: str | None = N
         "fetch_id", "fetched_at", outcome.alias("outcome"), F.col("fetched_at").cast("date").alias("day")
     )
 
+    hours = DatedTable(spark, f"{job}/hours", f"{schema}, day date", by="day")
+
     def count_again(batch: DataFrame, batch_id: int) -> None:
         batch.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(f"{job}/fetches")
         # The last hours that start on a day reach into the next.
         days = {row.day for row in batch.select("day").distinct().collect()}
         window_days = days | {day - ONE_DAY for day in days}
         fetch_days = window_days | {day + ONE_DAY for day in days}
-        (
+        hours.publish(
             spark.read.schema(batch.schema)
             .parquet(f"{job}/fetches")
             .where(F.col("day").isin(fetch_days))
@@ -302,16 +306,11 @@ def stream_fetch_health(spark: SparkSession, landing: str, store: str | None = N
             )
             .withColumn("day", F.col("window_start").cast("date"))
             .where(F.col("day").isin(window_days))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(f"{job}/hours")
         )
 
-    empty = spark.createDataFrame([], f"{schema}, day date").limit(0)
-    empty.write.mode("ignore").partitionBy("day").parquet(f"{job}/hours")
+    hours.create()
     _work_off(outcomes, count_again, job)
-    return spark.read.schema(schema).parquet(f"{job}/hours").drop("day")
+    return hours.read().drop("day")
 
 
 def stream_fetch_sessions(
@@ -353,6 +352,8 @@ def stream_fetch_sessions(
             .drop("session_no")
         )
 
+    sessions = DatedTable(spark, f"{job}/sessions", f"{schema}, day date", by="day")
+
     def update_sessions(batch: DataFrame, batch_id: int) -> None:
         batch.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(f"{job}/fetches")
         days = [row.day for row in batch.select("day").distinct().collect()]
@@ -369,20 +370,13 @@ def stream_fetch_sessions(
                 F.count_if("usable").alias("n_usable"),
             )
         )
-        (
-            chain(slots, "tic", "day")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(f"{job}/sessions")
-        )
+        sessions.publish(chain(slots, "tic", "day"))
 
-    empty = spark.createDataFrame([], f"{schema}, day date").limit(0)
-    empty.write.mode("ignore").partitionBy("day").parquet(f"{job}/sessions")
+    sessions.create()
     _work_off(outcomes, update_sessions, job)
-    sessions = spark.read.schema(schema).parquet(f"{job}/sessions").drop("day")
+    stored = sessions.read().drop("day")
     near_midnight = (F.col("started_at") - gap).cast("date") != (F.col("ended_at") + gap).cast("date")
-    return sessions.where(~near_midnight).unionByName(chain(sessions.where(near_midnight), "tic"))
+    return stored.where(~near_midnight).unionByName(chain(stored.where(near_midnight), "tic"))
 
 
 def stream_error_fetch_match(
@@ -424,13 +418,15 @@ def stream_error_fetch_match(
     n_failed = F.sum("n_fetches").over(block) - F.coalesce(F.sum("n_fetches").over(out_of_reach), F.lit(0))
     last_fetch_id = F.last("fetch_id", ignorenulls=True).over(block)
 
+    matches = DatedTable(spark, f"{job}/matches", f"{schema}, day date", by="day")
+
     def match_again(batch: DataFrame, batch_id: int) -> None:
         batch.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(f"{job}/events")
         # A fetch just before midnight explains errors of the next day.
         days = {row.day for row in batch.select("day").distinct().collect()}
         error_days = days | {day + ONE_DAY for day in days}
         event_days = error_days | {day - ONE_DAY for day in days}
-        (
+        matches.publish(
             spark.read.schema(batch.schema)
             .parquet(f"{job}/events")
             .where(F.col("day").isin(event_days))
@@ -447,13 +443,8 @@ def stream_error_fetch_match(
             .where(F.col("day").isin(error_days))
             .withColumnsRenamed({"tic": "tic_name", "event_at": "logged_at"})
             .select("day", "tic_name", "logged_at", "n_failed", "last_fetch_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(f"{job}/matches")
         )
 
-    empty = spark.createDataFrame([], f"{schema}, day date").limit(0)
-    empty.write.mode("ignore").partitionBy("day").parquet(f"{job}/matches")
+    matches.create()
     _work_off(events, match_again, job)
-    return spark.read.schema(schema).parquet(f"{job}/matches").drop("day")
+    return matches.read().drop("day")

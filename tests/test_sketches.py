@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quartermill.plans import sketches
-from tests.support import WITH_CURRENT, assert_same, at, day, land, rows_of, run_sql
+from tests.support import WITH_CURRENT, assert_same, at, data_files, day, land, rows_of, run_sql
 
 
 def test_small_coverage_counts_are_exact(spark, landing):
@@ -49,10 +49,22 @@ def test_daily_sketches_stay_small_and_take_late_entries(spark, tmp_path):
         day("2024-05-01"): pytest.approx((100_000, 100_000), rel=0.04),
         day("2024-05-04"): pytest.approx((100_000, 150_000), rel=0.04),
     }
-    sizes = [len(row.sketch) for row in spark.read.parquet(f"{store}/daily_sketches.parquet").collect()]
+    sizes = [len(row.sketch) for row in sketches.daily_sketch_table(spark, store).read().collect()]
     assert len(sizes) == 2 and max(sizes) < 70_000
 
 
+def test_stored_sketches_outlive_a_stop_and_other_years_stay(spark, tmp_path, stop_before_publishing):
+    def fold(date):
+        log = land(tmp_path / date, load_log=[(at(date), "parse_logger", date, "tic_load", "OK", None)])
+        return sketches.approx_fresh_tickers(spark, log, str(tmp_path / "store")).drop("func_nm")
+
+    fold("2023-12-31")
+    stop_before_publishing(lambda: fold("2023-12-30"))
+    before = data_files(tmp_path / "store")
+    assert_same(fold("2024-01-01"), [(day("2023-12-31"), 1, 1), (day("2024-01-01"), 1, 2)])
+    assert {file.parent.name for file, _ in before ^ data_files(tmp_path / "store")} == {"year=2024"}
+
+
 def test_surprise_quantiles_have_the_right_rank(spark, landing):
     exact = f"""{WITH_CURRENT},
         listed AS (SELECT tic, arg_min(sector, line_id) AS sector FROM ticker_snapshots

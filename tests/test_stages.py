@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from quartermill import cli
 from quartermill.plans import archives, history_stage
+from quartermill.plans.daily_update import release_quarantine
 from quartermill.plans.history_stage import QUARTERS_BACK, history_pass_restart, load_history
 from quartermill.plans.load_log import log_history_reconciliation
 from quartermill.plans.page_audits import landed_page_retention, metric_page_validation
-from quartermill.plans.ticker_stage import StageFailed
+from quartermill.plans.ticker_stage import StageFailed, run_failure_table
 from quartermill.plans.wide_history import wide_history_import
 from tests.awkward import SITE, listing_page, listing_row, metric_url, table_text
 from tests.installation import FAILING, GOOD, LOADED, MAY_7, MAY_8, MAY_9, Installation, release
@@ -159,11 +160,12 @@ def test_a_failed_day_names_its_pages_until_a_rerun_succeeds(site):
         with pytest.raises(StageFailed):
             site.command("tickers", date=date)
     never = ("tidal-power", None, "not_fetched", None, None, day("2024-05-10"))
-    assert_same(site.table("ticker_run_failures"), [("tidal-power", listing, "unavailable", 3, 503, MAY_9), never])
+    failures = run_failure_table(site.spark, str(site.store))
+    assert_same(failures.read(), [("tidal-power", listing, "unavailable", 3, 503, MAY_9), never])
 
     land(site.landing, sector_pages=[(9, at("2024-05-09 12:00"), listing, 200, listing_page(listing_row("G0")))])
     site.command("tickers", date=MAY_9)
-    assert_same(site.table("ticker_run_failures"), [never])
+    assert_same(failures.read(), [never])
 
 
 def test_pruned_pages_load_the_same_history(spark, awkward_tables, tmp_path):
@@ -248,11 +250,16 @@ def test_daily_update_sets_one_metric_and_never_goes_back(site):
     site.command("daily", "--days", MAY_8)
     assert_same(site.history("G0"), [*LOADED[:2], ("2024Q1", None, 1000.0)])
     assert_same(site.history("G1"), LOADED)
-    assert_same(site.table("quarantine/release_pages").select("tic", "problem"), problems)
+    quarantine = release_quarantine(site.spark, str(site.store))
+    assert_same(quarantine.read().select("tic", "problem"), problems)
+    assert_same(
+        quarantine.read().select("day", "fetched_at", "fetch_id", "q_shift"),
+        [(MAY_8, at("2024-05-08"), 3, 0), (MAY_8, at("2024-05-08"), 4, None)],
+    )
 
     site.landing = land(site.store / "mended", release_pages=[release(5, "2024-05-08", "G1", "FQ1 '24", "7")])
     site.command("daily", "--days", MAY_8)
-    assert site.table("quarantine/release_pages").isEmpty()
+    assert quarantine.read().isEmpty()
 
 
 def test_an_old_installation_is_adopted_once(site, tmp_path):

@@ -8,6 +8,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from quartermill.cli import ROCKSDB_STATE
+from quartermill.plans.upkeep import retired_folders
+from quartermill.sources import folders
+from quartermill.sources.dated_tables import DatedTable
 from quartermill.sources.merge_tables import MergeTable
 from quartermill.streaming import jobs
 from quartermill.streaming.replay import land_export
@@ -146,6 +149,26 @@ def test_a_late_fetch_joins_two_sessions(deliver):
     assert_same(joined, [("A", at("2024-05-03 10:00"), at("2024-05-03 10:18"), 3, 1)])
 
 
+def test_a_batch_that_dies_while_it_replaces_a_day_leaves_the_old_one(spark, deliver, tmp_path, monkeypatch):
+    def die(spark, folder):
+        raise RuntimeError("stopped before publishing")
+
+    job = jobs.stream_fetch_sessions
+    table = DatedTable(spark, f"{tmp_path}/streams/fetch_sessions/sessions", "n_fetches bigint, day date", by="day")
+    deliver(job, metric_pages=[fetch(1, "2024-05-03 10:00"), fetch(2, "2024-05-03 10:18")])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="before publishing"):
+        patch.setattr(folders, "publish", die)
+        deliver(job, metric_pages=[fetch(3, "2024-05-03 10:09")])
+    assert_same(table.read().select("n_fetches"), [(1,), (1,)])
+
+    job(spark, str(tmp_path / "landing"), str(tmp_path))
+    retired = retired_folders(spark, str(tmp_path))
+    assert len(retired) == 2
+    for folder in retired:
+        shutil.rmtree(folder)
+    assert_same(table.read().select("n_fetches"), [(3,)])
+
+
 def test_a_session_crosses_midnight_and_other_days_are_not_rewritten(deliver, tmp_path):
     deliver(jobs.stream_fetch_sessions, metric_pages=[fetch(1, "2024-05-01 12:00"), fetch(2, "2024-05-03 23:51")])
     before = data_files(tmp_path)

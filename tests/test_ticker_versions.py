@@ -2,12 +2,12 @@
 
 from pyspark.sql import functions as F
 
-from quartermill.plans.snapshots import merge_versions
+from quartermill.plans.snapshots import merge_versions, read_versions
 from tests.support import SQL, assert_matches_sql, assert_same, data_files, day, frame
 
 
 def versions(spark, store):
-    return spark.read.parquet(f"{store}/ticker_versions.parquet").dropna(subset="tic").drop("closed_in")
+    return read_versions(spark, str(store))
 
 
 def test_late_and_repeated_days(spark, awkward_tables, tmp_path):
@@ -46,3 +46,22 @@ def test_a_new_day_leaves_earlier_months_alone(spark, tmp_path):
     before, after = merge("2024-03-01", "2024-03-02", "2024-04-01"), merge("2024-05-01")
     assert {file.parent.name for file, _ in before ^ after} == {"closed_in=2024-05", "closed_in=open"}
     assert versions(spark, tmp_path).count() == 4
+
+
+def test_a_stopped_merge_neither_loses_nor_doubles_a_version(spark, tmp_path, stop_before_publishing):
+    april, may = day("2024-04-30"), day("2024-05-01")
+
+    def merge(date, sector):
+        merge_versions(frame(spark, [(1, date, "A", None, None, sector, None)], "ticker_snapshots"), str(tmp_path))
+
+    def stored():
+        return versions(spark, tmp_path).select("sector", "valid_from", "valid_to")
+
+    merge(april, "energy")
+    opened_earlier = stored()
+    stop_before_publishing(lambda: merge(may, "mining"))
+    assert_same(stored(), [("energy", april, None)])
+
+    merge(may, "utilities")
+    assert_same(stored(), [("energy", april, may), ("utilities", may, None)])
+    assert_same(opened_earlier, [("energy", april, None)])

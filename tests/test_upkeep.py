@@ -186,3 +186,21 @@ def test_a_plain_table_supplies_the_dates_that_were_not_replaced(spark, tmp_path
     table.publish(lines(spark, (MAY_8, "C")))
     assert_same(table.read().select("snapshot_date", "tic"), [(MAY_7, "A"), (MAY_8, "C")])
     assert_same(table.read(MAY_7).select("tic"), [("A",)])
+
+
+def test_a_table_that_spark_partitioned_is_carried_on(spark, tmp_path):
+    lines(spark, (MAY_7, "A"), (MAY_8, "B")).write.partitionBy("snapshot_date").parquet(f"{tmp_path}/ticker_snapshots")
+    table = snapshot_table(spark, str(tmp_path))
+    table.create()
+    assert_same(table.read().select("snapshot_date", "tic"), [(MAY_7, "A"), (MAY_8, "B")])
+    table.publish(lines(spark, (MAY_8, "C")))
+    assert_same(table.read().select("snapshot_date", "tic"), [(MAY_7, "A"), (MAY_8, "C")])
+    assert_same(table.read(MAY_7).select("tic"), [("A",)])
+
+
+def test_a_row_without_a_date_is_refused_and_spoils_nothing(spark, tmp_path):
+    table = snapshot_table(spark, str(tmp_path))
+    table.publish(lines(spark, (MAY_7, "A")))
+    with pytest.raises(ValueError, match="without a snapshot_date"):
+        table.publish(lines(spark, (MAY_7, "B"), (None, "C")))
+    assert_same(table.read().select("snapshot_date", "tic"), [(MAY_7, "A")])
