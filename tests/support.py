@@ -73,6 +73,22 @@ def land(folder, **tables):
     return str(folder)
 
 
+def many_loads(spark, folder):
+    """Land two loads of 60,000 figures each. The first, of 20 April, has an EPS of 1, and that of 30 April 2."""
+    spark.sql(
+        """SELECT id % 2 AS load_id, make_timestamp_ntz(2024, 4, 20 + 10 * (id % 2), 0, 0, 0) AS loaded_at,
+            concat('T', id DIV 40) AS tic, concat(2000 + id DIV 2 % 20, 'Q1') AS calendar_qrt, 'Actual' AS source,
+            calendar_qrt AS qrt, double(1 + id % 2) AS eps, double(NULL) AS revenue
+        FROM range(120000)"""
+    ).write.parquet(f"{folder}/estimate_history.parquet")
+    return str(folder)
+
+
+def n_sorts(result):
+    """How often the plan of a query sorts rows."""
+    return result._jdf.queryExecution().executedPlan().toString().count("- Sort [")
+
+
 def landed_rows(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
