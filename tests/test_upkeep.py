@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from quartermill.plans import analytics, history, wide_history
 from quartermill.plans.history import merge_loads
 from quartermill.plans.load_log import log_history_reconciliation
-from quartermill.plans.upkeep import compact_store
+from quartermill.plans.upkeep import compact_store, publish_reports
 from quartermill.sources.tables import HistoryTable, read_history, read_loads, read_snapshots, snapshot_table
 from tests.installation import MAY_7, MAY_8, MAY_9, release
-from tests.support import assert_same, at, data_files, frame, land, rows_of, shuffled_rows
+from tests.support import assert_same, at, data_files, frame, land, many_loads, n_sorts, rows_of, shuffled_rows
 
 QUARTERS = [f"{year}Q{season}" for year in range(2014, 2024) for season in range(1, 5)]
 
@@ -83,6 +83,14 @@ def test_reading_shuffles_only_the_rows_added_since_compaction(spark, tmp_path):
     assert not spark.catalog.listTables()
 
 
+def test_reports_sort_a_large_history_once_without_a_compaction(spark, tmp_path):
+    store = many_loads(spark, tmp_path)
+    land(store, ticker_snapshots=[])
+    assert n_sorts(read_history(spark, store)) == 1
+    shown = publish_reports(spark, store, f"{store}/out").select("n_values", "min_value", "max_value")
+    assert_same(shown, [(60_000, 2.0, 2.0)] * 4)
+
+
 def test_one_ticker_is_read_from_one_bucket(spark, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr("quartermill.sources.merge_tables.BUCKET_BYTES", 1000)
     merge(spark, tmp_path, 1)
