@@ -108,6 +108,12 @@ class MergeTable:
 
     def current(self) -> DataFrame:
         """The row that counts for each key."""
+        if self.is_compacted():
+            rows = self.rows()
+            current = self._reduce(rows)
+            # A base alone already has one row per key.
+            is_base = all(file.split("/")[-2] == "base" for file in rows.inputFiles())
+            return rows.select(current.columns) if is_base else current
         return self.reduced(self._reduce)
 
     def is_compacted(self) -> bool:

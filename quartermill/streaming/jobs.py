@@ -20,8 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quartermill.functions.columns import finite, is_usable, salt_count, time_slot
-from quartermill.operators.metric_tables import table_cells, table_verdict
+from quartermill.operators.metric_tables import contending_cells, table_verdict
 from quartermill.operators.pruning import Wanted
+from quartermill.operators.reducing import task_count
+from quartermill.plans.history_stage import CELLS_PER_PAGE
 from quartermill.plans.load_log import STAGE_NAMES
 from quartermill.sources import schemas
 from quartermill.sources.dated_tables import DatedTable
@@ -101,24 +103,11 @@ def stream_page_ingest(spark: SparkSession, landing: str, store: str | None = No
         known = spark.read.schema(batch.schema).parquet(f"{job}/quarantine")
         rejected.join(known, "fetch_id", "left_anti").write.mode("append").parquet(f"{job}/quarantine")
 
-        # Pages that differ only in their numbers show the same figures, so only the newest of them can win.
-        # That spares parsing most pages of a ticker that is polled all the time.
-        accepted = batch.where(F.col("verdict") == "ok")
-        layout = F.regexp_replace("table_text", r"(\n(?:Wall St\.|[^ \n])*+ )[^\n]*+", "$1")
-        contenders = (
-            accepted.groupBy("tic", layout)
-            .agg(F.max(F.struct("fetched_at", "fetch_id", "table_text")).alias("page"))
-            .select("tic", "page.*")
-            # Spark would size the tasks by their bytes, but every page becomes hundreds of rows.
-            .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "fetch_id")
-        )
-        cell = F.struct("fetched_at", "fetch_id", (-F.col("position")).alias("precedence"), "value")
-        figures.append(
-            table_cells(contenders)
-            .groupBy(*key)
-            .agg(F.max(cell).alias("cell"))
-            .select(*key, "cell.value", "cell.fetch_id", "cell.fetched_at")
-        )
+        # Spark would size the tasks by their bytes, but every page becomes hundreds of rows.
+        n_tasks = task_count(spark, CELLS_PER_PAGE * batch.count())
+        cells = contending_cells(batch.where(F.col("verdict") == "ok"), n_tasks)
+        winners = [F.min_by(name, "precedence").alias(name) for name in ("value", "fetch_id", "fetched_at")]
+        figures.append(cells.groupBy(*key).agg(*winners))
 
     spark.createDataFrame([], pages.schema).limit(0).write.mode("ignore").parquet(f"{job}/quarantine")
     _work_off(pages, ingest, job, figures)

@@ -15,7 +15,7 @@ from quartermill.sources.merge_tables import MergeTable
 from quartermill.streaming import jobs
 from quartermill.streaming.replay import land_export
 from tests.awkward import table_text
-from tests.support import SQL, assert_matches_sql, assert_same, at, data_files, land, landed_rows
+from tests.support import SQL, assert_matches_sql, assert_same, at, data_files, land, landed_rows, n_sorts
 
 INPUTS = {
     jobs.stream_page_ingest: ["metric_pages"],
@@ -82,6 +82,17 @@ def test_a_newer_page_replaces_only_the_figures_it_shows(deliver):
     assert_same(figures.select("source", "value", "fetch_id"), expected)
 
 
+def test_figures_are_sorted_again_only_if_some_were_added_since_the_compaction(deliver):
+    first = table_text("EPS FQ1 '24", "Crowd 1", "Panel 2", "Actual 3")
+    figures = deliver(jobs.stream_page_ingest, metric_pages=[fetch(1, "2024-05-03", first)])
+    assert n_sorts(figures) == 0
+    assert_same(figures.select("source", "value"), [("Crowd", 1.0), ("Panel", 2.0), ("Actual", 3.0)])
+
+    second = table_text("EPS FQ1 '24", "Crowd 4")
+    figures = deliver(jobs.stream_page_ingest, metric_pages=[fetch(2, "2024-05-04", second)])
+    assert_same(figures.select("source", "value"), [("Crowd", 4.0), ("Panel", 2.0), ("Actual", 3.0)])
+
+
 def test_rows_of_a_replaced_export_arrive_in_several_batches(spark, tmp_path):
     entries = [(at("2024-05-03"), "parse_logger", tic, "tic_load", "OK", None) for tic in "ABCDEF"]
     for exported, batches_so_far in ((entries[:3], 3), (entries, 5)):
