@@ -6,9 +6,10 @@ import re
 
 import pytest
 
+from quartermill.operators import reducing
 from quartermill.plans import history, load_log, page_audits, snapshots
 from quartermill.streaming.jobs import stream_error_fetch_match
-from tests.support import SQL, assert_matches_sql, at, day, land, shuffled_rows
+from tests.support import SQL, assert_matches_sql, at, day, land, many_loads, n_sorts, shuffled_rows
 
 
 @pytest.fixture(scope="module")
@@ -79,3 +80,14 @@ def test_of_a_key_polled_every_minute_only_two_rows_a_day_meet(spark, tmp_path,
     )
     written = shuffled_rows(job(spark, landing))
     assert [rows for key, rows in written.items() if re.search(whole_key, key)] == [2 * 5]
+
+
+def test_a_past_history_is_sorted_only_in_tasks_of_a_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(reducing, "ROWS_PER_TASK", 5000)
+    landing = many_loads(spark, tmp_path)
+    known = history.history_as_of(spark, landing)
+    assert n_sorts(known) == 1 and known.rdd.getNumPartitions() >= 120_000 / 5000
+
+    reloads = [(n, at("2024-04-21") + dt.timedelta(minutes=n), "H", "Q", "Actual", "", n, None) for n in range(9000)]
+    land(landing, estimate_history=reloads)
+    assert_matches_sql(history.history_as_of(spark, landing), landing, SQL["history_as_of"])
